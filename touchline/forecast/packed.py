@@ -1,0 +1,133 @@
+"""Sampled season endings as arrays: what one task does with one season and a range of scenarios.
+
+The tallies here add up across scenario ranges, and equal those made from scenario rows.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from touchline.forecast.draws import draw_scores
+from touchline.operators.standings import TABLE_CRITERIA
+
+TOP_PLACES = 4
+BOTTOM_PLACES = 3
+
+# Scenarios are played in groups of about this many numbers, which keeps the arrays in cache.
+_TILE_CELLS = 200_000
+_LEAST_TILE_SCENARIOS = 32
+
+
+class PackedSeason:
+    """The standings rows of one season, in tie-break order, and its rated fixtures."""
+
+    def __init__(self, teams: pa.RecordBatch, fixtures: pa.RecordBatch):
+        self.teams = teams.sort_by("team_id")
+        self.fixtures = fixtures
+        # A side is a fixture's home or away half: all home sides come first, then all away sides.
+        self.side_ids = pa.concat_arrays([fixtures["home_team_id"], fixtures["away_team_id"]])
+        self.side_teams = pc.index_in(self.side_ids, self.teams["team_id"]).to_numpy()
+        self.remaining = np.bincount(self.side_teams, minlength=len(teams))
+        self.totals = np.stack([self.teams[name].fill_null(0).to_numpy() for name in TABLE_CRITERIA])
+        self.is_known = np.stack([np.asarray(self.teams[name].is_valid()) for name in TABLE_CRITERIA])
+
+    def title_race(self) -> PackedSeason:
+        """The season without the fixtures between teams that cannot reach the leader's points."""
+        points, has_points = self.totals[0], self.is_known[0]
+        if not has_points.any():
+            return self
+        needed = has_points & (points + 3 * self.remaining >= points[has_points].max())
+        pairs = self.side_teams.reshape(2, -1)
+        decisive = needed[pairs].any(axis=0)
+        needed[pairs[:, decisive]] = True
+        return PackedSeason(self.teams.filter(needed), self.fixtures.filter(decisive))
+
+    def play(self, scenarios: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Goal margins [side, scenario] and final totals [criterion, team, scenario], tile by tile."""
+        # Teams with equally many fixtures have their sides summed together, as one rectangular block.
+        by_team = np.argsort(self.side_teams, kind="stable")
+        first_side = np.cumsum(self.remaining) - self.remaining
+        blocks = []
+        for count in np.unique(self.remaining[self.remaining > 0]):
+            teams = np.flatnonzero(self.remaining == count)
+            blocks.append((teams, by_team[first_side[teams] + np.arange(count)[:, None]]))
+
+        width = max(_LEAST_TILE_SCENARIOS, _TILE_CELLS // (len(self.teams) + len(self.side_teams)))
+        for start in range(0, len(scenarios), width):
+            home, away = draw_scores(self.fixtures, scenarios[start : start + width])
+            scored = np.concatenate([home, away])
+            margins = scored - np.concatenate([away, home])
+            points = (margins > 0) * np.int8(3) + (margins == 0)
+            finals = np.repeat(self.totals[:, :, None], scored.shape[1], axis=2)
+            for final, gains, is_known in zip(finals, (points, margins, scored), self.is_known, strict=True):
+                for teams, sides in blocks:
+                    final[teams] += gains[sides].sum(axis=0, dtype=np.promote_types(gains.dtype, np.int32))
+                if not is_known.all():
+                    final[~is_known] = final.min() - 1
+            yield margins, finals
+
+
+def _strength(finals: np.ndarray) -> np.ndarray:
+    """One distinct number per team and scenario that is greater for the better-placed team."""
+    tie_break = np.arange(finals.shape[1])[::-1, None]
+    strength, size = np.zeros(finals.shape[1:], np.int64), 1
+    for part in (*finals, tie_break):
+        part = part - part.min()
+        if size * (int(part.max()) + 1) >= 2**63:
+            strength, part = (np.searchsorted(np.unique(values), values) for values in (strength, part))
+            size = int(strength.max()) + 1
+        span = int(part.max()) + 1
+        strength *= span
+        strength += part
+        size *= span
+    return strength
+
+
+def tally_titles(season: PackedSeason, scenarios: range) -> list:
+    """Columns: team id, titles won."""
+    race = season.title_race()
+    champions = np.concatenate([_strength(finals).argmax(axis=0) for _, finals in race.play(scenarios)])
+    return [race.teams["team_id"], np.bincount(champions, minlength=len(race.teams))]
+
+
+def tally_places(season: PackedSeason, scenarios: range) -> list:
+    """Columns: team id, finishes near the top, finishes near the bottom, sum of places."""
+    teams = len(season.teams)
+    counts = np.zeros((3, teams), np.int64)
+    for _, finals in season.play(scenarios):
+        tables = np.argsort(np.ascontiguousarray(-_strength(finals).T), axis=1)
+        places = np.tile(np.arange(1.0, teams + 1), len(tables))
+        counts[0] += np.bincount(tables[:, :TOP_PLACES].ravel(), minlength=teams)
+        counts[1] += np.bincount(tables[:, -BOTTOM_PLACES:].ravel(), minlength=teams)
+        counts[2] += np.bincount(tables.ravel(), weights=places).astype(np.int64)
+    return [season.teams["team_id"], *counts]
+
+
+def tally_winning_points(season: PackedSeason, scenarios: range) -> list:
+    """Columns: the champion's points, scenarios with that total, those in which it was shared."""
+    race = season.title_race()
+    reached, shared = Counter(), Counter()
+    for _, (points, _, _) in race.play(scenarios if race.is_known[0].any() else range(0)):
+        most = points.max(axis=0)
+        reached.update(most.tolist())
+        shared.update(most[(points == most).sum(axis=0) > 1].tolist())
+    return list(np.array([(total, count, shared[total]) for total, count in reached.items()], np.int64).reshape(-1, 3).T)
+
+
+def tally_fixture_outcomes(season: PackedSeason, scenarios: range) -> list:
+    """Columns: fixture id, is home, team id, then scenarios and titles after a win, a draw and a loss."""
+    counts = np.zeros((3, 2, len(season.side_teams)), np.int64)
+    for margins, finals in season.play(scenarios):
+        is_champion = season.side_teams[:, None] == _strength(finals).argmax(axis=0).astype(np.int32)
+        for outcome_counts, happened in zip(counts, (margins > 0, margins == 0, margins < 0), strict=True):
+            outcome_counts += np.bitwise_count(np.packbits([happened, happened & is_champion], axis=2)).sum(
+                axis=2, dtype=np.int64
+            )
+    fixture_ids = pa.concat_arrays([season.fixtures["fixture_id"]] * 2)
+    is_home = np.repeat([True, False], len(season.fixtures))
+    return [fixture_ids, is_home, season.side_ids, *counts.reshape(6, -1)]

@@ -1,0 +1,14 @@
+"""Cutting a stored table into the successive loads in which it could have arrived."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.expressions import listed
+
+
+def arrival_slice(table: DataFrame, arrival: str, slices: int) -> Column:
+    """Each row's slice, from 0, when the table is cut into about equal parts by a time or an id."""
+    order = f"CAST({arrival} AS BIGINT)"
+    levels = listed(f"{index / slices}D" for index in range(slices))
+    starts = table.selectExpr(f"percentile_approx({order}, array({levels}), 100)").first()[0] or []
+    return F.expr(" + ".join(["0", *(f"IF({order} > {start}L, 1, 0)" for start in starts[1:])]))
