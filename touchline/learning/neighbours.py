@@ -113,8 +113,9 @@ def _search(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     A cell with many seekers is searched in several shares, each with a copy of its candidates.
     """
 
-    def nearest(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by([("team_id", "ascending"), ("season_id", "ascending")])
+    def nearest(group: pa.Table) -> pa.Table:
+        seeking = group.filter(group["seeks"])
+        offered = group.filter(~group["seeks"].to_numpy()).sort_by([("team_id", "ascending"), ("season_id", "ascending")])
         seasons, teams = (np.pad(offered[name].to_numpy(), (0, count)) for name in SEASON_TEAM)
         targets = np.pad(_points(offered), ((0, count), (0, 0)), constant_values=np.inf)
         picks, squares = [], []
@@ -137,8 +138,12 @@ def _search(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
     seekers = materialize(seekers.select(*_COLUMNS, "cell"))
     shares = seekers.groupBy("cell").agg(*exprs(f"ceil(count(*) / {_SEEKERS_PER_TASK}) AS shares"))
-    dealt = attach(seekers, shares, ["cell"], "inner").selectExpr("*", "pmod(xxhash64(season_id, team_id), shares) AS share")
-    copied = attach(candidates, shares, ["cell"], "inner").selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
-    seeking, offered = (spread(side, "cell", "share").groupBy("cell", "share") for side in (dealt, copied))
+    dealt = attach(seekers, shares, ["cell"], "inner").selectExpr(
+        *seekers.columns, "true AS seeks", "pmod(xxhash64(season_id, team_id), shares) AS share"
+    )
+    copied = attach(candidates, shares, ["cell"], "inner").selectExpr(
+        *seekers.columns, "false AS seeks", "explode(sequence(0L, shares - 1)) AS share"
+    )
     found = "place BIGINT, similar_season_id BIGINT, similar_team_id BIGINT, distance DOUBLE"
-    return seeking.cogroup(offered).applyInArrow(nearest, f"{seekers.schema.toDDL()}, {found}")
+    groups = spread(dealt.union(copied), "cell", "share").groupBy("cell", "share")
+    return groups.applyInArrow(nearest, f"{seekers.schema.toDDL()}, {found}")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.dates import utc_day
-from touchline.functions.expressions import exprs, listed
+from touchline.functions.expressions import exprs
 from touchline.functions.numbers import rounded_ratio, thousandths
 from touchline.functions.scores import match_outcome
 from touchline.operators.predictions import rounded, with_goal_rates
-from touchline.operators.scorelines import MAX_GOALS, outcome_probabilities, with_goal_chance_arrays
+from touchline.operators.scorelines import MAX_GOALS, outcome_probabilities, scoreline_probabilities
 from touchline.operators.skew import top_rows
 
 BACKTEST_COLUMNS = (
@@ -111,22 +111,18 @@ def calibration(backtest: DataFrame) -> DataFrame:
 
 def scoreline_fit(backtest: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
     """How often each scoreline happened and how often it was expected to, even if never."""
-    goals = range(max_goals + 1)
-    rows = with_goal_chance_arrays(backtest, max_goals).selectExpr("*", "posexplode(home_chances) AS (home, chance)")
-    observed = listed(f"count_if(home_goals = home AND away_goals = {away})" for away in goals)
-    expected = listed(f"sum(chance * away_chances[{away}])" for away in goals)
-    sums = rows.groupBy("home").agg(*exprs(f"array({observed}) AS observed", f"array({expected}) AS expected"))
+    played = backtest.selectExpr("lambda_home", "lambda_away", "home_goals AS home_scored", "away_goals AS away_scored")
+    cells = scoreline_probabilities(played, max_goals).selectExpr(
+        "home_goals", "away_goals", "home_goals = home_scored AND away_goals = away_scored AS happened", "probability"
+    )
+    size = max_goals + 1
+    blank_grid = backtest.sparkSession.range(size * size, numPartitions=1).selectExpr(
+        f"id DIV {size}", f"id % {size}", "false", "0D"
+    )
     return (
-        backtest.sparkSession.range(len(goals), numPartitions=1)
-        .selectExpr("id AS home")
-        .join(sums, "home", "left")
-        .selectExpr("*", f"explode(sequence(0, {max_goals})) AS away")
-        .selectExpr(
-            "home AS home_goals",
-            "bigint(away) AS away_goals",
-            "coalesce(observed[away], 0) AS observed",
-            "coalesce(expected[away], 0D) AS expected",
-        )
+        cells.union(blank_grid)
+        .groupBy("home_goals", "away_goals")
+        .agg(*exprs("count_if(happened) AS observed", "sum(probability) AS expected"))
     )
 
 
