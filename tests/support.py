@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -66,3 +68,11 @@ def _same_value(got: object, wanted: object) -> bool:
 def at(text: str) -> datetime:
     """A UTC time from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and describe the physical plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

@@ -77,7 +77,7 @@ def learning_features(matches: DataFrame) -> DataFrame:
     featured = attach(games, competitions, ["competition_id", "day"])
     for side in ("home", "away"):
         history = teams.toDF(f"{side}_team_id", "day", *(f"{side}_{name}" for name in _TEAM_FEATURES))
-        featured = featured.join(history.hint("merge"), [f"{side}_team_id", "day"], "left")
+        featured = featured.join(history.hint("merge"), [f"{side}_team_id", "day"])
     outcome = match_outcome("home_goals", "away_goals").alias("outcome")
     return featured.select("match_id", "match_date", "home_goals", "away_goals", outcome, *MATCH_FEATURES)
 

@@ -48,7 +48,7 @@ def with_venue_history(results: DataFrame) -> DataFrame:
         sums = {"matches": "count(*)", "scored": f"sum({side}_goals)", "conceded": f"sum({other}_goals)"}
         daily = matches.groupBy(*keys).agg(*exprs(*(f"{value} AS {name}" for name, value in sums.items())))
         history = daily.selectExpr(*keys, *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS {side}_{name}" for name in sums))
-        extended = extended.join(history.hint("merge"), keys, "left")
+        extended = extended.join(history.hint("merge"), keys)
     return extended
 
 

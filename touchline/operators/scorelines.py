@@ -50,15 +50,6 @@ def _grid_sum(counts: Callable[[int, int], bool], max_goals: int) -> str:
     return " + ".join(terms) or "0D"
 
 
-def with_goal_chance_arrays(rates: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
-    """Add ``home_chances`` and ``away_chances``, indexed by the number of goals."""
-    return _with_both_sides(rates, max_goals).selectExpr(
-        *rates.columns,
-        f"{_chance_array('_home', max_goals)} AS home_chances",
-        f"{_chance_array('_away', max_goals)} AS away_chances",
-    )
-
-
 def goal_distribution(sides: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
     """For each row with a ``lambda``, one row per number of ``goals`` with its ``probability``."""
     chances = _with_goal_chances(sides, max_goals, _side="`lambda`")
@@ -69,9 +60,9 @@ def goal_distribution(sides: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame
 def scoreline_probabilities(rates: DataFrame, max_goals: int = MAX_GOALS) -> DataFrame:
     """For each fixture, one row per ``home_goals`` and ``away_goals`` with its ``probability``."""
     return (
-        with_goal_chance_arrays(rates, max_goals)
-        .selectExpr("*", "posexplode(home_chances) AS (home_goals, home_chance)")
-        .selectExpr("*", "posexplode(away_chances) AS (away_goals, away_chance)")
+        _with_both_sides(rates, max_goals)
+        .selectExpr("*", f"posexplode({_chance_array('_home', max_goals)}) AS (home_goals, home_chance)")
+        .selectExpr("*", f"posexplode({_chance_array('_away', max_goals)}) AS (away_goals, away_chance)")
         .selectExpr(
             *rates.columns,
             "bigint(home_goals) AS home_goals",

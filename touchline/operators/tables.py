@@ -133,13 +133,9 @@ def all_time_tables(results: DataFrame, raw_teams: DataFrame) -> DataFrame:
     )
 
 
-def title_race_status(matches: DataFrame) -> DataFrame:
-    """Who has clinched the title or cannot reach it on points alone, and how strong their opponents are.
-
-    ``matches`` are validated matches of any status; cancelled ones are left out.
-    """
-    sides = match_sides(matches.where("status <> 'CANCELLED'"))
-    teams = materialize(
+def points_range(sides: DataFrame) -> DataFrame:
+    """Each team's points, remaining matches, most attainable points and points per finished match."""
+    return (
         sides.groupBy(*SEASON_TEAM)
         .agg(
             *exprs(
@@ -150,6 +146,15 @@ def title_race_status(matches: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "total_points + 3 * remaining AS max_points")
     )
+
+
+def title_race_status(matches: DataFrame) -> DataFrame:
+    """Who has clinched the title or cannot reach it on points alone, and how strong their opponents are.
+
+    ``matches`` are validated matches of any status; cancelled ones are left out.
+    """
+    sides = match_sides(matches.where("status <> 'CANCELLED'"))
+    teams = materialize(points_range(sides))
     opponents = teams.selectExpr("season_id", "team_id AS opponent_team_id", "strength")
     schedules = (
         attach(sides.where(f"NOT ({IS_FINISHED})"), opponents, ["season_id", "opponent_team_id"])

@@ -70,7 +70,9 @@ def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_base_models(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Make the six base relations queryable by name, and describe each as it reads back."""
     raw_matches, raw_teams = (read_table(spark, data_dir, name) for name in ("raw_matches", "raw_teams"))
-    steps.build_base_models(Warehouse(spark, warehouse_dir), raw_matches, raw_teams)
+    warehouse = Warehouse(spark, warehouse_dir)
+    steps.store_goal_averages(warehouse, raw_matches)
+    steps.publish_base_models(warehouse, raw_matches, raw_teams)
 
     def describe(name: str, team_column: str) -> DataFrame:
         relation = spark.table(name)

@@ -6,14 +6,13 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.expressions import exprs, literal_table
+from touchline.functions.expressions import literal_table
 from touchline.functions.scores import declared_winner_id
 from touchline.operators import loads
 from touchline.operators.skew import attach
 from touchline.operators.team_history import team_observations, team_versions
 from touchline.plans import steps
 from touchline.sources import detection
-from touchline.sources.arrivals import arrival_slice
 from touchline.sources.payloads import (
     MATCHES,
     TEAMS,
@@ -131,9 +130,11 @@ def upsert_team_history(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
 
 
 def _in_landing_order(spark: SparkSession, data_dir: str, feed: Feed, count: int) -> Iterator[DataFrame]:
+    """All of a feed's payloads in ``count`` loads of about equal size. Ids are given on landing."""
     payloads = read_table(spark, data_dir, feed.payload_table)
-    load = arrival_slice(payloads, "payload_id", count)
-    return (spread_bodies(payloads.where(load == number)) for number in range(count))
+    cuts = payloads.approxQuantile("payload_id", [number / count for number in range(1, count)], 0.01)
+    load = " + ".join(["0", *(f"int(payload_id > {cut!r}D)" for cut in cuts)])
+    return (spread_bodies(payloads.where(f"{load} = {number}")) for number in range(count))
 
 
 def accumulate_match_history(

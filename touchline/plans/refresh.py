@@ -67,8 +67,7 @@ def refresh_warehouse(
     raw = {feed.raw_table: steps.raw_table(warehouse, feed).read() for feed in (MATCHES, TEAMS)}
     progress.stage("goal_averages", steps.store_goal_averages, warehouse, raw["raw_matches"])
     # Views end with their session, so even a resumed refresh publishes them.
-    steps.publish_match_models(warehouse, raw["raw_matches"])
-    steps.publish_team_model(raw["raw_teams"])
+    steps.publish_base_models(warehouse, **raw)
     progress.stage("predictions", steps.store_predictions, warehouse, run_time)
     progress.stage("titles", steps.store_titles, warehouse, run_time, scenarios, seed)
     progress.stage("dimensions", steps.store_dimensions, warehouse, run_time.date())

@@ -2,6 +2,8 @@
 SELECT competition_id, payload_id, fetched_at, place,
        try_cast(element ->> 'id' AS BIGINT) AS match_id,
        try_cast(element ->> '$.season.id' AS BIGINT) AS season_id,
+       try_cast(element ->> '$.season.startDate' AS DATE) AS starts_on,
+       try_cast(element ->> '$.season.endDate' AS DATE) AS ends_on,
        try_cast(element ->> '$.season.winner.id' AS BIGINT) AS winner_team_id,
        try_cast(element ->> '$.homeTeam.id' AS BIGINT) AS home_team_id,
        try_cast(element ->> '$.awayTeam.id' AS BIGINT) AS away_team_id,

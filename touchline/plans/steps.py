@@ -44,31 +44,26 @@ def store_goal_averages(warehouse: Warehouse, raw_matches: DataFrame) -> DataFra
     return warehouse.replace("team_goal_averages", clustered(averages, standings.SEASON_TEAM))
 
 
-def publish_match_models(warehouse: Warehouse, raw_matches: DataFrame) -> None:
-    """Make the stored goal averages and the four views on matches queryable by name."""
+def publish_match_views(raw_matches: DataFrame, goal_averages: DataFrame | None = None) -> None:
+    """Make the four views on matches queryable by name. Without stored averages, they compute their own."""
     matches = staging.stage_matches(raw_matches)
     team_matches = staging.team_match_rows(matches)
+    if goal_averages is None:
+        goal_averages = standings.team_goal_averages(team_matches)
     views = {
         "stage_matches": matches,
         "team_match_rows": team_matches,
         "league_standings": standings.league_standings(team_matches),
-        "match_features": predictions.match_features(team_matches, warehouse.publish("team_goal_averages")),
+        "match_features": predictions.match_features(team_matches, goal_averages),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 
 
-def publish_team_model(raw_teams: DataFrame) -> None:
-    """Make the view on teams queryable by name."""
+def publish_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams: DataFrame) -> None:
+    """Make the stored goal averages and all five views queryable by name."""
     staging.stage_teams(raw_teams).createOrReplaceTempView("stage_teams")
-
-
-def build_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams: DataFrame | None = None) -> None:
-    """Store and publish the staging and intermediate layer; its team view only if teams are given."""
-    store_goal_averages(warehouse, raw_matches)
-    publish_match_models(warehouse, raw_matches)
-    if raw_teams is not None:
-        publish_team_model(raw_teams)
+    publish_match_views(raw_matches, warehouse.publish("team_goal_averages"))
 
 
 def store_predictions(warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -36,19 +36,16 @@ def elo_ratings(results: DataFrame, matches_per_task: int = 1_000_000) -> DataFr
     )
     ordinary, oversized = split_by_size(matches, ["competition_id"], matches_per_task)
     starts = (f"{INITIAL_RATING}D AS {side}_start" for side in ("home", "away"))
-    ratings = _rate(ordinary.selectExpr("*", "0L AS pool", *starts))
+    ratings = _rate(ordinary.selectExpr("*", "competition_id AS pool", *starts))
     return ratings if oversized is None else ratings.union(_rate_in_stretches(oversized, matches_per_task))
 
 
 def _rate_in_stretches(matches: DataFrame, matches_per_task: int) -> DataFrame:
     """Rate pools of teams that never meet side by side, each in consecutive stretches of bounded length."""
-    home, away = (f"struct(competition_id, {side}_team_id AS team_id)" for side in ("home", "away"))
-    pools = connected_components(both_ways(matches, home, away)).selectExpr(
-        "node.competition_id", "node.team_id AS home_team_id", "component.team_id AS pool"
-    )
-    numbered = SplitWindow.over_time(["competition_id", "pool"], "match_date", "match_id").apply(
-        attach(matches, pools, ["competition_id", "home_team_id"]), number=row_number()
-    )
+    home, away = (f"concat_ws('/', competition_id, {side}_team_id)" for side in ("home", "away"))
+    pools = connected_components(both_ways(matches, home, away)).selectExpr("node", "component AS pool")
+    pooled = attach(matches.selectExpr("*", f"{home} AS node"), pools, ["node"]).drop("node")
+    numbered = SplitWindow.over_time(["pool"], "match_date", "match_id").apply(pooled, number=row_number())
     cut = numbered.selectExpr("*", f"(number - 1) DIV {matches_per_task} AS stretch")
     stretches, extent = stage_measured(clustered(cut, ["stretch", "match_id"]), "max(stretch) AS last")
 
@@ -76,8 +73,7 @@ def _rate_in_stretches(matches: DataFrame, matches_per_task: int) -> DataFrame:
 
 
 def _rate(matches: DataFrame) -> DataFrame:
-    keys = ("competition_id", "pool")
-    return spread(matches, *keys).groupBy(*keys).applyInArrow(_play_in_order, _RATINGS_SCHEMA)
+    return spread(matches, "pool").groupBy("pool").applyInArrow(_play_in_order, _RATINGS_SCHEMA)
 
 
 def _play_in_order(matches: pa.Table) -> pa.Table:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
@@ -12,38 +14,34 @@ from touchline.sources.scratch import materialize, stage_measured
 
 
 def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """The distinct links (``node``, ``neighbour``) between two expressions, in both directions."""
+    """The distinct links (``node``, ``neighbour``) between two ids, numbers or text, in both directions."""
     return pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """Each ``node`` of two-way links with its number of ``neighbours`` and a label for its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins whichever of
     itself and its neighbours hashes lowest, and the groups become the nodes of a smaller graph.
-    The number of steps is logarithmic however long the chains are.
+    The number of steps is logarithmic however long the chains are. Once the links between groups
+    are counted to be few, one task merges what is left.
     """
     links, _ = stage_measured(links, "count(*) AS links")
     merges = []
     for step in count():
-        lowest = f"least(struct(xxhash64({step}, node) AS hash, node), struct(xxhash64({step}, nearest) AS hash, nearest AS node))"
-        groups, _ = stage_measured(
-            links.groupBy("node")
-            .agg(*exprs(f"min_by(neighbour, xxhash64({step}, neighbour)) AS nearest", "count(*) AS neighbours"))
-            .selectExpr("node", "neighbours", f"{lowest}.node AS component"),
-            "count(*) AS nodes",
-        )
+        groups, _ = stage_measured(_choose_groups(links, step), "count(*) AS nodes")
         merges.append(groups)
         between = (
             links.join(groups.select("node", "component"), "node")
             .join(groups.selectExpr("node AS neighbour", "component AS other"), "neighbour")
             .where("component <> other")
+            .selectExpr("component AS node", "other AS neighbour")
         )
-        links, left = stage_measured(between.selectExpr("component AS node", "other AS neighbour").distinct(), "count(*) AS links")
-        if not left["links"]:
+        links, left = stage_measured(between.distinct(), "count(*) AS links")
+        if left["links"] <= links_per_task:
             break
 
-    labels = merges.pop()
+    labels = links.coalesce(1).mapInArrow(_merge_remainder, links.toDF("node", "component").schema)
     for groups in reversed(merges):
         merged = labels.selectExpr("node AS component", "component AS merged_into")
         labels = groups.join(merged, "component", "left").selectExpr(
@@ -52,6 +50,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
+def _choose_groups(links: DataFrame, step: int) -> DataFrame:
+    nodes = links.groupBy("node").agg(
+        *exprs(f"min_by(neighbour, xxhash64({step}, neighbour)) AS lowest", "count(*) AS neighbours")
+    )
+    return nodes.selectExpr(
+        "node", "neighbours", f"IF(xxhash64({step}, node) < xxhash64({step}, lowest), node, lowest) AS component"
+    )
+
+
+def _merge_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict[Hashable, Hashable] = {}
+
+    def root(node: Hashable) -> Hashable:
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for batch in batches:
+        for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist(), strict=True):
+            parent[root(node)] = root(neighbour)
+    if parent:
+        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
+
+
 def team_pools(results: DataFrame) -> DataFrame:
     """Each team with its pool, named after the pool's least team id, and its number of opponents."""
     teams = connected_components(both_ways(results, "home_team_id", "away_team_id"))

@@ -80,7 +80,7 @@ def solve(
         for step in range(1, max_steps + 1):
             state, measures = stage_measured(
                 _step(state, links, equations, weights, salts),
-                "coalesce(max(error), 0D) AS error",
+                "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error",
                 f"array({listed(f'sum(changes[0] * get(changes, {age}))' for age in range(_MEMORY))}) AS products",
             )
             log.debug("Step %d: error at most %g", step, measures["error"])
@@ -110,7 +110,7 @@ def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.
             *constants,
             "value",
             f"{equations.error} AS error",
-            f"slice(array(value + change) || updates, 1, {_MEMORY}) AS updates",
+            f"slice(array(value + change) || updates, 1, least(size(changes) + 1, {_MEMORY})) AS updates",
             f"slice(array(change) || changes, 1, {_MEMORY}) AS changes",
         )
     )

@@ -12,6 +12,8 @@ SETTINGS = {
     # Joins on hot team and season keys rely on adaptive execution to split their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh compiles more than the default 100 classes, and streams repeat theirs every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this encoding carries the statistics that let readers skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
