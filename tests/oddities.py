@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 from datetime import date, timedelta
@@ -110,13 +111,20 @@ def _goal_rates(dice: random.Random) -> list[dict]:
 def tables() -> dict[str, list[dict]]:
     dice = random.Random(11)
 
+    def listed_match() -> dict:
+        element = _match(dice, dice.randrange(300), 0.2)
+        # In a response the winner is an object; only tables hold it as text.
+        if element["season"] and element["season"].get("winner") in WINNERS[:3]:
+            element["season"]["winner"] = json.loads(element["season"]["winner"])
+        return element
+
     def listed_team() -> dict:
         return team(dice.choice([*TEAM_IDS, None]), dice.choice(["Ana", "Ana", "Ana ", "Bo", None]), founded=dice.choice([0, 0, 0, None]))
 
     return {
         "raw_matches": _matches(dice),
         "raw_teams": _teams(),
-        "match_payloads": _payloads(dice, "matches", lambda: _match(dice, dice.randrange(300), 0.2)),
+        "match_payloads": _payloads(dice, "matches", listed_match),
         "team_payloads": _payloads(dice, "teams", listed_team),
         "match_updates": _updates(dice),
         "goal_rates": _goal_rates(dice),

@@ -1,0 +1,22 @@
+"""Every job runs on tables without rows, as on the first day of a new installation."""
+
+import pytest
+
+from touchline.cli import jobs
+
+# The jobs that give a fixed set of rows whatever the input holds.
+FIXED_ROWS = {
+    "backtest_scoreline_fit": 121,
+    "feature_counts": 1,
+    "publish_base_models": 6,
+    "run_source_tests": 8,
+    "run_base_model_tests": 8,
+    "run_dimension_tests": 7,
+    "run_match_fact_tests": 24,
+    "run_season_summary_tests": 19,
+}
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_job_runs_on_empty_tables(spark, tables, name):
+    assert len(jobs()[name](spark, tables()).collect()) == FIXED_ROWS.get(name, 0)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed
-from touchline.learning.linear import training_set
 from touchline.operators.staging import match_sides
 from touchline.operators.standings import SEASON_TEAM
-from touchline.sources.scratch import task_slots
 
 PROFILE = ("home_scored", "home_conceded", "away_scored", "away_conceded")
 STYLES = 6
 LEAST_MATCHES_PER_VENUE = 3
 
+_SEEDING_SAMPLE = 3_000
+_SEEDING_TRIES = 8
+_MAX_STEPS = 50
+
+# Centres count as settled once none moves by more than this many goals per match.
+_SETTLED = 0.02
+
 
 def scoring_profiles(results: DataFrame) -> DataFrame:
     """Mean goals for and against, at home and away, of each team season with enough matches at both."""
@@ -36,25 +41,53 @@ def scoring_profiles(results: DataFrame) -> DataFrame:
 
 
 def with_styles(profiles: DataFrame, seed: int, styles: int = STYLES) -> DataFrame:
-    """Add each profile's k-means ``style``. Styles are numbered from the weakest home attack up."""
-    if profiles.isEmpty():
+    """Add each profile's k-means ``style``.
+
+    Each step is one aggregation over all profiles. Unlike MLlib's, the start does not depend on how
+    the rows are partitioned, and copes with having fewer distinct profiles than styles.
+    """
+    hashed = exprs(f"xxhash64(bigint({seed}), {listed(PROFILE)})")
+    sample = np.array(profiles.select(*PROFILE).distinct().orderBy(*hashed).take(_SEEDING_SAMPLE))
+    if not len(sample):
         return profiles.selectExpr("*", "0L AS style")
-    # The seeded start depends on which rows each partition holds and in what order, so both are fixed.
-    points = (
-        profiles.groupBy(*PROFILE)
-        .count()
-        .repartition(task_slots(profiles.sparkSession), *PROFILE)
-        .sortWithinPartitions(*PROFILE)
-    )
-    estimator = KMeans(k=styles, seed=seed, weightCol="label", maxIter=100, tol=0.005)
-    centres = sorted(centre.round(9).tolist() for centre in estimator.fit(training_set(points, PROFILE, "count")).clusterCenters())
-    distances = listed(
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(PROFILE, centre, strict=True)) for centre in centres
-    )
-    measured = profiles.selectExpr("*", f"array({distances}) AS distances")
+    centres = _starting_centres(sample, min(styles, len(sample)), np.random.default_rng(abs(seed)))
+    for _ in range(_MAX_STEPS):
+        before, centres = centres, centres.copy()
+        for style, *mean, _ in style_centres(_nearest(profiles, before)).collect():
+            centres[style] = np.round(mean, 6)
+        if abs(centres - before).max() <= _SETTLED:
+            break
+    return _nearest(profiles, centres)
+
+
+def _nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(PROFILE, centre, strict=True))
+
+    measured = profiles.selectExpr("*", f"array({listed(map(squared_distance, centres.tolist()))}) AS distances")
     return measured.selectExpr(*profiles.columns, "array_position(distances, array_min(distances)) - 1 AS style")
 
 
+def _starting_centres(sample: np.ndarray, count: int, dice: np.random.Generator) -> np.ndarray:
+    """The best of a few k-means++ runs on a small sample of distinct profiles."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return sum((mine - theirs[:, None]) ** 2 for mine, theirs in zip(sample.T, centres.T, strict=True))
+
+    def attempt() -> np.ndarray:
+        centres = dice.choice(sample, 1)
+        while len(centres) < count:
+            gaps = distances(centres).min(axis=0)
+            centres = np.vstack([centres, dice.choice(sample, p=gaps / gaps.sum())])
+        for _ in range(_MAX_STEPS):
+            nearest = distances(centres).argmin(axis=0)
+            for style in np.unique(nearest):
+                centres[style] = sample[nearest == style].mean(axis=0)
+        return centres
+
+    return min((attempt() for _ in range(_SEEDING_TRIES)), key=lambda centres: distances(centres).min(axis=0).sum())
+
+
 def style_centres(styled: DataFrame) -> DataFrame:
     """The mean profile and the size of each style."""
     return styled.groupBy("style").agg(*exprs(*(f"avg({name}) AS {name}" for name in PROFILE), "count(*) AS team_seasons"))
