@@ -11,7 +11,7 @@ import pytest
 from tests.builders import four_team_season, frame, match, rates
 from tests.support import assert_same_rows, keyed, records, run_sql, values
 from touchline.forecast import points, scenarios
-from touchline.forecast.draws import draw_scores
+from touchline.forecast.draws import ScoreSampler
 from touchline.forecast.elimination import elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
@@ -133,7 +133,7 @@ def test_only_the_seed_changes_a_forecast(inputs, monkeypatch):
 @pytest.mark.parametrize("rate", [0.0, 0.05, 1.3, 14.0, 31.9, 500.0])
 def test_draws_are_independent_uncapped_poisson_counts(rate):
     fixtures = pa.record_batch({"stream": [1, 2], "lambda_home": [rate] * 2, "lambda_away": [rate] * 2})
-    draws = np.concatenate(draw_scores(fixtures, range(100_000)))
+    draws = np.concatenate(ScoreSampler(fixtures).draw(range(100_000)))
     if rate == 0:
         assert not draws.any()
         return
@@ -141,7 +141,7 @@ def test_draws_are_independent_uncapped_poisson_counts(rate):
     exact = np.array([math.exp(goals * math.log(rate) - rate - math.lgamma(goals + 1)) for goals in range(len(shares))])
     assert abs(shares.cumsum() - exact.cumsum()).max() < 0.004
     assert abs(np.corrcoef(draws) - np.eye(4)).max() < 0.015
-    assert (np.concatenate(draw_scores(fixtures, range(500, 600))) == draws[:, 500:600]).all()
+    assert (np.concatenate(ScoreSampler(fixtures).draw(range(500, 600))) == draws[:, 500:600]).all()
 
 
 def test_a_broken_season_is_reported_and_does_not_stop_the_others(spark, tables, warehouse_dir):

@@ -99,7 +99,7 @@ def test_refreshed_standings_equal_a_rebuild_and_spare_other_seasons(spark, tabl
     assert values(updates.refresh_changed_standings(spark, data_dir, warehouse_dir)) == []
 
     rebuilt = base_models.league_standings(spark, tables(raw_matches=[untouched, *changes]))
-    stored = Warehouse(spark, warehouse_dir).keyed("merged_standings", ["season_id"], rebuilt.schema)
+    stored = Warehouse(spark, warehouse_dir).keyed("merged_standings", ["season_id"])
     assert_same_rows(stored.read(), rebuilt)
     assert set(values(stored.written_since(0), "season_id")) == {(4,)}
 

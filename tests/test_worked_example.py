@@ -130,6 +130,7 @@ def test_each_skip_reason(spark):
     schema = """fixture_id BIGINT, season_id BIGINT, team_id BIGINT, is_home BOOLEAN, avg_home_goals_scored DOUBLE,
                 avg_home_goals_against DOUBLE, avg_away_goals_scored DOUBLE, avg_away_goals_against DOUBLE"""
     assert dict(values(predictions.screen_fixtures(literal_table(spark, rows, schema)), "fixture_id", "skip_reason")) == {
+        None: "null_id",
         1: "row_count",
         2: "missing_side",
         3: "missing_statistics",

@@ -25,42 +25,64 @@ def with_streams(fixtures: DataFrame, seed: int) -> DataFrame:
     return fixtures.selectExpr("*", f"xxhash64(bigint({seed}), season_id, fixture_id) AS stream")
 
 
-def draw_scores(fixtures: pa.RecordBatch, scenarios: range) -> tuple[np.ndarray, np.ndarray]:
-    """Uncapped home and away goals, with one row per fixture and one column per scenario."""
-    streams = fixtures["stream"].to_numpy().view(np.uint64)
-    bits = streams[:, None] + np.arange(scenarios.start, scenarios.stop, dtype=np.uint64) * np.uint64(_INCREMENT)
-    for shift, multiplier in _MIXERS:
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(multiplier)
-    bits ^= bits >> np.uint64(31)
-
-    sides = []
-    for side, (name, half) in enumerate((("lambda_home", bits >> np.uint64(32)), ("lambda_away", bits))):
-        rates = fixtures[name].to_numpy()
-        is_large = rates > _TABULATED_RATE
-        goals = _invert(np.where(is_large, 0.0, rates), half.astype(np.uint32))
-        if is_large.any():
+class ScoreSampler:
+    """Draws uncapped scores for fixtures that have a ``stream``, a ``lambda_home`` and a ``lambda_away``."""
+
+    def __init__(self, fixtures: pa.RecordBatch):
+        self._streams = fixtures["stream"].to_numpy().view(np.uint64)
+        self._rates = np.concatenate([fixtures["lambda_home"], fixtures["lambda_away"]])
+        self._thresholds = _cumulative_steps(np.where(self._rates > _TABULATED_RATE, 0.0, self._rates))
+
+    def draw(self, scenarios: range) -> np.ndarray:
+        """Goals by [home or away, fixture, scenario]."""
+        goals = _steps_passed(self._uniforms(scenarios), self._thresholds)
+        large = np.flatnonzero(self._rates > _TABULATED_RATE)
+        if len(large):
             goals = goals.astype(np.int64)
-            for row in np.flatnonzero(is_large):
-                generator = np.random.default_rng([int(streams[row]), side])
-                goals[row] = generator.poisson(min(rates[row], _LARGEST_RATE), scenarios.stop)[scenarios.start :]
-        sides.append(goals)
-    return sides[0], sides[1]
+        for row in large:
+            side, fixture = divmod(row, len(self._streams))
+            generator = np.random.default_rng([int(self._streams[fixture]), side])
+            goals[row] = generator.poisson(min(self._rates[row], _LARGEST_RATE), scenarios.stop)[scenarios.start :]
+        return goals.reshape(2, len(self._streams), len(scenarios))
 
+    def _uniforms(self, scenarios: range) -> np.ndarray:
+        """32 random bits by [side, scenario]: the high half of each fixture's number, then the low half."""
+        steps = np.arange(scenarios.start, scenarios.stop, dtype=np.uint64) * np.uint64(_INCREMENT)
+        bits = self._streams[:, None] + steps
+        for shift, multiplier in _MIXERS:
+            bits ^= bits >> np.uint64(shift)
+            bits *= np.uint64(multiplier)
+        bits ^= bits >> np.uint64(31)
+        return np.concatenate([bits >> np.uint64(32), bits], dtype=np.uint32)
 
-def _invert(rates: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
-    """Count the steps of each row's cumulative distribution that its 32-bit uniform numbers pass."""
+
+def _cumulative_steps(rates: np.ndarray) -> np.ndarray:
+    """The cumulative distributions by [goals, side], scaled to 32 bits."""
     highest = rates.max(initial=0.0)
-    # Less than 2**-32 of any row's distribution lies beyond this many goals.
-    steps = math.ceil(highest + 7 * math.sqrt(highest) + 12)
-    ratios = np.column_stack([np.exp(-rates), rates[:, None] / np.arange(1, steps)])
-    cumulative = ratios.cumprod(axis=1).cumsum(axis=1)
-    thresholds = np.minimum(cumulative * 2.0**32, 2.0**32 - 1).astype(np.uint32)
+    # Less than 2**-32 of any side's distribution lies beyond this many goals.
+    steps = np.empty((math.ceil(highest + 7 * math.sqrt(highest) + 12), len(rates)), np.uint32)
+    chance = total = np.exp(-rates) * 2.0**32
+    for goals in range(len(steps)):
+        steps[goals] = np.minimum(total, 2.0**32 - 1)
+        chance = chance * rates / (goals + 1)
+        total = total + chance
+    return steps
+
 
+def _steps_passed(uniforms: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """How many of its side's thresholds each number exceeds. Once few are left, only those are followed."""
     goals = np.zeros(uniforms.shape, np.int8)
-    for threshold in thresholds.T:
+    remaining = iter(thresholds)
+    for threshold in remaining:
         passed = uniforms > threshold[:, None]
-        if not passed.any():
-            break
         goals += passed.view(np.int8)
+        if np.count_nonzero(passed) <= passed.size // 50:
+            break
+    rows, columns = np.divmod(np.flatnonzero(passed), uniforms.shape[1])
+    for threshold in remaining:
+        if not len(rows):
+            break
+        passed = uniforms[rows, columns] > threshold[rows]
+        rows, columns = rows[passed], columns[passed]
+        goals[rows, columns] += 1
     return goals

@@ -12,15 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchline.forecast.draws import draw_scores
+from touchline.forecast.draws import ScoreSampler
 from touchline.operators.standings import TABLE_CRITERIA
 
 TOP_PLACES = 4
 BOTTOM_PLACES = 3
 
 # Scenarios are played in groups of about this many numbers, which keeps the arrays in cache.
-_TILE_CELLS = 200_000
-_LEAST_TILE_SCENARIOS = 32
+_TILE_CELLS = 100_000
+_LEAST_TILE_SCENARIOS = 50
 
 
 class PackedSeason:
@@ -57,16 +57,19 @@ class PackedSeason:
             teams = np.flatnonzero(self.remaining == count)
             blocks.append((teams, by_team[first_side[teams] + np.arange(count)[:, None]]))
 
+        sampler = ScoreSampler(self.fixtures)
+        # Narrow sums are faster, and a side gains less than 128 in a fixture whose goals fit one byte.
+        wide_enough = np.min_scalar_type(-128 * (1 + self.remaining.max()))
         width = max(_LEAST_TILE_SCENARIOS, _TILE_CELLS // (len(self.teams) + len(self.side_teams)))
         for start in range(0, len(scenarios), width):
-            home, away = draw_scores(self.fixtures, scenarios[start : start + width])
+            home, away = sampler.draw(scenarios[start : start + width])
             scored = np.concatenate([home, away])
             margins = scored - np.concatenate([away, home])
-            points = (margins > 0) * np.int8(3) + (margins == 0)
+            points = 3 * (margins > 0).view(np.int8) + (margins == 0).view(np.int8)
             finals = np.repeat(self.totals[:, :, None], scored.shape[1], axis=2)
             for final, gains, is_known in zip(finals, (points, margins, scored), self.is_known, strict=True):
                 for teams, sides in blocks:
-                    final[teams] += gains[sides].sum(axis=0, dtype=np.promote_types(gains.dtype, np.int32))
+                    final[teams] += gains[sides].sum(axis=0, dtype=np.promote_types(gains.dtype, wide_enough))
                 if not is_known.all():
                     final[~is_known] = final.min() - 1
             yield margins, finals

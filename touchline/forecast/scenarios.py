@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.forecast.draws import draw_scores, with_streams
+from touchline.forecast.draws import ScoreSampler, with_streams
 from touchline.functions.expressions import exprs, listed
 from touchline.functions.scores import match_points
 from touchline.operators.skew import attach
@@ -36,7 +36,7 @@ def scenario_scores(fixtures: DataFrame, scenarios: int, seed: int) -> DataFrame
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
                 fixture, scenario = np.divmod(np.arange(len(part) * scenarios), scenarios)
-                goals = [side.ravel().astype(np.int64) for side in draw_scores(part, range(scenarios))]
+                goals = [side.ravel().astype(np.int64) for side in ScoreSampler(part).draw(range(scenarios))]
                 ids = [part[name].take(fixture) for name in _FIXTURE_IDS]
                 yield pa.record_batch([*ids, scenario, *goals], names=list(_SCORE_COLUMNS))
 

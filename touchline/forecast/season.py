@@ -213,7 +213,8 @@ class SeasonForecast:
     def _packed_copies(self) -> DataFrame:
         """One row per packed season and range of scenarios, in tasks of about equal work."""
         total = self._scenarios
-        tasks = math.ceil(self._sizes["packed_rows"] * total / _CELLS_PER_TASK)
+        slots = task_slots(self.checks.sparkSession)
+        waves = max(1, math.ceil(self._sizes["packed_rows"] * total / _CELLS_PER_TASK / slots))
         copies = f"least({_MOST_COPIES}, ceil((size(teams) + size(fixtures)) * {total}L / {_CELLS_PER_COPY}))"
         return (
             self._seasons(self._is_packed)
@@ -222,7 +223,7 @@ class SeasonForecast:
             .selectExpr("*", f"ceil({total} / {copies}) AS width")
             .selectExpr("*", f"explode(sequence(0L, {total - 1}L, width)) AS start")
             .selectExpr("season_id", "teams", "fixtures", "start", f"least(start + width, {total}) AS stop")
-            .repartition(max(tasks, task_slots(self.checks.sparkSession)), "season_id", "start")
+            .repartition(waves * slots, "season_id", "start")
         )
 
 

@@ -14,7 +14,9 @@ _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 def safe_integer(text: str) -> Column:
     """Signed ASCII digits, possibly padded with white space, as a bigint; anything else is null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER_TEXT}' THEN try_cast({text} AS BIGINT) END")
+    # The cast alone would also overlook control characters. Most scores are one byte and skip the pattern.
+    is_plain = f"octet_length({text}) = 1 OR {text} RLIKE r'{_INTEGER_TEXT}'"
+    return F.expr(f"CASE WHEN {is_plain} THEN try_cast({text} AS BIGINT) END")
 
 
 def declared_winner_id(winner: str) -> Column:

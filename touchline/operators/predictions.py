@@ -44,28 +44,25 @@ def with_goal_rates(fixtures: DataFrame) -> DataFrame:
 
 def screen_fixtures(features: DataFrame) -> DataFrame:
     """One row per fixture id, with its teams and rates and the first ``skip_reason`` that applies."""
-    fixtures = (
-        features.where("fixture_id IS NOT NULL")
-        .groupBy("fixture_id")
-        .agg(
-            *exprs(
-                "count(*) AS feature_rows",
-                "count_if(is_home) > 0 AND count_if(NOT is_home) > 0 AS has_both_sides",
-                "max(season_id) AS season_id",
-                "max(team_id) FILTER (WHERE is_home) AS home_team_id",
-                "max(avg_home_goals_scored) FILTER (WHERE is_home) AS home_scored",
-                "max(avg_home_goals_against) FILTER (WHERE is_home) AS home_conceded",
-                "max(team_id) FILTER (WHERE NOT is_home) AS away_team_id",
-                "max(avg_away_goals_scored) FILTER (WHERE NOT is_home) AS away_scored",
-                "max(avg_away_goals_against) FILTER (WHERE NOT is_home) AS away_conceded",
-            )
+    fixtures = features.groupBy("fixture_id").agg(
+        *exprs(
+            "count(*) AS feature_rows",
+            "count_if(is_home) > 0 AND count_if(NOT is_home) > 0 AS has_both_sides",
+            "max(season_id) AS season_id",
+            "max(team_id) FILTER (WHERE is_home) AS home_team_id",
+            "max(avg_home_goals_scored) FILTER (WHERE is_home) AS home_scored",
+            "max(avg_home_goals_against) FILTER (WHERE is_home) AS home_conceded",
+            "max(team_id) FILTER (WHERE NOT is_home) AS away_team_id",
+            "max(avg_away_goals_scored) FILTER (WHERE NOT is_home) AS away_scored",
+            "max(avg_away_goals_against) FILTER (WHERE NOT is_home) AS away_conceded",
         )
     )
     rated = with_goal_rates(fixtures).withColumn("has_usable_rates", are_goal_rates("lambda_home", "lambda_away"))
     return rated.selectExpr(
         *FIXTURE_RATE_COLUMNS,
         "feature_rows",
-        """CASE WHEN feature_rows <> 2 THEN 'row_count'
+        """CASE WHEN fixture_id IS NULL THEN 'null_id'
+                WHEN feature_rows <> 2 THEN 'row_count'
                 WHEN NOT has_both_sides THEN 'missing_side'
                 WHEN lambda_home IS NULL OR lambda_away IS NULL THEN 'missing_statistics'
                 WHEN NOT has_usable_rates THEN 'invalid_lambda'
@@ -74,8 +71,8 @@ def screen_fixtures(features: DataFrame) -> DataFrame:
 
 
 def skipped_fixtures(screened: DataFrame) -> DataFrame:
-    """The screened fixtures that get no prediction, and why."""
-    return screened.where("skip_reason IS NOT NULL").select("fixture_id", "feature_rows", "skip_reason")
+    """The screened fixtures that get no prediction, and why. Rows without an id are not a fixture."""
+    return screened.select("fixture_id", "feature_rows", "skip_reason").dropna()
 
 
 def rounded(rows: DataFrame, *columns: str) -> DataFrame:

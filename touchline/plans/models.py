@@ -36,14 +36,20 @@ def _training_and_later(spark: SparkSession, data_dir: str, cutoff: datetime) ->
     return past.where("outcome IS NOT NULL"), later
 
 
+def _report(warehouse: Warehouse, model: str, errors: DataFrame) -> None:
+    """Store and log the one row that sets a model's error beside its baseline's."""
+    log.info("%s: %s", model, warehouse.replace(f"{model}_report", errors).first().asDict())
+
+
 def learn_match_outcomes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = MATCH_CUTOFF
 ) -> DataFrame:
     """Train a home, draw or away classifier on the results before the cutoff, and score the later ones."""
+    warehouse = Warehouse(spark, warehouse_dir)
     training, later = _training_and_later(spark, data_dir, cutoff)
-    model = Warehouse(spark, warehouse_dir).replace("models/match_outcomes", matches.fit_outcome_model(training))
+    model = warehouse.replace("models/match_outcomes", matches.fit_outcome_model(training))
     scored = matches.predict_outcomes(later.where("outcome IS NOT NULL"), model)
-    log.info("Outcome model: %s", matches.outcome_log_loss(scored, training).first().asDict())
+    _report(warehouse, "models/match_outcomes", matches.outcome_log_loss(scored, training))
     return scored
 
 
@@ -51,10 +57,11 @@ def learn_goal_rates(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = MATCH_CUTOFF
 ) -> DataFrame:
     """Learn both sides' expected goals from the results before the cutoff, and rate every later match."""
+    warehouse = Warehouse(spark, warehouse_dir)
     training, later = _training_and_later(spark, data_dir, cutoff)
-    model = Warehouse(spark, warehouse_dir).replace("models/goal_rates", matches.fit_goal_model(training))
+    model = warehouse.replace("models/goal_rates", matches.fit_goal_model(training))
     rated = matches.predict_goal_rates(later, model)
-    log.info("Goal model: %s", matches.goal_rate_error(rated, training).first().asDict())
+    _report(warehouse, "models/goal_rates", matches.goal_rate_error(rated, training))
     return rated
 
 

@@ -30,7 +30,7 @@ class _Progress:
     def __init__(self, folder: Folder, *arguments: object):
         fingerprint = hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]
         runs = folder.names()
-        resumes = runs and runs[-1].endswith(fingerprint) and not (folder / runs[-1] / "finished").exists()
+        resumes = runs and runs[-1].endswith(fingerprint) and not (folder / runs[-1]).is_complete()
         self._run = (folder / (runs[-1] if resumes else f"{len(runs):08d}-{fingerprint}")).create()
 
     def stage(self, name: str, action: Callable[..., object], *arguments: object) -> None:
@@ -42,7 +42,7 @@ class _Progress:
         (self._run / name).create()
 
     def finish(self) -> None:
-        (self._run / "finished").create()
+        self._run.mark_complete()
 
 
 def refresh_warehouse(

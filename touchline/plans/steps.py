@@ -75,8 +75,8 @@ def store_predictions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         "fixture_screening",
         predictions.screen_fixtures(warehouse.spark.table("match_features")),
         "coalesce(sum(feature_rows), 0) AS rows",
-        "count(*) AS fixtures",
-        "count(skip_reason) AS skipped",
+        "count(fixture_id) AS fixtures",
+        "count(fixture_id, skip_reason) AS skipped",
     )
     log.info("%(rows)d feature rows for %(fixtures)d fixtures; %(skipped)d skipped, see fixture_screening", counts)
     predicted = predictions.match_predictions(predictions.expected_goals(screened))
@@ -126,7 +126,7 @@ def store_match_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
     team_matches = warehouse.spark.table("team_match_rows")
     fact = marts.fct_matches(team_matches, warehouse.read("dim_team"), warehouse.read("predict_matches"))
-    return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key", "fixture_id"]))
+    return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key"]))
 
 
 def store_season_summary(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -27,7 +27,7 @@ _RESULT_COLUMNS = ("home_team_id", "away_team_id", "home_team_score", "away_team
 _SCHEMA = "season_id BIGINT, team_id BIGINT, matches_played BIGINT, attack DOUBLE, defence DOUBLE, converged BOOLEAN"
 
 
-def attack_defence_strengths(results: DataFrame, matches_per_task: int = 500_000) -> DataFrame:
+def attack_defence_strengths(results: DataFrame, matches_per_task: int = 1_000_000) -> DataFrame:
     """Each team's ``attack`` and ``defence`` (greater means leakier), and whether the fit ``converged``.
 
     Seasons of a checked size are fitted inside tasks, in one pass. Larger ones are fitted by

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_complete"
+
 
 class Folder:
     """A folder, which need not exist yet, on a Hadoop-compatible file system."""
@@ -28,9 +30,12 @@ class Folder:
         system, path = self._handle()
         return system.exists(path)
 
+    def mark_complete(self) -> None:
+        """Record that the folder's content is whole. Spark's own marker can be switched off."""
+        (self / _COMPLETE).create()
+
     def is_complete(self) -> bool:
-        """Whether a Spark write into this folder has run to its end."""
-        return (self / "_SUCCESS").exists()
+        return (self / _COMPLETE).exists()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""

@@ -33,10 +33,10 @@ class KeyedTable:
     on the older folders are no longer read.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType, compact_after: int = 16):
+    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | None = None, compact_after: int = 16):
         self._folder = folder
         self._key = list(key)
-        self._schema = schema.toNullable()
+        self._schema = (schema or self._stored_schema()).toNullable()
         self._compact_after = compact_after
 
     def is_started(self) -> bool:
@@ -50,7 +50,7 @@ class KeyedTable:
     def written_since(self, version: int) -> DataFrame:
         """All rows written by the changes after the given one, including those replaced since."""
         later = takewhile(lambda commit: commit.version > version, self._commits())
-        return self._scan([commit for commit in later if not commit.is_whole]).where("NOT _removed").select(*self._schema.names)
+        return self._rows_of([commit for commit in later if not commit.is_whole])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given version."""
@@ -74,7 +74,7 @@ class KeyedTable:
             self._write(_Commit(earlier[-1].version, is_whole=True), self.read(before=version))
         commit = _Commit(version, is_whole=False)
         self._write(commit, rows, keys if earlier else None)
-        return self._scan([commit]).where("NOT _removed").select(*self._schema.names)
+        return self._rows_of([commit])
 
     def _write(self, commit: _Commit, rows: DataFrame, removed: DataFrame | None = None) -> None:
         stored = rows.selectExpr(*self._schema.names, "false AS _removed")
@@ -82,7 +82,17 @@ class KeyedTable:
             markers = removed.selectExpr(*self._key, "true AS _removed")
             stored = stored.unionByName(markers, allowMissingColumns=True)
         stored = stored.selectExpr("*", f"{commit.version}L AS _version")
-        stored.write.mode("overwrite").parquet((self._folder / commit.name).path)
+        target = self._folder / commit.name
+        stored.write.mode("overwrite").parquet(target.path)
+        target.mark_complete()
+
+    def _stored_schema(self) -> StructType:
+        for commit in self._commits():
+            return self._folder.spark.read.parquet((self._folder / commit.name).path).drop("_removed", "_version").schema
+        raise ValueError(f"{self._folder.path} holds no table yet, so its schema must be given")
+
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._scan(commits).where("NOT _removed").select(*self._schema.names)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_removed", "boolean").add("_version", "long")

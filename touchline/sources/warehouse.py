@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import exprs
@@ -17,9 +18,9 @@ from touchline.sources.scratch import scratch_folder
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lay rows out so that each file holds one sorted range of the columns.
 
-    Equal values always share a file, so the columns should end in one that splits hot keys.
+    The rows of a hot key are told apart by the partition that they come from, so they can fill several files.
     """
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return rows.repartitionByRange(*columns, F.spark_partition_id()).sortWithinPartitions(*columns)
 
 
 class Warehouse:
@@ -66,6 +67,6 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         return catalog.createTable(name, (self.root / name).uri(), "parquet", self.read(name).schema)
 
-    def keyed(self, name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
-        """A table that is changed key by key rather than replaced."""
+    def keyed(self, name: str, key: Sequence[str], schema: StructType | None = None) -> KeyedTable:
+        """A table that is changed key by key rather than replaced. A new one needs a schema."""
         return KeyedTable(self.root / name, key, schema)
