@@ -89,7 +89,8 @@ def _updates(dice: random.Random) -> list[dict]:
     for update_id in range(900):
         state = _match(dice, dice.choice([7, dice.randrange(260), dice.randrange(260)]), 0.2)
         if dice.random() < 0.25:
-            state |= {"status": dice.choice(["IN_PLAY", "PAUSED"]), "match_minute": dice.choice([None, -1, 0, 45, 90, 95])}
+            state["status"] = dice.choice(["IN_PLAY", "PAUSED"])
+            state["match_minute"] = dice.choice([None, -1, 0, 45, 90, 95])
         row = update(update_id, state, dice.randrange(0, 30_000, 30), dice.choice([-5, 0, 10, 10.5, 12_000]))
         rows.append(row | {"lastupdated": None} if dice.random() < 0.03 else row)
     return rows + dice.choices(rows, k=60)
@@ -100,7 +101,8 @@ def _goal_rates(dice: random.Random) -> list[dict]:
     for fixture_id in [*range(60), 7, 7, 7]:
         issued_at = KICKOFF + timedelta(minutes=dice.randrange(-20_000, 20_000, 30))
         home, away = dice.sample(TEAM_IDS, 2)
-        rows += rates(fixture_id, home, away, dice.choice([0, 0.8, 1.5, 14]), 1.1, season=1 + fixture_id % 2, issued_at=issued_at)
+        home_rate = dice.choice([0, 0.8, 1.5, 14])
+        rows += rates(fixture_id, home, away, home_rate, 1.1, season=1 + fixture_id % 2, issued_at=issued_at)
     for fixture_id, rate in enumerate([None, -1, math.nan, math.inf, -math.inf], start=60):
         rows += rates(fixture_id, 1, 2, rate, 1, season=3)
     rows += rates(70, 1, 404, 1, 1, season=BIG_ID) + rates(71, 404, 404, 1, 1, season=BIG_ID)
@@ -119,7 +121,8 @@ def tables() -> dict[str, list[dict]]:
         return element
 
     def listed_team() -> dict:
-        return team(dice.choice([*TEAM_IDS, None]), dice.choice(["Ana", "Ana", "Ana ", "Bo", None]), founded=dice.choice([0, 0, 0, None]))
+        team_id, coach = dice.choice([*TEAM_IDS, None]), dice.choice(["Ana", "Ana", "Ana ", "Bo", None])
+        return team(team_id, coach, founded=dice.choice([0, 0, 0, None]))
 
     return {
         "raw_matches": _matches(dice),

@@ -14,7 +14,10 @@ from touchline.sources.warehouse import Warehouse
 @pytest.fixture(scope="module")
 def relations(spark):
     rows = [(1, "a"), (1, "a"), (2, "A"), (-3, None), (None, "b"), (None, "b"), (None, "c")]
-    return {"child": literal_table(spark, rows, "id INT, kind STRING"), "parent": literal_table(spark, [(1,), (None,)], "key INT")}
+    return {
+        "child": literal_table(spark, rows, "id INT, kind STRING"),
+        "parent": literal_table(spark, [(1,), (None,)], "key INT"),
+    }
 
 
 @pytest.mark.parametrize(
@@ -36,7 +39,13 @@ def test_violations(relations, check, expected):
 
 
 def test_table_arithmetic(spark):
-    rows = [("sound", 3, 1, 1, 1, 4), ("unknown", 0, 0, 0, 0, None), ("games", 4, 1, 1, 1, 4), ("points", 1, 1, 0, 0, 2), ("sign", 0, 0, 1, -1, 1)]
+    rows = [
+        ("sound", 3, 1, 1, 1, 4),
+        ("unknown", 0, 0, 0, 0, None),
+        ("games", 4, 1, 1, 1, 4),
+        ("points", 1, 1, 0, 0, 2),
+        ("sign", 0, 0, 1, -1, 1),
+    ]
     table = literal_table(spark, rows, "defect STRING, matches_played INT, wins INT, draws INT, losses INT, points INT")
     assert [values(rule.violations(table), "defect") for rule in suites.arithmetic_checks("points")] == [
         [("games",)],
@@ -46,7 +55,10 @@ def test_table_arithmetic(spark):
 
 
 def test_a_suite_runs_to_its_end_and_keeps_the_violations(spark, relations, warehouse_dir):
-    suite = {"child": [checks.not_null("id"), checks.not_null("kind"), checks.unique("kind")], "parent": [checks.unique("key")]}
+    suite = {
+        "child": [checks.not_null("id"), checks.not_null("kind"), checks.unique("kind")],
+        "parent": [checks.unique("key")],
+    }
     warehouse = Warehouse(spark, warehouse_dir)
     assert values(steps.run_data_tests(warehouse, "example", suite, relations)) == [
         ("child", "not_null:id", 3, False),

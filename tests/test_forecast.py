@@ -74,19 +74,21 @@ def final_tables(scores):
         table = totals[score["season_id"], score["scenario_id"]]
         for _, team, scored, conceded in sides_of(score):
             gains = (3 * (scored > conceded) + (scored == conceded), scored - conceded, scored)
-            table[team] = [None if total is None else total + gain for total, gain in zip(table[team], gains, strict=True)]
+            table[team] = [None if old is None else old + gain for old, gain in zip(table[team], gains, strict=True)]
 
     def place(entry):
         team, figures = entry
         return [math.inf if figure is None else -figure for figure in figures], math.inf if team is None else team
 
-    return {key: [(team, figures[0]) for team, figures in sorted(table.items(), key=place)] for key, table in totals.items()}
+    ranked = {key: sorted(table.items(), key=place) for key, table in totals.items()}
+    return {key: [(team, figures[0]) for team, figures in table] for key, table in ranked.items()}
 
 
 def test_titles_equal_those_played_out_one_by_one(forecast, final_tables):
     titles = Counter((season, table[0][0]) for (season, _), table in final_tables.items())
     found = keyed(forecast.title_probabilities(), "season_id", "team_id")
-    assert {key: row["championship_count"] for key, row in found.items()} == {row[:2]: titles[row[:2]] for row in STANDINGS}
+    counts = {key: row["championship_count"] for key, row in found.items()}
+    assert counts == {row[:2]: titles[row[:2]] for row in STANDINGS}
     assert all(row["title_probability"] == row["championship_count"] / SCENARIOS for row in found.values())
 
 
@@ -119,7 +121,8 @@ def test_fixture_importance_equals_that_played_out_one_by_one(forecast, scores,
             crowned[key] += team == champion
     found = keyed(forecast.fixture_importance(), "fixture_id", "is_home", "outcome")
     assert len(found) == 6 * len(FIXTURES)
-    assert all((row["scenario_count"], row["title_count"]) == (occurred[key], crowned[key]) for key, row in found.items())
+    for key, row in found.items():
+        assert (row["scenario_count"], row["title_count"]) == (occurred[key], crowned[key])
 
 
 def test_only_the_seed_changes_a_forecast(inputs, monkeypatch):
@@ -171,13 +174,15 @@ def test_a_team_listed_twice_is_refused(spark, inputs):
 
 
 def test_probability_mass_check(spark):
-    titles = literal_table(spark, [(1, 0.5), (1, 0.5), (2, 0.9), (3, None)], "season_id BIGINT, title_probability DOUBLE")
+    rows = [(1, 0.5), (1, 0.5), (2, 0.9), (3, None)]
+    titles = literal_table(spark, rows, "season_id BIGINT, title_probability DOUBLE")
     assert values(check_probability_mass(titles)) == [(2, 0.9), (3, None)]
 
 
 def test_every_team_of_every_predicted_season_is_listed_likeliest_first(spark, odd_dir):
     seasons = {season for (season,) in values(run_sql(statement("expected_goals"), odd_dir), "season_id")}
-    teams = [key for key in values(run_sql(statement("season_totals"), odd_dir), "season_id", "team_id") if key[0] in seasons]
+    everyone = values(run_sql(statement("season_totals"), odd_dir), "season_id", "team_id")
+    teams = [(season, team) for season, team in everyone if season in seasons]
     titles = forecasts.forecast_titles(spark, odd_dir).toArrow()
     assert values(titles, "season_id", "team_id") == teams
     order = [(row["season_id"], -row["championship_count"]) for row in records(titles)]
@@ -216,15 +221,20 @@ def test_points_distribution_equals_enumeration(spark, fan_in):
     expected = []
     for team, fixtures in chances.items():
         totals = Counter()
-        options = [[(gain, p / sum(f)) for gain, p in zip((3, 1, 0), f, strict=True)] if sum(f) else [(0, 1)] for f in fixtures]
+        options = [
+            [(gain, p / sum(fixture)) for gain, p in zip((3, 1, 0), fixture, strict=True)] if sum(fixture) else [(0, 1)]
+            for fixture in fixtures
+        ]
         for ending in itertools.product(*options):
             totals[(starts[team] or 0) + sum(gain for gain, _ in ending)] += math.prod(p for _, p in ending)
-        expected += [(1, team, total, p, sum(q for t, q in totals.items() if t >= total)) for total, p in totals.items() if p > 1e-6]
+        at_least = {total: sum(p for other, p in totals.items() if other >= total) for total in totals}
+        expected += [(1, team, total, p, at_least[total]) for total, p in totals.items() if p > 1e-6]
 
     predictions = literal_table(
         spark,
         [(1, team, number, *fixture) for team, fixtures in chances.items() for number, fixture in enumerate(fixtures)],
-        "season_id LONG, team_id LONG, fixture_id LONG, win_probability DOUBLE, draw_probability DOUBLE, loss_probability DOUBLE",
+        """season_id BIGINT, team_id BIGINT, fixture_id BIGINT,
+           win_probability DOUBLE, draw_probability DOUBLE, loss_probability DOUBLE""",
     )
     standings = literal_table(spark, [(1, team, total, 0, 0) for team, total in starts.items()], STANDINGS_SCHEMA)
     found = points.final_points_distribution(standings, predictions, fan_in)
@@ -254,7 +264,11 @@ def final_points(games, winners):
 
 
 def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark, tight_seasons):
-    rows = [match(match_id, *game, season=season) for season, games in tight_seasons.items() for match_id, game in games.items()]
+    rows = [
+        match(match_id, *game, season=season)
+        for season, games in tight_seasons.items()
+        for match_id, game in games.items()
+    ]
     rows.append(match(-1, 0, 1, season=0, status="CANCELLED"))
     matches = validated_matches(frame(spark, "raw_matches", rows))
     found = keyed(elimination_proofs(matches), "season_id", "team_id")
@@ -269,7 +283,8 @@ def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark,
             row = found[season, team]
             assert (row["verdict"] == "possible") == any(table[team] == max(table.values()) for table in tables)
             if row["verdict"] == "possible":
-                beaten = {m: t for m, teams in left.items() for t in teams if found[season, t]["verdict"] == "out_of_reach"}
+                harmless = {other for other in tables[0] if found[season, other]["verdict"] == "out_of_reach"}
+                beaten = {match_id: other for match_id, teams in left.items() for other in teams if other in harmless}
                 named = {win["match_id"]: win["winner_id"] for win in json.loads(row["rival_wins"])}
                 table = final_points(games, beaten | named | {m: team for m, teams in left.items() if team in teams})
                 assert table[team] == max(table.values())

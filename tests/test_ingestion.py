@@ -18,14 +18,20 @@ def listing(*match_ids):
 
 def test_a_load_replaces_only_the_competitions_with_a_newer_usable_response(spark, tables, warehouse_dir):
     def load(*payloads):
-        return values(ingestion.ingest_matches(spark, tables(match_payloads=payloads), warehouse_dir), "competition_id", "match_id")
+        stored = ingestion.ingest_matches(spark, tables(match_payloads=payloads), warehouse_dir)
+        return values(stored, "competition_id", "match_id")
 
     first = payload(1, listing(10, 11), day=5), payload(2, listing(20), competition=2, day=5)
     assert load(*first) == [(1, 10), (1, 11), (2, 20)]
-    assert load(payload(3, listing(12, 12), day=6), payload(4, listing(21), competition=2, day=1)) == [(1, 12), (1, 12), (2, 20)]
+    newer, older = payload(3, listing(12, 12), day=6), payload(4, listing(21), competition=2, day=1)
+    assert load(newer, older) == [(1, 12), (1, 12), (2, 20)]
 
     stored_files = sorted(Path(warehouse_dir, "raw_matches").rglob("*"))
-    useless = payload(5, listing(), day=9), payload(6, listing(13), day=9, status=500), payload(7, listing(14)[:-3], day=9)
+    useless = [
+        payload(5, listing(), day=9),
+        payload(6, listing(13), day=9, status=500),
+        payload(7, listing(14)[:-3], day=9),
+    ]
     assert load(*first, *useless) == [(1, 12), (1, 12), (2, 20)]
     assert sorted(Path(warehouse_dir, "raw_matches").rglob("*")) == stored_files
 
@@ -43,7 +49,8 @@ def test_an_unreadable_field_costs_only_itself(spark, tables):
         "score": {"fullTime": {"home": 2, "away": "x"}},
         "status": "Łive\n",
     }
-    loaded = ingestion.ingest_matches(spark, tables(match_payloads=[payload(1, json.dumps({"matches": [element]}, indent=2))]))
+    body = json.dumps({"matches": [element]}, indent=2)
+    loaded = ingestion.ingest_matches(spark, tables(match_payloads=[payload(1, body)]))
     assert values(loaded) == [(1, 1, 1, 5, 8, None, 2, None, None, "Łive\n", "2", "x")]
 
 
@@ -57,7 +64,7 @@ def test_schema_detection_reports_every_leaf(spark, tables):
     elements = [
         {"id": 1, "a.b": 1.5, "never": None, "none": [], "winner": None, "referees": [], "goals": 1, "huge": 10**20},
         {"id": 1, "a.b": 2, "winner": {"id": 3}, "referees": [{"id": None}, {"id": 4, "tags": ["x"]}], "goals": "x"},
-        {"id": None, "soldOut": False, "referees": [{"id": None}], "utcDate": "2026-01-01T00:00:00Z", "grid": [[], [1]]},
+        {"id": None, "soldOut": False, "referees": [{}], "utcDate": "2026-01-01T00:00:00Z", "grid": [[], [1]]},
     ]
     payloads = [payload(1, json.dumps({"matches": elements}, indent=1)), payload(2, listing(5), status=500)]
     report = ingestion.load_with_detected_schema(spark, tables(match_payloads=payloads))
@@ -78,7 +85,10 @@ def test_schema_detection_reports_every_leaf(spark, tables):
 
 
 def test_unreadable_payloads_are_kept_with_their_bodies(spark, tables, warehouse_dir):
-    data_dir = tables(match_payloads=[payload(1, listing(1)), payload(2, "<html>")], team_payloads=[payload(2, None), payload(3, "{}")])
+    data_dir = tables(
+        match_payloads=[payload(1, listing(1)), payload(2, "<html>")],
+        team_payloads=[payload(2, None), payload(3, "{}")],
+    )
     ingestion.payload_audit(spark, data_dir, warehouse_dir)
     kept = Warehouse(spark, warehouse_dir).read("unreadable_payloads")
     assert values(kept, "feed", "payload_id", "body") == [("matches", 2, "<html>"), ("teams", 2, None)]
@@ -91,7 +101,7 @@ def test_unreadable_payloads_are_kept_with_their_bodies(spark, tables, warehouse
         (ingestion.upsert_team_history, "team_payloads", "dim_team_history"),
     ],
 )
-def test_histories_do_not_depend_on_the_order_or_repetition_of_loads(spark, odd_dir, warehouse_dir, upsert, table, expected):
+def test_the_order_and_repetition_of_loads_change_no_history(spark, odd_dir, warehouse_dir, upsert, table, expected):
     payloads = sorted(oddities.tables()[table], key=lambda row: row["fetched_at"])
     newer, older = payloads[20:], payloads[:20]
     for load in (newer, older, older):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.builders import four_team_season, frame, match
-from tests.support import at, keyed, records, run_sql, values
+from tests.support import at, run_sql, values
 from touchline.functions.expressions import literal_table
 from touchline.learning import matches, neighbours, styles, tuning
 from touchline.operators.validation import validated_matches
@@ -33,7 +33,8 @@ def test_outcome_model_beats_the_training_shares_on_later_matches(spark, medium_
     margins = np.sign(results.away_team_score - results.home_team_score)[is_past]
     shares = margins.value_counts(normalize=True).sort_index().to_numpy()
     assert -np.log(chances[scored.index, happened]).mean() < 0.98 * -np.log(shares[happened]).mean()
-    assert Warehouse(spark, warehouse_dir).read("models/match_outcomes").count() == 3 * (len(matches.MATCH_FEATURES) + 1)
+    model = Warehouse(spark, warehouse_dir).read("models/match_outcomes")
+    assert model.count() == 3 * (len(matches.MATCH_FEATURES) + 1)
 
 
 def test_goal_model_beats_the_training_means_on_later_matches(spark, medium_dir, history):
@@ -45,12 +46,18 @@ def test_goal_model_beats_the_training_means_on_later_matches(spark, medium_dir,
     played = rated.dropna()
     goals = played[["home_goals", "away_goals"]].to_numpy()
     means = history[is_past & (history.status == "FINISHED")][["home_team_score", "away_team_score"]].mean().to_numpy()
-    assert ((played[["lambda_home", "lambda_away"]].to_numpy() - goals) ** 2).mean() < 0.96 * ((means - goals) ** 2).mean()
+    rates = played[["lambda_home", "lambda_away"]].to_numpy()
+    assert ((rates - goals) ** 2).mean() < 0.96 * ((means - goals) ** 2).mean()
 
 
 def test_features_use_nothing_of_the_same_or_a_later_date(spark):
     def features(changed_score):
-        games = [match(1, 1, 2, (1, 0)), match(2, 1, 3, changed_score, day=6.9), match(3, 2, 1, (1, 1), day=7), match(4, 3, 1, day=8)]
+        games = [
+            match(1, 1, 2, (1, 0)),
+            match(2, 1, 3, changed_score, day=6.9),
+            match(3, 2, 1, (1, 1), day=7),
+            match(4, 3, 1, day=8),
+        ]
         featured = matches.learning_features(validated_matches(frame(spark, "raw_matches", games)))
         return values(featured, "match_id", *matches.MATCH_FEATURES)
 
@@ -78,7 +85,8 @@ def test_final_points_model_beats_keeping_the_early_pace(spark, medium_dir):
     ceiling = scored.early_points + 3 * (scored.total_matches - scored.early_matches)
     assert len(scored) >= 300 and scored.predicted_points.between(scored.early_points, ceiling).all()
     same_pace = scored.early_points * scored.total_matches / scored.early_matches
-    assert (scored.predicted_points - scored.final_points).abs().mean() < 0.97 * (same_pace - scored.final_points).abs().mean()
+    error, baseline = ((guess - scored.final_points).abs().mean() for guess in (scored.predicted_points, same_pace))
+    assert error < 0.97 * baseline
 
 
 def test_recalibration_is_the_isotonic_fit(spark, odd_dir):
@@ -105,8 +113,9 @@ def test_recalibration_covers_probabilities_that_it_never_saw(spark):
 
 def test_low_score_dependence_equals_a_fine_grid_search(spark):
     dice = random.Random(5)
+    home_rates, away_rates = [0, 0.4, 1.2, 2.5, 9], [0.7, 1.1, 4]
     rows = [
-        (competition, dice.choice([0, 0.4, 1.2, 2.5, 9]), dice.choice([0.7, 1.1, 4]), dice.randrange(3), dice.randrange(2))
+        (competition, dice.choice(home_rates), dice.choice(away_rates), dice.randrange(3), dice.randrange(2))
         for competition in range(60)
         for _ in range(1 + competition)
     ]
@@ -115,9 +124,11 @@ def test_low_score_dependence_equals_a_fine_grid_search(spark):
     for competition, home, away, *score in rows:
         slope = {(0, 0): -home * away, (0, 1): home, (1, 0): away, (1, 1): -1}.get(tuple(score))
         if home > 0 and slope is not None:
-            likelihood[competition] += np.log(1 + slope * grid, where=1 + slope * grid > 0, out=np.full_like(grid, -np.inf))
+            factors = 1 + slope * grid
+            likelihood[competition] += np.log(factors, where=factors > 0, out=np.full_like(grid, -np.inf))
             counted[competition] += 1
-    backtest = literal_table(spark, rows, "competition_id LONG, lambda_home DOUBLE, lambda_away DOUBLE, home_goals LONG, away_goals LONG")
+    schema = "competition_id BIGINT, lambda_home DOUBLE, lambda_away DOUBLE, home_goals BIGINT, away_goals BIGINT"
+    backtest = literal_table(spark, rows, schema)
     assert values(tuning.low_score_dependence(backtest)) == [
         (competition, counted[competition], pytest.approx(grid[curve.argmax()], abs=0.0004))
         for competition, curve in sorted(likelihood.items())
@@ -144,22 +155,31 @@ def test_fewer_profiles_than_styles(spark):
 
 def scattered_profiles():
     dice = random.Random(6)
-    spread_out = [(season, team, *(dice.randrange(12) / 4 for _ in range(4))) for season in range(5) for team in range(40)]
+    spread_out = [
+        (season, team, *(dice.randrange(12) / 4 for _ in range(4))) for season in range(5) for team in range(40)
+    ]
     identical = [(9, team, 1, 1, 1, 1) for team in range(100, 190)]
     one_team_everywhere = [(season, 0, 9, 9, 9, dice.choice([9, season])) for season in range(10, 70)]
     return spread_out + identical + one_team_everywhere
 
 
-@pytest.mark.parametrize("rows", [scattered_profiles(), [(1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 1), (1, 2, 3, 4, 0, 0)]], ids=["many", "few"])
+FEW_PROFILES = [(1, 1, 0, 0, 0, 0), (2, 1, 0, 0, 0, 1), (1, 2, 3, 4, 0, 0)]
+
+
+@pytest.mark.parametrize("rows", [scattered_profiles(), FEW_PROFILES], ids=["many", "few"])
 def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch, rows):
     monkeypatch.setattr(neighbours, "_SEEKERS_PER_TASK", 20)
     point = {row[:2]: np.array(row[2:]) for row in rows}
+
+    def apart(one, other):
+        return np.linalg.norm(point[one] - point[other])
+
     found = values(neighbours.similar_team_seasons(literal_table(spark, rows, PROFILE_SCHEMA), cell_size=16))
     expected = [
         (*own, rank, pytest.approx(distance))
         for own in sorted(point)
-        for rank, distance in enumerate(sorted(np.linalg.norm(point[own] - point[k]) for k in point if k[1] != own[1])[:5], 1)
+        for rank, distance in enumerate(sorted(apart(own, other) for other in point if other[1] != own[1])[:5], 1)
     ]
     assert [(*row[:3], row[-1]) for row in found] == expected
     assert len({(*row[:2], *row[3:5]) for row in found}) == len(found)
-    assert all(row[1] != row[4] and row[5] == pytest.approx(np.linalg.norm(point[row[:2]] - point[row[3:5]])) for row in found)
+    assert all(row[1] != row[4] and row[5] == pytest.approx(apart(row[:2], row[3:5])) for row in found)

@@ -41,7 +41,8 @@ def exact_colley(sides):
 
 def test_cross_league_ratings_solve_their_equations(spark, small_dir):
     expected = exact_colley(records(run_sql(statement("result_sides"), small_dir)))
-    assert dict(values(ratings.cross_league_ratings(spark, small_dir), "team_id", "rating")) == pytest.approx(expected, abs=0.001)
+    found = dict(values(ratings.cross_league_ratings(spark, small_dir), "team_id", "rating"))
+    assert found == pytest.approx(expected, abs=0.001)
 
 
 def test_splitting_the_links_of_hubs_changes_nothing(results, sides):
@@ -87,20 +88,24 @@ def test_long_chains_are_followed_to_their_ends(spark):
 @pytest.mark.parametrize("matches_per_task", [10_000, 100])
 def test_elo_equals_playing_the_matches_in_order(results, sides, matches_per_task):
     history = {}
-    for side in sorted((side for side in sides if side["is_home"]), key=lambda side: (side["match_date"], side["match_id"])):
-        home, away = (history.setdefault((side["competition_id"], side[team]), [1500]) for team in ("team_id", "opponent_team_id"))
+    home_sides = [side for side in sides if side["is_home"]]
+    for side in sorted(home_sides, key=lambda side: (side["match_date"], side["match_id"])):
+        home = history.setdefault((side["competition_id"], side["team_id"]), [1500])
+        away = history.setdefault((side["competition_id"], side["opponent_team_id"]), [1500])
         gain = 20 * ({3: 1, 1: 0.5, 0: 0}[side["points"]] - 1 / (1 + 10 ** ((away[-1] - home[-1] - 60) / 400)))
         home.append(home[-1] + gain)
         away.append(away[-1] - gain)
     assert values(elo.elo_ratings(results, matches_per_task)) == [
-        (*key, len(seen) - 1, pytest.approx(seen[-1]), pytest.approx(max(seen[1:]))) for key, seen in sorted(history.items())
+        (*key, len(seen) - 1, pytest.approx(seen[-1]), pytest.approx(max(seen[1:])))
+        for key, seen in sorted(history.items())
     ]
 
 
 @pytest.mark.parametrize("matches_per_task", [10_000, 80])
 def test_strengths_equal_a_long_plain_iteration(results, sides, matches_per_task):
     found = keyed(strengths.attack_defence_strengths(results, matches_per_task), "season_id", "team_id")
-    assert {key: row["matches_played"] for key, row in found.items()} == Counter((s["season_id"], s["team_id"]) for s in sides)
+    counted = Counter((side["season_id"], side["team_id"]) for side in sides)
+    assert {key: row["matches_played"] for key, row in found.items()} == counted
     for season in {side["season_id"] for side in sides}:
         played = [side for side in sides if side["season_id"] == season]
         teams = sorted({side["team_id"] for side in played})

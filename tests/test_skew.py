@@ -15,8 +15,9 @@ from touchline.plans import base_models
 @pytest.fixture(scope="module")
 def events(spark):
     dice = random.Random(1)
+    keys, amounts = [1, 1, 1, 2, None], [None, None, 3, 5]
     rows = [
-        (number, dice.choice([1, 1, 1, 2, None]), KICKOFF + timedelta(days=dice.randrange(60)), dice.choice([None, None, 3, 5]))
+        (number, dice.choice(keys), KICKOFF + timedelta(days=dice.randrange(60)), dice.choice(amounts))
         for number in range(150)
     ]
     return literal_table(spark, rows, "id BIGINT, key BIGINT, time TIMESTAMP, amount BIGINT")
@@ -44,10 +45,18 @@ def test_split_window_equals_a_plain_window(events, block):
     assert_same_rows(split, plain)
 
 
+def test_rows_and_block_summaries_share_one_shuffle(events):
+    window = skew.SplitWindow.over_time(["key"], "time", "id")
+    plan = final_plan(window.apply(events, before=skew.previous("struct(amount)"), total=skew.running_sum("id + 1")))
+    assert plan.count("LocalTableScan") == 1
+
+
 def test_positions_equal_a_plain_ranking_with_nulls_last(spark):
     dice = random.Random(2)
     ids = [None, -(2**63), -7, -1, 0, *range(1, 40), 2**62, 2**62 + 1, 2**63 - 1]
-    rows = [(season, team, dice.choice([None, 0, 3]), dice.choice([None, -1, 1])) for season in (1, None) for team in ids]
+    rows = [
+        (season, team, dice.choice([None, 0, 3]), dice.choice([None, -1, 1])) for season in (1, None) for team in ids
+    ]
     table = literal_table(spark, rows, "season BIGINT, team_id BIGINT, points BIGINT, margin BIGINT")
     plain = "row_number() OVER (PARTITION BY season ORDER BY points DESC, margin DESC, team_id NULLS LAST) AS place"
     assert_same_rows(skew.with_position(table, "place", ["season"], ["points", "margin"]), table.selectExpr("*", plain))

@@ -65,7 +65,8 @@ def test_compaction_keeps_the_rows_and_stops_reading_old_changes(table, rows):
 def test_replacing_partitions_leaves_the_others(spark, warehouse_dir):
     def write(*pairs):
         dated = literal_table(spark, [(date(2026, 1, day), text) for day, text in pairs], "day DATE, text STRING")
-        return [(day.day, text) for day, text in values(Warehouse(spark, warehouse_dir).replace_partitions("t", dated, "day"))]
+        stored = Warehouse(spark, warehouse_dir).replace_partitions("t", dated, "day")
+        return [(day.day, text) for day, text in values(stored)]
 
     assert write() == []
     write((1, "a"), (2, "b"), (2, "c"))
@@ -74,11 +75,19 @@ def test_replacing_partitions_leaves_the_others(spark, warehouse_dir):
 
 def test_clustered_files_hold_sorted_ranges_that_do_not_overlap(spark, warehouse_dir, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    Warehouse(spark, warehouse_dir).replace("t", clustered(spark.range(400).selectExpr("id * 7919 % 400 AS key"), ["key"]))
+    shuffled = spark.range(400).selectExpr("id * 7919 % 400 AS key")
+    Warehouse(spark, warehouse_dir).replace("t", clustered(shuffled, ["key"]))
     files = [pq.read_table(file)["key"].to_pylist() for file in sorted(Path(warehouse_dir, "t").glob("*.parquet"))]
     assert len(files) > 1 and all(a < b for a, b in pairwise(key for keys in files for key in keys))
 
 
+def test_clustering_spreads_a_hot_key_over_several_files(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(0, 800, numPartitions=8).selectExpr("least(id, 0) AS key")
+    sizes = clustered(copies, ["key"]).selectExpr("spark_partition_id() AS file").groupBy("file").count()
+    assert max(values(sizes, "count")) <= (300,)
+
+
 def test_publishing_never_drops_a_table_that_owns_its_data(spark, warehouse_dir, rows):
     rows((1, "someone else's")).write.saveAsTable("taken")
     warehouse = Warehouse(spark, warehouse_dir)

@@ -91,11 +91,13 @@ def test_refreshed_standings_equal_a_rebuild_and_spare_other_seasons(spark, tabl
     untouched = match(1, 1, 2, (1, 0), season=1)
     loaded = [untouched, match(2, 1, 2, (1, 0), season=2), match(3, 1, 2, (1, 0), season=3)]
     changes = [match(2, 1, 2, season=2, status="CANCELLED"), match(3, 1, 2, (0, 1), season=4)]
-    data_dir = tables(raw_matches=loaded, match_updates=[update(number, state, 5) for number, state in enumerate(changes)])
+    feed = [update(number, state, 5) for number, state in enumerate(changes)]
+    data_dir = tables(raw_matches=loaded, match_updates=feed)
 
     # A merge that the standings have not seen yet, as after a stop between the two.
     updates.merge_match_updates(spark, data_dir, warehouse_dir)
-    assert set(values(updates.refresh_changed_standings(spark, data_dir, warehouse_dir), "season_id")) == {(2,), (3,), (4,)}
+    moves = updates.refresh_changed_standings(spark, data_dir, warehouse_dir)
+    assert set(values(moves, "season_id")) == {(2,), (3,), (4,)}
     assert values(updates.refresh_changed_standings(spark, data_dir, warehouse_dir)) == []
 
     rebuilt = base_models.league_standings(spark, tables(raw_matches=[untouched, *changes]))
@@ -112,4 +114,4 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tables, warehouse_dir):
     backfill([match(1, 1, 2, (1, 0))], 14, 17)
     backfill([match(1, 1, 2, (1, 0)), match(2, 2, 1, (4, 0), day=1)], 16, 16)
     leaders = Warehouse(spark, warehouse_dir).read("daily_standings").where("league_position = 1")
-    assert [(day.day, leader) for day, leader in values(leaders, "snapshot_date", "team_id")] == [(15, 1), (16, 2), (17, 1)]
+    assert values(leaders.selectExpr("day(snapshot_date)", "team_id")) == [(15, 1), (16, 2), (17, 1)]

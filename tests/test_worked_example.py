@@ -99,7 +99,8 @@ def test_dashboard_reads_the_stored_marts(spark, warehouse):
 
 
 def test_the_score_grid_is_not_renormalised(spark):
-    rates = literal_table(spark, [(0, 0), (1, 0), (1.5, 1), (5, 5), (1e300, 1)], "lambda_home DOUBLE, lambda_away DOUBLE")
+    pairs = [(0, 0), (1, 0), (1.5, 1), (5, 5), (1e300, 1)]
+    rates = literal_table(spark, pairs, "lambda_home DOUBLE, lambda_away DOUBLE")
     assert [tuple(round(value, 6) for value in row[2:]) for row in values(scorelines.outcome_probabilities(rates))] == [
         (0, 1, 0),
         (0.632121, 0.367879, 0),
@@ -129,7 +130,8 @@ def test_each_skip_reason(spark):
         rows += [side(fixture_id, True, *home_averages), side(fixture_id, False, *sound)]
     schema = """fixture_id BIGINT, season_id BIGINT, team_id BIGINT, is_home BOOLEAN, avg_home_goals_scored DOUBLE,
                 avg_home_goals_against DOUBLE, avg_away_goals_scored DOUBLE, avg_away_goals_against DOUBLE"""
-    assert dict(values(predictions.screen_fixtures(literal_table(spark, rows, schema)), "fixture_id", "skip_reason")) == {
+    screened = predictions.screen_fixtures(literal_table(spark, rows, schema))
+    assert dict(values(screened, "fixture_id", "skip_reason")) == {
         None: "null_id",
         1: "row_count",
         2: "missing_side",

@@ -11,6 +11,7 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+import touchline
 from touchline.plans import (
     backtests,
     base_models,
@@ -60,30 +61,38 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    now = datetime.now(UTC)
-    from_clock = {"run_time": now, "run_date": now.date(), "last_date": now.date(), "run_times": [now]}
-    parser = argparse.ArgumentParser(prog="touchline", description="Football league analytics and forecasting on Spark.")
+    """A parser whose result holds the chosen ``job``, its arguments and ``output``."""
+    parser = argparse.ArgumentParser(prog="touchline", description=touchline.__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        hints = get_type_hints(job)
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            hint = hints[parameter.name]
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_PARSERS[next(iter(get_args(hint)), hint)],
-                nargs="+" if get_origin(hint) is Sequence else None,
-                default=from_clock.get(parameter.name, parameter.default),
-                help="default: now, in UTC" if parameter.name in from_clock else "default: %(default)s",
-            )
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+        _add_job_options(command, job)
+        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    now = datetime.now(UTC)
+    from_clock = {"run_time": now, "run_date": now.date(), "last_date": now.date(), "run_times": [now]}
+    hints = get_type_hints(job)
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        hint = hints[parameter.name]
+        value_type = get_args(hint)[0] if get_args(hint) else hint
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=_PARSERS[value_type],
+            nargs="+" if get_origin(hint) is Sequence else None,
+            default=from_clock.get(parameter.name, parameter.default),
+            help="default: now, in UTC" if parameter.name in from_clock else "default: %(default)s",
+        )
+
+
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job."""
     options = vars(build_parser().parse_args(argv))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

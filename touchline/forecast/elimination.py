@@ -18,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
-from touchline.functions.scores import IS_FINISHED
 from touchline.operators.skew import attach
-from touchline.operators.staging import match_sides
+from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import SEASON_TEAM
 from touchline.operators.tables import points_range
 from touchline.sources.scratch import materialize, spread
 
 _SEARCH_STEPS = 200_000
-_SEARCHED = pa.schema({"season_id": pa.int64(), "team_id": pa.int64(), "finding": pa.string(), "wins": pa.string()})
 
 
 def elimination_proofs(matches: DataFrame, matches_per_task: int = 5_000) -> DataFrame:
@@ -39,26 +37,19 @@ def elimination_proofs(matches: DataFrame, matches_per_task: int = 5_000) -> Dat
     ranges = points_range(sides).select(*SEASON_TEAM, "total_points", "max_points")
     leaders = ranges.groupBy("season_id").agg(*exprs("max(total_points) AS leader_points"))
     teams = materialize(attach(ranges, leaders, ["season_id"]))
-
     contenders = teams.where("max_points >= leader_points")
-    opponents = contenders.selectExpr("season_id", "team_id AS opponent_team_id")
-    remaining = sides.where(f"NOT ({IS_FINISHED})").select(*SEASON_TEAM, "opponent_team_id", "match_id")
-    contested = materialize(attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, opponents.columns, "semi"))
+    contested = materialize(_contested_sides(sides, contenders))
+
     # Whoever can reach the most points that a rival gets by drawing needs no rival wins at all.
-    bars = (
+    bars = materialize(
         contested.groupBy(*SEASON_TEAM, "total_points")
         .count()
         .groupBy("season_id")
         .agg(*exprs("max(total_points + count) AS bar", "sum(count) DIV 2 AS contests"))
     )
-    bars = materialize(bars)
-    searchable = attach(contested, bars.where(f"contests <= {matches_per_task}"), ["season_id"], "inner")
-    doubtful = attach(contenders, bars.where(f"contests <= {matches_per_task}"), ["season_id"], "inner").where("max_points < bar")
-    packed = searchable.groupBy("season_id").agg(
-        *exprs("sort_array(collect_list(array(team_id, opponent_team_id, match_id, total_points))) AS sides")
-    )
-    searches = spread(doubtful.select(*SEASON_TEAM, "max_points").join(packed, "season_id"), *SEASON_TEAM)
-    searched = searches.mapInArrow(_search_all, "season_id BIGINT, team_id BIGINT, finding STRING, wins STRING")
+    searchable = bars.where(f"contests <= {matches_per_task}")
+    doubtful = attach(contenders, searchable, ["season_id"], "inner").where("max_points < bar")
+    searched = _search_all(doubtful, attach(contested, searchable, ["season_id"], "semi"))
 
     return (
         attach(teams, bars, ["season_id"])
@@ -74,55 +65,84 @@ def elimination_proofs(matches: DataFrame, matches_per_task: int = 5_000) -> Dat
     )
 
 
-def _search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for index in range(len(batch)):
-            (row,) = batch.slice(index, 1).to_pylist()
-            row["finding"], wins = _search(row["team_id"], row["max_points"], row.pop("sides"))
-            found.append({**row, "wins": json.dumps([{"match_id": match, "winner_id": team} for match, team in wins])})
-        yield pa.RecordBatch.from_pylist(found, _SEARCHED)
-
-
-def _search(team: int, ceiling: int, sides: list[list[int]]) -> tuple[str, list[tuple[int, int]]]:
-    """Start from draws, and while some rival ends above the ceiling, try each way for it to lose once more."""
-    room: dict[int, int] = {}
-    drawn: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for rival, opponent, match, points in sides:
-        if team not in (rival, opponent):
-            room[rival] = room.get(rival, ceiling - points) - 1
-            drawn[rival][opponent].append(match)
-    wins: list[tuple[int, int]] = []
-    exhausted: Counter[tuple[int, int]] = Counter()
-
-    def options(loser: int) -> list[int]:
-        return [winner for winner, left in drawn[loser].items() if left and not exhausted[loser, winner]]
-
-    def further_defeats() -> Iterator[bool]:
-        over = [rival for rival, spare in room.items() if spare < 0]
+def _contested_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Both sides of the remaining matches between two contenders, each with its team's points."""
+    remaining = open_fixtures(sides).select(*SEASON_TEAM, "opponent_team_id", "match_id")
+    opponents = contenders.selectExpr("season_id", "team_id AS opponent_team_id")
+    return attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, opponents.columns, "semi")
+
+
+def _search_all(doubtful: DataFrame, contested: DataFrame) -> DataFrame:
+    """One search per doubtful team, each over a copy of its season's contested matches."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            findings, proofs = [], []
+            for team, ceiling, sides in zip(batch["team_id"], batch["max_points"], batch["sides"], strict=True):
+                rivals = _Rivals(team.as_py(), ceiling.as_py(), sides.as_py())
+                findings.append(rivals.search())
+                proofs.append(json.dumps([{"match_id": match, "winner_id": winner} for match, winner in rivals.wins]))
+            yield batch.select(SEASON_TEAM).append_column("finding", findings).append_column("wins", proofs)
+
+    packed = contested.groupBy("season_id").agg(
+        *exprs("sort_array(collect_list(array(team_id, opponent_team_id, match_id, total_points))) AS sides")
+    )
+    searches = spread(doubtful.select(*SEASON_TEAM, "max_points").join(packed, "season_id"), *SEASON_TEAM)
+    return searches.mapInArrow(search, "season_id BIGINT, team_id BIGINT, finding STRING, wins STRING")
+
+
+class _Rivals:
+    """The matches among one team's rivals, at first all drawn, and each rival's room under the team's ceiling."""
+
+    def __init__(self, team: int, ceiling: int, sides: list[list[int]]):
+        self.wins: list[tuple[int, int]] = []
+        self._room: dict[int, int] = {}
+        self._drawn: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self._ruled_out: Counter[tuple[int, int]] = Counter()
+        for rival, opponent, match, points in sides:
+            if team not in (rival, opponent):
+                self._room[rival] = self._room.get(rival, ceiling - points) - 1
+                self._drawn[rival][opponent].append(match)
+
+    def search(self) -> str:
+        """Go depth first through the ways to turn draws into defeats until nobody is short of room."""
+        trail: list[Iterator[bool]] = []
+        for _ in range(_SEARCH_STEPS):
+            if min(self._room.values(), default=0) >= 0:
+                return "possible"
+            trail.append(self._further_defeats())
+            while not next(trail[-1], False):
+                trail.pop()
+                if not trail:
+                    return "squeezed_out"
+        return "undecided"
+
+    def _further_defeats(self) -> Iterator[bool]:
+        """Make, and on being resumed undo, each possible defeat of the rival with the least choice."""
         # A defeat takes one point from the loser and gives the winner two more.
-        if sum(spare if spare < 0 else spare // 2 for spare in room.values()) < 0:
+        if sum(room if room < 0 else room // 2 for room in self._room.values()) < 0:
+            return
+        loser = min((rival for rival, room in self._room.items() if room < 0), key=self._best_room)
+        if self._best_room(loser) < 0:
             return
-        leeway, loser = min((room[rival] + sum(len(drawn[rival][other]) for other in options(rival)), rival) for rival in over)
-        winners = sorted(options(loser), key=room.get, reverse=True) if leeway >= 0 else []
+        winners = sorted(self._possible_winners(loser), key=self._room.get, reverse=True)
         for winner in winners:
-            drawn[winner][loser].pop()
-            wins.append((drawn[loser][winner].pop(), winner))
-            room[loser], room[winner] = room[loser] + 1, room[winner] - 2
+            match = self._drawn[loser][winner].pop()
+            self._drawn[winner][loser].pop()
+            self.wins.append((match, winner))
+            self._room[loser] += 1
+            self._room[winner] -= 2
             yield True
-            room[loser], room[winner] = room[loser] - 1, room[winner] + 2
-            drawn[loser][winner].append(wins[-1][0])
-            drawn[winner][loser].append(wins.pop()[0])
-            exhausted[loser, winner] += 1
-        exhausted.subtract((loser, winner) for winner in winners)
-
-    trail: list[Iterator[bool]] = []
-    for _ in range(_SEARCH_STEPS):
-        if min(room.values(), default=0) >= 0:
-            return "possible", sorted(wins)
-        trail.append(further_defeats())
-        while not next(trail[-1], False):
-            trail.pop()
-            if not trail:
-                return "squeezed_out", []
-    return "undecided", []
+            self._room[loser] -= 1
+            self._room[winner] += 2
+            self.wins.pop()
+            self._drawn[winner][loser].append(match)
+            self._drawn[loser][winner].append(match)
+            self._ruled_out[loser, winner] += 1
+        self._ruled_out.subtract((loser, winner) for winner in winners)
+
+    def _possible_winners(self, loser: int) -> list[int]:
+        return [other for other, left in self._drawn[loser].items() if left and not self._ruled_out[loser, other]]
+
+    def _best_room(self, rival: int) -> int:
+        return self._room[rival] + sum(len(self._drawn[rival][other]) for other in self._possible_winners(rival))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.expressions import exprs
-from touchline.operators.skew import attach
+from touchline.functions.expressions import exprs, listed
+from touchline.operators.skew import sharing_keys
 from touchline.operators.staging import per_side
 from touchline.operators.standings import SEASON_TEAM
 
@@ -57,8 +57,8 @@ def check_forecast_inputs(standings: DataFrame, fixtures: DataFrame, require_fix
             "count_if(table_rows > 1) AS repeated_teams",
         )
     )
-    broken = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in rules.items())
-    return by_season.selectExpr("*", f"concat_ws(', ', {broken}) AS reasons").selectExpr("*", "reasons = '' AS accepted")
+    broken = listed(f"IF({condition}, '{reason}', NULL)" for reason, condition in rules.items())
+    return by_season.selectExpr("*", f"concat_ws(', ', {broken}) AS reasons", "reasons = '' AS accepted")
 
 
 def fixture_teams(fixtures: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def unknown_teams(fixtures: DataFrame, standings: DataFrame) -> DataFrame:
 
 def fixtures_in_season(fixtures: DataFrame, standings: DataFrame) -> DataFrame:
     """The fixtures of the seasons that have standings."""
-    return attach(fixtures.where("season_id IS NOT NULL"), standings.select("season_id").distinct(), ["season_id"], "semi")
+    return sharing_keys(fixtures.where("season_id IS NOT NULL"), standings, "season_id")
 
 
 def check_probability_mass(titles: DataFrame) -> DataFrame:

@@ -91,6 +91,10 @@ def _strength(finals: np.ndarray) -> np.ndarray:
     return strength
 
 
+def _count_per_row(flags: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(flags, axis=1)).sum(axis=1, dtype=np.int64)
+
+
 def tally_titles(season: PackedSeason, scenarios: range) -> list:
     """Columns: team id, titles won."""
     race = season.title_race()
@@ -119,7 +123,9 @@ def tally_winning_points(season: PackedSeason, scenarios: range) -> list:
         most = points.max(axis=0)
         reached.update(most.tolist())
         shared.update(most[(points == most).sum(axis=0) > 1].tolist())
-    return list(np.array([(total, count, shared[total]) for total, count in reached.items()], np.int64).reshape(-1, 3).T)
+    totals = list(reached)
+    columns = totals, [reached[total] for total in totals], [shared[total] for total in totals]
+    return [pa.array(column, pa.int64()) for column in columns]
 
 
 def tally_fixture_outcomes(season: PackedSeason, scenarios: range) -> list:
@@ -127,10 +133,9 @@ def tally_fixture_outcomes(season: PackedSeason, scenarios: range) -> list:
     counts = np.zeros((3, 2, len(season.side_teams)), np.int64)
     for margins, finals in season.play(scenarios):
         is_champion = season.side_teams[:, None] == _strength(finals).argmax(axis=0).astype(np.int32)
-        for outcome_counts, happened in zip(counts, (margins > 0, margins == 0, margins < 0), strict=True):
-            outcome_counts += np.bitwise_count(np.packbits([happened, happened & is_champion], axis=2)).sum(
-                axis=2, dtype=np.int64
-            )
+        for (occurred, crowned), happened in zip(counts, (margins > 0, margins == 0, margins < 0), strict=True):
+            occurred += _count_per_row(happened)
+            crowned += _count_per_row(happened & is_champion)
     fixture_ids = pa.concat_arrays([season.fixtures["fixture_id"]] * 2)
     is_home = np.repeat([True, False], len(season.fixtures))
     return [fixture_ids, is_home, season.side_ids, *counts.reshape(6, -1)]

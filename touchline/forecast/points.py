@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
 from touchline.functions.numbers import thousandths
-from touchline.operators.skew import attach, with_position
+from touchline.operators.skew import sharing_keys, with_position
 from touchline.operators.standings import SEASON_TEAM
 from touchline.sources.scratch import materialize, spread
 
@@ -22,14 +23,13 @@ _NEGLIGIBLE = 1e-20
 
 def projected_standings(standings: DataFrame, predictions: DataFrame) -> DataFrame:
     """The tables of the seasons with predictions, once every team has its expected points added."""
-    expected = (
+    expected = materialize(
         predictions.withColumn("gain", thousandths("3 * win_probability + draw_probability"))
         .groupBy(*SEASON_TEAM)
         .agg(*exprs("count(*) AS predicted_matches", "sum(gain) AS gain"))
     )
-    expected = materialize(expected)
     teams = standings.where("team_id IS NOT NULL").select(*SEASON_TEAM, "total_points", "current_position")
-    unfinished = attach(teams, expected.select("season_id").distinct(), ["season_id"], "semi")
+    unfinished = sharing_keys(teams, expected, "season_id")
     projected = unfinished.join(expected, list(SEASON_TEAM), "left").selectExpr(
         *teams.columns,
         "coalesce(predicted_matches, 0) AS predicted_matches",
@@ -83,18 +83,17 @@ def _convolve(parts: DataFrame) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = []
-            for group in batch["parts"].to_pylist():
-                chances = np.ones(1)
-                for part in group:
-                    chances = np.convolve(chances, part["chances"])
-                first, last = np.flatnonzero(chances > _NEGLIGIBLE)[[0, -1]]
-                chances = chances[first : last + 1]
-                sums.append((first + sum(part["lowest"] for part in group), chances, chances[::-1].cumsum()[::-1]))
-            columns = [pa.array(column) for column in zip(*sums, strict=True)]
-            yield pa.record_batch([*batch.select(keys).columns, *columns], names=[*keys, "lowest", "chances", "tails"])
-
-    grouped = spread(parts, *keys).groupBy(*keys).agg(*exprs("sort_array(collect_list(struct(lowest, chances))) AS parts"))
-    return grouped.mapInArrow(
-        combine, "season_id BIGINT, team_id BIGINT, slot BIGINT, lowest BIGINT, chances ARRAY<DOUBLE>, tails ARRAY<DOUBLE>"
-    )
+            sums = pa.RecordBatch.from_pylist([_sum_of(group) for group in batch["parts"].to_pylist()])
+            yield pa.record_batch([*batch.select(keys).columns, *sums.columns], names=[*keys, *sums.column_names])
+
+    in_fixed_order = exprs("sort_array(collect_list(struct(lowest, chances))) AS parts")
+    grouped = spread(parts, *keys).groupBy(*keys).agg(*in_fixed_order)
+    return grouped.mapInArrow(combine, f"{parts.schema.toNullable().toDDL()}, tails ARRAY<DOUBLE>")
+
+
+def _sum_of(parts: list[dict]) -> dict:
+    chances = reduce(np.convolve, (part["chances"] for part in parts), np.ones(1))
+    first, last = np.flatnonzero(chances > _NEGLIGIBLE)[[0, -1]]
+    kept = chances[first : last + 1]
+    lowest = first + sum(part["lowest"] for part in parts)
+    return {"lowest": lowest, "chances": kept, "tails": kept[::-1].cumsum()[::-1]}

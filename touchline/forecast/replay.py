@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.forecast.season import SEED, SeasonForecast
 from touchline.functions.expressions import exprs
@@ -19,7 +20,9 @@ REPLAY_SCENARIOS = 1_000
 
 def split_seasons(results: DataFrame, share: Fraction) -> DataFrame:
     """Add ``is_early``, true within the given share of a season's matchdays, and ``season_ended_at``."""
-    ends = results.groupBy("season_id").agg(*exprs("max(matchday) AS last_matchday", "max(match_date) AS season_ended_at"))
+    ends = results.groupBy("season_id").agg(
+        *exprs("max(matchday) AS last_matchday", "max(match_date) AS season_ended_at")
+    )
     is_early = f"{share.denominator} * matchday <= {share.numerator} * last_matchday AS is_early"
     return attach(results, ends, ["season_id"]).selectExpr(*results.columns, "season_ended_at", is_early)
 
@@ -29,7 +32,7 @@ def replay_title_odds(
 ) -> DataFrame:
     """Each team's title chance part of the way into its season, beside whether it ``came_first``."""
     marked = materialize(split_seasons(results, share).drop("competition_id", "competition_type", "season_ended_at"))
-    as_it_stood = team_match_rows(marked.withColumn("status", *exprs("IF(is_early, 'FINISHED', 'SCHEDULED')")))
+    as_it_stood = team_match_rows(marked.withColumn("status", F.expr("IF(is_early, 'FINISHED', 'SCHEDULED')")))
     early_table = materialize(season_totals(as_it_stood))
     fixtures = fixture_goal_rates(as_it_stood)
     titles = SeasonForecast(early_table, fixtures, scenarios, seed, require_fixtures=False).title_probabilities()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -26,7 +26,12 @@ _COMPETITION_HORIZONS = {"usual": (1_100, 40)}
 _MOST_GOALS = 15
 
 _TEAM_FEATURES = tuple(f"{horizon}_{goals}" for horizon in _TEAM_HORIZONS for goals in ("scored", "conceded"))
-MATCH_FEATURES = (*(f"{side}_{name}" for side in ("home", "away") for name in _TEAM_FEATURES), "usual_home", "usual_away")
+MATCH_FEATURES = (
+    *(f"home_{name}" for name in _TEAM_FEATURES),
+    *(f"away_{name}" for name in _TEAM_FEATURES),
+    "usual_home",
+    "usual_away",
+)
 
 # The same features from one side's point of view, as (home side, away side) pairs.
 _SIDE_FEATURES = {
@@ -38,7 +43,7 @@ _SIDE_FEATURES = {
 }
 
 
-def _log_averages(rows: DataFrame, key: str, goals: Mapping[str, str], horizons: Mapping[str, tuple[int, int]]) -> DataFrame:
+def _log_averages(rows: DataFrame, key: str, horizons: Mapping[str, tuple[int, int]], **goals: str) -> DataFrame:
     """Per key and day, mean goals on earlier days as the logarithm of their ratio to the typical score.
 
     Rows are reduced to one per day first, so the calendar bounds the window of even the busiest key.
@@ -51,15 +56,11 @@ def _log_averages(rows: DataFrame, key: str, goals: Mapping[str, str], horizons:
         frame = f"PARTITION BY {key} ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND"
         return " - ".join(f"coalesce(sum({name}) OVER ({frame} {lag} PRECEDING), 0)" for lag in (1, days + 1))
 
-    return daily.selectExpr(
-        key,
-        "day",
-        *(
-            f"ln((({within(name, days)}) / {TYPICAL_GOALS}D + {prior}) / ({within('played', days)} + {prior})) AS {horizon}_{name}"
-            for horizon, (days, prior) in horizons.items()
-            for name in goals
-        ),
-    )
+    def log_ratio(name: str, days: int, prior: int) -> str:
+        return f"ln((({within(name, days)}) / {TYPICAL_GOALS}D + {prior}) / ({within('played', days)} + {prior}))"
+
+    features = (f"{log_ratio(name, *span)} AS {horizon}_{name}" for horizon, span in horizons.items() for name in goals)
+    return daily.selectExpr(key, "day", *features)
 
 
 def learning_features(matches: DataFrame) -> DataFrame:
@@ -70,10 +71,13 @@ def learning_features(matches: DataFrame) -> DataFrame:
         utc_day("match_date").alias("day"),
     )
     sides = per_side(
-        games, team_id=("home_team_id", "away_team_id"), own=("home_goals", "away_goals"), other=("away_goals", "home_goals")
+        games,
+        team_id=("home_team_id", "away_team_id"),
+        own_goals=("home_goals", "away_goals"),
+        other_goals=("away_goals", "home_goals"),
     )
-    teams = _log_averages(sides, "team_id", {"scored": "own", "conceded": "other"}, _TEAM_HORIZONS)
-    competitions = _log_averages(games, "competition_id", {"home": "home_goals", "away": "away_goals"}, _COMPETITION_HORIZONS)
+    teams = _log_averages(sides, "team_id", _TEAM_HORIZONS, scored="own_goals", conceded="other_goals")
+    competitions = _log_averages(games, "competition_id", _COMPETITION_HORIZONS, home="home_goals", away="away_goals")
     featured = attach(games, competitions, ["competition_id", "day"])
     for side in ("home", "away"):
         history = teams.toDF(f"{side}_team_id", "day", *(f"{side}_{name}" for name in _TEAM_FEATURES))
@@ -113,7 +117,7 @@ def outcome_log_loss(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the log loss of the predictions, and of always predicting the training shares."""
     shares = training.selectExpr(*(f"coalesce(avg(int(outcome = '{name}')), 1 / 3)" for name in OUTCOMES)).first()
 
-    def loss(chances) -> str:
+    def loss(chances: Iterable[str]) -> str:
         cases = listed(f"'{name}', {chance}" for name, chance in zip(OUTCOMES, chances, strict=True))
         return f"avg(-ln(greatest(decode(outcome, {cases}), 1e-15)))"
 
@@ -127,9 +131,10 @@ def outcome_log_loss(predictions: DataFrame, training: DataFrame) -> DataFrame:
 def fit_goal_model(results: DataFrame) -> DataFrame:
     """A Poisson regression of a side's goals on the features as it sees them, as a weight table."""
     sides = per_side(_with_neutral_results(results), goals=("home_goals", "away_goals"), **_SIDE_FEATURES)
-    examples = training_set(sides, list(_SIDE_FEATURES), f"least(goals, {_MOST_GOALS})")
-    fitted = GeneralizedLinearRegression(family="poisson", regParam=0.0001, tol=1e-3).fit(examples)
-    return weight_table(results.sparkSession, list(_SIDE_FEATURES), {"log_rate": [*fitted.coefficients, fitted.intercept]})
+    features = list(_SIDE_FEATURES)
+    estimator = GeneralizedLinearRegression(family="poisson", regParam=0.0001, tol=1e-3)
+    fitted = estimator.fit(training_set(sides, features, f"least(goals, {_MOST_GOALS})"))
+    return weight_table(results.sparkSession, features, {"log_rate": [*fitted.coefficients, fitted.intercept]})
 
 
 def predict_goal_rates(features: DataFrame, model: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def predict_goal_rates(features: DataFrame, model: DataFrame) -> DataFrame:
 
 def goal_rate_error(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """One row: the mean squared error of the rates, and of always predicting the training means."""
-    means = training.selectExpr(*(f"coalesce(avg({side}_goals), {TYPICAL_GOALS}D)" for side in ("home", "away"))).first()
+    means = training.selectExpr("avg(home_goals)", "avg(away_goals)").fillna(TYPICAL_GOALS).first()
 
     def error(home: str, away: str) -> str:
         return f"avg(pow({home} - home_goals, 2) + pow({away} - away_goals, 2)) / 2"

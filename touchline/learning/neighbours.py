@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import exprs
-from touchline.learning.styles import PROFILE
+from touchline.learning.styles import PROFILE, squared_distances
 from touchline.operators.skew import attach, top_rows
 from touchline.operators.standings import SEASON_TEAM
 from touchline.sources.scratch import materialize, materialize_measured, spread
@@ -75,8 +75,9 @@ def similar_team_seasons(profiles: DataFrame, count: int = NEIGHBOURS, cell_size
 
     placed = materialize(_route(candidates.selectExpr("*", "0D AS radius"), cuts))
     at_home = materialize(_search(_route(profiles.selectExpr("*", "0D AS radius"), cuts), placed, count))
-    farthest = at_home.where(f"place = {count} AND distance > 0").selectExpr(*_COLUMNS, "distance AS radius", "cell AS home")
-    abroad = _search(_route(farthest, cuts).where("cell <> home"), placed, count)
+    farthest = at_home.where(f"place = {count} AND distance > 0")
+    reach = _route(farthest.selectExpr(*_COLUMNS, "distance AS radius", "cell AS home"), cuts)
+    abroad = _search(reach.where("cell <> home"), placed, count)
 
     found = at_home.union(abroad).where("distance < double('Infinity')")
     ranked = top_rows(found, SEASON_TEAM, "distance, similar_team_id, similar_season_id", count, "similarity_rank")
@@ -112,30 +113,6 @@ def _search(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
     A cell with many seekers is searched in several shares, each with a copy of its candidates.
     """
-
-    def nearest(group: pa.Table) -> pa.Table:
-        seeking = group.filter(group["seeks"])
-        offered = group.filter(~group["seeks"].to_numpy()).sort_by([("team_id", "ascending"), ("season_id", "ascending")])
-        seasons, teams = (np.pad(offered[name].to_numpy(), (0, count)) for name in SEASON_TEAM)
-        targets = np.pad(_points(offered), ((0, count), (0, 0)), constant_values=np.inf)
-        picks, squares = [], []
-        for part in seeking.to_batches(max(1, _DISTANCES_AT_ONCE // len(targets))):
-            squared = sum((mine[:, None] - theirs) ** 2 for mine, theirs in zip(_points(part).T, targets.T, strict=True))
-            squared[part["team_id"].to_numpy()[:, None] == teams] = np.inf
-            picks.append(squared.argpartition(count - 1, axis=1)[:, :count])
-            squares.append(np.take_along_axis(squared, picks[-1], axis=1))
-        picked = np.concatenate(picks).ravel()
-        seeker, place = np.divmod(np.arange(len(picked)), count)
-        return pa.table(
-            {
-                **{name: seeking[name].take(seeker) for name in (*_COLUMNS, "cell")},
-                "place": place + 1,
-                "similar_season_id": seasons[picked],
-                "similar_team_id": teams[picked],
-                "distance": np.sqrt(np.concatenate(squares).ravel()),
-            }
-        )
-
     seekers = materialize(seekers.select(*_COLUMNS, "cell"))
     shares = seekers.groupBy("cell").agg(*exprs(f"ceil(count(*) / {_SEEKERS_PER_TASK}) AS shares"))
     dealt = attach(seekers, shares, ["cell"], "inner").selectExpr(
@@ -146,4 +123,31 @@ def _search(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     )
     found = "place BIGINT, similar_season_id BIGINT, similar_team_id BIGINT, distance DOUBLE"
     groups = spread(dealt.union(copied), "cell", "share").groupBy("cell", "share")
-    return groups.applyInArrow(nearest, f"{seekers.schema.toDDL()}, {found}")
+    return groups.applyInArrow(lambda group: _nearest(group, count), f"{seekers.schema.toDDL()}, {found}")
+
+
+def _nearest(group: pa.Table, count: int) -> pa.Table:
+    """The last place holds the farthest of a seeker's picks; the others are in no order."""
+    seeks = group["seeks"].to_numpy()
+    seekers = group.filter(seeks)
+    offered = group.filter(~seeks).sort_by([("team_id", "ascending"), ("season_id", "ascending")])
+    seasons, teams = (np.pad(offered[name].to_numpy(), (0, count)) for name in SEASON_TEAM)
+    targets = np.pad(_points(offered), ((0, count), (0, 0)), constant_values=np.inf)
+
+    picks, squares = [], []
+    for part in seekers.to_batches(max(1, _DISTANCES_AT_ONCE // len(targets))):
+        squared = squared_distances(_points(part), targets)
+        squared[part["team_id"].to_numpy()[:, None] == teams] = np.inf
+        picks.append(squared.argpartition(count - 1, axis=1)[:, :count])
+        squares.append(np.take_along_axis(squared, picks[-1], axis=1))
+    picked = np.concatenate(picks).ravel()
+    seeker, place = np.divmod(np.arange(len(picked)), count)
+    return pa.table(
+        {
+            **{name: seekers[name].take(seeker) for name in (*_COLUMNS, "cell")},
+            "place": place + 1,
+            "similar_season_id": seasons[picked],
+            "similar_team_id": teams[picked],
+            "distance": np.sqrt(np.concatenate(squares).ravel()),
+        }
+    )

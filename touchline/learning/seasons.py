@@ -44,7 +44,8 @@ def half_season_records(results: DataFrame) -> DataFrame:
             )
         )
     )
-    return records.where("early_matches > 0").selectExpr("*", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
+    features = (f"{value} AS {name}" for name, value in _FEATURES.items())
+    return records.where("early_matches > 0").selectExpr("*", *features)
 
 
 def fit_points_model(records: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def scoring_profiles(results: DataFrame) -> DataFrame:
     )
 
 
+def squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Between each of some profiles (rows) and each of the others (columns)."""
+    return sum((mine[:, None] - theirs) ** 2 for mine, theirs in zip(some.T, others.T, strict=True))
+
+
 def with_styles(profiles: DataFrame, seed: int, styles: int = STYLES) -> DataFrame:
     """Add each profile's k-means ``style``.
 
@@ -71,23 +76,22 @@ def _nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
 def _starting_centres(sample: np.ndarray, count: int, dice: np.random.Generator) -> np.ndarray:
     """The best of a few k-means++ runs on a small sample of distinct profiles."""
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((mine - theirs[:, None]) ** 2 for mine, theirs in zip(sample.T, centres.T, strict=True))
-
     def attempt() -> np.ndarray:
         centres = dice.choice(sample, 1)
         while len(centres) < count:
-            gaps = distances(centres).min(axis=0)
+            gaps = squared_distances(centres, sample).min(axis=0)
             centres = np.vstack([centres, dice.choice(sample, p=gaps / gaps.sum())])
         for _ in range(_MAX_STEPS):
-            nearest = distances(centres).argmin(axis=0)
+            nearest = squared_distances(centres, sample).argmin(axis=0)
             for style in np.unique(nearest):
                 centres[style] = sample[nearest == style].mean(axis=0)
         return centres
 
-    return min((attempt() for _ in range(_SEEDING_TRIES)), key=lambda centres: distances(centres).min(axis=0).sum())
+    attempts = [attempt() for _ in range(_SEEDING_TRIES)]
+    return min(attempts, key=lambda centres: squared_distances(centres, sample).min(axis=0).sum())
 
 
 def style_centres(styled: DataFrame) -> DataFrame:
     """The mean profile and the size of each style."""
-    return styled.groupBy("style").agg(*exprs(*(f"avg({name}) AS {name}" for name in PROFILE), "count(*) AS team_seasons"))
+    means = (f"avg({name}) AS {name}" for name in PROFILE)
+    return styled.groupBy("style").agg(*exprs(*means, "count(*) AS team_seasons"))

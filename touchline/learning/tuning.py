@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs, listed
 from touchline.functions.numbers import thousandths
@@ -27,16 +28,14 @@ def tune_shrinkage(results: DataFrame, prior_weights: Sequence[int] = PRIOR_WEIG
 
     The least weight whose error equals the least error ``is_best``.
     """
+    prior_goals = f"{TYPICAL_GOALS}D * prior_weight"
     shrunk = {
-        f"{side}_{goals}": f"({side}_{goals} + {TYPICAL_GOALS}D * prior_weight) / ({side}_matches + prior_weight)"
+        f"{side}_{goals}": F.expr(f"({side}_{goals} + {prior_goals}) / ({side}_matches + prior_weight)")
         for side in ("home", "away")
         for goals in ("scored", "conceded")
     }
-    trials = (
-        with_venue_history(results)
-        .selectExpr("*", f"explode(array({listed(f'{weight}L' for weight in prior_weights)})) AS prior_weight")
-        .withColumns(dict(zip(shrunk, exprs(*shrunk.values()), strict=True)))
-    )
+    each_weight = f"explode(array({listed(f'{weight}L' for weight in prior_weights)})) AS prior_weight"
+    trials = with_venue_history(results).selectExpr("*", each_weight).withColumns(shrunk)
     errors = (
         with_goal_rates(trials)
         .groupBy("competition_id", "prior_weight")
@@ -47,9 +46,10 @@ def tune_shrinkage(results: DataFrame, prior_weights: Sequence[int] = PRIOR_WEIG
             )
         )
     )
-    rivals = "OVER (PARTITION BY competition_id)"
-    compared = errors.selectExpr("*", f"mean_squared_error - min(mean_squared_error) {rivals} <= {_EQUAL_ERROR} AS is_least")
-    return compared.selectExpr(*errors.columns, f"prior_weight = min(IF(is_least, prior_weight, NULL)) {rivals} AS is_best")
+    compared = errors.selectExpr("*", "min(mean_squared_error) OVER (PARTITION BY competition_id) AS least_error")
+    best_first = f"mean_squared_error - least_error > {_EQUAL_ERROR}, prior_weight"
+    is_best = f"row_number() OVER (PARTITION BY competition_id ORDER BY {best_first}) = 1 AS is_best"
+    return compared.selectExpr(*errors.columns, is_best)
 
 
 def low_score_dependence(backtest: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def fit_recalibration(backtest: DataFrame) -> DataFrame:
     The fit sees only counts per thousandth of probability: at most 1,001 rows per outcome.
     """
     counts = forecast_hits(backtest)
-    return counts.groupBy("outcome").applyInArrow(_pool_violators, f"{counts.schema.toDDL()}, calibrated_probability DOUBLE")
+    schema = f"{counts.schema.toDDL()}, calibrated_probability DOUBLE"
+    return counts.groupBy("outcome").applyInArrow(_pool_violators, schema)
 
 
 def _pool_violators(counts: pa.Table) -> pa.Table:

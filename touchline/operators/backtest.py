@@ -44,10 +44,12 @@ def with_venue_history(results: DataFrame) -> DataFrame:
     extended = matches
     for side, other in (("home", "away"), ("away", "home")):
         keys = ["season_id", f"{side}_team_id", "day"]
-        earlier = f"PARTITION BY season_id, {side}_team_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        sums = {"matches": "count(*)", "scored": f"sum({side}_goals)", "conceded": f"sum({other}_goals)"}
-        daily = matches.groupBy(*keys).agg(*exprs(*(f"{value} AS {name}" for name, value in sums.items())))
-        history = daily.selectExpr(*keys, *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS {side}_{name}" for name in sums))
+        daily = matches.groupBy(*keys).agg(
+            *exprs("count(*) AS matches", f"sum({side}_goals) AS scored", f"sum({other}_goals) AS conceded")
+        )
+        so_far = f"OVER (PARTITION BY season_id, {side}_team_id ORDER BY day ROWS UNBOUNDED PRECEDING)"
+        earlier = (f"sum({name}) {so_far} - {name} AS {side}_{name}" for name in ("matches", "scored", "conceded"))
+        history = daily.selectExpr(*keys, *earlier)
         extended = extended.join(history.hint("merge"), keys)
     return extended
 
@@ -70,7 +72,9 @@ def backtest_predictions(results: DataFrame) -> DataFrame:
 
 def scorecard(backtest: DataFrame) -> DataFrame:
     """Accuracy, Brier score, log loss and mean goal error per season."""
-    favourite = "CASE greatest(home_win, draw, away_win) WHEN home_win THEN 'home' WHEN draw THEN 'draw' ELSE 'away' END"
+    favourite = """CASE greatest(home_win, draw, away_win)
+                       WHEN home_win THEN 'home' WHEN draw THEN 'draw' ELSE 'away'
+                   END"""
     given = "CASE outcome WHEN 'home' THEN home_win WHEN 'draw' THEN draw ELSE away_win END"
     return backtest.groupBy("season_id").agg(
         *exprs(

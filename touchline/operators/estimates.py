@@ -69,11 +69,15 @@ def goal_average_intervals(results: DataFrame, seed: int) -> DataFrame:
     Resampling needs only how often the team scored each number of goals, never its matches.
     """
     frequencies = match_sides(results).groupBy(*SEASON_TEAM, "goals_scored").count()
-    teams = spread(frequencies, *SEASON_TEAM).groupBy(*SEASON_TEAM).agg(
-        *exprs(
-            "sum(count) AS matches_played",
-            "sum(double(goals_scored) * count) / sum(count) AS mean_goals",
-            "sort_array(collect_list(array(goals_scored, count))) AS histogram",
+    teams = (
+        spread(frequencies, *SEASON_TEAM)
+        .groupBy(*SEASON_TEAM)
+        .agg(
+            *exprs(
+                "sum(count) AS matches_played",
+                "sum(double(goals_scored) * count) / sum(count) AS mean_goals",
+                "sort_array(collect_list(array(goals_scored, count))) AS histogram",
+            )
         )
     )
 
@@ -81,7 +85,8 @@ def goal_average_intervals(results: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             histograms = (np.array(histogram).T for histogram in batch["histogram"].to_pylist())
             lower, upper = np.array([_bootstrap_bounds(*histogram, seed) for histogram in histograms]).T
-            yield batch.drop_columns("histogram").append_column("lower_bound", lower).append_column("upper_bound", upper)
+            means = batch.drop_columns("histogram")
+            yield means.append_column("lower_bound", lower).append_column("upper_bound", upper)
 
     schema = teams.drop("histogram").schema.add("lower_bound", "double").add("upper_bound", "double")
     return teams.mapInArrow(add_bounds, schema)

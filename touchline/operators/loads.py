@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs, listed
+from touchline.functions.scores import safe_integer
 from touchline.operators.skew import SplitWindow, attach, first_rows, following, previous
-from touchline.operators.staging import stage_matches
 from touchline.sources.payloads import (
+    MATCHES,
     PAYLOAD_COLUMNS,
     SUCCEEDED,
     Feed,
+    body_elements,
     body_is_json_object,
-    parse_elements,
+    payload_elements,
     with_elements,
 )
 from touchline.sources.scratch import materialize
@@ -26,11 +28,11 @@ MATCH_HISTORY_COLUMNS = ("match_id", "payload_id", "season_id", *_TRACKED_FIELDS
 
 def latest_load(payloads: DataFrame, feed: Feed) -> DataFrame:
     """The nested elements of each competition's last usable payload."""
-    parsed = with_elements(payloads, feed).selectExpr(*PAYLOAD_COLUMNS, "elements")
-    # Sorting the unusable payloads last, rather than filtering them out, parses each body only once.
-    flagged = parsed.selectExpr("*", "coalesce(array_size(elements) > 0, false) AS is_usable")
-    latest = first_rows(flagged, ["competition_id"], "is_usable DESC, fetched_at DESC, payload_id DESC")
-    return parse_elements(latest, feed, *PAYLOAD_COLUMNS).drop("position")
+    # Sorting the unusable payloads last, rather than filtering them out, checks each body only once.
+    is_usable = F.array_size(body_elements(feed.narrowed("id"))) > 0
+    checked = payloads.where(SUCCEEDED).withColumn("is_usable", is_usable)
+    latest = first_rows(checked, ["competition_id"], "is_usable DESC NULLS LAST, fetched_at DESC, payload_id DESC")
+    return payload_elements(latest, feed).drop("position")
 
 
 def newer_than_loaded(load: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,16 +65,20 @@ def payload_outcomes(inspected: DataFrame) -> DataFrame:
     )
 
 
-def match_sightings(elements: DataFrame) -> DataFrame:
-    """Each match element of each payload as a history row of its own."""
-    staged = stage_matches(
-        elements.where("id IS NOT NULL"),
-        "payload_id",
-        "position",
-        "fetched_at AS first_seen_at",
-        "fetched_at AS last_seen_at",
+def _listings(payloads: DataFrame) -> DataFrame:
+    """What each element of each usable match payload says about the tracked fields."""
+    elements = payload_elements(payloads, MATCHES.narrowed("id", "season", "utcDate", "status", "score"))
+    return elements.select(
+        *exprs(*PAYLOAD_COLUMNS, "position", "id AS match_id", "season.id AS season_id", "utcdate AS match_date"),
+        *(safe_integer(f"score.fulltime.{side}").alias(f"{side}_team_score") for side in ("home", "away")),
+        "status",
     )
-    return staged.select(*MATCH_HISTORY_COLUMNS, "position")
+
+
+def match_sightings(payloads: DataFrame) -> DataFrame:
+    """Each match element of each payload as a history row of its own."""
+    seen = _listings(payloads).selectExpr("*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
+    return seen.where("match_id IS NOT NULL").select(*MATCH_HISTORY_COLUMNS, "position")
 
 
 def merge_sightings(sightings: DataFrame) -> DataFrame:
@@ -85,10 +91,10 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
     return merged.select("match_id", "first_seen_at", "latest.*").select(*sightings.columns)
 
 
-def payload_changes(elements: DataFrame) -> DataFrame:
+def payload_changes(payloads: DataFrame) -> DataFrame:
     """The matches that each usable payload adds, removes or changes against its competition's previous one."""
     listings = materialize(
-        stage_matches(elements, *PAYLOAD_COLUMNS, "position").selectExpr(
+        _listings(payloads).selectExpr(
             *PAYLOAD_COLUMNS, "position", "match_id", f"struct({listed(_TRACKED_FIELDS)}) AS state"
         )
     )

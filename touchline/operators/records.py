@@ -16,9 +16,8 @@ _TEAM_RESULTS = SplitWindow.over_time(["team_id"], "match_date", "match_id")
 
 def team_form(results: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     """Each side's last results and days of rest going into each match, using nothing later."""
-    sides = match_sides(results).select(
-        "match_id", "team_id", "match_date", "points", "goals_scored", "goals_against", utc_day("match_date").alias("day")
-    )
+    dated = match_sides(results).withColumn("day", utc_day("match_date"))
+    sides = dated.select("match_id", "team_id", "match_date", "points", "goals_scored", "goals_against", "day")
     recent = _TEAM_RESULTS.apply(sides, recent=trailing("struct(points, goals_scored, goals_against, day)", length))
 
     def total(field: str) -> str:
@@ -55,7 +54,12 @@ def team_streaks(results: DataFrame) -> DataFrame:
                     IF(points = 0, 'losing', 'unbeaten'), IF(points = 0, number - losses, losses)) AS (kind, run)""",
     )
     runs = members.groupBy("team_id", "kind", "run").agg(
-        *exprs("count(*) AS length", "min(match_date) AS started_at", "max(match_date) AS ended_at", "max(number) AS last")
+        *exprs(
+            "count(*) AS length",
+            "min(match_date) AS started_at",
+            "max(match_date) AS ended_at",
+            "max(number) AS last",
+        )
     )
     kinds = runs.groupBy("team_id", "kind").agg(
         *exprs("max(struct(length, -last, started_at, ended_at)) AS longest", "max(struct(last, length)) AS latest")

@@ -19,8 +19,6 @@ from touchline.sources.scratch import materialize_measured
 MATCH_BLOCK = timedelta(weeks=4)
 FEED_BLOCK = timedelta(hours=1)
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` onto rows whose keys may be hot. Null keys match each other.
@@ -33,6 +31,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.selectExpr("*", packed).join(lookup.selectExpr(packed, *values), "_key", how).drop("_key")
 
 
+def sharing_keys(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys, which may be hot or null on either side, also occur in ``other``."""
+    return attach(rows, other.select(*keys).distinct(), keys, "semi")
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys proven to have at most ``limit`` rows, and those of the others, if any."""
     rows, total = materialize_measured(rows, "count(*) AS rows")
@@ -58,44 +61,42 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 class Measure(NamedTuple):
-    """A window function in the four SQL steps that :class:`SplitWindow` takes.
+    """A window function of ``value``, in the SQL steps that :class:`SplitWindow` takes.
 
-    ``{window}`` is the step's window, and ``{inside}``, ``{summary}`` and ``{carried}`` are the
-    results of the earlier steps. ``_place`` numbers the rows of a block.
+    A step names the result of an earlier one in braces, and its own window as ``{window}``.
+    ``_place`` numbers the rows of a block.
     """
 
+    value: str
     inside: str
     summary: str
     carried: str
     result: str
 
 
-def row_number() -> Measure:
-    """The row's number in its key, from 1."""
-    return Measure(
-        inside="row_number() OVER ({window})",
-        summary="max({inside})",
-        carried=f"sum({{summary}}) OVER ({{window}} {_BEFORE})",
-        result="{inside} + coalesce({carried}, 0)",
-    )
-
-
 def running_sum(amount: str) -> Measure:
-    """The sum of ``amount`` over the key's rows up to and including this one."""
+    """The sum of ``amount``, which must not be null, over the key's rows up to and including this one."""
     return Measure(
-        inside=f"sum({amount}) OVER ({{window}} ROWS UNBOUNDED PRECEDING)",
+        value=amount,
+        inside="sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
         summary="max_by({inside}, _place)",
-        carried=f"sum({{summary}}) OVER ({{window}} {_BEFORE})",
+        carried="sum({summary}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         result="{inside} + coalesce({carried}, 0)",
     )
 
 
+def row_number() -> Measure:
+    """The row's number in its key, from 1."""
+    return running_sum("1")
+
+
 def previous(value: str) -> Measure:
     """The last non-null ``value`` among the key's earlier rows."""
     return Measure(
-        inside=f"last({value}, true) OVER ({{window}} {_BEFORE})",
-        summary=f"max_by(coalesce({value}, {{inside}}), _place)",
-        carried=f"last({{summary}}, true) OVER ({{window}} {_BEFORE})",
+        value=value,
+        inside="last({value}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        summary="max_by(coalesce({value}, {inside}), _place)",
+        carried="last({summary}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         result="coalesce({inside}, {carried})",
     )
 
@@ -103,8 +104,9 @@ def previous(value: str) -> Measure:
 def following(value: str) -> Measure:
     """The ``value``, which must not be null, of the key's next row."""
     return Measure(
-        inside=f"lead({value}) OVER ({{window}})",
-        summary=f"min_by({value}, _place)",
+        value=value,
+        inside="lead({value}) OVER ({window})",
+        summary="min_by({value}, _place)",
         carried="lead({summary}) OVER ({window})",
         result="coalesce({inside}, {carried})",
     )
@@ -112,15 +114,16 @@ def following(value: str) -> Measure:
 
 def trailing(value: str, count: int) -> Measure:
     """The values of the up to ``count`` rows just before this one, oldest first."""
-    frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
+    recent = f"OVER ({{window}} ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
 
     def tail(values: str) -> str:
         return f"reverse(slice(reverse({values}), 1, {count}))"
 
     return Measure(
-        inside=f"collect_list({value}) OVER ({{window}} {frame})",
-        summary=tail(f"max_by(concat({{inside}}, array({value})), _place)"),
-        carried=tail(f"flatten(collect_list({{summary}}) OVER ({{window}} {frame}))"),
+        value=value,
+        inside="collect_list({value}) " + recent,
+        summary=tail("max_by(concat({inside}, array({value})), _place)"),
+        carried=tail("flatten(collect_list({summary}) " + recent + ")"),
         result=tail("concat({carried}, {inside})"),
     )
 
@@ -151,7 +154,8 @@ class SplitWindow:
         block = f"struct({listed(f'{value} AS {name}' for name, value in (keys | cuts).items())})"
         direction = "DESC" if self.blocks_descend else "ASC"
         # Ordering by every column settles all ties, and lets rows and summaries share one shuffle.
-        within = f"PARTITION BY _hash, _block ORDER BY {listed([self.order, *rows.columns])}"
+        order = listed([self.order, *rows.columns, *(f"_value_{name}" for name in measures)])
+        within = f"PARTITION BY _hash, _block ORDER BY {order}"
         across = (
             f"PARTITION BY {listed(f'_block.{name}' for name in keys)} "
             f"ORDER BY {listed(f'_block.{name} {direction}' for name in cuts)}"
@@ -165,7 +169,7 @@ class SplitWindow:
             return texts
 
         # The hash leads every sort, because Spark compares numbers much faster than structs.
-        marked = rows.selectExpr("*", f"xxhash64({block}) AS _hash", f"{block} AS _block")
+        marked = rows.selectExpr("*", f"xxhash64({block}) AS _hash", f"{block} AS _block", *step("value"))
         local = marked.selectExpr("*", f"row_number() OVER ({within}) AS _place", *step("inside", within))
         summaries = local.groupBy("_hash", "_block").agg(*exprs(*step("summary")))
         carried = summaries.selectExpr("_hash", "_block", *step("carried", across))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from touchline.functions.dates import utc_date
 from touchline.functions.expressions import exprs
 from touchline.functions.scores import IS_FINISHED
-from touchline.operators.skew import attach, first_rows, top_rows, with_position
-from touchline.operators.staging import match_sides
+from touchline.operators.skew import attach, first_rows, sharing_keys, top_rows, with_position
+from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import (
     SEASON_TEAM,
     TABLE_CRITERIA,
@@ -26,26 +26,29 @@ from touchline.sources.scratch import materialize
 _TOTALS = ("matches_played", *TABLE_CRITERIA)
 
 
-def _running_totals(steps: DataFrame, step: str, *extra: str) -> DataFrame:
-    """Accumulate per-step totals. A team has one row per step, however many matches it played."""
-    so_far = f"OVER (PARTITION BY season_id, team_id ORDER BY {step})"
-    sums = (f"sum({name}) {so_far} AS {name}" for name in _TOTALS)
-    return steps.selectExpr(*SEASON_TEAM, step, *sums, *(text.format(so_far) for text in extra))
+def _totals(results: DataFrame, *keys: str) -> DataFrame:
+    return team_totals(match_sides(results), *keys).select(*keys, *_TOTALS)
+
+
+def _team_steps(step: str) -> str:
+    """A window over one team's season. It has a row per step, however many matches the team played."""
+    return f"OVER (PARTITION BY season_id, team_id ORDER BY {step})"
+
+
+def _running_totals(step: str) -> list[str]:
+    return [f"sum({name}) {_team_steps(step)} AS {name}" for name in _TOTALS]
 
 
 def daily_standings(results: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """The table as it stood at the end of each date, for the seasons with a result in the range."""
     first, last = f"DATE '{first_date}'", f"DATE '{last_date}'"
     dated = results.withColumn("played_on", utc_date("match_date")).where(f"played_on <= {last}")
-    active = dated.where(f"played_on >= {first}").select("season_id").distinct()
+    active = sharing_keys(dated, dated.where(f"played_on >= {first}"), "season_id")
     # Everything before the range is folded into its first day.
-    sides = match_sides(attach(dated, active, ["season_id"], "semi")).selectExpr(
-        "*", f"greatest(played_on, {first}) AS since"
-    )
-    states = _running_totals(team_totals(sides, *SEASON_TEAM, "since"), "since", "lead(since) {} AS next_change")
-    days = states.selectExpr(
-        f"explode(sequence(since, coalesce(date_sub(next_change, 1), {last}))) AS snapshot_date", *SEASON_TEAM, *_TOTALS
-    )
+    changes = _totals(active.selectExpr("*", f"greatest(played_on, {first}) AS since"), *SEASON_TEAM, "since")
+    until = f"coalesce(date_sub(lead(since) {_team_steps('since')}, 1), {last}) AS until"
+    states = changes.selectExpr(*SEASON_TEAM, "since", until, *_running_totals("since"))
+    days = states.selectExpr("explode(sequence(since, until)) AS snapshot_date", *SEASON_TEAM, *_TOTALS)
     return with_table_position(days, "league_position", ["snapshot_date", "season_id"]).selectExpr(
         "snapshot_date",
         *SEASON_TEAM,
@@ -59,32 +62,32 @@ def daily_standings(results: DataFrame, first_date: date, last_date: date) -> Da
 
 def standings_by_matchday(results: DataFrame) -> DataFrame:
     """Every team's totals and place after every matchday of its season, and the places it gained."""
-    played = materialize(team_totals(match_sides(results), *SEASON_TEAM, "matchday").select(*SEASON_TEAM, "matchday", *_TOTALS))
+    keys = ("season_id", "matchday", "team_id")
+    played = materialize(_totals(results, *keys))
     teams = played.select(*SEASON_TEAM).distinct()
     matchdays = played.select("season_id", "matchday").distinct()
-    grid = attach(teams, matchdays, ["season_id"], "inner").selectExpr(
-        "*", *(f"0L AS {name}" for name in _TOTALS), "true AS is_listed"
-    )
+    zeros = (f"0L AS {name}" for name in _TOTALS)
+    grid = attach(teams, matchdays, ["season_id"], "inner").selectExpr(*keys, *zeros, "true AS is_listed")
     # A listed row and the results of its matchday are peers in the window, so it sums them too.
-    states = _running_totals(grid.unionByName(played, allowMissingColumns=True), "matchday", "is_listed")
-    listed_states = states.where("is_listed").select("season_id", "matchday", "team_id", *_TOTALS)
-    return with_table_position(listed_states, "league_position", ["season_id", "matchday"]).selectExpr(
-        "*",
-        "lag(league_position) OVER (PARTITION BY season_id, team_id ORDER BY matchday) - league_position AS places_gained",
+    states = (
+        grid.unionByName(played, allowMissingColumns=True)
+        .selectExpr(*keys, *_running_totals("matchday"), "is_listed")
+        .where("is_listed")
+        .drop("is_listed")
     )
+    placed = with_table_position(states, "league_position", ["season_id", "matchday"])
+    return placed.selectExpr("*", f"lag(league_position) {_team_steps('matchday')} - league_position AS places_gained")
 
 
 def head_to_head_standings(results: DataFrame) -> DataFrame:
     """Each season ranked twice: plainly, and with a mini table among the teams level on points."""
-    sides = match_sides(results)
-    totals = team_totals(sides, *SEASON_TEAM).select(*SEASON_TEAM, *TABLE_CRITERIA)
-    table = materialize(with_table_position(totals, "plain_position"))
+    table = materialize(with_table_position(_totals(results, *SEASON_TEAM), "plain_position"))
 
-    level_results = results
+    with_points = results
     for side in ("home", "away"):
         points = table.selectExpr("season_id", f"team_id AS {side}_team_id", f"total_points AS {side}_points")
-        level_results = attach(level_results, points, ["season_id", f"{side}_team_id"])
-    mini_table = team_totals(match_sides(level_results.where("home_points = away_points")), *SEASON_TEAM).selectExpr(
+        with_points = attach(with_points, points, ["season_id", f"{side}_team_id"])
+    mini_table = _totals(with_points.where("home_points = away_points"), *SEASON_TEAM).selectExpr(
         *SEASON_TEAM, "total_points AS mini_points", "goal_difference AS mini_goal_difference"
     )
     ties = table.groupBy("season_id", "total_points").agg(*exprs("count(*) AS tied_teams"))
@@ -98,9 +101,7 @@ def head_to_head_standings(results: DataFrame) -> DataFrame:
 
 def all_time_tables(results: DataFrame, raw_teams: DataFrame) -> DataFrame:
     """Each competition's table over all its seasons, with first places and each team's latest name."""
-    by_season = materialize(
-        team_totals(match_sides(results), "competition_id", *SEASON_TEAM).select("competition_id", *SEASON_TEAM, *_TOTALS)
-    )
+    by_season = materialize(_totals(results, "competition_id", *SEASON_TEAM))
     firsts = table_leaders(by_season, ["competition_id", "season_id"]).selectExpr(
         "competition_id", "team_id", "true AS came_first"
     )
@@ -157,7 +158,7 @@ def title_race_status(matches: DataFrame) -> DataFrame:
     teams = materialize(points_range(sides))
     opponents = teams.selectExpr("season_id", "team_id AS opponent_team_id", "strength")
     schedules = (
-        attach(sides.where(f"NOT ({IS_FINISHED})"), opponents, ["season_id", "opponent_team_id"])
+        attach(open_fixtures(sides), opponents, ["season_id", "opponent_team_id"])
         .groupBy(*SEASON_TEAM)
         .agg(*exprs("avg(strength) AS opponent_strength"))
     )

@@ -11,14 +11,16 @@ from touchline.functions.expressions import exprs, listed
 from touchline.functions.keys import surrogate_key
 from touchline.operators.skew import SplitWindow, attach_as_of, first_rows, following, previous, row_number
 from touchline.operators.staging import TEAM_ATTRIBUTES, match_sides, stage_teams
+from touchline.sources.payloads import TEAMS, payload_elements
 from touchline.sources.scratch import materialize
 
 # Team listings are fetched a few times a season, so their blocks can be longer than those of matches.
 _TIMELINE = SplitWindow.over_time(["team_id"], "valid_from", block=timedelta(weeks=13))
 
 
-def team_observations(elements: DataFrame) -> DataFrame:
+def team_observations(payloads: DataFrame) -> DataFrame:
     """What each payload says about each team that it lists."""
+    elements = payload_elements(payloads, TEAMS.narrowed("id", "name", "coach", "venue", "founded", "crest"))
     return stage_teams(elements.where("id IS NOT NULL"), "fetched_at", "payload_id", "position")
 
 
@@ -28,7 +30,8 @@ def _periods(observations: DataFrame, attributes: Sequence[str]) -> DataFrame:
     settled = first_rows(observations, ["team_id", "fetched_at"], "payload_id DESC, position DESC")
     timeline = settled.selectExpr("team_id", "fetched_at AS valid_from", *attributes)
     changes = _TIMELINE.apply(timeline, earlier=previous(state)).where(f"earlier IS DISTINCT FROM {state}")
-    return _TIMELINE.apply(materialize(changes.drop("earlier")), version_no=row_number(), valid_to=following("valid_from"))
+    starts = materialize(changes.drop("earlier"))
+    return _TIMELINE.apply(starts, version_no=row_number(), valid_to=following("valid_from"))
 
 
 def team_versions(observations: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ def biggest_upsets(spark: SparkSession, data_dir: str, count: int = 3) -> DataFr
     return backtest.biggest_upsets(inputs.backtested(spark, data_dir), count)
 
 
-def backtest_title_odds(spark: SparkSession, data_dir: str, scenarios: int = REPLAY_SCENARIOS, seed: int = SEED) -> DataFrame:
+def backtest_title_odds(
+    spark: SparkSession, data_dir: str, scenarios: int = REPLAY_SCENARIOS, seed: int = SEED
+) -> DataFrame:
     """Forecast every league season from three quarters of the way in, beside who really came first."""
     return replay_title_odds(inputs.league_results(spark, data_dir), scenarios=scenarios, seed=seed)

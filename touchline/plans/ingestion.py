@@ -9,20 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions.expressions import literal_table
 from touchline.functions.scores import declared_winner_id
 from touchline.operators import loads
-from touchline.operators.skew import attach
+from touchline.operators.skew import sharing_keys
 from touchline.operators.team_history import team_observations, team_versions
 from touchline.plans import steps
 from touchline.sources import detection
-from touchline.sources.payloads import (
-    MATCHES,
-    TEAMS,
-    Feed,
-    element_texts,
-    payload_elements,
-    read_payloads,
-    spread_bodies,
-    with_elements,
-)
+from touchline.sources.payloads import MATCHES, SUCCEEDED, TEAMS, Feed, body_texts, read_payloads, spread_bodies
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
@@ -67,7 +58,7 @@ def load_with_detected_schema(spark: SparkSession, data_dir: str, warehouse_dir:
     """Load all match objects without a declared schema and report their fields, to spot new ones."""
     warehouse = Warehouse(spark, warehouse_dir)
     lines = warehouse.path("landing/match_lines")
-    detection.write_json_lines(element_texts(with_elements(read_payloads(spark, data_dir, MATCHES), MATCHES)), lines)
+    detection.write_json_lines(read_payloads(spark, data_dir, MATCHES).where(SUCCEEDED), body_texts(MATCHES), lines)
     objects = detection.read_json_detected(spark, lines)
     if not objects.columns:
         return literal_table(spark, [], detection.FIELD_REPORT_SCHEMA)
@@ -80,7 +71,7 @@ def payload_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     The unreadable ones are kept with their bodies in ``unreadable_payloads``.
     """
     matches, teams = (
-        loads.inspect_payloads(read_payloads(spark, data_dir, feed), feed).selectExpr(
+        loads.inspect_payloads(read_payloads(spark, data_dir, feed), feed.narrowed("id")).selectExpr(
             f"'{feed.name}' AS feed",
             "payload_id",
             "competition_id",
@@ -99,12 +90,12 @@ def payload_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn successive match responses into a log of added, removed, rescheduled and rescored matches."""
-    return loads.payload_changes(payload_elements(read_payloads(spark, data_dir, MATCHES), MATCHES))
+    return loads.payload_changes(read_payloads(spark, data_dir, MATCHES))
 
 
 def upsert_match_history(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Merge one load into ``match_history``, writing only the matches that it mentions."""
-    sightings = loads.match_sightings(payload_elements(payloads, MATCHES))
+    sightings = loads.match_sightings(payloads)
     table = warehouse.keyed("match_history", ["match_id"], sightings.schema)
     merged = loads.merge_sightings(sightings)
     if table.is_started():
@@ -120,10 +111,10 @@ def upsert_team_history(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     A response can land after later ones and split a version in the past. So every observation is
     kept, in ``team_observations``, and the versions of the listed teams are drawn up afresh.
     """
-    observed = team_observations(payload_elements(payloads, TEAMS))
+    observed = team_observations(payloads)
     observations = warehouse.keyed("team_observations", ["payload_id"], observed.schema)
-    listed_teams = observations.replace(observed).select("team_id").distinct()
-    versions = team_versions(attach(observations.read(), listed_teams, ["team_id"], "semi"))
+    loaded = observations.replace(observed)
+    versions = team_versions(sharing_keys(observations.read(), loaded, "team_id"))
     dimension = warehouse.keyed("dim_team_history", ["team_id"], versions.schema)
     dimension.replace(versions)
     return dimension.read()

@@ -32,7 +32,8 @@ def _split(rows: DataFrame, column: str, cutoff: datetime) -> tuple[DataFrame, D
 
 
 def _training_and_later(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    past, later = _split(materialize(matches.learning_features(inputs.valid_matches(spark, data_dir))), "match_date", cutoff)
+    features = materialize(matches.learning_features(inputs.valid_matches(spark, data_dir)))
+    past, later = _split(features, "match_date", cutoff)
     return past.where("outcome IS NOT NULL"), later
 
 
@@ -102,7 +103,9 @@ def tune_average_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.tune_shrinkage(inputs.results(spark, data_dir))
 
 
-def learn_team_styles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def learn_team_styles(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Group team seasons into six styles by how they score and concede, and store the styles' centres."""
     styled = styles.with_styles(materialize(styles.scoring_profiles(inputs.results(spark, data_dir))), seed)
     Warehouse(spark, warehouse_dir).replace("models/team_styles", styles.style_centres(styled))

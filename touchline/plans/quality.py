@@ -16,7 +16,7 @@ from touchline.plans import inputs, steps
 from touchline.plans.marts import build_marts
 from touchline.quality import audits, suites
 from touchline.quality.checks import Suite
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
@@ -55,14 +55,16 @@ def run_match_fact_tests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = inputs.RUN_TIME
 ) -> DataFrame:
     """Build the match predictions and the match fact, and run their data tests."""
-    return _run_fact_tests(Warehouse(spark, warehouse_dir), data_dir, "fct_matches", suites.MATCH_FACT, run_time)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _run_fact_tests(warehouse, data_dir, "fct_matches", suites.MATCH_FACT, run_time)
 
 
 def run_season_summary_tests(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = inputs.RUN_TIME
 ) -> DataFrame:
     """Build the snapshot fact and run its data tests, its arithmetic included."""
-    return _run_fact_tests(Warehouse(spark, warehouse_dir), data_dir, "fct_season_summary", suites.SEASON_SUMMARY, run_time)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return _run_fact_tests(warehouse, data_dir, "fct_season_summary", suites.SEASON_SUMMARY, run_time)
 
 
 def check_fixture_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +95,16 @@ def validated_matches(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Store one sound, latest row per match, and every other raw row with its reason in ``quarantined_matches``."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw_matches = read_table(spark, data_dir, "raw_matches")
-    row_total = "coalesce(sum(row_count), 0) AS rows"
-    verdicts, judged = materialize_measured(validation.judge_matches(raw_matches), row_total)
-    matches, accepted = warehouse.replace_measured("validated_matches", validation.accepted_matches(verdicts), "count(*) AS rows")
-    _, set_aside = warehouse.replace_measured("quarantined_matches", validation.quarantined_rows(raw_matches, verdicts), row_total)
-    if accepted["rows"] + set_aside["rows"] != judged["rows"]:
-        raise RuntimeError(f"Of {judged['rows']} rows, {accepted['rows']} were accepted and {set_aside['rows']} quarantined")
+    verdicts = materialize(validation.judge_matches(raw_matches))
+    matches, accepted = warehouse.replace_measured(
+        "validated_matches", validation.accepted_matches(verdicts), "count(*) AS rows"
+    )
+    _, quarantined = warehouse.replace_measured(
+        "quarantined_matches", validation.quarantined_rows(raw_matches, verdicts), "coalesce(sum(row_count), 0) AS rows"
+    )
+    unaccounted = raw_matches.count() - accepted["rows"] - quarantined["rows"]
+    if unaccounted:
+        raise RuntimeError(f"{unaccounted} raw match rows were neither accepted nor quarantined")
     return matches
 
 
@@ -106,4 +112,5 @@ def match_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per competition and reason, the raw match rows that validation accepts or sets aside."""
     raw_matches = read_table(spark, data_dir, "raw_matches")
     verdicts = materialize(validation.judge_matches(raw_matches))
-    return validation.quarantine_report(validation.accepted_matches(verdicts), validation.quarantined_rows(raw_matches, verdicts))
+    quarantined = validation.quarantined_rows(raw_matches, verdicts)
+    return validation.quarantine_report(validation.accepted_matches(verdicts), quarantined)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.forecast.season import SEED
 from touchline.operators import estimates, records, tables, team_history
 from touchline.plans import inputs
-from touchline.sources.payloads import TEAMS, payload_elements, read_payloads
+from touchline.sources.payloads import TEAMS, read_payloads
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ BACKFILL_DAYS = 30
 
 
 def _team_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return team_history.team_observations(payload_elements(read_payloads(spark, data_dir, TEAMS), TEAMS))
+    return team_history.team_observations(read_payloads(spark, data_dir, TEAMS))
 
 
 def backfill_daily_standings(

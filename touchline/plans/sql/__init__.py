@@ -29,4 +29,5 @@ def statement(name: str) -> str:
         relations.setdefault(alias, text)
 
     include(name, name)
-    return "WITH " + ",\n".join(f"{alias} AS (\n{text})" for alias, text in relations.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -14,5 +14,6 @@ errors AS (
     FROM trials
     GROUP BY competition_id, k
 )
-SELECT * EXCLUDE (is_worse), row_number() OVER (PARTITION BY competition_id ORDER BY is_worse, prior_weight) = 1 AS is_best
+SELECT * EXCLUDE (is_worse),
+       row_number() OVER (PARTITION BY competition_id ORDER BY is_worse, prior_weight) = 1 AS is_best
 FROM errors

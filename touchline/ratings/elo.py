@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import exprs, literal_table
 from touchline.operators.skew import SplitWindow, attach, row_number, split_by_size
 from touchline.ratings.pools import both_ways, connected_components
-from touchline.sources.scratch import spread, stage_measured
+from touchline.sources.scratch import spread, stage, stage_measured
 from touchline.sources.warehouse import clustered
 
 INITIAL_RATING = 1500.0
@@ -68,7 +68,7 @@ def _rate_in_stretches(matches: DataFrame, matches_per_task: int) -> DataFrame:
                 )
             )
         )
-        ratings, _ = stage_measured(combined, "count(*) AS teams")
+        ratings = stage(combined)
     return ratings
 
 
@@ -78,9 +78,10 @@ def _rate(matches: DataFrame) -> DataFrame:
 
 def _play_in_order(matches: pa.Table) -> pa.Table:
     ordered = matches.sort_by([("match_date", "ascending"), ("match_id", "ascending")])
-    columns = ("home_team_id", "away_team_id", "home_start", "away_start", "home_share")
+    names = ("home_team_id", "away_team_id", "home_start", "away_start", "home_share")
+    columns = [ordered[name].to_numpy().tolist() for name in names]
     rating, peak, played = {}, {}, Counter()
-    for home, away, home_start, away_start, share in zip(*(ordered[name].to_numpy().tolist() for name in columns), strict=True):
+    for home, away, home_start, away_start, share in zip(*columns, strict=True):
         home_rating, away_rating = rating.get(home, home_start), rating.get(away, away_start)
         gain = K_FACTOR * (share - 1 / (1 + 10 ** ((away_rating - home_rating - HOME_ADVANTAGE) / 400)))
         for team, after in ((home, home_rating + gain), (away, away_rating - gain)):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
 from touchline.operators.skew import attach
-from touchline.sources.scratch import materialize, stage_measured
+from touchline.sources.scratch import materialize, stage, stage_measured
 
 
 def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -26,10 +26,10 @@ def connected_components(links: DataFrame, links_per_task: int = 200_000) -> Dat
     The number of steps is logarithmic however long the chains are. Once the links between groups
     are counted to be few, one task merges what is left.
     """
-    links, _ = stage_measured(links, "count(*) AS links")
+    links = stage(links)
     merges = []
     for step in count():
-        groups, _ = stage_measured(_choose_groups(links, step), "count(*) AS nodes")
+        groups = stage(_choose_groups(links, step))
         merges.append(groups)
         between = (
             links.join(groups.select("node", "component"), "node")
@@ -78,4 +78,5 @@ def team_pools(results: DataFrame) -> DataFrame:
     """Each team with its pool, named after the pool's least team id, and its number of opponents."""
     teams = connected_components(both_ways(results, "home_team_id", "away_team_id"))
     pools = teams.groupBy("component").agg(*exprs("min(node) AS pool_id", "count(*) AS pool_size"))
-    return attach(teams, pools, ["component"]).selectExpr("node AS team_id", "pool_id", "pool_size", "neighbours AS opponents")
+    pooled = attach(teams, pools, ["component"])
+    return pooled.selectExpr("node AS team_id", "pool_id", "pool_size", "neighbours AS opponents")

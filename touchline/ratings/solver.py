@@ -57,47 +57,49 @@ def solve(
 
     ``degree`` is at least the number of a node's outgoing links.
     """
-    constants = nodes.columns
+    first_guess = f"array(double({equations.start})) AS updates", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
     state, size = stage_measured(
-        nodes.selectExpr("*", f"array(double({equations.start})) AS updates", "CAST(array() AS ARRAY<DOUBLE>) AS changes"),
-        "coalesce(sum(degree), 1) AS links",
-        "coalesce(max(degree), 0) AS busiest",
+        nodes.selectExpr("*", f"greatest(1, ceil(degree / {links_per_task})) AS salts", *first_guess),
+        "coalesce(sum(degree), 0) AS links",
+        "count_if(salts > 1) AS hubs",
     )
-    # The links of a hub are dealt over several salts, and its value is sent to each of them.
-    salts = f"greatest(1, ceil(degree / {links_per_task}))"
-    if size["busiest"] > links_per_task:
-        hubs = state.selectExpr("node AS source", f"{salts} AS salts").where("salts > 1")
-        links = attach(links, hubs, ["source"]).selectExpr("*", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt")
-    else:
-        links = links.selectExpr("*", "pmod(xxhash64(target), 1) AS salt")
     busy_slots = min(task_slots(nodes.sparkSession), math.ceil(size["links"] / _LEAST_LINKS_PER_TASK))
     tasks = max(2, busy_slots, math.ceil(size["links"] / links_per_task))
     # Cached in join order, the links are shuffled once for all steps.
-    links = links.select("source", "salt", "target", "weight").repartition(tasks, "source", "salt").persist()
+    links = _salted(links, state, size["hubs"] > 0).repartition(tasks, "source", "salt").persist()
 
+    largest_error = "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error"
+    products = listed(f"sum(changes[0] * get(changes, {age}))" for age in range(_MEMORY))
     weights, gram = np.ones(1), np.zeros((0, 0))
     try:
         for step in range(1, max_steps + 1):
-            state, measures = stage_measured(
-                _step(state, links, equations, weights, salts),
-                "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error",
-                f"array({listed(f'sum(changes[0] * get(changes, {age}))' for age in range(_MEMORY))}) AS products",
-            )
-            log.debug("Step %d: error at most %g", step, measures["error"])
-            if measures["error"] <= equations.tolerance:
+            stepped = _step(state, links, equations, weights)
+            state, measures = stage_measured(stepped, largest_error, f"array({products}) AS products")
+            error = measures["error"]
+            log.debug("Step %d: error at most %g", step, error)
+            if error <= equations.tolerance:
                 break
             weights, gram = _mix(gram, measures["products"])
     finally:
         links.unpersist()
-    return Solution(state.select(*constants, "value"), measures["error"] <= equations.tolerance, step, measures["error"])
+    return Solution(state.select(*nodes.columns, "value"), error <= equations.tolerance, step, error)
 
 
-def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.ndarray, salts: str) -> DataFrame:
+def _salted(links: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
+    """Deal the links of each hub over its salts. The hub's value is then sent to every one of them."""
+    if has_hubs:
+        links = attach(links, nodes.where("salts > 1").selectExpr("node AS source", "salts"), ["source"])
+    salts = "coalesce(salts, 1)" if has_hubs else "1"
+    return links.selectExpr("source", f"pmod(xxhash64(target), {salts}) AS salt", "target", "weight")
+
+
+def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.ndarray) -> DataFrame:
     """Evaluate the equations at the weighted blend of the remembered updates, newest first."""
     constants = [name for name in state.columns if name not in ("value", "error", "updates", "changes")]
     blend = f"zip_with(updates, array({listed(f'{weight!r}D' for weight in weights.tolist())}), (u, w) -> u * w)"
     current = state.selectExpr(*constants, "updates", "changes", f"reduce({blend}, 0D, (a, b) -> a + b) AS value")
-    outbox = current.selectExpr("node AS source", f"explode(sequence(0L, {salts} - 1)) AS salt", f"{equations.sent} AS sent")
+    each_salt = "explode(sequence(0L, salts - 1)) AS salt"
+    outbox = current.selectExpr("node AS source", each_salt, f"{equations.sent} AS sent")
     inflows = (
         links.join(outbox.hint("shuffle_hash"), ["source", "salt"])
         .groupBy(*exprs("target AS node"))

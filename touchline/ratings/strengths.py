@@ -41,7 +41,8 @@ def attack_defence_strengths(results: DataFrame, matches_per_task: int = 1_000_0
 
 def _fit_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.concat_batches([_fit_season(season_id, results.values) for season_id, results in zip(*batch.columns, strict=True)])
+        seasons = zip(batch["season_id"], batch["results"], strict=True)
+        yield pa.concat_batches([_fit_season(season_id, results.values) for season_id, results in seasons])
 
 
 def _fit_season(season_id: pa.Scalar, results: pa.StructArray) -> pa.RecordBatch:
@@ -77,7 +78,9 @@ def _fit_season(season_id: pa.Scalar, results: pa.StructArray) -> pa.RecordBatch
 
 def _fit_on_cluster(results: DataFrame) -> DataFrame:
     """Solve for the logarithms on a graph that links every attack with the defences it met."""
-    means = results.groupBy("season_id").agg(*exprs("avg(home_team_score) AS home_mean", "avg(away_team_score) AS away_mean"))
+    means = results.groupBy("season_id").agg(
+        *exprs("avg(home_team_score) AS home_mean", "avg(away_team_score) AS away_mean")
+    )
     sides = per_side(
         attach(results, means, ["season_id"]),
         scorer=("home_team_id", "away_team_id"),

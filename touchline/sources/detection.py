@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from touchline.functions.expressions import literal_table
@@ -22,8 +23,9 @@ class _Leaf(NamedTuple):
     has_value: str
 
 
-def write_json_lines(elements: DataFrame, folder: str) -> None:
-    """Write the JSON texts in ``element`` one to a line. What is not an object has no fields."""
+def write_json_lines(rows: DataFrame, texts: Column, folder: str) -> None:
+    """Write the JSON texts in an array column one to a line. What is not an object has no fields."""
+    elements = rows.select(F.explode(texts).alias("element"))
     lines = elements.selectExpr(r"IF(startswith(element, '{'), replace(replace(element, '\n'), '\r'), '{}')")
     lines.write.mode("overwrite").text(folder)
 

@@ -87,9 +87,11 @@ class KeyedTable:
         target.mark_complete()
 
     def _stored_schema(self) -> StructType:
-        for commit in self._commits():
-            return self._folder.spark.read.parquet((self._folder / commit.name).path).drop("_removed", "_version").schema
-        raise ValueError(f"{self._folder.path} holds no table yet, so its schema must be given")
+        commit = next(self._commits(), None)
+        if commit is None:
+            raise ValueError(f"{self._folder.path} holds no table yet, so its schema must be given")
+        stored = self._folder.spark.read.parquet((self._folder / commit.name).path)
+        return stored.drop("_removed", "_version").schema
 
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         return self._scan(commits).where("NOT _removed").select(*self._schema.names)

@@ -18,7 +18,8 @@ from touchline.sources.tables import MATCH_SCHEMA, PAYLOAD_SCHEMA, TEAM_SCHEMA,
 SUCCEEDED = "http_status < 400"
 PAYLOAD_COLUMNS = ("competition_id", "payload_id", "fetched_at")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class Feed(NamedTuple):
@@ -29,9 +30,15 @@ class Feed(NamedTuple):
     raw_table: str
     element_schema: str
 
+    def narrowed(self, *fields: str) -> Feed:
+        """The same feed with only some fields of its elements, which makes parsing much cheaper."""
+        schema = StructType.fromDDL(self.element_schema)
+        return self._replace(element_schema=StructType([schema[field] for field in fields]).toDDL())
+
     def loaded_schema(self) -> StructType:
         """The schema of an element beside the ids and time of its payload."""
-        return StructType.fromDDL(f"competition_id BIGINT, payload_id BIGINT, fetched_at TIMESTAMP, {self.element_schema}")
+        payload = StructType.fromDDL(PAYLOAD_SCHEMA)
+        return StructType([*(payload[name] for name in PAYLOAD_COLUMNS), *StructType.fromDDL(self.element_schema)])
 
 
 MATCHES = Feed("matches", "match_payloads", "raw_matches", MATCH_SCHEMA)
@@ -39,9 +46,9 @@ TEAMS = Feed("teams", "team_payloads", "raw_teams", TEAM_SCHEMA)
 
 
 def spread_bodies(payloads: DataFrame) -> DataFrame:
-    """Share out the payloads of a small table, whose few compressed files hide a lot of parsing."""
+    """Share out the payloads of a small table, whose few compressed splits hide a lot of parsing."""
     slots = task_slots(payloads.sparkSession)
-    return payloads.repartition(slots, "payload_id") if payloads.rdd.getNumPartitions() < slots else payloads
+    return payloads.repartition(slots, "payload_id") if payloads.rdd.getNumPartitions() <= slots else payloads
 
 
 def read_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -51,7 +58,7 @@ def read_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
     """Write the successful responses as JSON files, one line each, with the body as received."""
-    payloads.where(SUCCEEDED).write.json(folder, mode="overwrite", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    payloads.where(SUCCEEDED).write.json(folder, mode="overwrite", timestampFormat=_EXACT_TIME)
 
 
 def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,18 +69,18 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def read_response_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The nested elements of a folder of saved responses, one body per file, with their ``file``."""
     bodies = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS body")
-    return parse_elements(bodies.withColumn("elements", body_elements(feed)), feed, "file").drop("position")
+    return element_rows(bodies.withColumn("elements", body_elements(feed)), "file").drop("position")
 
 
-def body_elements(feed: Feed) -> Column:
-    """The JSON texts in the feed's array in ``body``; null if it has none or is malformed.
+def _body_array(feed: Feed, element_type: str) -> Column:
+    """The feed's array in ``body``; null unless the whole body reads without a fault.
 
     Spark's parser stops after the first JSON value and forgives some damage inside it. Wrapping the
     body and asking for a closing marker exposes trailing text; the damage column exposes the rest.
     """
     parsed = F.from_json(
         F.expr("""'{"response":' || body || ',"closed":true}'"""),
-        f"response STRUCT<{feed.name}: ARRAY<STRING>>, closed BOOLEAN, damage STRING",
+        f"response STRUCT<{feed.name}: ARRAY<{element_type}>>, closed BOOLEAN, damage STRING",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "damage"},
     )
 
@@ -84,6 +91,21 @@ def body_elements(feed: Feed) -> Column:
     return F.get(F.transform(F.array(parsed), if_intact), 0)
 
 
+def body_texts(feed: Feed) -> Column:
+    """The JSON text of each element in ``body``; null if it has no array or is malformed."""
+    return _body_array(feed, "STRING")
+
+
+def body_elements(feed: Feed) -> Column:
+    """The nested elements in ``body``; null if it has no array or is malformed.
+
+    Missing and unreadable fields are null. Only a body that does not fit the declared schema as a
+    whole is read a second time, element by element, so that one odd element harms no other.
+    """
+    one_by_one = F.transform(body_texts(feed), lambda text: F.from_json(text, feed.element_schema, _STRICT_JSON))
+    return F.coalesce(_body_array(feed, f"STRUCT<{feed.element_schema}>"), one_by_one)
+
+
 def body_is_json_object() -> Column:
     """Whether ``body`` is exactly one well-formed JSON object, whatever it holds."""
     return F.expr(
@@ -94,23 +116,17 @@ def body_is_json_object() -> Column:
 
 
 def with_elements(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``elements``, the array's JSON texts. It is null or empty unless the payload is usable."""
+    """Add ``elements``, which is null or empty unless the payload is usable."""
     return payloads.withColumn("elements", F.when(F.expr(SUCCEEDED), body_elements(feed)))
 
 
-def element_texts(payloads: DataFrame, *kept: str) -> DataFrame:
-    """One row per entry of ``elements``, as ``position`` and ``element``."""
+def element_rows(payloads: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry of ``elements``, with its ``position`` and its fields as columns."""
     # An inner explode would infer a filter on the array and so parse each body a second time.
     exploded = payloads.selectExpr(*kept, "posexplode_outer(elements) AS (position, element)")
-    return exploded.where("position IS NOT NULL")
-
-
-def parse_elements(payloads: DataFrame, feed: Feed, *kept: str) -> DataFrame:
-    """One nested row per entry of ``elements``. Missing and unreadable fields are null."""
-    parsed = F.from_json("element", feed.element_schema, {"timeZone": "UTC"})
-    return element_texts(payloads, *kept).withColumn("element", parsed).select(*kept, "position", "element.*")
+    return exploded.where("position IS NOT NULL").select(*kept, "position", "element.*")
 
 
 def payload_elements(payloads: DataFrame, feed: Feed) -> DataFrame:
     """Every element of every usable payload, beside the payload's ids and time and its position."""
-    return parse_elements(with_elements(payloads.where(SUCCEEDED), feed), feed, *PAYLOAD_COLUMNS)
+    return element_rows(with_elements(payloads.where(SUCCEEDED), feed), *PAYLOAD_COLUMNS)

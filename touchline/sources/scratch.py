@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from touchline.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, which is also made Spark's checkpoint folder.
@@ -42,21 +45,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also giving named aggregates of the rows from the same pass."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *exprs(*aggregates))), observation.get
-
-
-def stage_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize_measured`, through a Parquet table, for the state of a loop.
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through a Parquet table, for the state of a loop.
 
     A checkpoint inherits its plan's size estimate, which repeated joins raise to ever higher powers
     until planning stalls. A written table starts afresh from its true size.
     """
-    observation, path = Observation(), (scratch_folder(rows.sparkSession) / "rows").path
-    rows.observe(observation, *exprs(*aggregates)).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str) -> Measured:
+    """Store rows, and get named aggregates of them from the same pass."""
+    observation = Observation()
+    return store(rows.observe(observation, *exprs(*aggregates))), observation.get
+
+
+def materialize_measured(rows: DataFrame, *aggregates: str) -> Measured:
+    """:func:`materialize`, with named aggregates."""
+    return measured(materialize, rows, *aggregates)
+
+
+def stage_measured(rows: DataFrame, *aggregates: str) -> Measured:
+    """:func:`stage`, with named aggregates."""
+    return measured(stage, rows, *aggregates)
 
 
 def task_slots(spark: SparkSession) -> int:

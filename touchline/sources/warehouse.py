@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.expressions import exprs
 from touchline.sources.files import Folder
 from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.scratch import scratch_folder
+from touchline.sources.scratch import Measured, measured, scratch_folder
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,10 +45,9 @@ class Warehouse:
         self._written[name] = rows.schema
         return self.read(name)
 
-    def replace_measured(self, name: str, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    def replace_measured(self, name: str, rows: DataFrame, *aggregates: str) -> Measured:
         """Like :meth:`replace`, also giving named aggregates of the rows from the same pass."""
-        observation = Observation()
-        return self.replace(name, rows.observe(observation, *exprs(*aggregates))), observation.get
+        return measured(partial(self.replace, name), rows, *aggregates)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace only the partitions that ``rows`` has rows for, and return the whole table."""

@@ -14,7 +14,7 @@ from touchline.functions.scores import IS_FINISHED, IS_LIVE
 from touchline.operators.feed import full_match_rates, in_play_odds, live_scores
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming.flow import Flow, append_to, on_changes
+from touchline.streaming.flow import Flow, append_to, on_changes, upsert_into
 
 LATE_AFTER = "INTERVAL 600 SECONDS"
 SESSION_GAP = "60 minutes"
@@ -44,9 +44,7 @@ def monitor_feed(updates: DataFrame, warehouse: Warehouse, redelivery_horizon: s
         )
         .drop("window")
     )
-    table = warehouse.keyed("feed_activity", ["window_start"], hours.schema)
-    upserts = on_changes(hours, warehouse, "feed_activity", lambda changed, number: table.replace(changed, version=number))
-    return Flow([upserts], table.read)
+    return upsert_into(hours, warehouse, "feed_activity", "window_start")
 
 
 def track_live_sessions(updates: DataFrame, warehouse: Warehouse, redelivery_horizon: str | None = None) -> Flow:
@@ -84,8 +82,9 @@ def track_live_sessions(updates: DataFrame, warehouse: Warehouse, redelivery_hor
 
 def _chain_slots(slots: DataFrame) -> DataFrame:
     in_order = "OVER (PARTITION BY competition_id ORDER BY slot)"
+    follows_gap = f"first_update_at > lag(last_update_at) {in_order} + INTERVAL {SESSION_GAP}"
     return (
-        slots.selectExpr("*", f"first_update_at > lag(last_update_at) {in_order} + INTERVAL {SESSION_GAP} AS follows_gap")
+        slots.selectExpr("*", f"{follows_gap} AS follows_gap")
         .selectExpr("*", f"count_if(follows_gap) {in_order} AS session")
         .groupBy("competition_id", "session")
         .agg(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
 from touchline.functions.scores import IS_FINISHED
 from touchline.operators.loads import inspect_payloads
-from touchline.sources.payloads import MATCHES, PAYLOAD_COLUMNS, parse_elements, spread_bodies
+from touchline.sources.payloads import MATCHES, PAYLOAD_COLUMNS, element_rows, spread_bodies
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.flow import Flow, on_changes
 
@@ -19,20 +20,18 @@ def log_matches(payloads: DataFrame, warehouse: Warehouse) -> Flow:
     of both tables, so a batch that is run again after a stop replaces its own first attempt.
     """
 
-    def elements(inspected: DataFrame) -> DataFrame:
-        return parse_elements(inspected, MATCHES, *PAYLOAD_COLUMNS)
-
     def append(batch: DataFrame, number: int) -> None:
-        inspected = inspect_payloads(spread_bodies(batch), MATCHES).withColumn("body", *exprs("nvl2(defect, body, NULL)"))
-        inspected.persist()
+        parsed = inspect_payloads(spread_bodies(batch), MATCHES)
+        inspected = parsed.withColumn("body", F.expr("IF(defect IS NULL, NULL, body)")).persist()
+        unusable = inspected.where("defect IS NOT NULL").drop("elements")
         try:
-            warehouse.replace(f"match_log/batch={number}", elements(inspected))
-            warehouse.replace(f"unusable_payloads/batch={number}", inspected.where("defect IS NOT NULL").drop("elements"))
+            warehouse.replace(f"match_log/batch={number}", element_rows(inspected, *PAYLOAD_COLUMNS))
+            warehouse.replace(f"unusable_payloads/batch={number}", unusable)
         finally:
             inspected.unpersist()
 
     (warehouse.root / "match_log").create()
-    schema = elements(inspect_payloads(payloads, MATCHES)).schema
+    schema = element_rows(inspect_payloads(payloads, MATCHES), *PAYLOAD_COLUMNS).schema
     return Flow([on_changes(payloads, warehouse, "match_log", append)], lambda: warehouse.read("match_log", schema))
 
 

@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import literal_table
-from touchline.operators.feed import RATE_COLUMNS, final_scores, score_corrections, settle_rates, stage_updates, usable_rates
-from touchline.operators.skew import attach
+from touchline.operators import feed
+from touchline.operators.skew import sharing_keys
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.flow import Flow, on_changes
 
@@ -24,30 +24,31 @@ def _keep_from_history(
     table = warehouse.keyed(name, [key], derive(literal_table(warehouse.spark, [], events.schema)).schema)
 
     def revise(batch: DataFrame, number: int) -> None:
-        arrived, span = warehouse.replace_measured(
-            f"{name}_history/batch={number}", batch, f"coalesce(min({key}), 0) AS low", f"coalesce(max({key}), 0) AS high"
-        )
-        keys = arrived.select(key).distinct()
+        id_range = f"coalesce(min({key}), 0) AS low", f"coalesce(max({key}), 0) AS high"
+        arrived, span = warehouse.replace_measured(f"{name}_history/batch={number}", batch, *id_range)
+        history = warehouse.read(f"{name}_history", events.schema).select(*events.columns)
         # Ids grow over time, so this range lets the scan skip the files of long-finished matches.
-        history = warehouse.read(f"{name}_history", events.schema).where(f"{key} BETWEEN {span['low']}L AND {span['high']}L")
-        table.replace(derive(attach(history.select(*events.columns), keys, [key], "semi")), keys=keys, version=number)
+        nearby = history.where(history[key].between(span["low"], span["high"]))
+        table.replace(derive(sharing_keys(nearby, arrived, key)), keys=arrived.select(key).distinct(), version=number)
 
     return Flow([on_changes(events, warehouse, name, revise)], table.read)
 
 
 def alert_on_corrections(updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Keep ``score_corrections``: the updates that rescore a finished match or withdraw its result."""
-    events = stage_updates(updates).select("match_id", "lastupdated", "update_id", "status", "home_team_score", "away_team_score")
-    return _keep_from_history(events, "match_id", warehouse, "score_corrections", lambda history: score_corrections(history.distinct()))
+    events = feed.stage_updates(updates).select(
+        "match_id", "lastupdated", "update_id", "status", "home_team_score", "away_team_score"
+    )
+    return _keep_from_history(events, "match_id", warehouse, "score_corrections", feed.score_corrections)
 
 
 def settle_supplied_rates(goal_rates: DataFrame, updates: DataFrame, warehouse: Warehouse) -> Flow:
     """Keep ``settled_rates``: each supplied rate with the final score that settles it, whichever comes first."""
-    finals = final_scores(updates)
-    events = usable_rates(goal_rates).unionByName(finals, allowMissingColumns=True)
+    finals = feed.final_scores(updates)
+    events = feed.usable_rates(goal_rates).unionByName(finals, allowMissingColumns=True)
 
     def settle(history: DataFrame) -> DataFrame:
         rates, scores = history.where("update_id IS NULL"), history.where("update_id IS NOT NULL")
-        return settle_rates(rates.select(*RATE_COLUMNS), scores.select(*finals.columns))
+        return feed.settle_rates(rates.select(*feed.RATE_COLUMNS), scores.select(*finals.columns))
 
     return _keep_from_history(events, "fixture_id", warehouse, "settled_rates", settle)
