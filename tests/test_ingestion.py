@@ -1,14 +1,14 @@
 import json
+import os
 from pathlib import Path
 
 import pytest
 
 from tests import oddities
-from tests.builders import frame, match, payload, response, team
+from tests.builders import frame, match, payload, response
 from tests.support import assert_same_rows, run_sql, values
 from touchline.plans import ingestion
 from touchline.plans.sql import statement
-from touchline.sources.payloads import TEAMS, read_response_files
 from touchline.sources.warehouse import Warehouse
 
 
@@ -54,10 +54,14 @@ def test_an_unreadable_field_costs_only_itself(spark, tables):
     assert values(loaded) == [(1, 1, 1, 5, 8, None, 2, None, None, "Łive\n", "2", "x")]
 
 
-def test_saved_response_files_are_read_whole(spark, tmp_path):
-    (tmp_path / "a.json").write_text(response("teams", [team(1), team(2)], indent=4))
-    (tmp_path / "b.json").write_text('{"message": "Nothing yet"}')
-    assert values(read_response_files(spark, str(tmp_path), TEAMS), "id", "venue") == [(1, "Ground 1"), (2, "Ground 2")]
+def test_saved_response_files_can_stand_in_for_the_payload_table(spark, tmp_path):
+    (tmp_path / "teams").mkdir()
+    for age, (competition, team_ids) in enumerate([(7, []), (7, [1, 2]), (7, [3]), (8, [4])]):
+        file = tmp_path / "teams" / f"{age}.json"
+        body = {"competition": {"id": competition}, "teams": [{"id": team_id} for team_id in team_ids]}
+        file.write_text(json.dumps(body, indent=4))
+        os.utime(file, (0, 1000 - age))
+    assert values(ingestion.ingest_teams(spark, str(tmp_path)), "competition_id", "team_id") == [(7, 1), (7, 2), (8, 4)]
 
 
 def test_schema_detection_reports_every_leaf(spark, tables):

@@ -45,8 +45,8 @@ def test_cross_league_ratings_solve_their_equations(spark, small_dir):
     assert found == pytest.approx(expected, abs=0.001)
 
 
-def test_splitting_the_links_of_hubs_changes_nothing(results, sides):
-    solution = network.colley_ratings(results, links_per_task=8)
+def test_shuffling_the_nodes_and_splitting_hubs_changes_nothing(results, sides):
+    solution = network.colley_ratings(results, links_per_task=8, broadcast_nodes=0)
     assert solution.converged
     assert dict(values(solution.nodes, "team_id", "rating")) == pytest.approx(exact_colley(sides), abs=0.001)
     assert dict(values(solution.nodes, "team_id", "matches_played")) == Counter(side["team_id"] for side in sides)

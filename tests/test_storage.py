@@ -93,10 +93,18 @@ def test_publishing_never_drops_a_table_that_owns_its_data(spark, warehouse_dir,
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace("taken", rows((2, "ours")))
     with pytest.raises(ValueError, match="data of its own"):
-        warehouse.publish("taken")
+        warehouse.publish_table("taken")
     assert values(spark.table("taken")) == [(1, "someone else's")]
 
 
+def test_two_warehouses_in_one_session_keep_their_own_views(spark, rows):
+    first, second = Warehouse(spark), Warehouse(spark)
+    first.publish_view("shared_name", rows((1, "first")))
+    second.publish_view("shared_name", rows((2, "second")))
+    assert values(first.read("shared_name")) == [(1, "first")]
+    assert values(spark.table("shared_name")) == [(2, "second")]
+
+
 def stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -17,7 +17,7 @@ def predict_matches(
 ) -> DataFrame:
     """Predict and store each side's chances to win, draw and lose every open fixture."""
     warehouse = Warehouse(spark, warehouse_dir)
-    steps.publish_match_views(read_table(spark, data_dir, "raw_matches"))
+    steps.publish_match_views(warehouse, read_table(spark, data_dir, "raw_matches"))
     return steps.store_predictions(warehouse, run_time)
 
 

@@ -47,7 +47,7 @@ def run_dimension_tests(
 
 def _run_fact_tests(warehouse: Warehouse, data_dir: str, fact: str, suite: Suite, run_time: datetime) -> DataFrame:
     relations = build_marts(warehouse, data_dir, [fact], run_time)
-    relations["dim_season"] = marts.dim_season(warehouse.spark.table("stage_matches"), as_utc(run_time).date())
+    relations["dim_season"] = marts.dim_season(warehouse.read("stage_matches"), as_utc(run_time).date())
     return steps.run_data_tests(warehouse, fact, suite, relations)
 
 

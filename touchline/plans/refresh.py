@@ -81,8 +81,7 @@ def refresh_warehouse(
 def _test_everything(warehouse: Warehouse, raw: dict[str, DataFrame]) -> None:
     relations = {
         **raw,
-        **{name: warehouse.spark.table(name) for name in suites.BASE_MODELS},
-        **{name: warehouse.read(name) for name in (*suites.DIMENSIONS, *suites.MATCH_FACT)},
+        **{name: warehouse.read(name) for name in (*suites.BASE_MODELS, *suites.DIMENSIONS, *suites.MATCH_FACT)},
         "fct_season_summary": steps.read_season_summary(warehouse),
     }
     steps.run_data_tests(warehouse, "warehouse", suites.WAREHOUSE, relations)

@@ -31,7 +31,8 @@ def backfill_daily_standings(
     """Store the tables as they stood on each date of a range, by default 30 days long. Other dates stay."""
     first_date = first_date or last_date - timedelta(days=BACKFILL_DAYS - 1)
     snapshots = tables.daily_standings(inputs.results(spark, data_dir), first_date, last_date)
-    stored = Warehouse(spark, warehouse_dir).replace_partitions("daily_standings", snapshots, "snapshot_date")
+    few_files = snapshots.hint("rebalance", "snapshot_date")
+    stored = Warehouse(spark, warehouse_dir).replace_partitions("daily_standings", few_files, "snapshot_date")
     return stored.where(stored["snapshot_date"].between(first_date, last_date))
 
 

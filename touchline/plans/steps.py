@@ -44,26 +44,22 @@ def store_goal_averages(warehouse: Warehouse, raw_matches: DataFrame) -> DataFra
     return warehouse.replace("team_goal_averages", clustered(averages, standings.SEASON_TEAM))
 
 
-def publish_match_views(raw_matches: DataFrame, goal_averages: DataFrame | None = None) -> None:
+def publish_match_views(warehouse: Warehouse, raw_matches: DataFrame, goal_averages: DataFrame | None = None) -> None:
     """Make the four views on matches queryable by name. Without stored averages, they compute their own."""
     matches = staging.stage_matches(raw_matches)
     team_matches = staging.team_match_rows(matches)
     if goal_averages is None:
         goal_averages = standings.team_goal_averages(team_matches)
-    views = {
-        "stage_matches": matches,
-        "team_match_rows": team_matches,
-        "league_standings": standings.league_standings(team_matches),
-        "match_features": predictions.match_features(team_matches, goal_averages),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    warehouse.publish_view("stage_matches", matches)
+    warehouse.publish_view("team_match_rows", team_matches)
+    warehouse.publish_view("league_standings", standings.league_standings(team_matches))
+    warehouse.publish_view("match_features", predictions.match_features(team_matches, goal_averages))
 
 
 def publish_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams: DataFrame) -> None:
     """Make the stored goal averages and all five views queryable by name."""
-    staging.stage_teams(raw_teams).createOrReplaceTempView("stage_teams")
-    publish_match_views(raw_matches, warehouse.publish("team_goal_averages"))
+    warehouse.publish_view("stage_teams", staging.stage_teams(raw_teams))
+    publish_match_views(warehouse, raw_matches, warehouse.publish_table("team_goal_averages"))
 
 
 def store_predictions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -73,7 +69,7 @@ def store_predictions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """
     screened, counts = warehouse.replace_measured(
         "fixture_screening",
-        predictions.screen_fixtures(warehouse.spark.table("match_features")),
+        predictions.screen_fixtures(warehouse.read("match_features")),
         "coalesce(sum(feature_rows), 0) AS rows",
         "count(fixture_id) AS fixtures",
         "count(fixture_id, skip_reason) AS skipped",
@@ -102,7 +98,7 @@ def store_forecast(warehouse: Warehouse, forecast: SeasonForecast, run_time: dat
 def store_titles(warehouse: Warehouse, run_time: datetime, scenarios: int, seed: int) -> DataFrame:
     """Forecast titles from the published standings and the stored predictions."""
     fixtures = predictions.pair_rates(warehouse.read("predict_matches"), "lambda")
-    forecast = SeasonForecast(warehouse.spark.table("league_standings"), fixtures, scenarios, seed)
+    forecast = SeasonForecast(warehouse.read("league_standings"), fixtures, scenarios, seed)
     return store_forecast(warehouse, forecast, run_time)
 
 
@@ -118,20 +114,20 @@ def store_dim_season(warehouse: Warehouse, matches: DataFrame, run_date: date) -
 
 def store_dimensions(warehouse: Warehouse, run_date: date) -> None:
     """Replace both dimensions from the published staging views."""
-    store_dim_team(warehouse, warehouse.spark.table("stage_teams"))
-    store_dim_season(warehouse, warehouse.spark.table("stage_matches"), run_date)
+    store_dim_team(warehouse, warehouse.read("stage_teams"))
+    store_dim_season(warehouse, warehouse.read("stage_matches"), run_date)
 
 
 def store_match_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
-    team_matches = warehouse.spark.table("team_match_rows")
+    team_matches = warehouse.read("team_match_rows")
     fact = marts.fct_matches(team_matches, warehouse.read("dim_team"), warehouse.read("predict_matches"))
     return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key"]))
 
 
 def store_season_summary(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Replace one day of ``fct_season_summary`` and return the whole history."""
-    table = warehouse.spark.table("league_standings")
+    table = warehouse.read("league_standings")
     snapshot = marts.fct_season_summary(warehouse.read("forecast_titles"), table, warehouse.read("dim_team"), run_date)
     return warehouse.replace_partitions("fct_season_summary", snapshot, "snapshot_date")
 

@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed
 from touchline.operators.skew import attach
-from touchline.sources.scratch import stage_measured, task_slots
+from touchline.sources.scratch import materialize, materialize_measured, measured, stage, task_slots
 
 log = logging.getLogger(__name__)
 
 _MEMORY = 12
 _LEAST_LINKS_PER_TASK = 100_000
 
+# Checkpoints are quicker, but every so often a written table must reset the plan's size estimate.
+_STEPS_PER_TABLE = 6
+
 
 @dataclass(frozen=True)
 class Equations:
@@ -51,30 +54,41 @@ class Solution(NamedTuple):
 
 
 def solve(
-    nodes: DataFrame, links: DataFrame, equations: Equations, max_steps: int = 300, links_per_task: int = 2_000_000
+    nodes: DataFrame,
+    links: DataFrame,
+    equations: Equations,
+    max_steps: int = 300,
+    links_per_task: int = 2_000_000,
+    broadcast_nodes: int = 100_000,
 ) -> Solution:
     """Solve for ``nodes`` (node, degree, …) over ``links`` (source, target, weight).
 
-    ``degree`` is at least the number of a node's outgoing links.
+    ``degree`` is at least the number of a node's outgoing links, and no two links have the same ends.
     """
     first_guess = f"array(double({equations.start})) AS updates", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
-    state, size = stage_measured(
+    state, size = materialize_measured(
         nodes.selectExpr("*", f"greatest(1, ceil(degree / {links_per_task})) AS salts", *first_guess),
+        "count(*) AS nodes",
         "coalesce(sum(degree), 0) AS links",
-        "count_if(salts > 1) AS hubs",
     )
     busy_slots = min(task_slots(nodes.sparkSession), math.ceil(size["links"] / _LEAST_LINKS_PER_TASK))
     tasks = max(2, busy_slots, math.ceil(size["links"] / links_per_task))
-    # Cached in join order, the links are shuffled once for all steps.
-    links = _salted(links, state, size["hubs"] > 0).repartition(tasks, "source", "salt").persist()
+    # The links are shuffled once for all steps. Few nodes are broadcast to links laid out for
+    # summing; many are shuffled to links laid out for joining.
+    if size["nodes"] <= broadcast_nodes:
+        strategy, layout = "broadcast", ["target"]
+    else:
+        strategy, layout = "shuffle_hash", ["source", "salt"]
+    links = _salted(links, state).repartition(tasks, *layout).persist()
 
     largest_error = "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error"
     products = listed(f"sum(changes[0] * get(changes, {age}))" for age in range(_MEMORY))
     weights, gram = np.ones(1), np.zeros((0, 0))
     try:
         for step in range(1, max_steps + 1):
-            stepped = _step(state, links, equations, weights)
-            state, measures = stage_measured(stepped, largest_error, f"array({products}) AS products")
+            stepped = _step(state, links, equations, weights, strategy)
+            store = materialize if step % _STEPS_PER_TABLE else stage
+            state, measures = measured(store, stepped, largest_error, f"array({products}) AS products")
             error = measures["error"]
             log.debug("Step %d: error at most %g", step, error)
             if error <= equations.tolerance:
@@ -85,29 +99,28 @@ def solve(
     return Solution(state.select(*nodes.columns, "value"), error <= equations.tolerance, step, error)
 
 
-def _salted(links: DataFrame, nodes: DataFrame, has_hubs: bool) -> DataFrame:
-    """Deal the links of each hub over its salts. The hub's value is then sent to every one of them."""
-    if has_hubs:
-        links = attach(links, nodes.where("salts > 1").selectExpr("node AS source", "salts"), ["source"])
-    salts = "coalesce(salts, 1)" if has_hubs else "1"
-    return links.selectExpr("source", f"pmod(xxhash64(target), {salts}) AS salt", "target", "weight")
+def _salted(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links with those of each hub dealt over its salts, and an idle link into every node."""
+    hubs = nodes.where("salts > 1").selectExpr("node AS source", "salts")
+    dealt = attach(links, hubs, ["source"]).selectExpr(
+        "source", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "weight"
+    )
+    return dealt.union(nodes.selectExpr("node", "0", "node", "0"))
 
 
-def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.ndarray) -> DataFrame:
+def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.ndarray, strategy: str) -> DataFrame:
     """Evaluate the equations at the weighted blend of the remembered updates, newest first."""
     constants = [name for name in state.columns if name not in ("value", "error", "updates", "changes")]
     blend = f"zip_with(updates, array({listed(f'{weight!r}D' for weight in weights.tolist())}), (u, w) -> u * w)"
     current = state.selectExpr(*constants, "updates", "changes", f"reduce({blend}, 0D, (a, b) -> a + b) AS value")
     each_salt = "explode(sequence(0L, salts - 1)) AS salt"
     outbox = current.selectExpr("node AS source", each_salt, f"{equations.sent} AS sent")
-    inflows = (
-        links.join(outbox.hint("shuffle_hash"), ["source", "salt"])
-        .groupBy(*exprs("target AS node"))
-        .agg(*exprs("sum(weight * sent) AS received"))
-    )
     return (
-        current.join(inflows.hint("shuffle_hash"), "node", "left")
-        .selectExpr("*", "coalesce(received, 0D) AS inflow", f"({equations.update}) - value AS change")
+        links.join(outbox.hint(strategy), ["source", "salt"])
+        .groupBy(*exprs("target AS node"))
+        .agg(*exprs("sum(weight * sent) AS inflow"))
+        .join(current.hint(strategy), "node")
+        .selectExpr("*", f"({equations.update}) - value AS change")
         .selectExpr(
             *constants,
             "value",

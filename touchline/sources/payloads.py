@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.sources.files import Folder
 from touchline.sources.scratch import task_slots
 from touchline.sources.tables import MATCH_SCHEMA, PAYLOAD_SCHEMA, TEAM_SCHEMA, read_table
 
@@ -51,8 +52,22 @@ def spread_bodies(payloads: DataFrame) -> DataFrame:
     return payloads.repartition(slots, "payload_id") if payloads.rdd.getNumPartitions() <= slots else payloads
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved response bodies, one to a file, as payloads that were fetched when their file was written."""
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS payload_id",
+        "try_cast(get_json_object(value, '$.competition.id') AS BIGINT) AS competition_id",
+        "_metadata.file_modification_time AS fetched_at",
+        "200 AS http_status",
+        "value AS body",
+    )
+
+
 def read_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The input table of a feed's responses, ready for parsing."""
+    """A feed's responses, ready for parsing: the files in a folder named after it, or else its input table."""
+    saved = Folder(spark, data_dir) / feed.name
+    if saved.exists():
+        return read_response_files(spark, saved.path)
     return spread_bodies(read_table(spark, data_dir, feed.payload_table))
 
 
@@ -66,12 +81,6 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_SCHEMA).json(folder)
 
 
-def read_response_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The nested elements of a folder of saved responses, one body per file, with their ``file``."""
-    bodies = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS body")
-    return element_rows(bodies.withColumn("elements", body_elements(feed)), "file").drop("position")
-
-
 def _body_array(feed: Feed, element_type: str) -> Column:
     """The feed's array in ``body``; null unless the whole body reads without a fault.
 

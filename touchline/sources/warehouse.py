@@ -29,12 +29,16 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root) if root else scratch_folder(spark)
         self._written: dict[str, StructType] = {}
+        self._views: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        """Where a table is stored."""
         return (self.root / name).path
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. A partitioned table without rows can only be read with its schema."""
+        """A published view or a stored table. A partitioned table without rows needs its schema."""
+        if name in self._views:
+            return self._views[name]
         schema = schema or self._written.get(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
@@ -51,11 +55,19 @@ class Warehouse:
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace only the partitions that ``rows`` has rows for, and return the whole table."""
-        writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(self.path(name))
         return self.read(name, rows.schema).select(*rows.columns)
 
-    def publish(self, name: str) -> DataFrame:
+    def publish_view(self, name: str, rows: DataFrame) -> None:
+        """Make rows queryable by name in the session.
+
+        This warehouse goes on reading its own view even if another one later takes over the name.
+        """
+        rows.createOrReplaceTempView(name)
+        self._views[name] = self.spark.table(name)
+
+    def publish_table(self, name: str) -> DataFrame:
         """Enter a stored table in the catalog under its name, in place of an earlier such entry."""
         catalog = self.spark.catalog
         catalog.dropTempView(name)
