@@ -54,6 +54,11 @@ def test_an_unreadable_field_costs_only_itself(spark, tables):
     assert values(loaded) == [(1, 1, 1, 5, 8, None, 2, None, None, "Łive\n", "2", "x")]
 
 
+def test_a_very_long_body_is_read_whole(spark, tables):
+    body = json.dumps({"note": "x" * 21_000_000, "teams": [{"id": 1}]})
+    assert values(ingestion.ingest_teams(spark, tables(team_payloads=[payload(1, body)])), "team_id") == [(1,)]
+
+
 def test_saved_response_files_can_stand_in_for_the_payload_table(spark, tmp_path):
     (tmp_path / "teams").mkdir()
     for age, (competition, team_ids) in enumerate([(7, []), (7, [1, 2]), (7, [3]), (8, [4])]):

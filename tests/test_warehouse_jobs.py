@@ -21,9 +21,10 @@ def stop(*_):
     raise Stop
 
 
-def test_a_second_publication_replaces_the_first(spark, odd_dir, tables):
-    base_models.publish_base_models(spark, odd_dir)
-    base_models.publish_base_models(spark, tables(raw_matches=four_team_season(), raw_teams=[team(1)]))
+def test_a_second_publication_replaces_the_first(spark, odd_dir, tables, warehouse_dir):
+    base_models.publish_base_models(spark, odd_dir, warehouse_dir)
+    assert spark.table("team_goal_averages").count() > 4
+    base_models.publish_base_models(spark, tables(raw_matches=four_team_season(), raw_teams=[team(1)]), warehouse_dir)
     leader = spark.sql(
         """SELECT name, avg_home_goals_scored
            FROM league_standings JOIN team_goal_averages USING (season_id, team_id) JOIN stage_teams USING (team_id)"""

@@ -22,7 +22,8 @@ from touchline.operators.skew import attach
 from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import SEASON_TEAM
 from touchline.operators.tables import points_range
-from touchline.sources.scratch import materialize, spread
+from touchline.sources.partitions import spread
+from touchline.sources.scratch import materialize
 
 _SEARCH_STEPS = 200_000
 

@@ -13,7 +13,8 @@ from touchline.functions.expressions import exprs
 from touchline.functions.numbers import thousandths
 from touchline.operators.skew import sharing_keys, with_position
 from touchline.operators.standings import SEASON_TEAM
-from touchline.sources.scratch import materialize, spread
+from touchline.sources.partitions import spread
+from touchline.sources.scratch import materialize
 
 LEAST_LISTED_PROBABILITY = 1e-6
 

@@ -18,7 +18,7 @@ from touchline.functions.scores import match_points
 from touchline.operators.skew import attach
 from touchline.operators.staging import per_side
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, table_leaders
-from touchline.sources.scratch import spread
+from touchline.sources.partitions import spread
 
 SCENARIO = ("season_id", "scenario_id")
 

@@ -29,7 +29,8 @@ from touchline.functions.expressions import exprs, listed
 from touchline.operators.predictions import FIXTURE_RATE_COLUMNS
 from touchline.operators.skew import attach, first_rows
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, with_table_position
-from touchline.sources.scratch import materialize, materialize_measured, task_slots
+from touchline.sources.partitions import task_slots
+from touchline.sources.scratch import materialize, materialize_measured
 
 SCENARIOS = 10_000
 SEED = 42

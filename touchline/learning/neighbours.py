@@ -20,7 +20,8 @@ from touchline.functions.expressions import exprs
 from touchline.learning.styles import PROFILE, squared_distances
 from touchline.operators.skew import attach, top_rows
 from touchline.operators.standings import SEASON_TEAM
-from touchline.sources.scratch import materialize, materialize_measured, spread
+from touchline.sources.partitions import spread
+from touchline.sources.scratch import materialize, materialize_measured
 
 NEIGHBOURS = 5
 

@@ -12,7 +12,7 @@ from touchline.functions.dates import utc_date
 from touchline.functions.expressions import exprs
 from touchline.operators.staging import finished_matches, match_sides
 from touchline.operators.standings import SEASON_TEAM
-from touchline.sources.scratch import spread
+from touchline.sources.partitions import spread
 
 # 2**15 registers take 32 KB and give a standard error of about 0.6%.
 SKETCH_BITS = 15

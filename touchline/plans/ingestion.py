@@ -13,7 +13,8 @@ from touchline.operators.skew import sharing_keys
 from touchline.operators.team_history import team_observations, team_versions
 from touchline.plans import steps
 from touchline.sources import detection
-from touchline.sources.payloads import MATCHES, SUCCEEDED, TEAMS, Feed, body_texts, read_payloads, spread_bodies
+from touchline.sources.payloads import MATCHES, SUCCEEDED, TEAMS, Feed, body_texts, read_payloads
+from touchline.sources.partitions import widen
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
@@ -125,7 +126,7 @@ def _in_landing_order(spark: SparkSession, data_dir: str, feed: Feed, count: int
     payloads = read_table(spark, data_dir, feed.payload_table)
     cuts = payloads.approxQuantile("payload_id", [number / count for number in range(1, count)], 0.01)
     load = " + ".join(["0", *(f"int(payload_id > {cut!r}D)" for cut in cuts)])
-    return (spread_bodies(payloads.where(f"{load} = {number}")) for number in range(count))
+    return (widen(payloads.where(f"{load} = {number}"), "payload_id") for number in range(count))
 
 
 def accumulate_match_history(

@@ -14,45 +14,56 @@ RUN_DATE = RUN_TIME.date()
 
 
 def staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw match, flattened."""
     return staging.stage_matches(read_table(spark, data_dir, "raw_matches"))
 
 
 def staged_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw team, flattened."""
     return staging.stage_teams(read_table(spark, data_dir, "raw_teams"))
 
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of every raw match."""
     return staging.team_match_rows(staged_matches(spark, data_dir))
 
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's unranked standing in each season."""
     return standings.season_totals(team_matches(spark, data_dir))
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of every open fixture, with their averages."""
     rows = team_matches(spark, data_dir)
     return predictions.match_features(rows, standings.team_goal_averages(rows))
 
 
 def predicted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match model's goal rates, one row per fixture."""
     return predictions.fixture_goal_rates(team_matches(spark, data_dir))
 
 
 def supplied_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside model's goal rates, one row per fixture."""
     return predictions.pair_rates(read_table(spark, data_dir, "goal_rates"), "goal_rate")
 
 
 def valid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sound, latest row per match, of any status."""
     return validation.validated_matches(read_table(spark, data_dir, "raw_matches"))
 
 
 def results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid matches that are finished."""
     return validation.validated_results(read_table(spark, data_dir, "raw_matches"))
 
 
 def league_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of leagues, without friendlies."""
     return results(spark, data_dir).where(validation.IS_LEAGUE)
 
 
 def backtested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that have history, each with its replayed prediction."""
     return backtest.backtest_predictions(results(spark, data_dir))

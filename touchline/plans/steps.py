@@ -13,7 +13,8 @@ from touchline.operators import loads, marts, predictions, staging, standings
 from touchline.quality.checks import Relations, Suite, find_violations, outcomes
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.payloads import Feed, land_payloads, read_landed_payloads
-from touchline.sources.scratch import materialize
+from touchline.sources.partitions import widen
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
@@ -30,11 +31,12 @@ def load_raw(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame
     land_payloads(payloads, landing)
     table = raw_table(warehouse, feed)
     latest = loads.latest_load(read_landed_payloads(warehouse.spark, landing), feed)
-    fresh = materialize(loads.newer_than_loaded(latest, table.read()))
-    if fresh.isEmpty():
-        log.info("No new usable payload; %s stays as it was", feed.raw_table)
-    else:
+    if table.is_started():
+        latest = loads.newer_than_loaded(latest, table.read())
+    fresh, size = materialize_measured(latest, "count(*) AS rows")
+    if size["rows"]:
         table.replace(fresh)
+    log.info("%d rows loaded into %s", size["rows"], feed.raw_table)
     return table.read()
 
 
@@ -120,7 +122,7 @@ def store_dimensions(warehouse: Warehouse, run_date: date) -> None:
 
 def store_match_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
-    team_matches = warehouse.read("team_match_rows")
+    team_matches = staging.team_match_rows(widen(warehouse.read("stage_matches"), "match_id"))
     fact = marts.fct_matches(team_matches, warehouse.read("dim_team"), warehouse.read("predict_matches"))
     return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key"]))
 

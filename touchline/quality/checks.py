@@ -22,6 +22,7 @@ class RowCheck:
     broken: str
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+        """What breaks the rule in ``rows``."""
         return rows.where(self.broken)
 
 
@@ -35,6 +36,7 @@ class GroupCheck:
     broken: str
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+        """What breaks the rule in ``rows``."""
         return rows.where(self.among).groupBy(*self.columns).agg(*exprs("count(*) AS row_count")).where(self.broken)
 
 
@@ -48,6 +50,7 @@ class ParentCheck:
     key: str
 
     def violations(self, rows: DataFrame, relations: Relations) -> DataFrame:
+        """What breaks the rule in ``rows``."""
         keys = relations[self.parent].selectExpr(f"{self.key} AS {self.column}").distinct()
         return attach(rows.where(f"{self.column} IS NOT NULL"), keys, [self.column], "anti")
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import exprs, literal_table
 from touchline.operators.skew import SplitWindow, attach, row_number, split_by_size
 from touchline.ratings.pools import both_ways, connected_components
-from touchline.sources.scratch import spread, stage, stage_measured
+from touchline.sources.partitions import spread
+from touchline.sources.scratch import stage, stage_measured
 from touchline.sources.warehouse import clustered
 
 INITIAL_RATING = 1500.0

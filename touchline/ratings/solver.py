@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed
 from touchline.operators.skew import attach
-from touchline.sources.scratch import materialize, materialize_measured, measured, stage, task_slots
+from touchline.sources.partitions import task_slots
+from touchline.sources.scratch import materialize, materialize_measured, measured, stage
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,8 @@ from touchline.functions.expressions import exprs
 from touchline.operators.skew import attach, split_by_size
 from touchline.operators.staging import per_side
 from touchline.ratings.solver import Equations, solve
-from touchline.sources.scratch import materialize, spread
+from touchline.sources.partitions import spread
+from touchline.sources.scratch import materialize
 
 PRIOR_GOALS = 5
 TOLERANCE = 0.0002

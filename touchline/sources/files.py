@@ -27,6 +27,7 @@ class Folder:
         return system.makeQualified(path).toString()
 
     def exists(self) -> bool:
+        """Whether there is anything at this path."""
         system, path = self._handle()
         return system.exists(path)
 
@@ -35,6 +36,7 @@ class Folder:
         (self / _COMPLETE).create()
 
     def is_complete(self) -> bool:
+        """Whether the folder has been marked as whole."""
         return (self / _COMPLETE).exists()
 
     def names(self) -> list[str]:
@@ -45,6 +47,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
     def create(self) -> Folder:
+        """Make sure that the folder and its parents exist."""
         system, path = self._handle()
         if not system.mkdirs(path):
             raise OSError(f"Cannot create {self.path}")
@@ -60,6 +63,7 @@ class Folder:
         return self
 
     def move_to(self, target: Folder) -> None:
+        """Give the folder a new path, which must be free."""
         system, path = self._handle()
         if not system.rename(path, target._handle()[1]):
             raise OSError(f"Cannot move {self.path} to {target.path}")

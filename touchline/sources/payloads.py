@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.sources.files import Folder
-from touchline.sources.scratch import task_slots
+from touchline.sources.partitions import widen
 from touchline.sources.tables import MATCH_SCHEMA, PAYLOAD_SCHEMA, TEAM_SCHEMA, read_table
 
 SUCCEEDED = "http_status < 400"
@@ -46,12 +46,6 @@ MATCHES = Feed("matches", "match_payloads", "raw_matches", MATCH_SCHEMA)
 TEAMS = Feed("teams", "team_payloads", "raw_teams", TEAM_SCHEMA)
 
 
-def spread_bodies(payloads: DataFrame) -> DataFrame:
-    """Share out the payloads of a small table, whose few compressed splits hide a lot of parsing."""
-    slots = task_slots(payloads.sparkSession)
-    return payloads.repartition(slots, "payload_id") if payloads.rdd.getNumPartitions() <= slots else payloads
-
-
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Saved response bodies, one to a file, as payloads that were fetched when their file was written."""
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
@@ -68,7 +62,7 @@ def read_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     saved = Folder(spark, data_dir) / feed.name
     if saved.exists():
         return read_response_files(spark, saved.path)
-    return spread_bodies(read_table(spark, data_dir, feed.payload_table))
+    return widen(read_table(spark, data_dir, feed.payload_table), "payload_id")
 
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
@@ -77,8 +71,8 @@ def land_payloads(payloads: DataFrame, folder: str) -> None:
 
 
 def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back what :func:`land_payloads` wrote."""
-    return spark.read.schema(PAYLOAD_SCHEMA).json(folder)
+    """Read back what :func:`land_payloads` wrote, however long the bodies are."""
+    return spark.read.schema(PAYLOAD_SCHEMA).options(mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
 
 
 def _body_array(feed: Feed, element_type: str) -> Column:

@@ -70,14 +70,3 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> Measured:
 def stage_measured(rows: DataFrame, *aggregates: str) -> Measured:
     """:func:`stage`, with named aggregates."""
     return measured(stage, rows, *aggregates)
-
-
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the application can run at once."""
-    return spark.sparkContext.defaultParallelism
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition few rows that stand for much work, so that Spark does not merge them by their size."""
-    spark = rows.sparkSession
-    return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)

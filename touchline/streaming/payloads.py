@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import exprs
 from touchline.functions.scores import IS_FINISHED
 from touchline.operators.loads import inspect_payloads
-from touchline.sources.payloads import MATCHES, PAYLOAD_COLUMNS, element_rows, spread_bodies
+from touchline.sources.payloads import MATCHES, PAYLOAD_COLUMNS, element_rows
+from touchline.sources.partitions import widen
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming.flow import Flow, on_changes
 
@@ -21,7 +22,7 @@ def log_matches(payloads: DataFrame, warehouse: Warehouse) -> Flow:
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        parsed = inspect_payloads(spread_bodies(batch), MATCHES)
+        parsed = inspect_payloads(widen(batch, "payload_id"), MATCHES)
         inspected = parsed.withColumn("body", F.expr("IF(defect IS NULL, NULL, body)")).persist()
         unusable = inspected.where("defect IS NOT NULL").drop("elements")
         try:
