@@ -30,7 +30,7 @@ def relations(spark):
         (checks.rows_per_value("pairs", "id", 2), [(None, 3), (-3, 1), (2, 1)]),
         (checks.accepted_values("kind", ["a", "c"]), [("A", 1), ("b", 2)]),
         (checks.accepted_values("id", [1], among="kind IS NOT NULL"), [(2, 1)]),
-        (checks.relationship("id", "parent", "key"), [(-3, None), (2, "A")]),
+        (checks.relationship("id", "parent", "key"), [(-3, 1), (2, 1)]),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -56,13 +56,19 @@ def test_table_arithmetic(spark):
 
 def test_a_suite_runs_to_its_end_and_keeps_the_violations(spark, relations, warehouse_dir):
     suite = {
-        "child": [checks.not_null("id"), checks.not_null("kind"), checks.unique("kind")],
+        "child": [
+            checks.not_null("id"),
+            checks.not_null("kind"),
+            checks.unique("kind"),
+            checks.relationship("id", "parent", "key + 1"),
+        ],
         "parent": [checks.unique("key")],
     }
     warehouse = Warehouse(spark, warehouse_dir)
     assert values(steps.run_data_tests(warehouse, "example", suite, relations)) == [
         ("child", "not_null:id", 3, False),
         ("child", "not_null:kind", 1, False),
+        ("child", "relationship:id", 3, False),
         ("child", "unique:kind", 2, False),
         ("parent", "unique:key", 0, True),
     ]

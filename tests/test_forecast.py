@@ -12,13 +12,14 @@ from tests.builders import four_team_season, frame, match, rates
 from tests.support import assert_same_rows, keyed, records, run_sql, values
 from touchline.forecast import points, scenarios
 from touchline.forecast.draws import ScoreSampler
-from touchline.forecast.elimination import elimination_proofs
+from touchline.forecast.elimination import elimination_proofs, proving_results
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
 from touchline.functions.expressions import literal_table
 from touchline.operators.validation import validated_matches
 from touchline.plans import backtests, forecasts
 from touchline.plans.sql import statement
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 SCENARIOS, SEED = 120, 5
@@ -271,7 +272,8 @@ def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark,
     ]
     rows.append(match(-1, 0, 1, season=0, status="CANCELLED"))
     matches = validated_matches(frame(spark, "raw_matches", rows))
-    found = keyed(elimination_proofs(matches), "season_id", "team_id")
+    verdicts = materialize(elimination_proofs(matches))
+    found = keyed(verdicts, "season_id", "team_id")
     assert {row["verdict"] for row in found.values()} == {"possible", "out_of_reach", "squeezed_out"}
     assert any(row["rival_wins"] not in (None, "[]") for row in found.values())
 
@@ -289,5 +291,10 @@ def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark,
                 table = final_points(games, beaten | named | {m: team for m, teams in left.items() if team in teams})
                 assert table[team] == max(table.values())
 
+    season, team = max(found, key=lambda key: len(found[key]["rival_wins"] or ""))
+    winners = dict(values(proving_results(matches, verdicts, season, team)))
+    table = final_points(tight_seasons[season], winners)
+    assert len(winners) == 6 and table[team] == max(table.values())
+
     unsearched = keyed(elimination_proofs(matches, matches_per_task=0), "season_id", "team_id")
     assert all(row["verdict"] in ("undecided", found[key]["verdict"]) for key, row in unsearched.items())

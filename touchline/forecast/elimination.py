@@ -2,7 +2,8 @@
 
 A team can come first if some results leave nobody with more points. Its best case is always of one
 form: it wins its own matches, the teams that can still reach the leader lose to those that cannot,
-and the other matches are drawn, except for some *rival wins*. Those wins are therefore a proof.
+and the other matches are drawn, except for some *rival wins*. Those wins are therefore a proof,
+which :func:`proving_results` spells out match by match.
 
 With three points for a win the question is NP-complete (Bernholt et al., 1999). Sums settle nearly
 every team; the rest are searched for exactly, and are left undecided if the search grows too long.
@@ -66,6 +67,21 @@ def elimination_proofs(matches: DataFrame, matches_per_task: int = 5_000) -> Dat
     )
 
 
+def proving_results(matches: DataFrame, verdicts: DataFrame, season_id: int, team_id: int) -> DataFrame:
+    """One team's proof in full: each remaining ``match_id`` of its season with its ``winner_id``, null for a draw."""
+    in_season = f"season_id = {season_id}L"
+    teams = verdicts.where(in_season)
+    rival_wins = teams.where(f"team_id = {team_id}L").selectExpr(
+        "inline(from_json(rival_wins, 'ARRAY<STRUCT<match_id: BIGINT, winner_id: BIGINT>>'))"
+    )
+    sides = match_sides(open_fixtures(matches.where(f"{in_season} AND status <> 'CANCELLED'")))
+    winner = f"""coalesce(max(team_id) FILTER (WHERE team_id = {team_id}L),
+                          max(team_id) FILTER (WHERE verdict = 'out_of_reach'),
+                          max(winner_id)) AS winner_id"""
+    judged = attach(sides, teams, SEASON_TEAM).join(rival_wins, "match_id", "left")
+    return judged.groupBy("match_id").agg(*exprs(winner))
+
+
 def _contested_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
     """Both sides of the remaining matches between two contenders, each with its team's points."""
     remaining = open_fixtures(sides).select(*SEASON_TEAM, "opponent_team_id", "match_id")

@@ -77,10 +77,11 @@ def match_sides(matches: DataFrame) -> DataFrame:
     return sides.withColumn("points", match_points("goals_scored", "goals_against", IS_FINISHED))
 
 
-def team_match_rows(matches: DataFrame) -> DataFrame:
-    """The keyed team-relative rows of staged matches, from which the standings and facts are made."""
+def team_match_rows(matches: DataFrame, *extra: str) -> DataFrame:
+    """The keyed team-relative rows of staged matches, followed by any ``extra`` expressions."""
     sides = match_sides(matches).withColumnRenamed("match_id", "fixture_id")
-    return sides.withColumn("match_team_key", surrogate_key("team_id", "fixture_id")).select(*TEAM_MATCH_COLUMNS)
+    keyed = sides.withColumn("match_team_key", surrogate_key("team_id", "fixture_id"))
+    return keyed.selectExpr(*TEAM_MATCH_COLUMNS, *extra)
 
 
 def finished_matches(rows: DataFrame) -> DataFrame:

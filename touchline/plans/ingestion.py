@@ -126,7 +126,7 @@ def _in_landing_order(spark: SparkSession, data_dir: str, feed: Feed, count: int
     payloads = read_table(spark, data_dir, feed.payload_table)
     cuts = payloads.approxQuantile("payload_id", [number / count for number in range(1, count)], 0.01)
     load = " + ".join(["0", *(f"int(payload_id > {cut!r}D)" for cut in cuts)])
-    return (widen(payloads.where(f"{load} = {number}"), "payload_id") for number in range(count))
+    return (widen(payloads.where(f"{load} = {number}")) for number in range(count))
 
 
 def accumulate_match_history(

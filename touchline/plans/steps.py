@@ -122,8 +122,8 @@ def store_dimensions(warehouse: Warehouse, run_date: date) -> None:
 
 def store_match_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
-    team_matches = staging.team_match_rows(widen(warehouse.read("stage_matches"), "match_id"))
-    fact = marts.fct_matches(team_matches, warehouse.read("dim_team"), warehouse.read("predict_matches"))
+    matches = widen(warehouse.read("stage_matches"))
+    fact = marts.fct_matches(matches, warehouse.read("dim_team"), warehouse.read("predict_matches"))
     return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key"]))
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed, literal_table
-from touchline.operators.skew import attach
 
 Relations = Mapping[str, DataFrame]
 
@@ -22,7 +22,7 @@ class RowCheck:
     broken: str
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        """What breaks the rule in ``rows``."""
+        """The rows that break the rule."""
         return rows.where(self.broken)
 
 
@@ -30,29 +30,37 @@ class RowCheck:
 class GroupCheck:
     """A rule on how often a value, or a combination of values, may occur among some rows."""
 
+    failures_per_violation: ClassVar[str] = "1L"
+
     name: str
     columns: Sequence[str]
     among: str
     broken: str
 
     def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        """What breaks the rule in ``rows``."""
-        return rows.where(self.among).groupBy(*self.columns).agg(*exprs("count(*) AS row_count")).where(self.broken)
+        """The values that break the rule, with their ``row_count``. Each fails once."""
+        return _row_counts(rows.where(self.among), *self.columns).where(self.broken)
 
 
 @dataclass(frozen=True)
 class ParentCheck:
     """The rule that every non-null value of a column is a key of another relation."""
 
+    failures_per_violation: ClassVar[str] = "row_count"
+
     name: str
     column: str
     parent: str
     key: str
 
     def violations(self, rows: DataFrame, relations: Relations) -> DataFrame:
-        """What breaks the rule in ``rows``."""
-        keys = relations[self.parent].selectExpr(f"{self.key} AS {self.column}").distinct()
-        return attach(rows.where(f"{self.column} IS NOT NULL"), keys, [self.column], "anti")
+        """The values without a parent, with their ``row_count``. Each of their rows fails."""
+        keys = relations[self.parent].selectExpr(f"{self.key} AS {self.column}")
+        return _row_counts(rows.dropna(subset=self.column), self.column).join(keys, self.column, "anti")
+
+
+def _row_counts(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(*exprs("count(*) AS row_count"))
 
 
 Check = RowCheck | GroupCheck | ParentCheck
@@ -91,12 +99,12 @@ def accepted_values(column: str, values: Sequence[str | int], among: str = "true
 
 
 def relationship(column: str, parent: str, key: str) -> ParentCheck:
-    """Finds the rows whose value the parent relation lacks."""
+    """Finds the values that the parent relation lacks."""
     return ParentCheck(f"relationship:{column}", column, parent, key)
 
 
 def find_violations(suite: Suite, relations: Relations) -> DataFrame:
-    """Every violation of a suite, as ``relation``, ``test_name`` and the row or value in JSON.
+    """Every violation of a suite, as ``relation``, ``test_name``, ``failures`` and the row or value in JSON.
 
     All the row checks of a relation share one scan.
     """
@@ -107,16 +115,19 @@ def find_violations(suite: Suite, relations: Relations) -> DataFrame:
         if row_checks:
             offenders = rows.where(" OR ".join(f"({check.broken})" for check in row_checks))
             names = listed(f"IF({check.broken}, '{check.name}', NULL)" for check in row_checks)
-            found.append(_describe(offenders, relation, f"explode(array_compact(array({names})))"))
+            found.append(_describe(offenders, relation, f"explode(array_compact(array({names})))", "1L"))
         for check in checks:
             if not isinstance(check, RowCheck):
-                found.append(_describe(check.violations(rows, relations), relation, f"'{check.name}'"))
+                violations = check.violations(rows, relations)
+                found.append(_describe(violations, relation, f"'{check.name}'", check.failures_per_violation))
     return reduce(DataFrame.union, found)
 
 
-def _describe(violations: DataFrame, relation: str, test_name: str) -> DataFrame:
+def _describe(violations: DataFrame, relation: str, test_name: str, failures: str) -> DataFrame:
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false', 'timeZone', 'UTC'))"
-    return violations.selectExpr(f"'{relation}' AS relation", f"{test_name} AS test_name", f"{as_json} AS violation")
+    return violations.selectExpr(
+        f"'{relation}' AS relation", f"{test_name} AS test_name", f"{failures} AS failures", f"{as_json} AS violation"
+    )
 
 
 def outcomes(suite: Suite, violations: DataFrame) -> DataFrame:
@@ -124,7 +135,7 @@ def outcomes(suite: Suite, violations: DataFrame) -> DataFrame:
     tests = [(relation, check.name, 0) for relation, checks in suite.items() for check in checks]
     return (
         literal_table(violations.sparkSession, tests, "relation STRING, test_name STRING, failures BIGINT")
-        .union(violations.selectExpr("relation", "test_name", "1L"))
+        .union(violations.select("relation", "test_name", "failures"))
         .groupBy("relation", "test_name")
         .agg(*exprs("sum(failures) AS failures"))
         .selectExpr("*", "failures = 0 AS passed")

@@ -14,8 +14,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
-def widen(scan: DataFrame, key: str) -> DataFrame:
+def widen(scan: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to occupy the cluster. Any larger one is left as it is."""
     slots = task_slots(scan.sparkSession)
     is_narrow = len(scan.inputFiles()) <= slots and scan.rdd.getNumPartitions() <= slots
-    return scan.repartition(slots, key) if is_narrow else scan
+    return scan.repartition(slots) if is_narrow else scan

@@ -62,7 +62,7 @@ def read_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     saved = Folder(spark, data_dir) / feed.name
     if saved.exists():
         return read_response_files(spark, saved.path)
-    return widen(read_table(spark, data_dir, feed.payload_table), "payload_id")
+    return widen(read_table(spark, data_dir, feed.payload_table))
 
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:

@@ -22,7 +22,7 @@ def log_matches(payloads: DataFrame, warehouse: Warehouse) -> Flow:
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        parsed = inspect_payloads(widen(batch, "payload_id"), MATCHES)
+        parsed = inspect_payloads(widen(batch), MATCHES)
         inspected = parsed.withColumn("body", F.expr("IF(defect IS NULL, NULL, body)")).persist()
         unusable = inspected.where("defect IS NOT NULL").drop("elements")
         try:
