@@ -1,6 +1,7 @@
 """The hot-key building blocks give what plain windows and joins give, and really do spread the work."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -94,6 +95,23 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, configure):
     assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_identical_rows(spark, configure, how):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    rows = spark.range(0, 3_000, numPartitions=16).selectExpr("decode(id % 3, 0, -7, 1, NULL, id) AS key")
+    lookup = spark.range(-7, 2_000).selectExpr("id AS key", "explode(array('a', 'b')) AS copy")
+    joined = skew.salted_join(rows, lookup, ["key"], skew.hot_ids(rows, "key")["key"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    per_task = Counter(values(joined.selectExpr("spark_partition_id()")))
+    assert max(per_task.values()) < 0.25 * per_task.total()
+
+
 def test_standings_read_only_what_they_need_and_only_once(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(base_models.league_standings(spark, small_dir))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed
+from touchline.sources.partitions import shuffle_width
 from touchline.sources.scratch import materialize_measured
 
 MATCH_BLOCK = timedelta(weeks=4)
@@ -36,6 +37,25 @@ def sharing_keys(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     return attach(rows, other.select(*keys).distinct(), keys, "semi")
 
 
+def hot_ids(rows: DataFrame, *columns: str) -> dict[str, list[int]]:
+    """Per column, at most 100 ids, among them all that hold over 1% of the rows. Takes one pass."""
+    frequent = rows.freqItems(list(columns), support=0.01).first()
+    return {column: sorted(set(ids) - {None}) for column, ids in zip(columns, frequent, strict=True)}
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
+    """An ordinary join, in which the rows whose first key is ``hot`` or null stay spread out.
+
+    Only the lookup rows of those ids are copied. Unlike adaptive execution, which goes by compressed
+    size, this also sees through a mass of identical rows.
+    """
+    salts = shuffle_width(rows.sparkSession)
+    is_hot = f"{keys[0]} IN ({listed(f'{value}L' for value in hot)})" if hot else "false"
+    salted = rows.selectExpr("*", f"IF({is_hot} OR {keys[0]} IS NULL, spark_partition_id() % {salts}, 0) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys proven to have at most ``limit`` rows, and those of the others, if any."""
     rows, total = materialize_measured(rows, "count(*) AS rows")

@@ -88,14 +88,13 @@ def quarantined_rows(raw_matches: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every raw row that does not become an accepted match, whole, with its ``reason``.
 
     Rows that are identical and share a reason are stored once, with their number in ``row_count``.
+    Of the raw columns, only ``id`` and ``lastupdated`` are needed.
     """
     whole_row = f"struct({listed(raw_matches.columns)})"
     troubled = verdicts.where("row_count > 1 OR verdict <> 'accepted'")
+    folded = raw_matches.groupBy(*raw_matches.columns).agg(*exprs("count(*) AS copies"))
     variants = materialize(
-        attach(raw_matches, troubled.selectExpr("match_id AS id", "verdict", "newest_at"), ["id"], "inner")
-        .groupBy(*raw_matches.columns, "verdict", "newest_at")
-        .agg(*exprs("count(*) AS copies"))
-        .selectExpr(
+        attach(folded, troubled.selectExpr("match_id AS id", "verdict", "newest_at"), ["id"], "inner").selectExpr(
             "*",
             """CASE WHEN id IS NULL THEN 'null_id'
                     WHEN NOT (lastupdated <=> newest_at) THEN 'superseded'

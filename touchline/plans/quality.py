@@ -112,5 +112,5 @@ def match_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per competition and reason, the raw match rows that validation accepts or sets aside."""
     raw_matches = read_table(spark, data_dir, "raw_matches")
     verdicts = materialize(validation.judge_matches(raw_matches))
-    quarantined = validation.quarantined_rows(raw_matches, verdicts)
+    quarantined = validation.quarantined_rows(raw_matches.select("id", "lastupdated", "competition"), verdicts)
     return validation.quarantine_report(validation.accepted_matches(verdicts), quarantined)

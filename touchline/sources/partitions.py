@@ -8,10 +8,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle should have at least, before small ones are merged."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows by key in a way that Spark does not merge again because of their small size."""
-    spark = rows.sparkSession
-    return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def widen(scan: DataFrame) -> DataFrame:
