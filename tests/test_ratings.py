@@ -124,6 +124,17 @@ def test_strengths_equal_a_long_plain_iteration(results, sides, matches_per_task
         assert [row["defence"] for row in fitted] == pytest.approx(defence, rel=0.001)
 
 
+def test_strengths_converge_when_two_teams_play_most_of_the_matches(spark):
+    results = spark.range(50_000).selectExpr(
+        "1L AS season_id",
+        "IF(id < 60, id % 6, 0) AS home_team_id",
+        "IF(id < 60, (id + 1 + id DIV 12) % 6, 1) AS away_team_id",
+        "id % 5 AS home_team_score",
+        "id % 3 AS away_team_score",
+    )
+    assert values(strengths.attack_defence_strengths(results), "converged") == [(True,)] * 6
+
+
 def test_strengths_are_one_in_a_season_without_goals(spark):
     fitted = strengths.attack_defence_strengths(results_of(spark, [match(1, 1, 2, (0, 0))]))
     assert values(fitted, "attack", "defence") == [(1, 1), (1, 1)]

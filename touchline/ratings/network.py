@@ -36,6 +36,7 @@ def colley_ratings(results: DataFrame, tolerance: float = 0.0009, **limits: int)
         update="(1 + (wins - losses) / 2 + inflow) / (2 + matches_played)",
         error="abs(change) * (2 + matches_played) / 2",
         tolerance=tolerance,
+        importance="2 + matches_played",
     )
     solution = solve(teams, meetings.selectExpr("source", "target", "meetings AS weight"), equations, **limits)
     ratings = solution.nodes.selectExpr("node AS team_id", "matches_played", "wins", "losses", "value AS rating")
@@ -61,6 +62,7 @@ def prestige(results: DataFrame, tolerance: float = 0.0009, **limits: int) -> So
         update=f"1 + {DAMPING}D * inflow",
         error="2 * abs(change)",
         tolerance=tolerance,
+        importance="1 / (in_weight + out_weight)",
     )
     solution = solve(teams, meetings.where("weight > 0"), equations, **limits)
     total = solution.nodes.selectExpr("coalesce(sum(value), 1D)").first()[0]

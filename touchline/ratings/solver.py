@@ -1,8 +1,9 @@
 """Solving one equation per node of a graph that is too large for any one machine.
 
 Each step joins the current values to the links, sums what flows into every node and writes the new
-values to shared storage. Anderson mixing (Anderson, 1965) then blends the last few steps, which
-needs only a handful of dot products and cuts the number of steps severalfold.
+values to shared storage. The last few steps are then blended so that their changes cancel best, and
+the blend is what is remembered (Ziółkowski et al., 2008). This takes only a handful of dot products,
+and converges like conjugate gradients while also serving equations that are not symmetric or linear.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from touchline.sources.scratch import materialize, materialize_measured, measure
 log = logging.getLogger(__name__)
 
 _MEMORY = 12
+_WORKING_COLUMNS = ("value", "error", "updates", "changes")
 _LEAST_LINKS_PER_TASK = 100_000
 
 # Checkpoints are quicker, but every so often a written table must reset the plan's size estimate.
@@ -35,13 +37,15 @@ class Equations:
 
     ``inflow`` sums, over the node's incoming links, the link's weight times what its source has
     ``sent``. ``error`` bounds the distance to the solution; it may also use ``change``, the
-    difference between ``update`` and ``value``.
+    difference between ``update`` and ``value``. ``importance`` weighs a node when steps are blended,
+    and is best chosen so that two nodes' influences on each other, times their importance, are equal.
     """
 
     start: str
     update: str
     error: str
     tolerance: float
+    importance: str
     sent: str = "value"
 
 
@@ -83,11 +87,11 @@ def solve(
     links = _salted(links, state).repartition(tasks, *layout).persist()
 
     largest_error = "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error"
-    products = listed(f"sum(changes[0] * get(changes, {age}))" for age in range(_MEMORY))
+    products = listed(f"sum(({equations.importance}) * changes[0] * get(changes, {age}))" for age in range(_MEMORY))
     weights, gram = np.ones(1), np.zeros((0, 0))
     try:
         for step in range(1, max_steps + 1):
-            stepped = _step(state, links, equations, weights, strategy)
+            stepped = _step(_blended(state, weights, len(gram)), links, equations, strategy)
             store = materialize if step % _STEPS_PER_TABLE else stage
             state, measures = measured(store, stepped, largest_error, f"array({products}) AS products")
             error = measures["error"]
@@ -109,11 +113,23 @@ def _salted(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return dealt.union(nodes.selectExpr("node", "0", "node", "0"))
 
 
-def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.ndarray, strategy: str) -> DataFrame:
-    """Evaluate the equations at the weighted blend of the remembered updates, newest first."""
-    constants = [name for name in state.columns if name not in ("value", "error", "updates", "changes")]
-    blend = f"zip_with(updates, array({listed(f'{weight!r}D' for weight in weights.tolist())}), (u, w) -> u * w)"
-    current = state.selectExpr(*constants, "updates", "changes", f"reduce({blend}, 0D, (a, b) -> a + b) AS value")
+def _blended(state: DataFrame, weights: np.ndarray, remembered: int) -> DataFrame:
+    """Set ``value`` to the blend of the updates, newest first, and let that blend replace the newest step."""
+    factors = f"array({listed(f'{weight!r}D' for weight in weights.tolist())})"
+
+    def blend(history: str) -> str:
+        return f"reduce(zip_with({history}, {factors}, (x, w) -> coalesce(x * w, 0D)), 0D, (a, b) -> a + b)"
+
+    def with_blend(history: str) -> str:
+        return f"slice(array({blend(history)}) || slice({history}, 2, {_MEMORY}), 1, {remembered}) AS {history}"
+
+    constants = [name for name in state.columns if name not in _WORKING_COLUMNS]
+    return state.selectExpr(*constants, f"{blend('updates')} AS value", with_blend("updates"), with_blend("changes"))
+
+
+def _step(current: DataFrame, links: DataFrame, equations: Equations, strategy: str) -> DataFrame:
+    """Evaluate the equations at the current values, and remember the outcome as the newest step."""
+    constants = [name for name in current.columns if name not in _WORKING_COLUMNS]
     each_salt = "explode(sequence(0L, salts - 1)) AS salt"
     outbox = current.selectExpr("node AS source", each_salt, f"{equations.sent} AS sent")
     return (
@@ -126,17 +142,24 @@ def _step(state: DataFrame, links: DataFrame, equations: Equations, weights: np.
             *constants,
             "value",
             f"{equations.error} AS error",
-            f"slice(array(value + change) || updates, 1, least(size(changes) + 1, {_MEMORY})) AS updates",
+            f"slice(array(value + change) || updates, 1, {_MEMORY}) AS updates",
             f"slice(array(change) || changes, 1, {_MEMORY}) AS changes",
         )
     )
 
 
 def _mix(gram: np.ndarray, products: list[float]) -> tuple[np.ndarray, np.ndarray]:
-    """The weights, summing to 1, under which the remembered changes cancel best, and their Gram matrix."""
-    size = min(len(gram) + 1, _MEMORY)
+    """The weights, summing to 1, under which the remembered changes cancel best.
+
+    Also gives the Gram matrix of the changes as they will be once the blend has replaced the newest.
+    """
+    # A change far larger than the last blend promised shows that the remembered steps mislead.
+    is_misled = len(gram) > 0 and products[0] > 4 * gram[0, 0]
+    size = 1 if is_misled else min(len(gram) + 1, _MEMORY)
     gram = np.pad(gram[: size - 1, : size - 1], (1, 0))
     gram[0] = gram[:, 0] = products[:size]
     scale = 1 / np.sqrt(gram.diagonal())
     weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-10 * np.eye(size), scale)
-    return weights / weights.sum(), gram
+    weights /= weights.sum()
+    blending = np.vstack([weights, np.eye(size)[1:]])
+    return weights, blending @ gram @ blending.T

@@ -7,7 +7,8 @@ adding ``PRIOR_GOALS`` to each side of the balance, which pulls teams with few m
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from touchline.sources.scratch import materialize
 PRIOR_GOALS = 5
 TOLERANCE = 0.0002
 
-_MAX_SWEEPS = 10_000
+_MAX_NEWTON_STEPS = 200
+_MAX_GRADIENT_STEPS = 500
 _RESULT_COLUMNS = ("home_team_id", "away_team_id", "home_team_score", "away_team_score")
 _SCHEMA = "season_id BIGINT, team_id BIGINT, matches_played BIGINT, attack DOUBLE, defence DOUBLE, converged BOOLEAN"
 
@@ -49,34 +51,58 @@ def _fit_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit_season(season_id: pa.Scalar, results: pa.StructArray) -> pa.RecordBatch:
     home, away, home_goals, away_goals = (results.field(name).to_numpy() for name in _RESULT_COLUMNS)
     team_ids, scorer = np.unique(np.concatenate([home, away]), return_inverse=True)
-    conceder = np.roll(scorer, len(home))
-    goals = np.concatenate([home_goals, away_goals])
+    # Each side of a result links an attack with a defence. All attacks are numbered before all defences.
+    ends = np.stack([scorer, len(team_ids) + np.roll(scorer, len(home))])
     usual = np.repeat([home_goals.mean(), away_goals.mean()], len(home))
-    scored, conceded = (np.bincount(side, goals) + PRIOR_GOALS for side in (scorer, conceder))
-
-    attack = defence = np.ones(len(team_ids))
-    for _ in range(_MAX_SWEEPS):
-        # Scaling all attacks against all defences changes no expectation, so sweeps alone would
-        # be slow to settle it. At the solution the two sums are equal.
-        attack = attack * np.sqrt(defence.sum() / attack.sum())
-        defence = conceded / (np.bincount(conceder, usual * attack[scorer]) + PRIOR_GOALS)
-        exposure = np.bincount(scorer, usual * defence[conceder]) + PRIOR_GOALS
-        converged = (abs(scored / attack - exposure) / PRIOR_GOALS).max() <= TOLERANCE
-        attack = scored / exposure
-        if converged:
-            break
+    strengths, converged = _balance(ends, usual, np.concatenate([home_goals, away_goals]))
     return pa.record_batch(
         {
             "season_id": pa.repeat(season_id, len(team_ids)),
             "team_id": team_ids,
             "matches_played": np.bincount(scorer),
-            "attack": attack,
-            "defence": defence,
+            "attack": strengths[: len(team_ids)],
+            "defence": strengths[len(team_ids) :],
             "converged": np.full(len(team_ids), converged),
         }
     )
 
 
+def _balance(ends: np.ndarray, usual: np.ndarray, goals: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Newton's method on the logarithms. Simple alternation would crawl when two teams meet very often."""
+
+    def per_strength(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(ends.ravel(), np.concatenate([amounts, amounts]))
+
+    def curvature(expected: np.ndarray, prior: np.ndarray, move: np.ndarray) -> np.ndarray:
+        return per_strength(expected * move[ends].sum(axis=0)) + prior * move
+
+    wanted = per_strength(goals) + PRIOR_GOALS
+    strengths = np.ones(len(wanted))
+    for _ in range(_MAX_NEWTON_STEPS):
+        expected, prior = usual * strengths[ends].prod(axis=0), PRIOR_GOALS * strengths
+        reached = per_strength(expected) + prior
+        if (abs(wanted - reached) / prior).max() <= TOLERANCE:
+            return strengths, True
+        move = _conjugate_gradients(partial(curvature, expected, prior), reached, wanted - reached)
+        strengths = strengths * np.exp(move / max(1, 2 * abs(move).max()))
+    return strengths, False
+
+
+def _conjugate_gradients(times: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """A rough solution of ``times(x) = target`` for a positive definite matrix with the given diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    size = first_size = residual @ direction
+    for _ in range(_MAX_GRADIENT_STEPS):
+        image = times(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        earlier_size, size = size, residual @ (residual / diagonal)
+        if size <= 1e-4 * first_size:
+            break
+        direction = residual / diagonal + size / earlier_size * direction
+    return solution
+
+
 def _fit_on_cluster(results: DataFrame) -> DataFrame:
     """Solve for the logarithms on a graph that links every attack with the defences it met."""
     means = results.groupBy("season_id").agg(
@@ -103,6 +129,7 @@ def _fit_on_cluster(results: DataFrame) -> DataFrame:
         update=f"ln((goals + {PRIOR_GOALS}) / (inflow + {PRIOR_GOALS}))",
         error=f"abs(change) * (inflow + {PRIOR_GOALS}) / {PRIOR_GOALS}",
         tolerance=TOLERANCE,
+        importance=f"goals + {PRIOR_GOALS}",
     )
     solution = solve(nodes, links, equations)
     return solution.nodes.groupBy("node.season_id", "node.team_id").agg(
