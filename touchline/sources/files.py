@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_complete"
@@ -62,6 +66,16 @@ class Folder:
         system.deleteOnExit(path)
         return self
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[Folder]:
+        """A new folder inside this one, which is removed again when the block ends."""
+        child = (self / f"touchline-{uuid.uuid4().hex}").create_temporary()
+        try:
+            yield child
+        finally:
+            system, path = child._handle()
+            system.delete(path, True)
+
     def move_to(self, target: Folder) -> None:
         """Give the folder a new path, which must be free."""
         system, path = self._handle()
