@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_docs, patchwork, prose, results, strain, tally, words
 from tests.parallel import side_by_side
+from touchline.llm import windows
 from touchline.llm.embedding_dedup import GraphSearch, find_similar_vectors
 from touchline.llm.line_dedup import remove_repeated_lines
 from touchline.llm.minhash import MinHash, find_near_duplicates
@@ -20,6 +21,11 @@ VERY_LONG_DOCS = [(30_001, " ".join(LONG)), (30_002, " ".join(["fresh", *LONG[-5
 ODD_DOCS = odd_docs(prose(70, seed=2), prose(70, seed=3))
 
 
+@pytest.fixture(autouse=True)
+def families_of_both_sizes(monkeypatch):
+    monkeypatch.setattr(windows, "FAMILY_PER_TASK", 5)
+
+
 def same(found, columns, expected):
     assert tally(found, *columns) == tally((dict(zip(columns, row)) for row in expected), *columns)
 

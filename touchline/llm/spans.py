@@ -1,8 +1,8 @@
-"""Spans of texts, each from ``start`` up to but not including ``stop``, and the windows that start in them."""
+"""Spans of texts, each from ``start`` up to but not including ``stop``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import listed
 from touchline.llm.grouping import Batches, map_groups, opens_group
-from touchline.llm.text import Ragged, expand_ranges, gram_hashes, small_batches
+from touchline.llm.text import Ragged
 
 
 def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,36 +55,6 @@ def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return rows, {field.name: flat.field(field.name).to_numpy() for field in flat.type}
 
 
-def hashed_windows(texts: DataFrame, spans: DataFrame, width: int, symbols: Callable[[pa.Array], Ragged]) -> DataFrame:
-    """A row with the ``content`` hash of each window of ``width`` symbols that starts in a ranked span.
-
-    The span's rank becomes the window's ``family``. Windows are compared only within a family, which
-    keeps accidental equality of hashes out of reach at any corpus size.
-    """
-    wanted = texts.select("text_id", "doc_id", "text").join(spans_by_text(spans), "text_id")
-    schema = "content BIGINT, family BIGINT, doc_id BIGINT, text_id BIGINT, start INT"
-    return wanted.mapInArrow(partial(_hash_windows, width, symbols), schema)
-
-
-def _hash_windows(width: int, symbols: Callable[[pa.Array], Ragged], batches: Batches) -> Batches:
-    for batch in small_batches(batches):
-        sequences = symbols(batch["text"])
-        rows, spans = flat_spans(batch["spans"])
-        fitting = np.clip(sequences.lengths()[rows] - width + 1, spans["start"], spans["stop"])
-        starts = expand_ranges(spans["start"], fitting)
-        span = starts.owners()
-        hashes = gram_hashes(sequences.values, width).view(np.int64)
-        yield pa.record_batch(
-            {
-                "content": hashes[sequences.offsets[rows[span]] + starts.values],
-                "family": spans["rank"][span],
-                "doc_id": batch["doc_id"].take(rows[span]),
-                "text_id": batch["text_id"].take(rows[span]),
-                "start": starts.values.astype(np.int32),
-            }
-        )
-
-
 def cut_out(texts: Ragged, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """The bytes of each text without those in the given ranges, which must ascend and not overlap."""
     bounds = np.concatenate([[0], np.column_stack([starts, stops]).ravel(), [len(texts.values)]])

@@ -22,8 +22,9 @@ from touchline.llm.fm_index import FMIndex
 from touchline.llm.grouping import Batches, each_group, join_counted, map_groups, rank_repeats
 from touchline.llm.rows import unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
-from touchline.llm.spans import cut_out, flat_spans, hashed_windows, merge_ranges, merged_spans, spans_by_text
+from touchline.llm.spans import cut_out, flat_spans, merge_ranges, merged_spans, spans_by_text
 from touchline.llm.text import Ragged, small_batches, split_words, text_bytes, text_slices, winnow
+from touchline.llm.windows import repeated_windows
 
 _SEGMENTS = "fingerprint BIGINT, doc_id BIGINT, text_id BIGINT, start INT, stop INT"
 _PASSAGES = "shard BIGINT, doc_id BIGINT, text_id BIGINT, start INT, text BINARY"
@@ -100,16 +101,14 @@ def _routes(scratch: Scratch, texts: DataFrame, min_words: int) -> DataFrame:
     """
     segments = texts.select("doc_id", "text_id", "text").mapInArrow(partial(_fingerprint, min_words), _SEGMENTS)
     segments = rank_repeats(scratch, segments, ["fingerprint"], _AGE, firsts=["doc_id", "text_id"])
-    counts = segments.groupBy("rank").agg(*exprs("count(*) AS holders", "any(doc_id > first_doc_id) AS is_shared"))
-    shared = scratch.store(join_counted(segments, scratch.store(counts.where("is_shared")), ["rank"], "holders"))
-
-    common = shared.where("holders > 2").select("text_id", "rank", "start", "stop")
-    windows = hashed_windows(texts, common, min_words, _word_hashes)
-    windows = rank_repeats(scratch, windows, ["content", "family"], _AGE, firsts=["doc_id", "text_id"])
-    windows = windows.withColumn("stop", F.col("start") + 1)
-    routed = shared.where("holders = 2").select(windows.columns).union(windows).where("doc_id > first_doc_id")
-    routed = routed.selectExpr("text_id", "first_text_id AS source", "start", f"stop + {min_words - 1} AS stop")
-    return merged_spans(routed, "text_id", "source")
+    counts = segments.groupBy("rank").agg(*exprs("count(*) AS members", "any(doc_id > first_doc_id) AS is_shared"))
+    shared = scratch.store(join_counted(segments, scratch.store(counts.where("is_shared")), ["rank"], "members"))
+
+    common = shared.where("members > 2").selectExpr("text_id", "rank AS family", "members", "start", "stop")
+    common = repeated_windows(scratch, texts, common, min_words, _word_hashes)
+    rare = shared.where("members = 2").withColumn("stop", F.col("stop") + min_words - 1)
+    routed = rare.select(common.columns).union(common).where("doc_id > first_doc_id")
+    return merged_spans(routed.withColumnRenamed("first_text_id", "source"), "text_id", "source")
 
 
 def _shard_visits(scratch: Scratch, texts: DataFrame, routes: DataFrame, shard_bytes: int) -> DataFrame:

@@ -26,16 +26,9 @@ from touchline.llm.copies import distinct_texts, with_findings
 from touchline.llm.grouping import Batches, join_counted, map_groups, rank_repeats
 from touchline.llm.rows import unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
-from touchline.llm.spans import (
-    cut_out,
-    flat_spans,
-    group_origins,
-    hashed_windows,
-    merge_ranges,
-    merged_spans,
-    spans_by_text,
-)
+from touchline.llm.spans import cut_out, flat_spans, group_origins, merge_ranges, merged_spans, spans_by_text
 from touchline.llm.text import hash_spans, small_batches, text_bytes, winnow
+from touchline.llm.windows import repeated_windows
 
 _PHRASES = "name BIGINT, text_id BIGINT, start INT, stop INT, least_lead INT, most_lead INT"
 _LEADS = "rank BIGINT, text_id BIGINT, start INT, least_lead INT, most_lead INT, least_doubt INT, most_doubt INT"
@@ -142,18 +135,18 @@ def _repeated_edges(
     both = phrases.unionByName(settled, allowMissingColumns=True)
     leads = scratch.store(map_groups(both, ["text_id"], partial(_doubtful_leads, parsing), _LEADS))
     doubts = leads.groupBy("rank").agg(
-        *exprs("min(least_doubt) AS least_wanted", "max(most_doubt) AS most_wanted", "count(*) AS phrases")
+        *exprs("min(least_doubt) AS least_wanted", "max(most_doubt) AS most_wanted", "count(*) AS members")
     )
     doubts = scratch.store(doubts.where("least_wanted IS NOT NULL"))
-    wanted = join_counted(leads, doubts, ["rank"], "phrases").selectExpr(
+    wanted = join_counted(leads, doubts, ["rank"], "members").selectExpr(
         "text_id",
-        "rank",
+        "rank AS family",
+        "members",
         "start - least(most_lead, most_wanted) AS start",
         "start - greatest(least_lead, least_wanted) + 1 AS stop",
     )
-    windows = hashed_windows(texts, wanted.where("start < stop"), parsing.width, text_bytes)
-    repeated = rank_repeats(scratch, windows.drop("doc_id"), ["content", "family"], _PLACE)
-    return repeated.selectExpr("text_id", "start", f"start + {parsing.width} AS stop")
+    repeated = repeated_windows(scratch, texts, wanted.where("start < stop"), parsing.width, text_bytes)
+    return repeated.select("text_id", "start", "stop")
 
 
 def _doubtful_leads(parsing: _Parsing, batch: pa.RecordBatch) -> Batches:
