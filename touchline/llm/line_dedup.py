@@ -56,8 +56,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         filled=numbers,
         removed="transform(coalesce(cuts, array()), cut -> filled[cut])",
     )
+    # Runs of line numbers compress so well that their stored size is no safe ground for a broadcast.
+    marked = rows.join(cuts.hint("merge"), "doc", "left")
     return unpacked(
-        rows.join(cuts, "doc", "left").selectExpr("row", f"IF(row.text IS NULL, NULL, {cleaned}) AS cleaned"),
+        marked.selectExpr("row", f"IF(row.text IS NULL, NULL, {cleaned}) AS cleaned"),
         text="cleaned.text",
         n_lines="bigint(coalesce(cleaned.n_lines, 0))",
         n_removed="bigint(coalesce(array_size(cleaned.removed), 0))",
