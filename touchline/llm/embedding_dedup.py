@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
 from touchline.llm.components import connected_components, follow_roots, name_components
-from touchline.llm.grouping import Batches, each_group, join_counted, map_groups
+from touchline.llm.grouping import join_counted
 from touchline.llm.hnsw import SmallWorld
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
+from touchline.operators.groups import Batches, each_group, map_groups
 
 _GRAPHS = """space BIGINT, shards BIGINT, shard BIGINT, node BIGINT, copies BIGINT, vector ARRAY<DOUBLE>,
     place BIGINT, neighbours ARRAY<ARRAY<INT>>"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -15,10 +15,8 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import exprs, listed
 from touchline.llm.scratch import Scratch
+from touchline.operators.groups import Batches, continues, opens_group
 from touchline.operators.skew import salted_join
-from touchline.sources.partitions import spread
-
-Batches = Iterator[pa.RecordBatch]
 
 # A key is salted if it has more rows than this, and is among as many largest keys.
 # Any other key is either small or holds less than a thousandth of the rows.
@@ -36,52 +34,6 @@ def join_counted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], count:
     return salted_join(*sides, ["_hash", *keys], [value for (value,) in crowded], how).drop("_hash")
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
-    """Apply ``work`` to batches that hold whole groups, sorted by their whole-number keys.
-
-    The caller must have bounded the size of a group. Unlike ``applyInArrow``, this pays for the trip to
-    Python once per batch rather than once per group.
-    """
-
-    def apply(batches: Batches) -> Batches:
-        for batch in _whole_groups(batches, keys):
-            yield from work(batch)
-
-    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
-
-
-def opens_group(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """Whether each row's keys differ from those of the row before it."""
-    opens = np.zeros(len(batch), bool)
-    opens[:1] = True
-    for key in keys:
-        values = batch[key].to_numpy()
-        opens[1:] |= values[1:] != values[:-1]
-    return opens
-
-
-def each_group(batch: pa.RecordBatch, keys: Sequence[str]) -> Batches:
-    """The groups of a sorted batch, one by one."""
-    for start, stop in pairwise([*np.flatnonzero(opens_group(batch, keys)), len(batch)]):
-        yield batch[start:stop]
-
-
-def _continues(batch: pa.RecordBatch, following: pa.RecordBatch, keys: Sequence[str]) -> bool:
-    return all(batch[key][-1] == following[key][0] for key in keys)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        last = np.flatnonzero(opens_group(batch, keys))[-1]
-        if last or (held and not _continues(held[-1], batch, keys)):
-            yield pa.concat_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def rank_repeats(
     scratch: Scratch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], firsts: Sequence[str] = ()
 ) -> DataFrame:
@@ -118,7 +70,7 @@ def _rank_partition(keys: Sequence[str], firsts: Sequence[str], batches: Batches
     for batch, following in pairwise(chain(filter(len, batches), [None])):
         opens = opens_group(batch, keys)
         opens[0] = not is_continued
-        is_continued = following is not None and _continues(batch, following, keys)
+        is_continued = following is not None and continues(batch, following, keys)
         alone = opens & np.append(opens[1:], not is_continued)
         outermost = np.zeros(len(batch), bool)
         outermost[0] = not carried

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.grouping import Batches
 from touchline.llm.text import Ragged, small_batches, split_words
+from touchline.operators.groups import Batches
 
 # Common English insults, which count before any label has been seen.
 INSULTS = (

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import exprs
 from touchline.llm.components import connected_components, follow_roots, name_components
 from touchline.llm.copies import distinct_texts, with_findings
-from touchline.llm.grouping import Batches, each_group, join_counted, map_groups, rank_repeats
+from touchline.llm.grouping import join_counted, rank_repeats
 from touchline.llm.rows import unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
 from touchline.llm.text import Ragged, expand_ranges, gram_hashes, offsets_of, scramble, small_batches, split_words
+from touchline.operators.groups import Batches, each_group, map_groups
 
 _SKETCHES = "text_id BIGINT, n_shingles BIGINT, signature BINARY, bands ARRAY<BIGINT>"
 _SEATS = "tile BIGINT, text_id BIGINT, component BIGINT, is_probe BOOLEAN, signature BINARY"

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import listed
-from touchline.llm.grouping import Batches, map_groups, opens_group
 from touchline.llm.text import Ragged
+from touchline.operators.groups import Batches, map_groups, opens_group
 
 
 def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import exprs
 from touchline.llm.copies import distinct_texts, with_findings
 from touchline.llm.fm_index import FMIndex
-from touchline.llm.grouping import Batches, each_group, join_counted, map_groups, rank_repeats
+from touchline.llm.grouping import join_counted, rank_repeats
 from touchline.llm.rows import unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
 from touchline.llm.spans import cut_out, flat_spans, merge_ranges, merged_spans, spans_by_text
 from touchline.llm.text import Ragged, small_batches, split_words, text_bytes, text_slices, winnow
 from touchline.llm.windows import repeated_windows
+from touchline.operators.groups import Batches, each_group, map_groups
 
 _SEGMENTS = "fingerprint BIGINT, doc_id BIGINT, text_id BIGINT, start INT, stop INT"
 _PASSAGES = "shard BIGINT, doc_id BIGINT, text_id BIGINT, start INT, text BINARY"

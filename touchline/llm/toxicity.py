@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.boosting import BoostedTrees, Isotonic
-from touchline.llm.grouping import Batches
 from touchline.llm.lexicon import STRONG_WEIGHT, Lexicon, learn_lexicons, read_tokens
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import working_scratch
 from touchline.llm.text import small_batches
 from touchline.llm.training import as_lists, as_matrix, byte_shares, labelled_sample, of_text
+from touchline.operators.groups import Batches
 
 # The words that address the reader in English, German, French and Spanish.
 SECOND_PERSON = (
