@@ -20,10 +20,15 @@ def distinct_texts(scratch: Scratch, docs: DataFrame) -> DataFrame:
     return scratch.store(folded.selectExpr("*", _digest("text"), "monotonically_increasing_id() AS text_id"))
 
 
+def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join texts to rows by ``text_id``. Both sides grow with the corpus, so neither is ever broadcast."""
+    return rows.join(texts.hint("merge"), "text_id")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document, packed as ``row``, beside the stored findings on its text, which hold ``digest`` and ``copies``."""
     rows = packed(docs).selectExpr("row", _digest("row.text"))
-    return join_counted(rows, findings, ["digest"], "copies", "left")
+    return join_counted(rows, findings.hint("merge"), ["digest"], "copies", "left")
 
 
 def _digest(text: str) -> str:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
 from touchline.llm.components import connected_components, follow_roots, name_components
-from touchline.llm.copies import distinct_texts, with_findings
+from touchline.llm.copies import distinct_texts, with_findings, with_texts
 from touchline.llm.grouping import join_counted, rank_repeats
 from touchline.llm.rows import unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
@@ -182,7 +182,7 @@ class _Search:
         Texts that have only boilerplate in common fill large buckets without being similar. A text can share
         no more shingles with a partner than it shares with all other components together.
         """
-        texts = self._texts.join(members.select("text_id", "component").distinct(), "text_id")
+        texts = with_texts(members.select("text_id", "component").distinct(), self._texts)
         listing = partial(_list_shingles, self._settings.shingle_words)
         shingles = texts.mapInArrow(listing, "shingle BIGINT, component BIGINT, text_id BIGINT")
         shingles = rank_repeats(self._scratch, shingles, ["shingle"], ["text_id"])
@@ -198,7 +198,7 @@ class _Search:
         signed = signed.select("tile", "text_id", "component", "is_probe", "signature")
         likely = map_groups(signed, ["tile"], partial(_screen_tiles, self._settings), _SEATS)
         confirm = partial(_confirm_tiles, self._settings)
-        return map_groups(likely.join(self._texts, "text_id"), ["tile"], confirm, "one BIGINT, other BIGINT")
+        return map_groups(with_texts(likely, self._texts), ["tile"], confirm, "one BIGINT, other BIGINT")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:

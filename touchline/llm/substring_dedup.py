@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
-from touchline.llm.copies import distinct_texts, with_findings
+from touchline.llm.copies import distinct_texts, with_findings, with_texts
 from touchline.llm.fm_index import FMIndex
 from touchline.llm.grouping import join_counted, rank_repeats
 from touchline.llm.rows import unpacked
@@ -51,8 +51,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shard_bytes:
         raise ValueError("min_words must be at least 1")
     with working_scratch(docs.sparkSession) as scratch:
         texts = distinct_texts(scratch, docs).where("doc_id IS NOT NULL")
-        routes = scratch.store(_routes(scratch, texts, min_words))
-        visits = _shard_visits(scratch, texts, routes, shard_bytes)
+        shared = _shared_fingerprints(scratch, texts, min_words)
+        involved = with_texts(shared.select("text_id").distinct(), texts.select("text_id", "doc_id", "text"))
+        involved = scratch.store(involved)
+        routes = scratch.store(_routes(scratch, involved, shared, min_words))
+        visits = _shard_visits(scratch, involved, routes, shard_bytes)
         found = map_groups(visits, _READER, partial(_search_shards, min_words), "text_id BIGINT, start INT, stop INT")
         findings = texts.selectExpr("text_id", "digest", "copies", "doc_id AS first_doc_id").join(
             spans_by_text(merged_spans(found, "text_id")), "text_id", "left"
@@ -94,17 +97,20 @@ def _fingerprint(min_words: int, batches: Batches) -> Batches:
         )
 
 
-def _routes(scratch: Scratch, texts: DataFrame, min_words: int) -> DataFrame:
+def _shared_fingerprints(scratch: Scratch, texts: DataFrame, min_words: int) -> DataFrame:
+    """The runs of windows whose fingerprint occurs in several documents, each with its ``rank`` and first holder."""
+    segments = texts.select("doc_id", "text_id", "text").mapInArrow(partial(_fingerprint, min_words), _SEGMENTS)
+    segments = rank_repeats(scratch, segments, ["fingerprint"], _AGE, firsts=["doc_id", "text_id"])
+    counts = segments.groupBy("rank").agg(*exprs("count(*) AS members", "any(doc_id > first_doc_id) AS is_shared"))
+    return scratch.store(join_counted(segments, scratch.store(counts.where("is_shared")), ["rank"], "members"))
+
+
+def _routes(scratch: Scratch, texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
     """Spans of words, each with an earlier ``source`` text to look for it in. No repeated window is missed.
 
     A fingerprint that occurs twice has one possible source. A more common one is split by the content of
     its windows, each of which goes to its earliest holder, so no passage visits all holders.
     """
-    segments = texts.select("doc_id", "text_id", "text").mapInArrow(partial(_fingerprint, min_words), _SEGMENTS)
-    segments = rank_repeats(scratch, segments, ["fingerprint"], _AGE, firsts=["doc_id", "text_id"])
-    counts = segments.groupBy("rank").agg(*exprs("count(*) AS members", "any(doc_id > first_doc_id) AS is_shared"))
-    shared = scratch.store(join_counted(segments, scratch.store(counts.where("is_shared")), ["rank"], "members"))
-
     common = shared.where("members > 2").selectExpr("text_id", "rank AS family", "members", "start", "stop")
     common = repeated_windows(scratch, texts, common, min_words, _word_hashes)
     rare = shared.where("members = 2").withColumn("stop", F.col("stop") + min_words - 1)
@@ -117,7 +123,7 @@ def _shard_visits(scratch: Scratch, texts: DataFrame, routes: DataFrame, shard_b
 
     A shard with many visitors is given to several readers, each of which takes a share of them.
     """
-    sources = texts.join(routes.select(F.col("source").alias("text_id")).distinct(), "text_id")
+    sources = with_texts(routes.select(F.col("source").alias("text_id")).distinct(), texts)
     sources, size = scratch.store_measured(
         sources.selectExpr("doc_id", "text_id", "binary(text) AS text"), "coalesce(sum(length(text)), 0) AS bytes"
     )
@@ -125,8 +131,7 @@ def _shard_visits(scratch: Scratch, texts: DataFrame, routes: DataFrame, shard_b
     sources = sources.withColumn("shard", F.pmod(F.xxhash64("text_id"), shards))
 
     spans = merged_spans(routes.withColumn("shard", F.pmod(F.xxhash64("source"), shards)), "text_id", "shard")
-    visitors = texts.select("doc_id", "text_id", "text").join(spans_by_text(spans), "text_id")
-    passages = scratch.store(visitors.mapInArrow(_cut_passages, _PASSAGES))
+    passages = scratch.store(with_texts(spans_by_text(spans), texts).mapInArrow(_cut_passages, _PASSAGES))
     loads = passages.groupBy("shard").agg(
         *exprs("count(*) AS visitors", f"ceil(sum(length(text)) / {2 * shard_bytes}) AS readers")
     )
