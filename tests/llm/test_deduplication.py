@@ -22,8 +22,8 @@ ODD_DOCS = odd_docs(prose(70, seed=2), prose(70, seed=3))
 
 
 @pytest.fixture(autouse=True)
-def families_of_both_sizes(monkeypatch):
-    monkeypatch.setattr(windows, "FAMILY_PER_TASK", 5)
+def families_in_several_parts(monkeypatch):
+    monkeypatch.setattr(windows, "SPANS_PER_PART", 5)
 
 
 def same(found, columns, expected):

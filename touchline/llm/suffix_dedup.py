@@ -2,7 +2,7 @@
 
 Sorting one suffix per byte would shuffle hundreds of times the corpus. Only the suffixes at anchors are
 sorted instead. Anchors are chosen by content, so equal stretches of text have them in the same places,
-and they cut the text into phrases of about a fifth of the threshold.
+and a phrase of about a quarter of the threshold leads from each to a later one.
 
 1. Spark sorts the suffixes by their first phrase, and ranks them.
 2. Each rank is paired with the rank 1, 2, 4, ... phrases further on. Spark sorts the pairs and ranks them
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
 from touchline.llm.copies import distinct_texts, with_findings
-from touchline.llm.grouping import Batches, join_counted, map_groups, rank_repeats
+from touchline.llm.grouping import join_counted, rank_repeats
 from touchline.llm.rows import unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
 from touchline.llm.spans import cut_out, flat_spans, group_origins, merge_ranges, merged_spans, spans_by_text
 from touchline.llm.text import hash_spans, small_batches, text_bytes, winnow
 from touchline.llm.windows import repeated_windows
+from touchline.operators.groups import Batches, map_groups
 
 _PHRASES = "name BIGINT, text_id BIGINT, start INT, stop INT, least_lead INT, most_lead INT"
 _LEADS = "rank BIGINT, text_id BIGINT, start INT, least_lead INT, most_lead INT, least_doubt INT, most_doubt INT"
@@ -39,7 +40,7 @@ _PLACE = ["text_id", "start"]
 class _Parsing:
     """How anchors are spaced, so that every window of ``width`` bytes holds a whole phrase.
 
-    A phrase runs from one anchor to the end of the gram at the next.
+    A phrase runs from one anchor to the end of the gram at another: the one that the bytes after it choose.
     """
 
     width: int
@@ -95,8 +96,9 @@ def _parse(parsing: _Parsing, batches: Batches) -> Batches:
     for batch in small_batches(batches, 64 << 10):
         texts = text_bytes(batch["text"])
         chosen = winnow(texts, parsing.gram, parsing.reach)
-        index = np.flatnonzero(chosen.owner[1:] == chosen.owner[:-1])
-        owner, start, stop = chosen.owner[index], chosen.anchor[index], chosen.anchor[index + 1]
+        after = np.searchsorted(chosen.start, chosen.anchor + 1, "right") - 1
+        index = np.flatnonzero((chosen.anchor + 1 < chosen.stop[after]) & (chosen.owner == chosen.owner[after]))
+        owner, start, stop = chosen.owner[index], chosen.anchor[index], chosen.anchor[after[index]]
         places = {
             "start": start - texts.offsets[owner],
             "stop": stop - texts.offsets[owner],

@@ -153,22 +153,21 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     singles = symbols * np.uint64(_GOLDEN)
     hashes, covered = singles, 1
     for bit in bin(length)[3:]:
-        hashes = hashes[:-covered] * np.uint64(pow(_GOLDEN, covered, 1 << 64)) + hashes[covered:]
-        covered *= 2
-        if bit == "1":
-            hashes = hashes[:-1] * np.uint64(_GOLDEN) + singles[covered:]
-            covered += 1
+        for tails, added in [(hashes, covered), (singles, 1)][: 1 + int(bit)]:
+            hashes = hashes[:-added] * np.uint64(pow(_GOLDEN, added, 1 << 64))
+            hashes += tails[covered:]
+            covered += added
     return hashes
 
 
 def winnow(symbols: Ragged, gram: int, window: int) -> Segments:
-    """Choose in every ``window`` symbols of a sequence the gram that hashes lowest, the first of equals.
+    """Choose in every ``window`` symbols of a sequence the gram that hashes lowest, the last of equals.
 
     The choice depends on the window alone, so equal windows choose alike wherever they stand
     (Schleimer, Wilkerson and Aiken, 2003). Places count from the start of all the sequences.
     """
     grams = gram_hashes(symbols.values, gram)
-    least = (grams >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
+    least = (grams | 0xFFFFFFFF) - np.arange(len(grams), dtype=np.uint64)
     covered, choices = 1, window - gram + 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -179,5 +178,5 @@ def winnow(symbols: Ragged, gram: int, window: int) -> Segments:
     start, stop = cuts[:-1][cuts[:-1] < cuts[1:]], cuts[1:][cuts[:-1] < cuts[1:]]
     owner = np.searchsorted(symbols.offsets, start, "right") - 1
     inside = start < ends[owner]
-    anchor = (least[start[inside]] & 0xFFFFFFFF).view(np.int64)
+    anchor = (~least[start[inside]] & 0xFFFFFFFF).view(np.int64)
     return Segments(owner[inside], start[inside], stop[inside], anchor, grams[anchor].view(np.int64))

@@ -8,47 +8,47 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from touchline.llm.grouping import Batches, map_groups, rank_repeats
+from touchline.llm.copies import with_texts
 from touchline.llm.scratch import Scratch
 from touchline.llm.spans import flat_spans, spans_by_text
-from touchline.llm.text import Ragged, expand_ranges, gram_hashes, scramble, small_batches
+from touchline.llm.text import Ragged, expand_ranges, gram_hashes, offsets_of, scramble, small_batches
+from touchline.operators.groups import Batches, map_groups
 
-# The most spans that a family may have to be compared in one task.
-FAMILY_PER_TASK = 10_000
+# A family is compared in parts of about this many spans.
+SPANS_PER_PART = 2000
 
-_HASHED = "family BIGINT, doc_id BIGINT, text_id BIGINT, start INT, hashes ARRAY<BIGINT>"
-_REPEATS = "doc_id BIGINT, text_id BIGINT, first_doc_id BIGINT, first_text_id BIGINT, start INT, stop INT"
-_AGE = ["doc_id", "text_id", "start"]
+_HASHED = "family BIGINT, parts BIGINT, doc_id BIGINT, text_id BIGINT, start INT, hashes ARRAY<BIGINT>"
+_COMPARED = f"{_HASHED}, steps ARRAY<INT>, part BIGINT, stop INT, first_doc_id BIGINT, first_text_id BIGINT"
+_REPEAT = ["doc_id", "text_id", "first_doc_id", "first_text_id", "start", "stop"]
+_PART = ["family", "part"]
 
 
 def repeated_windows(
     scratch: Scratch, texts: DataFrame, starts: DataFrame, width: int, symbols: Callable[[pa.Array], Ragged]
 ) -> DataFrame:
-    """The spans covered by windows that equal another of their family, each with the first document and text to have it.
+    """The spans covered by windows that equal another of their family.
 
     ``starts`` holds spans in which windows of ``width`` symbols start, each with its ``family`` and that
-    family's number of ``members``. A small family meets in one task, a row per span. The windows of a larger
-    one are sorted across the cluster, a row each. Hashes are compared only within a family, which keeps
-    accidental equality out of reach at any corpus size.
+    family's number of ``members``. Every result names a first document and text to have its windows. If any
+    document with a lesser id has a window, some result names such a one.
+
+    Large families are dealt into parts twice. The first deal is by text, and leaves one of each different
+    window in every part. The second is by content, where those meet. Hashes are compared only within a family,
+    which keeps accidental equality out of reach at any corpus size.
     """
     texts = texts.selectExpr("text_id", "coalesce(doc_id, 0) AS doc_id", "text")
-    is_large = f"span.members > {FAMILY_PER_TASK}"
-    wanted, found = scratch.store_measured(
-        texts.join(spans_by_text(starts), "text_id"), f"any(exists(spans, span -> {is_large})) AS large"
-    )
-
-    def hashed(condition: str) -> DataFrame:
-        chosen = wanted.selectExpr(*texts.columns, f"filter(spans, span -> {condition}) AS spans")
-        return chosen.where("size(spans) > 0").mapInArrow(partial(_hash_windows, width, symbols), _HASHED)
-
-    repeats = map_groups(hashed(f"NOT {is_large}"), ["family"], partial(_compare_families, width), _REPEATS)
-    if not found["large"]:
-        return repeats
-    windows = hashed(is_large).selectExpr("*", "posexplode(hashes) AS (step, content)")
-    windows = windows.selectExpr("content", "family", "doc_id", "text_id", "start + step AS start")
-    ranked = rank_repeats(scratch, windows, ["content", "family"], _AGE, firsts=["doc_id", "text_id"])
-    return repeats.unionByName(ranked.selectExpr("* EXCEPT (rank)", f"start + {width} AS stop"))
+    starts = starts.selectExpr("text_id", "family", f"ceil(members / {SPANS_PER_PART}) AS parts", "start", "stop")
+    wanted = scratch.store(with_texts(spans_by_text(starts), texts))
+    hashed = wanted.mapInArrow(partial(_hash_windows, width, symbols), _HASHED)
+    compare = partial(_compare_parts, width, to_arrow_schema(StructType.fromDDL(_COMPARED)))
+    by_text = hashed.withColumn("part", F.pmod(F.xxhash64("text_id", "start"), "parts"))
+    compared = scratch.store(map_groups(by_text, _PART, compare, _COMPARED))
+    across_parts = map_groups(compared.where("stop IS NULL"), _PART, compare, _COMPARED)
+    return compared.where("stop IS NOT NULL").union(across_parts).select(_REPEAT)
 
 
 def _hash_windows(width: int, symbols: Callable[[pa.Array], Ragged], batches: Batches) -> Batches:
@@ -61,6 +61,7 @@ def _hash_windows(width: int, symbols: Callable[[pa.Array], Ragged], batches: Ba
         yield pa.record_batch(
             {
                 "family": spans["family"],
+                "parts": spans["parts"],
                 "doc_id": batch["doc_id"].take(rows),
                 "text_id": batch["text_id"].take(rows),
                 "start": spans["start"],
@@ -69,28 +70,57 @@ def _hash_windows(width: int, symbols: Callable[[pa.Array], Ragged], batches: Ba
         )
 
 
-def _compare_families(width: int, batch: pa.RecordBatch) -> Batches:
-    batch = batch.sort_by([(name, "ascending") for name in _AGE])
-    firsts = batch["start"].to_numpy()
-    windows = expand_ranges(firsts, firsts + batch["hashes"].value_lengths().to_numpy())
-    rows = windows.owners()
-    families = scramble(batch["family"].to_numpy().view(np.uint64)).view(np.int64)
-    contents = pa.array(families[rows] ^ batch["hashes"].flatten().to_numpy()).dictionary_encode().indices.to_numpy()
-    first_rows = np.full(len(contents), len(batch))
-    np.minimum.at(first_rows, contents, rows)
+def _compare_parts(width: int, schema: pa.Schema, batch: pa.RecordBatch) -> Batches:
+    """The repeats within whole parts, and the windows that have yet to meet those of other parts.
 
-    is_repeated = np.bincount(contents)[contents] > 1
-    rows, sources, starts = rows[is_repeated], first_rows[contents[is_repeated]], windows.values[is_repeated]
+    A row's windows begin at consecutive places from its ``start``, unless it lists their ``steps`` from there.
+    """
+    batch = batch.sort_by([(name, "ascending") for name in ("doc_id", "text_id", "start")])
+    counts = batch["hashes"].value_lengths().to_numpy()
+    windows = expand_ranges(np.zeros_like(counts), counts)
+    rows, hashes = windows.owners(), batch["hashes"].flatten().to_numpy()
+    steps = batch["steps"].flatten().to_numpy() if "steps" in batch.column_names else windows.values.astype(np.int32)
+
+    families = scramble(batch["family"].to_numpy().view(np.uint64)).view(np.int64)
+    contents = pa.array(families[rows] ^ hashes).dictionary_encode().indices.to_numpy()
+    firsts = np.full(contents.max(initial=-1) + 1, len(contents))
+    np.minimum.at(firsts, contents, np.arange(len(contents)))
+
+    repeated = np.flatnonzero(np.bincount(contents)[contents] > 1)
+    onward = firsts[batch["parts"].to_numpy()[rows[firsts]] > 1]
+    for columns in (
+        _repeats(batch, rows[repeated], steps[repeated], rows[firsts[contents[repeated]]], width),
+        _dealt_by_content(batch, rows[onward], steps[onward], hashes[onward]),
+    ):
+        missing = {field.name: pa.nulls(len(columns["start"]), field.type) for field in schema}
+        yield pa.record_batch(missing | columns, schema=schema)
+
+
+def _repeats(batch: pa.RecordBatch, rows: np.ndarray, steps: np.ndarray, sources: np.ndarray, width: int) -> dict:
+    """One span for each run of a row's overlapping windows that have the same first row."""
     breaks = np.ones(len(rows) + 1, bool)
-    breaks[1:-1] = (np.diff(rows) != 0) | (np.diff(sources) != 0) | (np.diff(starts) > width)
+    breaks[1:-1] = (np.diff(rows) != 0) | (np.diff(sources) != 0) | (np.diff(steps) > width)
     rows, sources = rows[breaks[:-1]], sources[breaks[:-1]]
-    yield pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(rows),
-            "text_id": batch["text_id"].take(rows),
-            "first_doc_id": batch["doc_id"].take(sources),
-            "first_text_id": batch["text_id"].take(sources),
-            "start": starts[breaks[:-1]].astype(np.int32),
-            "stop": (starts[breaks[1:]] + width).astype(np.int32),
-        }
-    )
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "text_id": batch["text_id"].take(rows),
+        "first_doc_id": batch["doc_id"].take(sources),
+        "first_text_id": batch["text_id"].take(sources),
+        "start": batch["start"].to_numpy()[rows] + steps[breaks[:-1]],
+        "stop": batch["start"].to_numpy()[rows] + steps[breaks[1:]] + width,
+    }
+
+
+def _dealt_by_content(batch: pa.RecordBatch, rows: np.ndarray, steps: np.ndarray, hashes: np.ndarray) -> dict:
+    """Each row's windows, split by the part that their hash picks. Those parts are final."""
+    seats = rows << 32 | (hashes >> 16) % batch["parts"].to_numpy()[rows]
+    order = np.argsort(seats, kind="stable")
+    seats, counts = np.unique(seats, return_counts=True)
+    offsets = offsets_of(counts).astype(np.int32)
+    return {
+        **{name: batch[name].take(seats >> 32) for name in ("family", "doc_id", "text_id", "start")},
+        "part": seats & 0xFFFFFFFF,
+        "parts": np.ones_like(seats),
+        "hashes": pa.ListArray.from_arrays(offsets, hashes[order]),
+        "steps": pa.ListArray.from_arrays(offsets, steps[order]),
+    }
