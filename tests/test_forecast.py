@@ -1,5 +1,4 @@
 import itertools
-import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -12,14 +11,13 @@ from tests.builders import four_team_season, frame, match, rates
 from tests.support import assert_same_rows, keyed, records, run_sql, values
 from touchline.forecast import points, scenarios
 from touchline.forecast.draws import ScoreSampler
-from touchline.forecast.elimination import elimination_proofs, proving_results
+from touchline.forecast.elimination import elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
 from touchline.functions.expressions import literal_table
 from touchline.operators.validation import validated_matches
 from touchline.plans import backtests, forecasts
 from touchline.plans.sql import statement
-from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 SCENARIOS, SEED = 120, 5
@@ -48,9 +46,9 @@ def inputs(spark):
     return literal_table(spark, STANDINGS, STANDINGS_SCHEMA), literal_table(spark, FIXTURES, FIXTURES_SCHEMA)
 
 
-@pytest.fixture(scope="module", params=[1000, 4], ids=["packed", "as rows"])
+@pytest.fixture(scope="module", params=[1000, 2, 1], ids=["one part", "several parts", "a part each"])
 def forecast(inputs, request):
-    return SeasonForecast(*inputs, SCENARIOS, SEED, packed_rows=request.param)
+    return SeasonForecast(*inputs, SCENARIOS, SEED, part_rows=request.param)
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +127,7 @@ def test_fixture_importance_equals_that_played_out_one_by_one(forecast, scores,
 def test_only_the_seed_changes_a_forecast(inputs, monkeypatch):
     titles = values(SeasonForecast(*inputs, 1001, SEED).title_probabilities())
     assert values(SeasonForecast(*inputs, 1001, SEED + 1).title_probabilities()) != titles
-    monkeypatch.setattr("touchline.forecast.season._CELLS_PER_COPY", 1000)
+    monkeypatch.setattr("touchline.forecast.blocks.BLOCK", 300)
     reshuffled = (rows.repartition(5) for rows in inputs)
     assert values(SeasonForecast(*reshuffled, 1001, SEED).title_probabilities()) == titles
 
@@ -141,13 +139,20 @@ def test_draws_are_independent_uncapped_poisson_counts(rate):
     if rate == 0:
         assert not draws.any()
         return
-    shares = np.bincount(draws.ravel()) / draws.size
+    shares = np.bincount(draws.ravel().astype(int)) / draws.size
     exact = np.array([math.exp(goals * math.log(rate) - rate - math.lgamma(goals + 1)) for goals in range(len(shares))])
     assert abs(shares.cumsum() - exact.cumsum()).max() < 0.004
     assert abs(np.corrcoef(draws) - np.eye(4)).max() < 0.015
     assert (np.concatenate(ScoreSampler(fixtures).draw(range(500, 600))) == draws[:, 500:600]).all()
 
 
+def test_huge_rates_are_not_clipped(spark):
+    standings = literal_table(spark, [(season, team, 0, 0, 0) for season in (1, 2) for team in (1, 2)], STANDINGS_SCHEMA)
+    fixtures = literal_table(spark, [(1, 1, 1, 2, 2e15, 4e15), (2, 2, 1, 2, 1e299, 1e300)], FIXTURES_SCHEMA)
+    titles = SeasonForecast(standings, fixtures, 100).title_probabilities()
+    assert values(titles, "team_id", "title_probability") == [(1, 0), (1, 0), (2, 1), (2, 1)]
+
+
 def test_a_broken_season_is_reported_and_does_not_stop_the_others(spark, tables, warehouse_dir):
     played = [match(season, 1, 2, (1, 0), season=season) for season in range(1, 6)]
     supplied = [
@@ -195,7 +200,8 @@ def test_every_team_of_every_predicted_season_is_listed_likeliest_first(spark, o
 def test_listed_champions_are_those_of_the_forecast(spark, tables):
     data_dir = tables(raw_matches=four_team_season())
     champions = Counter(team for (team,) in values(forecasts.scenario_champions(spark, data_dir), "team_id"))
-    importance = forecasts.forecast_fixture_importance(spark, data_dir, scenarios=forecasts.LISTED_SCENARIOS)
+    importance = forecasts.forecast_fixture_importance(spark, data_dir)
+    assert champions.total() == 10_000
     assert champions == Counter(dict(values(importance.groupBy("team_id").sum("title_count"))))
 
 
@@ -264,37 +270,36 @@ def final_points(games, winners):
     return table
 
 
-def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark, tight_seasons):
-    rows = [
-        match(match_id, *game, season=season)
-        for season, games in tight_seasons.items()
-        for match_id, game in games.items()
-    ]
-    rows.append(match(-1, 0, 1, season=0, status="CANCELLED"))
-    matches = validated_matches(frame(spark, "raw_matches", rows))
-    verdicts = materialize(elimination_proofs(matches))
-    found = keyed(verdicts, "season_id", "team_id")
-    assert {row["verdict"] for row in found.values()} == {"possible", "out_of_reach", "squeezed_out"}
-    assert any(row["rival_wins"] not in (None, "[]") for row in found.values())
+def proved_verdicts(spark, seasons, *extra):
+    """Every team's verdict, after playing out the proof of each that can come first."""
+    rows = [match(match_id, *game, season=season) for season, games in seasons.items() for match_id, game in games.items()]
+    verdicts, winners = {}, defaultdict(dict)
+    for row in records(elimination_proofs(validated_matches(frame(spark, "raw_matches", [*rows, *extra])))):
+        verdicts[row["season_id"], row["team_id"]] = row["verdict"]
+        winners[row["season_id"], row["team_id"]][row["match_id"]] = row["winner_id"]
+        assert row["match_id"] is None or row["winner_id"] in seasons[row["season_id"]][row["match_id"]][:2]
+    for (season, team), verdict in verdicts.items():
+        if verdict == "possible":
+            table = final_points(seasons[season], winners[season, None] | winners[season, team])
+            assert table[team] == max(table.values())
+    return verdicts
 
+
+def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark, tight_seasons):
+    verdicts = proved_verdicts(spark, tight_seasons, match(-1, 0, 1, season=0, status="CANCELLED"))
+    assert set(verdicts.values()) == {"possible", "out_of_reach", "squeezed_out", "baseline"}
     for season, games in tight_seasons.items():
         left = {match_id: (home, away) for match_id, (home, away, score) in games.items() if score is None}
         endings = itertools.product(*([*teams, None] for teams in left.values()))
         tables = [final_points(games, dict(zip(left, ending, strict=True))) for ending in endings]
         for team in tables[0]:
-            row = found[season, team]
-            assert (row["verdict"] == "possible") == any(table[team] == max(table.values()) for table in tables)
-            if row["verdict"] == "possible":
-                harmless = {other for other in tables[0] if found[season, other]["verdict"] == "out_of_reach"}
-                beaten = {match_id: other for match_id, teams in left.items() for other in teams if other in harmless}
-                named = {win["match_id"]: win["winner_id"] for win in json.loads(row["rival_wins"])}
-                table = final_points(games, beaten | named | {m: team for m, teams in left.items() if team in teams})
-                assert table[team] == max(table.values())
-
-    season, team = max(found, key=lambda key: len(found[key]["rival_wins"] or ""))
-    winners = dict(values(proving_results(matches, verdicts, season, team)))
-    table = final_points(tight_seasons[season], winners)
-    assert len(winners) == 6 and table[team] == max(table.values())
-
-    unsearched = keyed(elimination_proofs(matches, matches_per_task=0), "season_id", "team_id")
-    assert all(row["verdict"] in ("undecided", found[key]["verdict"]) for key, row in unsearched.items())
+            assert (verdicts[season, team] == "possible") == any(table[team] == max(table.values()) for table in tables)
+
+
+def test_a_season_with_over_5000_contested_matches_is_decided(spark):
+    # 73 teams on 0 points have 144 matches each to play, so drawing them all gives each 144 points.
+    # Team 100 has finished on 143 points in the first season, and on 144 in the second.
+    schedule = [(*pair, None) for pair in itertools.permutations(range(73), 2)]
+    played = {1: [(100, 101, (1, 0))] * 47 + [(100, 101, (0, 0))] * 2, 2: [(100, 101, (1, 0))] * 48}
+    verdicts = proved_verdicts(spark, {key: dict(enumerate(schedule + own, key * 10_000)) for key, own in played.items()})
+    assert (verdicts[1, 100], verdicts[2, 100], verdicts[1, 101]) == ("squeezed_out", "possible", "out_of_reach")

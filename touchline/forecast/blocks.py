@@ -1,0 +1,177 @@
+"""The scenario operators with a block of scenarios to a row.
+
+They compute what :mod:`touchline.forecast.scenarios` does, but a row holds one team's figures in up to
+``BLOCK`` scenarios as an array. Fixtures and teams are dealt into ``part``s of bounded size, each step sums
+or compares within a part, and Spark brings the partial results together. No row or task holds a season.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from touchline.forecast.draws import ScoreSampler
+from touchline.operators.groups import Batches, each_group, map_groups
+from touchline.operators.standings import TABLE_CRITERIA
+
+BLOCK = 2_500
+PART = ("season_id", "block", "part")
+OUTCOMES = ("win", "draw", "loss")
+
+# This many fixtures are drawn at once, which keeps their arrays in cache.
+_DRAWN_TOGETHER = 24
+
+
+def in_blocks(rows: DataFrame, key: str, scenarios: int) -> DataFrame:
+    """Each row once per ``block`` of ``width`` scenarios, in the one of its season's ``parts`` that its key picks."""
+    blocks = rows.selectExpr("*", f"explode(sequence(0L, {scenarios - 1}L, {BLOCK}L)) AS block", _part(key))
+    return blocks.selectExpr("*", f"least({BLOCK}, {scenarios} - block) AS width")
+
+
+def _part(key: str) -> str:
+    return f"pmod(xxhash64({key}), parts) AS part"
+
+
+def pack(figures: np.ndarray) -> bytes:
+    """Whole numbers as the bytes of the narrowest type that holds them."""
+    largest = np.abs(figures).max()
+    kind = next((kind for kind in (np.int8, np.int16, np.int32) if largest <= np.iinfo(kind).max), np.float64)
+    return figures.astype(kind).tobytes()
+
+
+def unpack(data: bytes, *shape: int) -> np.ndarray:
+    """The array of the given shape that :func:`pack` made these bytes of."""
+    kind = {1: np.int8, 2: np.int16, 4: np.int32, 8: np.float64}[len(data) // (shape[0] * shape[1])]
+    return np.frombuffer(data, kind).reshape(shape)
+
+
+def current_totals(teams: pa.RecordBatch | pa.StructArray) -> np.ndarray:
+    """The table criteria by [team, criterion]. An unknown total is minus infinity, so it stays last."""
+    column = teams.column if isinstance(teams, pa.RecordBatch) else teams.field
+    totals = np.column_stack([column(name).to_numpy(zero_copy_only=False) for name in TABLE_CRITERIA]).astype(float)
+    return np.where(np.isnan(totals), -np.inf, totals)
+
+
+def _drawn(fixtures: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Some of a part's fixtures at a time, with their home and away goals by [fixture, scenario]."""
+    first, width = fixtures["block"][0].as_py(), fixtures["width"][0].as_py()
+    for start in range(0, len(fixtures), _DRAWN_TOGETHER):
+        some = slice(start, start + _DRAWN_TOGETHER)
+        yield some, *ScoreSampler(fixtures[some]).draw(range(first, first + width))
+
+
+def with_gains(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The rows of teams, and further rows with the ``gains`` that each makes from one part of the fixtures."""
+    schema = "season_id BIGINT, block BIGINT, parts BIGINT, team_id BIGINT, gains BINARY"
+    gains = map_groups(fixtures, PART, _sum_gains, schema).selectExpr("*", _part("team_id"))
+    return teams.unionByName(gains, allowMissingColumns=True)
+
+
+def _sum_gains(batch: pa.RecordBatch) -> Batches:
+    for fixtures in each_group(batch, PART):
+        sides = np.stack([fixtures["home_team_id"], fixtures["away_team_id"]])
+        team_ids, teams = np.unique(sides, return_inverse=True)
+        gains = np.zeros((len(team_ids), 3, fixtures["width"][0].as_py()), np.int32)
+        for some, home, away in _drawn(fixtures):
+            gains = gains.astype(np.promote_types(gains.dtype, home.dtype), copy=False)
+            for own, scored, conceded in zip(teams[:, some], (home, away), (away, home), strict=True):
+                points = 3 * (scored > conceded).view(np.int8) + (scored == conceded).view(np.int8)
+                for team, gained in zip(own, np.stack([points, scored - conceded, scored], axis=1), strict=True):
+                    gains[team] += gained
+        keys = fixtures.select(["season_id", "block", "parts"]).take(np.zeros_like(team_ids))
+        yield keys.append_column("team_id", team_ids).append_column("gains", pa.array(map(pack, gains)))
+
+
+def final_tables(part: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """Of a part from :func:`with_gains`: the idle teams, the others, and their totals by [team, criterion, scenario]."""
+    teams, gains = part.filter(part["gains"].is_null()), part.filter(part["gains"].is_valid())
+    plays = pc.is_in(teams["team_id"], gains["team_id"])
+    idle, playing = teams.filter(pc.invert(plays)), teams.filter(plays)
+    width = teams["width"][0].as_py() if len(teams) else 0
+    finals = np.repeat(current_totals(playing)[:, :, None], width, axis=2)
+    for team, gained in zip(pc.index_in(gains["team_id"], playing["team_id"]).to_pylist(), gains["gains"].to_pylist()):
+        if team is not None:
+            finals[team] += unpack(gained, 3, width)
+    order = [*((name, "descending") for name in TABLE_CRITERIA), ("team_id", "ascending")]
+    return idle.sort_by(order), playing, finals
+
+
+def block_champions(tables: DataFrame) -> DataFrame:
+    """Per season and block, by scenario: the ``champions``, their ``points`` and whether those were ``shared``."""
+    keys = "season_id BIGINT, block BIGINT, parts BIGINT, champions ARRAY<BIGINT>"
+    leaders = map_groups(tables, PART, _lead_parts, f"{keys}, figures BINARY")
+    return map_groups(leaders, PART[:2], _lead_seasons, f"{keys}, points ARRAY<BIGINT>, shared ARRAY<BOOLEAN>")
+
+
+def _leaders(ids: pa.Array, figures: np.ndarray, level: np.ndarray | int) -> tuple[pa.Array, np.ndarray]:
+    """Per scenario, the best candidate's id, and its criteria followed by how many teams have its points.
+
+    Candidates have one id each, or one per scenario. ``level`` counts the teams that each stands for.
+    """
+    numbers = pc.rank(ids, null_placement="at_end").to_numpy().astype(np.int64).reshape(len(figures), -1)
+    is_best = figures[:, 0] == figures[:, 0].max(axis=0)
+    level = (is_best * level).sum(axis=0)
+    for criterion in (figures[:, 1], figures[:, 2], -numbers):
+        is_best &= criterion == np.where(is_best, criterion, -np.inf).max(axis=0)
+    best, scenario = is_best.argmax(axis=0), np.arange(figures.shape[2])
+    best_ids = ids.take(best * numbers.shape[1] + scenario % numbers.shape[1])
+    return best_ids, np.vstack([figures[best, :, scenario].T, level])
+
+
+def _one_row(group: pa.RecordBatch, **arrays: pa.Array) -> pa.RecordBatch:
+    row = group.select(["season_id", "block", "parts"])[:1]
+    for name, values in arrays.items():
+        row = row.append_column(name, pa.ListArray.from_arrays([0, len(values)], values))
+    return row
+
+
+def _lead_parts(batch: pa.RecordBatch) -> Batches:
+    for part in each_group(batch, PART):
+        idle, playing, finals = final_tables(part)
+        if len(idle) or len(playing):
+            standing = np.repeat(current_totals(idle[:1])[:, :, None], finals.shape[2], axis=2)
+            level = np.ones((len(standing) + len(playing), 1), np.int64)
+            level[: len(standing)] = np.count_nonzero(current_totals(idle)[:, 0] == standing[:, 0, 0])
+            ids = pa.concat_arrays([idle["team_id"][:1], playing["team_id"]])
+            champions, figures = _leaders(ids, np.concatenate([standing, finals]), level)
+            yield _one_row(part, champions=champions).append_column("figures", [pack(figures)])
+
+
+def _lead_seasons(batch: pa.RecordBatch) -> Batches:
+    for parts in each_group(batch, PART[:2]):
+        width = len(parts["champions"][0])
+        figures = np.stack([unpack(data, 4, width) for data in parts["figures"].to_pylist()])
+        champions, (points, _, _, level) = _leaders(parts["champions"].flatten(), figures[:, :3], figures[:, 3])
+        known = pa.array(np.where(np.isinf(points), 0, points).astype(np.int64), mask=np.isinf(points))
+        yield _one_row(parts, champions=champions, points=known, shared=pa.array(level > 1))
+
+
+def block_outcomes(fixtures: DataFrame, champions: DataFrame) -> DataFrame:
+    """Per block, side of a fixture and ``outcome``: how often it occurs, and how often with the side's title."""
+    to_each_part = champions.selectExpr("season_id", "block", "champions", "explode(sequence(0L, parts - 1)) AS part")
+    schema = """fixture_id BIGINT, season_id BIGINT, team_id BIGINT, is_home BOOLEAN, outcome STRING,
+        scenario_count BIGINT, title_count BIGINT"""
+    return map_groups(fixtures.unionByName(to_each_part, allowMissingColumns=True), PART, _count_outcomes, schema)
+
+
+def _count_outcomes(batch: pa.RecordBatch) -> Batches:
+    for part in each_group(batch, PART):
+        fixtures, champions = part.filter(part["champions"].is_null()), part["champions"].flatten()
+        is_known, champions = np.asarray(champions.is_valid()), champions.fill_null(0).to_numpy()
+        for some, home, away in _drawn(fixtures) if len(fixtures) else ():
+            counts = []
+            for side, scored, conceded in (("home", home, away), ("away", away, home)):
+                ids = fixtures[some].select(["fixture_id", "season_id", f"{side}_team_id"])
+                crowned = (ids[2].to_numpy()[:, None] == champions) & is_known
+                same = partial(pa.repeat, size=len(ids))
+                for outcome, happened in zip(OUTCOMES, (scored > conceded, scored == conceded, scored < conceded)):
+                    columns = dict(zip(("fixture_id", "season_id", "team_id"), ids.columns, strict=True))
+                    columns |= {"is_home": same(side == "home"), "outcome": same(outcome)}
+                    columns |= {"scenario_count": happened.sum(axis=1), "title_count": (happened & crowned).sum(axis=1)}
+                    counts.append(pa.record_batch(columns))
+            yield pa.concat_batches(counts)

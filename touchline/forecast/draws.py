@@ -17,7 +17,9 @@ _INCREMENT = 0x9E3779B97F4A7C15
 _MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 _TABULATED_RATE = 32.0
-_LARGEST_RATE = 1e15
+
+# From here on the Poisson and the normal distribution differ by less than 1e-7 in any probability.
+_NORMAL_RATE = 1e13
 
 
 def with_streams(fixtures: DataFrame, seed: int) -> DataFrame:
@@ -34,15 +36,15 @@ class ScoreSampler:
         self._thresholds = _cumulative_steps(np.where(self._rates > _TABULATED_RATE, 0.0, self._rates))
 
     def draw(self, scenarios: range) -> np.ndarray:
-        """Goals by [home or away, fixture, scenario]."""
+        """Goals by [home or away, fixture, scenario]: bytes, or whole doubles if any rate is large."""
         goals = _steps_passed(self._uniforms(scenarios), self._thresholds)
         large = np.flatnonzero(self._rates > _TABULATED_RATE)
         if len(large):
-            goals = goals.astype(np.int64)
+            goals = goals.astype(np.float64)
         for row in large:
             side, fixture = divmod(row, len(self._streams))
             generator = np.random.default_rng([int(self._streams[fixture]), side])
-            goals[row] = generator.poisson(min(self._rates[row], _LARGEST_RATE), scenarios.stop)[scenarios.start :]
+            goals[row] = _large_counts(generator, self._rates[row], scenarios.stop)[scenarios.start :]
         return goals.reshape(2, len(self._streams), len(scenarios))
 
     def _uniforms(self, scenarios: range) -> np.ndarray:
@@ -56,6 +58,12 @@ class ScoreSampler:
         return np.concatenate([bits >> np.uint64(32), bits], dtype=np.uint32)
 
 
+def _large_counts(generator: np.random.Generator, rate: float, count: int) -> np.ndarray:
+    if rate < _NORMAL_RATE:
+        return generator.poisson(rate, count)
+    return np.rint(generator.normal(rate, math.sqrt(rate), count))
+
+
 def _cumulative_steps(rates: np.ndarray) -> np.ndarray:
     """The cumulative distributions by [goals, side], scaled to 32 bits."""
     highest = rates.max(initial=0.0)

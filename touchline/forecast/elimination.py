@@ -1,111 +1,97 @@
 """Who can still come first, given that rivals must take points off each other.
 
-A team can come first if some results leave nobody with more points. Its best case is always of one
-form: it wins its own matches, the teams that can still reach the leader lose to those that cannot,
-and the other matches are drawn, except for some *rival wins*. Those wins are therefore a proof,
-which :func:`proving_results` spells out match by match.
+A team can come first if some results leave nobody with more points. Each season has a *baseline*, in which
+the teams that cannot reach the leader beat those that can, and every other match is drawn. A team's best
+case departs from it only by some *decisive results*: its own wins, and a few wins among its rivals.
 
 With three points for a win the question is NP-complete (Bernholt et al., 1999). Sums settle nearly
-every team; the rest are searched for exactly, and are left undecided if the search grows too long.
+every team. The rest are searched for to the end, with a flow bound to cut off hopeless branches.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
+from touchline.operators.groups import Batches, each_group, map_groups
 from touchline.operators.skew import attach
 from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import SEASON_TEAM
 from touchline.operators.tables import points_range
-from touchline.sources.partitions import spread
 from touchline.sources.scratch import materialize
 
-_SEARCH_STEPS = 200_000
+# The doubtful teams of a season are shared out over at most this many tasks.
+_SEARCHERS = 16
 
 
-def elimination_proofs(matches: DataFrame, matches_per_task: int = 5_000) -> DataFrame:
-    """Each team of the validated matches with a ``verdict`` and, if it is ``possible``, its ``rival_wins`` as JSON.
+def elimination_proofs(matches: DataFrame) -> DataFrame:
+    """Each team of the validated matches with a ``verdict``, once for each of its decisive results.
 
-    The other verdicts are ``out_of_reach`` (the leader already has too many points), ``squeezed_out``
-    (some rival must end up with too many) and ``undecided``.
+    The verdict is ``possible``, ``out_of_reach`` (the leader already has too many points) or ``squeezed_out``
+    (some rival must end up with too many). A result is a ``match_id`` and its ``winner_id``, both null
+    for a team that has none. Rows with the verdict ``baseline`` and no team list the baseline's wins.
     """
-    sides = match_sides(matches.where("status <> 'CANCELLED'"))
+    sides = match_sides(materialize(matches.where("status <> 'CANCELLED'")))
     ranges = points_range(sides).select(*SEASON_TEAM, "total_points", "max_points")
     leaders = ranges.groupBy("season_id").agg(*exprs("max(total_points) AS leader_points"))
     teams = materialize(attach(ranges, leaders, ["season_id"]))
     contenders = teams.where("max_points >= leader_points")
-    contested = materialize(_contested_sides(sides, contenders))
-
-    # Whoever can reach the most points that a rival gets by drawing needs no rival wins at all.
-    bars = materialize(
-        contested.groupBy(*SEASON_TEAM, "total_points")
-        .count()
-        .groupBy("season_id")
-        .agg(*exprs("max(total_points + count) AS bar", "sum(count) DIV 2 AS contests"))
+    remaining = materialize(_remaining_sides(sides, contenders))
+    contested = remaining.where("is_contested")
+
+    # Whoever can reach the most points that a rival gets by drawing needs no wins among rivals at all.
+    drawing = contested.groupBy(*SEASON_TEAM, "total_points").count()
+    bars = materialize(drawing.groupBy("season_id").agg(*exprs("max(total_points + count) AS bar")))
+    doubtful = attach(contenders, bars, ["season_id"], "inner").where("max_points < bar")
+    searched = materialize(_search_all(doubtful, contested))
+    squeezed = searched.where("match_id IS NULL").selectExpr(*SEASON_TEAM, "'squeezed_out' AS finding")
+    verdicts = teams.join(squeezed, list(SEASON_TEAM), "left").selectExpr(
+        *ranges.columns, "IF(max_points < leader_points, 'out_of_reach', coalesce(finding, 'possible')) AS verdict"
     )
-    searchable = bars.where(f"contests <= {matches_per_task}")
-    doubtful = attach(contenders, searchable, ["season_id"], "inner").where("max_points < bar")
-    searched = _search_all(doubtful, attach(contested, searchable, ["season_id"], "semi"))
 
-    return (
-        attach(teams, bars, ["season_id"])
-        .join(searched, list(SEASON_TEAM), "left")
-        .selectExpr(
-            *ranges.columns,
-            """CASE WHEN max_points < leader_points THEN 'out_of_reach'
-                    WHEN bar IS NULL OR max_points >= bar THEN 'possible'
-                    ELSE coalesce(finding, 'undecided')
-               END AS verdict""",
-            "IF(verdict = 'possible', coalesce(wins, '[]'), NULL) AS rival_wins",
-        )
+    own_wins = remaining.selectExpr(*SEASON_TEAM, "match_id", "team_id AS winner_id")
+    decisive = own_wins.union(searched.where("match_id IS NOT NULL")).selectExpr("*", "'possible' AS verdict")
+    proved = [*SEASON_TEAM, "verdict"]
+    baseline = remaining.where("is_contested IS NULL").selectExpr(
+        "season_id", "'baseline' AS verdict", "match_id", "opponent_team_id AS winner_id"
     )
-
-
-def proving_results(matches: DataFrame, verdicts: DataFrame, season_id: int, team_id: int) -> DataFrame:
-    """One team's proof in full: each remaining ``match_id`` of its season with its ``winner_id``, null for a draw."""
-    in_season = f"season_id = {season_id}L"
-    teams = verdicts.where(in_season)
-    rival_wins = teams.where(f"team_id = {team_id}L").selectExpr(
-        "inline(from_json(rival_wins, 'ARRAY<STRUCT<match_id: BIGINT, winner_id: BIGINT>>'))"
+    return (
+        attach(verdicts, decisive.select(proved).distinct(), proved, "anti")
+        .unionByName(attach(decisive, verdicts, proved, "inner"), allowMissingColumns=True)
+        .unionByName(baseline, allowMissingColumns=True)
     )
-    sides = match_sides(open_fixtures(matches.where(f"{in_season} AND status <> 'CANCELLED'")))
-    winner = f"""coalesce(max(team_id) FILTER (WHERE team_id = {team_id}L),
-                          max(team_id) FILTER (WHERE verdict = 'out_of_reach'),
-                          max(winner_id)) AS winner_id"""
-    judged = attach(sides, teams, SEASON_TEAM).join(rival_wins, "match_id", "left")
-    return judged.groupBy("match_id").agg(*exprs(winner))
 
 
-def _contested_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
-    """Both sides of the remaining matches between two contenders, each with its team's points."""
+def _remaining_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
+    """The contenders' sides of remaining matches, with their points and whether the opponent contends too."""
     remaining = open_fixtures(sides).select(*SEASON_TEAM, "opponent_team_id", "match_id")
-    opponents = contenders.selectExpr("season_id", "team_id AS opponent_team_id")
-    return attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, opponents.columns, "semi")
+    opponents = contenders.selectExpr("season_id", "team_id AS opponent_team_id", "true AS is_contested")
+    return attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, ["season_id", "opponent_team_id"])
 
 
 def _search_all(doubtful: DataFrame, contested: DataFrame) -> DataFrame:
-    """One search per doubtful team, each over a copy of its season's contested matches."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            findings, proofs = [], []
-            for team, ceiling, sides in zip(batch["team_id"], batch["max_points"], batch["sides"], strict=True):
-                rivals = _Rivals(team.as_py(), ceiling.as_py(), sides.as_py())
-                findings.append(rivals.search())
-                proofs.append(json.dumps([{"match_id": match, "winner_id": winner} for match, winner in rivals.wins]))
-            yield batch.select(SEASON_TEAM).append_column("finding", findings).append_column("wins", proofs)
-
-    packed = contested.groupBy("season_id").agg(
-        *exprs("sort_array(collect_list(array(team_id, opponent_team_id, match_id, total_points))) AS sides")
-    )
-    searches = spread(doubtful.select(*SEASON_TEAM, "max_points").join(packed, "season_id"), *SEASON_TEAM)
-    return searches.mapInArrow(search, "season_id BIGINT, team_id BIGINT, finding STRING, wins STRING")
+    """The wins among rivals that each doubtful team needs, or one row without a match if none will do."""
+    asking = doubtful.selectExpr(*SEASON_TEAM, "max_points", f"pmod(xxhash64(team_id), {_SEARCHERS}) AS searcher")
+    sides = contested.selectExpr("season_id", "array(team_id, opponent_team_id, match_id, total_points) AS side")
+    copies = attach(sides, asking.select("season_id", "searcher").distinct(), ["season_id"], "inner")
+    schema = "season_id BIGINT, team_id BIGINT, match_id BIGINT, winner_id BIGINT"
+    return map_groups(asking.unionByName(copies, allowMissingColumns=True), ["season_id", "searcher"], _search, schema)
+
+
+def _search(batch: pa.RecordBatch) -> Batches:
+    for group in each_group(batch, ["season_id", "searcher"]):
+        sides, found = sorted(group["side"].drop_null().to_pylist()), []
+        for team in group.filter(group["side"].is_null()).to_pylist():
+            rivals = _Rivals(team["team_id"], team["max_points"], sides)
+            wins = rivals.wins if rivals.search() else [(None, None)]
+            found += [(team["season_id"], team["team_id"], *win) for win in wins]
+        if found:
+            columns = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
+            yield pa.record_batch(columns, names=[*SEASON_TEAM, "match_id", "winner_id"])
 
 
 class _Rivals:
@@ -121,18 +107,43 @@ class _Rivals:
                 self._room[rival] = self._room.get(rival, ceiling - points) - 1
                 self._drawn[rival][opponent].append(match)
 
-    def search(self) -> str:
-        """Go depth first through the ways to turn draws into defeats until nobody is short of room."""
+    def search(self) -> bool:
+        """Go depth first through the ways to turn draws into defeats. Is there one that leaves nobody short of room?"""
         trail: list[Iterator[bool]] = []
-        for _ in range(_SEARCH_STEPS):
-            if min(self._room.values(), default=0) >= 0:
-                return "possible"
-            trail.append(self._further_defeats())
+        has_failed = False
+        while min(self._room.values(), default=0) < 0:
+            # The first descent nearly always succeeds, so the costly bound waits until one has not.
+            trail.append(self._further_defeats() if not has_failed or self._shortfall_can_flow() else iter(()))
             while not next(trail[-1], False):
+                has_failed = True
                 trail.pop()
                 if not trail:
-                    return "squeezed_out"
-        return "undecided"
+                    return False
+        return True
+
+    def _shortfall_can_flow(self) -> bool:
+        """Whether every missing point can be passed along drawn matches to a rival with two points of room for it."""
+        room = {rival: room if room < 0 else room // 2 for rival, room in self._room.items()}
+        capacity = defaultdict(Counter)
+        for loser in room:
+            capacity[loser].update({winner: len(self._drawn[loser][winner]) for winner in self._possible_winners(loser)})
+        while short := [rival for rival in room if room[rival] < 0]:
+            reached_from, queue = dict.fromkeys(short), deque(short)
+            while queue and room[queue[0]] <= 0:
+                loser = queue.popleft()
+                onward = [winner for winner, left in capacity[loser].items() if left and winner not in reached_from]
+                reached_from.update(dict.fromkeys(onward, loser))
+                queue.extend(onward)
+            if not queue:
+                return False
+            rival = queue[0]
+            room[rival] -= 1
+            while (loser := reached_from[rival]) is not None:
+                capacity[loser][rival] -= 1
+                capacity[rival][loser] += 1
+                rival = loser
+            room[rival] += 1
+        return True
 
     def _further_defeats(self) -> Iterator[bool]:
         """Make, and on being resumed undo, each possible defeat of the rival with the least choice."""

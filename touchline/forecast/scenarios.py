@@ -1,7 +1,6 @@
 """Sampled season endings as ordinary rows.
 
-Nothing here needs a season to fit in one task, so these operators carry the seasons that are too
-large to be packed. They also let an analyst look into single scenarios.
+They let an analyst look into the very scenarios that a forecast with the same seed sums up.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from touchline.operators.skew import attach
 from touchline.operators.staging import per_side
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, table_leaders
 from touchline.sources.partitions import spread
+from touchline.sources.scratch import materialize
 
 SCENARIO = ("season_id", "scenario_id")
 
@@ -28,7 +28,7 @@ _ROWS_PER_BATCH = 250_000
 
 
 def scenario_scores(fixtures: DataFrame, scenarios: int, seed: int) -> DataFrame:
-    """One sampled score per rated fixture and ``scenario_id``, which counts from 0."""
+    """One sampled score per rated fixture and ``scenario_id``, which counts from 0. Goals beyond 64 bits are null."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _ROWS_PER_BATCH // scenarios)
@@ -36,12 +36,14 @@ def scenario_scores(fixtures: DataFrame, scenarios: int, seed: int) -> DataFrame
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
                 fixture, scenario = np.divmod(np.arange(len(part) * scenarios), scenarios)
-                goals = [side.ravel().astype(np.int64) for side in ScoreSampler(part).draw(range(scenarios))]
+                goals = [side.ravel().astype(float) for side in ScoreSampler(part).draw(range(scenarios))]
                 ids = [part[name].take(fixture) for name in _FIXTURE_IDS]
                 yield pa.record_batch([*ids, scenario, *goals], names=list(_SCORE_COLUMNS))
 
     shared_out = spread(with_streams(fixtures, seed), "stream")
-    return shared_out.mapInArrow(sample, listed(f"{name} BIGINT" for name in _SCORE_COLUMNS))
+    *ids, home, away = _SCORE_COLUMNS
+    sampled = shared_out.mapInArrow(sample, f"{listed(f'{name} BIGINT' for name in ids)}, {home} DOUBLE, {away} DOUBLE")
+    return sampled.selectExpr(*ids, *(f"try_cast({name} AS BIGINT) AS {name}" for name in (home, away)))
 
 
 def scenario_sides(scores: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def title_race(standings: DataFrame, fixtures: DataFrame) -> tuple[DataFrame, Da
     sides = per_side(fixtures, team_id=("home_team_id", "away_team_id"))
     remaining = sides.groupBy(*SEASON_TEAM).agg(*exprs("count(*) AS remaining"))
     leaders = standings.groupBy("season_id").agg(*exprs("max(total_points) AS leader_points"))
-    contenders = (
+    contenders = materialize(
         attach(attach(standings, remaining, SEASON_TEAM), leaders, ["season_id"])
         .where("leader_points IS NULL OR total_points + 3 * coalesce(remaining, 0) >= leader_points")
         .select(*standings.columns)

@@ -1,49 +1,29 @@
 """Forecasts made by sampling the rest of every season many times.
 
-Written as rows, a forecast is 10,000 times the size of its input. So a season whose size has been
-checked is packed into one row and copied once per range of scenarios; each copy is played inside a
-task, and only tallies are shuffled. A season too large for that is played as scenario rows. Both
-ways draw the same scores, so the result does not depend on which one a season takes.
+Written as a row per scenario, a forecast is 10,000 times the size of its input, so it is computed on blocks
+of scenarios instead. Every season takes the same way, in as many parts as its size calls for.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.forecast import packed
+from touchline.forecast.blocks import block_champions, block_outcomes, in_blocks, with_gains
 from touchline.forecast.draws import with_streams
 from touchline.forecast.inputs import check_forecast_inputs
-from touchline.forecast.scenarios import (
-    SCENARIO,
-    scenario_champions,
-    scenario_scores,
-    scenario_sides,
-    scenario_standings,
-    title_race,
-)
+from touchline.forecast.places import block_places
+from touchline.forecast.scenarios import scenario_scores, scenario_standings, title_race
 from touchline.functions.expressions import exprs, listed
 from touchline.operators.predictions import FIXTURE_RATE_COLUMNS
-from touchline.operators.skew import attach, first_rows
-from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, with_table_position
-from touchline.sources.partitions import task_slots
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.operators.skew import attach
+from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA
+from touchline.sources.scratch import materialize
 
 SCENARIOS = 10_000
 SEED = 42
 
-# The most teams and fixtures that are packed into one row; about 25 MB.
-PACKED_ROWS = 400_000
-
-# Work is measured in cells: one team or fixture in one scenario.
-_CELLS_PER_COPY = 4_000_000
-_CELLS_PER_TASK = 200_000_000
-_MOST_COPIES = 100
-
-_OUTCOME_POINTS = {"win": 3, "draw": 1, "loss": 0}
+# About how many teams, or fixtures, of one season are worked on together.
+PART_ROWS = 250
 
 
 class SeasonForecast:
@@ -61,34 +41,29 @@ class SeasonForecast:
         seed: int = SEED,
         *,
         require_fixtures: bool = True,
-        packed_rows: int = PACKED_ROWS,
+        part_rows: int = PART_ROWS,
     ):
         if scenarios < 1:
             raise ValueError("A forecast needs at least one scenario")
         self._scenarios = scenarios
         self._seed = seed
-        self._is_packed = f"accepted AND teams + fixtures <= {packed_rows}"
-        self._is_oversized = f"accepted AND teams + fixtures > {packed_rows}"
+        self._part_rows = part_rows
 
         teams = standings.selectExpr("season_id", f"struct(team_id, {listed(TABLE_CRITERIA)}) AS team")
-        seeded = with_streams(fixtures.select(*FIXTURE_RATE_COLUMNS), seed)
-        games = seeded.selectExpr("season_id", f"struct({listed(seeded.drop('season_id').columns)}) AS fixture")
-        self._entries = materialize(teams.unionByName(games, allowMissingColumns=True))
-        self.checks, self._sizes = materialize_measured(
-            check_forecast_inputs(*self._unpack(self._entries), require_fixtures),
-            f"coalesce(sum(IF({self._is_packed}, teams + fixtures, 0)), 0) AS packed_rows",
-            f"count_if({self._is_oversized}) AS oversized_seasons",
+        rated = [name for name in FIXTURE_RATE_COLUMNS if name != "season_id"]
+        games = fixtures.selectExpr("season_id", f"struct({listed(rated)}) AS fixture")
+        entries = materialize(teams.unionByName(games, allowMissingColumns=True))
+        inputs = [entries.where(f"{kind} IS NOT NULL").select("season_id", f"{kind}.*") for kind in ("team", "fixture")]
+        self.checks = materialize(check_forecast_inputs(*inputs, require_fixtures))
+        self._parts = self.checks.where("accepted").selectExpr(
+            "season_id", f"ceil(greatest(teams, fixtures) / {part_rows}) AS parts"
         )
+        self._teams, self._fixtures = (attach(rows, self._parts, ["season_id"], "inner") for rows in inputs)
 
     def title_probabilities(self) -> DataFrame:
         """Each team's titles as a count and as a share of the scenarios, zeros included."""
-
-        def from_rows(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-            champions = scenario_champions(self._final_tables(*title_race(teams, fixtures)))
-            return champions.selectExpr(*SEASON_TEAM, "1L AS titles")
-
-        everyone = self._unpack(self._seasons("accepted"))[0].selectExpr(*SEASON_TEAM, "0L AS titles")
-        tallies = self._tally("team_id BIGINT", ["titles"], packed.tally_titles, from_rows).unionByName(everyone)
+        won = self._champions().selectExpr("season_id", "explode(champions) AS team_id", "1L AS titles")
+        tallies = won.unionByName(self._teams.selectExpr(*SEASON_TEAM, "0L AS titles"))
         return tallies.groupBy(*SEASON_TEAM).agg(
             *exprs(
                 f"{self._scenarios}L AS simulation_count",
@@ -99,17 +74,7 @@ class SeasonForecast:
 
     def finishing_places(self) -> DataFrame:
         """Each team's chances of a top-four and of a bottom-three finish, and its mean place."""
-
-        def from_rows(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-            placed = with_table_position(self._final_tables(teams, fixtures), "place", SCENARIO)
-            return attach(placed, self.checks.select("season_id", "teams"), ["season_id"]).selectExpr(
-                *SEASON_TEAM,
-                f"bigint(place <= {packed.TOP_PLACES}) AS top",
-                f"bigint(place > teams - {packed.BOTTOM_PLACES}) AS bottom",
-                "place",
-            )
-
-        tallies = self._tally("team_id BIGINT", ["top", "bottom", "place"], packed.tally_places, from_rows)
+        tallies = block_places(self._final_tables(self._teams, self._fixtures), self._marks())
         return tallies.groupBy(*SEASON_TEAM).agg(
             *exprs(
                 f"sum(top) / {self._scenarios} AS top_four_probability",
@@ -120,31 +85,25 @@ class SeasonForecast:
 
     def winning_points(self) -> DataFrame:
         """Per season, quantiles of the champion's points and how often several teams reach them."""
-
-        def from_rows(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-            finals = self._final_tables(*title_race(teams, fixtures)).where("total_points IS NOT NULL")
-            levels = finals.groupBy(*SCENARIO, "total_points").agg(*exprs("count(*) AS teams"))
-            return first_rows(levels, SCENARIO, "total_points DESC").selectExpr(
-                "season_id", "total_points AS points", "1L AS reached", "bigint(teams > 1) AS shared"
-            )
-
         histogram = (
-            self._tally("points BIGINT", ["reached", "shared"], packed.tally_winning_points, from_rows)
+            self._champions()
+            .selectExpr("season_id", "inline(arrays_zip(points, shared))")
+            .where("points IS NOT NULL")
             .groupBy("season_id", "points")
-            .agg(*exprs("sum(reached) AS reached", "sum(shared) AS shared"))
+            .agg(*exprs("count(*) AS reached", "count_if(shared) AS shared"))
             .selectExpr("*", "sum(reached) OVER (PARTITION BY season_id ORDER BY points) AS at_most")
         )
         quantiles = (
             f"min(points) FILTER (WHERE 100 * at_most >= {level * self._scenarios}) AS points_p{level}"
             for level in (10, 50, 90)
         )
-        present = self._seasons("accepted").selectExpr("season_id", "fixture.stream", "team.total_points")
+        present = self._teams.unionByName(self._fixtures, allowMissingColumns=True)
         return (
             present.unionByName(histogram, allowMissingColumns=True)
             .groupBy("season_id")
             .agg(
                 *exprs(
-                    "count(stream) AS fixtures",
+                    "count(lambda_home) AS fixtures",
                     "max(total_points) AS leader_points",
                     *quantiles,
                     f"sum(shared) / {self._scenarios} AS tiebreak_probability",
@@ -154,78 +113,28 @@ class SeasonForecast:
 
     def fixture_importance(self) -> DataFrame:
         """For each side of each fixture and each outcome: how often it occurs, and with a title."""
-        side = ("fixture_id", "is_home", "season_id", "team_id")
-        counts = [name for outcome in _OUTCOME_POINTS for name in (outcome, f"{outcome}_titles")]
-
-        def from_rows(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-            champions = scenario_champions(self._final_tables(*title_race(teams, fixtures)))
-            sides = scenario_sides(scenario_scores(fixtures, self._scenarios, self._seed))
-            flags = []
-            for outcome, points in _OUTCOME_POINTS.items():
-                flags.append(f"bigint(points = {points}) AS {outcome}")
-                flags.append(f"bigint(points = {points} AND team_id <=> champion) AS {outcome}_titles")
-            crowned = attach(sides, champions.selectExpr(*SCENARIO, "team_id AS champion"), SCENARIO)
-            return crowned.selectExpr(*side, *flags)
-
-        keys = "fixture_id BIGINT, is_home BOOLEAN, team_id BIGINT"
-        outcomes = listed(f"'{outcome}', {outcome}, {outcome}_titles" for outcome in _OUTCOME_POINTS)
         return (
-            self._tally(keys, counts, packed.tally_fixture_outcomes, from_rows)
-            .groupBy(*side)
-            .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
-            .selectExpr(*side, f"stack(3, {outcomes}) AS (outcome, scenario_count, title_count)")
-            .select("fixture_id", "is_home", "outcome", "season_id", "team_id", "scenario_count", "title_count")
+            block_outcomes(self._in_blocks(self._fixtures), self._champions())
+            .groupBy("fixture_id", "is_home", "outcome", "season_id", "team_id")
+            .agg(*exprs("sum(scenario_count) AS scenario_count", "sum(title_count) AS title_count"))
         )
 
-    @staticmethod
-    def _unpack(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        teams, fixtures = (entries.where(f"{kind} IS NOT NULL") for kind in ("team", "fixture"))
-        return teams.select("season_id", "team.*"), fixtures.select("season_id", "fixture.*").drop("stream")
-
-    def _seasons(self, condition: str) -> DataFrame:
-        return attach(self._entries, self.checks.where(condition).select("season_id"), ["season_id"], "semi")
+    def _in_blocks(self, fixtures: DataFrame) -> DataFrame:
+        return in_blocks(with_streams(fixtures, self._seed), "stream", self._scenarios)
 
     def _final_tables(self, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-        return scenario_standings(scenario_scores(fixtures, self._scenarios, self._seed), teams, self._scenarios)
-
-    def _tally(
-        self,
-        keys: str,
-        counts: Sequence[str],
-        from_arrays: Callable[[packed.PackedSeason, range], list],
-        from_rows: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Partial ``counts`` by season and ``keys``, from packed and oversized seasons alike."""
-        fields = ["season_id BIGINT", *keys.split(", "), *(f"{name} BIGINT" for name in counts)]
-        names = [field.split()[0] for field in fields]
-
-        def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for season_id, teams, fixtures, start, stop in zip(*batch.columns, strict=True):
-                    parts = (pa.RecordBatch.from_struct_array(part.values) for part in (teams, fixtures))
-                    columns = from_arrays(packed.PackedSeason(*parts), range(start.as_py(), stop.as_py()))
-                    yield pa.record_batch([pa.repeat(season_id, len(columns[0])), *columns], names=names)
-
-        tallies = self._packed_copies().mapInArrow(play, listed(fields))
-        if self._sizes["oversized_seasons"]:
-            tallies = tallies.unionByName(from_rows(*self._unpack(materialize(self._seasons(self._is_oversized)))))
-        return tallies
-
-    def _packed_copies(self) -> DataFrame:
-        """One row per packed season and range of scenarios, in tasks of about equal work."""
-        total = self._scenarios
-        slots = task_slots(self.checks.sparkSession)
-        waves = max(1, math.ceil(self._sizes["packed_rows"] * total / _CELLS_PER_TASK / slots))
-        copies = f"least({_MOST_COPIES}, ceil((size(teams) + size(fixtures)) * {total}L / {_CELLS_PER_COPY}))"
-        return (
-            self._seasons(self._is_packed)
-            .groupBy("season_id")
-            .agg(*exprs("collect_list(team) AS teams", "collect_list(fixture) AS fixtures"))
-            .selectExpr("*", f"ceil({total} / {copies}) AS width")
-            .selectExpr("*", f"explode(sequence(0L, {total - 1}L, width)) AS start")
-            .selectExpr("season_id", "teams", "fixtures", "start", f"least(start + width, {total}) AS stop")
-            .repartition(waves * slots, "season_id", "start")
-        )
+        return with_gains(in_blocks(teams, "team_id", self._scenarios), self._in_blocks(fixtures))
+
+    def _champions(self) -> DataFrame:
+        return block_champions(self._final_tables(*title_race(self._teams, self._fixtures)))
+
+    def _marks(self) -> DataFrame:
+        """For every part, the final totals in the first scenario of about one team per part."""
+        sampled = self._teams.where(f"parts > 1 AND pmod(xxhash64(season_id, team_id), {self._part_rows}) = 0")
+        finals = scenario_standings(scenario_scores(self._fixtures.where("parts > 1"), 1, self._seed), sampled, 1)
+        marks = finals.groupBy("season_id").agg(*exprs(f"collect_list(struct(team_id, {listed(TABLE_CRITERIA)})) AS marks"))
+        copies = marks.join(self._parts, "season_id").selectExpr("*", "explode(sequence(0L, parts - 1)) AS copy")
+        return in_blocks(copies, "copy", self._scenarios).selectExpr("season_id", "block", "copy AS part", "marks")
 
 
 def title_leaderboard(titles: DataFrame) -> DataFrame:
