@@ -47,14 +47,14 @@ def test_cross_league_ratings_solve_their_equations(spark, small_dir):
 
 def test_shuffling_the_nodes_and_splitting_hubs_changes_nothing(results, sides):
     solution = network.colley_ratings(results, links_per_task=8, broadcast_nodes=0)
-    assert solution.converged
+    assert solution.error < 0.001
     assert dict(values(solution.nodes, "team_id", "rating")) == pytest.approx(exact_colley(sides), abs=0.001)
     assert dict(values(solution.nodes, "team_id", "matches_played")) == Counter(side["team_id"] for side in sides)
 
 
-def test_running_out_of_steps_is_reported(results):
-    solution = network.colley_ratings(results, max_steps=1)
-    assert not solution.converged and solution.error > 0.001
+def test_a_stalled_solver_raises_rather_than_return_rough_values(results):
+    with pytest.raises(RuntimeError, match="stalled"):
+        network.colley_ratings(results, patience=0)
 
 
 def test_prestige_is_the_walkers_long_run_share(spark, tables):
@@ -101,9 +101,8 @@ def test_elo_equals_playing_the_matches_in_order(results, sides, matches_per_tas
     ]
 
 
-@pytest.mark.parametrize("matches_per_task", [10_000, 80])
-def test_strengths_equal_a_long_plain_iteration(results, sides, matches_per_task):
-    found = keyed(strengths.attack_defence_strengths(results, matches_per_task), "season_id", "team_id")
+def test_strengths_equal_a_long_plain_iteration(results, sides):
+    found = keyed(strengths.attack_defence_strengths(results).nodes, "season_id", "team_id")
     counted = Counter((side["season_id"], side["team_id"]) for side in sides)
     assert {key: row["matches_played"] for key, row in found.items()} == counted
     for season in {side["season_id"] for side in sides}:
@@ -119,7 +118,6 @@ def test_strengths_equal_a_long_plain_iteration(results, sides, matches_per_task
             attack = (goals.sum(axis=1) + 5) / (usual @ defence + 5)
             defence = (goals.sum(axis=0) + 5) / (attack @ usual + 5)
         fitted = [found[season, team] for team in teams]
-        assert all(row["converged"] for row in fitted)
         assert [row["attack"] for row in fitted] == pytest.approx(attack, rel=0.001)
         assert [row["defence"] for row in fitted] == pytest.approx(defence, rel=0.001)
 
@@ -132,9 +130,10 @@ def test_strengths_converge_when_two_teams_play_most_of_the_matches(spark):
         "id % 5 AS home_team_score",
         "id % 3 AS away_team_score",
     )
-    assert values(strengths.attack_defence_strengths(results), "converged") == [(True,)] * 6
+    solution = strengths.attack_defence_strengths(results)
+    assert solution.error <= strengths.TOLERANCE and solution.nodes.count() == 6
 
 
 def test_strengths_are_one_in_a_season_without_goals(spark):
     fitted = strengths.attack_defence_strengths(results_of(spark, [match(1, 1, 2, (0, 0))]))
-    assert values(fitted, "attack", "defence") == [(1, 1), (1, 1)]
+    assert values(fitted.nodes, "attack", "defence") == [(1, 1), (1, 1)]

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans import inputs
 from touchline.ratings import elo, network, pools, strengths
 from touchline.ratings.solver import Solution
-from touchline.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
 
 def _reported(name: str, solution: Solution) -> DataFrame:
-    level, verdict = (logging.INFO, "converged") if solution.converged else (logging.WARNING, "did not converge")
-    log.log(level, "%s %s in %d steps; the error is at most %.2g", name, verdict, solution.steps, solution.error)
+    log.info("%s converged in %d steps; the error is at most %.2g", name, solution.steps, solution.error)
     return solution.nodes
 
 
@@ -25,14 +23,7 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each team's attack and defence per season, adjusted for its opponents."""
-    fitted, report = materialize_measured(
-        strengths.attack_defence_strengths(inputs.results(spark, data_dir)), "count_if(NOT converged) AS unsettled"
-    )
-    if report["unsettled"]:
-        log.warning("The fit did not converge for %(unsettled)d team seasons", report)
-    else:
-        log.info("The fit converged in every season")
-    return fitted.drop("converged")
+    return _reported("The strengths", strengths.attack_defence_strengths(inputs.results(spark, data_dir)))
 
 
 def cross_league_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

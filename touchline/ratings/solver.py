@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -50,10 +51,9 @@ class Equations:
 
 
 class Solution(NamedTuple):
-    """The nodes with their ``value``, and how the search for it ended."""
+    """The nodes with their ``value``, the steps taken and the bound on the error."""
 
     nodes: DataFrame
-    converged: bool
     steps: int
     error: float
 
@@ -62,13 +62,14 @@ def solve(
     nodes: DataFrame,
     links: DataFrame,
     equations: Equations,
-    max_steps: int = 300,
+    patience: int = 200,
     links_per_task: int = 2_000_000,
     broadcast_nodes: int = 100_000,
 ) -> Solution:
     """Solve for ``nodes`` (node, degree, …) over ``links`` (source, target, weight).
 
     ``degree`` is at least the number of a node's outgoing links, and no two links have the same ends.
+    Steps go on until the tolerance is met. If ``patience`` steps in a row bring it no nearer, this raises.
     """
     first_guess = f"array(double({equations.start})) AS updates", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
     state, size = materialize_measured(
@@ -89,8 +90,9 @@ def solve(
     largest_error = "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error"
     products = listed(f"sum(({equations.importance}) * changes[0] * get(changes, {age}))" for age in range(_MEMORY))
     weights, gram = np.ones(1), np.zeros((0, 0))
+    least_error, best_step = math.inf, 0
     try:
-        for step in range(1, max_steps + 1):
+        for step in count(1):
             stepped = _step(_blended(state, weights, len(gram)), links, equations, strategy)
             store = materialize if step % _STEPS_PER_TABLE else stage
             state, measures = measured(store, stepped, largest_error, f"array({products}) AS products")
@@ -98,10 +100,14 @@ def solve(
             log.debug("Step %d: error at most %g", step, error)
             if error <= equations.tolerance:
                 break
+            if error < least_error:
+                least_error, best_step = error, step
+            if step - best_step >= patience:
+                raise RuntimeError(f"The solver stalled after {step} steps with an error of up to {least_error:.2g}")
             weights, gram = _mix(gram, measures["products"])
     finally:
         links.unpersist()
-    return Solution(state.select(*nodes.columns, "value"), error <= equations.tolerance, step, error)
+    return Solution(state.select(*nodes.columns, "value"), step, error)
 
 
 def _salted(links: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -7,104 +7,29 @@ adding ``PRIOR_GOALS`` to each side of the balance, which pulls teams with few m
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
-from touchline.operators.skew import attach, split_by_size
+from touchline.operators.skew import attach
 from touchline.operators.staging import per_side
-from touchline.ratings.solver import Equations, solve
-from touchline.sources.partitions import spread
-from touchline.sources.scratch import materialize
+from touchline.ratings.solver import Equations, Solution, solve
+from touchline.sources.scratch import materialize, stage_measured
 
 PRIOR_GOALS = 5
-TOLERANCE = 0.0002
+TOLERANCE = 0.0005
 
-_MAX_NEWTON_STEPS = 200
-_MAX_GRADIENT_STEPS = 500
-_RESULT_COLUMNS = ("home_team_id", "away_team_id", "home_team_score", "away_team_score")
-_SCHEMA = "season_id BIGINT, team_id BIGINT, matches_played BIGINT, attack DOUBLE, defence DOUBLE, converged BOOLEAN"
+# A Newton step is solved until this share of the error is left, and changes no logarithm by more than 1.
+# So this many of them reach any strength that 64-bit goal counts can call for.
+_STEP_ACCURACY = 0.02
+_NEWTON_STEPS = 200
 
 
-def attack_defence_strengths(results: DataFrame, matches_per_task: int = 1_000_000) -> DataFrame:
-    """Each team's ``attack`` and ``defence`` (greater means leakier), and whether the fit ``converged``.
+def attack_defence_strengths(results: DataFrame, **limits: int) -> Solution:
+    """Each team's ``attack`` and ``defence`` (greater means leakier).
 
-    Seasons of a checked size are fitted inside tasks, in one pass. Larger ones are fitted by
-    iterating over the cluster.
+    This is Newton's method on the logarithms; simple alternation would crawl when two teams meet very often.
+    Each step is solved on a graph that links every attack with the defences it met, so no task holds a season.
     """
-    ordinary, oversized = split_by_size(results.select("season_id", *_RESULT_COLUMNS), ["season_id"], matches_per_task)
-    packed = f"sort_array(collect_list(struct({', '.join(_RESULT_COLUMNS)}))) AS results"
-    strengths = spread(ordinary, "season_id").groupBy("season_id").agg(*exprs(packed)).mapInArrow(_fit_packed, _SCHEMA)
-    return strengths if oversized is None else strengths.unionByName(_fit_on_cluster(oversized))
-
-
-def _fit_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seasons = zip(batch["season_id"], batch["results"], strict=True)
-        yield pa.concat_batches([_fit_season(season_id, results.values) for season_id, results in seasons])
-
-
-def _fit_season(season_id: pa.Scalar, results: pa.StructArray) -> pa.RecordBatch:
-    home, away, home_goals, away_goals = (results.field(name).to_numpy() for name in _RESULT_COLUMNS)
-    team_ids, scorer = np.unique(np.concatenate([home, away]), return_inverse=True)
-    # Each side of a result links an attack with a defence. All attacks are numbered before all defences.
-    ends = np.stack([scorer, len(team_ids) + np.roll(scorer, len(home))])
-    usual = np.repeat([home_goals.mean(), away_goals.mean()], len(home))
-    strengths, converged = _balance(ends, usual, np.concatenate([home_goals, away_goals]))
-    return pa.record_batch(
-        {
-            "season_id": pa.repeat(season_id, len(team_ids)),
-            "team_id": team_ids,
-            "matches_played": np.bincount(scorer),
-            "attack": strengths[: len(team_ids)],
-            "defence": strengths[len(team_ids) :],
-            "converged": np.full(len(team_ids), converged),
-        }
-    )
-
-
-def _balance(ends: np.ndarray, usual: np.ndarray, goals: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Newton's method on the logarithms. Simple alternation would crawl when two teams meet very often."""
-
-    def per_strength(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(ends.ravel(), np.concatenate([amounts, amounts]))
-
-    def curvature(expected: np.ndarray, prior: np.ndarray, move: np.ndarray) -> np.ndarray:
-        return per_strength(expected * move[ends].sum(axis=0)) + prior * move
-
-    wanted = per_strength(goals) + PRIOR_GOALS
-    strengths = np.ones(len(wanted))
-    for _ in range(_MAX_NEWTON_STEPS):
-        expected, prior = usual * strengths[ends].prod(axis=0), PRIOR_GOALS * strengths
-        reached = per_strength(expected) + prior
-        if (abs(wanted - reached) / prior).max() <= TOLERANCE:
-            return strengths, True
-        move = _conjugate_gradients(partial(curvature, expected, prior), reached, wanted - reached)
-        strengths = strengths * np.exp(move / max(1, 2 * abs(move).max()))
-    return strengths, False
-
-
-def _conjugate_gradients(times: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """A rough solution of ``times(x) = target`` for a positive definite matrix with the given diagonal."""
-    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
-    size = first_size = residual @ direction
-    for _ in range(_MAX_GRADIENT_STEPS):
-        image = times(direction)
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        earlier_size, size = size, residual @ (residual / diagonal)
-        if size <= 1e-4 * first_size:
-            break
-        direction = residual / diagonal + size / earlier_size * direction
-    return solution
-
-
-def _fit_on_cluster(results: DataFrame) -> DataFrame:
-    """Solve for the logarithms on a graph that links every attack with the defences it met."""
     means = results.groupBy("season_id").agg(
         *exprs("avg(home_team_score) AS home_mean", "avg(away_team_score) AS away_mean")
     )
@@ -120,23 +45,41 @@ def _fit_on_cluster(results: DataFrame) -> DataFrame:
     links = materialize(
         sides.selectExpr("goals", "usual", f"stack(2, {attack}, {defence}, {defence}, {attack}) AS (source, target)")
         .groupBy("source", "target")
-        .agg(*exprs("sum(usual) AS weight", "sum(goals) AS goals", "count(*) AS matches"))
+        .agg(*exprs("sum(usual) AS weight", "sum(double(goals)) AS goals", "count(*) AS matches"))
     )
     nodes = links.groupBy(*exprs("source AS node")).agg(*exprs("sum(matches) AS degree", "sum(goals) AS goals"))
-    equations = Equations(
-        start="0",
-        sent="exp(value)",
-        update=f"ln((goals + {PRIOR_GOALS}) / (inflow + {PRIOR_GOALS}))",
-        error=f"abs(change) * (inflow + {PRIOR_GOALS}) / {PRIOR_GOALS}",
-        tolerance=TOLERANCE,
-        importance=f"goals + {PRIOR_GOALS}",
-    )
-    solution = solve(nodes, links, equations)
-    return solution.nodes.groupBy("node.season_id", "node.team_id").agg(
+    solution = _balance(nodes, links, **limits)
+    strengths = solution.nodes.groupBy("node.season_id", "node.team_id").agg(
         *exprs(
             "max(degree) AS matches_played",
-            "exp(max(value) FILTER (WHERE node.attacks)) AS attack",
-            "exp(max(value) FILTER (WHERE NOT node.attacks)) AS defence",
-            f"{solution.converged} AS converged",
+            "max(strength) FILTER (WHERE node.attacks) AS attack",
+            "max(strength) FILTER (WHERE NOT node.attacks) AS defence",
         )
     )
+    return solution._replace(nodes=strengths)
+
+
+def _balance(nodes: DataFrame, links: DataFrame, **limits: int) -> Solution:
+    current = nodes.selectExpr("*", "1D AS strength")
+    for step in range(_NEWTON_STEPS):
+        met = attach(links, current.selectExpr("node AS source", "strength"), ["source"], "inner")
+        exposure = met.groupBy(*exprs("target AS node")).agg(*exprs("sum(weight * strength) AS exposure"))
+        balances = current.join(exposure, "node").selectExpr(
+            "*", f"strength * (exposure + {PRIOR_GOALS}) AS reached", f"goals + {PRIOR_GOALS} - reached AS missing"
+        )
+        error = f"coalesce(max(abs(missing) / strength / {PRIOR_GOALS}), 0D) AS error"
+        balances, fit = stage_measured(balances, error)
+        if fit["error"] <= TOLERANCE:
+            return Solution(balances, step, fit["error"])
+        equations = Equations(
+            start="missing / reached / 2",
+            sent="strength * value",
+            update="(missing - strength * inflow) / reached",
+            error=f"abs(change) * reached / strength / {PRIOR_GOALS}",
+            tolerance=max(_STEP_ACCURACY * fit["error"], TOLERANCE / 2),
+            importance="reached",
+        )
+        moves = solve(balances, links, equations, **limits).nodes
+        damping = moves.selectExpr("greatest(max(abs(value)), 1D)").first()[0]
+        current = moves.selectExpr(*nodes.columns, f"strength * exp(value / {damping!r}D) AS strength")
+    raise RuntimeError(f"The strengths stalled with an error of up to {fit['error']:.2g}")
