@@ -42,9 +42,7 @@ def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, request,
             assert row[f"delay_p{level}"] in ordered[near]
 
 
-@pytest.mark.parametrize("exact_totals", [2**14, 0], ids=["convolved", "resampled"])
-def test_intervals_match_the_exact_bootstrap_distribution(spark, monkeypatch, exact_totals):
-    monkeypatch.setattr(estimates, "_EXACT_TOTALS", exact_totals)
+def test_intervals_match_the_exact_bootstrap_distribution(spark):
     scored = {1: [0, 0, 1, 1, 1, 2, 2, 3, 7] * 4, 2: [2, 2, 2], 3: [0], 4: [0, 40]}
     games = [match(100 * team + n, team, 99, (goals, 0)) for team, own in scored.items() for n, goals in enumerate(own)]
     found = keyed(estimates.goal_average_intervals(results_of(spark, games), seed=1), "team_id")

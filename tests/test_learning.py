@@ -24,7 +24,7 @@ def history(medium_dir):
 def test_outcome_model_beats_the_training_shares_on_later_matches(spark, medium_dir, history, warehouse_dir):
     scored = models.learn_match_outcomes(spark, medium_dir, warehouse_dir).toPandas()
     results = history[history.status == "FINISHED"]
-    is_past = results.match_date < models.MATCH_CUTOFF
+    is_past = results.match_date < at("2025-07-01")
     assert sorted(scored.match_id) == sorted(results.match_id[~is_past])
 
     chances = scored[["home_win", "draw", "away_win"]].to_numpy()
@@ -39,7 +39,7 @@ def test_outcome_model_beats_the_training_shares_on_later_matches(spark, medium_
 
 def test_goal_model_beats_the_training_means_on_later_matches(spark, medium_dir, history):
     rated = models.learn_goal_rates(spark, medium_dir).toPandas()
-    is_past = history.match_date < models.MATCH_CUTOFF
+    is_past = history.match_date < at("2025-07-01")
     assert sorted(rated.match_id) == sorted(history.match_id[~is_past])
     assert (rated[["lambda_home", "lambda_away"]] > 0).all(axis=None)
 
@@ -63,6 +63,7 @@ def test_features_use_nothing_of_the_same_or_a_later_date(spark):
 
     before, after = features((0, 0)), features((5, 2))
     assert before[:3] == after[:3] and before[3] != after[3]
+    assert features((20, 0))[3] != features((30, 0))[3]
 
 
 @pytest.mark.parametrize("job", [models.learn_match_outcomes, models.learn_goal_rates])
@@ -104,6 +105,13 @@ def test_recalibration_is_the_isotonic_fit(spark, odd_dir):
         assert own.calibrated_probability.tolist() == pytest.approx(max_min)
 
 
+def test_recalibrated_predictions_follow_how_past_ones_fared(spark, tables):
+    # Match 2 alone can be replayed. It was a home win, so home wins become certain and all else impossible.
+    games = [match(1, 1, 2, (1, 1)), match(2, 1, 2, (2, 0), day=7), match(3, 1, 2, day=14)]
+    corrected = models.recalibrated_predictions(spark, tables(raw_matches=games))
+    assert values(corrected, "fixture_id", "home_win", "draw", "away_win") == [(3, 1, 0, 0)]
+
+
 def test_recalibration_covers_probabilities_that_it_never_saw(spark):
     steps = [(outcome, *step) for outcome in matches.OUTCOMES for step in ((200, 0.25), (600, 0.5))]
     correction = literal_table(spark, steps, "outcome STRING, thousandths BIGINT, calibrated_probability DOUBLE")

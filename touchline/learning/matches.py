@@ -22,9 +22,6 @@ TYPICAL_GOALS = 1.35
 _TEAM_HORIZONS = {"recent": (240, 6), "lasting": (1_100, 8)}
 _COMPETITION_HORIZONS = {"usual": (1_100, 40)}
 
-# A freak or mistyped score counts as this many goals while learning.
-_MOST_GOALS = 15
-
 _TEAM_FEATURES = tuple(f"{horizon}_{goals}" for horizon in _TEAM_HORIZONS for goals in ("scored", "conceded"))
 MATCH_FEATURES = (
     *(f"home_{name}" for name in _TEAM_FEATURES),
@@ -48,7 +45,7 @@ def _log_averages(rows: DataFrame, key: str, horizons: Mapping[str, tuple[int, i
 
     Rows are reduced to one per day first, so the calendar bounds the window of even the busiest key.
     """
-    sums = {name: f"sum(least(coalesce({value}, 0), {_MOST_GOALS}))" for name, value in goals.items()}
+    sums = {name: f"sum(double(coalesce({value}, 0)))" for name, value in goals.items()}
     sums["played"] = "count(home_goals)"
     daily = rows.groupBy(key, "day").agg(*exprs(*(f"{value} AS {name}" for name, value in sums.items())))
 
@@ -133,7 +130,7 @@ def fit_goal_model(results: DataFrame) -> DataFrame:
     sides = per_side(_with_neutral_results(results), goals=("home_goals", "away_goals"), **_SIDE_FEATURES)
     features = list(_SIDE_FEATURES)
     estimator = GeneralizedLinearRegression(family="poisson", regParam=0.0001, tol=1e-3)
-    fitted = estimator.fit(training_set(sides, features, f"least(goals, {_MOST_GOALS})"))
+    fitted = estimator.fit(training_set(sides, features, "goals"))
     return weight_table(results.sparkSession, features, {"log_rate": [*fitted.coefficients, fitted.intercept]})
 
 

@@ -15,7 +15,7 @@ LEAST_MATCHES_PER_VENUE = 3
 
 _SEEDING_SAMPLE = 3_000
 _SEEDING_TRIES = 8
-_MAX_STEPS = 50
+_SEEDING_STEPS = 50
 
 # Centres count as settled once none moves by more than this many goals per match.
 _SETTLED = 0.02
@@ -48,21 +48,21 @@ def squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
 def with_styles(profiles: DataFrame, seed: int, styles: int = STYLES) -> DataFrame:
     """Add each profile's k-means ``style``.
 
-    Each step is one aggregation over all profiles. Unlike MLlib's, the start does not depend on how
-    the rows are partitioned, and copes with having fewer distinct profiles than styles.
+    Each step is one aggregation over all profiles, and steps go on until the centres have settled. Unlike
+    MLlib's, the start does not depend on how the rows are partitioned, and copes with
+    having fewer distinct profiles than styles.
     """
     hashed = exprs(f"xxhash64(bigint({seed}), {listed(PROFILE)})")
     sample = np.array(profiles.select(*PROFILE).distinct().orderBy(*hashed).take(_SEEDING_SAMPLE))
     if not len(sample):
         return profiles.selectExpr("*", "0L AS style")
     centres = _starting_centres(sample, min(styles, len(sample)), np.random.default_rng(abs(seed)))
-    for _ in range(_MAX_STEPS):
+    while True:
         before, centres = centres, centres.copy()
         for style, *mean, _ in style_centres(_nearest(profiles, before)).collect():
             centres[style] = np.round(mean, 6)
         if abs(centres - before).max() <= _SETTLED:
-            break
-    return _nearest(profiles, centres)
+            return _nearest(profiles, centres)
 
 
 def _nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -81,7 +81,7 @@ def _starting_centres(sample: np.ndarray, count: int, dice: np.random.Generator)
         while len(centres) < count:
             gaps = squared_distances(centres, sample).min(axis=0)
             centres = np.vstack([centres, dice.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_MAX_STEPS):
+        for _ in range(_SEEDING_STEPS):
             nearest = squared_distances(centres, sample).argmin(axis=0)
             for style in np.unique(nearest):
                 centres[style] = sample[nearest == style].mean(axis=0)

@@ -21,8 +21,9 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 2_000
 
 INTERVAL_LEVELS = (0.05, 0.95)
-RESAMPLES = 4_000
-_EXACT_TOTALS = 2**14
+
+# With this many, a bound misses its level by five percentage points about once in a billion teams.
+RESAMPLES = 1_200
 
 
 def monthly_team_sketches(matches: DataFrame) -> DataFrame:
@@ -93,13 +94,7 @@ def goal_average_intervals(results: DataFrame, seed: int) -> DataFrame:
 
 
 def _bootstrap_bounds(goals: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
-    """Quantiles of the mean of a resample: exact where its possible totals are few, else drawn."""
+    """Quantiles of the means of resamples, which are all drawn at once."""
     matches = int(counts.sum())
-    totals = matches * int(goals.max()) + 1
-    if totals > _EXACT_TOTALS:
-        resamples = np.random.default_rng(abs(seed)).multinomial(matches, counts / matches, RESAMPLES)
-        return np.quantile(resamples @ goals.astype(float), INTERVAL_LEVELS, method="inverted_cdf") / matches
-    one_match = np.zeros(1 << totals.bit_length())
-    one_match[goals] = counts / matches
-    cumulative = np.fft.irfft(np.fft.rfft(one_match) ** matches).cumsum()
-    return np.searchsorted(cumulative, INTERVAL_LEVELS) / matches
+    resamples = np.random.default_rng(abs(seed)).multinomial(matches, counts / matches, RESAMPLES)
+    return np.quantile(resamples @ goals.astype(float), INTERVAL_LEVELS, method="inverted_cdf") / matches
