@@ -4,14 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def exact_sum(value: str) -> str:
+    """SQL for the sum of a bigint as a decimal. Its halves are summed apart, which is fast and cannot overflow."""
+    return f"(CAST(sum(shiftright({value}, 32)) AS DECIMAL(20, 0)) * {2**32} + sum({value} & {2**32 - 1}))"
+
+
 def rounded_ratio(total: str, count: str) -> Column:
     """The exact quotient of two integers to 2 places, halves away from zero; null for no count.
 
     Scaling comes before dividing so that a true half stays one: 23/40 gives 0.58, although the
     nearest double to 0.575 lies below it.
     """
-    hundredths = f"floor(abs({total} * 100D) / nullif({count}, 0) + 0.5D)"
-    return F.expr(f"IF({total} < 0, -1, 1) * {hundredths} / 100D")
+    raised = f"(abs({total} * 100D) / nullif({count}, 0) + 0.5D)"
+    return F.expr(f"IF({total} < 0, {raised} % 1 - {raised}, {raised} - {raised} % 1) / 100D")
 
 
 def points_per_game(points: str, played: str) -> Column:

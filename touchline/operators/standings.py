@@ -4,33 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from touchline.functions.expressions import exprs, listed
-from touchline.functions.numbers import rounded_ratio
+from touchline.functions.numbers import exact_sum, rounded_ratio
 from touchline.operators.skew import first_rows, with_position
 from touchline.operators.staging import finished_matches
+from touchline.sources.scratch import materialize
 
 # What decides a place in a table, most important first. The lowest team id settles a full tie.
 TABLE_CRITERIA = ("total_points", "goal_difference", "goals_scored")
 
 SEASON_TEAM = ("season_id", "team_id")
 
+TOTALS = {
+    "matches_played": "count(*)",
+    "wins": "count_if(points = 3)",
+    "draws": "count_if(points = 1)",
+    "losses": "count_if(points = 0)",
+    "goals_scored": f"try_cast({exact_sum('goals_scored')} AS BIGINT)",
+    "goals_against": f"try_cast({exact_sum('goals_against')} AS BIGINT)",
+    "goal_difference": f"try_cast({exact_sum('goals_scored')} - {exact_sum('goals_against')} AS BIGINT)",
+    "total_points": "sum(points)",
+}
+
+
+def _totals() -> list[Column]:
+    return exprs(*(f"{value} AS {name}" for name, value in TOTALS.items()))
+
+
+def _goal_averages() -> list[Column]:
+    averages = []
+    for venue, played_there in (("home", "is_home"), ("away", "NOT is_home")):
+        for goals in ("goals_scored", "goals_against"):
+            value = f"CASE WHEN {played_there} THEN {goals} END"
+            averages.append(rounded_ratio(exact_sum(value), f"count({value})").alias(f"avg_{venue}_{goals}"))
+    return averages
+
 
 def team_totals(sides: DataFrame, *keys: str) -> DataFrame:
-    """Matches, outcomes, goals and points per key. A match without a score only counts as played."""
-    return sides.groupBy(*keys).agg(
-        *exprs(
-            "count(*) AS matches_played",
-            "count_if(points = 3) AS wins",
-            "count_if(points = 1) AS draws",
-            "count_if(points = 0) AS losses",
-            "sum(goals_scored) AS goals_scored",
-            "sum(goals_against) AS goals_against",
-            "sum(goals_scored) - sum(goals_against) AS goal_difference",
-            "sum(points) AS total_points",
-        )
-    )
+    """Matches, outcomes, goals and points per key.
+
+    A match without a score only counts as played, and a total beyond 64 bits is null.
+    """
+    return sides.groupBy(*keys).agg(*_totals())
 
 
 def season_totals(team_matches: DataFrame) -> DataFrame:
@@ -56,9 +73,10 @@ def league_standings(team_matches: DataFrame) -> DataFrame:
 
 def team_goal_averages(team_matches: DataFrame) -> DataFrame:
     """Mean goals for and against, at home and away, per team and season, to 2 places."""
-    averages = []
-    for venue, played_there in (("home", "is_home"), ("away", "NOT is_home")):
-        for goals in ("goals_scored", "goals_against"):
-            value = f"CASE WHEN {played_there} THEN {goals} END"
-            averages.append(rounded_ratio(f"sum({value})", f"count({value})").alias(f"avg_{venue}_{goals}"))
-    return finished_matches(team_matches).groupBy("team_id", "season_id").agg(*averages)
+    return finished_matches(team_matches).groupBy("team_id", "season_id").agg(*_goal_averages())
+
+
+def totals_and_averages(team_matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`season_totals` and :func:`team_goal_averages`, computed now in one aggregation."""
+    both = materialize(finished_matches(team_matches).groupBy("team_id", "season_id").agg(*_totals(), *_goal_averages()))
+    return both.select("team_id", "season_id", *TOTALS), both.drop(*TOTALS)
