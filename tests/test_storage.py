@@ -62,6 +62,20 @@ def test_compaction_keeps_the_rows_and_stops_reading_old_changes(table, rows):
     assert values(table.written_since(1).where("key = 9")) == [(9, "2"), (9, "3"), (9, "4")]
 
 
+def test_a_failed_write_leaves_the_old_table(spark, warehouse_dir, rows):
+    Warehouse(spark, warehouse_dir).replace("t", rows((1, "old")))
+    with pytest.raises(Exception, match="made to fail"):
+        Warehouse(spark, warehouse_dir).replace("t", spark.range(1).selectExpr("string(raise_error('made to fail')) AS a"))
+    assert values(Warehouse(spark, warehouse_dir).read("t")) == [(1, "old")]
+
+
+def test_a_swap_that_was_stopped_is_finished_by_the_next_reader(spark, warehouse_dir, rows):
+    rows((1, "old")).write.parquet(f"{warehouse_dir}/_spare/t.aside")
+    rows((2, "new")).write.parquet(f"{warehouse_dir}/_spare/t")
+    assert values(Warehouse(spark, warehouse_dir).read("t")) == [(2, "new")]
+    assert values(Warehouse(spark, warehouse_dir).replace("t", rows((3, "newer")))) == [(3, "newer")]
+
+
 def test_replacing_partitions_leaves_the_others(spark, warehouse_dir):
     def write(*pairs):
         dated = literal_table(spark, [(date(2026, 1, day), text) for day, text in pairs], "day DATE, text STRING")

@@ -79,5 +79,6 @@ class Folder:
     def move_to(self, target: Folder) -> None:
         """Give the folder a new path, which must be free."""
         system, path = self._handle()
-        if not system.rename(path, target._handle()[1]):
+        _, destination = target._handle()
+        if not (system.mkdirs(destination.getParent()) and system.rename(path, destination)):
             raise OSError(f"Cannot move {self.path} to {target.path}")

@@ -39,16 +39,38 @@ class Warehouse:
         """A published view or a stored table. A partitioned table without rows needs its schema."""
         if name in self._views:
             return self._views[name]
+        self._finish_swap(name)
         schema = schema or self._written.get(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a whole table and return the stored rows."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Replace a whole table and return the stored rows. If the write fails, the table stays as it was.
+
+        The rows are written to the table's spare folder, and the two then change places.
+        """
+        table, spare, aside = self._places(name)
+        self._finish_swap(name)
+        rows.write.mode("overwrite").parquet(spare.path)
+        if table.exists():
+            table.move_to(aside)
+            self._finish_swap(name)
+        else:
+            spare.move_to(table)
         self._written[name] = rows.schema
         return self.read(name)
 
+    def _places(self, name: str) -> tuple[Folder, Folder, Folder]:
+        return self.root / name, self.root / f"_spare/{name}", self.root / f"_spare/{name}.aside"
+
+    def _finish_swap(self, name: str) -> None:
+        """Once the old table has been put aside, the new one is whole. So a swap can always be taken to its end."""
+        table, spare, aside = self._places(name)
+        if aside.exists():
+            if not table.exists():
+                spare.move_to(table)
+            aside.move_to(spare)
+
     def replace_measured(self, name: str, rows: DataFrame, *aggregates: str) -> Measured:
         """Like :meth:`replace`, also giving named aggregates of the rows from the same pass."""
         return measured(partial(self.replace, name), rows, *aggregates)
