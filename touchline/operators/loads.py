@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs, listed
 from touchline.functions.scores import safe_integer
-from touchline.operators.skew import SplitWindow, attach, first_rows, following, previous
+from touchline.operators.skew import SplitWindow, attach, following, previous
 from touchline.sources.payloads import (
     MATCHES,
     PAYLOAD_COLUMNS,
@@ -18,7 +18,7 @@ from touchline.sources.payloads import (
     payload_elements,
     with_elements,
 )
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, stage
 
 _PAYLOAD_ORDER = "struct(fetched_at, payload_id)"
 _TRACKED_FIELDS = ("match_date", "status", "home_team_score", "away_team_score")
@@ -27,16 +27,15 @@ MATCH_HISTORY_COLUMNS = ("match_id", "payload_id", "season_id", *_TRACKED_FIELDS
 
 
 def latest_load(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """The nested elements of each competition's last usable payload."""
-    # Sorting the unusable payloads last, rather than filtering them out, checks each body only once.
+    """The nested elements of each competition's last usable payload, which is chosen without moving any body."""
     is_usable = F.array_size(body_elements(feed.narrowed("id"))) > 0
-    checked = payloads.where(SUCCEEDED).withColumn("is_usable", is_usable)
-    latest = first_rows(checked, ["competition_id"], "is_usable DESC NULLS LAST, fetched_at DESC, payload_id DESC")
-    return payload_elements(latest, feed).drop("position")
+    checked = payloads.where(SUCCEEDED).select("competition_id", F.when(is_usable, F.expr(_PAYLOAD_ORDER)).alias("usable"))
+    latest = stage(checked.groupBy("competition_id").agg(*exprs("max(usable).payload_id AS payload_id")))
+    return payload_elements(payloads.join(latest, "payload_id", "semi"), feed).drop("position")
 
 
 def newer_than_loaded(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of the competitions whose payload is later than the one already stored."""
+    """The payloads that are later than the one stored for their competition."""
     loaded = stored.select(*PAYLOAD_COLUMNS).distinct().selectExpr("competition_id", f"{_PAYLOAD_ORDER} AS loaded")
     return attach(load, loaded, ["competition_id"]).where(f"loaded IS NULL OR {_PAYLOAD_ORDER} > loaded").drop("loaded")
 

@@ -63,7 +63,8 @@ def load_with_detected_schema(spark: SparkSession, data_dir: str, warehouse_dir:
     objects = detection.read_json_detected(spark, lines)
     if not objects.columns:
         return literal_table(spark, [], detection.FIELD_REPORT_SCHEMA)
-    return detection.field_report(warehouse.replace("raw_matches_detected", objects))
+    stored = Warehouse(objects.sparkSession, warehouse.root.path).replace("raw_matches_detected", objects)
+    return detection.field_report(spark, stored)
 
 
 def payload_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from touchline.functions.expressions import literal_table
+from touchline.sources.scratch import scratch_folder
 
 FIELD_REPORT_SCHEMA = "field_path STRING, kind STRING, rows_with_value BIGINT, total_rows BIGINT"
 
@@ -31,16 +32,26 @@ def write_json_lines(rows: DataFrame, texts: Column, folder: str) -> None:
 
 
 def read_json_detected(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole objects from JSON lines. Every line is inspected, so rare fields are found too."""
-    return spark.read.json(folder, samplingRatio=1.0)
+    """Whole objects from JSON lines. Every line is inspected, so rare fields are found too.
 
+    The result belongs to a session of its own, in which names that differ in case are different fields.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    # Detection takes empty text for null, so it is also shown those lines with the text filled in.
+    empty_text = r'([:,\[]\s*)""(?=\s*[,\]}])'
+    filled = (scratch_folder(spark) / "filled").path
+    lines = spark.read.text(folder).where(F.col("value").contains('""'))
+    lines.select(F.regexp_replace("value", empty_text, '$1"text"')).write.text(filled)
+    return exact.read.schema(exact.read.json([folder, filled], samplingRatio=1.0).schema).json(folder)
 
-def field_report(table: DataFrame) -> DataFrame:
+
+def field_report(spark: SparkSession, table: DataFrame) -> DataFrame:
     """One row per leaf field of a nested table: its dotted path, its kind and how often it is set."""
     leaves = list(_leaves(table.schema, "", ()))
     total, *counts = table.selectExpr("count(*)", *(f"count_if({leaf.has_value})" for leaf in leaves)).first()
     rows = [(".".join(leaf.path), leaf.kind, count, total) for leaf, count in zip(leaves, counts, strict=True)]
-    return literal_table(table.sparkSession, rows, FIELD_REPORT_SCHEMA)
+    return literal_table(spark, rows, FIELD_REPORT_SCHEMA)
 
 
 def _leaves(data_type: DataType, value: str, path: tuple[str, ...], depth: int = 0) -> Iterator[_Leaf]:

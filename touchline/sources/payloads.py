@@ -6,6 +6,8 @@ well-formed JSON object in which the feed's array has at least one element.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,12 @@ PAYLOAD_COLUMNS = ("competition_id", "payload_id", "fetched_at")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# The key under which bodies are wrapped. No body can know it, so none can imitate the wrapper.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
+# The fields that are parsed as text first, since the JSON parser would take any number for a time.
+_TIMES = ("utcDate", "lastUpdated")
+
 
 class Feed(NamedTuple):
     """One kind of response: the key of its array, the tables it passes through and its elements."""
@@ -66,8 +74,8 @@ def read_payloads(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def land_payloads(payloads: DataFrame, folder: str) -> None:
-    """Write the successful responses as JSON files, one line each, with the body as received."""
-    payloads.where(SUCCEEDED).write.json(folder, mode="overwrite", timestampFormat=_EXACT_TIME)
+    """Write the successful responses as compressed JSON files, one line each, with the body as received."""
+    payloads.where(SUCCEEDED).write.json(folder, mode="overwrite", compression="lz4", timestampFormat=_EXACT_TIME)
 
 
 def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,25 +83,38 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_SCHEMA).options(mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
 
 
-def _body_array(feed: Feed, element_type: str) -> Column:
-    """The feed's array in ``body``; null unless the whole body reads without a fault.
+def _from_body(fields: str, pick: Callable[[Column], Column]) -> Column:
+    """A value from the given fields of ``body``; null unless that is one JSON value that reads without a fault.
 
-    Spark's parser stops after the first JSON value and forgives some damage inside it. Wrapping the
-    body and asking for a closing marker exposes trailing text; the damage column exposes the rest.
+    Spark's parser stops after the first JSON value and forgives some damage inside it. Putting the body in an
+    array, where a marker must come second and last, exposes any further text; the damage column exposes the rest.
     """
     parsed = F.from_json(
-        F.expr("""'{"response":' || body || ',"closed":true}'"""),
-        f"response STRUCT<{feed.name}: ARRAY<{element_type}>>, closed BOOLEAN, damage STRING",
+        F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"{_MARK} ARRAY<STRUCT<{fields}{_MARK}: BOOLEAN>>, damage STRING",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "damage"},
     )
 
     def if_intact(wrapper: Column) -> Column:
-        return F.when(wrapper["closed"] & wrapper["damage"].isNull(), wrapper["response"][feed.name])
+        values = wrapper[_MARK]
+        return F.when(F.get(values, 1)[_MARK] & wrapper["damage"].isNull(), pick(F.get(values, 0)))
 
     # Passing the wrapper through a lambda parses it once, however often its fields are used.
     return F.get(F.transform(F.array(parsed), if_intact), 0)
 
 
+def _body_array(feed: Feed, element_type: str) -> Column:
+    return _from_body(f"{feed.name}: ARRAY<{element_type}>, ", lambda response: response[feed.name])
+
+
+def _iso_time(text: str) -> Column:
+    """ISO 8601 text as an instant, in UTC unless it names a zone. Anything else is null."""
+    zoned = rf"""CASE WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d[T ][\d:.]+[Z+-]' THEN {text}
+                      WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d[T ]' THEN {text} || 'Z'
+                      WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d$' THEN {text} || 'T00:00:00Z' END"""
+    return F.expr(f"try_cast({zoned} AS TIMESTAMP)")
+
+
 def body_texts(feed: Feed) -> Column:
     """The JSON text of each element in ``body``; null if it has no array or is malformed."""
     return _body_array(feed, "STRING")
@@ -105,17 +126,14 @@ def body_elements(feed: Feed) -> Column:
     Missing and unreadable fields are null. Only a body that does not fit the declared schema as a
     whole is read a second time, element by element, so that one odd element harms no other.
     """
-    one_by_one = F.transform(body_texts(feed), lambda text: F.from_json(text, feed.element_schema, _STRICT_JSON))
-    return F.coalesce(_body_array(feed, f"STRUCT<{feed.element_schema}>"), one_by_one)
+    schema = feed.element_schema.replace(" TIMESTAMP", " STRING")
+    one_by_one = F.transform(body_texts(feed), lambda text: F.from_json(text, schema, _STRICT_JSON))
+    return F.coalesce(_body_array(feed, f"STRUCT<{schema}>"), one_by_one)
 
 
 def body_is_json_object() -> Column:
     """Whether ``body`` is exactly one well-formed JSON object, whatever it holds."""
-    return F.expr(
-        r"""coalesce(body RLIKE r'^\s*\{'
-                     AND try_parse_json(body) IS NOT NULL
-                     AND json_array_length('[' || body || ',0]') = 2, false)"""
-    )
+    return F.coalesce(_from_body("", lambda response: response.isNotNull()), F.lit(False))
 
 
 def with_elements(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -127,7 +145,8 @@ def element_rows(payloads: DataFrame, *kept: str) -> DataFrame:
     """One row per entry of ``elements``, with its ``position`` and its fields as columns."""
     # An inner explode would infer a filter on the array and so parse each body a second time.
     exploded = payloads.selectExpr(*kept, "posexplode_outer(elements) AS (position, element)")
-    return exploded.where("position IS NOT NULL").select(*kept, "position", "element.*")
+    elements = exploded.where("position IS NOT NULL").select(*kept, "position", "element.*")
+    return elements.withColumns({name: _iso_time(name) for name in _TIMES if name in elements.columns})
 
 
 def payload_elements(payloads: DataFrame, feed: Feed) -> DataFrame:
