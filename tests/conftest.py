@@ -4,6 +4,8 @@ import pytest
 
 from tests import oddities
 from tests.builders import write_tables
+from tests.support import at
+from touchline import clock
 from touchline.session import build_session
 
 # The inputs are tiny, so starting up quickly matters more than running fast.
@@ -22,6 +24,12 @@ QUICK_START = {
 }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def load_time():
+    """Jobs run as of the moment at which the sample tables were loaded."""
+    clock.pin(at("2026-04-15T18:00"))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone far from UTC and off the full hour exposes any result that depends on the session's zone.

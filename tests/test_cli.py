@@ -1,9 +1,9 @@
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from tests.builders import four_team_season
+from tests.builders import four_team_season, match
 from tests.support import values
-from touchline import cli
-from touchline.plans.marts import season_summary_snapshots
+from touchline import cli, clock
+from touchline.plans.marts import dim_season, season_summary_snapshots
 
 
 def test_parameters_become_typed_options():
@@ -13,8 +13,15 @@ def test_parameters_become_typed_options():
     assert options.run_times == [datetime(2026, 1, 1, 6), datetime(2026, 1, 2, 6, tzinfo=UTC)]
 
 
-def test_the_run_date_is_today_unless_given():
-    assert abs((cli.build_parser().parse_args(["dim_season", "tables"]).run_date - date.today()).days) <= 1
+def test_the_run_date_is_today_unless_given(spark, tables, monkeypatch):
+    monkeypatch.setattr(clock, "_pinned", None)
+    assert cli.build_parser().parse_args(["dim_season", "tables"]).run_date is None
+    season = {"id": 1, "startdate": date.today() - timedelta(days=1), "enddate": date.today() + timedelta(days=1)}
+    assert values(dim_season(spark, tables(raw_matches=[match(1, 1, 2) | {"season": season}])), "is_current") == [(True,)]
+
+
+def test_a_stage_takes_the_warehouse_as_its_folder():
+    assert cli.build_parser().parse_args(["run_forecast", "stored"]).warehouse_dir == "stored"
 
 
 def test_help_describes_every_job():

@@ -6,8 +6,8 @@ import pytest
 
 from tests import oddities
 from tests.builders import frame, match, payload, response
-from tests.support import assert_same_rows, run_sql, values
-from touchline.plans import ingestion
+from tests.support import assert_same_rows, at, run_sql, values
+from touchline.plans import ingestion, streams
 from touchline.plans.sql import statement
 from touchline.sources.warehouse import Warehouse
 
@@ -34,6 +34,44 @@ def test_a_load_replaces_only_the_competitions_with_a_newer_usable_response(spar
     ]
     assert load(*first, *useless) == [(1, 12), (1, 12), (2, 20)]
     assert sorted(Path(warehouse_dir, "raw_matches").rglob("*")) == stored_files
+    assert values(spark.read.json(f"{warehouse_dir}/landing/matches"), "payload_id") == [(5,), (7,)]
+    assert values(spark.read.parquet(f"{warehouse_dir}/raw_matches"), "id") == [(12,), (12,), (20,)]
+
+
+def test_competitions_that_share_a_bucket_survive_each_others_loads(spark, tables, warehouse_dir):
+    first = [payload(number, listing(number), competition=number) for number in range(60)]
+    ingestion.ingest_matches(spark, tables(match_payloads=first), warehouse_dir)
+    stored = ingestion.ingest_matches(spark, tables(match_payloads=[payload(99, listing(99), competition=0)]), warehouse_dir)
+    assert values(stored, "match_id") == [(number,) for number in [*range(1, 60), 99]]
+
+
+def test_only_one_well_formed_object_is_loaded(spark, tables):
+    def payloads(key):
+        # After a sound body come deliberately malformed ones, and last an empty one with a repeated key.
+        sound = f'{{"{key}":[{{"id":1}}]}}'
+        tails = ["", ',"x":1', ",{}", '],"x":[1', "]}", " x"]
+        bodies = [*(sound + tail for tail in tails), f"[{sound}]", "null", f'{{"a":1,"a":2,"{key}":[]}}']
+        return [payload(number, body, day=number) for number, body in enumerate(bodies)]
+
+    data_dir = tables(match_payloads=payloads("matches"), team_payloads=payloads("teams"))
+    for job in (ingestion.ingest_matches, ingestion.ingest_teams, streams.stream_ingest_payloads):
+        assert values(job(spark, data_dir), "payload_id") == [(0,)]
+    audit = values(ingestion.payload_audit(spark, data_dir), "feed", "payload_id", "outcome")
+    assert [outcome for *_, outcome in audit] == ["loaded", *["unreadable"] * 7, "empty"] * 2
+
+
+def test_times_must_be_iso_text(spark, tables):
+    times = [5, "5", "2026", "2026-01-02", "2026-01-02T03:04:05", "2026-01-02T03:04:05.5+01:00", "2026-13-02T03:04:05Z"]
+    body = json.dumps({"matches": [{"id": number, "utcDate": time} for number, time in enumerate(times)]})
+    loaded = values(ingestion.ingest_matches(spark, tables(match_payloads=[payload(1, body)])), "match_id", "match_date")
+    read = [at("2026-01-02"), at("2026-01-02T03:04:05"), at("2026-01-02T02:04:05.5")]
+    assert [time for _, time in loaded] == [None, None, None, *read, None]
+
+
+def test_schema_detection_keeps_empty_text_and_names_that_differ_in_case(spark, tables):
+    body = json.dumps({"matches": [{"mixed": "", "soldOut": True}, {"mixed": 5, "soldout": 1}]})
+    report = ingestion.load_with_detected_schema(spark, tables(match_payloads=[payload(1, body)]))
+    assert values(report) == [("mixed", "text", 2, 2), ("soldOut", "boolean", 1, 2), ("soldout", "integer", 1, 2)]
 
 
 def test_an_unreadable_field_costs_only_itself(spark, tables):

@@ -1,12 +1,15 @@
 """What the storing jobs leave behind, and what happens when they are repeated or stopped."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import four_team_season, match, payload, response, team, update
 from tests.support import assert_same_rows, at, run_sql, values
-from touchline.plans import base_models, marts, quality, reports, steps, updates
+from touchline import clock
+from touchline.plans import base_models, forecasts, ingestion, inputs, marts, quality, reports, stages, steps, updates
 from touchline.plans.refresh import refresh_warehouse
 from touchline.plans.sql import statement
 from touchline.sources.tables import read_table
@@ -67,14 +70,69 @@ def test_a_stopped_refresh_resumes_without_redoing_stages(spark, tables, warehou
 
     for finished in ("load_raw", "store_goal_averages", "store_predictions", "store_titles", "store_dimensions"):
         monkeypatch.setattr(steps, finished, stop)
+    monkeypatch.setattr(clock, "_pinned", at("2026-04-16T09:00"))
     resumed = refresh_warehouse(spark.newSession(), data_dir, warehouse_dir)
     assert_same_rows(resumed, run_sql(statement("refresh_warehouse"), data_dir))
+    days = values(steps.read_season_summary(Warehouse(spark, warehouse_dir)), "snapshot_date")
+    assert set(days) == {(date(2026, 4, 15),)}
 
     # Once a refresh has finished, the next one starts from the beginning, since the input may be new.
     with pytest.raises(Stop):
         refresh_warehouse(spark, data_dir, warehouse_dir)
 
 
+def test_stages_run_apart_and_damage_to_stored_tables_shows(spark, tables, warehouse_dir):
+    def ingest(payload_id, games):
+        teams = payload(1, response("teams", [team(team_id) for team_id in (1, 2, 3, 4)]))
+        data_dir = tables(match_payloads=[payload(payload_id, response("matches", games))], team_payloads=[teams])
+        ingestion.ingest_matches(spark, data_dir, warehouse_dir)
+        ingestion.ingest_teams(spark, data_dir, warehouse_dir)
+        stages.run_base_models(spark.newSession(), warehouse_dir)
+
+    ingest(1, four_team_season())
+    stages.run_predictions(spark.newSession(), warehouse_dir)
+    predictions = sorted(Path(warehouse_dir, "predict_matches").iterdir())
+    ingest(2, [*four_team_season()[:10], match(111, 3, 1, (0, 1)), match(112, 4, 2)])
+    stages.run_forecast(spark.newSession(), warehouse_dir, scenarios=50)
+    summary = stages.run_marts(spark.newSession(), warehouse_dir)
+    assert values(summary, "cumulative_points", "title_probability") == [(2, 0), (6, 0), (9, 0), (13, 1)]
+    assert sorted(Path(warehouse_dir, "predict_matches").iterdir()) == predictions
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert warehouse.read("raw_matches").count() == 12
+    self_match = F.expr("IF(fixture_id = 101, team_key, opponent_team_key)")
+    warehouse.replace("fct_matches", warehouse.read("fct_matches").withColumn("opponent_team_key", self_match))
+    failed = stages.run_data_tests(spark, warehouse_dir).where("NOT passed")
+    assert values(failed) == [("fct_matches", "no_self_matches", 2, False)]
+
+
+@pytest.mark.parametrize("job", [marts.fct_matches, marts.fct_season_summary, forecasts.forecast_titles])
+def test_the_raw_matches_are_read_at_most_twice(spark, tables, monkeypatch, job):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_table(spark, data_dir, name):
+        table = read_table(spark, data_dir, name)
+        return table.mapInArrow(counting, table.schema) if name == "raw_matches" else table
+
+    monkeypatch.setattr(inputs, "read_table", counted_table)
+    assert job(spark, tables(raw_matches=four_team_season(), raw_teams=[team(1), team(2)])).count() > 0
+    assert rows_read.value in (12, 24)
+
+
+def test_an_absurd_score_stops_no_season(spark, tables):
+    games = [match(1, 1, 2, (2**63 - 1, 0)), match(2, 1, 2, (2**63 - 1, -5)), match(3, 3, 4, (2, 1), season=7)]
+    data_dir = tables(raw_matches=games)
+    table = values(base_models.league_standings(spark, data_dir), "team_id", "goals_scored", "goal_difference")
+    assert table == [(1, None, None), (2, -5, None), (3, 2, 1), (4, 1, -1)]
+    averages = values(base_models.team_goal_averages(spark, data_dir), "team_id", "avg_home_goals_scored")
+    assert averages == [(1, 2.0**63), (2, None), (3, 2), (4, None)]
+
+
 def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, odd_dir, warehouse_dir):
     accepted = quality.validated_matches(spark, odd_dir, warehouse_dir)
     raw = read_table(spark, odd_dir, "raw_matches")

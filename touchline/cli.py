@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ from touchline.plans import (
     ratings,
     refresh,
     reports,
+    stages,
     streams,
     updates,
 )
@@ -42,13 +43,14 @@ _JOB_MODULES = (
     backtests,
     ratings,
     models,
+    stages,
     streams,
 )
 _PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that start with a session and an input folder."""
+    """The public functions of the job modules that start with a session and the folder of inputs or of a warehouse."""
     return {
         name: member
         for module in _JOB_MODULES
@@ -56,7 +58,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(member).parameters)[:2] in (["spark", "data_dir"], ["spark", "warehouse_dir"])
     }
 
 
@@ -69,15 +71,13 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument(list(inspect.signature(job).parameters)[1], help="the folder that holds the tables")
         _add_job_options(command, job)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    now = datetime.now(UTC)
-    from_clock = {"run_time": now, "run_date": now.date(), "last_date": now.date(), "run_times": [now]}
     hints = get_type_hints(job)
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         hint = hints[parameter.name]
@@ -86,8 +86,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             f"--{parameter.name.replace('_', '-')}",
             type=_PARSERS[value_type],
             nargs="+" if get_origin(hint) is Sequence else None,
-            default=from_clock.get(parameter.name, parameter.default),
-            help="default: now, in UTC" if parameter.name in from_clock else "default: %(default)s",
+            default=parameter.default,
+            help="default: by the clock, in UTC" if value_type in (date, datetime) else "default: %(default)s",
         )
 
 

@@ -1,17 +1,10 @@
 """The starting points that many jobs share. Nothing here computes or stores anything yet."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import backtest, predictions, staging, standings, validation
 from touchline.sources.tables import read_table
 
-# The run time of a job that is called without one. Jobs never read the clock, so that reruns agree;
-# the command line passes the current time unless it is given another.
-RUN_TIME = datetime(2026, 4, 15, 18, tzinfo=UTC)
-RUN_DATE = RUN_TIME.date()
-
 
 def staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw match, flattened."""

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import predictions, scorelines
 from touchline.plans import inputs, steps
-from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
 
 def predict_matches(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = inputs.RUN_TIME
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Predict and store each side's chances to win, draw and lose every open fixture."""
     warehouse = Warehouse(spark, warehouse_dir)
-    steps.publish_match_views(warehouse, read_table(spark, data_dir, "raw_matches"))
+    steps.publish_match_views(warehouse, inputs.staged_matches(spark, data_dir))
     return steps.store_predictions(warehouse, run_time)
 
 

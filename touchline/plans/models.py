@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import clock
 from touchline.forecast.season import SEED
 from touchline.functions.dates import instant
 from touchline.learning import matches, neighbours, seasons, styles, tuning
@@ -18,12 +19,11 @@ from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Where training ends and scoring begins, unless a job is told otherwise.
-MATCH_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
-SEASON_CUTOFF = datetime(2024, 7, 1, tzinfo=UTC)
 
-# A season whose last result is later than this may not be over, so its final points are not known.
-SEASONS_COMPLETE_BEFORE = datetime(2026, 1, 1, tzinfo=UTC)
+def summer_break(seasons_ago: int = 0) -> datetime:
+    """The last 1 July, or an earlier one. This is where training ends unless a job is told otherwise."""
+    today = clock.now()
+    return datetime(today.year - (today.month < 7) - seasons_ago, 7, 1, tzinfo=UTC)
 
 
 def _split(rows: DataFrame, column: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -43,11 +43,11 @@ def _report(warehouse: Warehouse, model: str, errors: DataFrame) -> None:
 
 
 def learn_match_outcomes(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = MATCH_CUTOFF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime | None = None
 ) -> DataFrame:
     """Train a home, draw or away classifier on the results before the cutoff, and score the later ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    training, later = _training_and_later(spark, data_dir, cutoff)
+    training, later = _training_and_later(spark, data_dir, cutoff or summer_break())
     model = warehouse.replace("models/match_outcomes", matches.fit_outcome_model(training))
     scored = matches.predict_outcomes(later.where("outcome IS NOT NULL"), model)
     _report(warehouse, "models/match_outcomes", matches.outcome_log_loss(scored, training))
@@ -55,11 +55,11 @@ def learn_match_outcomes(
 
 
 def learn_goal_rates(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime = MATCH_CUTOFF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: datetime | None = None
 ) -> DataFrame:
     """Learn both sides' expected goals from the results before the cutoff, and rate every later match."""
     warehouse = Warehouse(spark, warehouse_dir)
-    training, later = _training_and_later(spark, data_dir, cutoff)
+    training, later = _training_and_later(spark, data_dir, cutoff or summer_break())
     model = warehouse.replace("models/goal_rates", matches.fit_goal_model(training))
     rated = matches.predict_goal_rates(later, model)
     _report(warehouse, "models/goal_rates", matches.goal_rate_error(rated, training))
@@ -70,14 +70,17 @@ def learn_final_points(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    cutoff: datetime = SEASON_CUTOFF,
-    complete_before: datetime = SEASONS_COMPLETE_BEFORE,
+    cutoff: datetime | None = None,
+    complete_before: datetime | None = None,
 ) -> DataFrame:
-    """Learn final points from first halves of league seasons that ended before the cutoff, and score later ones."""
+    """Learn final points from first halves of league seasons that ended before the cutoff, and score later ones.
+
+    A season with results from ``complete_before`` on, by default in this year, may not be over and is not scored.
+    """
     records = materialize(seasons.half_season_records(inputs.league_results(spark, data_dir)))
-    training, later = _split(records, "season_ended_at", cutoff)
+    training, later = _split(records, "season_ended_at", cutoff or summer_break(seasons_ago=1))
     model = Warehouse(spark, warehouse_dir).replace("models/final_points", seasons.fit_points_model(training))
-    complete, _ = _split(later, "season_ended_at", complete_before)
+    complete, _ = _split(later, "season_ended_at", complete_before or datetime(clock.now().year, 1, 1, tzinfo=UTC))
     return seasons.predict_final_points(complete, model)
 
 

@@ -9,13 +9,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.dates import as_utc
-from touchline.operators import marts, validation
+from touchline import clock
+from touchline.operators import marts, reconciliation, validation
 from touchline.operators.standings import team_goal_averages
 from touchline.plans import inputs, steps
 from touchline.plans.marts import build_marts
 from touchline.quality import audits, suites
 from touchline.quality.checks import Suite
+from touchline.sources.payloads import MATCHES, TEAMS, read_payloads
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
@@ -35,24 +36,24 @@ def run_base_model_tests(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def run_dimension_tests(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = inputs.RUN_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Run the data tests on the team and season dimensions."""
     relations = {
         "dim_team": marts.dim_team(inputs.staged_teams(spark, data_dir)),
-        "dim_season": marts.dim_season(inputs.staged_matches(spark, data_dir), run_date),
+        "dim_season": marts.dim_season(inputs.staged_matches(spark, data_dir), run_date or clock.now().date()),
     }
     return steps.run_data_tests(Warehouse(spark, warehouse_dir), "dimensions", suites.DIMENSIONS, relations)
 
 
 def _run_fact_tests(warehouse: Warehouse, data_dir: str, fact: str, suite: Suite, run_time: datetime) -> DataFrame:
     relations = build_marts(warehouse, data_dir, [fact], run_time)
-    relations["dim_season"] = marts.dim_season(warehouse.read("stage_matches"), as_utc(run_time).date())
+    relations["dim_season"] = marts.dim_season(warehouse.read("stage_matches"), clock.now(run_time).date())
     return steps.run_data_tests(warehouse, fact, suite, relations)
 
 
 def run_match_fact_tests(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = inputs.RUN_TIME
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Build the match predictions and the match fact, and run their data tests."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -60,7 +61,7 @@ def run_match_fact_tests(
 
 
 def run_season_summary_tests(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = inputs.RUN_TIME
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Build the snapshot fact and run its data tests, its arithmetic included."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -86,7 +87,7 @@ def season_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each league season for a complete schedule, and its declared winner against its table."""
     return audits.season_audit(
         inputs.valid_matches(spark, data_dir).where(validation.IS_LEAGUE),
-        marts.dim_season(inputs.staged_matches(spark, data_dir), inputs.RUN_DATE),
+        marts.dim_season(inputs.staged_matches(spark, data_dir), clock.now().date()),
         inputs.totals(spark, data_dir),
     )
 
@@ -114,3 +115,23 @@ def match_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = materialize(validation.judge_matches(raw_matches))
     quarantined = validation.quarantined_rows(raw_matches.select("id", "lastupdated", "competition"), verdicts)
     return validation.quarantine_report(validation.accepted_matches(verdicts), quarantined)
+
+
+def source_freshness(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Tell for each competition how old its loaded data is, what it has missed since, and whether to fetch again."""
+    payloads = (read_payloads(spark, data_dir, feed) for feed in (MATCHES, TEAMS))
+    return reconciliation.freshness(*payloads, read_table(spark, data_dir, "match_updates"), clock.now(run_time))
+
+
+def reconcile_match_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_time: datetime | None = None
+) -> DataFrame:
+    """Compare the loaded matches with the responses and the feed, to see which source lacks a match or dissents.
+
+    Each source's values for the matches that differ are kept in ``disputed_matches``.
+    """
+    raw_matches, updates = (read_table(spark, data_dir, name) for name in ("raw_matches", "match_updates"))
+    payloads = read_payloads(spark, data_dir, MATCHES)
+    compared = materialize(reconciliation.compare_sources(raw_matches, payloads, updates, clock.now(load_time)))
+    Warehouse(spark, warehouse_dir).replace("disputed_matches", compared.where("differing_fields <> ''"))
+    return compared.drop(*reconciliation.SOURCES)

@@ -9,11 +9,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import clock
 from touchline.forecast.season import SCENARIOS, SEED
-from touchline.functions.dates import as_utc
 from touchline.operators.marts import season_overview
-from touchline.plans import inputs, steps
-from touchline.quality import suites
+from touchline.plans import stages, steps
 from touchline.sources.files import Folder
 from touchline.sources.payloads import MATCHES, TEAMS, read_payloads
 from touchline.sources.warehouse import Warehouse
@@ -25,13 +24,16 @@ class _Progress:
     """Which stages of a refresh are done, recorded as one empty folder each.
 
     The last refresh is resumed if it stopped early and had the same arguments. Any other starts anew.
+    A resumed refresh keeps its ``run_time``, also if that came from the clock.
     """
 
-    def __init__(self, folder: Folder, *arguments: object):
-        fingerprint = hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]
+    def __init__(self, folder: Folder, run_time: datetime | None, *arguments: object):
+        fingerprint = hashlib.sha256(repr((run_time, arguments)).encode()).hexdigest()[:16]
         runs = folder.names()
         resumes = runs and runs[-1].endswith(fingerprint) and not (folder / runs[-1]).is_complete()
-        self._run = (folder / (runs[-1] if resumes else f"{len(runs):08d}-{fingerprint}")).create()
+        name = runs[-1] if resumes else f"{len(runs):08d}-{clock.now(run_time):%Y%m%dT%H%M%S.%fZ}-{fingerprint}"
+        self._run = (folder / name).create()
+        self.run_time = datetime.fromisoformat(name.split("-")[1])
 
     def stage(self, name: str, action: Callable[..., object], *arguments: object) -> None:
         if (self._run / name).exists():
@@ -49,7 +51,7 @@ def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_time: datetime = inputs.RUN_TIME,
+    run_time: datetime | None = None,
     scenarios: int = SCENARIOS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -59,12 +61,12 @@ def refresh_warehouse(
     marts hold for each season.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run_time = as_utc(run_time)
-    progress = _Progress(warehouse.root / "refresh_progress", str(data_dir), run_time, scenarios, seed)
+    progress = _Progress(warehouse.root / "refresh_progress", run_time, str(data_dir), scenarios, seed)
+    run_time = progress.run_time
 
     for feed in (MATCHES, TEAMS):
         progress.stage(feed.raw_table, steps.load_raw, warehouse, read_payloads(spark, data_dir, feed), feed)
-    raw = {feed.raw_table: steps.raw_table(warehouse, feed).read() for feed in (MATCHES, TEAMS)}
+    raw = {feed.raw_table: steps.read_raw(warehouse, feed) for feed in (MATCHES, TEAMS)}
     progress.stage("goal_averages", steps.store_goal_averages, warehouse, raw["raw_matches"])
     # Views end with their session, so even a resumed refresh publishes them.
     steps.publish_base_models(warehouse, **raw)
@@ -73,20 +75,11 @@ def refresh_warehouse(
     progress.stage("dimensions", steps.store_dimensions, warehouse, run_time.date())
     progress.stage("match_fact", steps.store_match_fact, warehouse)
     progress.stage("season_summary", steps.store_season_summary, warehouse, run_time.date())
-    progress.stage("data_tests", _test_everything, warehouse, raw)
+    progress.stage("data_tests", stages.run_data_tests, spark, warehouse.root.path)
     progress.finish()
     return _overview(warehouse, run_time.date())
 
 
-def _test_everything(warehouse: Warehouse, raw: dict[str, DataFrame]) -> None:
-    relations = {
-        **raw,
-        **{name: warehouse.read(name) for name in (*suites.BASE_MODELS, *suites.DIMENSIONS, *suites.MATCH_FACT)},
-        "fct_season_summary": steps.read_season_summary(warehouse),
-    }
-    steps.run_data_tests(warehouse, "warehouse", suites.WAREHOUSE, relations)
-
-
 def _overview(warehouse: Warehouse, run_date: date) -> DataFrame:
     tables = (warehouse.read(name) for name in ("dim_season", "fct_matches", "forecast_titles"))
     return season_overview(*tables, steps.read_season_summary(warehouse, run_date))

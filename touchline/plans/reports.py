@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import clock
 from touchline.forecast.season import SEED
 from touchline.operators import estimates, records, tables, team_history
 from touchline.plans import inputs
@@ -26,9 +27,10 @@ def backfill_daily_standings(
     data_dir: str,
     warehouse_dir: str | None = None,
     first_date: date | None = None,
-    last_date: date = inputs.RUN_DATE,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Store the tables as they stood on each date of a range, by default 30 days long. Other dates stay."""
+    last_date = last_date or clock.now().date()
     first_date = first_date or last_date - timedelta(days=BACKFILL_DAYS - 1)
     snapshots = tables.daily_standings(inputs.results(spark, data_dir), first_date, last_date)
     few_files = snapshots.hint("rebalance", "snapshot_date")

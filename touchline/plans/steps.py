@@ -7,37 +7,44 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from touchline import clock
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
+from touchline.functions.expressions import listed, literal_table
 from touchline.operators import loads, marts, predictions, staging, standings
+from touchline.operators.skew import attach
 from touchline.quality.checks import Relations, Suite, find_violations, outcomes
-from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.payloads import Feed, land_payloads, read_landed_payloads
-from touchline.sources.partitions import widen
 from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
 
+# Raw tables are partitioned by a hash of the competition, so that a load rewrites only some of them.
+RAW_BUCKETS = 16
+_BUCKET = f"int(pmod(xxhash64(competition_id), {RAW_BUCKETS})) AS bucket"
 
-def raw_table(warehouse: Warehouse, feed: Feed) -> KeyedTable:
-    """The stored nested objects of a feed, which are replaced competition by competition."""
-    return warehouse.keyed(feed.raw_table, ["competition_id"], feed.loaded_schema())
+
+def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The stored nested objects of a feed; none before its first load."""
+    schema = feed.loaded_schema().add("bucket", "integer")
+    if (warehouse.root / feed.raw_table).exists():
+        return warehouse.read(feed.raw_table, schema)
+    return literal_table(warehouse.spark, [], schema)
 
 
 def load_raw(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
-    """Land responses as JSON files and load each competition's last usable one, if it is news."""
-    landing = warehouse.path(f"landing/{feed.name}")
-    land_payloads(payloads, landing)
-    table = raw_table(warehouse, feed)
-    latest = loads.latest_load(read_landed_payloads(warehouse.spark, landing), feed)
-    if table.is_started():
-        latest = loads.newer_than_loaded(latest, table.read())
-    fresh, size = materialize_measured(latest, "count(*) AS rows")
-    if size["rows"]:
-        table.replace(fresh)
-    log.info("%d rows loaded into %s", size["rows"], feed.raw_table)
-    return table.read()
+    """Land the responses that are news as JSON files, and load each competition's last usable one."""
+    stored, landing = read_raw(warehouse, feed), warehouse.path(f"landing/{feed.name}")
+    land_payloads(loads.newer_than_loaded(payloads, stored), landing)
+    latest = loads.latest_load(read_landed_payloads(warehouse.spark, landing), feed).selectExpr("*", _BUCKET)
+    fresh, touched = materialize_measured(latest, "collect_set(bucket) AS buckets")
+    if touched["buckets"]:
+        neighbours = stored.where(f"bucket IN ({listed(map(str, touched['buckets']))})")
+        kept = attach(neighbours, fresh.select("competition_id").distinct(), ["competition_id"], "anti")
+        warehouse.replace_partitions(feed.raw_table, fresh.unionByName(kept).hint("rebalance", "bucket"), "bucket")
+    log.info("%d buckets of %s replaced", len(touched["buckets"]), feed.raw_table)
+    return read_raw(warehouse, feed)
 
 
 def store_goal_averages(warehouse: Warehouse, raw_matches: DataFrame) -> DataFrame:
@@ -46,25 +53,28 @@ def store_goal_averages(warehouse: Warehouse, raw_matches: DataFrame) -> DataFra
     return warehouse.replace("team_goal_averages", clustered(averages, standings.SEASON_TEAM))
 
 
-def publish_match_views(warehouse: Warehouse, raw_matches: DataFrame, goal_averages: DataFrame | None = None) -> None:
-    """Make the four views on matches queryable by name. Without stored averages, they compute their own."""
-    matches = staging.stage_matches(raw_matches)
+def _publish_views(warehouse: Warehouse, matches: DataFrame, totals: DataFrame, goal_averages: DataFrame) -> None:
     team_matches = staging.team_match_rows(matches)
-    if goal_averages is None:
-        goal_averages = standings.team_goal_averages(team_matches)
     warehouse.publish_view("stage_matches", matches)
     warehouse.publish_view("team_match_rows", team_matches)
-    warehouse.publish_view("league_standings", standings.league_standings(team_matches))
+    warehouse.publish_view("league_standings", standings.with_table_position(totals, "current_position"))
     warehouse.publish_view("match_features", predictions.match_features(team_matches, goal_averages))
 
 
+def publish_match_views(warehouse: Warehouse, matches: DataFrame) -> None:
+    """Make the four views on staged matches queryable by name. The finished matches are summed up once, now."""
+    _publish_views(warehouse, matches, *standings.totals_and_averages(staging.match_sides(matches)))
+
+
 def publish_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams: DataFrame) -> None:
     """Make the stored goal averages and all five views queryable by name."""
+    matches = staging.stage_matches(raw_matches)
+    totals = standings.season_totals(staging.match_sides(matches))
     warehouse.publish_view("stage_teams", staging.stage_teams(raw_teams))
-    publish_match_views(warehouse, raw_matches, warehouse.publish_table("team_goal_averages"))
+    _publish_views(warehouse, matches, totals, warehouse.publish_table("team_goal_averages"))
 
 
-def store_predictions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def store_predictions(warehouse: Warehouse, run_time: datetime | None) -> DataFrame:
     """Replace ``predict_matches``, even by no rows, so that finished fixtures are never forecast.
 
     ``fixture_screening`` tells for every open fixture whether it was skipped, and why.
@@ -78,10 +88,11 @@ def store_predictions(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     )
     log.info("%(rows)d feature rows for %(fixtures)d fixtures; %(skipped)d skipped, see fixture_screening", counts)
     predicted = predictions.match_predictions(predictions.expected_goals(screened))
-    return warehouse.replace("predict_matches", predictions.stamp_prediction(predicted, "prediction_date", run_time))
+    stamped = predictions.stamp_prediction(predicted, "prediction_date", clock.now(run_time))
+    return warehouse.replace("predict_matches", stamped)
 
 
-def store_forecast(warehouse: Warehouse, forecast: SeasonForecast, run_time: datetime) -> DataFrame:
+def store_forecast(warehouse: Warehouse, forecast: SeasonForecast, run_time: datetime | None) -> DataFrame:
     """Replace ``forecast_titles``, unless some season's probabilities fail to sum to 1.
 
     ``rejected_seasons`` tells which seasons have no forecast, and why.
@@ -94,10 +105,11 @@ def store_forecast(warehouse: Warehouse, forecast: SeasonForecast, run_time: dat
     titles = materialize(forecast.title_probabilities())
     for season in check_probability_mass(titles).take(1):
         raise RuntimeError(f"Title probabilities of season {season.season_id} sum to {season.total_probability}")
-    return warehouse.replace("forecast_titles", predictions.stamp_prediction(titles, "prediction_timestamp", run_time))
+    stamped = predictions.stamp_prediction(titles, "prediction_timestamp", clock.now(run_time))
+    return warehouse.replace("forecast_titles", stamped)
 
 
-def store_titles(warehouse: Warehouse, run_time: datetime, scenarios: int, seed: int) -> DataFrame:
+def store_titles(warehouse: Warehouse, run_time: datetime | None, scenarios: int, seed: int) -> DataFrame:
     """Forecast titles from the published standings and the stored predictions."""
     fixtures = predictions.pair_rates(warehouse.read("predict_matches"), "lambda")
     forecast = SeasonForecast(warehouse.read("league_standings"), fixtures, scenarios, seed)
@@ -122,8 +134,7 @@ def store_dimensions(warehouse: Warehouse, run_date: date) -> None:
 
 def store_match_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
-    matches = widen(warehouse.read("stage_matches"))
-    fact = marts.fct_matches(matches, warehouse.read("dim_team"), warehouse.read("predict_matches"))
+    fact = marts.fct_matches(*map(warehouse.read, ("stage_matches", "dim_team", "predict_matches")))
     return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key"]))
 
 
