@@ -89,7 +89,8 @@ def near_duplicates(docs: Sequence[Doc], shingle_words: int) -> list[tuple]:
     common = Counter(pair for rows in holders.values() for pair in combinations(rows, 2))
     links = [(a, b) for (a, b), both in common.items() if 5 * both >= 4 * (len(sets[a]) + len(sets[b]) - both)]
     ids = [doc_id for doc_id, _ in docs]
-    return [(own, len(shingles), least, own == least) for own, shingles, least in zip(ids, sets, least_reachable(ids, links))]
+    reached = least_reachable(ids, links)
+    return [(ids[row], len(sets[row]), least, ids[row] == least) for row, least in enumerate(reached)]
 
 
 def similar_vectors(rows: Sequence[tuple], threshold: float) -> list[tuple]:

@@ -47,7 +47,8 @@ def patchwork(seed: int, docs: int, units: Sequence[str], joiner: str, longest:
 def odd_docs(text: str, other: str) -> list[Doc]:
     """Null, empty and blank texts, null and extreme ids, a repeated row, copies, and one id with two texts."""
     blanks = [(20_001, None), (20_002, ""), (20_003, " \t\n"), (20_004, " \t\n"), (None, None)]
-    return [*blanks, (20_005, text), (20_005, text), (2**63 - 1, text), (None, text), (20_005, other), (None, other[1:])]
+    copies = [(20_005, text), (20_005, text), (2**63 - 1, text), (None, text)]
+    return [*blanks, *copies, (20_005, other), (None, other[1:])]
 
 
 def documents(spark: SparkSession, docs: Iterable[Sequence], schema: str = "doc_id BIGINT, text STRING") -> DataFrame:

@@ -59,7 +59,8 @@ def test_repeated_bytes(spark, request, case):
 
 def boilerplate_docs():
     """One passage in many documents, some of which also agree on the words around it."""
-    return [(40_000 + number, f"a{number % 7} b{number % 3}\t{prose(49, seed=6)}\n\nc{number % 5}") for number in range(150)]
+    passage = prose(49, seed=6)
+    return [(40_000 + number, f"a{number % 7} b{number % 3}\t{passage}\n\nc{number % 5}") for number in range(150)]
 
 
 PASSAGE_CASES = {
@@ -75,7 +76,8 @@ def test_repeated_passages(spark, request, case):
     def check(session, case):
         strain(session)
         width, docs = PASSAGE_CASES[case]
-        found = results(remove_repeated_passages(documents(session, docs).withColumn("n_words", F.lit("old")), width, 3000))
+        rows = documents(session, docs).withColumn("n_words", F.lit("old"))
+        found = results(remove_repeated_passages(rows, width, shard_bytes=3000))
         for row in found:
             row["kept"] = b" ".join((row["text"] or "").encode().split())
             assert row["n_removed"] or (row["doc_id"], row["text"]) in docs
@@ -148,7 +150,7 @@ def clustered_vectors():
     centres = generator.standard_normal((300, 24))
     members = np.concatenate([np.arange(300), generator.integers(0, 60, 200), np.zeros(150, int)])
     vectors = centres[members] + 0.12 * generator.standard_normal((len(members), 24))
-    return [(int(vec_id), vector.tolist(), int(member % 2)) for vec_id, vector, member in zip(generator.permutation(650), vectors, members)]
+    return list(zip(generator.permutation(650).tolist(), vectors.tolist(), (members % 2).tolist()))
 
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]

@@ -44,7 +44,8 @@ def test_components_of_a_chain_a_hub_and_loops(spark):
     links = [*chain, *((900, spoke) for spoke in range(200, 260)), (5000, 5000), (-3, -7), (-7, -3)]
     with working_scratch(spark) as scratch:
         roots = values(connected_components(scratch, literal_table(spark, links, "one BIGINT, other BIGINT")))
-    assert roots == [(-3, -7), *((node, 0) for node in range(1, 101)), *((node, 200) for node in [*range(201, 260), 900])]
+    spokes = [*range(201, 260), 900]
+    assert roots == [(-3, -7), *((node, 0) for node in range(1, 101)), *((node, 200) for node in spokes)]
 
 
 def test_working_tables_are_removed_when_their_block_ends(spark):

@@ -53,7 +53,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
     planted = {400 + number: " | ".join(prose(99, 400 + number).split()) for number in range(40)}
     planted |= {501: clean[21], 502: f"{clean[22]} wö1234", 503: f"{prose(90, seed=503)} {item}"}
     texts = [*clean.items(), *planted.items(), *odd_docs(prose(100, seed=601), prose(100, seed=602))]
-    rows = [(*doc, ["en", "de", None][place % 3], ["src0", "src1", None][place % 7 % 3]) for place, doc in enumerate(texts)]
+    languages, sources = ["en", "de", None], ["src0", "src1", None]
+    rows = [(*doc, languages[place % 3], sources[place % 7 % 3]) for place, doc in enumerate(texts)]
     folder = write_corpus(spark, tmp_path, rows, [(number, 1) for number in clean], [(1, item)])
 
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), {}

@@ -30,7 +30,8 @@ TREE = Recipe({"domain": {"web": 3, "spam": 0}, "lang": {"en": 2, ("books", "en"
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, total, epochs, expected):
-    leaves = literal_table(spark, [(path.split(), size) for path, size in LEAVES.items()], "path ARRAY<STRING>, tokens BIGINT")
+    sizes = [(path.split(), size) for path, size in LEAVES.items()]
+    leaves = literal_table(spark, sizes, "path ARRAY<STRING>, tokens BIGINT")
     budgets = records(leaf_budgets(leaves, replace(TREE, max_epochs=epochs), total))
     assert {" ".join(row["path"]): row["budget"] for row in budgets} == dict(zip(LEAVES, expected))
 
@@ -39,7 +40,8 @@ def test_each_leaf_gives_whole_epochs_and_then_the_longest_prefix_that_fits(spar
     rows = [(number, prose(1 + number % 9, number), "big" if number % 10 else None) for number in range(600)]
     docs = documents(spark, rows, SCHEMA)
     recipe = Recipe({"source": {None: 1, "big": 2}}, tokens=2100, max_epochs=3, seed=5)
-    everything = sorted(results(mix_to_weights(docs, replace(recipe, tokens=10**9))), key=lambda row: (row["epoch"], row["draw"]))
+    everything = results(mix_to_weights(docs, replace(recipe, tokens=10**9)))
+    everything.sort(key=lambda row: (row["epoch"], row["draw"]))
     assert len(everything) == 1800
     spent, expected = Counter(), []
     for row in everything:

@@ -26,7 +26,7 @@ def with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every document, packed as ``row``, beside the stored findings on its text, which hold ``digest`` and ``copies``."""
+    """Every document, packed as ``row``, beside the stored findings on its text, by ``digest`` and ``copies``."""
     rows = packed(docs).selectExpr("row", _digest("row.text"))
     return join_counted(rows, findings.hint("merge"), ["digest"], "copies", "left")
 

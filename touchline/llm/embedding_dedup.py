@@ -58,7 +58,7 @@ class GraphSearch:
 
 
 def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
-    """Group the rows with equal ``label`` whose ``embedding`` is joined by a chain of cosines at the threshold or above.
+    """Group the rows of one ``label`` that are joined by a chain of links: cosines of ``embedding`` at the threshold.
 
     Every link is verified in double precision. Adds ``n_links`` (other rows linked directly),
     ``component_id`` (the group's least ``vec_id``) and ``kept`` (whether that is the row's own id).
@@ -151,7 +151,8 @@ def _stored_layers(neighbours: pa.ListArray) -> list[np.ndarray]:
 def _hold_meetings(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
     for meeting in each_group(batch, _MEETING):
         meeting = meeting.sort_by("place")
-        indexed, visitors = meeting.filter(meeting["neighbours"].is_valid()), meeting.filter(meeting["neighbours"].is_null())
+        indexed = meeting.filter(meeting["neighbours"].is_valid())
+        visitors = meeting.filter(meeting["neighbours"].is_null())
         everyone = pa.concat_batches([indexed, visitors])
         vectors, copies, nodes = _unit_vectors(everyone), everyone["copies"].to_numpy(), everyone["node"].to_numpy()
         graph = SmallWorld(vectors[: len(indexed)], _stored_layers(indexed["neighbours"]))

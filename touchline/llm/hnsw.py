@@ -37,7 +37,9 @@ class SmallWorld:
                 inserted = stop
         return graph
 
-    def within(self, queries: np.ndarray, cosine: float, beam: int, own: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    def within(
+        self, queries: np.ndarray, cosine: float, beam: int, own: np.ndarray | None = None
+    ) -> Iterator[np.ndarray]:
         """For each query, the nodes found with at least the given cosine, however many they are.
 
         The beam finds a way into the query's neighbourhood, which is then explored to its edge.
@@ -123,7 +125,8 @@ class SmallWorld:
         overfull = np.argsort(counts, kind="stable")[np.count_nonzero(counts <= width) :]
         for first in range(0, len(overfull), _BATCH):
             rows = overfull[first : first + _BATCH]
-            layer[changed[rows]] = self._diverse(self.vectors[changed[rows]], candidates[rows, : counts[rows[-1]]], width)
+            nodes, most = changed[rows], counts[rows[-1]]
+            layer[nodes] = self._diverse(self.vectors[nodes], candidates[rows, :most], width)
 
     @cached_property
     def _both_ways(self) -> Ragged:

@@ -100,7 +100,8 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
         def total(label: int, amount: str) -> Column:
             return F.sum(F.when((F.col("label") == label) & (F.col("fold") != left_out), F.col(amount)).otherwise(0))
 
-        clean, toxic = (1 + sum(size for own, fold, size in sizes if own == label and fold != left_out) for label in (0, 1))
+        used = [(label, size) for label, fold, size in sizes if fold != left_out]
+        clean, toxic = (1 + sum(size for own, size in used if own == label) for label in (0, 1))
         lift = F.log(total(1, "uses") / toxic / ((total(0, "uses") + 1) / clean))
         return F.when((total(1, "documents") >= _LEAST_DOCUMENTS) & (lift >= LEAST_WEIGHT), lift)
 

@@ -49,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     numbers = f"filter(transform(lines, (line, number) -> IF({_TRIMMED} <> '', number, -1)), number -> number >= 0)"
     cleaned = _let(
         r"""named_struct(
-            'text', array_join(transform(array_except(sequence(0, size(lines) - 1), removed), kept -> lines[kept]), '\n'),
+            'text', array_join(transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\n'),
             'n_lines', size(filled),
             'removed', removed)""",
         lines=_LINES,
@@ -77,7 +77,8 @@ def _let(body: str, **values: str) -> str:
 def _fingerprints(rows: DataFrame, gram: int, min_lines: int) -> DataFrame:
     """The least gram of every window, ``at`` its place, with the lines ``before`` (nearest first) and ``after`` it."""
     spare = min_lines - gram
-    minimum = _let("start + int(array_position(choices, array_min(choices))) - 1", choices=f"slice(grams, start + 1, {spare + 1})")
+    choices = f"slice(grams, start + 1, {spare + 1})"
+    minimum = _let("start + int(array_position(choices, array_min(choices))) - 1", choices=choices)
     selected = _let(
         f"""transform(array_distinct(minima), at -> named_struct(
             'fingerprint', grams[at],
@@ -92,7 +93,7 @@ def _fingerprints(rows: DataFrame, gram: int, min_lines: int) -> DataFrame:
 
 
 def _extended_matches(scratch: Scratch, fingerprints: DataFrame) -> DataFrame:
-    """Join every position of a repeated fingerprint to its first, and count the lines that agree ``back`` and ``ahead``."""
+    """Join each position of a fingerprint to its first, and count the lines that agree ``back`` and ``ahead``."""
 
     def agreeing(side: str) -> str:
         same = f"transform({side}, (line, step) -> line <=> get(first.{side}, step))"
@@ -126,5 +127,6 @@ def _runs_that_leave_the_first(scratch: Scratch, matches: DataFrame, gram: int,
     )
     keys = ["fingerprint", "context"]
     firsts = windows.groupBy(*keys).agg(*exprs("min(place) AS first", "count(*) AS positions"))
-    later = join_counted(windows, scratch.store(firsts.where("positions > 1")), keys, "positions").where("place > first")
+    repeated = scratch.store(firsts.where("positions > 1"))
+    later = join_counted(windows, repeated, keys, "positions").where("place > first")
     return later.selectExpr("place.doc", "place.start", f"place.start + {min_lines} AS stop")

@@ -186,7 +186,8 @@ class _Search:
         listing = partial(_list_shingles, self._settings.shingle_words)
         shingles = texts.mapInArrow(listing, "shingle BIGINT, component BIGINT, text_id BIGINT")
         shingles = rank_repeats(self._scratch, shingles, ["shingle"], ["text_id"])
-        spread = shingles.groupBy("rank").agg(*exprs("count(*) AS holders", "min(component) < max(component) AS crosses"))
+        crosses = "min(component) < max(component) AS crosses"
+        spread = shingles.groupBy("rank").agg(*exprs("count(*) AS holders", crosses))
         crossing = join_counted(shingles, self._scratch.store(spread.where("crosses")), ["rank"], "holders")
         shared = crossing.groupBy("text_id").agg(F.count("*").alias("shared"))
         best = "shared / (n_shingles + greatest(least_shingles, shared) - shared)"

@@ -43,7 +43,8 @@ class Recipe:
     seed: int = 0
 
     def __post_init__(self):
-        amounts = [self.share, self.tokens or 0, *(weight for level in self.weights.values() for weight in level.values())]
+        named = (weight for level in self.weights.values() for weight in level.values())
+        amounts = [self.share, self.tokens or 0, *named]
         if not self.weights or self.max_epochs < 1 or not all(0 <= amount < math.inf for amount in amounts):
             raise ValueError("A recipe needs a level and an epoch, and finite weights and totals that are not negative")
 

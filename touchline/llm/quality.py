@@ -63,7 +63,7 @@ class QualityModel:
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """Per text: the logarithm of its words, the shares of classes of bytes, the lengths of its words and how much they repeat."""
+    """Per text: the logarithm of its words, its classes of bytes, and how long and how repetitive its words are."""
     words = split_words(texts)
     hashes, lengths = words.hashes(), words.stops - words.starts
     owners, counts = hashes.owners(), hashes.lengths()
@@ -150,7 +150,8 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
 def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return _mean_row(unlabelled, sigmoid(unlabelled @ weights)) - _mean_row(positives, sigmoid(-positives @ weights))
+        trusted, mixed = positives @ weights, unlabelled @ weights
+        return _mean_row(unlabelled, sigmoid(mixed)) - _mean_row(positives, sigmoid(-trusted))
 
     return _descend(gradient, positives.shape[1])
 

@@ -77,14 +77,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by shingles of four words, and whether it is the one to keep."""
-    found = find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words=4, threshold=0.8))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = find_near_duplicates(docs, MinHash(shingle_words=4, threshold=0.8))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to strings of 200 that occur twice, and a digest of the rest."""
     return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=200).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
     )
 
 

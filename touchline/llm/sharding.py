@@ -76,11 +76,13 @@ def assign_shards(
         "row", f"{' || '.join(halves)} AS key", f"coalesce(octet_length(row.text), 0) + {RECORD_OVERHEAD}L AS size"
     )
     with working_scratch(spark) as scratch:
-        keys, corpus = scratch.store_measured(rows.drop("row"), "coalesce(sum(size), 0) AS size", "max(size) AS largest")
+        totals = "coalesce(sum(size), 0) AS size", "max(size) AS largest"
+        keys, corpus = scratch.store_measured(rows.drop("row"), *totals)
         shard_size = corpus["size"] / shards
         targets = [shard_size * shard for shard in range(1, shards)] if corpus["size"] else []
         group_slack = max(group_tolerance * shard_size, corpus["largest"] or 0)
-        probes = _Bin(0, _KEYS_PER_TEXT**2 - 1, 0, 0).probes(_PROBES_PER_BIN * shards + 2 * corpus["size"] // task_bytes)
+        all_keys = _Bin(0, _KEYS_PER_TEXT**2 - 1, 0, 0)
+        probes = all_keys.probes(_PROBES_PER_BIN * shards + 2 * corpus["size"] // task_bytes)
         bins: list[_Bin] = []
         while probes:
             bins = _histogram(keys, probes | {part.low for part in bins})
@@ -100,7 +102,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder with one subfolder per shard, each file in slot order."""
+    """Write the result of :func:`assign_shards` to a new folder: a subfolder per shard, each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -122,12 +122,14 @@ def fit_toxicity_model(
     if not len(featured):
         features, folds, toxic = toxicity_features(pa.array([""]), lexicon), np.zeros(1), np.zeros(1)
     else:
-        features, folds, toxic = as_matrix(featured["features"]), featured["fold"].to_numpy(), featured["label"].to_numpy()
+        features = as_matrix(featured["features"])
+        folds, toxic = featured["fold"].to_numpy(), featured["label"].to_numpy()
     order = np.lexsort([folds, toxic, *features.T])
     features, folds, toxic = features[order], folds[order], toxic[order]
     margins = np.zeros(len(toxic))
     for fold in np.unique(folds):
-        margins[folds == fold] = BoostedTrees.fit(features[folds != fold], toxic[folds != fold]).margins(features[folds == fold])
+        unseen = folds == fold
+        margins[unseen] = BoostedTrees.fit(features[~unseen], toxic[~unseen]).margins(features[unseen])
     return ToxicityModel(lexicon, BoostedTrees.fit(features, toxic), Isotonic.fit(margins, toxic))
 
 

@@ -26,7 +26,8 @@ def labelled_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
 
 def byte_shares(texts: pa.Array, classes: Sequence[bytes]) -> list[np.ndarray]:
     """For each class of bytes, its share of each text. A byte counts for the first class that has it."""
-    table = bytes(next((index for index, own in enumerate(classes) if byte in own), len(classes)) for byte in range(256))
+    numbers = {byte: index for index, own in reversed(list(enumerate(classes))) for byte in own}
+    table = bytes(numbers.get(byte, len(classes)) for byte in range(256))
     data = text_bytes(texts)
     kinds = translate(data.values, table)
     places = np.flatnonzero(kinds < len(classes))
