@@ -17,7 +17,8 @@ def test_the_run_date_is_today_unless_given(spark, tables, monkeypatch):
     monkeypatch.setattr(clock, "_pinned", None)
     assert cli.build_parser().parse_args(["dim_season", "tables"]).run_date is None
     season = {"id": 1, "startdate": date.today() - timedelta(days=1), "enddate": date.today() + timedelta(days=1)}
-    assert values(dim_season(spark, tables(raw_matches=[match(1, 1, 2) | {"season": season}])), "is_current") == [(True,)]
+    data_dir = tables(raw_matches=[match(1, 1, 2) | {"season": season}])
+    assert values(dim_season(spark, data_dir), "is_current") == [(True,)]
 
 
 def test_a_stage_takes_the_warehouse_as_its_folder():

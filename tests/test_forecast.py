@@ -147,7 +147,8 @@ def test_draws_are_independent_uncapped_poisson_counts(rate):
 
 
 def test_huge_rates_are_not_clipped(spark):
-    standings = literal_table(spark, [(season, team, 0, 0, 0) for season in (1, 2) for team in (1, 2)], STANDINGS_SCHEMA)
+    teams = [(season, team, 0, 0, 0) for season in (1, 2) for team in (1, 2)]
+    standings = literal_table(spark, teams, STANDINGS_SCHEMA)
     fixtures = literal_table(spark, [(1, 1, 1, 2, 2e15, 4e15), (2, 2, 1, 2, 1e299, 1e300)], FIXTURES_SCHEMA)
     titles = SeasonForecast(standings, fixtures, 100).title_probabilities()
     assert values(titles, "team_id", "title_probability") == [(1, 0), (1, 0), (2, 1), (2, 1)]
@@ -272,7 +273,7 @@ def final_points(games, winners):
 
 def proved_verdicts(spark, seasons, *extra):
     """Every team's verdict, after playing out the proof of each that can come first."""
-    rows = [match(match_id, *game, season=season) for season, games in seasons.items() for match_id, game in games.items()]
+    rows = [match(key, *game, season=season) for season, games in seasons.items() for key, game in games.items()]
     verdicts, winners = {}, defaultdict(dict)
     for row in records(elimination_proofs(validated_matches(frame(spark, "raw_matches", [*rows, *extra])))):
         verdicts[row["season_id"], row["team_id"]] = row["verdict"]
@@ -301,5 +302,6 @@ def test_a_season_with_over_5000_contested_matches_is_decided(spark):
     # Team 100 has finished on 143 points in the first season, and on 144 in the second.
     schedule = [(*pair, None) for pair in itertools.permutations(range(73), 2)]
     played = {1: [(100, 101, (1, 0))] * 47 + [(100, 101, (0, 0))] * 2, 2: [(100, 101, (1, 0))] * 48}
-    verdicts = proved_verdicts(spark, {key: dict(enumerate(schedule + own, key * 10_000)) for key, own in played.items()})
+    seasons = {season: dict(enumerate(schedule + own, season * 10_000)) for season, own in played.items()}
+    verdicts = proved_verdicts(spark, seasons)
     assert (verdicts[1, 100], verdicts[2, 100], verdicts[1, 101]) == ("squeezed_out", "possible", "out_of_reach")

@@ -41,7 +41,8 @@ def test_a_load_replaces_only_the_competitions_with_a_newer_usable_response(spar
 def test_competitions_that_share_a_bucket_survive_each_others_loads(spark, tables, warehouse_dir):
     first = [payload(number, listing(number), competition=number) for number in range(60)]
     ingestion.ingest_matches(spark, tables(match_payloads=first), warehouse_dir)
-    stored = ingestion.ingest_matches(spark, tables(match_payloads=[payload(99, listing(99), competition=0)]), warehouse_dir)
+    second = [payload(99, listing(99), competition=0)]
+    stored = ingestion.ingest_matches(spark, tables(match_payloads=second), warehouse_dir)
     assert values(stored, "match_id") == [(number,) for number in [*range(1, 60), 99]]
 
 
@@ -63,7 +64,8 @@ def test_only_one_well_formed_object_is_loaded(spark, tables):
 def test_times_must_be_iso_text(spark, tables):
     times = [5, "5", "2026", "2026-01-02", "2026-01-02T03:04:05", "2026-01-02T03:04:05.5+01:00", "2026-13-02T03:04:05Z"]
     body = json.dumps({"matches": [{"id": number, "utcDate": time} for number, time in enumerate(times)]})
-    loaded = values(ingestion.ingest_matches(spark, tables(match_payloads=[payload(1, body)])), "match_id", "match_date")
+    stored = ingestion.ingest_matches(spark, tables(match_payloads=[payload(1, body)]))
+    loaded = values(stored, "match_id", "match_date")
     read = [at("2026-01-02"), at("2026-01-02T03:04:05"), at("2026-01-02T02:04:05.5")]
     assert [time for _, time in loaded] == [None, None, None, *read, None]
 

@@ -69,7 +69,8 @@ def test_coach_spells(spark, tables):
 
 
 def test_payload_changes(spark, tables):
-    listings = [match(1, 1, 2), match(2, 3, 4), match(3, 5, 6)], [match(1, 1, 2, (1, 0)), match(2, 3, 4), match(4, 7, 8)]
+    same = match(2, 3, 4)
+    listings = [match(1, 1, 2), same, match(3, 5, 6)], [match(1, 1, 2, (1, 0)), same, match(4, 7, 8)]
     payloads = [payload(number, response("matches", games), day=number) for number, games in enumerate(listings)]
     assert values(ingestion.payload_changes(spark, tables(match_payloads=payloads))) == [
         (1, 1, 1, "changed", "TIMED", "FINISHED", False, True),

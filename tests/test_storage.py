@@ -65,7 +65,8 @@ def test_compaction_keeps_the_rows_and_stops_reading_old_changes(table, rows):
 def test_a_failed_write_leaves_the_old_table(spark, warehouse_dir, rows):
     Warehouse(spark, warehouse_dir).replace("t", rows((1, "old")))
     with pytest.raises(Exception, match="made to fail"):
-        Warehouse(spark, warehouse_dir).replace("t", spark.range(1).selectExpr("string(raise_error('made to fail')) AS a"))
+        failing = spark.range(1).selectExpr("string(raise_error('made to fail')) AS text")
+        Warehouse(spark, warehouse_dir).replace("t", failing)
     assert values(Warehouse(spark, warehouse_dir).read("t")) == [(1, "old")]
 
 

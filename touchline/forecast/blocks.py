@@ -88,7 +88,7 @@ def _sum_gains(batch: pa.RecordBatch) -> Batches:
 
 
 def final_tables(part: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
-    """Of a part from :func:`with_gains`: the idle teams, the others, and their totals by [team, criterion, scenario]."""
+    """A part's idle teams, best first, its other teams, and the latter's totals by [team, criterion, scenario]."""
     teams, gains = part.filter(part["gains"].is_null()), part.filter(part["gains"].is_valid())
     plays = pc.is_in(teams["team_id"], gains["team_id"])
     idle, playing = teams.filter(pc.invert(plays)), teams.filter(plays)

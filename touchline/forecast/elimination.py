@@ -126,7 +126,8 @@ class _Rivals:
         room = {rival: room if room < 0 else room // 2 for rival, room in self._room.items()}
         capacity = defaultdict(Counter)
         for loser in room:
-            capacity[loser].update({winner: len(self._drawn[loser][winner]) for winner in self._possible_winners(loser)})
+            for winner in self._possible_winners(loser):
+                capacity[loser][winner] = len(self._drawn[loser][winner])
         while short := [rival for rival in room if room[rival] < 0]:
             reached_from, queue = dict.fromkeys(short), deque(short)
             while queue and room[queue[0]] <= 0:

@@ -21,6 +21,7 @@ BOTTOM_PLACES = 3
 
 _STRETCH = ("season_id", "block", "stretch")
 _KEYS = "season_id BIGINT, block BIGINT, width BIGINT, stretch BIGINT"
+_VISITS = f"{_KEYS}, team_id BIGINT, scenarios BINARY, totals BINARY"
 
 
 def block_places(tables: DataFrame, marks: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def block_places(tables: DataFrame, marks: DataFrame) -> DataFrame:
 
     ``marks`` gives each part of the tables its season's marks, as an array of team ids with totals.
     """
-    visits = f"{_KEYS}, team_id BIGINT, scenarios BINARY, totals BINARY"
-    visits = materialize(map_groups(tables.unionByName(marks, allowMissingColumns=True), PART, _visit_stretches, visits))
+    marked = tables.unionByName(marks, allowMissingColumns=True)
+    visits = materialize(map_groups(marked, PART, _visit_stretches, _VISITS))
     others = map_groups(visits.drop("totals"), _STRETCH[:2], _count_others, f"{_KEYS}, others BINARY")
     schema = "season_id BIGINT, team_id BIGINT, top BIGINT, bottom BIGINT, place BIGINT"
     return map_groups(visits.unionByName(others, allowMissingColumns=True), _STRETCH, _rank_stretches, schema)
@@ -119,7 +120,8 @@ def _rank_stretches(batch: pa.RecordBatch) -> Batches:
 
         ranks = np.argsort(np.argsort(fixed))
         idle_tallies = np.zeros((3, len(idle)), np.int64)
-        idle_tallies[2] = above.sum() + width * (ranks + 1) + np.bincount(idle_ahead, minlength=len(idle)).cumsum()[ranks]
+        overtaken = np.bincount(idle_ahead, minlength=len(idle)).cumsum()[ranks]
+        idle_tallies[2] = above.sum() + width * (ranks + 1) + overtaken
         for team in np.flatnonzero((ranks < TOP_PLACES) | (ranks >= len(idle) - BOTTOM_PLACES)):
             own = above + ranks[team] + 1 + np.bincount(scenario[idle_ahead <= ranks[team]], minlength=width)
             idle_tallies[:2, team] = np.count_nonzero(own <= TOP_PLACES), np.count_nonzero(own > last_safe)

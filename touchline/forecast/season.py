@@ -132,7 +132,8 @@ class SeasonForecast:
         """For every part, the final totals in the first scenario of about one team per part."""
         sampled = self._teams.where(f"parts > 1 AND pmod(xxhash64(season_id, team_id), {self._part_rows}) = 0")
         finals = scenario_standings(scenario_scores(self._fixtures.where("parts > 1"), 1, self._seed), sampled, 1)
-        marks = finals.groupBy("season_id").agg(*exprs(f"collect_list(struct(team_id, {listed(TABLE_CRITERIA)})) AS marks"))
+        mark = f"struct(team_id, {listed(TABLE_CRITERIA)})"
+        marks = finals.groupBy("season_id").agg(*exprs(f"collect_list({mark}) AS marks"))
         copies = marks.join(self._parts, "season_id").selectExpr("*", "explode(sequence(0L, parts - 1)) AS copy")
         return in_blocks(copies, "copy", self._scenarios).selectExpr("season_id", "block", "copy AS part", "marks")
 

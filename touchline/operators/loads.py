@@ -29,7 +29,8 @@ MATCH_HISTORY_COLUMNS = ("match_id", "payload_id", "season_id", *_TRACKED_FIELDS
 def latest_load(payloads: DataFrame, feed: Feed) -> DataFrame:
     """The nested elements of each competition's last usable payload, which is chosen without moving any body."""
     is_usable = F.array_size(body_elements(feed.narrowed("id"))) > 0
-    checked = payloads.where(SUCCEEDED).select("competition_id", F.when(is_usable, F.expr(_PAYLOAD_ORDER)).alias("usable"))
+    order_if_usable = F.when(is_usable, F.expr(_PAYLOAD_ORDER))
+    checked = payloads.where(SUCCEEDED).select("competition_id", order_if_usable.alias("usable"))
     latest = stage(checked.groupBy("competition_id").agg(*exprs("max(usable).payload_id AS payload_id")))
     return payload_elements(payloads.join(latest, "payload_id", "semi"), feed).drop("position")
 

@@ -35,7 +35,8 @@ def _by(rows: DataFrame, column: str, moment: datetime) -> DataFrame:
 def freshness(match_payloads: DataFrame, team_payloads: DataFrame, updates: DataFrame, run_time: datetime) -> DataFrame:
     """Per competition: when its loaded responses were fetched, the signs that they are stale, and ``fetch_due``."""
     fetches, loaded = [], {}
-    for payloads, feed in ((match_payloads, MATCHES.narrowed("id", "status", "utcDate")), (team_payloads, TEAMS.narrowed("id"))):
+    feeds = MATCHES.narrowed("id", "status", "utcDate"), TEAMS.narrowed("id")
+    for payloads, feed in zip((match_payloads, team_payloads), feeds, strict=True):
         payloads = _by(payloads, "fetched_at", run_time)
         loaded[feed.name] = materialize(loads.latest_load(payloads, feed))
         failed = loads.newer_than_loaded(payloads, loaded[feed.name]).selectExpr("competition_id", "true AS failed")

@@ -78,5 +78,6 @@ def team_goal_averages(team_matches: DataFrame) -> DataFrame:
 
 def totals_and_averages(team_matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`season_totals` and :func:`team_goal_averages`, computed now in one aggregation."""
-    both = materialize(finished_matches(team_matches).groupBy("team_id", "season_id").agg(*_totals(), *_goal_averages()))
+    teams = finished_matches(team_matches).groupBy("team_id", "season_id")
+    both = materialize(teams.agg(*_totals(), *_goal_averages()))
     return both.select("team_id", "season_id", *TOTALS), both.drop(*TOTALS)
