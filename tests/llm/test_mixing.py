@@ -55,7 +55,6 @@ def test_each_leaf_gives_whole_epochs_and_then_the_longest_prefix_that_fits(spar
 
     assert chosen(docs, recipe) == tally(expected, "doc_id", "epoch") != chosen(docs, replace(recipe, seed=6))
     monkeypatch.setattr(mixing, "_BROADCAST_LEAVES", 0)
-    monkeypatch.setattr(mixing, "_STRETCH_DOCUMENTS", 7)
     assert chosen(docs.repartition(5), recipe) == tally(expected, "doc_id", "epoch")
 
 

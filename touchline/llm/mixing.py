@@ -20,9 +20,6 @@ from touchline.sources.scratch import Measured
 # Plans for up to this many leaves are broadcast, so that no text is shuffled. Larger ones are joined.
 _BROADCAST_LEAVES = 100_000
 
-# A leaf's order is cut into stretches of about this many documents. Only one of them is ever sorted.
-_STRETCH_DOCUMENTS = 10_000
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -135,14 +132,17 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
 
 
 def _cut_last_epochs(scratch: Scratch, sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Each leaf with its whole ``epochs``, and the draw of the first document that the next epoch leaves out."""
+    """Each leaf with its whole ``epochs``, and the draw of the first document that the next epoch leaves out.
+
+    That epoch is cut into about as many stretches as each has documents, and only one of them is sorted.
+    """
     plan = scratch.store_measured(
         budgets.selectExpr(
             "path",
             "documents",
             "int(budget DIV tokens) AS epochs",
             "budget % tokens AS rest",
-            f"63 - int(log2(1 + documents DIV {_STRETCH_DOCUMENTS})) AS stretch_bits",
+            "63 - int(log2(documents) / 2) AS stretch_bits",
         ),
         "count(*) AS leaves",
     )
