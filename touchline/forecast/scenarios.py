@@ -18,7 +18,7 @@ from touchline.operators.skew import attach
 from touchline.operators.staging import per_side
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, table_leaders
 from touchline.sources.partitions import spread
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_lookup
 
 SCENARIO = ("season_id", "scenario_id")
 
@@ -93,12 +93,15 @@ def title_race(standings: DataFrame, fixtures: DataFrame) -> tuple[DataFrame, Da
     Nobody else can finish top or level with the top, so the rest has no bearing on the title.
     """
     sides = per_side(fixtures, team_id=("home_team_id", "away_team_id"))
-    remaining = sides.groupBy(*SEASON_TEAM).agg(*exprs("count(*) AS remaining"))
+    entries = standings.selectExpr(*SEASON_TEAM, "struct(*) AS standing").unionByName(
+        sides.select(*SEASON_TEAM, "is_home"), allowMissingColumns=True
+    )
+    teams = entries.groupBy(*SEASON_TEAM).agg(*exprs("max(standing) AS standing", "count(is_home) AS remaining"))
     leaders = standings.groupBy("season_id").agg(*exprs("max(total_points) AS leader_points"))
-    contenders = materialize(
-        attach(attach(standings, remaining, SEASON_TEAM), leaders, ["season_id"])
-        .where("leader_points IS NULL OR total_points + 3 * coalesce(remaining, 0) >= leader_points")
-        .select(*standings.columns)
+    contenders = materialize_lookup(
+        attach(teams.where("standing IS NOT NULL"), leaders, ["season_id"])
+        .where("leader_points IS NULL OR standing.total_points + 3 * remaining >= leader_points")
+        .select("standing.*")
     )
     decisive = attach(sides, contenders.select(*SEASON_TEAM), SEASON_TEAM, "semi")
     return contenders, decisive.select(*fixtures.columns).distinct()

@@ -17,7 +17,7 @@ from touchline.functions.expressions import exprs, listed
 from touchline.operators.predictions import FIXTURE_RATE_COLUMNS
 from touchline.operators.skew import attach
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_lookup
 
 SCENARIOS = 10_000
 SEED = 42
@@ -54,7 +54,7 @@ class SeasonForecast:
         games = fixtures.selectExpr("season_id", f"struct({listed(rated)}) AS fixture")
         entries = materialize(teams.unionByName(games, allowMissingColumns=True))
         inputs = [entries.where(f"{kind} IS NOT NULL").select("season_id", f"{kind}.*") for kind in ("team", "fixture")]
-        self.checks = materialize(check_forecast_inputs(*inputs, require_fixtures))
+        self.checks = materialize_lookup(check_forecast_inputs(*inputs, require_fixtures))
         self._parts = self.checks.where("accepted").selectExpr(
             "season_id", f"ceil(greatest(teams, fixtures) / {part_rows}) AS parts"
         )

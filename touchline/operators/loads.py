@@ -18,7 +18,7 @@ from touchline.sources.payloads import (
     payload_elements,
     with_elements,
 )
-from touchline.sources.scratch import materialize, stage
+from touchline.sources.scratch import materialize, materialize_lookup
 
 _PAYLOAD_ORDER = "struct(fetched_at, payload_id)"
 _TRACKED_FIELDS = ("match_date", "status", "home_team_score", "away_team_score")
@@ -26,13 +26,18 @@ _TRACKED_FIELDS = ("match_date", "status", "home_team_score", "away_team_score")
 MATCH_HISTORY_COLUMNS = ("match_id", "payload_id", "season_id", *_TRACKED_FIELDS, "first_seen_at", "last_seen_at")
 
 
-def latest_load(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """The nested elements of each competition's last usable payload, which is chosen without moving any body."""
+def latest_usable(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """The ``payload_id`` of each competition's last usable payload, chosen now and without moving any body."""
     is_usable = F.array_size(body_elements(feed.narrowed("id"))) > 0
     order_if_usable = F.when(is_usable, F.expr(_PAYLOAD_ORDER))
     checked = payloads.where(SUCCEEDED).select("competition_id", order_if_usable.alias("usable"))
-    latest = stage(checked.groupBy("competition_id").agg(*exprs("max(usable).payload_id AS payload_id")))
-    return payload_elements(payloads.join(latest, "payload_id", "semi"), feed).drop("position")
+    latest = checked.groupBy("competition_id").agg(*exprs("max(usable).payload_id AS payload_id"))
+    return materialize_lookup(latest.where("payload_id IS NOT NULL"))
+
+
+def loaded_elements(payloads: DataFrame, chosen: DataFrame, feed: Feed) -> DataFrame:
+    """The nested elements of the chosen payloads."""
+    return payload_elements(payloads.join(chosen, "payload_id", "semi"), feed).drop("position")
 
 
 def newer_than_loaded(load: DataFrame, stored: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def freshness(match_payloads: DataFrame, team_payloads: DataFrame, updates: Data
     feeds = MATCHES.narrowed("id", "status", "utcDate"), TEAMS.narrowed("id")
     for payloads, feed in zip((match_payloads, team_payloads), feeds, strict=True):
         payloads = _by(payloads, "fetched_at", run_time)
-        loaded[feed.name] = materialize(loads.latest_load(payloads, feed))
+        loaded[feed.name] = materialize(loads.loaded_elements(payloads, loads.latest_usable(payloads, feed), feed))
         failed = loads.newer_than_loaded(payloads, loaded[feed.name]).selectExpr("competition_id", "true AS failed")
         fetches += [failed, loaded[feed.name].selectExpr("competition_id", f"fetched_at AS {feed.name}_at").distinct()]
 

@@ -10,7 +10,7 @@ from touchline.functions.expressions import exprs, listed
 from touchline.functions.numbers import exact_sum, rounded_ratio
 from touchline.operators.skew import first_rows, with_position
 from touchline.operators.staging import finished_matches
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_lookup
 
 # What decides a place in a table, most important first. The lowest team id settles a full tie.
 TABLE_CRITERIA = ("total_points", "goal_difference", "goals_scored")
@@ -79,5 +79,5 @@ def team_goal_averages(team_matches: DataFrame) -> DataFrame:
 def totals_and_averages(team_matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """:func:`season_totals` and :func:`team_goal_averages`, computed now in one aggregation."""
     teams = finished_matches(team_matches).groupBy("team_id", "season_id")
-    both = materialize(teams.agg(*_totals(), *_goal_averages()))
+    both = materialize_lookup(teams.agg(*_totals(), *_goal_averages()))
     return both.select("team_id", "season_id", *TOTALS), both.drop(*TOTALS)

@@ -1,4 +1,4 @@
-"""The starting points that many jobs share. Nothing here computes or stores anything yet."""
+"""The starting points that many jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +37,14 @@ def predicted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.fixture_goal_rates(team_matches(spark, data_dir))
 
 
+def totals_and_rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`totals` and :func:`predicted_rates`, for which the finished matches are summed up once, now."""
+    rows = team_matches(spark, data_dir)
+    team_totals, averages = standings.totals_and_averages(rows)
+    screened = predictions.screen_fixtures(predictions.match_features(rows, averages))
+    return team_totals, predictions.expected_goals(screened)
+
+
 def supplied_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside model's goal rates, one row per fixture."""
     return predictions.pair_rates(read_table(spark, data_dir, "goal_rates"), "goal_rate")

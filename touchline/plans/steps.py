@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline import clock
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
-from touchline.functions.expressions import listed, literal_table
+from touchline.functions.expressions import literal_table
 from touchline.operators import loads, marts, predictions, staging, standings
 from touchline.operators.skew import attach
 from touchline.quality.checks import Relations, Suite, find_violations, outcomes
 from touchline.sources.payloads import Feed, land_payloads, read_landed_payloads
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
@@ -36,14 +37,18 @@ def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def load_raw(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
     """Land the responses that are news as JSON files, and load each competition's last usable one."""
     stored, landing = read_raw(warehouse, feed), warehouse.path(f"landing/{feed.name}")
-    land_payloads(loads.newer_than_loaded(payloads, stored), landing)
-    latest = loads.latest_load(read_landed_payloads(warehouse.spark, landing), feed).selectExpr("*", _BUCKET)
-    fresh, touched = materialize_measured(latest, "collect_set(bucket) AS buckets")
-    if touched["buckets"]:
-        neighbours = stored.where(f"bucket IN ({listed(map(str, touched['buckets']))})")
-        kept = attach(neighbours, fresh.select("competition_id").distinct(), ["competition_id"], "anti")
-        warehouse.replace_partitions(feed.raw_table, fresh.unionByName(kept).hint("rebalance", "bucket"), "bucket")
-    log.info("%d buckets of %s replaced", len(touched["buckets"]), feed.raw_table)
+    is_first = not stored.inputFiles()
+    land_payloads(payloads if is_first else loads.newer_than_loaded(payloads, stored), landing)
+    landed = read_landed_payloads(warehouse.spark, landing)
+    chosen = loads.latest_usable(landed, feed)
+    buckets = chosen.selectExpr(_BUCKET).selectExpr("collect_set(bucket)").first()[0]
+    if buckets:
+        rows = loads.loaded_elements(landed, chosen, feed).selectExpr("*", _BUCKET)
+        if not is_first:
+            neighbours = stored.where(stored["bucket"].isin(buckets))
+            rows = rows.unionByName(attach(neighbours, chosen, ["competition_id"], "anti"))
+        warehouse.replace_partitions(feed.raw_table, rows.hint("rebalance", "bucket"), "bucket")
+    log.info("%d buckets of %s replaced", len(buckets), feed.raw_table)
     return read_raw(warehouse, feed)
 
 
@@ -134,8 +139,9 @@ def store_dimensions(warehouse: Warehouse, run_date: date) -> None:
 
 def store_match_fact(warehouse: Warehouse) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
-    fact = marts.fct_matches(*map(warehouse.read, ("stage_matches", "dim_team", "predict_matches")))
-    return warehouse.replace("fct_matches", clustered(fact, ["season_id", "team_key"]))
+    tables = map(warehouse.read, ("stage_matches", "dim_team", "predict_matches"))
+    fact = marts.fct_matches(*tables, arrange=partial(clustered, columns=["season_id", "team_key"]))
+    return warehouse.replace("fct_matches", fact)
 
 
 def store_season_summary(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -8,12 +8,16 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
 from touchline.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A lookup of a few narrow columns is broadcast if it has been counted to have at most this many rows.
+BROADCAST_ROWS = 200_000
+
 Measured = tuple[DataFrame, dict[str, Any]]
 
 
@@ -67,6 +71,12 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> Measured:
     return measured(materialize, rows, *aggregates)
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for narrow rows that others are joined to, marked for broadcast if they prove few."""
+    stored, size = materialize_measured(rows, "count(*) AS rows")
+    return F.broadcast(stored) if size["rows"] <= BROADCAST_ROWS else stored
+
+
 def stage_measured(rows: DataFrame, *aggregates: str) -> Measured:
     """:func:`stage`, with named aggregates."""
     return measured(stage, rows, *aggregates)
