@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import working_scratch
-from touchline.llm.text import Ragged, gram_hashes, split_words
+from touchline.llm.text import gram_hashes, split_words
 from touchline.llm.training import as_matrix, byte_shares, labelled_sample, of_text, sigmoid
 
 _BYTE_CLASSES = (
