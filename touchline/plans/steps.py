@@ -6,7 +6,7 @@ import logging
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline import clock
 from touchline.forecast.inputs import check_probability_mass
@@ -79,6 +79,13 @@ def publish_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams:
     _publish_views(warehouse, matches, totals, warehouse.publish_table("team_goal_averages"))
 
 
+def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    """A warehouse with base models, whose views are made queryable in this session. Nothing is computed."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    publish_base_models(warehouse, read_raw(warehouse, MATCHES), read_raw(warehouse, TEAMS))
+    return warehouse
+
+
 def store_predictions(warehouse: Warehouse, run_time: datetime | None) -> DataFrame:
     """Replace ``predict_matches``, even by no rows, so that finished fixtures are never forecast.
 
