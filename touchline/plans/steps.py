@@ -15,7 +15,7 @@ from touchline.functions.expressions import literal_table
 from touchline.operators import loads, marts, predictions, staging, standings
 from touchline.operators.skew import attach
 from touchline.quality.checks import Relations, Suite, find_violations, outcomes
-from touchline.sources.payloads import Feed, land_payloads, read_landed_payloads
+from touchline.sources.payloads import MATCHES, TEAMS, Feed, land_payloads, read_landed_payloads
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse, clustered
 
