@@ -10,8 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.keyed_table import BUCKETS
 from touchline.sources.tables import SCHEMAS
 
 
@@ -76,3 +77,12 @@ def final_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def spoil_other_buckets(spark: SparkSession, warehouse_dir: str, key: int) -> None:
+    """Deliberately corrupt the files of all buckets but that of the key, so that reading any of them fails."""
+    own = spark.sql(f"SELECT pmod(xxhash64({key}L), {BUCKETS})").first()[0]
+    files = [file for file in Path(warehouse_dir).glob("*/*/_bucket=*/*") if file.parent.name != f"_bucket={own}"]
+    assert files
+    for file in files:
+        file.write_text("spoilt")

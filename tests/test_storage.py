@@ -27,6 +27,26 @@ def table(spark, tmp_path):
     return KeyedTable(Folder(spark, tmp_path), ["key"], StructType.fromDDL(SCHEMA), compact_after=2)
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, rows):
+    table = KeyedTable(Folder(spark, tmp_path), ["key"], StructType.fromDDL(SCHEMA), compact_after=2, bucketed=True)
+    table.replace(rows((None, "old"), *((key, "old") for key in range(40))))
+    table.replace(rows((7, "new")), keys=rows((8, None)))
+    table.replace(rows())
+    assert values(table.lookup(rows((7, None), (8, None), (None, None)))) == [(None, "old"), (7, "new")]
+    assert values(table.lookup(rows((8, None)), before=1)) == [(8, "old")]
+    assert values(table.lookup(rows())) == []
+
+    table.replace(rows())
+    found = KeyedTable(Folder(spark, tmp_path), ["key"]).lookup(spark.sql("SELECT int(7) AS key"))
+    assert values(found) == [(7, "new")]
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+
+
+def test_a_lookup_needs_no_buckets(table, rows):
+    table.replace(rows((1, "a"), (2, "b")))
+    assert values(table.lookup(rows((2, None)))) == [(2, "b")]
+
+
 def test_a_change_replaces_only_its_keys(table, rows):
     assert values(table.read()) == []
     table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e")))

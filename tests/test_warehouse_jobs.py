@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import four_team_season, match, payload, response, team, update
-from tests.support import assert_same_rows, at, run_sql, values
+from tests.support import assert_same_rows, at, run_sql, spoil_other_buckets, values
 from touchline import clock
 from touchline.plans import base_models, forecasts, ingestion, inputs, marts, quality, reports, stages, steps, updates
 from touchline.plans.refresh import refresh_warehouse
@@ -165,6 +165,15 @@ def test_refreshed_standings_equal_a_rebuild_and_spare_other_seasons(spark, tabl
     assert set(values(stored.written_since(0), "season_id")) == {(4,)}
 
 
+def test_a_refresh_of_one_match_reads_only_its_buckets(spark, tables, warehouse_dir):
+    loaded = [match(number, 1, 2, (1, 0), season=number % 20) for number in range(40)]
+    updates.refresh_changed_standings(spark, tables(raw_matches=loaded), warehouse_dir)
+    spoil_other_buckets(spark, warehouse_dir, 7)
+    data_dir = tables(match_updates=[update(1, match(7, 1, 2, (1, 1), season=7), 5)])
+    moves = updates.refresh_changed_standings(spark, data_dir, warehouse_dir)
+    assert values(moves, "season_id", "team_id", "old_points", "new_points") == [(7, 1, 6, 4), (7, 2, 0, 1)]
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, tables, warehouse_dir):
     def backfill(games, first_day, last_day):
         dates = date(2025, 8, first_day), date(2025, 8, last_day)

@@ -50,6 +50,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def data_names(self) -> list[str]:
+        """Like :meth:`names`, but only files and partitions that Spark would read, without markers."""
+        return [name for name in self.names() if "=" in name or not name.startswith(("_", "."))]
+
     def create(self) -> Folder:
         """Make sure that the folder and its parents exist."""
         system, path = self._handle()

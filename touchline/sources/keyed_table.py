@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.expressions import exprs, literal_table
-from touchline.operators.skew import attach
+from touchline.operators.skew import attach, sharing_keys
 from touchline.sources.files import Folder
 
+BUCKETS = 16
+
 
 class _Commit(NamedTuple):
     version: int
@@ -31,13 +34,23 @@ class KeyedTable:
     readable. Reading keeps each key's rows from the last folder that has the key, null being a key
     like any other. After ``compact_after`` changes the table is written out whole, and from then
     on the older folders are no longer read.
+
+    A ``bucketed`` table partitions its folders by a hash of the first key column, which makes :meth:`lookup` cheap.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | None = None, compact_after: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        compact_after: int = 16,
+        bucketed: bool = False,
+    ):
         self._folder = folder
         self._key = list(key)
         self._schema = (schema or self._stored_schema()).toNullable()
         self._compact_after = compact_after
+        self._bucketed = bucketed
 
     def is_started(self) -> bool:
         """Whether anything has been committed yet."""
@@ -54,12 +67,13 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given version."""
-        commits = self._live_commits(before)
-        rows = self._scan(commits).where("NOT _removed")
-        if len(commits) > 1:
-            latest = self._scan(commits[1:]).groupBy(*self._key).agg(*exprs("max(_version) AS _latest"))
-            rows = attach(rows, latest, self._key).where("_latest IS NULL OR _version = _latest")
-        return rows.select(*self._schema.names)
+        return self._merged(self._live_commits(before))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for the values that ``wanted`` has in the first key column. Opens only their buckets."""
+        touched = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        skipped = {f"_bucket={number}" for number in range(BUCKETS) if number not in touched}
+        return sharing_keys(self._merged(self._live_commits(before), skipped), wanted, self._key[0])
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored.
@@ -76,6 +90,17 @@ class KeyedTable:
         self._write(commit, rows, keys if earlier else None)
         return self._rows_of([commit])
 
+    def _bucket(self) -> Column:
+        first = self._schema[self._key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), BUCKETS)
+
+    def _merged(self, commits: Sequence[_Commit], skipped: Collection[str] = ()) -> DataFrame:
+        rows = self._scan(commits, skipped).where("NOT _removed")
+        if len(commits) > 1:
+            latest = self._scan(commits[1:], skipped).groupBy(*self._key).agg(*exprs("max(_version) AS _latest"))
+            rows = attach(rows, latest, self._key).where("_latest IS NULL OR _version = _latest")
+        return rows.select(*self._schema.names)
+
     def _write(self, commit: _Commit, rows: DataFrame, removed: DataFrame | None = None) -> None:
         stored = rows.selectExpr(*self._schema.names, "false AS _removed")
         if removed is not None:
@@ -83,25 +108,29 @@ class KeyedTable:
             stored = stored.unionByName(markers, allowMissingColumns=True)
         stored = stored.selectExpr("*", f"{commit.version}L AS _version")
         target = self._folder / commit.name
-        stored.write.mode("overwrite").parquet(target.path)
+        if self._bucketed:
+            stored = stored.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        stored.write.parquet(target.path, mode="overwrite", partitionBy="_bucket" if self._bucketed else None)
         target.mark_complete()
 
     def _stored_schema(self) -> StructType:
-        commit = next(self._commits(), None)
+        commit = next((commit for commit in self._commits() if (self._folder / commit.name).data_names()), None)
         if commit is None:
-            raise ValueError(f"{self._folder.path} holds no table yet, so its schema must be given")
-        stored = self._folder.spark.read.parquet((self._folder / commit.name).path)
+            raise ValueError(f"{self._folder.path} holds no files yet, so its schema must be given")
+        stored = self._folder.spark.read.parquet((self._folder / commit.name).path, recursiveFileLookup=True)
         return stored.drop("_removed", "_version").schema
 
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         return self._scan(commits).where("NOT _removed").select(*self._schema.names)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], skipped: Collection[str] = ()) -> DataFrame:
         schema = StructType(list(self._schema)).add("_removed", "boolean").add("_version", "long")
-        if not commits:
+        parts = [self._folder / commit.name for commit in commits]
+        if skipped:
+            parts = [folder / name for folder in parts for name in folder.data_names() if name not in skipped]
+        if not parts:
             return literal_table(self._folder.spark, [], schema)
-        paths = [(self._folder / commit.name).path for commit in commits]
-        return self._folder.spark.read.schema(schema).parquet(*paths)
+        return self._folder.spark.read.schema(schema).parquet(*(part.path for part in parts), recursiveFileLookup=True)
 
     def _commits(self) -> Iterator[_Commit]:
         """The finished commits, newest first."""

@@ -99,6 +99,8 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         return catalog.createTable(name, (self.root / name).uri(), "parquet", self.read(name).schema)
 
-    def keyed(self, name: str, key: Sequence[str], schema: StructType | None = None) -> KeyedTable:
+    def keyed(
+        self, name: str, key: Sequence[str], schema: StructType | None = None, bucketed: bool = False
+    ) -> KeyedTable:
         """A table that is changed key by key rather than replaced. A new one needs a schema."""
-        return KeyedTable(self.root / name, key, schema)
+        return KeyedTable(self.root / name, key, schema, bucketed=bucketed)
