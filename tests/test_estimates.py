@@ -54,3 +54,18 @@ def test_intervals_match_the_exact_bootstrap_distribution(spark):
         row = found[team]
         assert (row["matches_played"], row["mean_goals"]) == (len(goals), pytest.approx(np.mean(goals)))
         assert p1 <= row["lower_bound"] <= p10 and p90 <= row["upper_bound"] <= p99
+
+
+def test_an_interval_does_not_depend_on_the_teams_beside_it(spark):
+    scored = np.random.default_rng(1).poisson(2, (30, 12)).tolist()
+    games = [match(100 * team + n, team, 99, (goals, 0)) for team in range(30) for n, goals in enumerate(scored[team])]
+    together = keyed(estimates.goal_average_intervals(results_of(spark, games), seed=1), "team_id")
+    assert keyed(estimates.goal_average_intervals(results_of(spark, games[:12]), seed=1), "team_id")[0] == together[0]
+
+
+def test_a_team_with_very_many_matches_gets_the_normal_interval(spark):
+    one = results_of(spark, [match(1, 1, 2, (0, 0))]).drop("home_team_score")
+    many = one.selectExpr("*", "explode(transform(sequence(1L, 90000L), n -> n % 3)) AS home_team_score")
+    row = keyed(estimates.goal_average_intervals(many, seed=1), "team_id")[1]
+    margin = pytest.approx(1.645 * np.sqrt(2 / 3 / 90_000), rel=0.15)
+    assert (1 - row["lower_bound"], row["upper_bound"] - 1) == (margin, margin)

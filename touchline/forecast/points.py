@@ -84,17 +84,47 @@ def _convolve(parts: DataFrame) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = pa.RecordBatch.from_pylist([_sum_of(group) for group in batch["parts"].to_pylist()])
-            yield pa.record_batch([*batch.select(keys).columns, *sums.columns], names=[*keys, *sums.column_names])
+            for rows, lowest, chances in _sums(batch["parts"]):
+                columns = [*batch.select(keys).take(rows).columns, *_trimmed(lowest, chances)]
+                yield pa.record_batch(columns, names=[*keys, "lowest", "chances", "tails"])
 
     in_fixed_order = exprs("sort_array(collect_list(struct(lowest, chances))) AS parts")
     grouped = spread(parts, *keys).groupBy(*keys).agg(*in_fixed_order)
     return grouped.mapInArrow(combine, f"{parts.schema.toNullable().toDDL()}, tails ARRAY<DOUBLE>")
 
 
-def _sum_of(parts: list[dict]) -> dict:
-    chances = reduce(np.convolve, (part["chances"] for part in parts), np.ones(1))
-    first, last = np.flatnonzero(chances > _NEGLIGIBLE)[[0, -1]]
-    kept = chances[first : last + 1]
-    lowest = first + sum(part["lowest"] for part in parts)
-    return {"lowest": lowest, "chances": kept, "tails": kept[::-1].cumsum()[::-1]}
+def _sums(groups: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Add one more part to all groups in step. Gives those that are complete: their rows, lowest sums and chances."""
+    parts, counts = groups.flatten(), groups.value_lengths().to_numpy()
+    firsts = np.cumsum(counts) - counts
+    rows, lowest, chances = np.arange(len(groups)), np.zeros(len(groups), np.int64), np.ones((len(groups), 1))
+    for step in range(counts.max(initial=0)):
+        added = parts.take(firsts[rows] + step)
+        lowest, chances = lowest + added.field("lowest").to_numpy(), _convolved(chances, added.field("chances"))
+        done = counts[rows] == step + 1
+        if done.any():
+            yield rows[done], lowest[done], chances[done]
+            rows, lowest, chances = rows[~done], lowest[~done], chances[~done]
+
+
+def _convolved(chances: np.ndarray, others: pa.ListArray) -> np.ndarray:
+    lengths = others.value_lengths().to_numpy()
+    factors = np.zeros((len(others), lengths.max()))
+    factors[np.arange(lengths.max()) < lengths[:, None]] = others.flatten().to_numpy()
+    sums = np.zeros((len(chances), chances.shape[1] + factors.shape[1] - 1))
+    for shift, factor in enumerate(factors.T):
+        sums[:, shift : shift + chances.shape[1]] += factor[:, None] * chances
+    return sums
+
+
+def _trimmed(lowest: np.ndarray, chances: np.ndarray) -> list[pa.Array]:
+    """Each row's lowest sum, chances and tails, without the negligible chances at both ends."""
+    matters = chances > _NEGLIGIBLE
+    kept = (matters.cumsum(axis=1) > 0) & (_tails(matters) > 0)
+    offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values[kept]) for values in (chances, _tails(chances))]
+    return [pa.array(lowest + matters.argmax(axis=1)), *lists]
+
+
+def _tails(values: np.ndarray) -> np.ndarray:
+    return values[:, ::-1].cumsum(axis=1)[:, ::-1]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.dates import utc_date
 from touchline.functions.expressions import exprs
+from touchline.operators.groups import Batches, each_group
 from touchline.operators.staging import finished_matches, match_sides
 from touchline.operators.standings import SEASON_TEAM
 from touchline.sources.partitions import spread
@@ -82,19 +83,43 @@ def goal_average_intervals(results: DataFrame, seed: int) -> DataFrame:
         )
     )
 
-    def add_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_bounds(batches: Batches) -> Batches:
         for batch in batches:
-            histograms = (np.array(histogram).T for histogram in batch["histogram"].to_pylist())
-            lower, upper = np.array([_bootstrap_bounds(*histogram, seed) for histogram in histograms]).T
-            means = batch.drop_columns("histogram")
-            yield means.append_column("lower_bound", lower).append_column("upper_bound", upper)
+            for peers in each_group(batch, ["matches_played"]):
+                lower, upper = _bootstrap_bounds(peers["histogram"], peers["matches_played"][0].as_py(), seed)
+                means = peers.drop_columns("histogram")
+                yield means.append_column("lower_bound", lower).append_column("upper_bound", upper)
 
     schema = teams.drop("histogram").schema.add("lower_bound", "double").add("upper_bound", "double")
-    return teams.mapInArrow(add_bounds, schema)
+    return teams.sortWithinPartitions("matches_played").mapInArrow(add_bounds, schema)
 
 
-def _bootstrap_bounds(goals: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
-    """Quantiles of the means of resamples, which are all drawn at once."""
-    matches = int(counts.sum())
-    resamples = np.random.default_rng(abs(seed)).multinomial(matches, counts / matches, RESAMPLES)
-    return np.quantile(resamples @ goals.astype(float), INTERVAL_LEVELS, method="inverted_cdf") / matches
+def _bootstrap_bounds(histograms: pa.ListArray, matches: int, seed: int) -> np.ndarray:
+    """Quantiles of the resampled means by [level, team], for teams with the same number of matches.
+
+    With its matches in order of goals, a team is a staircase. A resample's total is the sum of its steps,
+    each times the draws that fall on or beyond it, so one set of draws serves all the teams.
+    """
+    goals, counts = histograms.flatten().flatten().to_numpy().reshape(-1, 2).T
+    team, place = np.divmod(np.cumsum(counts) - counts, matches)
+    places, column = np.unique(place, return_inverse=True)
+    steps = np.zeros((len(histograms), len(places)))
+    steps[team, column] = np.where(place == 0, goals, np.diff(goals, prepend=0))
+    before = np.array(list(_draws_before(places, 0, matches, np.full(RESAMPLES, matches), seed)))
+    return np.quantile(steps @ (matches - before), INTERVAL_LEVELS, axis=1, method="inverted_cdf") / matches
+
+
+def _draws_before(places: np.ndarray, low: int, high: int, draws: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """Of each resample's ``draws`` from ``low`` up to ``high``, how many fall before each of the ascending places.
+
+    The range is halved with draws of its own, so the answer for a place does not depend on the other places.
+    """
+    if len(places) and places[0] == low:
+        yield np.zeros_like(draws)
+        places = places[1:]
+    if len(places):
+        middle = (low + high) // 2
+        left = np.random.default_rng([abs(seed), low, high]).binomial(draws, (middle - low) / (high - low))
+        yield from _draws_before(places[places < middle], low, middle, left, seed)
+        for further in _draws_before(places[places >= middle], middle, high, draws - left, seed):
+            yield left + further
