@@ -10,14 +10,14 @@ from touchline.session import build_session
 
 # The inputs are tiny, so starting up quickly matters more than running fast.
 QUICK_START = {
-    "spark.master": "local[*]",
+    # Every task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[*,2]",
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "2",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
