@@ -53,7 +53,7 @@ def rank_repeats(
     ranked = scratch.store(ordered.mapInArrow(partial(_rank_partition, keys, firsts), schema.add("alone", "boolean")))
 
     group = f"OVER (PARTITION BY {listed(keys)})"
-    seams = ranked.where(F.col(keys[0]).isNotNull()).coalesce(1).selectExpr(
+    seams = ranked.where(F.col(keys[0]).isNotNull()).selectExpr(
         "rank", f"min(struct({listed(leads)})) {group} AS lead", f"alone AND count(*) {group} = 1 AS is_unique"
     )
     mends = rows.sparkSession.createDataFrame(seams.distinct().toArrow(), seams.schema)
