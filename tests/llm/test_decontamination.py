@@ -39,9 +39,24 @@ def test_leaks_equal_those_of_the_full_distance_table(spark, block_bytes):
         own = re.findall(r"\w+", row["text"] or "")
         closest = [(item_id, len(item), *brute_force.closest_match(item, own)) for item_id, item in items]
         expected = [(edits, item_id, stop) for item_id, length, edits, stop in closest if 5 * edits <= length]
+        expected += [(0, 12, 4)] * (row["doc_id"] == 99)
         assert [tuple(leak.values()) for leak in row["leaks"]] == sorted(expected)
 
 
+def test_a_short_item_leaks_only_as_whole_lines(spark):
+    texts = ["x\nWho won it?\r\ny", "who won\nit", "so who won it", "who won it then\n", "who won", "it", "who did it"]
+    found = {row["doc_id"]: row["leaks"] for row in leaks_of(spark, enumerate(texts), [(1, "Who won it?")])}
+    assert {doc_id: leaks[0]["stop"] for doc_id, leaks in found.items() if leaks} == {0: 4, 1: 3}
+
+
+def test_a_phrase_that_all_items_and_texts_share_is_no_leak(spark):
+    phrase = "which of the following is"
+    items = [(number, f"{phrase} {prose(19, seed=number)}") for number in range(300)]
+    docs = [(number, f"{prose(30, 1000 + number)} {phrase} {prose(30, 2000 + number)}") for number in range(60)]
+    found = leaks_of(spark, [*docs, (60, f"{docs[0][1]} {items[299][1]}")], items)
+    assert [(row["doc_id"], leak["item_id"]) for row in found for leak in row["leaks"]] == [(60, 299)]
+
+
 def test_formatting_is_ignored_and_long_texts_are_searched_to_the_end(spark):
     dressed = "“" + ITEMS[1][1].upper().replace(" ", " —\n") + "”!"
     halves = ITEMS[2][1].split()

@@ -12,13 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import lasting_scratch, working_scratch
 from touchline.llm.spans import merge_ranges
-from touchline.llm.text import Ragged, expand_ranges, gram_hashes, plain_words, text_slices
+from touchline.llm.text import Ragged, Words, expand_ranges, gram_hashes, plain_words, scramble, text_slices
 
 _LEAKS = "ARRAY<STRUCT<edits: INT, item_id: BIGINT, stop: INT>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "stop": pa.int32()}))
@@ -26,6 +27,9 @@ _ARROW_LEAKS = pa.list_(pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "
 # Hashes are first looked up by this many of their leading bits, which rules out nearly all of them.
 _SIEVE_BITS = 22
 
+# This many stretches of text are screened at once, which bounds the memory that it takes.
+_SCREENED_TOGETHER = 2048
+
 
 def find_benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8, block_bytes: int = 32 << 20
@@ -38,8 +42,9 @@ def find_benchmark_leaks(
 
     The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the documents for each.
 
-    Items of fewer than ``min_words`` words, null and empty ones included, would match by chance and are not
-    looked for. Repeated items count once, and an item's id may be null. A null or empty text has no leaks.
+    An item of fewer than ``min_words`` words would turn up in running text by chance, so it leaks only where it
+    fills whole lines, without any edit. Null and empty items leak nowhere.
+    Repeated items count once, and an item's id may be null. A null or empty text has no leaks.
     Texts of any length are searched whole, and each row by itself, whatever its id. An empty benchmark leaks
     nowhere, and an empty table gives an empty result.
     """
@@ -94,9 +99,10 @@ class _Matcher:
         self._ids = items["item_id"].to_pylist()
         self._words = plain_words(texts).hashes()
         self._lengths = self._words.lengths()
-        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
+        self._is_long = self._lengths >= min_words
+        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64) * self._is_long
 
-        counts = np.where(self._lengths >= min_words, self._budgets + 1, 0)
+        counts = np.where(self._lengths > 0, self._budgets + 1, 0)
         numbers = expand_ranges(np.zeros_like(counts), counts)
         item = numbers.owners()
         starts, stops = ((numbers.values + end) * self._lengths[item] // counts[item] for end in (0, 1))
@@ -111,34 +117,60 @@ class _Matcher:
 
     def leaks(self, texts: pa.Array) -> list[list[tuple[int, int | None, int]]]:
         """For each text, the edits, id and end of every item that it holds."""
-        words = plain_words(texts).hashes()
-        found = [[] for _ in range(len(texts))]
-        for (text, item), alignments in self._hits(words).items():
-            pattern = self._words.values[self._words.offsets[item] : self._words.offsets[item + 1]].tolist()
-            own, budget = words.values[words.offsets[text] : words.offsets[text + 1]], self._budgets[item]
-            starts = np.array(alignments)
-            matches = []
-            for start, stop in zip(*merge_ranges(np.maximum(starts - budget, 0), starts + len(pattern) + budget)):
-                edits, end = closest_match(pattern, own[start:stop].tolist())
-                matches.append((edits, int(start) + end))
-            edits, stop = min(matches)
-            if edits <= budget:
-                found[text].append((edits, self._ids[item], stop))
-        return found
-
-    def _hits(self, words: Ragged) -> dict[tuple[int, int], list[int]]:
-        """By text and item, where the item would start according to each of its pieces that the text holds."""
-        hits = defaultdict(list)
+        spelt = plain_words(texts)
+        words = spelt.hashes()
+        stretches = self._stretches(words, *self._hits(words, _opens_line(spelt)))
+        found = [{} for _ in range(len(texts))]
+        for first in range(0, len(stretches), _SCREENED_TOGETHER):
+            for text, item, start, stop in self._screened(words, stretches[first:][:_SCREENED_TOGETHER]).tolist():
+                pattern = self._words.values[self._words.offsets[item] : self._words.offsets[item + 1]]
+                edits, end = closest_match(pattern.tolist(), words.values[start:stop].tolist())
+                if edits <= self._budgets[item] and (item not in found[text] or edits < found[text][item][0]):
+                    found[text][item] = (edits, self._ids[item], start + end - int(words.offsets[text]))
+        return [list(leaks.values()) for leaks in found]
+
+    def _hits(self, words: Ragged, opens_line: np.ndarray) -> np.ndarray:
+        """The text and the item of every piece that is hit, and the place where that item would start."""
+        hits = [np.empty((3, 0), np.int64)]
         for length, pieces in self._pieces.items():
             hashes = gram_hashes(words.values, length)
             places = np.flatnonzero(self._sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
             equal = expand_ranges(*(np.searchsorted(pieces.hashes, hashes[places], side) for side in ("left", "right")))
-            places = places[equal.owners()]
+            places, items = places[equal.owners()], pieces.items[equal.values]
             texts = np.searchsorted(words.offsets, places, "right") - 1
-            starts = places - words.offsets[texts] - pieces.starts[equal.values]
-            for text, item, start in np.column_stack([texts, pieces.items[equal.values], starts]).tolist():
-                hits[text, item].append(start)
-        return hits
+            counts = self._is_long[items] | (opens_line[places] & opens_line[places + length])
+            hits.append(np.stack([texts, items, places - pieces.starts[equal.values]])[:, counts])
+        return np.hstack(hits)
+
+    def _stretches(self, words: Ragged, texts: np.ndarray, items: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rows of text, item, start and stop, in order: where the item can lie, with overlapping hits joined."""
+        pairs, pair = np.unique(texts << 32 | items, return_inverse=True)
+        starts = np.maximum(places - self._budgets[items], words.offsets[texts])
+        stops = np.minimum(places + self._lengths[items] + self._budgets[items], words.offsets[texts + 1])
+        starts, stops = merge_ranges(pair << 32 | starts, pair << 32 | stops)
+        return np.column_stack([*np.divmod(pairs[starts >> 32], 1 << 32), starts % (1 << 32), stops % (1 << 32)])
+
+    def _screened(self, words: Ragged, stretches: np.ndarray) -> np.ndarray:
+        """The stretches that may hold their item, given that each of its words that they lack takes an edit.
+
+        A stock phrase that many items share is hit in many clean texts, and nearly all those hits end here.
+        """
+        _, items, starts, stops = stretches.T
+        wanted = expand_ranges(self._words.offsets[items], self._words.offsets[items + 1])
+        present = expand_ranges(starts, stops)
+        tags = scramble(np.arange(len(stretches), dtype=np.uint64))
+        is_present = pc.is_in(
+            pa.array(self._words.values[wanted.values] ^ tags[wanted.owners()]),
+            pa.array(words.values[present.values] ^ tags[present.owners()]),
+        )
+        return stretches[Ragged(~np.asarray(is_present), wanted.offsets).sums() <= self._budgets[items]]
+
+
+def _opens_line(words: Words) -> np.ndarray:
+    """Whether each word, and the place after the last one, begins a line."""
+    opens = np.zeros(len(words.starts) + 1, bool)
+    opens[words.offsets] = opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
+    return opens
 
 
 def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
