@@ -40,6 +40,12 @@ def test_a_mass_of_copies_is_split_and_large_shards_are_sorted_in_pieces(spark):
     assert len(shards) == 8 and sum(map(len, shards.values())) == 5000 and unevenness(shards) < 0.1
 
 
+def test_no_task_sorts_more_than_its_bytes_however_few_shuffle_partitions_are_set(spark):
+    sharded = assign_shards(documents(spark, DOCS), 2, task_bytes=20_000)
+    loads = values(sharded.groupBy(F.spark_partition_id()).agg(F.sum("size").alias("load")), "load")
+    assert len(loads) > 15 and max(loads) <= (20_000,)
+
+
 def test_rows_are_exchanged_once_and_can_be_written(spark, tmp_path):
     sharded = assign_shards(spark.range(500).selectExpr("id AS doc_id", "string(id) AS text"), 3)
     assert final_plan(sharded).count("+- Exchange ") == 1

@@ -97,6 +97,7 @@ def assign_shards(
         spark, [(index, *place) for index, place in enumerate(pieces.values(), 1)], "piece INT, shard INT, first BIGINT"
     )
     placed = rows.withColumn("piece", _probes_reached(spark, pieces)).join(F.broadcast(places), "piece")
+    placed = placed.repartitionById(max(len(pieces), 1), "piece")
     slot = F.col("first") + F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
     return unpacked(placed, "size", "shard", slot=slot)
 
