@@ -12,6 +12,7 @@ from touchline.functions.expressions import literal_table
 from touchline.llm.lexicon import Lexicon, read_tokens
 from touchline.llm.quality import fit_quality_model, score_quality
 from touchline.llm.toxicity import fit_toxicity_model, score_toxicity, toxicity_features
+from touchline.llm.training import least_draws
 
 ODD_DOCS = [*odd_docs(prose(80, seed=1), prose(80, seed=2)), (30_000, prose(90_000, seed=3))]
 LABELS = "doc_id BIGINT, label INT"
@@ -56,6 +57,13 @@ def test_toxic_terms_are_learnt_with_their_inflections(spark):
     assert all((scores[number] >= 0.7) == (number % 4 == 0) for number in range(300, 500))
 
 
+@pytest.mark.parametrize(("rows", "limit"), [(0, 5), (3, 50), (5000, 1), (5000, 70)])
+def test_a_sample_is_that_of_a_full_sort(spark, rows, limit):
+    extremes = literal_table(spark, [(-(2**63),), (2**63 - 1,)][:rows], "draw BIGINT")
+    draws = spark.range(rows, numPartitions=4).selectExpr("xxhash64(id DIV 2) AS draw").union(extremes)
+    assert least_draws(draws, limit).collect() == sorted(draws.collect())[:limit]
+
+
 def test_insults_are_read_through_disguises():
     tokens = read_tokens(pa.array(["1d10t, STUUUPID!! m0r0n… idiom 2026"]))
     assert tokens.vocabulary.to_pylist() == ["idiot ", "stupid ", "moron ", "idiom ", "2026 "]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import working_scratch
 from touchline.llm.text import gram_hashes, split_words
-from touchline.llm.training import as_matrix, byte_shares, labelled_sample, of_text, sigmoid
+from touchline.llm.training import as_matrix, byte_shares, labelled_sample, least_draws, of_text, sigmoid
 
 _BYTE_CLASSES = (
     string.ascii_uppercase.encode(),
@@ -111,7 +111,7 @@ def fit_quality_model(
     with working_scratch(docs.sparkSession) as scratch:
         corpus = scratch.store(measured).where("array_max(statistics) > 0")
         good, unlabelled = (
-            rows.orderBy("draw").limit(max_rows).toArrow()["statistics"] for rows in (corpus.where("label = 1"), corpus)
+            least_draws(rows, max_rows).toArrow()["statistics"] for rows in (corpus.where("label = 1"), corpus)
         )
         if not len(good):
             return _accept_all()

@@ -13,6 +13,20 @@ from touchline.functions.expressions import exprs
 from touchline.llm.text import text_bytes, text_slices, translate
 
 
+def least_draws(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least ``draw``, a 64-bit hash, in order.
+
+    A plain top-k sends ``limit`` rows of every partition to one task. Counting the draws by their order of
+    magnitude first gives a ceiling that no more than about twice as many rows in all stay under.
+    """
+    magnitude = F.expr(f"int(log2(double(draw) + {2**63}D + 1))")
+    reached, ceiling = 0, 0
+    for ceiling, count in sorted(rows.groupBy(magnitude).count().collect()):
+        if (reached := reached + count) >= limit:
+            break
+    return rows.where(magnitude <= ceiling).orderBy("draw").limit(limit)
+
+
 def labelled_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
     """Up to ``limit`` rows of ``doc_id`` and ``label``, chosen by seeded hash and marked for broadcast.
 
@@ -20,7 +34,7 @@ def labelled_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(*exprs("int(min(label)) AS label", "min(label) = max(label) AS agreed"))
-    chosen = agreed.where("agreed").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(limit)
+    chosen = least_draws(agreed.where("agreed").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), limit)
     return F.broadcast(chosen.select("doc_id", "label"))
 
 
