@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A refresh compiles more than the default 100 classes, and streams repeat theirs every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this encoding carries the statistics that let readers skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
