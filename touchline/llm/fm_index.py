@@ -1,9 +1,10 @@
-"""The FM-index of one shard (Ferragina and Manzini, 2000), searched for many passages at once."""
+"""The compressed FM-index of one shard (Ferragina and Manzini, 2000), searched for many passages at once."""
 
 from __future__ import annotations
 
 import numpy as np
 
+from touchline.llm.succinct import BlockMinima, HuffmanWaveletTree, WaveletTree
 from touchline.llm.text import Ragged, expand_ranges
 
 # Passages are searched side by side in stretches of this many symbols, so a long one holds up no other.
@@ -12,36 +13,6 @@ _STRETCH = 160
 _SEPARATOR, _UNKNOWN, _FIRST_SYMBOL = 0, 1, 2
 
 
-class WaveletTree:
-    """A sequence of whole numbers as one bit vector per binary digit, in the level-wise matrix layout."""
-
-    def __init__(self, values: np.ndarray, greatest: int):
-        self._levels = []
-        for digit in reversed(range(greatest.bit_length())):
-            bits = (values >> digit & 1).astype(bool)
-            words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
-            ones = np.bitwise_count(words)
-            ones_before = np.cumsum(ones, dtype=np.int32) - ones
-            self._levels.append((digit, words, ones_before, len(bits) - int(np.count_nonzero(bits))))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
-
-    def narrow(self, values: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow each range, a column of start and stop, down to the leaf of its value.
-
-        Gives the range of the value's occurrences among the leaves, and whether a lesser value occurs.
-        """
-        has_lesser = np.zeros(len(values), bool)
-        for digit, words, ones_before, zeros in self._levels:
-            word = ranges >> 6
-            below = (np.uint64(1) << (ranges & 63).view(np.uint64)) - np.uint64(1)
-            ones = ones_before[word] + np.bitwise_count(words[word] & below)
-            goes_right = (values >> digit & 1).astype(bool)
-            left = ranges - ones
-            has_lesser |= goes_right & (left[0] < left[1])
-            ranges = np.where(goes_right, zeros + ones, left)
-        return ranges, has_lesser
-
-
 class FMIndex:
     """Finds how much of a passage occurs in documents with lesser ids. It keeps neither text nor suffix array.
 
@@ -51,19 +22,15 @@ class FMIndex:
     def __init__(self, documents: Ragged, ids: np.ndarray, alphabet: int, depth: int):
         text = np.insert(documents.values + _FIRST_SYMBOL, documents.offsets[1:], _SEPARATOR)
         order, shared = _sort_suffixes(text, depth)
-        symbols = np.arange(alphabet + _FIRST_SYMBOL)
         self._size, self._depth = len(text), depth
 
-        self._preceding = WaveletTree(text[order - 1], int(symbols[-1]))
-        counts = np.bincount(text, minlength=len(symbols))
-        leaves, _ = self._preceding.narrow(symbols, np.zeros((2, len(symbols)), np.int64))
-        self._leaf_to_row = np.cumsum(counts) - counts - leaves[0]
+        counts = np.bincount(text, minlength=alphabet + _FIRST_SYMBOL)
+        self._preceding = HuffmanWaveletTree(text[order - 1], counts)
+        self._first_rows = (np.cumsum(counts) - counts).astype(np.int32)
 
         self._ids, ages = np.unique(ids, return_inverse=True)
         self._ages = WaveletTree(np.repeat(ages.astype(np.int32), documents.lengths() + 1)[order], len(self._ids))
-
-        self._shared = shared
-        self._wider = np.stack([_previous_smaller(shared), len(text) - _previous_smaller(shared[::-1])[::-1]])
+        self._shared = BlockMinima(shared)
 
     def matching_statistics(self, passages: Ragged, ids: np.ndarray) -> np.ndarray:
         """For each place, how many symbols from there on occur in a document with a lesser id than the passage's.
@@ -83,9 +50,9 @@ class FMIndex:
 
         while len(place):
             longer, found = self._extend(symbols[place], rows, age)
-            shorter, shorter_length = self._shorten(rows)
             is_done = found | (length == 0)
-            rows, length = np.where(found, longer, shorter), np.where(found, length + 1, shorter_length)
+            rows, length = np.where(found, longer, rows), length + found
+            rows[:, ~is_done], length[~is_done] = self._shorten(rows[:, ~is_done])
             reported = found & (place < goal + _STRETCH)
             statistics[place[reported]] = np.minimum(length[reported], self._depth)
             place = place - is_done
@@ -95,14 +62,14 @@ class FMIndex:
 
     def _extend(self, symbols: np.ndarray, rows: np.ndarray, ages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One step of backward search, and whether the longer match occurs in an older document."""
-        longer = self._preceding.narrow(symbols, rows)[0] + self._leaf_to_row[symbols]
+        longer = self._first_rows[symbols] + self._preceding.ranks(symbols, rows)
         return longer, self._ages.narrow(ages, longer)[1]
 
     def _shorten(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and length of the longest prefix of each match that occurs more often than the match."""
-        shared = self._shared[rows]
-        length = shared.max(axis=0)
-        wider = np.where(shared == length, np.take_along_axis(self._wider, rows, axis=1), rows)
+        length = self._shared[rows].max(axis=0)
+        limit = np.maximum(length, 1)
+        wider = [self._shared.nearest_below(rows[0], limit, -1), self._shared.nearest_below(rows[1], limit, 1)]
         return np.where(length > 0, wider, [[0], [self._size]]), length
 
 
@@ -130,12 +97,3 @@ def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     for length, ranks in reversed(history):
         shared[ranks[order[:-1] + shared] == ranks[order[1:] + shared]] += length
     return order, np.pad(np.minimum(shared, depth), 1).astype(np.min_scalar_type(depth))
-
-
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each positive value, the nearest earlier place with a smaller one. The first value must be 0."""
-    nearest = np.arange(-1, len(values) - 1, dtype=np.int32)
-    seeking = np.flatnonzero(values)
-    while len(seeking := seeking[values[nearest[seeking]] >= values[seeking]]):
-        nearest[seeking] = nearest[nearest[seeking]]
-    return nearest
