@@ -271,11 +271,11 @@ def final_points(games, winners):
     return table
 
 
-def proved_verdicts(spark, seasons, *extra):
+def proved_verdicts(spark, seasons, *extra, **options):
     """Every team's verdict, after playing out the proof of each that can come first."""
     rows = [match(key, *game, season=season) for season, games in seasons.items() for key, game in games.items()]
     verdicts, winners = {}, defaultdict(dict)
-    for row in records(elimination_proofs(validated_matches(frame(spark, "raw_matches", [*rows, *extra])))):
+    for row in records(elimination_proofs(validated_matches(frame(spark, "raw_matches", [*rows, *extra])), **options)):
         verdicts[row["season_id"], row["team_id"]] = row["verdict"]
         winners[row["season_id"], row["team_id"]][row["match_id"]] = row["winner_id"]
         assert row["match_id"] is None or row["winner_id"] in seasons[row["season_id"]][row["match_id"]][:2]
@@ -297,6 +297,22 @@ def test_elimination_agrees_with_trying_every_ending_and_its_proofs_hold(spark,
             assert (verdicts[season, team] == "possible") == any(table[team] == max(table.values()) for table in tables)
 
 
+def test_a_search_that_is_split_at_every_dead_end_gives_the_same_verdicts(spark):
+    # The points of teams 0 to 5 and their open matches, chosen so that the search for team 0 takes several passes.
+    races = [
+        ([10, 4, 7, 8, 8, 4], [(1, 3), (5, 2), (1, 4), (3, 4), (2, 4), (2, 5), (4, 1)]),
+        ([10, 4, 9, 4, 9, 4], [(1, 4), (5, 4), (2, 1), (2, 3), (4, 1), (5, 3), (5, 2)]),
+        ([10, 6, 7, 6, 9, 7], [(4, 5), (3, 1), (5, 1), (3, 5), (2, 1), (2, 4), (1, 2)]),
+    ]
+    seasons = {}
+    for season, (table, pairs) in enumerate(races):
+        draws = [(team, 100 + draw, (0, 0)) for team, total in enumerate(table) for draw in range(total)]
+        seasons[season] = dict(enumerate([(*pair, None) for pair in pairs] + draws, season * 100))
+    verdicts = proved_verdicts(spark, seasons, dead_ends_per_pass=1)
+    assert [verdicts[season, 0] for season in seasons] == ["possible", "possible", "squeezed_out"]
+    assert verdicts == proved_verdicts(spark, seasons)
+
+
 def test_a_season_with_over_5000_contested_matches_is_decided(spark):
     # 73 teams on 0 points have 144 matches each to play, so drawing them all gives each 144 points.
     # Team 100 has finished on 143 points in the first season, and on 144 in the second.

@@ -5,16 +5,20 @@ the teams that cannot reach the leader beat those that can, and every other matc
 case departs from it only by some *decisive results*: its own wins, and a few wins among its rivals.
 
 With three points for a win the question is NP-complete (Bernholt et al., 1999). Sums settle nearly
-every team. The rest are searched for to the end, with a flow bound to cut off hopeless branches.
+every team. The rest are searched for to the end, with a flow bound to cut off hopeless branches. A search
+that drags on is split into branches, which a further pass shares out over the cluster.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.functions.expressions import exprs
 from touchline.operators.groups import Batches, each_group, map_groups
@@ -22,19 +26,35 @@ from touchline.operators.skew import attach
 from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import SEASON_TEAM
 from touchline.operators.tables import points_range
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, stage_measured
 
-# The doubtful teams of a season are shared out over at most this many tasks.
+# In the first pass the doubtful teams of a season are shared out over this many tasks. Each pass adds as many.
 _SEARCHERS = 16
 
+# An unfinished search is split into at most this many branches.
+_BRANCHES = 8
 
-def elimination_proofs(matches: DataFrame) -> DataFrame:
+# A branch is where a search stood: how many defeats it had ``tried`` at each depth, and how many depths are ``fixed``.
+_SEARCHED = pa.schema(
+    {
+        **dict.fromkeys([*SEASON_TEAM, "max_points"], pa.int64()),
+        "wins": pa.list_(pa.struct({"match_id": pa.int64(), "winner_id": pa.int64()})),
+        "unfinished": pa.list_(pa.struct({"tried": pa.list_(pa.int32()), "fixed": pa.int32()})),
+    }
+)
+
+
+def elimination_proofs(matches: DataFrame, dead_ends_per_pass: int = 20_000) -> DataFrame:
     """Each team of the validated matches with a ``verdict``, once for each of its decisive results.
 
     The verdict is ``possible``, ``out_of_reach`` (the leader already has too many points) or ``squeezed_out``
     (some rival must end up with too many). A result is a ``match_id`` and its ``winner_id``, both null
     for a team that has none. Rows with the verdict ``baseline`` and no team list the baseline's wins.
+
+    A search is split after ``dead_ends_per_pass``. That shortens tasks and changes no verdict.
     """
+    if dead_ends_per_pass < 1:
+        raise ValueError("dead_ends_per_pass must be at least 1")
     sides = match_sides(materialize(matches.where("status <> 'CANCELLED'")))
     ranges = points_range(sides).select(*SEASON_TEAM, "total_points", "max_points")
     leaders = ranges.groupBy("season_id").agg(*exprs("max(total_points) AS leader_points"))
@@ -47,7 +67,7 @@ def elimination_proofs(matches: DataFrame) -> DataFrame:
     drawing = contested.groupBy(*SEASON_TEAM, "total_points").count()
     bars = materialize(drawing.groupBy("season_id").agg(*exprs("max(total_points + count) AS bar")))
     doubtful = attach(contenders, bars, ["season_id"], "inner").where("max_points < bar")
-    searched = materialize(_search_all(doubtful, contested))
+    searched = materialize(_search_all(doubtful, contested, dead_ends_per_pass))
     squeezed = searched.where("match_id IS NULL").selectExpr(*SEASON_TEAM, "'squeezed_out' AS finding")
     verdicts = teams.join(squeezed, list(SEASON_TEAM), "left").selectExpr(
         *ranges.columns, "IF(max_points < leader_points, 'out_of_reach', coalesce(finding, 'possible')) AS verdict"
@@ -73,32 +93,49 @@ def _remaining_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
     return attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, ["season_id", "opponent_team_id"])
 
 
-def _search_all(doubtful: DataFrame, contested: DataFrame) -> DataFrame:
+def _search_all(doubtful: DataFrame, contested: DataFrame, dead_ends: int) -> DataFrame:
     """The wins among rivals that each doubtful team needs, or one row without a match if none will do."""
-    asking = doubtful.selectExpr(*SEASON_TEAM, "max_points", f"pmod(xxhash64(team_id), {_SEARCHERS}) AS searcher")
+    branches = doubtful.selectExpr(*SEASON_TEAM, "max_points", "CAST(array() AS ARRAY<INT>) AS tried", "0 AS fixed")
+    passes: list[DataFrame] = []
+    while True:
+        searched = _search_pass(branches, contested, _SEARCHERS * (len(passes) + 1), dead_ends)
+        searched, left = stage_measured(searched, "count_if(size(unfinished) > 0) AS searches")
+        passes.append(searched)
+        if not left["searches"]:
+            break
+        unproved = searched.join(searched.where("wins IS NOT NULL").select(*SEASON_TEAM), list(SEASON_TEAM), "anti")
+        branches = unproved.selectExpr(*SEASON_TEAM, "max_points", "inline(unfinished)")
+    proofs = reduce(DataFrame.union, passes).groupBy(*SEASON_TEAM).agg(*exprs("min(wins) AS wins"))
+    return proofs.where("wins IS NULL OR size(wins) > 0").selectExpr(*SEASON_TEAM, "inline_outer(wins)")
+
+
+def _search_pass(branches: DataFrame, contested: DataFrame, searchers: int, dead_ends: int) -> DataFrame:
+    """For each branch, the ``wins`` of a proof if one was found, or else the branches that are left ``unfinished``."""
+    asking = branches.selectExpr("*", f"pmod(xxhash64(team_id, tried), {searchers}) AS searcher")
     sides = contested.selectExpr("season_id", "array(team_id, opponent_team_id, match_id, total_points) AS side")
     copies = attach(sides, asking.select("season_id", "searcher").distinct(), ["season_id"], "inner")
-    schema = "season_id BIGINT, team_id BIGINT, match_id BIGINT, winner_id BIGINT"
-    return map_groups(asking.unionByName(copies, allowMissingColumns=True), ["season_id", "searcher"], _search, schema)
+    both = asking.unionByName(copies, allowMissingColumns=True)
+    schema = from_arrow_schema(_SEARCHED).toDDL()
+    return map_groups(both, ["season_id", "searcher"], partial(_search, dead_ends), schema)
 
 
-def _search(batch: pa.RecordBatch) -> Batches:
+def _search(dead_ends: int, batch: pa.RecordBatch) -> Batches:
     for group in each_group(batch, ["season_id", "searcher"]):
-        sides, found = sorted(group["side"].drop_null().to_pylist()), []
-        for team in group.filter(group["side"].is_null()).to_pylist():
-            rivals = _Rivals(team["team_id"], team["max_points"], sides)
-            wins = rivals.wins if rivals.search() else [(None, None)]
-            found += [(team["season_id"], team["team_id"], *win) for win in wins]
-        if found:
-            columns = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)]
-            yield pa.record_batch(columns, names=[*SEASON_TEAM, "match_id", "winner_id"])
+        sides = sorted(group["side"].drop_null().to_pylist())
+        branches = group.filter(group["side"].is_null()).to_pylist()
+        for branch in branches:
+            rivals = Rivals(branch["team_id"], branch["max_points"], sides)
+            is_proved = rivals.search(branch["tried"], branch["fixed"], dead_ends)
+            branch.update(wins=rivals.wins if is_proved else None, unfinished=rivals.unfinished)
+        yield pa.RecordBatch.from_pylist(branches, _SEARCHED)
 
 
-class _Rivals:
+class Rivals:
     """The matches among one team's rivals, at first all drawn, and each rival's room under the team's ceiling."""
 
     def __init__(self, team: int, ceiling: int, sides: list[list[int]]):
         self.wins: list[tuple[int, int]] = []
+        self.unfinished: list[tuple[list[int], int]] = []
         self._room: dict[int, int] = {}
         self._drawn: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         self._ruled_out: Counter[tuple[int, int]] = Counter()
@@ -107,18 +144,32 @@ class _Rivals:
                 self._room[rival] = self._room.get(rival, ceiling - points) - 1
                 self._drawn[rival][opponent].append(match)
 
-    def search(self) -> bool:
-        """Go depth first through the ways to turn draws into defeats. Is there one that leaves nobody short of room?"""
-        trail: list[Iterator[bool]] = []
-        has_failed = False
+    def search(self, tried: list[int], fixed: int, dead_ends: int) -> bool:
+        """Go depth first through the ways to turn draws into defeats. Is there one that leaves nobody short of room?
+
+        The search goes on after the defeats that were ``tried``, and never takes back the first ``fixed`` ones.
+        After ``dead_ends`` it stops, and leaves the rest of its work in ``unfinished``.
+        """
+        trail, tried = [self._further_defeats() for _ in tried], list(tried)
+        for defeats, count in zip(trail, tried, strict=True):
+            for _ in range(count):
+                next(defeats)
+        has_failed = is_resuming = bool(tried)
         while min(self._room.values(), default=0) < 0:
-            # The first descent nearly always succeeds, so the costly bound waits until one has not.
-            trail.append(self._further_defeats() if not has_failed or self._shortfall_can_flow() else iter(()))
+            if not is_resuming:
+                # The first descent nearly always succeeds, so the costly bound waits until one has not.
+                trail.append(self._further_defeats() if not has_failed or self._shortfall_can_flow() else iter(()))
+                tried.append(0)
             while not next(trail[-1], False):
-                has_failed = True
-                trail.pop()
-                if not trail:
+                has_failed, dead_ends = True, dead_ends - 1
+                del trail[-1], tried[-1]
+                if len(trail) == fixed or not dead_ends:
+                    # The choices nearest the root have the most work under them, so each becomes a branch.
+                    depths = [*range(fixed, len(tried))[:_BRANCHES], len(tried)]
+                    self.unfinished = [(tried[:stop], start) for start, stop in pairwise(depths)]
                     return False
+            tried[-1] += 1
+            is_resuming = False
         return True
 
     def _shortfall_can_flow(self) -> bool:
