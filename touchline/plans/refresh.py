@@ -6,6 +6,7 @@ import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ from touchline.forecast.season import SCENARIOS, SEED
 from touchline.operators.marts import season_overview
 from touchline.plans import stages, steps
 from touchline.sources.files import Folder
-from touchline.sources.payloads import MATCHES, TEAMS, read_payloads
+from touchline.sources.partitions import concurrently
+from touchline.sources.payloads import MATCHES, TEAMS, Feed, read_payloads
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,24 +59,31 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Load the responses, predict, forecast, build the marts and run all data tests.
 
-    After a stop, the same call carries on with the first unfinished stage. Returns what the stored
-    marts hold for each season.
+    Stages that do not need each other run at the same time. After a stop, the same call carries on with
+    the unfinished ones. Returns what the stored marts hold for each season.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     progress = _Progress(warehouse.root / "refresh_progress", run_time, str(data_dir), scenarios, seed)
     run_time = progress.run_time
 
-    for feed in (MATCHES, TEAMS):
+    def load(feed: Feed) -> DataFrame:
         progress.stage(feed.raw_table, steps.load_raw, warehouse, read_payloads(spark, data_dir, feed), feed)
-    raw = {feed.raw_table: steps.read_raw(warehouse, feed) for feed in (MATCHES, TEAMS)}
-    progress.stage("goal_averages", steps.store_goal_averages, warehouse, raw["raw_matches"])
+        return steps.read_raw(warehouse, feed)
+
+    def summarise_seasons() -> None:
+        progress.stage("titles", steps.store_titles, warehouse, run_time, scenarios, seed)
+        progress.stage("season_summary", steps.store_season_summary, warehouse, run_time.date())
+
+    raw_matches, raw_teams = concurrently(spark, partial(load, MATCHES), partial(load, TEAMS))
+    progress.stage("goal_averages", steps.store_goal_averages, warehouse, raw_matches)
     # Views end with their session, so even a resumed refresh publishes them.
-    steps.publish_base_models(warehouse, **raw)
-    progress.stage("predictions", steps.store_predictions, warehouse, run_time)
-    progress.stage("titles", steps.store_titles, warehouse, run_time, scenarios, seed)
-    progress.stage("dimensions", steps.store_dimensions, warehouse, run_time.date())
-    progress.stage("match_fact", steps.store_match_fact, warehouse)
-    progress.stage("season_summary", steps.store_season_summary, warehouse, run_time.date())
+    steps.publish_base_models(warehouse, raw_matches, raw_teams)
+    concurrently(
+        spark,
+        partial(progress.stage, "predictions", steps.store_predictions, warehouse, run_time),
+        partial(progress.stage, "dimensions", steps.store_dimensions, warehouse, run_time.date()),
+    )
+    concurrently(spark, summarise_seasons, partial(progress.stage, "match_fact", steps.store_match_fact, warehouse))
     progress.stage("data_tests", stages.run_data_tests, spark, warehouse.root.path)
     progress.finish()
     return _overview(warehouse, run_time.date())

@@ -1,5 +1,9 @@
 """Keeping every core busy when an input is small for the work that it causes."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,3 +27,13 @@ def widen(scan: DataFrame) -> DataFrame:
     slots = task_slots(scan.sparkSession)
     is_narrow = len(scan.inputFiles()) <= slots and scan.rdd.getNumPartitions() <= slots
     return scan.repartition(slots) if is_narrow else scan
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """The results of independent steps, whose jobs run at the same time and so fill each other's idle cores.
+
+    The jobs stay in the caller's job group. If a step fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -20,6 +21,9 @@ BROADCAST_ROWS = 200_000
 
 Measured = tuple[DataFrame, dict[str, Any]]
 
+# Steps that run at the same time must settle on one checkpoint folder.
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, which is also made Spark's checkpoint folder.
@@ -27,14 +31,15 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a local session, where one machine is the whole cluster, may leave the setting out.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="touchline-")
-    if not in_use:
-        context.setCheckpointDir(path)
+    with _choosing_folder:
+        in_use = context.getCheckpointDir()
+        path = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+        if not path:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            path = tempfile.mkdtemp(prefix="touchline-")
+        if not in_use:
+            context.setCheckpointDir(path)
     return Folder(spark, path)
 
 
