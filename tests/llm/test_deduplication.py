@@ -63,8 +63,18 @@ def boilerplate_docs():
     return [(40_000 + number, f"a{number % 7} b{number % 3}\t{passage}\n\nc{number % 5}") for number in range(150)]
 
 
+def refrain_docs():
+    """Made-up texts in which a passage occurs once in the first document, and often in later ones amid unique words."""
+    passage = prose(50, seed=14)
+    return [
+        (doc_id, " ".join(f"before{doc_id}.{turn} {passage} after{doc_id}.{turn}" for turn in range(times)))
+        for doc_id, times in {1: 1, 2: 40, 3: 10, 4: 1}.items()
+    ]
+
+
 PASSAGE_CASES = {
     "prose": (50, patchwork(7, 60, words(300, seed=7), " ", 140) + boilerplate_docs() + ODD_DOCS + VERY_LONG_DOCS),
+    "refrain": (50, refrain_docs()),
     "three words": (7, patchwork(8, 80, ["a", "A", "b"], "\n", 15)),
     "single words": (1, [(2, "a b c"), (1, "b"), (3, "d a")]),
     "empty": (50, []),

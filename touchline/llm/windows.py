@@ -36,9 +36,9 @@ def repeated_windows(
     family's number of ``members``. Every result names a first document and text to have its windows. If any
     document with a lesser id has a window, some result names such a one.
 
-    Large families are dealt into parts twice. The first deal is by text, and leaves one of each different
-    window in every part. The second is by content, where those meet. Hashes are compared only within a family,
-    which keeps accidental equality out of reach at any corpus size.
+    Large families are dealt into parts twice. The first deal is by text, and leaves of each different window
+    in a part its occurrences in the first document to have it. The second is by content, where those meet.
+    Hashes are compared only within a family, which keeps accidental equality out of reach at any corpus size.
     """
     texts = texts.selectExpr("text_id", "coalesce(doc_id, 0) AS doc_id", "text")
     starts = starts.selectExpr("text_id", "family", f"ceil(members / {SPANS_PER_PART}) AS parts", "start", "stop")
@@ -87,9 +87,11 @@ def _compare_parts(width: int, schema: pa.Schema, batch: pa.RecordBatch) -> Batc
     np.minimum.at(firsts, contents, np.arange(len(contents)))
 
     repeated = np.flatnonzero(np.bincount(contents)[contents] > 1)
-    onward = firsts[batch["parts"].to_numpy()[rows[firsts]] > 1]
+    sources, doc_ids = rows[firsts[contents]], batch["doc_id"].to_numpy()
+    # Every occurrence that has met no earlier document here may yet meet one from another part.
+    onward = np.flatnonzero((batch["parts"].to_numpy() > 1)[rows] & (doc_ids[rows] == doc_ids[sources]))
     for columns in (
-        _repeats(batch, rows[repeated], steps[repeated], rows[firsts[contents[repeated]]], width),
+        _repeats(batch, rows[repeated], steps[repeated], sources[repeated], width),
         _dealt_by_content(batch, rows[onward], steps[onward], hashes[onward]),
     ):
         missing = {field.name: pa.nulls(len(columns["start"]), field.type) for field in schema}
