@@ -47,6 +47,15 @@ def write_corpus(spark, folder, docs, trusted, items):
     return str(folder)
 
 
+def test_repeated_lines_go_however_short_their_run(spark, tmp_path):
+    # Made-up texts: a repeated pair of lines, a lone footer, a lone long line, and a copy of a one-line text.
+    long = prose(60, seed=1)
+    texts = [f"a\nb\nfooter\n{long}", "c\na\nb\nd", "e\nfooter", f"f\n{long}\ng", "h", "h"]
+    folder = write_corpus(spark, tmp_path, [(*doc, "en", "src0") for doc in enumerate(texts)], [], [])
+    found = {row["doc_id"]: (row["n_removed"], row["text"]) for row in records(queries.repeated_lines(spark, folder))}
+    assert found == {0: (0, texts[0]), 1: (2, "c\nd"), 2: (1, "e"), 3: (1, "f\ng"), 4: (0, "h"), 5: (1, "")}
+
+
 def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
     clean, item = {number: prose(90 + number % 40, number) for number in range(300)}, prose(20, seed=999)
     # Deliberately spoiled text, an exact and a near copy, and a leak.

@@ -126,8 +126,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier."""
-    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), min_lines=3)
+    """Each document without the lines that occur earlier, alone or in runs of any length."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), min_lines=1)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
