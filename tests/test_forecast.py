@@ -15,6 +15,7 @@ from touchline.forecast.elimination import elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
 from touchline.functions.expressions import literal_table
+from touchline.operators.groups import map_groups
 from touchline.operators.validation import validated_matches
 from touchline.plans import backtests, forecasts
 from touchline.plans.sql import statement
@@ -100,6 +101,21 @@ def test_places_equal_those_played_out_one_by_one(forecast, final_tables):
     assert found == {key: pytest.approx(tuple(np.mean(seen, axis=0))) for key, seen in places.items()}
 
 
+def test_places_are_found_without_gathering_a_season(spark, monkeypatch):
+    teams, largest = 400, []
+
+    def measuring(rows, keys, *others):
+        largest.append(rows.groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr("touchline.forecast.places.map_groups", measuring)
+    standings = literal_table(spark, [(1, team, 4 * team, 0, 0) for team in range(teams)], STANDINGS_SCHEMA)
+    fixtures = literal_table(spark, [(1, 1, 0, 1, 1.0, 1.0)], FIXTURES_SCHEMA)
+    found = SeasonForecast(standings, fixtures, 10, SEED, part_rows=20).finishing_places()
+    assert values(found, "team_id", "mean_position") == [(team, teams - team) for team in range(teams)]
+    assert max(largest) < teams / 2
+
+
 def test_winning_points_equal_those_played_out_one_by_one(forecast, final_tables):
     expected = [(2, 1, None, None, None, None, None)]
     for season, fixtures, leader_points in ((1, 6, 12), (3, 2, 3)):

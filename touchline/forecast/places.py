@@ -2,7 +2,8 @@
 
 Some teams' totals in one scenario serve as marks that cut every final table into stretches. A team's
 scenarios go to the stretches in which it ends, and are ranked there. Its place is that rank plus the
-number of teams in better stretches. Teams without fixtures are ranked once for all scenarios.
+number of teams in better stretches, for which only one row of counts per stretch meets the rest of its
+season. Teams without fixtures are ranked once for all scenarios.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def block_places(tables: DataFrame, marks: DataFrame) -> DataFrame:
     """
     marked = tables.unionByName(marks, allowMissingColumns=True)
     visits = materialize(map_groups(marked, PART, _visit_stretches, _VISITS))
-    others = map_groups(visits.drop("totals"), _STRETCH[:2], _count_others, f"{_KEYS}, others BINARY")
+    sizes = map_groups(visits.drop("team_id", "totals"), _STRETCH, _count_visitors, f"{_KEYS}, sizes BINARY")
+    others = map_groups(sizes, _STRETCH[:2], _count_others, f"{_KEYS}, others BINARY")
     schema = "season_id BIGINT, team_id BIGINT, top BIGINT, bottom BIGINT, place BIGINT"
     return map_groups(visits.unionByName(others, allowMissingColumns=True), _STRETCH, _rank_stretches, schema)
 
@@ -86,15 +88,21 @@ def _presence(visits: pa.RecordBatch, width: int) -> np.ndarray:
     return np.unpackbits(bits.reshape(-1, -(-width // 8)), axis=1, count=width).view(bool)
 
 
+def _count_visitors(batch: pa.RecordBatch) -> Batches:
+    """One row per stretch, with how many teams end there in each scenario."""
+    for visits in each_group(batch, _STRETCH):
+        sizes = _presence(visits, visits["width"][0].as_py()).sum(axis=0) + visits["scenarios"].null_count
+        yield visits.drop_columns("scenarios")[:1].append_column("sizes", [pack(sizes)])
+
+
 def _count_others(batch: pa.RecordBatch) -> Batches:
-    """For each stretch, how many teams end above and below it in each scenario."""
+    """From the sizes of the stretches, how many teams end above and below each in each scenario."""
     for block in each_group(batch, _STRETCH[:2]):
-        width, stretches = block["width"][0].as_py(), list(each_group(block.sort_by("stretch"), ["stretch"]))
-        sizes = np.stack([_presence(own, width).sum(axis=0) + own["scenarios"].null_count for own in stretches])
+        width, stretches = block["width"][0].as_py(), block.sort_by("stretch")
+        sizes = np.vstack([unpack(data, 1, width) for data in stretches["sizes"].to_pylist()]).astype(np.int64)
         through = sizes.cumsum(axis=0)
         others = pa.array(map(pack, np.stack([through - sizes, through[-1] - through], axis=1)))
-        keys = pa.concat_batches([own.select(["season_id", "block", "width", "stretch"])[:1] for own in stretches])
-        yield keys.append_column("others", others)
+        yield stretches.drop_columns("sizes").append_column("others", others)
 
 
 def _rank_stretches(batch: pa.RecordBatch) -> Batches:
