@@ -337,3 +337,23 @@ def test_a_season_with_over_5000_contested_matches_is_decided(spark):
     seasons = {season: dict(enumerate(schedule + own, season * 10_000)) for season, own in played.items()}
     verdicts = proved_verdicts(spark, seasons)
     assert (verdicts[1, 100], verdicts[2, 100], verdicts[1, 101]) == ("squeezed_out", "possible", "out_of_reach")
+
+
+def test_a_search_gets_only_one_component_of_rivals(spark, monkeypatch):
+    largest = []
+
+    def measuring(rows, keys, *others):
+        largest.append(rows.where("side IS NOT NULL").groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr("touchline.forecast.elimination.map_groups", measuring)
+    # Team 0 has finished on 30 points. Four pairs of rivals meet, and all play team 9, which cannot pass it.
+    # In the second season, two of the pairs have no room for any result.
+    pairs = [(1, 2), (3, 4), (5, 6), (7, 8), *((rival, 9) for rival in range(1, 9))]
+    seasons = {}
+    for season, table in enumerate([[30, *[29] * 8, 6], [*[30] * 5, *[29] * 4, 6]]):
+        draws = [(team, 100 + draw, (0, 0)) for team, total in enumerate(table) for draw in range(total)]
+        seasons[season] = dict(enumerate([(*pair, None) for pair in pairs] + draws, season * 1000))
+    verdicts = proved_verdicts(spark, seasons)
+    assert [verdicts[season, 0] for season in seasons] == ["possible", "squeezed_out"]
+    assert max(largest) == 6

@@ -7,6 +7,7 @@ case departs from it only by some *decisive results*: its own wins, and a few wi
 With three points for a win the question is NP-complete (Bernholt et al., 1999). Sums settle nearly
 every team. The rest are searched for to the end, with a flow bound to cut off hopeless branches. A search
 that drags on is split into branches, which a further pass shares out over the cluster.
+Rivals that have no bearing on each other are searched apart, one connected component at a time.
 """
 
 from __future__ import annotations
@@ -26,18 +27,22 @@ from touchline.operators.skew import attach
 from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import SEASON_TEAM
 from touchline.operators.tables import points_range
+from touchline.ratings.pools import both_ways, connected_components
 from touchline.sources.scratch import materialize, stage_measured
 
-# In the first pass the doubtful teams of a season are shared out over this many tasks. Each pass adds as many.
+# In the first pass the searches of a component are shared out over this many tasks. Each pass adds as many.
 _SEARCHERS = 16
 
 # An unfinished search is split into at most this many branches.
 _BRANCHES = 8
 
+_COMPONENT = ["season_id", "component"]
+_SEARCH = [*SEASON_TEAM, "component"]
+
 # A branch is where a search stood: how many defeats it had ``tried`` at each depth, and how many depths are ``fixed``.
 _SEARCHED = pa.schema(
     {
-        **dict.fromkeys([*SEASON_TEAM, "max_points"], pa.int64()),
+        **dict.fromkeys([*_SEARCH, "max_points"], pa.int64()),
         "wins": pa.list_(pa.struct({"match_id": pa.int64(), "winner_id": pa.int64()})),
         "unfinished": pa.list_(pa.struct({"tried": pa.list_(pa.int32()), "fixed": pa.int32()})),
     }
@@ -68,7 +73,7 @@ def elimination_proofs(matches: DataFrame, dead_ends_per_pass: int = 20_000) ->
     bars = materialize(drawing.groupBy("season_id").agg(*exprs("max(total_points + count) AS bar")))
     doubtful = attach(contenders, bars, ["season_id"], "inner").where("max_points < bar")
     searched = materialize(_search_all(doubtful, contested, dead_ends_per_pass))
-    squeezed = searched.where("match_id IS NULL").selectExpr(*SEASON_TEAM, "'squeezed_out' AS finding")
+    squeezed = searched.where("match_id IS NULL").selectExpr(*SEASON_TEAM, "'squeezed_out' AS finding").distinct()
     verdicts = teams.join(squeezed, list(SEASON_TEAM), "left").selectExpr(
         *ranges.columns, "IF(max_points < leader_points, 'out_of_reach', coalesce(finding, 'possible')) AS verdict"
     )
@@ -93,34 +98,59 @@ def _remaining_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
     return attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, ["season_id", "opponent_team_id"])
 
 
+def _component_sides(contested: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """Both sides of the matches of rivals that can pass their season's ``ceiling``, each with its ``component``.
+
+    Any other rival has room to win all its matches, so it does not tie its opponents together.
+    """
+    rivals = attach(contested.groupBy(*SEASON_TEAM, "total_points").count(), ceilings, ["season_id"], "inner")
+    threats = rivals.where("total_points + 3 * count > ceiling").selectExpr(
+        *SEASON_TEAM, "concat_ws(' ', season_id, team_id) AS node"
+    )
+    match = ["season_id", "match_id"]
+    ends = attach(contested, threats, SEASON_TEAM, "inner")
+    links = materialize(ends.groupBy(*match).agg(*exprs("min(node) AS node", "max(node) AS other")))
+    placed = attach(links, connected_components(both_ways(links, "node", "other")), ["node"], "inner")
+    numbered = placed.selectExpr(*match, "bigint(substring_index(component, ' ', -1)) AS component")
+    return attach(contested, numbered, match, "inner")
+
+
 def _search_all(doubtful: DataFrame, contested: DataFrame, dead_ends: int) -> DataFrame:
-    """The wins among rivals that each doubtful team needs, or one row without a match if none will do."""
-    branches = doubtful.selectExpr(*SEASON_TEAM, "max_points", "CAST(array() AS ARRAY<INT>) AS tried", "0 AS fixed")
+    """The wins among rivals that each doubtful team needs, and a row without a match for each hopeless component."""
+    ceilings = materialize(doubtful.groupBy("season_id").agg(*exprs("min(max_points) AS ceiling")))
+    sides = materialize(_component_sides(contested, ceilings))
+    drawing = sides.groupBy(*_SEARCH, "total_points").count()
+    bars = drawing.groupBy(*_COMPONENT).agg(*exprs("max(total_points + count) AS bar"))
+    bars = attach(bars, ceilings, ["season_id"], "inner").where("ceiling < bar")
+    searches = attach(doubtful.drop("bar"), bars, ["season_id"], "inner").where("max_points < bar")
+    branches = materialize(searches).selectExpr(
+        *_SEARCH, "max_points", "CAST(array() AS ARRAY<INT>) AS tried", "0 AS fixed"
+    )
     passes: list[DataFrame] = []
     while True:
-        searched = _search_pass(branches, contested, _SEARCHERS * (len(passes) + 1), dead_ends)
+        searched = _search_pass(branches, sides, _SEARCHERS * (len(passes) + 1), dead_ends)
         searched, left = stage_measured(searched, "count_if(size(unfinished) > 0) AS searches")
         passes.append(searched)
         if not left["searches"]:
             break
-        unproved = searched.join(searched.where("wins IS NOT NULL").select(*SEASON_TEAM), list(SEASON_TEAM), "anti")
-        branches = unproved.selectExpr(*SEASON_TEAM, "max_points", "inline(unfinished)")
-    proofs = reduce(DataFrame.union, passes).groupBy(*SEASON_TEAM).agg(*exprs("min(wins) AS wins"))
+        unproved = searched.join(searched.where("wins IS NOT NULL").select(*_SEARCH), _SEARCH, "anti")
+        branches = unproved.selectExpr(*_SEARCH, "max_points", "inline(unfinished)")
+    proofs = reduce(DataFrame.union, passes).groupBy(*_SEARCH).agg(*exprs("min(wins) AS wins"))
     return proofs.where("wins IS NULL OR size(wins) > 0").selectExpr(*SEASON_TEAM, "inline_outer(wins)")
 
 
 def _search_pass(branches: DataFrame, contested: DataFrame, searchers: int, dead_ends: int) -> DataFrame:
     """For each branch, the ``wins`` of a proof if one was found, or else the branches that are left ``unfinished``."""
     asking = branches.selectExpr("*", f"pmod(xxhash64(team_id, tried), {searchers}) AS searcher")
-    sides = contested.selectExpr("season_id", "array(team_id, opponent_team_id, match_id, total_points) AS side")
-    copies = attach(sides, asking.select("season_id", "searcher").distinct(), ["season_id"], "inner")
+    sides = contested.selectExpr(*_COMPONENT, "array(team_id, opponent_team_id, match_id, total_points) AS side")
+    copies = attach(sides, asking.select(*_COMPONENT, "searcher").distinct(), _COMPONENT, "inner")
     both = asking.unionByName(copies, allowMissingColumns=True)
     schema = from_arrow_schema(_SEARCHED).toDDL()
-    return map_groups(both, ["season_id", "searcher"], partial(_search, dead_ends), schema)
+    return map_groups(both, [*_COMPONENT, "searcher"], partial(_search, dead_ends), schema)
 
 
 def _search(dead_ends: int, batch: pa.RecordBatch) -> Batches:
-    for group in each_group(batch, ["season_id", "searcher"]):
+    for group in each_group(batch, [*_COMPONENT, "searcher"]):
         sides = sorted(group["side"].drop_null().to_pylist())
         branches = group.filter(group["side"].is_null()).to_pylist()
         for branch in branches:
