@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
@@ -119,3 +122,39 @@ def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
             column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[row] + 1))
         best = min(best, (column[-1], stop))
     return best
+
+
+def infilled(doc: Doc, percent: int = 50, suffix_first_percent: int = 80, seed: int = 42) -> tuple:
+    """The document's id, rearranged text, form, units, and the characters of its prefix and middle."""
+    doc_id, text = doc
+    units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text or "")
+    digest = hashlib.sha256(f"{seed}:{doc_id}".encode()).hexdigest()
+    draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+    if doc_id is None or not text or re.search("<[PSM]>", text) or draws[2] % 100 >= percent:
+        return doc_id, text, "plain", len(units), None, None
+    one, other = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    prefix, middle, suffix = ("".join(part) for part in (units[:one], units[one:other], units[other:]))
+    form = "spm" if draws[3] % 100 < suffix_first_percent else "psm"
+    opening = f"<S>{suffix}<P>{prefix}" if form == "spm" else f"<P>{prefix}<S>{suffix}"
+    return doc_id, f"{opening}<M>{middle}", form, len(units), len(prefix), len(middle)
+
+
+def product_codes(vectors: Sequence[Sequence[float]], parts: int, entries: int, rounds: int) -> tuple[list, list]:
+    """Each vector's code and error, and the codebooks, from full scans. The first vectors start the codebooks."""
+    width = len(vectors[0]) // parts
+    codes, errors, books = [b""] * len(vectors), [0] * len(vectors), []
+    for part in range(parts):
+        points = [[math.floor(256 * x) for x in vector[part * width :][:width]] for vector in vectors]
+        book = points[:entries]
+        for remaining in range(rounds, -1, -1):
+            nearest = [
+                min((sum((a - b) ** 2 for a, b in zip(point, entry)), index) for index, entry in enumerate(book))
+                for point in points
+            ]
+            for index in range(len(book) if remaining else 0):
+                if own := [point for point, (_, chosen) in zip(points, nearest) if chosen == index]:
+                    book[index] = [sum(column) // len(own) for column in zip(*own)]
+        codes = [code + bytes([index]) for code, (_, index) in zip(codes, nearest)]
+        errors = [error + distance for error, (distance, _) in zip(errors, nearest)]
+        books.append(book)
+    return list(zip(codes, errors)), books

@@ -13,7 +13,11 @@ from tests.support import assert_same_rows, records
 from touchline.functions.expressions import literal_table
 from touchline.llm import queries, statements
 
-STATED = {"repeated_passages": statements.REPEATED_PASSAGES, "near_duplicates": statements.NEAR_DUPLICATES}
+STATED = {
+    "repeated_passages": statements.REPEATED_PASSAGES,
+    "near_duplicates": statements.NEAR_DUPLICATES,
+    "infilled_texts": statements.INFILLED_TEXTS,
+}
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
 

@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: filters, deduplication, mixing and sharding.
+"""Preparing text corpora for training language models: filters, deduplication, mixing, sharding and encoding.
 
 Every operator takes a DataFrame and returns its rows with the results as further columns. An input
 column that has the name of a result is replaced by it; all other columns pass through untouched.

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.decontamination import find_benchmark_leaks
 from touchline.llm.embedding_dedup import GraphSearch, find_similar_vectors
+from touchline.llm.grouping import join_counted
+from touchline.llm.infilling import Infilling, fill_in_middle, restore_texts
 from touchline.llm.line_dedup import remove_repeated_lines
 from touchline.llm.minhash import MinHash, find_near_duplicates
 from touchline.llm.mixing import Recipe, mix_to_weights
 from touchline.llm.quality import QualityModel, fit_quality_model, score_quality
+from touchline.llm.quantization import Quantizer, compress_vectors
+from touchline.llm.scratch import lasting_scratch
 from touchline.llm.sharding import assign_shards
 from touchline.llm.substring_dedup import remove_repeated_passages
 from touchline.llm.suffix_dedup import remove_repeated_bytes
+from touchline.llm.token_files import write_token_files
 from touchline.llm.toxicity import fit_toxicity_model, score_toxicity
+from touchline.sources.scratch import scratch_folder
 
 SHARDS = 40
 
@@ -131,6 +139,36 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and of its undoing."""
+    examples = fill_in_middle(read_corpus_table(spark, data_dir, "documents"), Infilling(50, 80, seed=42))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    restored = restore_texts(examples.withColumn("output_sha256", digest)).withColumn("restored_sha256", digest)
+    return restored.selectExpr(
+        "doc_id", "n_units AS n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's code of 16 bytes, its squared error and that of its label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors, Quantizer(parts=16, entries=64, rounds=2, scale=256))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    scratch = lasting_scratch(spark)
+    # Wrapped in a struct, the null label is a key like any other.
+    coded = scratch.store(coded.selectExpr("vec_id", "code", "error", "struct(label) AS label")).dropna(subset="code")
+    labels = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("vectors"))
+    return join_counted(coded, scratch.store(labels), ["label"], "vectors").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the binary files of token ids, and a checksum of its ids as they are read back."""
+    corpus = write_token_files(read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark).path, end_id=0)
+    return corpus.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 

@@ -47,3 +47,28 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+INFILLED_TEXTS = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole, sha256('42:' || doc_id) AS digest,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+           [('0x' || digest[8 * place + 1:8 * place + 8])::BIGINT FOR place IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS one,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS other,
+           coalesce(array_to_string(units[:one], ''), '') AS head,
+           coalesce(array_to_string(units[one + 1:other], ''), '') AS middle,
+           coalesce(array_to_string(units[other + 1:], ''), '') AS tail,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+                WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM split
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
