@@ -23,6 +23,8 @@ from touchline.llm.tokenizing import TextEncoder
 DOCS = [(None, "no id"), (-5, None), (-4, ""), (-3, " \n"), (-2, "twice"), (-2, "twice"), (-1, "a\n <|endoftext|> 字!")]
 DOCS += [*((number, prose(number % 40, number)) for number in range(200)), (2**63 - 1, prose(50_000, seed=1))]
 
+TRICKY = [*" \n\t\r\xa0\u2003\u3000\x85\x1c\u0301'sa1.,-«àéя字😀", "  ", "'ll", "<|endoftext|>"]
+
 
 def tokenizer_file(name="byte_bpe_50k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -77,14 +79,20 @@ def test_small_numbers_take_few_bits():
     assert 8 * len(addressable.encode(numbers)) < 5 * len(numbers)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0 　\x85\x1c'sa1.é字", "  ", "<|endoftext|>"])), max_size=4))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30), max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, spellings):
     texts = ["".join(spelling) for spelling in spellings]
     found = encoder.encode(pa.array(texts, pa.string())).split()
     assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text)[:-1] for text in texts]
 
 
+def test_forgetting_words_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr("touchline.llm.tokenizing.REMEMBERED_BYTES", 500)
+    for _, text in DOCS[:60]:
+        assert encoder.encode(pa.array([text], pa.string())).values.tolist() == ids_of(tokenizer, text)[:-1]
+
+
 def test_documents_come_back_in_order_of_their_ids(spark, tokenizer, folder):
     corpus = TokenCorpus(spark, str(folder))
     assert read_back(corpus) == [(doc_id, ids_of(tokenizer, text)) for doc_id, text in DOCS]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import addressable
 from touchline.llm.rows import packed, unpacked
-from touchline.llm.text import small_batches, text_bytes
+from touchline.llm.text import small_batches
 from touchline.llm.tokenizing import task_encoder
 from touchline.operators.groups import Batches
 from touchline.operators.skew import SplitWindow, attach, running_sum
@@ -113,7 +113,7 @@ def write_token_files(
 
     A null or empty text gives the end id alone, and texts of any length are written whole. Null ids come first.
     Rows with one id are all written, ordered by a hash of their text. Other columns are not stored.
-    An empty table gives a corpus without files.
+    Bytes that are not UTF-8 count as the replacement character. An empty table gives a corpus without files.
     """
     spark = docs.sparkSession
     source = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
@@ -130,7 +130,7 @@ def write_token_files(
         for number, documents in enumerate(_fill_files(tokenised(batches), file_tokens), first):
             yield pa.record_batch({"content": [TokenFile.content(number, documents)]})
 
-    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text")
+    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "make_valid_utf8(text) AS text")
     contents = clustered(keyed, ["doc_id", "version"]).mapInArrow(encode_files, "content BINARY")
     # Spark has no sink for raw bytes, but its text sink copies a value as it is, on any file system.
     writer = contents.select(F.col("content").cast("string")).write
@@ -161,14 +161,13 @@ def _contents(spark: SparkSession, *paths: str) -> DataFrame:
 def _manifest(files: DataFrame) -> DataFrame:
     """What the headings of the committed files say, with the tokens of all earlier files as ``start``."""
 
-    @F.arrow_udf("number BIGINT, n_documents BIGINT, n_tokens BIGINT")
-    def fields(headings: pa.Array) -> pa.Array:
-        words = np.frombuffer(text_bytes(headings).values, "<i8").reshape(-1, _HEADING_WORDS)
-        return pa.StructArray.from_arrays(list(words.T[1:]), ["number", "n_documents", "n_tokens"])
+    def word(place: int, name: str) -> str:
+        digits = f"reverse(regexp_extract_all(hex(substring(content, {8 * place + 1}, 8)), '..', 0))"
+        return f"bigint(conv(array_join({digits}, ''), 16, 10)) AS {name}"
 
-    headed = files.select("file", fields(F.substring("content", 1, 8 * _HEADING_WORDS)).alias("heading"))
+    headings = files.selectExpr("file", word(1, "number"), word(2, "n_documents"), word(3, "n_tokens"))
     in_order = SplitWindow(["'corpus'"], [f"shiftright(number, {_PLACE_BITS})"], "number")
-    summed = in_order.apply(materialize(headed.select("file", "heading.*")), stop=running_sum("n_tokens"))
+    summed = in_order.apply(materialize(headings), stop=running_sum("n_tokens"))
     return summed.selectExpr("file", "n_documents", "n_tokens", "stop - n_tokens AS start")
 
 

@@ -4,61 +4,93 @@ from __future__ import annotations
 
 import json
 import os
+import string
+import unicodedata
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from touchline.llm.text import Ragged, text_bytes, translate
+from touchline.llm.text import Ragged, offsets_of, text_bytes, translate
 
-# The bytes in which no white space character ends, whatever the script.
-_BLANK_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-_ENDS_NO_BLANK = bytes(byte not in _BLANK_ENDINGS for byte in range(256))
+# The ids of the words seen so far are remembered up to this much memory. Then the less used half is forgotten.
+REMEMBERED_BYTES = 32 << 20
 
-# The ids of the words seen so far are remembered until they take this much memory.
-_REMEMBERED_BYTES = 16 << 20
+_ENCODED_TOGETHER = 512
+
+# A text is cut between two characters if the ending of the first has a bit that the opening of the second has.
+_BEFORE_BLANK, _BEFORE_PUNCTUATION = 1, 2
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives a whole text, without adding special tokens.
 
-    A byte-level tokenizer never joins a space to the word before it. Its texts are therefore cut at such spaces,
-    and each different word is encoded once. Any other tokenizer gets its texts whole.
+    A byte-level tokenizer never joins white space to what is before it, nor punctuation to a letter. Its texts are
+    therefore cut at such places, and each different word is encoded once. Any other tokenizer gets its texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _stops_at_spaces(json.loads(definition))
-        self._forget()
+        parsed = json.loads(definition)
+        self._is_byte_level = _is_byte_level(parsed)
+        if self._is_byte_level:
+            self._openings, self._endings, self._token_bytes = _openings(parsed), _endings(), _token_bytes(parsed)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
         data, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & translate(data[:-1], _ENDS_NO_BLANK).view(bool)
+        is_cut = self._safe_cuts(data)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        ids = self._ids_of(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
-    def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
-        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = [piece.decode(errors="replace") for piece in numbered.dictionary[known:].to_pylist()]
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._ids = pa.concat_arrays([self._ids, pa.array([encoding.ids for encoding in encoded], self._ids.type)])
-        self._pieces = numbered.dictionary
-        return self._ids.take(numbered.indices[known:])
-
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place among the bytes, whether it is certain that no token reaches across it."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._is_byte_level:
+            openings = translate(data[2:], self._openings)
+            places = np.flatnonzero(openings > 0)
+            is_cut[places + 2] = self._endings[data[places], data[places + 1]] & openings[places]
+        return is_cut
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of different words, from memory where possible."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
+        matches = pc.index_in(self._words, words)
+        numbers = np.full(len(words), -1)
+        numbers[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encoded(new)])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[numbers] += 1
+        return self._ids.take(numbers)
+
+    def _encoded(self, words: pa.Array) -> pa.ListArray:
+        """Each call to the tokenizer is costly, so words go to it end to end wherever they cannot run together."""
+        data, offsets = text_bytes(words)
+        opens_run = ~self._safe_cuts(data)[offsets]
+        opens_run[::_ENCODED_TOGETHER] = True
+        texts = (data[start:stop].tobytes().decode() for start, stop in pairwise(offsets[opens_run]))
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        runs = pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], self._ids.type)
+        if opens_run.all():
+            return runs
+        token_offsets = offsets_of(self._token_bytes[runs.values.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), runs.values)
 
 
 @lru_cache(maxsize=1)
@@ -68,10 +100,41 @@ def task_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _stops_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    takes_spaces = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
-    )
-    return is_byte_level and not (splitter["add_prefix_space"] or definition["normalizer"] or takes_spaces)
+def _is_byte_level(definition: dict) -> bool:
+    """Whether the tokenizer splits by the usual byte-level pattern, and its tokens spell exactly the text."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
+        return False
+    changes = [definition["normalizer"], splitter["add_prefix_space"], not splitter.get("use_regex", True)]
+    changes += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    changes += [token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")]
+    return not any(changes) and model["vocab"].keys() >= set(ByteLevel.alphabet())
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _openings(definition: dict) -> bytes:
+    """For each byte, the kind of cut that may come before it. None can fall inside one of the added tokens."""
+    kinds = dict.fromkeys(" \t\r\n", _BEFORE_BLANK) | dict.fromkeys(string.punctuation, _BEFORE_PUNCTUATION)
+    kinds |= {character: 0 for token in definition["added_tokens"] for character in token["content"]}
+    return bytes(kinds.get(chr(byte), 0) for byte in range(256))
+
+
+def _endings() -> np.ndarray:
+    """By the last two bytes of a character, the kinds of cut that may follow it.
+
+    Only letters of long standing count as such, since the tokenizer may know another version of Unicode.
+    """
+    endings = np.full((256, 256), _BEFORE_BLANK, np.uint8)
+    for character in map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)):
+        spelt = character.encode()
+        if character.isspace():
+            endings[..., *spelt[-2:]] = 0
+        elif len(spelt) <= 2 and character.isalpha() and unicodedata.ucd_3_2_0.category(character)[0] == "L":
+            endings[..., *spelt] = _BEFORE_BLANK | _BEFORE_PUNCTUATION
+    return endings
