@@ -1,27 +1,28 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.builders import four_team_season, frame, match, rates
-from tests.support import assert_same_rows, keyed, records, run_sql, values
-from touchline.forecast import points, scenarios
-from touchline.forecast.draws import ScoreSampler
+from tests.support import assert_same_rows, final_plan, keyed, records, run_sql, values
+from touchline.forecast import merit, points, scenarios
+from touchline.forecast.draws import with_alias_tables
 from touchline.forecast.elimination import elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
 from touchline.functions.expressions import literal_table
 from touchline.operators.groups import map_groups
+from touchline.operators.standings import TABLE_CRITERIA
 from touchline.operators.validation import validated_matches
 from touchline.plans import backtests, forecasts
 from touchline.plans.sql import statement
 from touchline.sources.warehouse import Warehouse
 
-SCENARIOS, SEED = 120, 5
+SCENARIOS, SEED = 123, 5
 STANDINGS_SCHEMA = "season_id BIGINT, team_id BIGINT, total_points BIGINT, goal_difference BIGINT, goals_scored BIGINT"
 FIXTURES_SCHEMA = """fixture_id BIGINT, season_id BIGINT, home_team_id BIGINT, away_team_id BIGINT,
                      lambda_home DOUBLE, lambda_away DOUBLE"""
@@ -34,12 +35,21 @@ STANDINGS = [
     *[(2, 1, None, 1, 1), (2, 2, None, 0, 4)],
     # Totals too large to be packed into one number.
     *[(3, 1, 3, 2**40, 2**41), (3, 2, 3, -(2**40), 0), (3, 3, 3, 2**40, 2**41)],
+    # Ordinary totals, often level to the last goal.
+    *[(4, team, 3, 0, 2) for team in (None, -7, 1, 2, 3)],
+    # Many idle teams, among which a few playing ones can end at the top, in the middle and at the bottom.
+    *[(5, team, team // 5, team % 3, 4) for team in range(42)],
+    # A goal more is too many for 64 bits.
+    *[(6, 1, 0, 2**63 - 1, 2**63 - 1), (6, 2, 0, -(2**63), 0)],
 ]
 FIXTURES = [
     *[(1, 1, 1, 2, 1.4, 1.1), (2, 1, 2, 4, 2.0, 0.0), (3, 1, 5, 1, 1.0, 1.0), (4, 1, 6, 6, 1.0, 1.0)],
     *[(5, 1, 4, 7, 1.0, 1.0), (None, 1, 7, 2, 60.0, 58.0), (6, 2, 1, 2, 1.0, 1.0)],
-    *[(7, 3, 1, 2, 1.0, 1.0), (8, 3, 3, 2, 1.0, 1.0)],
+    *[(7, 3, 1, 2, 1.0, 1.0), (8, 3, 3, 2, 1.0, 1.0), (9, 3, 3, 1, 300.0, 301.0)],
+    *[(10, 4, 1, 2, 0.2, 0.2), (11, 4, -7, 2, 0.1, 0.3)],
+    *[(12, 5, 1, 36, 1.0, 1.0), (13, 5, 2, 30, 1.0, 2.0), (14, 5, 30, 39, 9.0, 9.0), (15, 6, 1, 2, 0.7, 0.7)],
 ]
+SEASONS = range(1, 7)
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +57,9 @@ def inputs(spark):
     return literal_table(spark, STANDINGS, STANDINGS_SCHEMA), literal_table(spark, FIXTURES, FIXTURES_SCHEMA)
 
 
-@pytest.fixture(scope="module", params=[1000, 2, 1], ids=["one part", "several parts", "a part each"])
+@pytest.fixture(scope="module", params=[1000, 12, 1], ids=["one part", "several parts", "a part each"])
 def forecast(inputs, request):
-    return SeasonForecast(*inputs, SCENARIOS, SEED, part_rows=request.param)
+    return SeasonForecast(*inputs, SCENARIOS, SEED, part_load=request.param)
 
 
 @pytest.fixture(scope="module")
@@ -62,26 +72,36 @@ def sides_of(score):
     yield False, score["away_team_id"], score["away_goals"], score["home_goals"]
 
 
+def in_64_bits(total, gain):
+    return total + gain if total is not None and -(2**63) <= total + gain < 2**63 else None
+
+
 @pytest.fixture(scope="module")
 def final_tables(scores):
-    """Every scenario's final table, best first, as (team, points) played out match by match."""
+    """Every scenario's final table, best first, as the team and its totals, played out match by match."""
     totals = {
         (season, scenario): {team: list(start) for s, team, *start in STANDINGS if s == season}
-        for season in (1, 2, 3)
+        for season in SEASONS
         for scenario in range(SCENARIOS)
     }
     for score in scores:
         table = totals[score["season_id"], score["scenario_id"]]
         for _, team, scored, conceded in sides_of(score):
             gains = (3 * (scored > conceded) + (scored == conceded), scored - conceded, scored)
-            table[team] = [None if old is None else old + gain for old, gain in zip(table[team], gains, strict=True)]
+            table[team] = list(map(in_64_bits, table[team], gains))
 
     def place(entry):
         team, figures = entry
         return [math.inf if figure is None else -figure for figure in figures], math.inf if team is None else team
 
     ranked = {key: sorted(table.items(), key=place) for key, table in totals.items()}
-    return {key: [(team, figures[0]) for team, figures in table] for key, table in ranked.items()}
+    return {key: [(team, *figures) for team, figures in table] for key, table in ranked.items()}
+
+
+def test_tables_and_champions_equal_those_played_out_one_by_one(forecast, final_tables):
+    expected = Counter((*key, *row) for key, table in final_tables.items() for row in table)
+    assert Counter(values(forecast.final_tables())) == expected
+    assert values(forecast.champions()) == [(*key, *table[0]) for key, table in final_tables.items()]
 
 
 def test_titles_equal_those_played_out_one_by_one(forecast, final_tables):
@@ -95,30 +115,58 @@ def test_titles_equal_those_played_out_one_by_one(forecast, final_tables):
 def test_places_equal_those_played_out_one_by_one(forecast, final_tables):
     places = defaultdict(list)
     for (season, _), table in final_tables.items():
-        for place, (team, _) in enumerate(table, 1):
+        for place, (team, *_) in enumerate(table, 1):
             places[season, team].append((place <= 4, place > len(table) - 3, place))
     found = {row[:2]: row[2:] for row in values(forecast.finishing_places())}
     assert found == {key: pytest.approx(tuple(np.mean(seen, axis=0))) for key, seen in places.items()}
 
 
 def test_places_are_found_without_gathering_a_season(spark, monkeypatch):
-    teams, largest = 400, []
+    teams, largest, final_merits = 400, [], merit.final_merits
 
-    def measuring(rows, keys, *others):
-        largest.append(rows.groupBy(*keys).count().agg({"count": "max"}).first()[0])
-        return map_groups(rows, keys, *others)
+    def measuring(sides, *carried):
+        largest.append(sides.groupBy("tile").count().agg({"count": "max"}).first()[0] or 0)
+        return final_merits(sides, *carried)
 
-    monkeypatch.setattr("touchline.forecast.places.map_groups", measuring)
+    monkeypatch.setattr(merit, "final_merits", measuring)
     standings = literal_table(spark, [(1, team, 4 * team, 0, 0) for team in range(teams)], STANDINGS_SCHEMA)
-    fixtures = literal_table(spark, [(1, 1, 0, 1, 1.0, 1.0)], FIXTURES_SCHEMA)
-    found = SeasonForecast(standings, fixtures, 10, SEED, part_rows=20).finishing_places()
+    fixtures = literal_table(spark, [(n, 1, n, n + 150, 1.0, 1.0) for n in range(150)], FIXTURES_SCHEMA)
+    found = SeasonForecast(standings, fixtures, 10, SEED, part_load=100).finishing_places()
     assert values(found, "team_id", "mean_position") == [(team, teams - team) for team in range(teams)]
-    assert max(largest) < teams / 2
+    assert 0 < max(largest) < teams / 8
+
+
+def shuffles(rows):
+    return re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(rows))
+
+
+def test_only_hot_teams_and_the_leaders_of_large_seasons_are_shuffled_by_scenario(spark):
+    standings = literal_table(spark, [(1, team, 0, 0, 0) for team in range(300)], STANDINGS_SCHEMA)
+    pairs = literal_table(spark, [(n, 1, n, n + 1, 1.0, 1.0) for n in range(299)], FIXTURES_SCHEMA)
+    whole, split = (SeasonForecast(standings, pairs, 9, part_load=load) for load in (10_000, 100))
+    assert shuffles(whole.final_tables()) == shuffles(whole.champions()) == shuffles(split.final_tables()) == ["tile"]
+    assert shuffles(split.champions()) == ["season_id", "tile"] and "partial_max(struct" in final_plan(split.champions())
+    assert "Python" not in final_plan(whole.title_probabilities())
+
+    with_hot_team = pairs.withColumn("home_team_id", pairs["home_team_id"] * 0)
+    tables = SeasonForecast(standings, with_hot_team, 9, SEED, part_load=100).final_tables()
+    assert sorted(shuffles(tables)) == ["season_id", "tile", "tile"]
+    scored = scenarios.scenario_scores(with_hot_team, 9, SEED).groupBy("scenario_id").sum("home_goals")
+    assert values(tables.where("team_id = 0"), "scenario_id", "goals_scored") == values(scored)
+
+
+def test_the_generated_methods_are_short_enough_for_the_jvm_to_compile(inputs, configure, capsys):
+    configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"})
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.fallback": "false"})
+    forecast = SeasonForecast(*inputs, SCENARIOS, SEED)
+    for rows in (forecast.champions(), forecast.fixture_importance()):
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 def test_winning_points_equal_those_played_out_one_by_one(forecast, final_tables):
     expected = [(2, 1, None, None, None, None, None)]
-    for season, fixtures, leader_points in ((1, 6, 12), (3, 2, 3)):
+    for season, fixtures, leader_points in ((1, 6, 12), (3, 3, 3), (4, 2, 3), (5, 3, 8), (6, 1, 0)):
         tables = [table for (s, _), table in final_tables.items() if s == season]
         quantiles = np.quantile([table[0][1] for table in tables], [0.1, 0.5, 0.9], method="inverted_cdf")
         shared = np.mean([table[0][1] == table[1][1] for table in tables])
@@ -143,23 +191,41 @@ def test_fixture_importance_equals_that_played_out_one_by_one(forecast, scores,
 def test_only_the_seed_changes_a_forecast(inputs, monkeypatch):
     titles = values(SeasonForecast(*inputs, 1001, SEED).title_probabilities())
     assert values(SeasonForecast(*inputs, 1001, SEED + 1).title_probabilities()) != titles
-    monkeypatch.setattr("touchline.forecast.blocks.BLOCK", 300)
+    monkeypatch.setattr(scenarios, "TASK_LOAD", 10_000)
     reshuffled = (rows.repartition(5) for rows in inputs)
     assert values(SeasonForecast(*reshuffled, 1001, SEED).title_probabilities()) == titles
 
 
-@pytest.mark.parametrize("rate", [0.0, 0.05, 1.3, 14.0, 31.9, 500.0])
-def test_draws_are_independent_uncapped_poisson_counts(rate):
-    fixtures = pa.record_batch({"stream": [1, 2], "lambda_home": [rate] * 2, "lambda_away": [rate] * 2})
-    draws = np.concatenate(ScoreSampler(fixtures).draw(range(100_000)))
+@pytest.mark.parametrize("rate", [0.0, 0.05, 1.3, 14.0, 31.9, 100.0, 100.1, 500.0])
+def test_draws_are_independent_uncapped_poisson_counts(spark, rate):
+    def drawn(count):
+        fixtures = literal_table(spark, [(number, 1, 1, 2, rate, rate) for number in (1, 2)], FIXTURES_SCHEMA)
+        scores = scenarios.scenario_scores(fixtures, count, SEED).toArrow()
+        scores = scores.sort_by([("fixture_id", "ascending"), ("scenario_id", "ascending")])
+        return np.concatenate([scores["home_goals"], scores["away_goals"]]).reshape(4, count)
+
+    draws = drawn(100_000)
     if rate == 0:
         assert not draws.any()
         return
-    shares = np.bincount(draws.ravel().astype(int)) / draws.size
-    exact = np.array([math.exp(goals * math.log(rate) - rate - math.lgamma(goals + 1)) for goals in range(len(shares))])
-    assert abs(shares.cumsum() - exact.cumsum()).max() < 0.004
+    shares = np.bincount(draws.ravel()) / draws.size
+    assert abs(shares.cumsum() - poisson(rate, len(shares)).cumsum()).max() < 0.004
     assert abs(np.corrcoef(draws) - np.eye(4)).max() < 0.015
-    assert (np.concatenate(ScoreSampler(fixtures).draw(range(500, 600))) == draws[:, 500:600]).all()
+    assert (drawn(600) == draws[:, :600]).all()
+
+
+def poisson(rate, count):
+    return np.array([math.exp(goals * math.log(rate) - rate - math.lgamma(goals + 1)) for goals in range(count)])
+
+
+def test_an_alias_table_holds_exactly_its_distribution(spark):
+    some_rates = [1e-9, *np.arange(0.05, 6, 0.05).tolist(), *map(float, range(6, 101))]
+    sides = literal_table(spark, [(rate, 0.0) for rate in some_rates], "scored_rate DOUBLE, conceded_rate DOUBLE")
+    for row in records(with_alias_tables(sides)):
+        table = np.array(row["scored_table"])
+        kept = table / 2**64 + 0.5
+        chances = (kept + np.bincount(table & row["scored_mask"], 1 - kept, len(table))) / len(table)
+        assert chances == pytest.approx(poisson(row["scored_rate"], len(table)), abs=1e-13)
 
 
 def test_huge_rates_are_not_clipped(spark):
@@ -170,6 +236,30 @@ def test_huge_rates_are_not_clipped(spark):
     assert values(titles, "team_id", "title_probability") == [(1, 0), (1, 0), (2, 1), (2, 1)]
 
 
+def test_only_seasons_whose_inputs_changed_are_sampled_again(spark, inputs):
+    def counted(standings=STANDINGS, fixtures=FIXTURES, seed=SEED, earlier=None):
+        tables = literal_table(spark, standings, STANDINGS_SCHEMA), literal_table(spark, fixtures, FIXTURES_SCHEMA)
+        return spark.createDataFrame(SeasonForecast(*tables, 16, seed).title_counts(earlier).toArrow())
+
+    def reused(counts):
+        return {season for season, is_reused in values(counts, "season_id", "reused") if is_reused}
+
+    first = counted()
+    # A null changes places in season 2, a rate changes in season 4, and season 5 has lost a stored row.
+    standings = [(2, 1, 1, None, 1) if row[:2] == (2, 1) else row for row in STANDINGS[::-1]]
+    fixtures = [(*row[:5], 0.301) if row[0] == 11 else row for row in FIXTURES[::-1]]
+    second = counted(standings, fixtures, earlier=first.where("NOT (season_id = 5 AND team_id = 0)"))
+    assert (reused(first), reused(second), reused(counted(seed=SEED + 1, earlier=first))) == (set(), {1, 3, 6}, set())
+    assert_same_rows(second.drop("reused"), counted(standings, fixtures).drop("reused"))
+
+
+def test_an_absurd_score_gives_null_totals_in_the_listed_scenarios(spark, tables):
+    data_dir = tables(raw_matches=[match(1, 1, 2, (2**63 - 1, 0)), match(2, 1, 2)])
+    listed = values(forecasts.scenario_standings(spark, data_dir, scenarios=3), "team_id", *TABLE_CRITERIA)
+    assert listed == [(1, 6, None, None)] * 3 + [(2, 0, None, 0)] * 3
+    assert values(forecasts.scenario_champions(spark, data_dir, scenarios=3), "team_id") == [(1,)] * 3
+
+
 def test_a_broken_season_is_reported_and_does_not_stop_the_others(spark, tables, warehouse_dir):
     played = [match(season, 1, 2, (1, 0), season=season) for season in range(1, 6)]
     supplied = [
@@ -193,7 +283,7 @@ def test_a_broken_season_is_reported_and_does_not_stop_the_others(spark, tables,
 def test_a_team_listed_twice_is_refused(spark, inputs):
     standings = literal_table(spark, [*STANDINGS, STANDINGS[0]], STANDINGS_SCHEMA)
     checks = SeasonForecast(standings, inputs[1]).checks
-    assert dict(values(checks, "season_id", "reasons")) == {1: "repeated_teams", 2: "", 3: ""}
+    assert dict(values(checks, "season_id", "reasons")) == dict.fromkeys(SEASONS, "") | {1: "repeated_teams"}
 
 
 def test_probability_mass_check(spark):

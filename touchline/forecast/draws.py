@@ -1,96 +1,118 @@
-"""Reproducible Poisson scores.
+"""Reproducible Poisson scores as column expressions.
 
-A score is a pure function of the seed, the fixture and the scenario number. Any task can therefore
-draw any part of a forecast, and a task that is run again draws the same scores.
+A goal count is a pure function of the seed, the side of the fixture and the scenario number. Each team can
+therefore draw its own fixtures wherever it is, and still agree with its opponents and with a task that is run again.
+With a side's distribution laid out as an alias table (Walker, 1977), a draw is one hash and one array lookup.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
-_INCREMENT = 0x9E3779B97F4A7C15
-_MIXERS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
-
-_TABULATED_RATE = 32.0
-
-# From here on the Poisson and the normal distribution differ by less than 1e-7 in any probability.
-_NORMAL_RATE = 1e13
-
-
-def with_streams(fixtures: DataFrame, seed: int) -> DataFrame:
-    """Add ``stream``, the start of each fixture's own sequence of random numbers."""
-    return fixtures.selectExpr("*", f"xxhash64(bigint({seed}), season_id, fixture_id) AS stream")
-
-
-class ScoreSampler:
-    """Draws uncapped scores for fixtures that have a ``stream``, a ``lambda_home`` and a ``lambda_away``."""
-
-    def __init__(self, fixtures: pa.RecordBatch):
-        self._streams = fixtures["stream"].to_numpy().view(np.uint64)
-        self._rates = np.concatenate([fixtures["lambda_home"], fixtures["lambda_away"]])
-        self._thresholds = _cumulative_steps(np.where(self._rates > _TABULATED_RATE, 0.0, self._rates))
-
-    def draw(self, scenarios: range) -> np.ndarray:
-        """Goals by [home or away, fixture, scenario]: bytes, or whole doubles if any rate is large."""
-        goals = _steps_passed(self._uniforms(scenarios), self._thresholds)
-        large = np.flatnonzero(self._rates > _TABULATED_RATE)
-        if len(large):
-            goals = goals.astype(np.float64)
-        for row in large:
-            side, fixture = divmod(row, len(self._streams))
-            generator = np.random.default_rng([int(self._streams[fixture]), side])
-            goals[row] = _large_counts(generator, self._rates[row], scenarios.stop)[scenarios.start :]
-        return goals.reshape(2, len(self._streams), len(scenarios))
-
-    def _uniforms(self, scenarios: range) -> np.ndarray:
-        """32 random bits by [side, scenario]: the high half of each fixture's number, then the low half."""
-        steps = np.arange(scenarios.start, scenarios.stop, dtype=np.uint64) * np.uint64(_INCREMENT)
-        bits = self._streams[:, None] + steps
-        for shift, multiplier in _MIXERS:
-            bits ^= bits >> np.uint64(shift)
-            bits *= np.uint64(multiplier)
-        bits ^= bits >> np.uint64(31)
-        return np.concatenate([bits >> np.uint64(32), bits], dtype=np.uint32)
-
-
-def _large_counts(generator: np.random.Generator, rate: float, count: int) -> np.ndarray:
-    if rate < _NORMAL_RATE:
-        return generator.poisson(rate, count)
-    return np.rint(generator.normal(rate, math.sqrt(rate), count))
-
-
-def _cumulative_steps(rates: np.ndarray) -> np.ndarray:
-    """The cumulative distributions by [goals, side], scaled to 32 bits."""
-    highest = rates.max(initial=0.0)
-    # Less than 2**-32 of any side's distribution lies beyond this many goals.
-    steps = np.empty((math.ceil(highest + 7 * math.sqrt(highest) + 12), len(rates)), np.uint32)
-    chance = total = np.exp(-rates) * 2.0**32
-    for goals in range(len(steps)):
-        steps[goals] = np.minimum(total, 2.0**32 - 1)
-        chance = chance * rates / (goals + 1)
-        total = total + chance
-    return steps
-
-
-def _steps_passed(uniforms: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """How many of its side's thresholds each number exceeds. Once few are left, only those are followed."""
-    goals = np.zeros(uniforms.shape, np.int8)
-    remaining = iter(thresholds)
-    for threshold in remaining:
-        passed = uniforms > threshold[:, None]
-        goals += passed.view(np.int8)
-        if np.count_nonzero(passed) <= passed.size // 50:
-            break
-    rows, columns = np.divmod(np.flatnonzero(passed), uniforms.shape[1])
-    for threshold in remaining:
-        if not len(rows):
-            break
-        passed = uniforms[rows, columns] > threshold[rows]
-        rows, columns = rows[passed], columns[passed]
-        goals[rows, columns] += 1
-    return goals
+from touchline.functions.expressions import let
+from touchline.functions.scores import match_points
+from touchline.operators.staging import per_side
+
+# Stored title counts are reused only under the same version. Raise it whenever a seed comes to give other draws.
+DRAWS_VERSION = 1
+
+# Up to this rate the distribution is tabulated, in at most this many cells.
+# Beyond it, an expansion of its quantiles is right to within 1e-6.
+TABULATED_RATE = 100
+MOST_CELLS = 256
+
+COUNTS = ("scored", "conceded")
+
+
+def fixture_sides(fixtures: DataFrame, seed: int) -> DataFrame:
+    """Both sides of each rated fixture, with the rate and the random stream of what each scores and concedes."""
+    home, away = (f"xxhash64(bigint({seed}), season_id, fixture_id, {is_home})" for is_home in ("true", "false"))
+    sides = per_side(
+        fixtures,
+        team_id=("home_team_id", "away_team_id"),
+        opponent_team_id=("away_team_id", "home_team_id"),
+        scored_rate=("lambda_home", "lambda_away"),
+        conceded_rate=("lambda_away", "lambda_home"),
+        scored_stream=(home, away),
+        conceded_stream=(away, home),
+    )
+    return sides.drop("home_team_id", "away_team_id", "lambda_home", "lambda_away")
+
+
+def play(sides: DataFrame, start: str | int, stop: str | int) -> DataFrame:
+    """Each side once per ``scenario_id`` from ``start`` up to ``stop``, with ``scored``, ``conceded`` and ``points``.
+
+    Goals are whole numbers of any size, held as doubles.
+    """
+    draws = []
+    for count in COUNTS:
+        is_large = f"{count}_rate > {TABULATED_RATE}"
+        draws += [
+            f"{luck(count, 'scenario_id')} AS {count}_luck",
+            f"IF({is_large}, {_normal(f'{count}_luck')}, 0D) AS {count}_normal",
+            f"IF({is_large}, {_large_count(count)}, {tabulated_goals(count, f'{count}_luck')}) AS {count}",
+        ]
+    scenarios = f"explode(sequence(bigint({start}), bigint({stop}) - 1)) AS scenario_id"
+    drawn = with_alias_tables(sides).selectExpr("*", scenarios).selectExpr("*", *draws)
+    return drawn.select(*sides.columns, "scenario_id", *COUNTS, match_points(*COUNTS).alias("points"))
+
+
+def luck(count: str, scenario: str) -> str:
+    """SQL for the 64 random bits that decide one of a side's ``COUNTS`` in a scenario."""
+    return f"xxhash64({count}_stream ^ ({scenario}))"
+
+
+def tabulated_goals(count: str, bits: str) -> str:
+    """SQL for the goals that random bits draw from a side's alias table.
+
+    The low bits choose a cell. Its entry has the chance of keeping the cell's own count in its high bits and the
+    count to take otherwise in its low ones, so the lesser of entry and random bits ends in the right one.
+    """
+    return f"(least({bits}, {count}_table[int({bits} & {count}_mask)]) & {count}_mask)"
+
+
+def with_alias_tables(sides: DataFrame) -> DataFrame:
+    """Add what :func:`tabulated_goals` reads. A table leaves out less than 2**-53 of its distribution."""
+    masks, tables = [], []
+    for count in COUNTS:
+        rate = f"least({count}_rate, {TABULATED_RATE})"
+        masks.append(f"coalesce(shiftleft(1L, int(log2({rate} + 8.3 * sqrt({rate}) + 12)) + 1) - 1, 0) AS {count}_mask")
+        tables.append(f"{_alias_table(rate, f'{count}_mask')} AS {count}_table")
+    return sides.selectExpr("*", *masks).selectExpr("*", *tables)
+
+
+def _alias_table(rate: str, mask: str) -> str:
+    """Counts likelier than a cell's share lie together. They fill up the others, taken downwards round the ring."""
+    shares = f"""aggregate(sequence(1, {mask}), array(({mask} + 1) * exp(-{rate})),
+        (shares, goals) -> shares || array(element_at(shares, -1) * {rate} / goals))"""
+
+    def share(place: str) -> str:
+        return f"shares[int(({place}) & {mask})]"
+
+    def entry(kept: str, other: str) -> str:
+        return f"array(bigint((greatest(least({kept}, 1 - 1e-16), 0) - 0.5) * {2**64}D) & ~{mask} | ({other}) & {mask})"
+
+    def state(low: str, high: str, spare: str, cells: str) -> str:
+        return f"named_struct('low', {low}, 'high', {high}, 'spare', {spare}, 'cells', {cells})"
+
+    below, above = share("s.low - 1"), share("s.high + 1")
+    fill_next = state("s.low - 1", "s.high", f"s.spare + {below} - 1", f"{entry(below, 's.high')} || s.cells")
+    move_on = state("s.low", "s.high + 1", f"s.spare + {above} - 1", f"s.cells || {entry('s.spare', 's.high + 1')}")
+    swept = f"""aggregate(sequence(1, {mask}), {state("first", "first", share("first"), "array_repeat(0L, 0)")},
+        (s, step) -> IF(s.spare >= 1, {fill_next}, {move_on}),
+        s -> slice(flatten(array_repeat(s.cells || {entry("1", "s.high")}, 2)), int(-s.low & {mask}) + 1, size(shares)))"""
+    return let(swept, shares=shares, first="array_position(shares, filter(shares, share -> share >= 1)[0]) - 1")
+
+
+def _normal(bits: str) -> str:
+    uniform = f"(shiftrightunsigned({bits}, 11) + 1) * {2.0**-53!r}D"
+    return f"sqrt(-2 * ln({uniform})) * cos(xxhash64({bits}) * {math.pi / 2**63!r}D)"
+
+
+def _large_count(count: str) -> str:
+    """The expansion of the Poisson quantile around a normal deviate (Giles, 2016)."""
+    rate, z = f"{count}_rate", f"{count}_normal"
+    return f"""rint({rate} + sqrt({rate}) * {z} - 0.5D + (2 + {z} * {z}) * (1 / 6 - {z} / sqrt({72**2} * {rate}))
+        + (3 * pow({z}, 4) + 7 * pow({z}, 2) - 16) / (810 * {rate}))"""

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed
+from touchline.functions.keys import row_hash
+from touchline.functions.numbers import exact_sum
+from touchline.operators.predictions import FIXTURE_RATE_COLUMNS
 from touchline.operators.skew import sharing_keys
 from touchline.operators.staging import per_side
 from touchline.operators.standings import SEASON_TEAM
@@ -18,43 +23,63 @@ def check_forecast_inputs(standings: DataFrame, fixtures: DataFrame, require_fix
     A fixture is incomplete if it lacks a team or a rate. A team is unknown if it has a fixture but
     no standings row in that season.
     """
-    rules = {
-        "null_season": "season_id IS NULL",
-        "no_standings": "teams = 0",
-        "no_fixtures": "fixtures = 0" if require_fixtures else "false",
-        "repeated_teams": "repeated_teams > 0",
-        "incomplete_fixtures": "incomplete_fixtures > 0",
-        "negative_rates": "negative_fixtures > 0",
-        "unknown_teams": "unknown_teams > 0",
-    }
+    return judge_seasons(season_entries(standings, fixtures), require_fixtures)
+
+
+def season_entries(standings: DataFrame, fixtures: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
+    """One row per season and team of either input, with its ``totals``, its ``remaining`` sides and its defects.
+
+    ``digest`` sums a hash of each of its rows, so the digests of a season add up to one that ignores row order.
+    """
     # A fixture is counted on its home side only; its away side is there to name the other team.
     sides = per_side(fixtures, team_id=("home_team_id", "away_team_id")).selectExpr(
         *SEASON_TEAM,
         "is_home",
         "home_team_id IS NULL OR away_team_id IS NULL OR lambda_home IS NULL OR lambda_away IS NULL AS incomplete",
         "lambda_home < 0 OR lambda_away < 0 AS negative",
+        "greatest(lambda_home, lambda_away) AS top_rate",
+        f"{row_hash(*FIXTURE_RATE_COLUMNS)} AS hash",
     )
-    by_team = (
-        sides.unionByName(standings.selectExpr(*SEASON_TEAM, "true AS in_table"), allowMissingColumns=True)
+    table = standings.selectExpr(*SEASON_TEAM, *totals, "true AS in_table", f"{row_hash('team_id', *totals)} AS hash")
+    return (
+        sides.unionByName(table, allowMissingColumns=True)
         .groupBy(*SEASON_TEAM)
         .agg(
             *exprs(
+                *(f"max({name}) AS {name}" for name in totals),
                 "count(in_table) AS table_rows",
-                "count(is_home) AS sides",
+                "count(is_home) AS remaining",
+                "max(top_rate) AS top_rate",
                 "count_if(is_home) AS fixtures",
                 "count_if(is_home AND incomplete) AS incomplete",
                 "count_if(is_home AND negative) AS negative",
+                f"{exact_sum('hash')} AS digest",
             )
         )
     )
-    by_season = by_team.groupBy("season_id").agg(
+
+
+def judge_seasons(entries: DataFrame, require_fixtures: bool, **figures: str) -> DataFrame:
+    """:func:`check_forecast_inputs` from :func:`season_entries`, with any further named aggregates of those."""
+    rules = {
+        "null_season": "season_id IS NULL",
+        "no_standings": "teams = 0",
+        "no_fixtures": "fixtures = 0" if require_fixtures else "false",
+        "repeated_teams": "repeated_teams > 0",
+        "incomplete_fixtures": "incomplete_fixtures > 0",
+        "negative_rates": "negative_fixtures > 0",
+        "unknown_teams": "unknown_teams > 0",
+    }
+    is_unknown = "team_id IS NOT NULL AND remaining > 0 AND (table_rows = 0 OR season_id IS NULL)"
+    by_season = entries.groupBy("season_id").agg(
         *exprs(
             "sum(table_rows) AS teams",
             "sum(fixtures) AS fixtures",
             "sum(incomplete) AS incomplete_fixtures",
             "sum(negative) AS negative_fixtures",
-            "count_if(team_id IS NOT NULL AND sides > 0 AND (table_rows = 0 OR season_id IS NULL)) AS unknown_teams",
+            f"count_if({is_unknown}) AS unknown_teams",
             "count_if(table_rows > 1) AS repeated_teams",
+            *(f"{value} AS {name}" for name, value in figures.items()),
         )
     )
     broken = listed(f"IF({condition}, '{reason}', NULL)" for reason, condition in rules.items())

@@ -1,138 +1,65 @@
-"""Every team's place in every scenario, by a sample sort that never brings a season together.
+"""Every team's places over all scenarios, without a row per scenario for the teams that have no fixtures left.
 
-Some teams' totals in one scenario serve as marks that cut every final table into stretches. A team's
-scenarios go to the stretches in which it ends, and are ranked there. Its place is that rank plus the
-number of teams in better stretches, for which only one row of counts per stretch meets the rest of its
-season. Teams without fixtures are ranked once for all scenarios.
+The playing teams are ranked among themselves in each scenario, and their endings are counted by their totals.
+One sort per season then merges those endings with the idle teams, and running sums tell each row how many
+of the other kind lie ahead of it.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from touchline.forecast.blocks import PART, current_totals, final_tables, pack, unpack
-from touchline.operators.groups import Batches, each_group, map_groups
-from touchline.sources.scratch import materialize
+from touchline.functions.expressions import exprs, listed
+from touchline.operators.skew import ranking_window, running_sum
+from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA
 
 TOP_PLACES = 4
 BOTTOM_PLACES = 3
 
-_STRETCH = ("season_id", "block", "stretch")
-_KEYS = "season_id BIGINT, block BIGINT, width BIGINT, stretch BIGINT"
-_VISITS = f"{_KEYS}, team_id BIGINT, scenarios BINARY, totals BINARY"
+# Up to this many idle teams in a season are cheaper to rank along with the playing ones than to merge in afterwards.
+FEW_IDLE = 32
 
 
-def block_places(tables: DataFrame, marks: DataFrame) -> DataFrame:
-    """Partial counts, per team, of finishes near the ``top`` and the ``bottom``, and partial sums of its ``place``.
+def counted_endings(ranked: DataFrame) -> DataFrame:
+    """In how many ``scenarios`` each playing team has each ending, and the sum of its ``ranks`` among those playing.
 
-    ``marks`` gives each part of the tables its season's marks, as an array of team ids with totals.
+    The rows carry their season's numbers of ``playing`` and of ``idle`` teams. An ending is a rank near the top
+    or the bottom, if any, and the final totals, if there is an idle team to compare them with.
     """
-    marked = tables.unionByName(marks, allowMissingColumns=True)
-    visits = materialize(map_groups(marked, PART, _visit_stretches, _VISITS))
-    sizes = map_groups(visits.drop("team_id", "totals"), _STRETCH, _count_visitors, f"{_KEYS}, sizes BINARY")
-    others = map_groups(sizes, _STRETCH[:2], _count_others, f"{_KEYS}, others BINARY")
-    schema = "season_id BIGINT, team_id BIGINT, top BIGINT, bottom BIGINT, place BIGINT"
-    return map_groups(visits.unionByName(others, allowMissingColumns=True), _STRETCH, _rank_stretches, schema)
+    ending = (
+        *(f"IF(idle > 0, {name}, NULL) AS {name}" for name in TABLE_CRITERIA),
+        f"IF(rank <= {TOP_PLACES}, rank, 0) AS from_top",
+        f"IF(playing - rank < {BOTTOM_PLACES}, playing - rank + 1, 0) AS from_bottom",
+    )
+    endings = ranked.groupBy(*SEASON_TEAM, "playing", "idle", *exprs(*ending))
+    return endings.agg(*exprs("count(*) AS scenarios", "sum(rank) AS ranks"))
 
 
-def _weakness(totals: np.ndarray, ids: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """For totals by [criterion, entry], a number below 2**48 that is less for the better placed.
+def place_counts(endings: DataFrame, idle_teams: DataFrame, scenarios: int) -> DataFrame:
+    """Per team: how often it finishes near the ``top`` and near the ``bottom``, and the sum of its ``places``.
 
-    Each id has the given number of consecutive entries.
+    An idle team is in the top four unless enough playing teams to fill the rest of it are ahead. That is so whenever
+    the last of those is, and each scenario has one such team, so counting its endings is enough. The bottom is alike.
     """
-    weakness, size = np.zeros(totals.shape[1], np.int64), 1
-    for values in (*-totals, np.repeat(pc.rank(ids, null_placement="at_end", tiebreaker="dense").to_numpy(), counts)):
-        least, most = float(values.min()), float(values.max())
-        if size * (most - least + 1) < 2**48:
-            steps = (values - least).astype(np.int64)
-        else:
-            weakness, steps = (np.unique(wide, return_inverse=True)[1] for wide in (weakness, values))
-            size = int(weakness.max()) + 1
-        weakness, size = weakness * (steps.max() + 1) + steps, size * (int(steps.max()) + 1)
-    return weakness
-
-
-def _visit_stretches(batch: pa.RecordBatch) -> Batches:
-    """A row per team and stretch, with the ``scenarios`` that it ends there as bits. An idle team lists none."""
-    for part in each_group(batch, PART):
-        marks = part["marks"].flatten()
-        idle, playing, finals = final_tables(part.filter(part["marks"].is_null()))
-        width, fixed = finals.shape[2], len(marks) + len(idle)
-        stretches = np.zeros(fixed + len(playing) * width, np.int64)
-        if len(marks):
-            totals = np.hstack([current_totals(marks).T, current_totals(idle).T, *finals])
-            ids = pa.concat_arrays([marks.field("team_id"), idle["team_id"], playing["team_id"]])
-            weakness = _weakness(totals, ids, np.repeat([1, width], [fixed, len(playing)]))
-            stretches = np.searchsorted(np.sort(weakness[: len(marks)]), weakness)
-
-        standing = zip(stretches[len(marks) : fixed], idle["team_id"].to_pylist(), current_totals(idle), strict=True)
-        visits = [(stretch, team, None, pack(own)) for stretch, team, own in standing]
-        endings = stretches[fixed:].reshape(len(playing), width)
-        for team, own, ending in zip(playing["team_id"].to_pylist(), finals, endings, strict=True):
-            for stretch in np.flatnonzero(np.bincount(ending)):
-                here = ending == stretch
-                visits.append((stretch, team, np.packbits(here).tobytes(), pack(own.compress(here, axis=1))))
-        if visits:
-            kinds = {"stretch": pa.int64(), "team_id": pa.int64(), "scenarios": pa.binary(), "totals": pa.binary()}
-            keys = {"season_id": part["season_id"][0], "block": part["block"][0], "width": width}
-            columns = {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), zip(*visits))}
-            yield pa.record_batch({name: pa.repeat(key, len(visits)) for name, key in keys.items()} | columns)
-
-
-def _presence(visits: pa.RecordBatch, width: int) -> np.ndarray:
-    """Whether each visit that lists scenarios takes place, by [visit, scenario]."""
-    bits = np.frombuffer(b"".join(visits["scenarios"].drop_null().to_pylist()), np.uint8)
-    return np.unpackbits(bits.reshape(-1, -(-width // 8)), axis=1, count=width).view(bool)
-
-
-def _count_visitors(batch: pa.RecordBatch) -> Batches:
-    """One row per stretch, with how many teams end there in each scenario."""
-    for visits in each_group(batch, _STRETCH):
-        sizes = _presence(visits, visits["width"][0].as_py()).sum(axis=0) + visits["scenarios"].null_count
-        yield visits.drop_columns("scenarios")[:1].append_column("sizes", [pack(sizes)])
-
-
-def _count_others(batch: pa.RecordBatch) -> Batches:
-    """From the sizes of the stretches, how many teams end above and below each in each scenario."""
-    for block in each_group(batch, _STRETCH[:2]):
-        width, stretches = block["width"][0].as_py(), block.sort_by("stretch")
-        sizes = np.vstack([unpack(data, 1, width) for data in stretches["sizes"].to_pylist()]).astype(np.int64)
-        through = sizes.cumsum(axis=0)
-        others = pa.array(map(pack, np.stack([through - sizes, through[-1] - through], axis=1)))
-        yield stretches.drop_columns("sizes").append_column("others", others)
-
-
-def _rank_stretches(batch: pa.RecordBatch) -> Batches:
-    for stretch in each_group(batch, _STRETCH):
-        width = stretch["width"][0].as_py()
-        above, below = unpack(stretch["others"].drop_null()[0].as_py(), 2, width).astype(np.int64)
-        visits = stretch.filter(stretch["others"].is_null())
-        idle, playing = visits.filter(visits["scenarios"].is_null()), visits.filter(visits["scenarios"].is_valid())
-        visit, scenario = np.nonzero(_presence(playing, width))
-        counts = np.append(np.ones(len(idle), np.int64), np.bincount(visit))
-        everyone = pa.concat_batches([idle, playing])
-        totals = np.hstack([unpack(data, 3, count) for data, count in zip(everyone["totals"].to_pylist(), counts)])
-        fixed, moving = np.split(_weakness(totals, everyone["team_id"], counts), [len(idle)])
-
-        present = np.bincount(scenario, minlength=width)
-        last_safe = above + present + len(idle) + below - BOTTOM_PLACES
-        rank = np.empty(len(moving), np.int64)
-        rank[np.argsort(scenario << 48 | moving)] = np.arange(len(moving))
-        idle_ahead = np.searchsorted(np.sort(fixed), moving)
-        places = rank + idle_ahead + (above + 1 - (present.cumsum() - present))[scenario]
-        amounts = places <= TOP_PLACES, places > last_safe[scenario], places
-        tallies = np.array([np.bincount(visit, amount) for amount in amounts], np.int64)
-
-        ranks = np.argsort(np.argsort(fixed))
-        idle_tallies = np.zeros((3, len(idle)), np.int64)
-        overtaken = np.bincount(idle_ahead, minlength=len(idle)).cumsum()[ranks]
-        idle_tallies[2] = above.sum() + width * (ranks + 1) + overtaken
-        for team in np.flatnonzero((ranks < TOP_PLACES) | (ranks >= len(idle) - BOTTOM_PLACES)):
-            own = above + ranks[team] + 1 + np.bincount(scenario[idle_ahead <= ranks[team]], minlength=width)
-            idle_tallies[:2, team] = np.count_nonzero(own <= TOP_PLACES), np.count_nonzero(own > last_safe)
-
-        columns = [everyone["season_id"], everyone["team_id"], *np.hstack([idle_tallies, tallies])]
-        yield pa.record_batch(columns, names=["season_id", "team_id", "top", "bottom", "place"])
+    entries = endings.unionByName(idle_teams.selectExpr("*", "0L AS scenarios"), allowMissingColumns=True)
+    ahead = {"idle_so_far": running_sum("int(scenarios = 0)"), "endings_ahead": running_sum("scenarios")}
+    lists = {}
+    for end, places in (("from_top", TOP_PLACES), ("from_bottom", BOTTOM_PLACES)):
+        sums = {f"{end}_{rank}": running_sum(f"IF({end} = {rank}, scenarios, 0)") for rank in range(1, places + 1)}
+        ahead, lists[end] = ahead | sums, f"array({listed(sums)})"
+    merged = ranking_window(["season_id"], TABLE_CRITERIA).apply(entries.select(*endings.columns), **ahead)
+
+    tallies = merged.selectExpr(
+        *SEASON_TEAM,
+        f"{TOP_PLACES} - idle_so_far AS room_above",
+        f"{BOTTOM_PLACES} - (idle - idle_so_far) AS room_below",
+        f"""CASE WHEN scenarios > 0 THEN IF(from_top BETWEEN 1 AND room_above, scenarios, 0)
+                 WHEN room_above < 0 THEN 0
+                 ELSE {scenarios} - {lists["from_top"]}[int(room_above)] END AS top""",
+        f"""CASE WHEN scenarios > 0 THEN IF(from_bottom BETWEEN 1 AND room_below, scenarios, 0)
+                 WHEN room_below < 1 THEN 0
+                 WHEN room_below > playing THEN {scenarios}
+                 ELSE {lists["from_bottom"]}[int(room_below) - 1] END AS bottom""",
+        f"IF(scenarios > 0, ranks + idle_so_far * scenarios, endings_ahead + idle_so_far * {scenarios}) AS places",
+    )
+    return tallies.groupBy(*SEASON_TEAM).agg(*exprs("sum(top) AS top", "sum(bottom) AS bottom", "sum(places) AS places"))

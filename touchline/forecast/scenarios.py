@@ -1,107 +1,150 @@
-"""Sampled season endings as ordinary rows.
+"""Sampled season endings as ordinary rows, which Spark sums up where it has drawn them.
 
-They let an analyst look into the very scenarios that a forecast with the same seed sums up.
+A row per scenario is 10,000 times the input, so the input is dealt out *before* it is expanded. A tile is a bounded
+part of a season's teams, each with all its fixtures, for a range of scenarios. Grouping by tile needs no further
+shuffle, so a season that is a single part never moves a scenario row, and a larger one moves only each tile's leaders.
+A team with hundreds of fixtures left, or with unknown or absurd figures, is salted instead and summed row by row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.forecast.draws import ScoreSampler, with_streams
+from touchline.forecast import merit
+from touchline.forecast.draws import fixture_sides, play
 from touchline.functions.expressions import exprs, listed
-from touchline.functions.scores import match_points
 from touchline.operators.skew import attach
-from touchline.operators.staging import per_side
-from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, table_leaders
-from touchline.sources.partitions import spread
-from touchline.sources.scratch import materialize_lookup
+from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, with_table_position
+from touchline.sources.partitions import spread, task_slots
+from touchline.sources.scratch import materialize_measured
 
 SCENARIO = ("season_id", "scenario_id")
 
-_FIXTURE_IDS = ("season_id", "fixture_id", "home_team_id", "away_team_id")
-_SCORE_COLUMNS = (*_FIXTURE_IDS, "scenario_id", "home_goals", "away_goals")
-_ROWS_PER_BATCH = 250_000
+# Load is counted in fixture sides. A team's own row of totals costs about as much as this many.
+_TEAM_LOAD = 4
 
+# The mean load of a season's parts is at most this. It leaves room for a part to get twice its share of the teams.
+PART_LOAD = merit.MOST_TEAMS * _TEAM_LOAD // 2
 
-def scenario_scores(fixtures: DataFrame, scenarios: int, seed: int) -> DataFrame:
-    """One sampled score per rated fixture and ``scenario_id``, which counts from 0. Goals beyond 64 bits are null."""
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _ROWS_PER_BATCH // scenarios)
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                part = batch.slice(start, step)
-                fixture, scenario = np.divmod(np.arange(len(part) * scenarios), scenarios)
-                goals = [side.ravel().astype(float) for side in ScoreSampler(part).draw(range(scenarios))]
-                ids = [part[name].take(fixture) for name in _FIXTURE_IDS]
-                yield pa.record_batch([*ids, scenario, *goals], names=list(_SCORE_COLUMNS))
-
-    shared_out = spread(with_streams(fixtures, seed), "stream")
-    *ids, home, away = _SCORE_COLUMNS
-    sampled = shared_out.mapInArrow(sample, f"{listed(f'{name} BIGINT' for name in ids)}, {home} DOUBLE, {away} DOUBLE")
-    return sampled.selectExpr(*ids, *(f"try_cast({name} AS BIGINT) AS {name}" for name in (home, away)))
-
-
-def scenario_sides(scores: DataFrame) -> DataFrame:
-    """Sampled scores as each side saw them, with its ``points``."""
-    sides = per_side(
-        scores,
-        team_id=("home_team_id", "away_team_id"),
-        scored=("home_goals", "away_goals"),
-        conceded=("away_goals", "home_goals"),
-    )
-    return sides.withColumn("points", match_points("scored", "conceded"))
+# About how much load times scenarios a task has, and a tile at most.
+TASK_LOAD = 4_000_000
 
+_Reading = Callable[[DataFrame, int], DataFrame]
+_Merge = Callable[[DataFrame], DataFrame]
 
-def scenario_standings(scores: DataFrame, standings: DataFrame, scenarios: int) -> DataFrame:
-    """Every standings row's final totals in every scenario.
 
-    A team without fixtures keeps its totals, and a null total stays null.
-    """
-    gains = scenario_sides(scores).selectExpr(
-        *SCENARIO,
-        "team_id",
-        "points AS gained_total_points",
-        "scored - conceded AS gained_goal_difference",
-        "scored AS gained_goals_scored",
-    )
-    starts = spread(standings, *SEASON_TEAM).selectExpr(
-        *SEASON_TEAM, *TABLE_CRITERIA, "true AS in_table", f"explode(sequence(0L, {scenarios - 1}L)) AS scenario_id"
-    )
-    finals = (f"max({name}) + coalesce(sum(gained_{name}), 0) AS {name}" for name in TABLE_CRITERIA)
-    return (
-        starts.unionByName(gains, allowMissingColumns=True)
-        .groupBy(*SCENARIO, "team_id")
-        .agg(*exprs(*finals, "max(in_table) AS in_table"))
-        .where("in_table")
-        .drop("in_table")
+def scenario_scores(fixtures: DataFrame, scenarios: int, seed: int) -> DataFrame:
+    """One sampled score per rated fixture and ``scenario_id``, which counts from 0. Goals beyond 64 bits are null."""
+    home_sides = spread(fixture_sides(fixtures, seed).where("is_home"), "scored_stream")
+    return play(home_sides, 0, scenarios).selectExpr(
+        "season_id",
+        "fixture_id",
+        "team_id AS home_team_id",
+        "opponent_team_id AS away_team_id",
+        "scenario_id",
+        "try_cast(scored AS BIGINT) AS home_goals",
+        "try_cast(conceded AS BIGINT) AS away_goals",
     )
 
 
-def scenario_champions(final_tables: DataFrame) -> DataFrame:
-    """The row that tops each scenario's final table."""
-    return table_leaders(final_tables, SCENARIO)
-
-
-def title_race(standings: DataFrame, fixtures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The teams that can still reach the leader's points, and their fixtures.
+class FinalTables:
+    """Each team's final totals in every scenario.
 
-    Nobody else can finish top or level with the top, so the rest has no bearing on the title.
+    ``teams`` are standings rows with the number of their ``remaining`` fixture sides and the ``top_rate`` of those.
+    Further columns about their season are carried along, and opponents need not be among them. A team without
+    fixtures keeps its totals. A null total stays null, and a total or a gain beyond 64 bits gives null.
     """
-    sides = per_side(fixtures, team_id=("home_team_id", "away_team_id"))
-    entries = standings.selectExpr(*SEASON_TEAM, "struct(*) AS standing").unionByName(
-        sides.select(*SEASON_TEAM, "is_home"), allowMissingColumns=True
-    )
-    teams = entries.groupBy(*SEASON_TEAM).agg(*exprs("max(standing) AS standing", "count(is_home) AS remaining"))
-    leaders = standings.groupBy("season_id").agg(*exprs("max(total_points) AS leader_points"))
-    contenders = materialize_lookup(
-        attach(teams.where("standing IS NOT NULL"), leaders, ["season_id"])
-        .where("leader_points IS NULL OR standing.total_points + 3 * remaining >= leader_points")
-        .select("standing.*")
-    )
-    decisive = attach(sides, contenders.select(*SEASON_TEAM), SEASON_TEAM, "semi")
-    return contenders, decisive.select(*fixtures.columns).distinct()
+
+    def __init__(self, teams: DataFrame, fixtures: DataFrame, scenarios: int, seed: int, part_load: int = PART_LOAD):
+        self._scenarios = scenarios
+        self._carried = teams.drop(*SEASON_TEAM, *TABLE_CRITERIA, "remaining", "top_rate").columns
+        teams = teams.selectExpr("*", f"NOT ({merit.HAS_MERIT}) AS is_salted")
+        layout = teams.groupBy("season_id").agg(
+            *exprs(f"sum(remaining + {_TEAM_LOAD}) AS load", "max(is_salted) AS has_salted")
+        )
+        sides = attach(fixture_sides(fixtures, seed), teams, SEASON_TEAM, "inner")
+        sides = sides.unionByName(teams.where("remaining = 0"), allowMissingColumns=True)
+        sides = attach(sides, layout, ["season_id"]).selectExpr(
+            "*",
+            f"ceil(load / {min(part_load, PART_LOAD)}) AS parts",
+            "CASE WHEN is_salted THEN 'salted' WHEN has_salted OR parts > 1 THEN 'split' ELSE 'whole' END AS kind",
+        )
+        own_load = f"1 + {_TEAM_LOAD} / greatest(remaining, 1)"
+        loads = (f"sum(IF(kind = '{kind}', {own_load}, 0)) AS {kind}" for kind in ("whole", "split", "salted"))
+        self._sides, self._loads = materialize_measured(sides, *loads)
+
+    def rows(self) -> DataFrame:
+        """One row per season, ``scenario_id`` and team."""
+        return self._combined(merit.as_standings, merit.as_standings, lambda rows: rows)
+
+    def ranked(self) -> DataFrame:
+        """:meth:`rows`, with each team's ``rank`` among those given."""
+        rank = partial(with_table_position, name="rank", keys=SCENARIO)
+        return self._combined(merit.tile_rankings, merit.as_standings, rank, "rank")
+
+    def champions(self) -> DataFrame:
+        """The row that tops each final table. Where a tile holds the whole table, its leader is the champion."""
+        return self._combined(merit.tile_leaders, merit.tile_leaders, scenario_champions)
+
+    def top_points(self) -> DataFrame:
+        """:meth:`champions`, with whether their points are ``shared`` by another team."""
+        return self._combined(merit.tile_ties, merit.tile_ties, _champions_and_ties, "shared")
+
+    def _combined(self, whole: _Reading, split: _Reading, merge: _Merge, *added: str) -> DataFrame:
+        """Read the seasons that lie in their tiles whole. Read the tiles of the others, and merge those."""
+        columns = [*SCENARIO, "team_id", *TABLE_CRITERIA, *self._carried, *added]
+
+        def tiled(kind: str, read: _Reading) -> DataFrame:
+            dealt = self._dealt(kind, "team_id", merit.block_count(self._scenarios))
+            rows = read(merit.final_merits(dealt, *self._carried), self._scenarios)
+            return rows.select(*(name for name in columns if name in rows.columns))
+
+        result = tiled("whole", whole)
+        pieces = [tiled("split", split)] if self._loads["split"] else []
+        pieces += [self._salted()] if self._loads["salted"] else []
+        if pieces:
+            result = result.unionByName(merge(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)))
+        return result
+
+    def _salted(self) -> DataFrame:
+        dealt = self._dealt("salted", "team_id, scored_stream", self._scenarios)
+        gains = dict(zip(TABLE_CRITERIA, ("points", "scored - conceded", "scored"), strict=True))
+        finals = (
+            f"try_add(max({name}), try_cast(sum(IF(remaining > 0, {gain}, 0)) AS BIGINT)) AS {name}"
+            for name, gain in gains.items()
+        )
+        return play(dealt, "start", "stop").groupBy(*SCENARIO, "team_id", *self._carried).agg(*exprs(*finals))
+
+    def _dealt(self, kind: str, dealt_by: str, steps: int) -> DataFrame:
+        """A kind of sides, partitioned by ``tile``, once for each range from ``start`` up to ``stop`` of the steps."""
+        ranges = f"least({steps}, ceil(load / parts * {self._scenarios} / {TASK_LOAD}))"
+        copies = self._sides.where(f"kind = '{kind}'").selectExpr("*", f"explode(sequence(0L, {ranges} - 1)) AS range")
+        tiles = copies.selectExpr(
+            "*",
+            f"shiftleft(xxhash64(season_id) ^ (pmod(xxhash64({dealt_by}), parts) * {ranges} + range), 32) AS tile",
+            f"range * {steps} DIV {ranges} AS start",
+            f"(range + 1) * {steps} DIV {ranges} AS stop",
+        )
+        tasks = math.ceil((self._loads[kind] or 0) * self._scenarios / TASK_LOAD)
+        return tiles.repartition(max(tasks, task_slots(tiles.sparkSession)), "tile")
+
+
+def scenario_champions(final_tables: DataFrame, *aggregates: str) -> DataFrame:
+    """The row that tops each final table, with any further aggregates. A task passes on one row of a table."""
+    # Inverting an id's bits puts the lowest first. A null is least, and so last, at every step.
+    best = f"max(struct({listed(TABLE_CRITERIA)}, ~team_id AS precedence)) AS best"
+    leaders = final_tables.groupBy(*SCENARIO).agg(*exprs(best, *aggregates))
+    totals = (f"best.{name}" for name in TABLE_CRITERIA)
+    return leaders.selectExpr("*", "~best.precedence AS team_id", *totals).drop("best")
+
+
+def _champions_and_ties(leaders: DataFrame) -> DataFrame:
+    """The most points are shared if they are within a tile, or if the first and the last team with them differ."""
+    inside = "coalesce(shared, false)" if "shared" in leaders.columns else "false"
+    first = f"max(struct(total_points, {inside} AS shared, ~team_id, team_id))"
+    last = "max(struct(total_points, team_id IS NULL, team_id))"
+    return scenario_champions(leaders, f"{first}.shared OR NOT {first}.team_id <=> {last}.team_id AS shared")

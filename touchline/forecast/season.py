@@ -1,19 +1,15 @@
-"""Forecasts made by sampling the rest of every season many times.
-
-Written as a row per scenario, a forecast is 10,000 times the size of its input, so it is computed on blocks
-of scenarios instead. Every season takes the same way, in as many parts as its size calls for.
-"""
+"""Forecasts made by sampling the rest of every season many times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.forecast.blocks import block_champions, block_outcomes, in_blocks, with_gains
-from touchline.forecast.draws import with_streams
-from touchline.forecast.inputs import check_forecast_inputs
-from touchline.forecast.places import block_places
-from touchline.forecast.scenarios import scenario_scores, scenario_standings, title_race
-from touchline.functions.expressions import exprs, listed
+from touchline.forecast.draws import DRAWS_VERSION
+from touchline.forecast.importance import outcome_counts
+from touchline.forecast.inputs import judge_seasons, season_entries
+from touchline.forecast.places import FEW_IDLE, counted_endings, place_counts
+from touchline.forecast.scenarios import PART_LOAD, FinalTables
+from touchline.functions.expressions import exprs
 from touchline.operators.predictions import FIXTURE_RATE_COLUMNS
 from touchline.operators.skew import attach
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA
@@ -22,8 +18,11 @@ from touchline.sources.scratch import materialize, materialize_lookup
 SCENARIOS = 10_000
 SEED = 42
 
-# About how many teams, or fixtures, of one season are worked on together.
-PART_ROWS = 250
+_SEASON_FIGURES = {
+    "leader_points": "max(total_points)",
+    "idle": f"IF(count_if(remaining = 0) > {FEW_IDLE}, count_if(remaining = 0), 0)",
+    "digest": "sum(digest)",
+}
 
 
 class SeasonForecast:
@@ -41,55 +40,83 @@ class SeasonForecast:
         seed: int = SEED,
         *,
         require_fixtures: bool = True,
-        part_rows: int = PART_ROWS,
+        part_load: int = PART_LOAD,
     ):
         if scenarios < 1:
             raise ValueError("A forecast needs at least one scenario")
         self._scenarios = scenarios
         self._seed = seed
-        self._part_rows = part_rows
-
-        teams = standings.selectExpr("season_id", f"struct(team_id, {listed(TABLE_CRITERIA)}) AS team")
-        rated = [name for name in FIXTURE_RATE_COLUMNS if name != "season_id"]
-        games = fixtures.selectExpr("season_id", f"struct({listed(rated)}) AS fixture")
-        entries = materialize(teams.unionByName(games, allowMissingColumns=True))
-        inputs = [entries.where(f"{kind} IS NOT NULL").select("season_id", f"{kind}.*") for kind in ("team", "fixture")]
-        self.checks = materialize_lookup(check_forecast_inputs(*inputs, require_fixtures))
-        self._parts = self.checks.where("accepted").selectExpr(
-            "season_id", f"ceil(greatest(teams, fixtures) / {part_rows}) AS parts"
-        )
-        self._teams, self._fixtures = (attach(rows, self._parts, ["season_id"], "inner") for rows in inputs)
+        self._part_load = part_load
+
+        self._fixtures = materialize(fixtures.select(*FIXTURE_RATE_COLUMNS))
+        entries = materialize(season_entries(standings, self._fixtures, TABLE_CRITERIA))
+        self._teams = entries.select(*SEASON_TEAM, *TABLE_CRITERIA, "remaining", "top_rate")
+        seasons = materialize_lookup(judge_seasons(entries, require_fixtures, **_SEASON_FIGURES))
+        self.checks = seasons.drop(*_SEASON_FIGURES)
+        fingerprint = f"md5(digest || ' {scenarios} {seed} {DRAWS_VERSION}') AS fingerprint"
+        self._seasons = seasons.where("accepted").selectExpr("*", fingerprint)
+
+    def final_tables(self) -> DataFrame:
+        """Every team's final totals in every scenario."""
+        return self._played_out(self._teams_of(self._seasons)).rows()
+
+    def champions(self) -> DataFrame:
+        """The row that tops each of those tables."""
+        return self._title_race(self._seasons).champions()
 
     def title_probabilities(self) -> DataFrame:
         """Each team's titles as a count and as a share of the scenarios, zeros included."""
-        won = self._champions().selectExpr("season_id", "explode(champions) AS team_id", "1L AS titles")
-        tallies = won.unionByName(self._teams.selectExpr(*SEASON_TEAM, "0L AS titles"))
-        return tallies.groupBy(*SEASON_TEAM).agg(
+        return self.title_counts().drop("fingerprint", "reused")
+
+    def title_counts(self, earlier: DataFrame | None = None) -> DataFrame:
+        """:meth:`title_probabilities` with each season's ``fingerprint`` and whether its counts were ``reused``.
+
+        The fingerprint covers all that the counts depend on: the season's totals and rated fixtures, the seed and
+        the number of scenarios. A season that has the same one in an ``earlier`` result is not sampled again,
+        provided that its rows there are still complete.
+        """
+        seasons = self._seasons
+        tallies = self._teams_of(seasons).selectExpr(*SEASON_TEAM, "0L AS titles", "false AS reused")
+        if earlier is not None:
+            stored = earlier.groupBy("season_id", "fingerprint").agg(
+                *exprs("count(*) AS teams", f"sum(championship_count) = {self._scenarios} AS adds_up")
+            )
+            same = attach(stored.where("adds_up"), seasons, ["season_id", "fingerprint", "teams"], "semi")
+            unchanged = materialize_lookup(same.select("season_id"))
+            kept = attach(earlier, unchanged, ["season_id"], "semi")
+            tallies = tallies.union(kept.selectExpr(*SEASON_TEAM, "championship_count", "true"))
+            seasons = attach(seasons, unchanged, ["season_id"], "anti")
+        champions = self._title_race(seasons).champions()
+        tallies = tallies.union(champions.selectExpr(*SEASON_TEAM, "1L", "false"))
+        counts = tallies.groupBy(*SEASON_TEAM).agg(
             *exprs(
                 f"{self._scenarios}L AS simulation_count",
                 "sum(titles) AS championship_count",
                 f"sum(titles) / {self._scenarios} AS title_probability",
+                "max(reused) AS reused",
             )
         )
+        return attach(counts, self._seasons.select("season_id", "fingerprint"), ["season_id"])
 
     def finishing_places(self) -> DataFrame:
         """Each team's chances of a top-four and of a bottom-three finish, and its mean place."""
-        tallies = block_places(self._final_tables(self._teams, self._fixtures), self._marks())
-        return tallies.groupBy(*SEASON_TEAM).agg(
-            *exprs(
-                f"sum(top) / {self._scenarios} AS top_four_probability",
-                f"sum(bottom) / {self._scenarios} AS bottom_three_probability",
-                f"sum(place) / {self._scenarios} AS mean_position",
-            )
+        teams = self._teams_of(self._seasons.selectExpr("*", "teams - idle AS playing"), "playing", "idle")
+        is_idle = "idle > 0 AND remaining = 0"
+        endings = materialize(counted_endings(self._played_out(teams.where(f"NOT ({is_idle})")).ranked()))
+        return place_counts(endings, teams.where(is_idle), self._scenarios).selectExpr(
+            *SEASON_TEAM,
+            f"top / {self._scenarios} AS top_four_probability",
+            f"bottom / {self._scenarios} AS bottom_three_probability",
+            f"places / {self._scenarios} AS mean_position",
         )
 
     def winning_points(self) -> DataFrame:
         """Per season, quantiles of the champion's points and how often several teams reach them."""
         histogram = (
-            self._champions()
-            .selectExpr("season_id", "inline(arrays_zip(points, shared))")
-            .where("points IS NOT NULL")
-            .groupBy("season_id", "points")
+            self._title_race(self._seasons)
+            .top_points()
+            .where("total_points IS NOT NULL")
+            .groupBy("season_id", *exprs("total_points AS points"))
             .agg(*exprs("count(*) AS reached", "count_if(shared) AS shared"))
             .selectExpr("*", "sum(reached) OVER (PARTITION BY season_id ORDER BY points) AS at_most")
         )
@@ -97,45 +124,27 @@ class SeasonForecast:
             f"min(points) FILTER (WHERE 100 * at_most >= {level * self._scenarios}) AS points_p{level}"
             for level in (10, 50, 90)
         )
-        present = self._teams.unionByName(self._fixtures, allowMissingColumns=True)
-        return (
-            present.unionByName(histogram, allowMissingColumns=True)
-            .groupBy("season_id")
-            .agg(
-                *exprs(
-                    "count(lambda_home) AS fixtures",
-                    "max(total_points) AS leader_points",
-                    *quantiles,
-                    f"sum(shared) / {self._scenarios} AS tiebreak_probability",
-                )
-            )
+        figures = histogram.groupBy("season_id").agg(
+            *exprs(*quantiles, f"sum(shared) / {self._scenarios} AS tiebreak_probability")
         )
+        return self._seasons.select("season_id", "fixtures", "leader_points").join(figures, "season_id", "left")
 
     def fixture_importance(self) -> DataFrame:
         """For each side of each fixture and each outcome: how often it occurs, and with a title."""
-        return (
-            block_outcomes(self._in_blocks(self._fixtures), self._champions())
-            .groupBy("fixture_id", "is_home", "outcome", "season_id", "team_id")
-            .agg(*exprs("sum(scenario_count) AS scenario_count", "sum(title_count) AS title_count"))
-        )
-
-    def _in_blocks(self, fixtures: DataFrame) -> DataFrame:
-        return in_blocks(with_streams(fixtures, self._seed), "stream", self._scenarios)
+        fixtures = attach(self._fixtures, self._seasons, ["season_id"], "semi")
+        return outcome_counts(fixtures, self.champions(), self._scenarios, self._seed)
 
-    def _final_tables(self, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-        return with_gains(in_blocks(teams, "team_id", self._scenarios), self._in_blocks(fixtures))
+    def _teams_of(self, seasons: DataFrame, *figures: str) -> DataFrame:
+        return attach(self._teams, seasons.select("season_id", *figures), ["season_id"], "inner")
 
-    def _champions(self) -> DataFrame:
-        return block_champions(self._final_tables(*title_race(self._teams, self._fixtures)))
+    def _played_out(self, teams: DataFrame) -> FinalTables:
+        return FinalTables(teams, self._fixtures, self._scenarios, self._seed, self._part_load)
 
-    def _marks(self) -> DataFrame:
-        """For every part, the final totals in the first scenario of about one team per part."""
-        sampled = self._teams.where(f"parts > 1 AND pmod(xxhash64(season_id, team_id), {self._part_rows}) = 0")
-        finals = scenario_standings(scenario_scores(self._fixtures.where("parts > 1"), 1, self._seed), sampled, 1)
-        mark = f"struct(team_id, {listed(TABLE_CRITERIA)})"
-        marks = finals.groupBy("season_id").agg(*exprs(f"collect_list({mark}) AS marks"))
-        copies = marks.join(self._parts, "season_id").selectExpr("*", "explode(sequence(0L, parts - 1)) AS copy")
-        return in_blocks(copies, "copy", self._scenarios).selectExpr("season_id", "block", "copy AS part", "marks")
+    def _title_race(self, seasons: DataFrame) -> FinalTables:
+        """The tables of the teams that can still reach the leader's points. Nobody else can be top or level with it."""
+        teams = self._teams_of(seasons, "leader_points")
+        contenders = teams.where("leader_points IS NULL OR total_points >= leader_points - 3 * remaining")
+        return self._played_out(contenders.drop("leader_points"))
 
 
 def title_leaderboard(titles: DataFrame) -> DataFrame:

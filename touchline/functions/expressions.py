@@ -21,6 +21,13 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(names)
 
 
+def let(body: str, **values: str) -> str:
+    """SQL that computes each named value once. A plain alias may be inlined into a lambda and computed per element."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, such as a report or a model, as a relation of exactly known size."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,4 +1,4 @@
-"""Surrogate keys."""
+"""Surrogate keys and row hashes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +13,8 @@ def surrogate_key(*parts: str) -> Column:
     """Lower-case hex MD5 of the parts as text, joined by ``-``. Never null."""
     texts = listed(f"coalesce(CAST({part} AS STRING), '{NULL_KEY_PART}')" for part in parts)
     return F.expr(f"md5(concat_ws('-', {texts}))")
+
+
+def row_hash(*columns: str) -> str:
+    """SQL for a 64-bit hash of the columns. Spark's own skips nulls, so it cannot tell which of two was null."""
+    return f"xxhash64({listed(f'{name} IS NULL, {name}' for name in columns)})"

@@ -197,18 +197,22 @@ class SplitWindow:
         return joined.selectExpr(*rows.columns, *step("result"))
 
 
-def with_position(
-    rows: DataFrame, name: str, keys: Sequence[str], criteria: Sequence[str], tie_breaker: str = "team_id"
-) -> DataFrame:
-    """Number each key's rows from 1: greatest ``criteria`` first, then least ``tie_breaker``.
+def ranking_window(keys: Sequence[str], criteria: Sequence[str], tie_breaker: str = "team_id") -> SplitWindow:
+    """Each key's rows with the greatest ``criteria`` first, then the least ``tie_breaker``.
 
     Nulls come last at every step. The criteria are small whole numbers such as points and goals,
     so their combinations stay few however many teams there are. Teams level on all of them are
     split further by the magnitude of the tie-breaker.
     """
     magnitude = f"-floor(signum({tie_breaker}) * log1p(abs(double({tie_breaker}))) * 16)"
-    window = SplitWindow(keys, [*criteria, magnitude], f"{tie_breaker} NULLS LAST", blocks_descend=True)
-    return window.apply(rows, **{name: row_number()})
+    return SplitWindow(keys, [*criteria, magnitude], f"{tie_breaker} NULLS LAST", blocks_descend=True)
+
+
+def with_position(
+    rows: DataFrame, name: str, keys: Sequence[str], criteria: Sequence[str], tie_breaker: str = "team_id"
+) -> DataFrame:
+    """Number each key's rows from 1, in the order of :func:`ranking_window`."""
+    return ranking_window(keys, criteria, tie_breaker).apply(rows, **{name: row_number()})
 
 
 def attach_as_of(

@@ -14,6 +14,7 @@ from touchline.sources.scratch import materialize_lookup
 
 # What decides a place in a table, most important first. The lowest team id settles a full tie.
 TABLE_CRITERIA = ("total_points", "goal_difference", "goals_scored")
+TABLE_ORDER = listed([*(f"{name} DESC" for name in TABLE_CRITERIA), "team_id NULLS LAST"])
 
 SEASON_TEAM = ("season_id", "team_id")
 
@@ -62,8 +63,7 @@ def with_table_position(totals: DataFrame, name: str, keys: Sequence[str] = ("se
 
 def table_leaders(totals: DataFrame, keys: Sequence[str] = ("season_id",)) -> DataFrame:
     """The row that tops each table, found without ranking the rest."""
-    order = listed([*(f"{name} DESC" for name in TABLE_CRITERIA), "team_id NULLS LAST"])
-    return first_rows(totals, keys, order)
+    return first_rows(totals, keys, TABLE_ORDER)
 
 
 def league_standings(team_matches: DataFrame) -> DataFrame:

@@ -78,8 +78,13 @@ def materialize_measured(rows: DataFrame, *aggregates: str) -> Measured:
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """:func:`materialize` for narrow rows that others are joined to, marked for broadcast if they prove few."""
-    stored, size = materialize_measured(rows, "count(*) AS rows")
-    return F.broadcast(stored) if size["rows"] <= BROADCAST_ROWS else stored
+    return measured_lookup(rows)[0]
+
+
+def measured_lookup(rows: DataFrame, *aggregates: str) -> Measured:
+    """:func:`materialize_lookup`, with named aggregates and the number of ``rows``."""
+    stored, figures = materialize_measured(rows, "count(*) AS rows", *aggregates)
+    return F.broadcast(stored) if figures["rows"] <= BROADCAST_ROWS else stored, figures
 
 
 def stage_measured(rows: DataFrame, *aggregates: str) -> Measured:
