@@ -3,11 +3,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tests.builders import four_team_season, frame, match
 from tests.support import at, run_sql, values
 from touchline.functions.expressions import literal_table
 from touchline.learning import matches, neighbours, styles, tuning
+from touchline.learning.linear import fit_to_convergence, training_set
 from touchline.operators.validation import validated_matches
 from touchline.plans import models
 from touchline.plans.sql import statement
@@ -191,3 +193,10 @@ def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch, rows):
     assert [(*row[:3], row[-1]) for row in found] == expected
     assert len({(*row[:2], *row[3:5]) for row in found}) == len(found)
     assert all(row[1] != row[4] and row[5] == pytest.approx(apart(row[:2], row[3:5])) for row in found)
+
+
+def test_a_fit_goes_on_beyond_an_iteration_limit_that_binds(spark):
+    rows = spark.range(60).selectExpr("id % 7 AS x", "id % 5 + id % 7 AS y", "id % 7 + id % 3 > 4 AS label")
+    fitted = fit_to_convergence(LogisticRegression(regParam=0.01), training_set(rows, ["x", "y"], "label"), iterations=2)
+    assert fitted.summary.totalIterations > 2
+    assert fitted.summary.objectiveHistory[-1] == pytest.approx(fitted.summary.objectiveHistory[-2], rel=1e-5)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ def training_set(rows: DataFrame, features: Sequence[str], label: str) -> DataFr
     return rows.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
 
 
+def fit_to_convergence(estimator: Estimator, examples: DataFrame, iterations: int = 100) -> Model:
+    """Fit until the estimator's tolerance is met. MLlib stops silently at its limit, so that is raised while it binds."""
+    while (fitted := estimator.fit(examples, {estimator.maxIter: iterations})).summary.totalIterations >= iterations:
+        iterations *= 4
+    return fitted
+
+
 def weight_table(spark: SparkSession, features: Sequence[str], weights: Mapping[str, Sequence[float]]) -> DataFrame:
     """A model as rows of ``score``, ``feature`` and ``weight``. Each score's weights end in its intercept."""
     rows = [

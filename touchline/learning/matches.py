@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.dates import utc_day
 from touchline.functions.expressions import exprs, listed
 from touchline.functions.scores import IS_FINISHED, match_outcome
-from touchline.learning.linear import linear_scores, training_set, weight_table
+from touchline.learning.linear import fit_to_convergence, linear_scores, training_set, weight_table
 from touchline.operators.skew import attach
 from touchline.operators.staging import per_side
 
@@ -95,8 +95,8 @@ def _with_neutral_results(results: DataFrame) -> DataFrame:
 def fit_outcome_model(results: DataFrame) -> DataFrame:
     """A multinomial logistic regression of the outcome on the features, as a weight table."""
     label = f"array_position(array({listed(map(repr, OUTCOMES))}), outcome) - 1"
-    estimator = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-6, maxIter=100)
-    fitted = estimator.fit(training_set(_with_neutral_results(results), MATCH_FEATURES, label))
+    estimator = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-6)
+    fitted = fit_to_convergence(estimator, training_set(_with_neutral_results(results), MATCH_FEATURES, label))
     rows = zip(OUTCOMES, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray(), strict=True)
     return weight_table(results.sparkSession, MATCH_FEATURES, {name: [*slopes, level] for name, slopes, level in rows})
 
@@ -131,6 +131,8 @@ def fit_goal_model(results: DataFrame) -> DataFrame:
     features = list(_SIDE_FEATURES)
     estimator = GeneralizedLinearRegression(family="poisson", regParam=0.0001, tol=1e-3)
     fitted = estimator.fit(training_set(sides, features, "goals"))
+    if fitted.summary.numIterations >= estimator.getMaxIter():
+        raise RuntimeError("The goal model did not converge")
     return weight_table(results.sparkSession, features, {"log_rate": [*fitted.coefficients, fitted.intercept]})
 
 
