@@ -3,12 +3,16 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import oddities
 from tests.builders import frame, match, payload, response
 from tests.support import assert_same_rows, at, run_sql, values
+from touchline.operators import loads
 from touchline.plans import ingestion, streams
 from touchline.plans.sql import statement
+from touchline.sources.payloads import MATCHES, body_elements
+from touchline.sources.raw_table import RawTable
 from touchline.sources.warehouse import Warehouse
 
 
@@ -46,6 +50,52 @@ def test_competitions_that_share_a_bucket_survive_each_others_loads(spark, table
     assert values(stored, "match_id") == [(number,) for number in [*range(1, 60), 99]]
 
 
+def test_partitions_multiply_so_a_load_rewrites_ever_less_of_the_table(spark, tables, warehouse_dir, monkeypatch):
+    monkeypatch.setattr("touchline.sources.raw_table.PARTITION_ROWS", 4)
+
+    def load(day, competitions):
+        payloads = [payload(1000 * day + n, listing(1000 * day + n), competition=n, day=day) for n in competitions]
+        stored = ingestion.ingest_matches(spark, tables(match_payloads=payloads), warehouse_dir)
+        return dict(values(stored, "competition_id", "match_id")), set(stored.inputFiles())
+
+    load(0, range(8))
+    assert RawTable(Warehouse(spark, warehouse_dir), MATCHES).parts() == 2
+    grown, files = load(1, range(4, 200))
+    assert RawTable(Warehouse(spark, warehouse_dir), MATCHES).parts() == 64
+    assert grown == {number: number + 1000 * (number >= 4) for number in range(200)}
+    changed, later_files = load(2, [7])
+    assert changed == grown | {7: 2007} and len(files - later_files) == 1
+
+
+def test_superseded_bodies_are_never_parsed_however_many_later_ones_are_broken(spark, monkeypatch):
+    def guarded(feed, body):
+        return F.when(body.contains("superseded"), F.raise_error("parsed")).otherwise(body_elements(feed, body))
+
+    monkeypatch.setattr(loads, "body_elements", guarded)
+    # Each competition has an older and a newer sound body, and then as many deliberately broken ones as its id says.
+    superseded, broken = '{"matches":[{"status":"superseded"}]}', '{"matches":[{}'
+    payloads = [payload(number, broken, competition=5) for number in range(3)]
+    for competition in (0, 1, 3, 11, None):
+        for number, body in enumerate([superseded, listing(competition or 0), *[broken] * (competition or 0)]):
+            payloads.append(payload(len(payloads), body, competition=competition, day=number // 2))
+    loaded, count = loads.latest_elements(frame(spark, "match_payloads", payloads), MATCHES)
+    assert (values(loaded, "competition_id", "id"), count) == ([(None, 0), (0, 0), (1, 1), (3, 3), (11, 11)], 5)
+
+
+def test_the_last_value_of_a_repeated_key_counts_with_and_without_a_schema(spark, tables, warehouse_dir):
+    repeats = r'"status":"TIMED","status":"FINISHED","referees":[{"id":"x","\u0069d":4}],"odds":{"a":1},"odds":2.0'
+    data_dir = tables(match_payloads=[payload(1, f'{{"matches":[{{"id":1,{repeats}}},{{"id":2}}]}}')])
+    assert values(ingestion.load_with_detected_schema(spark, data_dir, warehouse_dir)) == [
+        ("id", "integer", 2, 2),
+        ("odds", "number", 1, 2),
+        ("referees.id", "integer", 1, 2),
+        ("status", "text", 1, 2),
+    ]
+    detected = values(spark.read.parquet(f"{warehouse_dir}/raw_matches_detected"), "id", "status")
+    declared = values(ingestion.ingest_matches(spark, data_dir), "match_id", "status")
+    assert detected == declared == [(1, "FINISHED"), (2, None)]
+
+
 def test_only_one_well_formed_object_is_loaded(spark, tables):
     def payloads(key):
         # After a sound body come deliberately malformed ones, and last an empty one with a repeated key.

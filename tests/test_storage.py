@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -12,6 +13,7 @@ from touchline.functions.expressions import literal_table
 from touchline.sources import scratch
 from touchline.sources.files import Folder
 from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.ranges import KeyRanges
 from touchline.sources.warehouse import Warehouse, clustered
 
 SCHEMA = "key BIGINT, text STRING"
@@ -154,3 +156,38 @@ def test_the_configured_shared_folder_is_used():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(stand_in_session("yarn", {})[0])
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_stop_at_any_rename_leaves_all_new_partitions_or_none(spark, warehouse_dir, rows, monkeypatch, renames):
+    old, new = [(1, "old"), (2, "old"), (3, "old")], [(2, "new"), (3, "new"), (4, "new")]
+    Warehouse(spark, warehouse_dir).replace_partitions("t", rows(*old), "key")
+    move_to, allowed = Folder.move_to, iter(range(renames))
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        Warehouse(spark, warehouse_dir).replace_partitions("t", rows(*new), "key")
+    assert values(Warehouse(spark, warehouse_dir).read("t"), "key", "text") == (old[:1] + new if renames else old)
+
+
+def test_ranges_from_narrow_keys_are_even_and_compute_the_rows_once(spark, monkeypatch):
+    monkeypatch.setattr("touchline.sources.ranges.MOST_ROWS", 500)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    # A third of the rows have one key, and some have none.
+    table = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 7, nullif(id % 50, 1)) AS key", "string(id % 3) AS text")
+    laid_out = KeyRanges(table.drop("id")).cluster(table.mapInArrow(counting, table.schema), spread_by="id")
+    found = laid_out.selectExpr("spark_partition_id()", "coalesce(key, -1)", "text").collect()
+    sizes = Counter(partition for partition, *_ in found)
+    assert computed.value == 6000 and all(one[1:] <= other[1:] for one, other in pairwise(found))
+    assert len(sizes) == 12 and max(sizes.values()) < 750

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 import touchline
 from touchline.plans import (
+    advances,
     backtests,
     base_models,
     forecasts,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     marts,
     quality,
     updates,
+    advances,
     reports,
     backtests,
     ratings,
@@ -82,12 +84,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         hint = hints[parameter.name]
         value_type = get_args(hint)[0] if get_args(hint) else hint
+        is_required = parameter.default is parameter.empty
+        default = "by the clock, in UTC" if value_type in (date, datetime) else "%(default)s"
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_PARSERS[value_type],
             nargs="+" if get_origin(hint) is Sequence else None,
             default=parameter.default,
-            help="default: by the clock, in UTC" if value_type in (date, datetime) else "default: %(default)s",
+            required=is_required,
+            help=None if is_required else f"default: {default}",
         )
 
 

@@ -2,42 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs, listed
 from touchline.functions.scores import safe_integer
-from touchline.operators.skew import SplitWindow, attach, following, previous
+from touchline.operators.skew import SplitWindow, attach, following, previous, top_rows
 from touchline.sources.payloads import (
     MATCHES,
+    MAY_BE_USABLE,
     PAYLOAD_COLUMNS,
     SUCCEEDED,
     Feed,
     body_elements,
     body_is_json_object,
+    element_rows,
     payload_elements,
     with_elements,
 )
-from touchline.sources.scratch import materialize, materialize_lookup
+from touchline.sources.scratch import materialize, materialize_measured
 
 _PAYLOAD_ORDER = "struct(fetched_at, payload_id)"
+
+# How many bodies of one competition are brought together in the first pass of a load, and at most in any.
+_FIRST_TRIES, _MOST_TRIES = 3, 256
+
 _TRACKED_FIELDS = ("match_date", "status", "home_team_score", "away_team_score")
 
 MATCH_HISTORY_COLUMNS = ("match_id", "payload_id", "season_id", *_TRACKED_FIELDS, "first_seen_at", "last_seen_at")
 
 
-def latest_usable(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """The ``payload_id`` of each competition's last usable payload, chosen now and without moving any body."""
-    is_usable = F.array_size(body_elements(feed.narrowed("id"))) > 0
-    order_if_usable = F.when(is_usable, F.expr(_PAYLOAD_ORDER))
-    checked = payloads.where(SUCCEEDED).select("competition_id", order_if_usable.alias("usable"))
-    latest = checked.groupBy("competition_id").agg(*exprs("max(usable).payload_id AS payload_id"))
-    return materialize_lookup(latest.where("payload_id IS NOT NULL"))
+def latest_elements(payloads: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
+    """The nested elements of each competition's last usable payload, parsed now, and their number.
 
-
-def loaded_elements(payloads: DataFrame, chosen: DataFrame, feed: Feed) -> DataFrame:
-    """The nested elements of the chosen payloads."""
-    return payload_elements(payloads.join(chosen, "payload_id", "semi"), feed).drop("position")
+    A competition's few newest bodies are brought together and tried in order, so no body is parsed that a later
+    usable one supersedes. Only the competitions for which all of those fail go on to a pass over the next ones.
+    """
+    untried = payloads.where(MAY_BE_USABLE).select(*PAYLOAD_COLUMNS, "body")
+    found, elements, tries = [], 0, _FIRST_TRIES
+    while True:
+        parsed, counts = materialize_measured(
+            _first_usable(untried, feed, tries),
+            "coalesce(sum(array_size(elements)), 0) AS elements",
+            f"count_if(NOT is_usable AND tries = {tries}) AS unsettled",
+        )
+        found.append(parsed.where("is_usable"))
+        elements += counts["elements"]
+        if not counts["unsettled"]:
+            return element_rows(reduce(DataFrame.union, found), *PAYLOAD_COLUMNS).drop("position"), elements
+        reached = parsed.where("NOT is_usable").selectExpr("competition_id", f"{_PAYLOAD_ORDER} AS reached")
+        untried = attach(untried, reached, ["competition_id"], "inner").where(f"{_PAYLOAD_ORDER} < reached")
+        untried, tries = untried.drop("reached"), min(2 * tries, _MOST_TRIES)
+
+
+def _first_usable(payloads: DataFrame, feed: Feed, tries: int) -> DataFrame:
+    """Per competition, the newest of its last payloads that ``is_usable``, or else the oldest of those."""
+
+    def parse(payload: Column) -> Column:
+        elements = body_elements(feed, payload["body"]).alias("elements")
+        return F.struct(*(payload[name].alias(name) for name in ("payload_id", "fetched_at")), elements)
+
+    def keep_or_parse(so_far: Column, payload: Column) -> Column:
+        return F.when(F.array_size(so_far["elements"]) > 0, so_far).otherwise(parse(payload))
+
+    newest = top_rows(payloads, ["competition_id"], "fetched_at DESC, payload_id DESC", tries)
+    queue = F.collect_list(F.struct("_rank", "payload_id", "fetched_at", "body"))
+    queues = newest.groupBy("competition_id").agg(queue.alias("queue"))
+    nothing = F.lit(None).cast(payloads.select(parse(F.struct("*"))).schema[0].dataType)
+    tried = F.aggregate(F.sort_array("queue"), nothing, keep_or_parse)
+    parsed = queues.select("competition_id", F.size("queue").alias("tries"), F.inline(F.array(tried)))
+    return parsed.selectExpr("*", "(array_size(elements) > 0) IS TRUE AS is_usable")
 
 
 def newer_than_loaded(load: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from touchline.operators.skew import attach
 from touchline.operators.staging import stage_matches
 from touchline.operators.validation import validated_matches
 from touchline.sources.payloads import MATCHES, TEAMS
-from touchline.sources.scratch import materialize
 
 SOURCES = ("load", "responses", "feed")
 COMPARED_FIELDS = ("season_id", "match_date", "status", "home_team_score", "away_team_score")
@@ -38,7 +37,7 @@ def freshness(match_payloads: DataFrame, team_payloads: DataFrame, updates: Data
     feeds = MATCHES.narrowed("id", "status", "utcDate"), TEAMS.narrowed("id")
     for payloads, feed in zip((match_payloads, team_payloads), feeds, strict=True):
         payloads = _by(payloads, "fetched_at", run_time)
-        loaded[feed.name] = materialize(loads.loaded_elements(payloads, loads.latest_usable(payloads, feed), feed))
+        loaded[feed.name], _ = loads.latest_elements(payloads, feed)
         failed = loads.newer_than_loaded(payloads, loaded[feed.name]).selectExpr("competition_id", "true AS failed")
         fetches += [failed, loaded[feed.name].selectExpr("competition_id", f"fetched_at AS {feed.name}_at").distinct()]
 

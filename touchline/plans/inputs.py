@@ -16,6 +16,11 @@ def staged_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_teams(read_table(spark, data_dir, "raw_teams"))
 
 
+def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`staged_matches` and :func:`staged_teams`."""
+    return staged_matches(spark, data_dir), staged_teams(spark, data_dir)
+
+
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of every raw match."""
     return staging.team_match_rows(staged_matches(spark, data_dir))

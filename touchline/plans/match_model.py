@@ -6,8 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import predictions, scorelines
+from touchline.operators import comparison, feed, predictions, scorelines
 from touchline.plans import inputs, steps
+from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
 
@@ -62,3 +63,19 @@ def pair_goal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcomes_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the supplied goal rates into outcome probabilities, showing what the goal cap loses."""
     return predictions.score_supplied_rates(inputs.supplied_rates(spark, data_dir))
+
+
+def compare_forecast_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Judge the stored predictions against the supplied goal rates, by the results that the feed brought afterwards.
+
+    A warehouse without predictions first gets them from the raw matches, which the feed never touches.
+    Each fixture's errors are kept in ``forecast_errors``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has("predict_matches"):
+        predict_matches(spark, data_dir, warehouse.root.path, run_time)
+    states = feed.stage_updates(feed.latest_updates(read_table(spark, data_dir, "match_updates")))
+    errors = comparison.paired_errors(warehouse.read("predict_matches"), outcomes_from_rates(spark, data_dir), states)
+    return comparison.error_summary(warehouse.replace("forecast_errors", errors))

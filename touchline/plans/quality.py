@@ -47,8 +47,7 @@ def run_dimension_tests(
 
 
 def _run_fact_tests(warehouse: Warehouse, data_dir: str, fact: str, suite: Suite, run_time: datetime) -> DataFrame:
-    relations = build_marts(warehouse, data_dir, [fact], run_time)
-    relations["dim_season"] = marts.dim_season(warehouse.read("stage_matches"), clock.now(run_time).date())
+    relations = build_marts(warehouse, *inputs.staged(warehouse.spark, data_dir), [fact, "dim_season"], run_time)
     return steps.run_data_tests(warehouse, fact, suite, relations)
 
 

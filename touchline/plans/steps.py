@@ -11,45 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import clock
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
-from touchline.functions.expressions import literal_table
+from touchline.functions.keys import surrogate_key
 from touchline.operators import loads, marts, predictions, staging, standings
-from touchline.operators.skew import attach
 from touchline.quality.checks import Relations, Suite, find_violations, outcomes
+from touchline.sources.partitions import concurrently
 from touchline.sources.payloads import MATCHES, TEAMS, Feed, land_payloads, read_landed_payloads
-from touchline.sources.scratch import materialize
+from touchline.sources.ranges import KeyRanges
+from touchline.sources.raw_table import RawTable
 from touchline.sources.warehouse import Warehouse, clustered
 
 log = logging.getLogger(__name__)
 
-# Raw tables are partitioned by a hash of the competition, so that a load rewrites only some of them.
-RAW_BUCKETS = 16
-_BUCKET = f"int(pmod(xxhash64(competition_id), {RAW_BUCKETS})) AS bucket"
-
 
 def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The stored nested objects of a feed; none before its first load."""
-    schema = feed.loaded_schema().add("bucket", "integer")
-    if (warehouse.root / feed.raw_table).exists():
-        return warehouse.read(feed.raw_table, schema)
-    return literal_table(warehouse.spark, [], schema)
+    return RawTable(warehouse, feed).read()
 
 
 def load_raw(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
     """Land the responses that are news as JSON files, and load each competition's last usable one."""
-    stored, landing = read_raw(warehouse, feed), warehouse.path(f"landing/{feed.name}")
-    is_first = not stored.inputFiles()
-    land_payloads(payloads if is_first else loads.newer_than_loaded(payloads, stored), landing)
-    landed = read_landed_payloads(warehouse.spark, landing)
-    chosen = loads.latest_usable(landed, feed)
-    buckets = chosen.selectExpr(_BUCKET).selectExpr("collect_set(bucket)").first()[0]
-    if buckets:
-        rows = loads.loaded_elements(landed, chosen, feed).selectExpr("*", _BUCKET)
-        if not is_first:
-            neighbours = stored.where(stored["bucket"].isin(buckets))
-            rows = rows.unionByName(attach(neighbours, chosen, ["competition_id"], "anti"))
-        warehouse.replace_partitions(feed.raw_table, rows.hint("rebalance", "bucket"), "bucket")
-    log.info("%d buckets of %s replaced", len(buckets), feed.raw_table)
-    return read_raw(warehouse, feed)
+    table, landing = RawTable(warehouse, feed), warehouse.path(f"landing/{feed.name}")
+    land_payloads(loads.newer_than_loaded(payloads, table.read()) if warehouse.has(feed.raw_table) else payloads, landing)
+    rows, count = loads.latest_elements(read_landed_payloads(warehouse.spark, landing), feed)
+    if count:
+        table.replace_competitions(rows, count)
+    log.info("%d rows loaded into %s", count, feed.raw_table)
+    return table.read()
 
 
 def store_goal_averages(warehouse: Warehouse, raw_matches: DataFrame) -> DataFrame:
@@ -58,7 +45,8 @@ def store_goal_averages(warehouse: Warehouse, raw_matches: DataFrame) -> DataFra
     return warehouse.replace("team_goal_averages", clustered(averages, standings.SEASON_TEAM))
 
 
-def _publish_views(warehouse: Warehouse, matches: DataFrame, totals: DataFrame, goal_averages: DataFrame) -> None:
+def publish_views(warehouse: Warehouse, matches: DataFrame, totals: DataFrame, goal_averages: DataFrame) -> None:
+    """Make the four views on staged matches queryable by name."""
     team_matches = staging.team_match_rows(matches)
     warehouse.publish_view("stage_matches", matches)
     warehouse.publish_view("team_match_rows", team_matches)
@@ -67,8 +55,8 @@ def _publish_views(warehouse: Warehouse, matches: DataFrame, totals: DataFrame,
 
 
 def publish_match_views(warehouse: Warehouse, matches: DataFrame) -> None:
-    """Make the four views on staged matches queryable by name. The finished matches are summed up once, now."""
-    _publish_views(warehouse, matches, *standings.totals_and_averages(staging.match_sides(matches)))
+    """:func:`publish_views`, for which the finished matches are summed up once, now."""
+    publish_views(warehouse, matches, *standings.totals_and_averages(staging.match_sides(matches)))
 
 
 def publish_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams: DataFrame) -> None:
@@ -76,7 +64,7 @@ def publish_base_models(warehouse: Warehouse, raw_matches: DataFrame, raw_teams:
     matches = staging.stage_matches(raw_matches)
     totals = standings.season_totals(staging.match_sides(matches))
     warehouse.publish_view("stage_teams", staging.stage_teams(raw_teams))
-    _publish_views(warehouse, matches, totals, warehouse.publish_table("team_goal_averages"))
+    publish_views(warehouse, matches, totals, warehouse.publish_table("team_goal_averages"))
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -107,14 +95,22 @@ def store_predictions(warehouse: Warehouse, run_time: datetime | None) -> DataFr
 def store_forecast(warehouse: Warehouse, forecast: SeasonForecast, run_time: datetime | None) -> DataFrame:
     """Replace ``forecast_titles``, unless some season's probabilities fail to sum to 1.
 
-    ``rejected_seasons`` tells which seasons have no forecast, and why.
+    ``title_counts`` keeps each season's counts beside the fingerprint of its inputs, so the next forecast samples
+    only the seasons that have changed. ``rejected_seasons`` tells which seasons have no forecast, and why.
     """
-    _, rejected = warehouse.replace_measured(
-        "rejected_seasons", forecast.checks.where("NOT accepted"), "count_if(fixtures > 0) AS with_fixtures"
-    )
-    if rejected["with_fixtures"]:
-        log.warning("%(with_fixtures)d seasons with fixtures cannot be forecast, see rejected_seasons", rejected)
-    titles = materialize(forecast.title_probabilities())
+
+    def report_rejected() -> None:
+        _, rejected = warehouse.replace_measured(
+            "rejected_seasons", forecast.checks.where("NOT accepted"), "count_if(fixtures > 0) AS with_fixtures"
+        )
+        if rejected["with_fixtures"]:
+            log.warning("%(with_fixtures)d seasons with fixtures cannot be forecast, see rejected_seasons", rejected)
+
+    def count_titles() -> DataFrame:
+        earlier = warehouse.read("title_counts") if warehouse.has("title_counts") else None
+        return warehouse.replace("title_counts", forecast.title_counts(earlier)).drop("fingerprint", "reused")
+
+    _, titles = concurrently(warehouse.spark, report_rejected, count_titles)
     for season in check_probability_mass(titles).take(1):
         raise RuntimeError(f"Title probabilities of season {season.season_id} sum to {season.total_probability}")
     stamped = predictions.stamp_prediction(titles, "prediction_timestamp", clock.now(run_time))
@@ -144,11 +140,16 @@ def store_dimensions(warehouse: Warehouse, run_date: date) -> None:
     store_dim_season(warehouse, warehouse.read("stage_matches"), run_date)
 
 
-def store_match_fact(warehouse: Warehouse) -> DataFrame:
+def match_fact_ranges(matches: DataFrame) -> KeyRanges:
+    """Even ranges of season and team key for the match fact, from three columns of the staged matches."""
+    return KeyRanges(staging.match_sides(matches).select("season_id", surrogate_key("team_id").alias("team_key")))
+
+
+def store_match_fact(warehouse: Warehouse, ranges: KeyRanges | None = None) -> DataFrame:
     """Replace ``fct_matches``, clustered by season and team."""
-    tables = map(warehouse.read, ("stage_matches", "dim_team", "predict_matches"))
-    fact = marts.fct_matches(*tables, arrange=partial(clustered, columns=["season_id", "team_key"]))
-    return warehouse.replace("fct_matches", fact)
+    matches, *lookups = map(warehouse.read, ("stage_matches", "dim_team", "predict_matches"))
+    arrange = partial((ranges or match_fact_ranges(matches)).cluster, spread_by="fixture_id")
+    return warehouse.replace("fct_matches", marts.fct_matches(matches, *lookups, arrange=arrange))
 
 
 def store_season_summary(warehouse: Warehouse, run_date: date) -> DataFrame:

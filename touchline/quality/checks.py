@@ -21,7 +21,7 @@ class RowCheck:
     name: str
     broken: str
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
+    def violations(self, rows: DataFrame, relations: Relations | None = None, *within: str) -> DataFrame:
         """The rows that break the rule."""
         return rows.where(self.broken)
 
@@ -37,9 +37,9 @@ class GroupCheck:
     among: str
     broken: str
 
-    def violations(self, rows: DataFrame, relations: Relations | None = None) -> DataFrame:
-        """The values that break the rule, with their ``row_count``. Each fails once."""
-        return _row_counts(rows.where(self.among), *self.columns).where(self.broken)
+    def violations(self, rows: DataFrame, relations: Relations | None = None, *within: str) -> DataFrame:
+        """The values that break the rule, with their ``row_count``. Each fails once ``within`` any columns."""
+        return _row_counts(rows.where(self.among), *self.columns, *within).where(self.broken)
 
 
 @dataclass(frozen=True)
@@ -53,14 +53,14 @@ class ParentCheck:
     parent: str
     key: str
 
-    def violations(self, rows: DataFrame, relations: Relations) -> DataFrame:
+    def violations(self, rows: DataFrame, relations: Relations, *within: str) -> DataFrame:
         """The values without a parent, with their ``row_count``. Each of their rows fails."""
         keys = relations[self.parent].selectExpr(f"{self.key} AS {self.column}")
-        return _row_counts(rows.dropna(subset=self.column), self.column).join(keys, self.column, "anti")
+        return _row_counts(rows.dropna(subset=self.column), self.column, *within).join(keys, self.column, "anti")
 
 
 def _row_counts(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(*exprs("count(*) AS row_count"))
+    return rows.groupBy(*dict.fromkeys(columns)).agg(*exprs("count(*) AS row_count"))
 
 
 Check = RowCheck | GroupCheck | ParentCheck
@@ -123,6 +123,19 @@ def find_violations(suite: Suite, relations: Relations) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def failing_tests(suite: Suite, relations: Relations, key: str) -> DataFrame:
+    """The values of ``key`` whose rows, taken alone, fail a ``test``, which is named with its relation. May repeat."""
+    found = []
+    for relation, checks in suite.items():
+        rows = relations[relation]
+        broken = (f"IF({own.broken}, '{relation}.{own.name}', NULL)" for own in checks if isinstance(own, RowCheck))
+        found.append(rows.selectExpr(key, f"explode(array({listed(broken)})) AS test").dropna(subset="test"))
+        for check in checks:
+            if not isinstance(check, RowCheck):
+                found.append(check.violations(rows, relations, key).selectExpr(key, f"'{relation}.{check.name}'"))
+    return reduce(DataFrame.union, found)
+
+
 def _describe(violations: DataFrame, relation: str, test_name: str, failures: str) -> DataFrame:
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false', 'timeZone', 'UTC'))"
     return violations.selectExpr(

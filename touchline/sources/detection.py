@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -25,10 +27,20 @@ class _Leaf(NamedTuple):
 
 
 def write_json_lines(rows: DataFrame, texts: Column, folder: str) -> None:
-    """Write the JSON texts in an array column one to a line. What is not an object has no fields."""
+    """Write the JSON texts in an array column one to a line. What is not an object has no fields.
+
+    Of the values that one object gives the same key, the last is kept, as when loading with a declared schema.
+    """
+
+    @F.arrow_udf("string")
+    def with_last_values(objects: pa.Array) -> pa.Array:
+        return pa.array([text and json.dumps(json.loads(text)) for text in objects.to_pylist()], pa.string())
+
     elements = rows.select(F.explode(texts).alias("element"))
-    lines = elements.selectExpr(r"IF(startswith(element, '{'), replace(replace(element, '\n'), '\r'), '{}')")
-    lines.write.mode("overwrite").text(folder)
+    lines = elements.selectExpr(r"IF(startswith(element, '{'), replace(replace(element, '\n'), '\r'), '{}') AS line")
+    # Spark's strict parser refuses just the lines that repeat a key at some depth, so only those are rewritten.
+    repeating = F.when(F.try_parse_json("line").isNull(), F.col("line"))
+    lines.select(F.coalesce(with_last_values(repeating), "line")).write.mode("overwrite").text(folder)
 
 
 def read_json_detected(spark: SparkSession, folder: str) -> DataFrame:

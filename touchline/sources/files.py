@@ -5,12 +5,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property, lru_cache
 
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_complete"
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm):
+    # Every step of a dotted name is a call to the JVM.
+    return jvm.org.apache.hadoop.fs.Path
+
+
 class Folder:
     """A folder, which need not exist yet, on a Hadoop-compatible file system."""
 
@@ -21,18 +28,19 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @cached_property
     def _handle(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = _path_class(self.spark._jvm)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
         """The path with its scheme, made absolute."""
-        system, path = self._handle()
+        system, path = self._handle
         return system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         """Whether there is anything at this path."""
-        system, path = self._handle()
+        system, path = self._handle
         return system.exists(path)
 
     def mark_complete(self) -> None:
@@ -45,7 +53,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        system, path = self._handle()
+        system, path = self._handle
         if not system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
@@ -56,14 +64,14 @@ class Folder:
 
     def create(self) -> Folder:
         """Make sure that the folder and its parents exist."""
-        system, path = self._handle()
+        system, path = self._handle
         if not system.mkdirs(path):
             raise OSError(f"Cannot create {self.path}")
         return self
 
     def create_temporary(self) -> Folder:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        system, path = self._handle()
+        system, path = self._handle
         if system.exists(path):
             raise FileExistsError(self.path)
         self.create()
@@ -77,12 +85,12 @@ class Folder:
         try:
             yield child
         finally:
-            system, path = child._handle()
+            system, path = child._handle
             system.delete(path, True)
 
     def move_to(self, target: Folder) -> None:
         """Give the folder a new path, which must be free."""
-        system, path = self._handle()
-        _, destination = target._handle()
+        system, path = self._handle
+        _, destination = target._handle
         if not (system.mkdirs(destination.getParent()) and system.rename(path, destination)):
             raise OSError(f"Cannot move {self.path} to {target.path}")

@@ -19,6 +19,10 @@ from touchline.sources.partitions import widen
 from touchline.sources.tables import MATCH_SCHEMA, PAYLOAD_SCHEMA, TEAM_SCHEMA, read_table
 
 SUCCEEDED = "http_status < 400"
+
+# What every usable body shows without being parsed: it ends like an object, and some array in it has an element.
+MAY_BE_USABLE = rf"{SUCCEEDED} AND endswith(btrim(body, ' \t\r\n'), '}}') AND body RLIKE r'\[\s*[^\s\]]'"
+
 PAYLOAD_COLUMNS = ("competition_id", "payload_id", "fetched_at")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
@@ -83,14 +87,14 @@ def read_landed_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_SCHEMA).options(mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
 
 
-def _from_body(fields: str, pick: Callable[[Column], Column]) -> Column:
-    """A value from the given fields of ``body``; null unless that is one JSON value that reads without a fault.
+def _from_body(body: Column | str, fields: str, pick: Callable[[Column], Column]) -> Column:
+    """A value from the given fields of a body; null unless that is one JSON value that reads without a fault.
 
     Spark's parser stops after the first JSON value and forgives some damage inside it. Putting the body in an
     array, where a marker must come second and last, exposes any further text; the damage column exposes the rest.
     """
     parsed = F.from_json(
-        F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"{_MARK}":true}}]}}')),
+        F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":true}}]}}')),
         f"{_MARK} ARRAY<STRUCT<{fields}{_MARK}: BOOLEAN>>, damage STRING",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "damage"},
     )
@@ -103,8 +107,8 @@ def _from_body(fields: str, pick: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(parsed), if_intact), 0)
 
 
-def _body_array(feed: Feed, element_type: str) -> Column:
-    return _from_body(f"{feed.name}: ARRAY<{element_type}>, ", lambda response: response[feed.name])
+def _body_array(body: Column | str, feed: Feed, element_type: str) -> Column:
+    return _from_body(body, f"{feed.name}: ARRAY<{element_type}>, ", lambda response: response[feed.name])
 
 
 def _iso_time(text: str) -> Column:
@@ -115,25 +119,25 @@ def _iso_time(text: str) -> Column:
     return F.expr(f"try_cast({zoned} AS TIMESTAMP)")
 
 
-def body_texts(feed: Feed) -> Column:
+def body_texts(feed: Feed, body: Column | str = "body") -> Column:
     """The JSON text of each element in ``body``; null if it has no array or is malformed."""
-    return _body_array(feed, "STRING")
+    return _body_array(body, feed, "STRING")
 
 
-def body_elements(feed: Feed) -> Column:
+def body_elements(feed: Feed, body: Column | str = "body") -> Column:
     """The nested elements in ``body``; null if it has no array or is malformed.
 
     Missing and unreadable fields are null. Only a body that does not fit the declared schema as a
     whole is read a second time, element by element, so that one odd element harms no other.
     """
     schema = feed.element_schema.replace(" TIMESTAMP", " STRING")
-    one_by_one = F.transform(body_texts(feed), lambda text: F.from_json(text, schema, _STRICT_JSON))
-    return F.coalesce(_body_array(feed, f"STRUCT<{schema}>"), one_by_one)
+    one_by_one = F.transform(body_texts(feed, body), lambda text: F.from_json(text, schema, _STRICT_JSON))
+    return F.coalesce(_body_array(body, feed, f"STRUCT<{schema}>"), one_by_one)
 
 
 def body_is_json_object() -> Column:
     """Whether ``body`` is exactly one well-formed JSON object, whatever it holds."""
-    return F.coalesce(_from_body("", lambda response: response.isNotNull()), F.lit(False))
+    return F.coalesce(_from_body("body", "", lambda response: response.isNotNull()), F.lit(False))
 
 
 def with_elements(payloads: DataFrame, feed: Feed) -> DataFrame:

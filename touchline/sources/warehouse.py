@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*columns, F.spark_partition_id()).sortWithinPartitions(*columns)
 
 
+class _Places(NamedTuple):
+    """A table, what it last replaced, and where a whole old table or new partitions lie during a swap."""
+
+    table: Folder
+    spare: Folder
+    aside: Folder
+    incoming: Folder
+
+
 class Warehouse:
     """The tables under one folder. Without a folder they last as long as the application."""
 
@@ -35,6 +45,11 @@ class Warehouse:
         """Where a table is stored."""
         return (self.root / name).path
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been stored."""
+        self._finish_swap(name)
+        return (self.root / name).exists()
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A published view or a stored table. A partitioned table without rows needs its schema."""
         if name in self._views:
@@ -44,43 +59,58 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table and return the stored rows. If the write fails, the table stays as it was.
 
         The rows are written to the table's spare folder, and the two then change places.
         """
-        table, spare, aside = self._places(name)
-        self._finish_swap(name)
-        rows.write.mode("overwrite").parquet(spare.path)
+        table, spare, aside, _ = self._write_spare(name, rows, partition_by)
         if table.exists():
             table.move_to(aside)
-            self._finish_swap(name)
         else:
             spare.move_to(table)
         self._written[name] = rows.schema
         return self.read(name)
 
-    def _places(self, name: str) -> tuple[Folder, Folder, Folder]:
-        return self.root / name, self.root / f"_spare/{name}", self.root / f"_spare/{name}.aside"
-
-    def _finish_swap(self, name: str) -> None:
-        """Once the old table has been put aside, the new one is whole. So a swap can always be taken to its end."""
-        table, spare, aside = self._places(name)
-        if aside.exists():
-            if not table.exists():
-                spare.move_to(table)
-            aside.move_to(spare)
-
     def replace_measured(self, name: str, rows: DataFrame, *aggregates: str) -> Measured:
         """Like :meth:`replace`, also giving named aggregates of the rows from the same pass."""
         return measured(partial(self.replace, name), rows, *aggregates)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
-        """Replace only the partitions that ``rows`` has rows for, and return the whole table."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(name))
+        """Replace only the partitions that ``rows`` has rows for, and return the whole table.
+
+        They are written to the spare folder too, and one rename commits them all. They then change places with
+        the old ones one by one, which the next reader or writer completes after a stop.
+        """
+        _, spare, _, incoming = self._write_spare(name, rows, column)
+        spare.move_to(incoming)
         return self.read(name, rows.schema).select(*rows.columns)
 
+    def _places(self, name: str) -> _Places:
+        return _Places(self.root / name, *(self.root / f"_spare/{name}{end}" for end in ("", ".aside", ".incoming")))
+
+    def _write_spare(self, name: str, rows: DataFrame, partition_by: str | None) -> _Places:
+        self._finish_swap(name)
+        places = self._places(name)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(places.spare.path, partitionBy=partition_by)
+        return places
+
+    def _finish_swap(self, name: str) -> None:
+        """Nothing old is moved before all that replaces it is whole. So a swap can always be taken to its end."""
+        table, spare, aside, incoming = self._places(name)
+        if aside.exists():
+            if not table.exists():
+                spare.move_to(table)
+            aside.move_to(spare)
+        if incoming.exists():
+            stored = set(table.create().names())
+            for partition in incoming.data_names():
+                if partition in stored:
+                    (table / partition).move_to(spare / partition)
+                (incoming / partition).move_to(table / partition)
+            incoming.move_to(spare / "_markers")
+
     def publish_view(self, name: str, rows: DataFrame) -> None:
         """Make rows queryable by name in the session.
 
