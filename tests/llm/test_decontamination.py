@@ -2,17 +2,19 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_docs, prose, results, words
 from touchline.functions.expressions import literal_table
-from touchline.llm.decontamination import find_benchmark_leaks
+from touchline.llm.decontamination import _Matcher, find_benchmark_leaks
 
 ITEMS = [(number, " ".join(words(length, number, vocabulary=30))) for number, length in enumerate([8, 15, 40, 90])]
-ODD_ITEMS = [(10, None), (11, ""), (12, "too short to count"), (None, prose(12, seed=50)), ITEMS[1]]
+ODD_ITEMS = [(10, None), (11, ""), (12, "just four words long"), (None, prose(12, seed=50)), ITEMS[1]]
 
 
 def leaks_of(spark, docs, items, **options):
@@ -31,22 +33,35 @@ def edited(text, seed):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_leaks_equal_those_of_the_full_distance_table(spark, block_bytes):
     docs = [(seed, edited(ITEMS[seed % 4][1], seed)) for seed in range(80)]
-    docs += [*odd_docs(ITEMS[0][1] + " " + ITEMS[2][1], prose(12, seed=50)), (99, "too short to count")]
-    items = [(item_id, text.split()) for item_id, text in [*ITEMS, ODD_ITEMS[3]]]
+    docs += [*odd_docs(ITEMS[0][1] + " " + ITEMS[2][1], prose(12, seed=50)), (99, "just four words long")]
+    items = [(item_id, text.split()) for item_id, text in [*ITEMS, *ODD_ITEMS[2:4]]]
     found = leaks_of(spark, docs, ITEMS + ODD_ITEMS, block_bytes=block_bytes)
     assert len(found) == len(docs) and 0 < sum(not row["leaks"] for row in found if (row["doc_id"] or 0) < 80) < 40
     for row in found:
         own = re.findall(r"\w+", row["text"] or "")
         closest = [(item_id, len(item), *brute_force.closest_match(item, own)) for item_id, item in items]
         expected = [(edits, item_id, stop) for item_id, length, edits, stop in closest if 5 * edits <= length]
-        expected += [(0, 12, 4)] * (row["doc_id"] == 99)
         assert [tuple(leak.values()) for leak in row["leaks"]] == sorted(expected)
 
 
-def test_a_short_item_leaks_only_as_whole_lines(spark):
-    texts = ["x\nWho won it?\r\ny", "who won\nit", "so who won it", "who won it then\n", "who won", "it", "who did it"]
-    found = {row["doc_id"]: row["leaks"] for row in leaks_of(spark, enumerate(texts), [(1, "Who won it?")])}
-    assert {doc_id: leaks[0]["stop"] for doc_id, leaks in found.items() if leaks} == {0: 4, 1: 3}
+def test_short_and_unspaced_items_are_found_inside_a_line(spark):
+    # Made-up questions.
+    seven, chinese = "Which club won the cup in 1923?", "下列哪一支球队在一九二三年赢得了杯赛冠军并且整个赛季保持不败？"
+    texts = [f"Quiz: {seven} Answer below", f"请回答{chinese}谢谢", f"请回答{chinese.replace('杯赛', '联赛')}", "so who won it"]
+    texts += ["which club won a cup in 1923", "which club won it", chinese[:15]]
+    found = leaks_of(spark, enumerate(texts), [(1, seven), (2, chinese), (3, "Who won it?")])
+    leaks = {row["doc_id"]: (leak["item_id"], leak["edits"]) for row in found for leak in row["leaks"]}
+    assert leaks == {0: (1, 0), 1: (2, 0), 2: (2, 1), 3: (3, 0), 4: (1, 1)}
+
+
+def test_repetitive_text_takes_little_memory():
+    items = ["0 " * 1000, *(f"0 0 0 0 {prose(16, seed)}" for seed in range(200))]
+    matcher = _Matcher(pa.table({"item_id": range(len(items)), "text": items}), error_rate=0.2)
+    tracemalloc.start()
+    found = matcher.leaks(pa.array(["0 " * 80_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[(0, 0, 1000)]] and peak < 50 << 20
 
 
 def test_a_phrase_that_all_items_and_texts_share_is_no_leak(spark):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import lasting_scratch, working_scratch
 from touchline.llm.spans import merge_ranges
-from touchline.llm.text import Ragged, Words, expand_ranges, gram_hashes, plain_words, scramble, text_slices
+from touchline.llm.text import Ragged, bounded_slices, expand_ranges, gram_hashes, plain_words, scramble, text_slices
 
 _LEAKS = "ARRAY<STRUCT<edits: INT, item_id: BIGINT, stop: INT>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "stop": pa.int32()}))
@@ -27,36 +27,37 @@ _ARROW_LEAKS = pa.list_(pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "
 # Hashes are first looked up by this many of their leading bits, which rules out nearly all of them.
 _SIEVE_BITS = 22
 
-# This many stretches of text are screened at once, which bounds the memory that it takes.
-_SCREENED_TOGETHER = 2048
+# About this many hits, or words around them, are worked on at once, however repetitive a text is.
+_HELD_TOGETHER = 1 << 17
 
 
 def find_benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8, block_bytes: int = 32 << 20
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, block_bytes: int = 32 << 20
 ) -> DataFrame:
     """Add ``leaks``: the benchmark items that occur in ``text`` with at most ``error_rate`` edits per word.
 
-    An edit inserts, deletes or replaces a word. Words are runs of letters and digits, so case, punctuation
-    and spacing play no part. Each leak has its fewest ``edits``, the ``item_id`` and the number of the word at
-    which that match ``stop``s; the closest comes first.
+    An edit inserts, deletes or replaces a word. Words are runs of letters and digits, or single characters of scripts
+    that use no spaces, so case, punctuation and spacing play no part. Each leak has its fewest ``edits``, the
+    ``item_id`` and the number of the word at which the first such match ``stop``s. The closest leak comes first,
+    and of equally close ones that with the least id.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the documents for each.
 
-    An item of fewer than ``min_words`` words would turn up in running text by chance, so it leaks only where it
-    fills whole lines, without any edit. Null and empty items leak nowhere.
+    The rule is the same for items of any length, so leave out any that are too short to be telling.
+    Null and empty items leak nowhere.
     Repeated items count once, and an item's id may be null. A null or empty text has no leaks.
     Texts of any length are searched whole, and each row by itself, whatever its id. An empty benchmark leaks
     nowhere, and an empty table gives an empty result.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("error_rate must lie in [0, 1), and min_words be positive")
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must lie in [0, 1)")
     spark = docs.sparkSession
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
 
     def leaks_from(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        return _leaks(spark, chosen, error_rate, min_words)
+        return _leaks(spark, chosen, error_rate)
 
     rows = packed(docs)
     if blocks == 1:
@@ -71,12 +72,12 @@ def find_benchmark_leaks(
     return unpacked(rows.join(found, "identity", "left"), leaks="sort_array(coalesce(leaks, array()))")
 
 
-def _leaks(spark: SparkSession, items: pa.Table, error_rate: float, min_words: int) -> Column:
+def _leaks(spark: SparkSession, items: pa.Table, error_rate: float) -> Column:
     shared = spark.sparkContext.broadcast(items)
 
     @F.arrow_udf(_LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _Matcher(shared.value, error_rate, min_words)
+        matcher = _Matcher(shared.value, error_rate)
         for texts in batches:
             yield pa.array([leaks for part in text_slices(texts) for leaks in matcher.leaks(texts[part])], _ARROW_LEAKS)
 
@@ -84,71 +85,76 @@ def _leaks(spark: SparkSession, items: pa.Table, error_rate: float, min_words: i
 
 
 class _Pieces(NamedTuple):
-    """The pieces of one length in order of their hashes, each with its item and its place there."""
+    """The different pieces of each item in order of their hashes, with the first and last place that each has there."""
 
     hashes: np.ndarray
     items: np.ndarray
-    starts: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
 
 
 class _Matcher:
     """The pieces of a block of items."""
 
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        texts = items["text"].combine_chunks()
+    def __init__(self, items: pa.Table, error_rate: float):
         self._ids = items["item_id"].to_pylist()
-        self._words = plain_words(texts).hashes()
+        self._words = plain_words(items["text"].combine_chunks()).hashes()
         self._lengths = self._words.lengths()
-        self._is_long = self._lengths >= min_words
-        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64) * self._is_long
+        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
 
         counts = np.where(self._lengths > 0, self._budgets + 1, 0)
         numbers = expand_ranges(np.zeros_like(counts), counts)
         item = numbers.owners()
         starts, stops = ((numbers.values + end) * self._lengths[item] // counts[item] for end in (0, 1))
+        self._piece_lengths = np.unique(stops - starts).tolist()
+        hashes = np.zeros(len(item), np.uint64)
+        for length in self._piece_lengths:
+            chosen = stops - starts == length
+            hashes[chosen] = gram_hashes(self._words.values, length)[self._words.offsets[item[chosen]] + starts[chosen]]
+        equal = pa.table({"hash": hashes, "item": item, "start": starts}).group_by(["hash", "item"], use_threads=False)
+        folded = equal.aggregate([("start", "min"), ("start", "max")]).sort_by("hash")
+        self._pieces = _Pieces(*(folded[name].to_numpy() for name in ("hash", "item", "start_min", "start_max")))
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._pieces = {}
-        for length in np.unique(stops - starts).tolist():
-            chosen = np.flatnonzero(stops - starts == length)
-            hashes = gram_hashes(self._words.values, length)[self._words.offsets[item[chosen]] + starts[chosen]]
-            self._sieve[hashes >> (64 - _SIEVE_BITS)] = True
-            order = np.argsort(hashes)
-            self._pieces[length] = _Pieces(hashes[order], item[chosen[order]], starts[chosen[order]])
+        self._sieve[hashes >> (64 - _SIEVE_BITS)] = True
 
     def leaks(self, texts: pa.Array) -> list[list[tuple[int, int | None, int]]]:
         """For each text, the edits, id and end of every item that it holds."""
-        spelt = plain_words(texts)
-        words = spelt.hashes()
-        stretches = self._stretches(words, *self._hits(words, _opens_line(spelt)))
+        words = plain_words(texts).hashes()
         found = [{} for _ in range(len(texts))]
-        for first in range(0, len(stretches), _SCREENED_TOGETHER):
-            for text, item, start, stop in self._screened(words, stretches[first:][:_SCREENED_TOGETHER]).tolist():
+        for stretches in self._stretches(words):
+            for text, item, start, stop in self._screened(words, stretches).tolist():
                 pattern = self._words.values[self._words.offsets[item] : self._words.offsets[item + 1]]
                 edits, end = closest_match(pattern.tolist(), words.values[start:stop].tolist())
-                if edits <= self._budgets[item] and (item not in found[text] or edits < found[text][item][0]):
-                    found[text][item] = (edits, self._ids[item], start + end - int(words.offsets[text]))
+                if edits <= self._budgets[item]:
+                    leak = (edits, self._ids[item], start + end - int(words.offsets[text]))
+                    found[text][item] = min(found[text].get(item, leak), leak)
         return [list(leaks.values()) for leaks in found]
 
-    def _hits(self, words: Ragged, opens_line: np.ndarray) -> np.ndarray:
-        """The text and the item of every piece that is hit, and the place where that item would start."""
+    def _hits(self, words: Ragged) -> np.ndarray:
+        """The places where some piece occurs, above the start and the stop of the run of pieces that equal it."""
         hits = [np.empty((3, 0), np.int64)]
-        for length, pieces in self._pieces.items():
+        for length in self._piece_lengths:
             hashes = gram_hashes(words.values, length)
             places = np.flatnonzero(self._sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
-            equal = expand_ranges(*(np.searchsorted(pieces.hashes, hashes[places], side) for side in ("left", "right")))
-            places, items = places[equal.owners()], pieces.items[equal.values]
-            texts = np.searchsorted(words.offsets, places, "right") - 1
-            counts = self._is_long[items] | (opens_line[places] & opens_line[places + length])
-            hits.append(np.stack([texts, items, places - pieces.starts[equal.values]])[:, counts])
+            runs = (np.searchsorted(self._pieces.hashes, hashes[places], side) for side in ("left", "right"))
+            hits.append(np.stack([places, *runs]))
         return np.hstack(hits)
 
-    def _stretches(self, words: Ragged, texts: np.ndarray, items: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Rows of text, item, start and stop, in order: where the item can lie, with overlapping hits joined."""
-        pairs, pair = np.unique(texts << 32 | items, return_inverse=True)
-        starts = np.maximum(places - self._budgets[items], words.offsets[texts])
-        stops = np.minimum(places + self._lengths[items] + self._budgets[items], words.offsets[texts + 1])
-        starts, stops = merge_ranges(pair << 32 | starts, pair << 32 | stops)
-        return np.column_stack([*np.divmod(pairs[starts >> 32], 1 << 32), starts % (1 << 32), stops % (1 << 32)])
+    def _stretches(self, words: Ragged) -> Iterator[np.ndarray]:
+        """Rows of text, item, start and stop, some at a time: where the item can lie, with overlapping hits joined."""
+        hit_places, firsts, ends = self._hits(words)
+        for some in bounded_slices(ends - firsts, _HELD_TOGETHER):
+            equal = expand_ranges(firsts[some], ends[some])
+            places, pieces = hit_places[some][equal.owners()], equal.values
+            texts, items = np.searchsorted(words.offsets, places, "right") - 1, self._pieces.items[pieces]
+            starts = np.maximum(places - self._pieces.lasts[pieces] - self._budgets[items], words.offsets[texts])
+            stops = places - self._pieces.firsts[pieces] + self._lengths[items] + self._budgets[items]
+            pairs, pair = np.unique(texts << 32 | items, return_inverse=True)
+            starts, stops = merge_ranges(pair << 32 | starts, pair << 32 | np.minimum(stops, words.offsets[texts + 1]))
+            texts, items = np.divmod(pairs[starts >> 32], 1 << 32)
+            stretches = np.column_stack([texts, items, starts % (1 << 32), stops % (1 << 32)])
+            for few in bounded_slices(stops - starts + self._lengths[items], _HELD_TOGETHER):
+                yield stretches[few]
 
     def _screened(self, words: Ragged, stretches: np.ndarray) -> np.ndarray:
         """The stretches that may hold their item, given that each of its words that they lack takes an edit.
@@ -166,13 +172,6 @@ class _Matcher:
         return stretches[Ragged(~np.asarray(is_present), wanted.offsets).sums() <= self._budgets[items]]
 
 
-def _opens_line(words: Words) -> np.ndarray:
-    """Whether each word, and the place after the last one, begins a line."""
-    opens = np.zeros(len(words.starts) + 1, bool)
-    opens[words.offsets] = opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
-    return opens
-
-
 def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The fewest edits that turn some stretch of the text into the pattern, and where the first such stretch ends.
 
@@ -192,4 +191,6 @@ def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int
         edits += bool(grows & last) - bool(shrinks & last)
         rises, falls = (shrinks << 1 | ~(level | grows << 1)) & every, grows << 1 & level & every
         best = min(best, (edits, stop))
+        if not edits:
+            break
     return best

@@ -16,6 +16,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # How much text is worked on at once. Arrays over it take up to a hundred times as much memory.
 SLICE_BYTES = 256 << 10
 
+# The scripts that put no spaces between their words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -88,8 +91,12 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> Ragged:
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive stretches of whole texts, of about ``size`` bytes each."""
-    stretch = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // size
-    cuts = [*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(texts)]
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive stretches of entries whose sizes, without that of the last, add up to less than the limit."""
+    cuts = [*np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1)).tolist(), len(sizes)]
     return [slice(start, stop) for start, stop in pairwise(cuts)]
 
 
@@ -125,9 +132,9 @@ def split_words(texts: pa.Array, word_bytes: bytes = _NOT_BLANK) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in any script, in lower case."""
+    """The runs of letters and digits in lower case. In scripts that are written without spaces, each is a word."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}\x00-\x7F]", " ")
-    return split_words(spaced, _LETTER_OR_DIGIT)
+    return split_words(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "), _LETTER_OR_DIGIT)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
