@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_docs, prose, results, tally
@@ -34,6 +35,23 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert tally(again, "doc_id", "shard", "slot") == tally(found, "doc_id", "shard", "slot")
 
 
+def test_shards_and_slots_are_those_of_one_full_sort(spark):
+    docs = documents(spark, [(number, prose(3 + number % 23, number)) for number in range(900)])
+    order = (F.lpad(F.hex(F.xxhash64(F.lit(0).cast("long"), name)), 16, "0") for name in ("text", "doc_id"))
+    found = results(assign_shards(docs, 6, tolerance=0).orderBy(*order))
+    below = np.cumsum([0, *(row["size"] for row in found)])
+    cuts = [abs(below - below[-1] * shard / 6).argmin() for shard in range(7)]
+    expected = [(shard, slot) for shard, count in enumerate(np.diff(cuts)) for slot in range(count)]
+    assert [(row["shard"], row["slot"]) for row in found] == expected
+
+
+def test_groups_that_fit_in_a_shard_stay_whole_whatever_a_task_may_hold(spark):
+    docs = documents(spark, [(number, f"{number % 8 if number < 480 else number:04}") for number in range(800)])
+    roomy, tight = (results(assign_shards(docs, 8, task_bytes=size)) for size in (1 << 20, 500))
+    assert len(tally(roomy, "text", "shard")) == len(tally(roomy, "text")) and unevenness(by_shard(roomy)) == 0
+    assert tally(tight, "doc_id", "shard", "slot") == tally(roomy, "doc_id", "shard", "slot")
+
+
 def test_a_mass_of_copies_is_split_and_large_shards_are_sorted_in_pieces(spark):
     docs = DOCS + [(10_000 + number, prose(12, seed=1)) for number in range(2000)]
     shards = by_shard(results(assign_shards(documents(spark, docs), 8, task_bytes=5000)))

@@ -3,12 +3,14 @@
 Documents are ordered by a hash of their text and then of their id, which shuffles them and puts equal
 texts side by side. Passes over the keys alone count the exact bytes below candidate boundaries, and
 further candidates are tried wherever none is close enough to its target. The rows then move once.
+Large groups of copies are dealt to the shards beforehand, so that no boundary has to go round one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,9 +40,13 @@ class _Bin(NamedTuple):
     size: int
     rows: int
 
+    @property
+    def first_text(self) -> int:
+        return self.low // _KEYS_PER_TEXT
+
     @property
     def is_one_text(self) -> bool:
-        return self.low // _KEYS_PER_TEXT == self.high // _KEYS_PER_TEXT
+        return self.first_text == self.high // _KEYS_PER_TEXT
 
     def probes(self, count: int) -> set[int]:
         """Evenly spaced keys that cut the bin. They part equal texts only if the bin holds nothing else."""
@@ -49,6 +55,41 @@ class _Bin(NamedTuple):
         return {(low + 1 + (high - low) * step // count) * unit for step in range(count)}
 
 
+class _Plan:
+    """The best shards that a histogram allows, and the bins that are too ``coarse`` for them to be good enough."""
+
+    def __init__(self, bins: Sequence[_Bin], shards: int, tolerance: float, group_tolerance: float):
+        shard_size = sum(part.size for part in bins) / shards
+        groups = Counter()
+        for part in bins:
+            groups[part.first_text] += part.size * part.is_one_text
+
+        def stays_whole(part: _Bin) -> bool:
+            return part.is_one_text and (groups[part.first_text] <= shard_size or part.low == part.high)
+
+        loads, self._dealt, self.coarse = np.zeros(shards), {}, []
+        for part in sorted(bins, key=lambda part: -part.size):
+            if part.size <= group_tolerance * shard_size:
+                break
+            if not part.is_one_text:
+                self.coarse.append(part)
+            elif stays_whole(part) and part.size == groups[part.first_text]:
+                self._dealt[part.first_text] = lightest = int(loads.argmin())
+                loads[lightest] += part.size
+
+        rest = [part for part in bins if part.first_text not in self._dealt]
+        level = ((np.cumsum(np.sort(loads)) + sum(part.size for part in rest)) / np.arange(1, shards + 1)).min()
+        self._splitters = []
+        for index, edge, miss in _nearest_edges(rest, np.cumsum(np.maximum(level - loads, 0))[:-1] if rest else []):
+            self._splitters.append(rest[edge].low if edge < len(rest) else _KEYS_PER_TEXT**2)
+            if miss > tolerance * shard_size and not stays_whole(rest[index]):
+                self.coarse.append(rest[index])
+
+    def shard(self, part: _Bin) -> int:
+        """The shard of a bin of this histogram, or of any finer one."""
+        return self._dealt.get(part.first_text, bisect_right(self._splitters, part.low))
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -59,10 +100,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``size`` in bytes, its ``shard`` and its ``slot`` there, both gapless from 0.
 
-    Every boundary lies within ``tolerance`` of a shard's size from its target, or as near as whole documents
-    allow. Equal texts stay in one shard, unless that would move a boundary by more than ``group_tolerance``
-    of a shard and more than the largest document, or they exceed ``task_bytes``. A task sorts about
-    ``task_bytes`` at most, however large the shards are.
+    Equal texts stay in one shard, unless together they are larger than a shard. Groups above ``group_tolerance``
+    of a shard's size are dealt out first. The rest fills the shards up, with every boundary within ``tolerance`` of
+    a shard's size from its target, or as near as whole groups allow. A task sorts about ``task_bytes`` at most,
+    however large shards and groups are, which changes no shard or slot.
 
     A null or empty text has only the overhead as its size, and a null id is an id like any other. Repeated rows
     get consecutive slots of one shard. Shards may be empty if documents are few, or longer than a shard.
@@ -76,23 +117,14 @@ def assign_shards(
         "row", f"{' || '.join(halves)} AS key", f"coalesce(octet_length(row.text), 0) + {RECORD_OVERHEAD}L AS size"
     )
     with working_scratch(spark) as scratch:
-        totals = "coalesce(sum(size), 0) AS size", "max(size) AS largest"
-        keys, corpus = scratch.store_measured(rows.drop("row"), *totals)
-        shard_size = corpus["size"] / shards
-        targets = [shard_size * shard for shard in range(1, shards)] if corpus["size"] else []
-        group_slack = max(group_tolerance * shard_size, corpus["largest"] or 0)
-        all_keys = _Bin(0, _KEYS_PER_TEXT**2 - 1, 0, 0)
-        probes = all_keys.probes(_PROBES_PER_BIN * shards + 2 * corpus["size"] // task_bytes)
-        bins: list[_Bin] = []
-        while probes:
-            bins = _histogram(keys, probes | {part.low for part in bins})
-            coarse = [part for part in bins if part.size > task_bytes]
-            for index, _, miss in _nearest_edges(bins, targets):
-                if miss > (group_slack if bins[index].is_one_text else tolerance * shard_size):
-                    coarse.append(bins[index])
-            probes = {probe for part in coarse if part.low < part.high for probe in part.probes(_PROBES_PER_BIN)}
-
-    pieces = _pieces(bins, [edge for _, edge, _ in _nearest_edges(bins, targets)], task_bytes)
+        keys = scratch.store(rows.drop("row"))
+        bins = _histogram(keys, _Bin(0, _KEYS_PER_TEXT**2 - 1, 0, 0).probes(_PROBES_PER_BIN * shards))
+        while (plan := _Plan(bins, shards, tolerance, group_tolerance)).coarse:
+            bins = _refined(keys, bins, plan.coarse, lambda part: _PROBES_PER_BIN)
+        while heavy := [part for part in bins if part.size > task_bytes and part.low < part.high]:
+            bins = _refined(keys, bins, heavy, lambda part: 4 * part.size // task_bytes)
+
+    pieces = _pieces(bins, plan, task_bytes)
     places = literal_table(
         spark, [(index, *place) for index, place in enumerate(pieces.values(), 1)], "piece INT, shard INT, first BIGINT"
     )
@@ -126,25 +158,28 @@ def _histogram(keys: DataFrame, probes: set[int]) -> list[_Bin]:
     return sorted(_Bin(int(low, 16), int(high, 16), size, rows) for _, low, high, size, rows in counted)
 
 
+def _refined(keys: DataFrame, bins: Sequence[_Bin], coarse: Sequence[_Bin], cuts: Callable[[_Bin], int]) -> list[_Bin]:
+    return _histogram(keys, {part.low for part in bins}.union(*(part.probes(cuts(part)) for part in coarse)))
+
+
 def _nearest_edges(bins: Sequence[_Bin], targets: Sequence[float]) -> list[tuple[int, int, float]]:
     """For each target number of bytes: the bin that it falls in, the bin that starts nearest to it, and how far off."""
     below = [0, *accumulate(part.size for part in bins)]
     found = []
     for target in targets:
-        index = bisect_right(below, target) - 1
+        index = min(bisect_right(below, target), len(bins)) - 1
         edge = index + (below[index + 1] - target < target - below[index])
         found.append((index, edge, abs(below[edge] - target)))
     return found
 
 
-def _pieces(bins: Sequence[_Bin], splitters: Sequence[int], task_bytes: int) -> dict[int, tuple[int, int]]:
+def _pieces(bins: Sequence[_Bin], plan: _Plan, task_bytes: int) -> dict[int, tuple[int, int]]:
     """Runs of bins that one task sorts, by their least key, each with its shard and first slot."""
-    pieces, slot, load = {}, 0, 0
-    for index, part in enumerate(bins):
-        shard = bisect_right(splitters, index)
-        if shard > bisect_left(splitters, index):
-            slot = 0
-        if slot == 0 or load + part.size > task_bytes:
-            pieces[part.low], load = (shard, slot), 0
-        slot, load = slot + part.rows, load + part.size
+    pieces, slots, last_shard, load = {}, Counter(), None, 0
+    for part in bins:
+        shard = plan.shard(part)
+        if shard != last_shard or load + part.size > task_bytes:
+            pieces[part.low], last_shard, load = (shard, slots[shard]), shard, 0
+        slots[shard] += part.rows
+        load += part.size
     return pieces
