@@ -88,10 +88,10 @@ def read_tokens(texts: pa.Array) -> Tokens:
     return Tokens(numbers, pc.binary_join_element_wise(vocabulary, space, nothing), *flags)
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     """From rows of ``text``, ``label`` and ``fold``: one lexicon without each fold, and last one from all rows.
 
-    Terms are counted across the cluster. Only the ``max_terms`` that weigh most are gathered.
+    Terms are counted across the cluster. All that mark toxic rows are gathered, which the sample bounds.
     """
     counted = examples.mapInArrow(_count_terms, "term STRING, label INT, fold INT, documents BIGINT, uses BIGINT")
     sizes = examples.groupBy("label", "fold").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))).collect()
@@ -106,8 +106,7 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
         return F.when((total(1, "documents") >= _LEAST_DOCUMENTS) & (lift >= LEAST_WEIGHT), lift)
 
     weighed = counted.groupBy("term").agg(F.array(*map(weight, range(folds + 1))).alias("weights"))
-    heaviest = F.array_max("weights")
-    terms = weighed.where(heaviest.isNotNull()).orderBy(heaviest.desc(), "term").take(max_terms)
+    terms = weighed.where("array_max(weights) IS NOT NULL").collect()
     return [Lexicon({term: weights[fold] for term, weights in terms if weights[fold]}) for fold in range(folds + 1)]
 
 

@@ -100,13 +100,11 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     return np.column_stack(features) * (counts > 0)[:, None]
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 5_000, seed: int = 0
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, seed: int = 0) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` documents, chosen by seeded hash, with ``label`` 1 (toxic) or 0.
 
-    The lexicon gains at most ``max_terms`` terms. Null, unknown and contradictory labels are left out, and equal
-    texts with equal labels count once. Without any labelled document, every text scores 0.
+    Null, unknown and contradictory labels are left out, and equal texts with equal labels count once.
+    Without any labelled document, every text scores 0.
     """
     known = docs.select("doc_id", "text").join(labelled_sample(labels, max_rows, seed), "doc_id")
     # One text per id keeps the sample within its bound even if ids repeat.
@@ -114,7 +112,7 @@ def fit_toxicity_model(
     examples = examples.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), _FOLDS).cast("int"))
     with working_scratch(docs.sparkSession) as scratch:
         examples = scratch.store(examples)
-        *partial_lexicons, lexicon = learn_lexicons(examples, _FOLDS, max_terms)
+        *partial_lexicons, lexicon = learn_lexicons(examples, _FOLDS)
         featured = examples.mapInArrow(
             partial(_features_by_fold, partial_lexicons), "fold INT, label INT, features ARRAY<DOUBLE>"
         ).toArrow()
