@@ -1,6 +1,7 @@
 """The classifiers on held-out documents and odd rows. All texts, the insults included, are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_docs, prose, results, tally, words
 from touchline.functions.expressions import literal_table
-from touchline.llm.lexicon import Lexicon, read_tokens
-from touchline.llm.quality import fit_quality_model, score_quality
+from touchline.llm import quality
+from touchline.llm.lexicon import Lexicon, learn_lexicons, read_tokens
+from touchline.llm.quality import fit_quality_model, score_quality, text_statistics
 from touchline.llm.toxicity import fit_toxicity_model, score_toxicity, toxicity_features
 from touchline.llm.training import least_draws
 
@@ -42,6 +44,42 @@ def test_quality_is_learnt_without_seeing_a_bad_label(spark):
     assert np.mean([(scores[number] >= 0.7) == (number % 5 > 0) for number in range(400, 900)]) > 0.99
 
 
+def test_the_weights_minimise_the_risk_over_every_document_however_few_are_trusted(spark):
+    texts = [prose(40 + number % 90, number) for number in range(400)]
+    texts = [text if number % 4 else spoiled(text, number % 3) for number, text in enumerate(texts)]
+    is_trusted = (np.arange(400) < 80) & (np.arange(400) % 4 > 0)
+    trusted = literal_table(spark, zip(np.flatnonzero(is_trusted).tolist()), "doc_id BIGINT")
+    model = fit_quality_model(documents(spark, enumerate(texts)), trusted, max_rows=60, prior=0.75)
+    statistics = text_statistics(pa.array(texts), model.familiarity, is_trusted)
+    everyone, good = model.departures(statistics), quality.trusted_departures(statistics[is_trusted])
+
+    def risk(weights):
+        all_as_bad, good_as_bad, good_as_good = (np.logaddexp(0, x @ weights).mean() for x in (everyone, good, -good))
+        decay = quality._DECAY / 2 * np.square(weights - quality._PRESUMED_WEIGHT).sum()
+        return 0.75 * good_as_good + max(all_as_bad - 0.75 * good_as_bad, 0) + decay
+
+    nudges = np.vstack([np.eye(len(model.weights)), np.random.default_rng(1).normal(size=(300, len(model.weights)))])
+    others = np.maximum(model.weights + np.vstack([nudges / 10, nudges / -10]), 0)
+    assert risk(model.weights) < min(map(risk, others)) + 1e-5
+
+
+def test_gibberish_with_the_shape_of_good_text_is_rejected(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model, dice = fit_quality_model(docs, labels.where("quality = 1")), random.Random(1)
+    accepted = score_quality(docs, model).where("score >= 0.7 AND length(text) > 200").toArrow()["text"].to_pylist()
+    gibberish = [re.sub("[a-z]", lambda _: dice.choice("bcdfghjklmnpqrstvwxz"), text) for text in accepted[:200]]
+    assert len(gibberish) == 200
+    assert model.probabilities(text_statistics(pa.array(gibberish), model.familiarity)).max() < 0.7
+
+
+def test_the_lexicon_holds_every_term_that_a_plain_count_finds(spark):
+    toxic = [f"q{number:05}" for number in range(0, 90_000, 30)]
+    rows = [(" ".join(toxic), 1, 0)] * 4 + [("fine " * 100_000 + toxic[0], 0, 0)] * 2 + [("fine " * 9, 1, 0)] * 2
+    *_, lexicon = learn_lexicons(literal_table(spark, rows, "text STRING, label INT, fold INT"), folds=1)
+    learnt = set(lexicon.terms.to_pylist()) - set(Lexicon({}).terms.to_pylist())
+    assert len(learnt) > 9000 and learnt == {f"{word} "[:length] for word in toxic for length in range(3, 8)}
+
+
 def test_toxic_terms_are_learnt_with_their_inflections(spark):
     def text(number):
         own, dice = words(60, number, vocabulary=300), random.Random(number)

@@ -1,26 +1,30 @@
 """Scoring quality with a classifier learnt from trusted documents and unlabelled text alone.
 
-1. A first model tells the trusted documents from the corpus. Where it is surest, nearly all of the corpus
-   is good, so comparing the shares of both that score there estimates the class prior (Garg and others, 2021).
-2. With that prior, the risk on bad documents can be estimated without seeing one. The final model minimises
-   this unbiased risk, keeping its estimated part from turning negative (Kiryo and others, 2017).
+1. A text is described by how far its statistics lie outside the ranges that trusted texts keep to. Among them is how
+   familiar its hashed words and character n-grams are.
+2. Where nothing is unusual, nearly all of the corpus is good, so comparing the shares of the corpus and of the trusted
+   documents that lie there estimates the class prior (Garg and others, 2021).
+3. With that prior, the risk on bad documents can be estimated without seeing one, and the model minimises it.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.familiarity import Familiarity, learn_familiarity
+from touchline.llm.risk import loss_if_bad, minimise_risk
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import working_scratch
-from touchline.llm.text import gram_hashes, split_words
-from touchline.llm.training import as_matrix, byte_shares, labelled_sample, least_draws, of_text, sigmoid
+from touchline.llm.text import gram_hashes, split_words, text_slices
+from touchline.llm.training import as_lists, as_matrix, byte_shares, labelled_sample, of_text, sigmoid
+from touchline.operators.groups import Batches
 
 _BYTE_CLASSES = (
     string.ascii_uppercase.encode(),
@@ -33,14 +37,19 @@ _BYTE_CLASSES = (
 
 # This share of the trusted documents lies beyond each end of a statistic's usual range.
 _UNUSUAL = 0.02
-_FEW_WORDS = 10
-_STEPS, _STEP_SIZE, _DECAY = 400, 0.05, 3e-4
+_LEAST_SCALE = 0.1
+_FEW_WORDS = 30
+_FOLDS = 10
+
+# Weights decay towards this value, so a kind of oddness that the corpus lacks still counts against a text.
+_PRESUMED_WEIGHT, _DECAY = 5.0, 5e-4
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A logistic model of how far each statistic of a text lies outside the range that trusted texts keep to."""
 
+    familiarity: Familiarity
     low: np.ndarray
     high: np.ndarray
     scale: np.ndarray
@@ -62,8 +71,8 @@ class QualityModel:
         return sigmoid(self.departures(statistics) @ self.weights) * statistics.any(axis=1)
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """Per text: the logarithm of its words, its classes of bytes, and how long and how repetitive its words are."""
+def text_statistics(texts: pa.Array, familiarity: Familiarity, was_counted: np.ndarray | None = None) -> np.ndarray:
+    """Per text: the logarithm of its words, its classes of bytes, and how long, repetitive and familiar they are."""
     words = split_words(texts)
     hashes, lengths = words.hashes(), words.stops - words.starts
     owners, counts = hashes.owners(), hashes.lengths()
@@ -87,6 +96,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         per_word(stutters, owners[1:]),
         repeated_share(1),
         repeated_share(4),
+        *familiarity.measure(texts, np.zeros(len(texts), bool) if was_counted is None else was_counted),
     ]
     return np.column_stack(statistics) * (counts > 0)[:, None]
 
@@ -96,31 +106,37 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what good text is like from the documents whose ``doc_id`` is in ``trusted``. No bad ones are named.
 
-    The weights are fitted on at most ``max_rows`` trusted and as many unlabelled documents, chosen by seeded
-    hash. The share of good documents is estimated over the whole corpus, unless ``prior`` gives it.
+    At most ``max_rows`` trusted documents are used, chosen by seeded hash. The unlabelled side of the risk is summed
+    over every document, and so is the estimated share of good ones, unless ``prior`` gives it.
 
     Repeated, null and unknown trusted ids are harmless, and texts without words teach nothing. Without any
     trusted text there is no ground for rejection, so the model accepts every text that has words.
     """
     known = labelled_sample(trusted.select("doc_id", F.lit(1).alias("label")), max_rows, seed)
-    measured = docs.select("doc_id", "text").join(known, "doc_id", "left").select(
-        "label",
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-        of_text(text_statistics, "text", "array<double>").alias("statistics"),
-    )
+    marked = docs.select("doc_id", "text").join(known, "doc_id", "left")
+    marked = marked.selectExpr("text", "IF(label = 1, doc_id, NULL) AS trusted_id")
+    familiarity = learn_familiarity(docs.join(known, "doc_id", "semi").select("text"))
+
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array, is_trusted: pa.Array) -> pa.Array:
+        counted = is_trusted.to_numpy(zero_copy_only=False)
+        parts = (text_statistics(texts[part], familiarity, counted[part]) for part in text_slices(texts))
+        return as_lists(np.vstack(list(parts)))
+
+    measured = marked.select("trusted_id", statistics("text", F.isnotnull("trusted_id")).alias("statistics"))
     with working_scratch(docs.sparkSession) as scratch:
         corpus = scratch.store(measured).where("array_max(statistics) > 0")
-        good, unlabelled = (
-            least_draws(rows, max_rows).toArrow()["statistics"] for rows in (corpus.where("label = 1"), corpus)
-        )
+        # One row per id keeps the sample within its bound even if ids repeat.
+        good = corpus.dropna(subset="trusted_id").groupBy("trusted_id").agg(F.max("statistics")).toArrow()
         if not len(good):
             return _accept_all()
-        good, unlabelled = as_matrix(good), as_matrix(unlabelled)
-        model = _usual_ranges(good, unlabelled)
-        positives, mixed = model.departures(good), model.departures(unlabelled)
-        if prior is None:
-            prior = _estimate_prior(replace(model, weights=_tell_apart(positives, mixed)), good, corpus)
-    return replace(model, weights=minimise_risk(positives, mixed, prior), prior=prior)
+        good = as_matrix(good.sort_by("trusted_id").column(1))
+        model, positives = _usual_ranges(familiarity, good), trusted_departures(good)
+        prior = _estimate_prior(model, positives, corpus) if prior is None else prior
+        unlabelled = partial(_mean_loss, corpus.select("statistics"), model)
+        weights = minimise_risk(positives, unlabelled, prior, model.weights, _DECAY)
+    # Sums over a cluster differ in their last bits from run to run. Rounding makes a refit repeatable.
+    return replace(model, weights=weights.round(4), prior=prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -129,37 +145,40 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null, empty and blank texts score 0. Equal texts score alike whatever their other columns, nulls included.
     An empty table gives an empty result.
     """
-    return unpacked(packed(docs), score=of_text(lambda texts: model.probabilities(text_statistics(texts)), "row.text"))
+    score = of_text(lambda texts: model.probabilities(text_statistics(texts, model.familiarity)), "row.text")
+    return unpacked(packed(docs), score=score)
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The weights with the least non-negative positive-unlabelled risk under the logistic loss.
-
-    The loss of calling the bad documents bad is that of calling all documents bad, less the good ones' part.
-    If this estimate falls below zero, the model is fitting noise, and the step goes to raising it again.
-    """
+def trusted_departures(good: np.ndarray) -> np.ndarray:
+    """The model's inputs for trusted rows, each by the ranges of the other folds, so that they look like new rows."""
+    folds = np.arange(len(good)) % _FOLDS
+    others = (good[(folds != fold) | (len(good) == 1)] for fold in range(_FOLDS))
+    models = (_usual_ranges(Familiarity(), rows) for rows in others)
+    return np.vstack([model.departures(good[folds == fold]) for fold, model in enumerate(models)])
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted, mixed = positives @ weights, unlabelled @ weights
-        bad_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, trusted).mean()
-        bad_slope = _mean_row(unlabelled, sigmoid(mixed)) - prior * _mean_row(positives, sigmoid(trusted))
-        return bad_slope - prior * _mean_row(positives, sigmoid(-trusted)) if bad_risk >= 0 else -bad_slope
 
-    return _descend(gradient, positives.shape[1])
+def _mean_loss(corpus: DataFrame, model: QualityModel, weights: np.ndarray) -> np.ndarray:
+    """One pass over the stored statistics. Each task sums its rows' losses, and Spark adds the tasks' sums."""
+    departures = replace(model, familiarity=None).departures
 
+    def summed(batches: Batches) -> Batches:
+        sums = np.zeros(2 + len(weights) + len(weights) ** 2)
+        for batch in filter(len, batches):
+            sums += np.append(loss_if_bad(departures(as_matrix(batch["statistics"])), weights), len(batch))
+        yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
 
-def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted, mixed = positives @ weights, unlabelled @ weights
-        return _mean_row(unlabelled, sigmoid(mixed)) - _mean_row(positives, sigmoid(-trusted))
+    added = corpus.mapInArrow(summed, "place BIGINT, amount DOUBLE").groupBy("place").sum("amount")
+    sums = added.toArrow().sort_by("place").column(1).to_numpy()
+    return sums[:-1] / sums[-1]
 
-    return _descend(gradient, positives.shape[1])
 
+def _estimate_prior(scorer: QualityModel, positives: np.ndarray, corpus: DataFrame) -> float:
+    """The corpus's share above a score, over the trusted share above it, where that ratio's upper bound is least.
 
-def _estimate_prior(scorer: QualityModel, good: np.ndarray, corpus: DataFrame) -> float:
-    """The corpus's share above a score, over the trusted share above it, where that ratio's upper bound is least."""
-    scores = np.sort(scorer.probabilities(good))
-    cuts = np.unique(np.quantile(scores, np.linspace(0, 0.9, 91), method="lower")) - 1e-9
+    Only the lowest tenth of the trusted scores are tried. The others are all but tied, so chance would part them.
+    """
+    scores = np.sort(sigmoid(positives @ scorer.weights))
+    cuts = np.unique(np.quantile(scores, np.linspace(0, 0.1, 21), method="lower")) - 1e-9
 
     @F.arrow_udf("long")
     def cuts_passed(statistics: pa.Array) -> pa.Array:
@@ -175,27 +194,13 @@ def _estimate_prior(scorer: QualityModel, good: np.ndarray, corpus: DataFrame) -
     return float(min(corpus_above[best] / good_above[best], 1))
 
 
-def _usual_ranges(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+def _usual_ranges(familiarity: Familiarity, good: np.ndarray) -> QualityModel:
+    """The model before it has seen the corpus."""
     low, high = np.quantile(good, [_UNUSUAL, 1 - _UNUSUAL], axis=0)
-    return QualityModel(low, high, high - low + unlabelled.std(axis=0) + 0.01, np.zeros(2 * len(low) + 1), 1.0)
+    weights = np.full(2 * len(low) + 1, _PRESUMED_WEIGHT)
+    return QualityModel(familiarity, low, high, high - low + _LEAST_SCALE, weights, prior=1.0)
 
 
 def _accept_all() -> QualityModel:
-    nothing = text_statistics(pa.array([""]))
-    model = _usual_ranges(nothing, nothing)
+    model = _usual_ranges(Familiarity(), text_statistics(pa.array([""]), Familiarity()))
     return replace(model, weights=np.append(np.inf, model.weights[1:]))
-
-
-def _mean_row(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return factors @ rows / len(rows)
-
-
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Adam, with all weights but the constant's kept at 0 or above: being unusual never speaks for a text."""
-    weights, momentum, energy = np.zeros((3, size))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _DECAY * weights
-        momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
-        weights = weights - _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-3)
-        weights[1:] = np.maximum(weights[1:], 0)
-    return weights
