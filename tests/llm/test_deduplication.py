@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +188,13 @@ def test_similar_vectors(spark, request, case):
         same(found, ["vec_id", "n_links", "component_id", "kept"], brute_force.similar_vectors(rows, search.threshold))
 
     side_by_side(spark, request, check)
+
+
+def test_a_crowd_of_near_copies_gets_its_exact_links(spark):
+    generator = np.random.default_rng(5)
+    vectors = generator.standard_normal(64) + 0.13 * generator.standard_normal((6000, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame(pa.table({"vec_id": range(6000), "embedding": list(vectors), "label": [1] * 6000}))
+    found = find_similar_vectors(table, GraphSearch(shard_vectors=2000)).toArrow().sort_by("vec_id")
+    assert 500 < expected.mean() < 5500 and found["n_links"].to_pylist() == expected.tolist()

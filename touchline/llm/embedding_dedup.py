@@ -31,6 +31,9 @@ _MEETING = ["space", "asking", "answering"]
 # so it is searched this much more widely than links are verified.
 _MARGIN = 0.02
 
+# This many cosines are verified in one matrix product.
+_VERIFIED_TOGETHER = 1 << 21
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -160,19 +163,33 @@ def _hold_meetings(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
         beam = audited_beam(graph, vectors[askers], search)
 
         links, parents = np.zeros(len(everyone), np.int64), np.arange(len(everyone))
-        answers = graph.within(vectors[askers], search.threshold - _MARGIN, beam, None if len(visitors) else askers)
-        for asker, near in zip(askers, answers, strict=True):
-            near = near[near < asker]
-            linked = near[vectors[near] @ vectors[asker] >= search.threshold]
-            if len(linked):
-                links[asker] += copies[linked].sum()
-                links[linked] += copies[asker]
-                roots = _roots(parents, np.append(linked, asker))
-                parents[roots] = parents[linked] = roots.min()
+        own = None if len(visitors) else askers
+        for served, near in graph.neighbourhoods(vectors[askers], search.threshold - _MARGIN, beam, own):
+            for block in np.array_split(askers[served], len(served) * len(near) // _VERIFIED_TOGETHER + 1):
+                earlier = near[near < block.max(initial=0)]
+                are_linked = (vectors[block] @ vectors[earlier].T >= search.threshold) & (earlier < block[:, None])
+                if are_linked.any():
+                    links[block] += np.einsum("ij,j->i", are_linked, copies[earlier])
+                    links[earlier] += np.einsum("ij,i->j", are_linked, copies[block])
+                    _join(parents, block, earlier, are_linked)
         linked = np.flatnonzero(links)
         yield pa.record_batch({"node": nodes[linked], "links": links[linked], "joined": nodes[_roots(parents, linked)]})
 
 
+def _join(parents: np.ndarray, ones: np.ndarray, others: np.ndarray, are_linked: np.ndarray) -> None:
+    """Merge the groups of all linked pairs. Each turn hooks groups under lesser ones, along one open link per node."""
+    while True:
+        parents[ones], parents[others] = one_roots, other_roots = _roots(parents, ones), _roots(parents, others)
+        are_open = are_linked & (one_roots[:, None] != other_roots)
+        rows, columns = np.flatnonzero(are_open.any(axis=1)), np.flatnonzero(are_open.any(axis=0))
+        if not len(rows):
+            return
+        by_row = one_roots[rows], other_roots[are_open[rows].argmax(axis=1)]
+        by_column = one_roots[are_open[:, columns].argmax(axis=0)], other_roots[columns]
+        pairs = np.sort(np.hstack([by_row, by_column]), axis=0)
+        np.minimum.at(parents, pairs[1], pairs[0])
+
+
 def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     while (parents[nodes] != nodes).any():
         nodes = parents[nodes]

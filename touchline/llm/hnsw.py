@@ -15,6 +15,9 @@ from touchline.llm.text import Ragged, expand_ranges
 
 _BATCH = 256
 
+# A query with more nodes than this around it lies in a crowd, which is explored once for all the queries in it.
+_CROWD = 128
+
 
 class SmallWorld:
     """Layers of proximity graphs over vectors in random order. Each layer holds a prefix of the one below."""
@@ -37,23 +40,38 @@ class SmallWorld:
                 inserted = stop
         return graph
 
-    def within(
+    def within(self, queries: np.ndarray, cosine: float, beam: int) -> list[np.ndarray]:
+        """For each query, the nodes that :meth:`neighbourhoods` finds with at least the given cosine."""
+        answers = [np.zeros(0, np.int32)] * len(queries)
+        for served, nodes in self.neighbourhoods(queries, cosine, beam):
+            for index, cosines in zip(served, queries[served] @ self.vectors[nodes].T, strict=True):
+                answers[index] = nodes[cosines >= cosine]
+        return answers
+
+    def neighbourhoods(
         self, queries: np.ndarray, cosine: float, beam: int, own: np.ndarray | None = None
-    ) -> Iterator[np.ndarray]:
-        """For each query, the nodes found with at least the given cosine, however many they are.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of queries, each with the nodes among which are all those found within the cosine of any of them.
 
-        The beam finds a way into the query's neighbourhood, which is then explored to its edge.
+        The beam finds a way into a query's neighbourhood, which is then explored to its edge. In a crowd it is
+        explored to twice the angle, which also covers every other query that lies within the angle itself.
         For queries that are in the graph themselves, ``own`` names their nodes as further ways in.
         """
-        for first in range(0, len(queries), _BATCH):
-            batch = queries[first : first + _BATCH].astype(np.float32)
+        queries, is_waiting = queries.astype(np.float32), np.ones(len(queries), bool)
+        while len(batch := np.flatnonzero(is_waiting)[:_BATCH]):
             nodes = np.zeros((len(batch), 1), np.int32)
             for layer in self.layers[:0:-1]:
-                nodes, _ = self._search(layer, batch, nodes, 1)
-            nodes, cosines = self._search(self.layers[0], batch, nodes, beam)
-            for index, query in enumerate(batch):
-                entries = nodes[index, cosines[index] >= cosine]
-                yield self._flood(query, entries if own is None else np.append(entries, own[first + index]), cosine)
+                nodes, _ = self._search(layer, queries[batch], nodes, 1)
+            for index, found, cosines in zip(batch, *self._search(self.layers[0], queries[batch], nodes, beam)):
+                if not is_waiting[index]:
+                    continue
+                served, query, entries = np.array([index]), queries[index], found[cosines >= cosine]
+                near = self._flood(query, entries if own is None else np.append(entries, own[index]), cosine)
+                if len(near) > _CROWD and cosine > 0:
+                    served = np.union1d(served, np.flatnonzero(is_waiting & (queries @ query >= cosine)))
+                    near = self._flood(query, near if own is None else np.append(near, own[served]), 2 * cosine**2 - 1)
+                is_waiting[served] = False
+                yield served, near
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return np.where(nodes >= 0, np.einsum("qnd,qd->qn", self.vectors[nodes], queries), -np.inf)
