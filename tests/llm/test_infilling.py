@@ -46,7 +46,8 @@ def test_a_rotation_exchanges_two_blocks(kept, one, other):
     assert text == kept + other + one
 
 
-@given(st.lists(st.text("[]pre|md", max_size=4).map(str.encode), min_size=3, max_size=3), st.sampled_from(["psm", "spm"]))
+@pytest.mark.parametrize("form", ["psm", "spm"])
+@given(segments=st.lists(st.text("[]pre|md", max_size=4).map(str.encode), min_size=3, max_size=3))
 def test_sentinels_of_any_length_are_undone(segments, form):
     sentinels, whole = Sentinels(b"[prefix]", b"[s]", b"[mid]"), b"".join(segments)
     text = bytearray(whole)

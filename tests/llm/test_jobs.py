@@ -1,17 +1,23 @@
 """The corpus jobs on the sample tables, and the pipeline on planted cases."""
 
+import hashlib
+import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_docs, prose, results
+from tests.llm import brute_force
+from tests.llm.corpus import documents, odd_docs, patchwork, prose, results, tally
 from tests.parallel import side_by_side
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, keyed, records, values
 from touchline.functions.expressions import literal_table
-from touchline.llm import queries, statements
+from touchline.llm import line_dedup, queries, statements
 
 STATED = {
     "repeated_passages": statements.REPEATED_PASSAGES,
@@ -51,13 +57,87 @@ def write_corpus(spark, folder, docs, trusted, items):
     return str(folder)
 
 
-def test_repeated_lines_go_however_short_their_run(spark, tmp_path):
-    # Made-up texts: a repeated pair of lines, a lone footer, a lone long line, and a copy of a one-line text.
-    long = prose(60, seed=1)
-    texts = [f"a\nb\nfooter\n{long}", "c\na\nb\nd", "e\nfooter", f"f\n{long}\ng", "h", "h"]
+def test_repeated_runs_of_lines_are_found_from_fewer_fingerprints_than_lines(spark, tmp_path, monkeypatch):
+    fingerprints, winnow = [], line_dedup._fingerprints
+
+    def recording(*arguments):
+        fingerprints.extend(records(winnow(*arguments)))
+        return winnow(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_fingerprints", recording)
+    # Made-up texts: a long run and a pair of lines that recur, and a line that recurs alone.
+    run = "\n".join(f"line {number}" for number in range(30))
+    texts = [f"a\nb\nfooter\n{run}", "c\na\nb\nd", "e\nfooter", run]
     folder = write_corpus(spark, tmp_path, [(*doc, "en", "src0") for doc in enumerate(texts)], [], [])
-    found = {row["doc_id"]: (row["n_removed"], row["text"]) for row in records(queries.repeated_lines(spark, folder))}
-    assert found == {0: (0, texts[0]), 1: (2, "c\nd"), 2: (1, "e"), 3: (1, "f\ng"), 4: (0, "h"), 5: (1, "")}
+    expected = [(0, 33, 0, texts[0]), (1, 4, 2, "c\nd"), (2, 2, 0, texts[2]), (3, 30, 30, "")]
+    assert values(queries.repeated_lines(spark, folder)) == expected
+    assert 15 <= sum(row["doc"]["id"] == 3 for row in fingerprints) < 27
+
+
+def check_repeated_lines(found, docs, folder):
+    assert values(found, "doc_id", "n_lines", "n_removed", "text") == brute_force.repeated_lines(docs, 2)
+
+
+def check_repeated_bytes(found, docs, folder):
+    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in brute_force.repeated_bytes(docs, 200)]
+    assert values(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def check_balanced_shards(found, docs, folder):
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
+    expected = [(doc_id, len(data) + 16, zlib.crc32(data), "bytes", None) for doc_id, data in encoded]
+    assert values(found, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
+    sizes = Counter(shard for (shard,) in values(found, "shard"))
+    assert values(found, "shard", "slot") == [(shard, slot) for shard in range(40) for slot in range(sizes[shard])]
+
+
+def check_similar_vectors(found, docs, folder):
+    vectors = values(pq.read_table(f"{folder}/embeddings.parquet"), "vec_id", "embedding", "label")
+    assert values(found, "vec_id", "n_links", "component_id", "kept") == brute_force.similar_vectors(vectors, 0.98)
+    assert any(found["n_links"].to_pylist())
+
+
+def check_benchmark_leaks(found, docs, folder):
+    expected = [(doc_id, *((True, 2, 4, 0) if doc_id == -2 else (False, 0, None, None))) for doc_id, _ in docs]
+    assert values(found, "doc_id", "contaminated", "n_items", "item_id", "edits") == expected
+
+
+def check_mixed_sources(found, docs, folder):
+    sizes = {doc_id: len((text or "").encode().split()) for doc_id, text in docs}
+    assert found.column_names == ["doc_id", "domain", "lang", "source", "epoch", "draw", "n_tokens"]
+    assert all(row["n_tokens"] == sizes[doc_id] for (doc_id, _), row in keyed(found, "doc_id", "epoch").items())
+    assert sum(found["n_tokens"].to_pylist()) == pytest.approx(0.8 * sum(sizes.values()), rel=0.2)
+
+
+CHECKS = {
+    "repeated_lines": check_repeated_lines,
+    "repeated_bytes": check_repeated_bytes,
+    "balanced_shards": check_balanced_shards,
+    "similar_vectors": check_similar_vectors,
+    "benchmark_leaks": check_benchmark_leaks,
+    "mixed_sources": check_mixed_sources,
+}
+
+
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """Made-up documents with shared lines, a null text and a leak of two equal items, and vectors in close pairs."""
+    folder, item = tmp_path_factory.mktemp("planted"), prose(20, seed=999)
+    docs = [(n, text) for n, (_, text) in enumerate(patchwork(1, 150, [prose(9, n) for n in range(900)], "\n", 8))]
+    rows = [(*doc, "en", f"src{doc[0] % 2}") for doc in [(-2, f"so {item}"), (-1, None), *docs]]
+    centres, noise = np.random.default_rng(1).normal(size=(2, 60, 8))
+    vectors = {"vec_id": range(60), "embedding": (centres[np.arange(60) % 40] + noise / 9).tolist(), "label": [1] * 60}
+    pq.write_table(pa.table(vectors), folder / "embeddings.parquet")
+    return write_corpus(spark, folder, rows, [], [(9, item), (4, item)])
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_every_column_of_a_job(spark, request, planted_dir, name):
+    def check(session, name):
+        docs = values(queries.read_corpus_table(session, planted_dir, "documents"), "doc_id", "text")
+        CHECKS[name](getattr(queries, name)(session, planted_dir).toArrow(), docs, planted_dir)
+
+    side_by_side(spark, request, check)
 
 
 def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
@@ -84,5 +164,24 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
     assert not dropped["sharding"] and docs.select("shard").distinct().count() == queries.SHARDS
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_very_long_repeated_and_null_rows(spark, request, planted_dir, name):
+    def check(session, name):
+        rows = [(1, prose(60_000, 1), "en", "src0"), *[(2, prose(50, 2), None, None)] * 2, (3, None, "en", None)]
+        kept = results(dict(corpus_pipeline.STAGES)[name](session, documents(session, rows, DOCUMENTS), planted_dir))
+        ids = sorted(row["doc_id"] for row in kept)
+        assert {(row["doc_id"], row["text"]) for row in kept} <= {row[:2] for row in rows}
+        # The long text alone has more tokens than the whole mix may hold.
+        assert ids == {"quality": [1, 2, 2], "near_duplicates": [1, 2, 3], "mixing": [2, 2]}.get(name, [1, 2, 2, 3])
+
+    side_by_side(spark, request, check)
+
+
+def test_the_whole_pipeline_gives_clean_shards(spark, planted_dir):
+    found = results(corpus_pipeline.run(spark, planted_dir))
+    assert 100 < len(tally(found, "text")) == len(tally(found, "shard", "slot")) == len(found)
+    assert min(row["doc_id"] for row in found) >= 0
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert results(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))) == []

@@ -81,4 +81,5 @@ def test_the_job_gives_codes_errors_by_label_and_a_digest(spark, tmp_path):
     by_label = [sum(error for _, error in expected[first::3]) for first in range(3)]
     found = queries.vector_codes(spark, str(tmp_path))
     assert found.columns == ["vec_id", "code", "error", "label_error", "codebooks_sha256"]
-    assert values(found) == [(n, code.hex(), error, by_label[n % 3], digest) for n, (code, error) in enumerate(expected)]
+    wanted = [(n, code.hex(), error, by_label[n % 3], digest) for n, (code, error) in enumerate(expected)]
+    assert values(found) == wanted

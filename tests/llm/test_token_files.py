@@ -115,7 +115,8 @@ def test_any_token_can_be_asked_for(spark, tokenizer, folder):
 
 def test_another_tokenizer_and_end_id(spark, tmp_path):
     file = tokenizer_file("word_bpe_49k.json")
-    other, corpus = Tokenizer.from_file(file), write_token_files(documents(spark, DOCS[:30]), str(tmp_path), file, 49407)
+    other = Tokenizer.from_file(file)
+    corpus = write_token_files(documents(spark, DOCS[:30]), str(tmp_path), file, 49407)
     assert read_back(corpus) == [(doc_id, ids_of(other, text, 49407)) for doc_id, text in DOCS[:30]]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import exprs
+from touchline.functions.expressions import exprs, let
 from touchline.llm.grouping import join_counted
 from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         cuts = lasting_scratch(docs.sparkSession).store(cuts)
 
     numbers = f"filter(transform(lines, (line, number) -> IF({_TRIMMED} <> '', number, -1)), number -> number >= 0)"
-    cleaned = _let(
+    cleaned = let(
         r"""named_struct(
             'text', array_join(transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n]), '\n'),
             'n_lines', size(filled),
@@ -67,19 +67,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     )
 
 
-def _let(body: str, **values: str) -> str:
-    """SQL that computes each named value once. A plain alias may be inlined into a lambda and computed per element."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def _fingerprints(rows: DataFrame, gram: int, min_lines: int) -> DataFrame:
     """The least gram of every window, ``at`` its place, with the lines ``before`` (nearest first) and ``after`` it."""
     spare = min_lines - gram
     choices = f"slice(grams, start + 1, {spare + 1})"
-    minimum = _let("start + int(array_position(choices, array_min(choices))) - 1", choices=choices)
-    selected = _let(
+    minimum = let("start + int(array_position(choices, array_min(choices))) - 1", choices=choices)
+    selected = let(
         f"""transform(array_distinct(minima), at -> named_struct(
             'fingerprint', grams[at],
             'at', at,

@@ -171,7 +171,8 @@ def _moved_entries(assigned: DataFrame, entries: np.ndarray) -> np.ndarray:
     """Each used entry at the floor of its parts' mean. Spark sums them, and one row per component comes back."""
     width = entries.shape[2]
     cells = assigned.selectExpr("bounds.entry AS entries", "posexplode(components) AS (place, value)")
-    sums = cells.groupBy(*exprs("place", f"entries[int(place DIV {width})]")).agg(*exprs(exact_sum("value"), "count(*)"))
+    by_component = cells.groupBy(*exprs("place", f"entries[int(place DIV {width})]"))
+    sums = by_component.agg(*exprs(exact_sum("value"), "count(*)"))
     moved = entries.copy()
     for place, entry, total, count in sums.collect():
         moved[place // width, entry, place % width] = int(total) // count

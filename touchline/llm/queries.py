@@ -69,9 +69,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, in shards of nearly equal bytes."""
+    """Each document's shard and slot, in shards of nearly equal bytes. A null text has the checksum of no bytes."""
+    checksum = "crc32(coalesce(text, '')) AS text_crc32"
     return assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS).selectExpr(
-        "doc_id", "size", "crc32(text) AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", checksum, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 
@@ -122,7 +123,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the one that it matches most closely."""
+    """Whether each document holds benchmark items, how many, and the closest, which on a tie has the least id."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_benchmark_leaks(docs, benchmark).selectExpr(
         "doc_id",
@@ -134,8 +135,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier, alone or in runs of any length."""
-    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), min_lines=1)
+    """Each document without the runs of two or more lines that occur earlier. A line that recurs alone stays."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), min_lines=2)
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 
 
