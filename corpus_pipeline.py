@@ -1,6 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
+All of them judge texts of any length whole, pass other columns through, and make nothing of no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from touchline.llm.sharding import assign_shards
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which include those without words."""
+    """Drop the documents that the quality classifier rejects, which include those without words.
+
+    Repeated rows score alike, so they all stay or all go.
+    """
     model = quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return score_quality(_with_original(docs), model).where(F.col("score") >= DECISION_SCORE).select("original.*")
 
@@ -36,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none, and repeated rows fare alike."""
     checked = find_benchmark_leaks(_with_original(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return checked.where("size(leaks) = 0").select("original.*")
 
@@ -51,7 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``size``, ``shard`` and ``slot``, in place of any columns with those names."""
+    """Give every row its ``size``, ``shard`` and ``slot``, in place of any columns with those names.
+
+    Null texts and ids are placed like any others, and repeated rows get consecutive slots of one shard.
+    """
     return assign_shards(docs, SHARDS)
 
 
