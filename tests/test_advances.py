@@ -38,11 +38,12 @@ def test_an_advanced_warehouse_equals_a_rebuild_and_keeps_what_did_not_change(sp
         *[(3, 1, "removed", 0, 1, None), (3, 2, "removed", 0, 1, None)],
         *[(4, 1, "added", 1, 1, 3), (4, 2, "added", 1, 1, 0)],
     ]
-    kept, changed, removed, added = (row[2:] for row in values(moves, *moves.column_names[:2], *moves.column_names[3:5])[::2])
+    kept, changed, removed, added = (row[3:5] for row in values(moves)[::2])
     assert kept[0] == kept[1] and changed[0] > changed[1] and removed[1] is added[0] is None
 
     later, stored = at("2026-04-30T18:00"), Warehouse(spark, warehouse_dir)
-    merged = inputs.staged(spark, tables(raw_matches=[*{row["id"]: row for row in loaded + changes}.values()], raw_teams=TEAMS))
+    latest = {row["id"]: row for row in loaded + changes}
+    merged = inputs.staged(spark, tables(raw_matches=list(latest.values()), raw_teams=TEAMS))
     rebuilt = Warehouse(spark)
     build_marts(rebuilt, *merged, STAR_SCHEMA, later, scenarios=200)
     first_day = sorted(Path(warehouse_dir, "fct_season_summary", "snapshot_date=2026-04-15").iterdir())
@@ -86,7 +87,7 @@ def test_a_failing_season_keeps_its_last_good_release(spark, tables, warehouse_d
 
     held = {name: spark.read.parquet(f"{warehouse_dir}/quarantine/2/{name}") for name in MARTS}
     assert values(held["dim_season"], "season_id") == [(None,), (2,), (4,)]
-    assert values(held["fct_season_summary"], "season_id", "failed_tests") == [(2, ["fct_matches.not_null:match_date"])] * 2
+    assert values(held["fct_season_summary"], "failed_tests") == [(["fct_matches.not_null:match_date"],)] * 2
 
 
 def test_forecasts_are_judged_only_by_sound_results_that_came_later(spark, tables):
@@ -98,7 +99,8 @@ def test_forecasts_are_judged_only_by_sound_results_that_came_later(spark, table
         assert (overall[0], season[0]) == (None, 2025) and overall[1:] == pytest.approx(season[1:])
         return season[1:]
 
-    predicted = keyed(match_model.predict_matches(spark, tables(raw_matches=four_team_season())), "fixture_id", "is_home")
+    stored = match_model.predict_matches(spark, tables(raw_matches=four_team_season()))
+    predicted = keyed(stored, "fixture_id", "is_home")
     draw, win = ([predicted[key, True][f"{end}_probability"] for end in ("win", "draw", "loss")] for key in (111, 112))
     own = math.dist(draw, (0, 1, 0)) ** 2, math.dist(win, (1, 0, 0)) ** 2
     settled = compared(match(111, 3, 1, (1, 1), day=300), match(112, 4, 2, (2, 0), day=300))

@@ -10,7 +10,7 @@ import pytest
 from tests.builders import four_team_season, frame, match, rates
 from tests.support import assert_same_rows, final_plan, keyed, records, run_sql, values
 from touchline.forecast import merit, points, scenarios
-from touchline.forecast.draws import with_alias_tables
+from touchline.forecast.draws import alias_tables
 from touchline.forecast.elimination import elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
@@ -145,7 +145,8 @@ def test_only_hot_teams_and_the_leaders_of_large_seasons_are_shuffled_by_scenari
     pairs = literal_table(spark, [(n, 1, n, n + 1, 1.0, 1.0) for n in range(299)], FIXTURES_SCHEMA)
     whole, split = (SeasonForecast(standings, pairs, 9, part_load=load) for load in (10_000, 100))
     assert shuffles(whole.final_tables()) == shuffles(whole.champions()) == shuffles(split.final_tables()) == ["tile"]
-    assert shuffles(split.champions()) == ["season_id", "tile"] and "partial_max(struct" in final_plan(split.champions())
+    assert shuffles(split.champions()) == ["season_id", "tile"]
+    assert "partial_max(struct" in final_plan(split.champions())
     assert "Python" not in final_plan(whole.title_probabilities())
 
     with_hot_team = pairs.withColumn("home_team_id", pairs["home_team_id"] * 0)
@@ -220,12 +221,11 @@ def poisson(rate, count):
 
 def test_an_alias_table_holds_exactly_its_distribution(spark):
     some_rates = [1e-9, *np.arange(0.05, 6, 0.05).tolist(), *map(float, range(6, 101))]
-    sides = literal_table(spark, [(rate, 0.0) for rate in some_rates], "scored_rate DOUBLE, conceded_rate DOUBLE")
-    for row in records(with_alias_tables(sides)):
-        table = np.array(row["scored_table"])
+    for row in records(alias_tables(literal_table(spark, zip(some_rates), "rate DOUBLE"))):
+        table = np.array(row["table"])
         kept = table / 2**64 + 0.5
-        chances = (kept + np.bincount(table & row["scored_mask"], 1 - kept, len(table))) / len(table)
-        assert chances == pytest.approx(poisson(row["scored_rate"], len(table)), abs=1e-13)
+        chances = (kept + np.bincount(table & row["mask"], 1 - kept, len(table))) / len(table)
+        assert chances == pytest.approx(poisson(row["rate"], len(table)), abs=1e-13)
 
 
 def test_huge_rates_are_not_clipped(spark):

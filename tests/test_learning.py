@@ -197,6 +197,7 @@ def test_neighbours_equal_comparing_all_pairs(spark, monkeypatch, rows):
 
 def test_a_fit_goes_on_beyond_an_iteration_limit_that_binds(spark):
     rows = spark.range(60).selectExpr("id % 7 AS x", "id % 5 + id % 7 AS y", "id % 7 + id % 3 > 4 AS label")
-    fitted = fit_to_convergence(LogisticRegression(regParam=0.01), training_set(rows, ["x", "y"], "label"), iterations=2)
+    examples = training_set(rows, ["x", "y"], "label")
+    fitted = fit_to_convergence(LogisticRegression(regParam=0.01), examples, iterations=2)
     assert fitted.summary.totalIterations > 2
     assert fitted.summary.objectiveHistory[-1] == pytest.approx(fitted.summary.objectiveHistory[-2], rel=1e-5)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import let
 from touchline.functions.scores import match_points
+from touchline.operators.skew import attach
 from touchline.operators.staging import per_side
 
 # Stored title counts are reused only under the same version. Raise it whenever a seed comes to give other draws.
@@ -27,7 +28,7 @@ COUNTS = ("scored", "conceded")
 
 
 def fixture_sides(fixtures: DataFrame, seed: int) -> DataFrame:
-    """Both sides of each rated fixture, with the rate and the random stream of what each scores and concedes."""
+    """Both sides of each rated fixture, with a rate, a random stream and a table for each of their ``COUNTS``."""
     home, away = (f"xxhash64(bigint({seed}), season_id, fixture_id, {is_home})" for is_home in ("true", "false"))
     sides = per_side(
         fixtures,
@@ -38,6 +39,9 @@ def fixture_sides(fixtures: DataFrame, seed: int) -> DataFrame:
         scored_stream=(home, away),
         conceded_stream=(away, home),
     )
+    tables = alias_tables(fixtures.selectExpr("explode(array(lambda_home, lambda_away)) AS rate").distinct())
+    for count in COUNTS:
+        sides = attach(sides, tables.toDF(f"{count}_rate", f"{count}_mask", f"{count}_table"), [f"{count}_rate"])
     return sides.drop("home_team_id", "away_team_id", "lambda_home", "lambda_away")
 
 
@@ -55,7 +59,7 @@ def play(sides: DataFrame, start: str | int, stop: str | int) -> DataFrame:
             f"IF({is_large}, {_large_count(count)}, {tabulated_goals(count, f'{count}_luck')}) AS {count}",
         ]
     scenarios = f"explode(sequence(bigint({start}), bigint({stop}) - 1)) AS scenario_id"
-    drawn = with_alias_tables(sides).selectExpr("*", scenarios).selectExpr("*", *draws)
+    drawn = sides.selectExpr("*", scenarios).selectExpr("*", *draws)
     return drawn.select(*sides.columns, "scenario_id", *COUNTS, match_points(*COUNTS).alias("points"))
 
 
@@ -73,37 +77,33 @@ def tabulated_goals(count: str, bits: str) -> str:
     return f"(least({bits}, {count}_table[int({bits} & {count}_mask)]) & {count}_mask)"
 
 
-def with_alias_tables(sides: DataFrame) -> DataFrame:
-    """Add what :func:`tabulated_goals` reads. A table leaves out less than 2**-53 of its distribution."""
-    masks, tables = [], []
-    for count in COUNTS:
-        rate = f"least({count}_rate, {TABULATED_RATE})"
-        masks.append(f"coalesce(shiftleft(1L, int(log2({rate} + 8.3 * sqrt({rate}) + 12)) + 1) - 1, 0) AS {count}_mask")
-        tables.append(f"{_alias_table(rate, f'{count}_mask')} AS {count}_table")
-    return sides.selectExpr("*", *masks).selectExpr("*", *tables)
-
+def alias_tables(rates: DataFrame) -> DataFrame:
+    """Each ``rate`` with the ``mask`` that picks one of its cells, and the ``table`` of them.
 
-def _alias_table(rate: str, mask: str) -> str:
-    """Counts likelier than a cell's share lie together. They fill up the others, taken downwards round the ring."""
-    shares = f"""aggregate(sequence(1, {mask}), array(({mask} + 1) * exp(-{rate})),
-        (shares, goals) -> shares || array(element_at(shares, -1) * {rate} / goals))"""
-
-    def share(place: str) -> str:
-        return f"shares[int(({place}) & {mask})]"
+    A table leaves out less than 2**-53 of its distribution. The counts that are likelier than a cell's share lie
+    together. They are taken upwards to fill the cells of the others, which are taken downwards round the ring.
+    """
+    mean = f"least(rate, {TABULATED_RATE})"
+    mask = f"shiftleft(1L, int(log2({mean} + 8.3 * sqrt({mean}) + 12)) + 1) - 1 AS mask"
+    shares = f"""aggregate(sequence(1, mask), array((mask + 1) * exp(-{mean})),
+        (shares, goals) -> shares || array(element_at(shares, -1) * {mean} / goals))"""
 
     def entry(kept: str, other: str) -> str:
-        return f"array(bigint((greatest(least({kept}, 1 - 1e-16), 0) - 0.5) * {2**64}D) & ~{mask} | ({other}) & {mask})"
+        return f"array(bigint((greatest(least({kept}, 1 - 1e-16), 0) - 0.5) * {2**64}D) & ~mask | ({other}) & mask)"
 
     def state(low: str, high: str, spare: str, cells: str) -> str:
         return f"named_struct('low', {low}, 'high', {high}, 'spare', {spare}, 'cells', {cells})"
 
-    below, above = share("s.low - 1"), share("s.high + 1")
+    below, above = "shares[int((s.low - 1) & mask)]", "shares[int((s.high + 1) & mask)]"
     fill_next = state("s.low - 1", "s.high", f"s.spare + {below} - 1", f"{entry(below, 's.high')} || s.cells")
     move_on = state("s.low", "s.high + 1", f"s.spare + {above} - 1", f"s.cells || {entry('s.spare', 's.high + 1')}")
-    swept = f"""aggregate(sequence(1, {mask}), {state("first", "first", share("first"), "array_repeat(0L, 0)")},
+    ring = f"flatten(array_repeat(s.cells || {entry('1', 's.high')}, 2))"
+    swept = f"""aggregate(sequence(1, mask), {state("first", "first", "shares[int(first)]", "array_repeat(0L, 0)")},
         (s, step) -> IF(s.spare >= 1, {fill_next}, {move_on}),
-        s -> slice(flatten(array_repeat(s.cells || {entry("1", "s.high")}, 2)), int(-s.low & {mask}) + 1, size(shares)))"""
-    return let(swept, shares=shares, first="array_position(shares, filter(shares, share -> share >= 1)[0]) - 1")
+        s -> slice({ring}, int(-s.low & mask) + 1, size(shares)))"""
+    first = "array_position(transform(shares, share -> share >= 1), true) - 1"
+    masked = rates.where("rate >= 0").selectExpr("rate", mask)
+    return masked.selectExpr("*", f"{let(swept, shares=shares, first=first)} AS table")
 
 
 def _normal(bits: str) -> str:

@@ -28,7 +28,8 @@ def outcome_counts(fixtures: DataFrame, champions: DataFrame, scenarios: int, se
         home_sides = attach(home_sides, titles.toDF("season_id", team, f"{team}_titles"), ["season_id", team])
     played = play(spread(home_sides, "season_id", "fixture_id"), 0, scenarios)
 
-    won = (f"bit_get(get({team}_titles, int(scenario_id >> 6)), int(scenario_id & 63)) AS {team}_won" for team in _SIDES)
+    word, bit = "int(scenario_id >> 6)", "int(scenario_id & 63)"
+    won = (f"bit_get(get({team}_titles, {word}), {bit}) AS {team}_won" for team in _SIDES)
     sums = ["count(*) AS scenarios", *(f"count_if({team}_won = 1) AS {team}_won" for team in _SIDES)]
     keys = ["season_id", "fixture_id", *_SIDES]
     by_outcome = played.selectExpr("*", *won).groupBy(*keys, "points").agg(*exprs(*sums))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from touchline.forecast.draws import COUNTS, MOST_CELLS, TABULATED_RATE, luck, tabulated_goals, with_alias_tables
+from touchline.forecast.draws import COUNTS, MOST_CELLS, TABULATED_RATE, luck, tabulated_goals
 from touchline.functions.expressions import exprs
 
 # A longer block would make the generated method too long for the JVM to compile.
@@ -21,7 +21,7 @@ _LANES = range(1 << _LANE_BITS)
 
 
 class _Field(NamedTuple):
-    """The bits that a total has in the merit. Half of their range is added to it, so that none is negative."""
+    """The bits that a total has in the merit. Half of their range is added to it, and 0 stands for null."""
 
     total: str
     lowest_bit: int
@@ -29,13 +29,15 @@ class _Field(NamedTuple):
     most_per_fixture: int
 
     def fits(self) -> str:
-        return f"abs(double({self.total})) + {self.most_per_fixture} * remaining < {self.half_range}"
+        reach = f"abs(double({self.total})) + {self.most_per_fixture} * remaining"
+        return f"coalesce({reach} < {self.half_range}, remaining = 0)"
 
     def weighed(self, amount: str) -> str:
         return f"shiftleft(bigint({amount}), {self.lowest_bit})"
 
     def read(self) -> str:
-        return f"(shiftright(merit, {self.lowest_bit}) & {2 * self.half_range - 1}) - {self.half_range} AS {self.total}"
+        bits = f"shiftright(merit, {self.lowest_bit}) & {2 * self.half_range - 1}"
+        return f"nullif({bits}, 0) - {self.half_range} AS {self.total}"
 
 
 _FIELDS = _POINTS, _DIFFERENCE, _GOALS = (
@@ -48,8 +50,8 @@ _FIELDS = _POINTS, _DIFFERENCE, _GOALS = (
 MOST_TEAMS = (1 << _GOALS.lowest_bit) - 1
 _TEAM_ON_LADDER = f"get(team_ids, int(teams - (merit & {MOST_TEAMS}))) AS team_id"
 
-# Whether a team's totals are known, and stay within their bits whatever its remaining fixtures bring.
-HAS_MERIT = f"({' AND '.join(map(_Field.fits, _FIELDS))} AND coalesce(top_rate, 0) <= {TABULATED_RATE}) IS TRUE"
+# Whether a team's totals stay within their bits, or stay null, whatever its remaining fixtures bring.
+HAS_MERIT = " AND ".join([*map(_Field.fits, _FIELDS), f"coalesce(top_rate, 0) <= {TABULATED_RATE}"])
 
 
 def block_count(scenarios: int) -> int:
@@ -63,7 +65,7 @@ def final_merits(sides: DataFrame, *carried: str) -> DataFrame:
     The sides hold their team's current totals. A team without fixtures has one side without rates.
     """
     precedence = "dense_rank() OVER (PARTITION BY tile, season_id ORDER BY team_id DESC NULLS FIRST)"
-    totals = " + ".join(field.weighed(f"{field.total} + {field.half_range}") for field in _FIELDS)
+    totals = " + ".join(field.weighed(f"coalesce({field.total} + {field.half_range}, 0)") for field in _FIELDS)
     keys = ["tile", "season_id", "team_id", *carried]
     prepared = sides.selectExpr(
         *keys,
@@ -71,7 +73,8 @@ def final_merits(sides: DataFrame, *carried: str) -> DataFrame:
         "stop",
         f"{totals} + {precedence} AS current",
         f"{_POINTS.weighed('scored_rate IS NOT NULL')} AS for_draw",
-        *(f"coalesce({count}_{name}, 0) AS {count}_{name}" for count in COUNTS for name in ("rate", "stream")),
+        *(f"coalesce({count}_{name}, 0) AS {count}_{name}" for count in COUNTS for name in ("stream", "mask")),
+        *(f"coalesce({count}_table, array(0L)) AS {count}_table" for count in COUNTS),
     )
     bits, goals, sums = [], [], []
     for lane in _LANES:
@@ -82,7 +85,7 @@ def final_merits(sides: DataFrame, *carried: str) -> DataFrame:
         points = f"IF({scored} > {conceded}, {_POINTS.weighed('3')}, IF({scored} = {conceded}, for_draw, 0L))"
         gain = f"({points} | {_GOALS.weighed(scored)}) + {_DIFFERENCE.weighed(f'{scored} - {conceded}')}"
         sums.append(f"current + sum({gain}) AS merit_{lane}")
-    blocks = with_alias_tables(prepared).selectExpr("*", "explode(sequence(start, stop - 1)) AS block")
+    blocks = prepared.selectExpr("*", "explode(sequence(start, stop - 1)) AS block")
     played = blocks.selectExpr("*", *bits).selectExpr("block", *keys, "current", "for_draw", *goals)
     return played.groupBy("block", *keys, "current").agg(*exprs(*sums)).drop("current")
 
@@ -127,7 +130,7 @@ def _per_table(merits: DataFrame, *aggregates: str) -> DataFrame:
 def _by_scenario(blocks: DataFrame, scenarios: int, *names: str) -> DataFrame:
     first = f"shiftleft(block, {_LANE_BITS})"
     lanes = f"explode(sequence(0, int(least({scenarios} - {first}, {len(_LANES)})) - 1)) AS lane"
-    own = (f"CASE lane {' '.join(f'WHEN {lane} THEN {name}_{lane}' for lane in _LANES)} END AS {name}" for name in names)
+    own = (f"CASE lane {' '.join(f'WHEN {n} THEN {name}_{n}' for n in _LANES)} END AS {name}" for name in names)
     return blocks.selectExpr("*", lanes).selectExpr("*", f"{first} | lane AS scenario_id", *own)
 
 

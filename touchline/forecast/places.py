@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs, listed
-from touchline.operators.skew import ranking_window, running_sum
+from touchline.operators.skew import attach, ranking_window, running_sum
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA
 
 TOP_PLACES = 4
@@ -31,13 +31,14 @@ def counted_endings(ranked: DataFrame) -> DataFrame:
         f"IF(rank <= {TOP_PLACES}, rank, 0) AS from_top",
         f"IF(playing - rank < {BOTTOM_PLACES}, playing - rank + 1, 0) AS from_bottom",
     )
-    endings = ranked.groupBy(*SEASON_TEAM, "playing", "idle", *exprs(*ending))
-    return endings.agg(*exprs("count(*) AS scenarios", "sum(rank) AS ranks"))
+    return ranked.groupBy(*SEASON_TEAM, *exprs(*ending)).agg(*exprs("count(*) AS scenarios", "sum(rank) AS ranks"))
 
 
-def place_counts(endings: DataFrame, idle_teams: DataFrame, scenarios: int) -> DataFrame:
+def place_counts(endings: DataFrame, idle_teams: DataFrame, seasons: DataFrame, scenarios: int) -> DataFrame:
     """Per team: how often it finishes near the ``top`` and near the ``bottom``, and the sum of its ``places``.
 
+    ``seasons`` has the numbers of ``playing`` and ``idle`` teams.
+
     An idle team is in the top four unless enough playing teams to fill the rest of it are ahead. That is so whenever
     the last of those is, and each scenario has one such team, so counting its endings is enough. The bottom is alike.
     """
@@ -49,7 +50,7 @@ def place_counts(endings: DataFrame, idle_teams: DataFrame, scenarios: int) -> D
         ahead, lists[end] = ahead | sums, f"array({listed(sums)})"
     merged = ranking_window(["season_id"], TABLE_CRITERIA).apply(entries.select(*endings.columns), **ahead)
 
-    tallies = merged.selectExpr(
+    tallies = attach(merged, seasons, ["season_id"]).selectExpr(
         *SEASON_TEAM,
         f"{TOP_PLACES} - idle_so_far AS room_above",
         f"{BOTTOM_PLACES} - (idle - idle_so_far) AS room_below",
@@ -62,4 +63,5 @@ def place_counts(endings: DataFrame, idle_teams: DataFrame, scenarios: int) -> D
                  ELSE {lists["from_bottom"]}[int(room_below) - 1] END AS bottom""",
         f"IF(scenarios > 0, ranks + idle_so_far * scenarios, endings_ahead + idle_so_far * {scenarios}) AS places",
     )
-    return tallies.groupBy(*SEASON_TEAM).agg(*exprs("sum(top) AS top", "sum(bottom) AS bottom", "sum(places) AS places"))
+    sums = (f"sum({name}) AS {name}" for name in ("top", "bottom", "places"))
+    return tallies.groupBy(*SEASON_TEAM).agg(*exprs(*sums))

@@ -20,7 +20,7 @@ from touchline.functions.expressions import exprs, listed
 from touchline.operators.skew import attach
 from touchline.operators.standings import SEASON_TEAM, TABLE_CRITERIA, with_table_position
 from touchline.sources.partitions import spread, task_slots
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 
 SCENARIO = ("season_id", "scenario_id")
 
@@ -39,7 +39,7 @@ _Merge = Callable[[DataFrame], DataFrame]
 
 def scenario_scores(fixtures: DataFrame, scenarios: int, seed: int) -> DataFrame:
     """One sampled score per rated fixture and ``scenario_id``, which counts from 0. Goals beyond 64 bits are null."""
-    home_sides = spread(fixture_sides(fixtures, seed).where("is_home"), "scored_stream")
+    home_sides = spread(fixture_sides(materialize(fixtures), seed).where("is_home"), "scored_stream")
     return play(home_sides, 0, scenarios).selectExpr(
         "season_id",
         "fixture_id",

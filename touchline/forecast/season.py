@@ -53,7 +53,7 @@ class SeasonForecast:
         self._teams = entries.select(*SEASON_TEAM, *TABLE_CRITERIA, "remaining", "top_rate")
         seasons = materialize_lookup(judge_seasons(entries, require_fixtures, **_SEASON_FIGURES))
         self.checks = seasons.drop(*_SEASON_FIGURES)
-        fingerprint = f"md5(digest || ' {scenarios} {seed} {DRAWS_VERSION}') AS fingerprint"
+        fingerprint = f"xxhash64(digest, '{scenarios} {seed} {DRAWS_VERSION}') AS fingerprint"
         self._seasons = seasons.where("accepted").selectExpr("*", fingerprint)
 
     def final_tables(self) -> DataFrame:
@@ -76,7 +76,9 @@ class SeasonForecast:
         provided that its rows there are still complete.
         """
         seasons = self._seasons
-        tallies = self._teams_of(seasons).selectExpr(*SEASON_TEAM, "0L AS titles", "false AS reused")
+        tallies = self._teams_of(seasons, "fingerprint").selectExpr(
+            *SEASON_TEAM, "0L AS titles", "false AS reused", "fingerprint"
+        )
         if earlier is not None:
             stored = earlier.groupBy("season_id", "fingerprint").agg(
                 *exprs("count(*) AS teams", f"sum(championship_count) = {self._scenarios} AS adds_up")
@@ -84,26 +86,27 @@ class SeasonForecast:
             same = attach(stored.where("adds_up"), seasons, ["season_id", "fingerprint", "teams"], "semi")
             unchanged = materialize_lookup(same.select("season_id"))
             kept = attach(earlier, unchanged, ["season_id"], "semi")
-            tallies = tallies.union(kept.selectExpr(*SEASON_TEAM, "championship_count", "true"))
+            tallies = tallies.union(kept.selectExpr(*SEASON_TEAM, "championship_count", "true", "NULL"))
             seasons = attach(seasons, unchanged, ["season_id"], "anti")
         champions = self._title_race(seasons).champions()
-        tallies = tallies.union(champions.selectExpr(*SEASON_TEAM, "1L", "false"))
-        counts = tallies.groupBy(*SEASON_TEAM).agg(
+        tallies = tallies.union(champions.selectExpr(*SEASON_TEAM, "1L", "false", "NULL"))
+        return tallies.groupBy(*SEASON_TEAM).agg(
             *exprs(
                 f"{self._scenarios}L AS simulation_count",
                 "sum(titles) AS championship_count",
                 f"sum(titles) / {self._scenarios} AS title_probability",
                 "max(reused) AS reused",
+                "max(fingerprint) AS fingerprint",
             )
         )
-        return attach(counts, self._seasons.select("season_id", "fingerprint"), ["season_id"])
 
     def finishing_places(self) -> DataFrame:
         """Each team's chances of a top-four and of a bottom-three finish, and its mean place."""
-        teams = self._teams_of(self._seasons.selectExpr("*", "teams - idle AS playing"), "playing", "idle")
+        seasons = self._seasons.selectExpr("season_id", "teams - idle AS playing", "idle")
+        teams = self._teams_of(seasons, "playing", "idle")
         is_idle = "idle > 0 AND remaining = 0"
         endings = materialize(counted_endings(self._played_out(teams.where(f"NOT ({is_idle})")).ranked()))
-        return place_counts(endings, teams.where(is_idle), self._scenarios).selectExpr(
+        return place_counts(endings, teams.where(is_idle), seasons, self._scenarios).selectExpr(
             *SEASON_TEAM,
             f"top / {self._scenarios} AS top_four_probability",
             f"bottom / {self._scenarios} AS bottom_three_probability",

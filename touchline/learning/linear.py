@@ -24,7 +24,7 @@ def training_set(rows: DataFrame, features: Sequence[str], label: str) -> DataFr
 
 
 def fit_to_convergence(estimator: Estimator, examples: DataFrame, iterations: int = 100) -> Model:
-    """Fit until the estimator's tolerance is met. MLlib stops silently at its limit, so that is raised while it binds."""
+    """Fit until the tolerance is met. MLlib stops silently at its limit, so that is raised while it binds."""
     while (fitted := estimator.fit(examples, {estimator.maxIter: iterations})).summary.totalIterations >= iterations:
         iterations *= 4
     return fitted

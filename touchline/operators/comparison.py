@@ -69,9 +69,8 @@ def with_mart_figures(teams: DataFrame, match_fact: DataFrame, snapshots: DataFr
     """Add each team's ``predicted_rows`` and ``snapshot_rows`` in the marts, and its ``new_points`` on a day."""
     keys = ["season_id", "team_key"]
     predicted = match_fact.dropna(subset="win_probability").groupBy(*keys).agg(*exprs("count(*) AS predicted_rows"))
-    history = snapshots.groupBy(*keys).agg(
-        *exprs("count(*) AS snapshot_rows", f"max(IF(snapshot_date = DATE '{day}', cumulative_points, NULL)) AS new_points")
-    )
+    points = f"max(IF(snapshot_date = DATE '{day}', cumulative_points, NULL)) AS new_points"
+    history = snapshots.groupBy(*keys).agg(*exprs("count(*) AS snapshot_rows", points))
     keyed = teams.withColumn("team_key", surrogate_key("team_id"))
     figures = keyed.join(predicted, keys, "left").join(history, keys, "left")
     return figures.drop("team_key").fillna(0, ["predicted_rows", "snapshot_rows"])

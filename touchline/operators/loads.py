@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import exprs, listed
 from touchline.functions.scores import safe_integer
 from touchline.operators.skew import SplitWindow, attach, following, previous, top_rows
+from touchline.sources.partitions import spread
 from touchline.sources.payloads import (
     MATCHES,
     MAY_BE_USABLE,
@@ -60,20 +61,17 @@ def latest_elements(payloads: DataFrame, feed: Feed) -> tuple[DataFrame, int]:
 def _first_usable(payloads: DataFrame, feed: Feed, tries: int) -> DataFrame:
     """Per competition, the newest of its last payloads that ``is_usable``, or else the oldest of those."""
 
-    def parse(payload: Column) -> Column:
-        elements = body_elements(feed, payload["body"]).alias("elements")
-        return F.struct(*(payload[name].alias(name) for name in ("payload_id", "fetched_at")), elements)
-
     def keep_or_parse(so_far: Column, payload: Column) -> Column:
-        return F.when(F.array_size(so_far["elements"]) > 0, so_far).otherwise(parse(payload))
+        parsed = F.struct(payload["payload_id"], payload["fetched_at"], body_elements(feed, payload["body"]))
+        return F.when(F.array_size(so_far["elements"]) > 0, so_far).otherwise(parsed.cast(parsed_type))
 
+    parsed_type = f"STRUCT<payload_id: BIGINT, fetched_at: TIMESTAMP, elements: ARRAY<STRUCT<{feed.parsed_schema()}>>>"
     newest = top_rows(payloads, ["competition_id"], "fetched_at DESC, payload_id DESC", tries)
     queue = F.collect_list(F.struct("_rank", "payload_id", "fetched_at", "body"))
-    queues = newest.groupBy("competition_id").agg(queue.alias("queue"))
-    nothing = F.lit(None).cast(payloads.select(parse(F.struct("*"))).schema[0].dataType)
-    tried = F.aggregate(F.sort_array("queue"), nothing, keep_or_parse)
-    parsed = queues.select("competition_id", F.size("queue").alias("tries"), F.inline(F.array(tried)))
-    return parsed.selectExpr("*", "(array_size(elements) > 0) IS TRUE AS is_usable")
+    queues = spread(newest, "competition_id").groupBy("competition_id").agg(queue.alias("queue"))
+    tried = F.aggregate(F.sort_array("queue"), F.lit(None).cast(parsed_type), keep_or_parse)
+    found = queues.select("competition_id", F.size("queue").alias("tries"), F.inline(F.array(tried)))
+    return found.selectExpr("*", "(array_size(elements) > 0) IS TRUE AS is_usable")
 
 
 def newer_than_loaded(load: DataFrame, stored: DataFrame) -> DataFrame:

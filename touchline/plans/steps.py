@@ -31,7 +31,8 @@ def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def load_raw(warehouse: Warehouse, payloads: DataFrame, feed: Feed) -> DataFrame:
     """Land the responses that are news as JSON files, and load each competition's last usable one."""
     table, landing = RawTable(warehouse, feed), warehouse.path(f"landing/{feed.name}")
-    land_payloads(loads.newer_than_loaded(payloads, table.read()) if warehouse.has(feed.raw_table) else payloads, landing)
+    news = loads.newer_than_loaded(payloads, table.read()) if warehouse.has(feed.raw_table) else payloads
+    land_payloads(news, landing)
     rows, count = loads.latest_elements(read_landed_payloads(warehouse.spark, landing), feed)
     if count:
         table.replace_competitions(rows, count)

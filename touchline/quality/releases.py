@@ -34,7 +34,8 @@ class Releases:
         The other rows, and those without a season, go to ``quarantine/<build>/<mart>`` with their ``failed_tests``.
         Builds are numbered upwards. One that is not later than the last released is ignored.
         """
-        wrapped = (relations[name].selectExpr("season_id", f"{build}L AS build", f"struct(*) AS {name}") for name in MARTS)
+        origin = "season_id", f"{build}L AS build"
+        wrapped = (relations[name].selectExpr(*origin, f"struct(*) AS {name}") for name in MARTS)
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
         released = self._warehouse.keyed(_RELEASED, ["season_id"], rows.schema)
         if released.version() >= build:

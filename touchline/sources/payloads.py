@@ -48,6 +48,10 @@ class Feed(NamedTuple):
         schema = StructType.fromDDL(self.element_schema)
         return self._replace(element_schema=StructType([schema[field] for field in fields]).toDDL())
 
+    def parsed_schema(self) -> str:
+        """The schema of an element as it is parsed, with its times still as text."""
+        return self.element_schema.replace(" TIMESTAMP", " STRING")
+
     def loaded_schema(self) -> StructType:
         """The schema of an element beside the ids and time of its payload."""
         payload = StructType.fromDDL(PAYLOAD_SCHEMA)
@@ -130,7 +134,7 @@ def body_elements(feed: Feed, body: Column | str = "body") -> Column:
     Missing and unreadable fields are null. Only a body that does not fit the declared schema as a
     whole is read a second time, element by element, so that one odd element harms no other.
     """
-    schema = feed.element_schema.replace(" TIMESTAMP", " STRING")
+    schema = feed.parsed_schema()
     one_by_one = F.transform(body_texts(feed, body), lambda text: F.from_json(text, schema, _STRICT_JSON))
     return F.coalesce(_body_array(body, feed, f"STRUCT<{schema}>"), one_by_one)
 

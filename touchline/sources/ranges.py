@@ -41,8 +41,9 @@ class KeyRanges:
 
     def cluster(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Lay rows out so that each partition is one sorted range. ``spread_by`` tells the rows of a hot key apart."""
-        keyed = rows.selectExpr("*", self._key(f"{spread_by}, spark_partition_id()")).withColumn("_bounds", self._bounds)
-        ranged = keyed.selectExpr("*", *steps_reached("_range", "_key", "_bounds", self._count - 1))
+        keyed = rows.selectExpr("*", self._key(f"{spread_by}, spark_partition_id()"))
+        search = steps_reached("_range", "_key", "_bounds", self._count - 1)
+        ranged = keyed.withColumn("_bounds", self._bounds).selectExpr("*", *search)
         dealt = ranged.select(*rows.columns, "_range").repartitionById(self._count, "_range")
         return dealt.drop("_range").sortWithinPartitions(*self._columns)
 
