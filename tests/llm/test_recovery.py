@@ -1,5 +1,8 @@
 """Operators that number or rank rows inside tasks give the same result when tasks are lost and run again."""
 
+from contextlib import ExitStack
+
+import numpy as np
 import pytest
 from pyspark import TaskContext
 
@@ -7,8 +10,10 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, patchwork, strain, words
 from tests.parallel import side_by_side
 from tests.support import values
+from touchline.llm import token_files
 from touchline.llm.minhash import MinHash, find_near_duplicates
-from touchline.llm.scratch import Scratch
+from touchline.llm.quantization import Quantizer, compress_vectors
+from touchline.llm.scratch import _RELEASE_SHUFFLES, Scratch, _releasing_shuffles
 from touchline.llm.substring_dedup import remove_repeated_passages
 from touchline.llm.suffix_dedup import remove_repeated_bytes
 
@@ -47,3 +52,38 @@ def test_lost_tasks_change_nothing(spark, request, name):
         assert found == sorted(tuple(row[:3]) for row in expected(DOCS, width))
 
     side_by_side(spark, request, check)
+
+
+def test_lost_tasks_change_no_vector_code(spark):
+    vectors = np.random.default_rng(1).normal(0, 0.2, (90, 4)).tolist()
+    table = documents(spark, enumerate(vectors), "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    coded, _ = compress_vectors(table, Quantizer(parts=2, entries=5))
+    expected, _ = brute_force.product_codes(vectors, 2, 5, 2)
+    assert [row[1:] for row in values(coded, "vec_id", "code", "error")] == expected
+
+
+def test_a_task_that_is_lost_after_writing_token_files_leaves_none_behind(spark, tmp_path, monkeypatch):
+    fill_files = token_files._fill_files
+
+    def fail_once(batches, file_tokens):
+        yield from fill_files(batches, file_tokens)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made to fail")
+
+    def written(name):
+        corpus = token_files.write_token_files(documents(spark, DOCS), str(tmp_path / name), file_tokens=999)
+        return values(corpus.documents())
+
+    undisturbed = written("undisturbed")
+    monkeypatch.setattr(token_files, "_fill_files", fail_once)
+    assert written("disturbed") == undisturbed
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    before, first, second = spark.conf.get(_RELEASE_SHUFFLES), ExitStack(), ExitStack()
+    for write in (first, second):
+        write.enter_context(_releasing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(_RELEASE_SHUFFLES) == "true"
+    second.close()
+    assert spark.conf.get(_RELEASE_SHUFFLES) == before

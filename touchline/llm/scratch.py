@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,10 @@ from touchline.sources.scratch import Measured, measured, scratch_folder, shared
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session with writes under way: how many they are, and what the setting was before the first.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_counting = threading.Lock()
+
 
 class Scratch:
     """Stores results as Parquet tables, which cuts their lineage and outlives any executor."""
@@ -24,12 +29,8 @@ class Scratch:
         """Compute rows once and read them back. The shuffle files behind them are released at once."""
         spark = rows.sparkSession
         path = (self._folder / uuid.uuid4().hex).path
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(spark):
             rows.write.parquet(path, compression="zstd")
-        finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
     def store_measured(self, rows: DataFrame, *aggregates: str) -> Measured:
@@ -37,6 +38,24 @@ class Scratch:
         return measured(self.store, rows, *aggregates)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for a whole session, so only the last of overlapping writes puts it back."""
+    with _counting:
+        writes, before = _writing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writing[spark] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _counting:
+            writes, _ = _writing.pop(spark)
+            if writes > 1:
+                _writing[spark] = writes - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def working_scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Space for tables that are removed when the block ends."""
