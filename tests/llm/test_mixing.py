@@ -1,7 +1,9 @@
 """Budgets worked out by hand, and the selection that follows from them."""
 
+import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,24 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, epochs, expecte
     assert {" ".join(row["path"]): row["budget"] for row in budgets} == dict(zip(LEAVES, expected))
 
 
+def test_budgets_equal_those_of_handing_out_one_token_at_a_time(spark):
+    dice = random.Random(4)
+    supplies = {path: dice.choice([3, 20, 400]) for path in product("abc", "def", "ghi") if dice.random() < 0.8}
+    weights = {name: dice.randint(1, 5) for name in "abcdefghi"}
+    given = Counter()
+
+    def satiety(path):
+        return [((given[path[:depth]] + 0.5) / weights[name], name) for depth, name in enumerate(path, 1)]
+
+    for _ in range(1500):
+        leaf = min((path for path, supply in supplies.items() if given[path] < supply), key=satiety)
+        given.update(leaf[:depth] for depth in (1, 2, 3))
+    leaves = literal_table(spark, supplies.items(), "path ARRAY<STRING>, tokens BIGINT")
+    budgets = records(leaf_budgets(leaves, Recipe(dict.fromkeys(("domain", "lang", "source"), weights)), 1500))
+    found = {tuple(row["path"]): row["budget"] for row in budgets}
+    assert sum(found.values()) == 1500 and found == pytest.approx({path: given[path] for path in supplies}, abs=1)
+
+
 def test_each_leaf_gives_whole_epochs_and_then_the_longest_prefix_that_fits(spark, monkeypatch):
     rows = [(number, prose(1 + number % 9, number), "big" if number % 10 else None) for number in range(600)]
     docs = documents(spark, rows, SCHEMA)
