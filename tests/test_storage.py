@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from datetime import date
 from itertools import pairwise
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import values
+from tests.support import final_plan, spoil_other_buckets, values
 from touchline.functions.expressions import literal_table
 from touchline.sources import scratch
 from touchline.sources.files import Folder
@@ -30,7 +31,8 @@ def table(spark, tmp_path):
 
 
 def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, rows):
-    table = KeyedTable(Folder(spark, tmp_path), ["key"], StructType.fromDDL(SCHEMA), compact_after=2, bucketed=True)
+    folder = Folder(spark, tmp_path / "table")
+    table = KeyedTable(folder, ["key"], StructType.fromDDL(SCHEMA), compact_after=2, bucketed=True)
     table.replace(rows((None, "old"), *((key, "old") for key in range(40))))
     table.replace(rows((7, "new")), keys=rows((8, None)))
     table.replace(rows())
@@ -39,9 +41,22 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, rows):
     assert values(table.lookup(rows())) == []
 
     table.replace(rows())
-    found = KeyedTable(Folder(spark, tmp_path), ["key"]).lookup(spark.sql("SELECT int(7) AS key"))
+    spoil_other_buckets(spark, str(tmp_path), 7)
+    found = KeyedTable(folder, ["key"]).lookup(spark.sql("SELECT int(7) AS key"))
     assert values(found) == [(7, "new")]
-    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+    assert re.search(r"PartitionFilters: \[[^\]]*_bucket", final_plan(found))
+
+
+def test_buckets_multiply_as_a_table_grows(spark, tmp_path, rows, monkeypatch):
+    table = KeyedTable(Folder(spark, tmp_path), ["key"], StructType.fromDDL(SCHEMA), bucketed=True)
+    table.replace(rows(*((key, "old") for key in range(300))))
+    monkeypatch.setattr("touchline.sources.keyed_table.BUCKET_BYTES", Folder(spark, tmp_path).size() // 20)
+    for attempt in ("first attempt", "new"):
+        table.replace(rows((7, attempt)), version=1)
+    assert len(list(tmp_path.glob("0000000000-whole/_bucket=*"))) == 32
+    wanted = rows(*((key, None) for key in range(5, 9)))
+    assert values(table.lookup(wanted)) == [(5, "old"), (6, "old"), (7, "new"), (8, "old")]
+    assert values(table.lookup(wanted, before=1), "text") == [("old",)] * 4 and table.read().count() == 300
 
 
 def test_a_lookup_needs_no_buckets(table, rows):

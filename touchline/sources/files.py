@@ -62,6 +62,11 @@ class Folder:
         """Like :meth:`names`, but only files and partitions that Spark would read, without markers."""
         return [name for name in self.names() if "=" in name or not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        system, path = self._handle
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> Folder:
         """Make sure that the folder and its parents exist."""
         system, path = self._handle

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -14,7 +15,11 @@ from touchline.functions.expressions import exprs, literal_table
 from touchline.operators.skew import attach, sharing_keys
 from touchline.sources.files import Folder
 
+# A bucketed table starts with this many buckets, and doubles them whenever they outgrow this many bytes each.
 BUCKETS = 16
+BUCKET_BYTES = 32 << 20
+
+_COUNT_MARK = "_buckets-"
 
 
 class _Commit(NamedTuple):
@@ -36,6 +41,7 @@ class KeyedTable:
     on the older folders are no longer read.
 
     A ``bucketed`` table partitions its folders by a hash of the first key column, which makes :meth:`lookup` cheap.
+    Each folder records its number of buckets. A table that has outgrown them is written out whole with more.
     """
 
     def __init__(
@@ -71,9 +77,10 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the values that ``wanted`` has in the first key column. Opens only their buckets."""
-        touched = wanted.agg(F.collect_set(self._bucket())).first()[0]
-        skipped = {f"_bucket={number}" for number in range(BUCKETS) if number not in touched}
-        return sharing_keys(self._merged(self._live_commits(before), skipped), wanted, self._key[0])
+        commits, touched = self._live_commits(before), None
+        if buckets := self._buckets(commits):
+            touched = F.col("_bucket").isin(wanted.agg(F.collect_set(self._bucket(buckets))).first()[0])
+        return sharing_keys(self._merged(commits, touched), wanted, self._key[0])
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored.
@@ -84,33 +91,45 @@ class KeyedTable:
         earlier = self._live_commits(version)
         if version is None:
             version = earlier[-1].version + 1 if earlier else 0
-        if len(earlier) > self._compact_after:
-            self._write(_Commit(earlier[-1].version, is_whole=True), self.read(before=version))
+        buckets = self._buckets(earlier)
+        # A table that has just been written out whole cannot be so again under the same number.
+        if self._bucketed and not (earlier and earlier[-1].is_whole):
+            filled = sum((self._folder / commit.name).size() for commit in earlier) // BUCKET_BYTES
+            buckets = max(buckets, BUCKETS, 1 << filled.bit_length())
+        if len(earlier) > self._compact_after or (earlier and buckets != self._buckets(earlier)):
+            self._write(_Commit(earlier[-1].version, is_whole=True), buckets, self.read(before=version))
         commit = _Commit(version, is_whole=False)
-        self._write(commit, rows, keys if earlier else None)
+        self._write(commit, buckets, rows, keys if earlier else None)
         return self._rows_of([commit])
 
-    def _bucket(self) -> Column:
+    def _buckets(self, commits: Sequence[_Commit]) -> int:
+        """How many buckets each of the live commits has; 0 if they are not bucketed."""
+        names = (self._folder / commits[0].name).names() if commits else []
+        return next((int(name.removeprefix(_COUNT_MARK)) for name in names if name.startswith(_COUNT_MARK)), 0)
+
+    def _bucket(self, buckets: int) -> Column:
         first = self._schema[self._key[0]]
-        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), BUCKETS)
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), buckets)
 
-    def _merged(self, commits: Sequence[_Commit], skipped: Collection[str] = ()) -> DataFrame:
-        rows = self._scan(commits, skipped).where("NOT _removed")
+    def _merged(self, commits: Sequence[_Commit], touched: Column | None = None) -> DataFrame:
+        rows = self._scan(commits, touched).where("NOT _removed")
         if len(commits) > 1:
-            latest = self._scan(commits[1:], skipped).groupBy(*self._key).agg(*exprs("max(_version) AS _latest"))
+            latest = self._scan(commits[1:], touched).groupBy(*self._key).agg(*exprs("max(_version) AS _latest"))
             rows = attach(rows, latest, self._key).where("_latest IS NULL OR _version = _latest")
         return rows.select(*self._schema.names)
 
-    def _write(self, commit: _Commit, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def _write(self, commit: _Commit, buckets: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         stored = rows.selectExpr(*self._schema.names, "false AS _removed")
         if removed is not None:
             markers = removed.selectExpr(*self._key, "true AS _removed")
             stored = stored.unionByName(markers, allowMissingColumns=True)
         stored = stored.selectExpr("*", f"{commit.version}L AS _version")
         target = self._folder / commit.name
-        if self._bucketed:
-            stored = stored.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
-        stored.write.parquet(target.path, mode="overwrite", partitionBy="_bucket" if self._bucketed else None)
+        if buckets:
+            stored = stored.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+        stored.write.parquet(target.path, mode="overwrite", partitionBy="_bucket" if buckets else None)
+        if buckets:
+            (target / f"{_COUNT_MARK}{buckets}").create()
         target.mark_complete()
 
     def _stored_schema(self) -> StructType:
@@ -123,14 +142,15 @@ class KeyedTable:
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         return self._scan(commits).where("NOT _removed").select(*self._schema.names)
 
-    def _scan(self, commits: Sequence[_Commit], skipped: Collection[str] = ()) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], touched: Column | None = None) -> DataFrame:
         schema = StructType(list(self._schema)).add("_removed", "boolean").add("_version", "long")
-        parts = [self._folder / commit.name for commit in commits]
-        if skipped:
-            parts = [folder / name for folder in parts for name in folder.data_names() if name not in skipped]
-        if not parts:
-            return literal_table(self._folder.spark, [], schema)
-        return self._folder.spark.read.schema(schema).parquet(*(part.path for part in parts), recursiveFileLookup=True)
+        spark, paths = self._folder.spark, [(self._folder / commit.name).path for commit in commits]
+        if not paths:
+            return literal_table(spark, [], schema)
+        if touched is None:
+            return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        reader = spark.read.schema(schema.add("_bucket", "long"))
+        return reduce(DataFrame.union, map(reader.parquet, paths)).where(touched).drop("_bucket")
 
     def _commits(self) -> Iterator[_Commit]:
         """The finished commits, newest first."""
