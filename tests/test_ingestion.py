@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import oddities
-from tests.builders import frame, match, payload, response
+from tests.builders import frame, match, payload, response, update
 from tests.support import assert_same_rows, at, run_sql, values
 from touchline.operators import loads
-from touchline.plans import ingestion, streams
+from touchline.plans import ingestion, quality, streams
 from touchline.plans.sql import statement
 from touchline.sources.payloads import MATCHES, body_elements
 from touchline.sources.raw_table import RawTable
@@ -206,3 +206,20 @@ def test_the_order_and_repetition_of_loads_change_no_history(spark, odd_dir, war
     for load in (newer, older, older):
         history = upsert(Warehouse(spark, warehouse_dir), frame(spark, table, load))
     assert_same_rows(history, run_sql(statement(expected), odd_dir))
+
+
+def test_freshness_by_hand(spark, tables):
+    sound, squad = response("matches", [match(1, 1, 2, (1, 0)), match(2, 1, 2, day=400)]), '{"teams":[{"id":1}]}'
+    # Competition 1 is up to date. 2 has an unfinished past match, a failed fetch and news. 3 has no teams.
+    fetches = [payload(1, sound, day=2), payload(2, listing(5), competition=2, day=1), payload(4, sound, competition=3)]
+    data_dir = tables(
+        match_payloads=[*fetches, payload(3, None, competition=2, day=3, status=500), payload(5, sound, day=999)],
+        team_payloads=[payload(1, squad), payload(2, squad, competition=2)],
+        match_updates=[update(1, match(1, 1, 2), 5), *(update(n, match(5, 1, 2, competition=2), 9000) for n in (2, 3))],
+    )
+    first, second, third = (at(f"2025-08-{day}T19:00") for day in (15, 16, 17))
+    assert values(quality.source_freshness(spark, data_dir)) == [
+        (1, third, first, 0, 0, 0, False),
+        (2, second, first, 1, 1, 1, True),
+        (3, first, None, 0, 0, 0, True),
+    ]
