@@ -9,6 +9,11 @@ def exact_sum(value: str) -> str:
     return f"(CAST(sum(shiftright({value}, 32)) AS DECIMAL(20, 0)) * {2**32} + sum({value} & {2**32 - 1}))"
 
 
+def nearest_sum(value: str) -> str:
+    """SQL for the double nearest to :func:`exact_sum`, which spares the arithmetic of wide decimals."""
+    return f"(sum(shiftright({value}, 32)) * {2**32}D + sum({value} & {2**32 - 1}))"
+
+
 def rounded_ratio(total: str, count: str) -> Column:
     """The exact quotient of two integers to 2 places, halves away from zero; null for no count.
 
@@ -16,7 +21,8 @@ def rounded_ratio(total: str, count: str) -> Column:
     nearest double to 0.575 lies below it.
     """
     raised = f"(abs({total} * 100D) / nullif({count}, 0) + 0.5D)"
-    return F.expr(f"IF({total} < 0, {raised} % 1 - {raised}, {raised} - {raised} % 1) / 100D")
+    # Adding zero turns a negative zero into a plain one.
+    return F.expr(f"signum({total}) * ({raised} - {raised} % 1) / 100D + 0D")
 
 
 def points_per_game(points: str, played: str) -> Column:

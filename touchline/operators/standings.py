@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from touchline.functions.expressions import exprs, listed
-from touchline.functions.numbers import exact_sum, rounded_ratio
+from touchline.functions.numbers import exact_sum, nearest_sum, rounded_ratio
 from touchline.operators.skew import first_rows, with_position
 from touchline.operators.staging import finished_matches
 from touchline.sources.scratch import materialize_lookup
@@ -39,7 +39,7 @@ def _goal_averages() -> list[Column]:
     for venue, played_there in (("home", "is_home"), ("away", "NOT is_home")):
         for goals in ("goals_scored", "goals_against"):
             value = f"CASE WHEN {played_there} THEN {goals} END"
-            averages.append(rounded_ratio(exact_sum(value), f"count({value})").alias(f"avg_{venue}_{goals}"))
+            averages.append(rounded_ratio(nearest_sum(value), f"count({value})").alias(f"avg_{venue}_{goals}"))
     return averages
 
 
