@@ -11,10 +11,10 @@ from tests.builders import four_team_season, frame, match, rates
 from tests.support import assert_same_rows, final_plan, keyed, records, run_sql, values
 from touchline.forecast import merit, points, scenarios
 from touchline.forecast.draws import alias_tables
-from touchline.forecast.elimination import elimination_proofs
+from touchline.forecast.elimination import Rivals, elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
 from touchline.forecast.season import SeasonForecast
-from touchline.functions.expressions import literal_table
+from touchline.functions.expressions import exprs, literal_table
 from touchline.operators.groups import map_groups
 from touchline.operators.standings import TABLE_CRITERIA
 from touchline.operators.validation import validated_matches
@@ -429,21 +429,69 @@ def test_a_season_with_over_5000_contested_matches_is_decided(spark):
     assert (verdicts[1, 100], verdicts[2, 100], verdicts[1, 101]) == ("squeezed_out", "possible", "out_of_reach")
 
 
-def test_a_search_gets_only_one_component_of_rivals(spark, monkeypatch):
-    largest = []
+@pytest.fixture
+def searchers(monkeypatch):
+    """How many sides of matches and how many branches each searcher has been given."""
+    given = []
 
     def measuring(rows, keys, *others):
-        largest.append(rows.where("side IS NOT NULL").groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        counts = rows.groupBy(*keys).agg(*exprs("count(side) AS sides", "count(fixed) AS branches"))
+        given.extend(values(counts, "sides", "branches"))
         return map_groups(rows, keys, *others)
 
     monkeypatch.setattr("touchline.forecast.elimination.map_groups", measuring)
+    return given
+
+
+def seasons_of(*races):
+    """A season for each race, which is the points of teams 0, 1, ... and the pairs of them that have yet to meet."""
+    seasons = {}
+    for season, (table, pairs) in enumerate(races):
+        draws = [(team, 100 * (team + 1) + draw, (0, 0)) for team, total in enumerate(table) for draw in range(total)]
+        seasons[season] = dict(enumerate([(*pair, None) for pair in pairs] + draws, season * 10_000))
+    return seasons
+
+
+def test_a_search_gets_only_one_component_of_rivals(spark, searchers):
     # Team 0 has finished on 30 points. Four pairs of rivals meet, and all play team 9, which cannot pass it.
-    # In the second season, two of the pairs have no room for any result.
+    # In the second season, two of the pairs have no room for any result. In the third, two triangles need a win each.
     pairs = [(1, 2), (3, 4), (5, 6), (7, 8), *((rival, 9) for rival in range(1, 9))]
-    seasons = {}
-    for season, table in enumerate([[30, *[29] * 8, 6], [*[30] * 5, *[29] * 4, 6]]):
-        draws = [(team, 100 + draw, (0, 0)) for team, total in enumerate(table) for draw in range(total)]
-        seasons[season] = dict(enumerate([(*pair, None) for pair in pairs] + draws, season * 1000))
+    triangles = [(1, 2), (2, 3), (3, 1), (4, 5), (5, 6), (6, 4), *pairs[3:]]
+    seasons = seasons_of(
+        ([30, *[29] * 8, 6], pairs), ([*[30] * 5, *[29] * 4, 6], pairs), ([30, *[29, 27, 26] * 2, 29, 29, 6], triangles)
+    )
     verdicts = proved_verdicts(spark, seasons)
-    assert [verdicts[season, 0] for season in seasons] == ["possible", "squeezed_out"]
-    assert max(largest) == 6
+    assert [verdicts[season, 0] for season in seasons] == ["possible", "squeezed_out", "possible"]
+    assert [sides for sides, _ in searchers] == [6, 6]
+
+
+def test_peeling_and_sums_settle_a_chain_and_a_crowded_ring_without_any_search(spark, searchers):
+    # In the chain, each rival has room for one win, which it can only be given once its other match is lost.
+    chain = [30, 27, 27, 27, 30], [(1, 2), (2, 3), (3, 4)]
+    ring = [30, 29, 28, 28], [(1, 2), (2, 3), (3, 1)]
+    verdicts = proved_verdicts(spark, seasons_of(chain, ring))
+    assert (verdicts[0, 0], verdicts[1, 0], searchers) == ("possible", "squeezed_out", [])
+
+
+def test_outsiders_on_equal_points_share_one_search(spark, searchers):
+    verdicts = proved_verdicts(spark, seasons_of(([29, 27, 26, *[30] * 12], [(0, 1), (1, 2), (2, 0)])))
+    assert {verdicts[0, team] for team in range(15)} == {"possible"} and searchers == [(6, 1)]
+
+
+def test_one_graph_answers_every_question_as_trying_all_endings_does():
+    dice = random.Random(8)
+    for _ in range(60):
+        table, pairs = [dice.randint(4, 9) for _ in range(5)], [dice.sample(range(5), 2) for _ in range(6)]
+        sides = [[*ends, key, table[ends[0]]] for key, pair in enumerate(pairs) for ends in (pair, pair[::-1])]
+        rivals, games = Rivals(sorted(sides)), {key: (*pair, None) for key, pair in enumerate(pairs)}
+        endings = itertools.product(*([*pair, None] for pair in pairs))
+        gains = [final_points(games, dict(enumerate(ending))) for ending in endings]
+        for member, ceiling in itertools.product([None, 0, 1], range(9, 13)):
+            wins, branches = None, [([], 0)]
+            while branches and wins is None:
+                wins, unfinished = rivals.search(member, ceiling, *branches.pop(), dead_ends=1)
+                branches += unfinished
+            own_wins = {key: member for key, pair in enumerate(pairs) if member in pair}
+            candidates = gains if wins is None else [final_points(games, dict(wins) | own_wins)]
+            best = min(max(table[team] + gain[team] for team in gain if team != member) for gain in candidates)
+            assert (best <= ceiling) == (wins is not None)

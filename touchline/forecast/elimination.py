@@ -1,19 +1,26 @@
 """Who can still come first, given that rivals must take points off each other.
 
 A team can come first if some results leave nobody with more points. Each season has a *baseline*, in which
-the teams that cannot reach the leader beat those that can, and every other match is drawn. A team's best
-case departs from it only by some *decisive results*: its own wins, and a few wins among its rivals.
+harmless teams win their matches and every other match is drawn. A team's best case departs from it only
+by some *decisive results*: its own wins, and a few wins among its rivals.
 
-With three points for a win the question is NP-complete (Bernholt et al., 1999). Sums settle nearly
-every team. The rest are searched for to the end, with a flow bound to cut off hopeless branches. A search
-that drags on is split into branches, which a further pass shares out over the cluster.
-Rivals that have no bearing on each other are searched apart, one connected component at a time.
+With three points for a win the question is NP-complete (Bernholt et al., 1999), so joins and sums shrink it first:
+
+1. A rival that could win all its matches without passing anyone in doubt is harmless. Its wins leave its
+   opponents fewer matches, which can make them harmless in turn, so the graph is peeled layer by layer.
+2. What is left falls into connected components, which have no bearing on each other.
+3. A component is settled for a team if draws keep every rival down, or if even draws give out too many points.
+
+The rest is searched to the end, with a flow bound to cut off hopeless branches. Teams outside a component share
+one search of it if they can reach the same points. A search that drags on is split into branches, which a
+further pass shares out over the cluster.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Generator
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -21,32 +28,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.functions.expressions import exprs
+from touchline.functions.expressions import exprs, literal_table
 from touchline.operators.groups import Batches, each_group, map_groups
 from touchline.operators.skew import attach
 from touchline.operators.staging import match_sides, open_fixtures
 from touchline.operators.standings import SEASON_TEAM
 from touchline.operators.tables import points_range
-from touchline.ratings.pools import both_ways, connected_components
-from touchline.sources.scratch import materialize, stage_measured
+from touchline.ratings.pools import connected_components
+from touchline.sources.partitions import task_slots
+from touchline.sources.scratch import materialize, materialize_measured, stage_measured
+
+# Peeling goes on while a layer takes away more than this share of the matches, so the layers are few.
+_WORTHWHILE_LAYER = 0.1
 
-# In the first pass the searches of a component are shared out over this many tasks. Each pass adds as many.
-_SEARCHERS = 16
+# Most searches end at once, so at first a component is copied only once for this many of them.
+_FIRST_SEARCHES_PER_COPY = 32
 
 # An unfinished search is split into at most this many branches.
 _BRANCHES = 8
 
 _COMPONENT = ["season_id", "component"]
-_SEARCH = [*SEASON_TEAM, "component"]
+_MEMBER = [*_COMPONENT, "team_id"]
+
+# A search asks whether a component can be held to some points, if the given member, or none, wins all its matches.
+_SEARCH = [*_COMPONENT, "max_points", "member_id"]
 
 # A branch is where a search stood: how many defeats it had ``tried`` at each depth, and how many depths are ``fixed``.
 _SEARCHED = pa.schema(
     {
-        **dict.fromkeys([*_SEARCH, "max_points"], pa.int64()),
+        **dict.fromkeys(_SEARCH, pa.int64()),
         "wins": pa.list_(pa.struct({"match_id": pa.int64(), "winner_id": pa.int64()})),
         "unfinished": pa.list_(pa.struct({"tried": pa.list_(pa.int32()), "fixed": pa.int32()})),
     }
 )
+_Outcome = tuple[list[tuple[int, int]] | None, list[tuple[list[int], int]]]
 
 
 def elimination_proofs(matches: DataFrame, dead_ends_per_pass: int = 20_000) -> DataFrame:
@@ -72,7 +87,9 @@ def elimination_proofs(matches: DataFrame, dead_ends_per_pass: int = 20_000) ->
     drawing = contested.groupBy(*SEASON_TEAM, "total_points").count()
     bars = materialize(drawing.groupBy("season_id").agg(*exprs("max(total_points + count) AS bar")))
     doubtful = attach(contenders, bars, ["season_id"], "inner").where("max_points < bar")
-    searched = materialize(_search_all(doubtful, contested, dead_ends_per_pass))
+    ceilings = materialize(doubtful.groupBy("season_id").agg(*exprs("min(max_points) AS ceiling")))
+    core, harmless_wins = _peel(attach(contested, ceilings, ["season_id"], "inner"))
+    searched = materialize(_needed_wins(doubtful, materialize(_with_components(core)), dead_ends_per_pass))
     squeezed = searched.where("match_id IS NULL").selectExpr(*SEASON_TEAM, "'squeezed_out' AS finding").distinct()
     verdicts = teams.join(squeezed, list(SEASON_TEAM), "left").selectExpr(
         *ranges.columns, "IF(max_points < leader_points, 'out_of_reach', coalesce(finding, 'possible')) AS verdict"
@@ -81,9 +98,8 @@ def elimination_proofs(matches: DataFrame, dead_ends_per_pass: int = 20_000) ->
     own_wins = remaining.selectExpr(*SEASON_TEAM, "match_id", "team_id AS winner_id")
     decisive = own_wins.union(searched.where("match_id IS NOT NULL")).selectExpr("*", "'possible' AS verdict")
     proved = [*SEASON_TEAM, "verdict"]
-    baseline = remaining.where("is_contested IS NULL").selectExpr(
-        "season_id", "'baseline' AS verdict", "match_id", "opponent_team_id AS winner_id"
-    )
+    outsider_wins = remaining.where("is_contested IS NULL").select("season_id", "match_id", "opponent_team_id")
+    baseline = harmless_wins.union(outsider_wins).selectExpr("*", "'baseline' AS verdict")
     return (
         attach(verdicts, decisive.select(proved).distinct(), proved, "anti")
         .unionByName(attach(decisive, verdicts, proved, "inner"), allowMissingColumns=True)
@@ -98,50 +114,80 @@ def _remaining_sides(sides: DataFrame, contenders: DataFrame) -> DataFrame:
     return attach(attach(remaining, contenders, SEASON_TEAM, "inner"), opponents, ["season_id", "opponent_team_id"])
 
 
-def _component_sides(contested: DataFrame, ceilings: DataFrame) -> DataFrame:
-    """Both sides of the matches of rivals that can pass their season's ``ceiling``, each with its ``component``.
-
-    Any other rival has room to win all its matches, so it does not tie its opponents together.
+def _peel(sides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let the rivals that cannot pass their season's ``ceiling`` win. Gives the sides that are left, and those wins."""
+    kept, wins = [*SEASON_TEAM, "opponent_team_id", "match_id", "total_points", "ceiling"], []
+    while True:
+        rivals = sides.groupBy(*SEASON_TEAM, "total_points", "ceiling").count()
+        harmless = rivals.where("total_points + 3 * count <= ceiling")
+        for end in ("team_id", "opponent_team_id"):
+            ends = harmless.selectExpr("season_id", f"team_id AS {end}", f"team_id AS harmless_{end}")
+            sides = attach(sides, ends, ["season_id", end])
+        layer, counts = stage_measured(
+            sides.selectExpr(*kept, "least(harmless_team_id, harmless_opponent_team_id) AS winner_id"),
+            "count(*) AS sides",
+            "count(winner_id) AS decided",
+        )
+        wins.append(layer.where("winner_id = team_id").select("season_id", "match_id", "winner_id"))
+        sides = layer.where("winner_id IS NULL").select(*kept)
+        if not _WORTHWHILE_LAYER * counts["sides"] < counts["decided"] < counts["sides"]:
+            return sides, reduce(DataFrame.union, wins)
+
+
+def _with_components(sides: DataFrame) -> DataFrame:
+    """Add the ``component`` of rivals that each side belongs to."""
+    sides = sides.selectExpr("*", "concat_ws(' ', season_id, team_id) AS node")
+    links = sides.selectExpr("node", "concat_ws(' ', season_id, opponent_team_id) AS neighbour").distinct()
+    labels = connected_components(links).selectExpr("node", "bigint(substring_index(component, ' ', -1)) AS component")
+    return attach(sides, labels, ["node"], "inner").drop("node")
+
+
+def _open_questions(doubtful: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each doubtful team with the components in which draws will not do, and whether sums show one to be ``hopeless``.
+
+    A match gives out at least two points, so rivals together get no fewer than by drawing.
     """
-    rivals = attach(contested.groupBy(*SEASON_TEAM, "total_points").count(), ceilings, ["season_id"], "inner")
-    threats = rivals.where("total_points + 3 * count > ceiling").selectExpr(
-        *SEASON_TEAM, "concat_ws(' ', season_id, team_id) AS node"
+    members = sides.groupBy(*_MEMBER, "total_points", "ceiling").count()
+    components = members.groupBy(*_COMPONENT, "ceiling").agg(
+        *exprs("max(total_points + count) AS bar", "sum(total_points + count) AS given_out", "count(*) AS members")
+    )
+    tight = components.where("ceiling < bar")
+    asked = attach(doubtful.select(*SEASON_TEAM, "max_points"), tight, ["season_id"], "inner")
+    own_shares = members.selectExpr(*_MEMBER, "team_id AS member_id", "total_points + 2 * count AS own_share")
+    return attach(asked.where("max_points < bar"), own_shares, _MEMBER).selectExpr(
+        *_SEARCH,
+        "team_id",
+        "given_out - coalesce(own_share, 0) > max_points * (members - int(member_id IS NOT NULL)) AS hopeless",
     )
-    match = ["season_id", "match_id"]
-    ends = attach(contested, threats, SEASON_TEAM, "inner")
-    links = materialize(ends.groupBy(*match).agg(*exprs("min(node) AS node", "max(node) AS other")))
-    placed = attach(links, connected_components(both_ways(links, "node", "other")), ["node"], "inner")
-    numbered = placed.selectExpr(*match, "bigint(substring_index(component, ' ', -1)) AS component")
-    return attach(contested, numbered, match, "inner")
 
 
-def _search_all(doubtful: DataFrame, contested: DataFrame, dead_ends: int) -> DataFrame:
+def _needed_wins(doubtful: DataFrame, sides: DataFrame, dead_ends: int) -> DataFrame:
     """The wins among rivals that each doubtful team needs, and a row without a match for each hopeless component."""
-    ceilings = materialize(doubtful.groupBy("season_id").agg(*exprs("min(max_points) AS ceiling")))
-    sides = materialize(_component_sides(contested, ceilings))
-    drawing = sides.groupBy(*_SEARCH, "total_points").count()
-    bars = drawing.groupBy(*_COMPONENT).agg(*exprs("max(total_points + count) AS bar"))
-    bars = attach(bars, ceilings, ["season_id"], "inner").where("ceiling < bar")
-    searches = attach(doubtful.drop("bar"), bars, ["season_id"], "inner").where("max_points < bar")
-    branches = materialize(searches).selectExpr(
-        *_SEARCH, "max_points", "CAST(array() AS ARRAY<INT>) AS tried", "0 AS fixed"
-    )
-    passes: list[DataFrame] = []
-    while True:
-        searched = _search_pass(branches, sides, _SEARCHERS * (len(passes) + 1), dead_ends)
+    questions, left = materialize_measured(_open_questions(doubtful, sides), "count_if(NOT hopeless) AS searches")
+    searches = questions.where("NOT hopeless").select(*_SEARCH).distinct()
+    branches = searches.selectExpr("*", "CAST(array() AS ARRAY<INT>) AS tried", "0 AS fixed")
+    passes = [literal_table(sides.sparkSession, [], from_arrow_schema(_SEARCHED))]
+    per_copy = _FIRST_SEARCHES_PER_COPY
+    while left["searches"]:
+        searched = _search_pass(branches, sides, per_copy, dead_ends)
         searched, left = stage_measured(searched, "count_if(size(unfinished) > 0) AS searches")
         passes.append(searched)
-        if not left["searches"]:
-            break
-        unproved = searched.join(searched.where("wins IS NOT NULL").select(*_SEARCH), _SEARCH, "anti")
-        branches = unproved.selectExpr(*_SEARCH, "max_points", "inline(unfinished)")
+        unproved = attach(searched, searched.where("wins IS NOT NULL").select(*_SEARCH), _SEARCH, "anti")
+        branches, per_copy = unproved.selectExpr(*_SEARCH, "inline(unfinished)"), 1
     proofs = reduce(DataFrame.union, passes).groupBy(*_SEARCH).agg(*exprs("min(wins) AS wins"))
-    return proofs.where("wins IS NULL OR size(wins) > 0").selectExpr(*SEASON_TEAM, "inline_outer(wins)")
+    answers = attach(questions, proofs, _SEARCH).where("wins IS NULL OR size(wins) > 0")
+    return answers.selectExpr(*SEASON_TEAM, "inline_outer(wins)")
+
 
+def _search_pass(branches: DataFrame, contested: DataFrame, per_copy: int, dead_ends: int) -> DataFrame:
+    """For each branch, the ``wins`` of a proof if one was found, or else the branches that are left ``unfinished``.
 
-def _search_pass(branches: DataFrame, contested: DataFrame, searchers: int, dead_ends: int) -> DataFrame:
-    """For each branch, the ``wins`` of a proof if one was found, or else the branches that are left ``unfinished``."""
-    asking = branches.selectExpr("*", f"pmod(xxhash64(team_id, tried), {searchers}) AS searcher")
+    A component is copied once ``per_copy`` of its branches, but no more often than tasks can run at once.
+    """
+    searchers = f"least(ceil(count(*) / {per_copy}), {task_slots(branches.sparkSession)}) AS searchers"
+    asking = attach(branches, branches.groupBy(*_COMPONENT).agg(*exprs(searchers)), _COMPONENT, "inner").selectExpr(
+        *branches.columns, "pmod(xxhash64(max_points, member_id, tried), searchers) AS searcher"
+    )
     sides = contested.selectExpr(*_COMPONENT, "array(team_id, opponent_team_id, match_id, total_points) AS side")
     copies = attach(sides, asking.select(*_COMPONENT, "searcher").distinct(), _COMPONENT, "inner")
     both = asking.unionByName(copies, allowMissingColumns=True)
@@ -151,44 +197,53 @@ def _search_pass(branches: DataFrame, contested: DataFrame, searchers: int, dead
 
 def _search(dead_ends: int, batch: pa.RecordBatch) -> Batches:
     for group in each_group(batch, [*_COMPONENT, "searcher"]):
-        sides = sorted(group["side"].drop_null().to_pylist())
+        rivals = Rivals(sorted(group["side"].drop_null().to_pylist()))
         branches = group.filter(group["side"].is_null()).to_pylist()
         for branch in branches:
-            rivals = Rivals(branch["team_id"], branch["max_points"], sides)
-            is_proved = rivals.search(branch["tried"], branch["fixed"], dead_ends)
-            branch.update(wins=rivals.wins if is_proved else None, unfinished=rivals.unfinished)
+            question = (branch[name] for name in ("member_id", "max_points", "tried", "fixed"))
+            branch["wins"], branch["unfinished"] = rivals.search(*question, dead_ends)
         yield pa.RecordBatch.from_pylist(branches, _SEARCHED)
 
 
 class Rivals:
-    """The matches among one team's rivals, at first all drawn, and each rival's room under the team's ceiling."""
+    """The matches of one component, all drawn. A search turns some into wins, and puts them back when it ends."""
 
-    def __init__(self, team: int, ceiling: int, sides: list[list[int]]):
-        self.wins: list[tuple[int, int]] = []
-        self.unfinished: list[tuple[list[int], int]] = []
-        self._room: dict[int, int] = {}
+    def __init__(self, sides: list[list[int]]):
+        self._points: dict[int, int] = {}
         self._drawn: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        self._wins: list[tuple[int, int]] = []
+        self._room: dict[int, int] = {}
         self._ruled_out: Counter[tuple[int, int]] = Counter()
         for rival, opponent, match, points in sides:
-            if team not in (rival, opponent):
-                self._room[rival] = self._room.get(rival, ceiling - points) - 1
-                self._drawn[rival][opponent].append(match)
+            self._points[rival] = self._points.get(rival, points) + 1
+            self._drawn[rival][opponent].append(match)
 
-    def search(self, tried: list[int], fixed: int, dead_ends: int) -> bool:
-        """Go depth first through the ways to turn draws into defeats. Is there one that leaves nobody short of room?
+    def search(self, member: int | None, ceiling: int, tried: list[int], fixed: int, dead_ends: int) -> _Outcome:
+        """Go depth first through the ways to turn draws into defeats, until no rival of ``member`` is above a ceiling.
 
         The search goes on after the defeats that were ``tried``, and never takes back the first ``fixed`` ones.
-        After ``dead_ends`` it stops, and leaves the rest of its work in ``unfinished``.
+        It gives the wins that it found, if any. After ``dead_ends`` it stops, and gives the branches that are left.
         """
-        trail, tried = [self._further_defeats() for _ in tried], list(tried)
+        self._room = {
+            rival: ceiling - points + len(self._drawn[rival].get(member, ()))
+            for rival, points in self._points.items()
+            if rival != member
+        }
+        trail = [self._further_defeats(False) for _ in tried]
         for defeats, count in zip(trail, tried, strict=True):
             for _ in range(count):
                 next(defeats)
+        outcome = self._descend(trail, list(tried), fixed, dead_ends)
+        for defeats in reversed(trail):
+            defeats.close()
+        return outcome
+
+    def _descend(self, trail: list[Generator[bool]], tried: list[int], fixed: int, dead_ends: int) -> _Outcome:
         has_failed = is_resuming = bool(tried)
         while min(self._room.values(), default=0) < 0:
             if not is_resuming:
                 # The first descent nearly always succeeds, so the costly bound waits until one has not.
-                trail.append(self._further_defeats() if not has_failed or self._shortfall_can_flow() else iter(()))
+                trail.append(self._further_defeats(has_failed))
                 tried.append(0)
             while not next(trail[-1], False):
                 has_failed, dead_ends = True, dead_ends - 1
@@ -196,11 +251,10 @@ class Rivals:
                 if len(trail) == fixed or not dead_ends:
                     # The choices nearest the root have the most work under them, so each becomes a branch.
                     depths = [*range(fixed, len(tried))[:_BRANCHES], len(tried)]
-                    self.unfinished = [(tried[:stop], start) for start, stop in pairwise(depths)]
-                    return False
+                    return None, [(tried[:stop], start) for start, stop in pairwise(depths)]
             tried[-1] += 1
             is_resuming = False
-        return True
+        return list(self._wins), []
 
     def _shortfall_can_flow(self) -> bool:
         """Whether every missing point can be passed along drawn matches to a rival with two points of room for it."""
@@ -227,32 +281,43 @@ class Rivals:
             room[rival] += 1
         return True
 
-    def _further_defeats(self) -> Iterator[bool]:
-        """Make, and on being resumed undo, each possible defeat of the rival with the least choice."""
+    def _further_defeats(self, checks_flow: bool) -> Generator[bool]:
+        """Make, and on being resumed or closed undo, each possible defeat of the rival with the least choice."""
         # A defeat takes one point from the loser and gives the winner two more.
         if sum(room if room < 0 else room // 2 for room in self._room.values()) < 0:
             return
         loser = min((rival for rival, room in self._room.items() if room < 0), key=self._best_room)
-        if self._best_room(loser) < 0:
+        if self._best_room(loser) < 0 or (checks_flow and not self._shortfall_can_flow()):
             return
-        winners = sorted(self._possible_winners(loser), key=self._room.get, reverse=True)
-        for winner in winners:
-            match = self._drawn[loser][winner].pop()
-            self._drawn[winner][loser].pop()
-            self.wins.append((match, winner))
-            self._room[loser] += 1
-            self._room[winner] -= 2
-            yield True
+        failed = []
+        try:
+            for winner in sorted(self._possible_winners(loser), key=self._room.get, reverse=True):
+                with self._defeat(loser, winner):
+                    yield True
+                failed.append((loser, winner))
+                self._ruled_out[loser, winner] += 1
+        finally:
+            self._ruled_out.subtract(failed)
+
+    @contextmanager
+    def _defeat(self, loser: int, winner: int) -> Generator[None]:
+        match = self._drawn[loser][winner].pop()
+        self._drawn[winner][loser].pop()
+        self._wins.append((match, winner))
+        self._room[loser] += 1
+        self._room[winner] -= 2
+        try:
+            yield
+        finally:
             self._room[loser] -= 1
             self._room[winner] += 2
-            self.wins.pop()
+            self._wins.pop()
             self._drawn[winner][loser].append(match)
             self._drawn[loser][winner].append(match)
-            self._ruled_out[loser, winner] += 1
-        self._ruled_out.subtract((loser, winner) for winner in winners)
 
     def _possible_winners(self, loser: int) -> list[int]:
-        return [other for other, left in self._drawn[loser].items() if left and not self._ruled_out[loser, other]]
+        rivals = (other for other, left in self._drawn[loser].items() if left and other in self._room)
+        return [rival for rival in rivals if not self._ruled_out[loser, rival]]
 
     def _best_room(self, rival: int) -> int:
         return self._room[rival] + sum(len(self._drawn[rival][other]) for other in self._possible_winners(rival))
