@@ -99,6 +99,31 @@ def test_compaction_keeps_the_rows_and_stops_reading_old_changes(table, rows):
     assert values(table.written_since(1).where("key = 9")) == [(9, "2"), (9, "3"), (9, "4")]
 
 
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path, rows, bucketed):
+    table = KeyedTable(Folder(spark, tmp_path), ["key"], StructType.fromDDL(SCHEMA), compact_after=2, bucketed=bucketed)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "IF(id < 10, 'old', md5(string(id))) AS text"))
+    first_files = set(table.read().inputFiles())
+    table.replace(rows((1, "a"), (None, "a")), keys=rows((2, None), (3, None)))
+    table.replace(rows((2, "back")), keys=rows((1, None), (2, None)))
+    # A fold that stopped before it had written anything.
+    (tmp_path / "0000000002-from0000000001").mkdir()
+    for attempt in ("first attempt", "c"):
+        table.replace(rows((4, attempt)), version=3)
+    table.replace(rows((5, "d")))
+
+    wanted = rows((None, None), *((key, None) for key in range(6)))
+    assert values(table.lookup(wanted)) == [(None, "a"), (0, "old"), (2, "back"), (4, "c"), (5, "d")]
+    assert values(table.lookup(wanted, before=2)) == [(None, "a"), (0, "old"), (1, "a"), (4, "old"), (5, "old")]
+    assert values(table.written_since(1)) == [(2, "back"), (4, "c"), (5, "d")]
+    later_files = set(table.read().inputFiles()) ^ first_files
+    assert {re.search(r"\d{10}-\w+", file)[0] for file in later_files} == {
+        "0000000003-from0000000001",
+        "0000000004-changes",
+    }
+    assert table.read().count() == 19_999
+
+
 def test_a_failed_write_leaves_the_old_table(spark, warehouse_dir, rows):
     Warehouse(spark, warehouse_dir).replace("t", rows((1, "old")))
     with pytest.raises(Exception, match="made to fail"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
@@ -19,16 +20,32 @@ from touchline.sources.files import Folder
 BUCKETS = 16
 BUCKET_BYTES = 32 << 20
 
+# Compaction leaves a folder alone if it is more than this many times as large as all later ones together.
+_SETTLED_RATIO = 2
+
 _COUNT_MARK = "_buckets-"
 
 
 class _Commit(NamedTuple):
+    """The folder of one change, or of all the changes ``folded_from`` some version up to this one."""
+
     version: int
-    is_whole: bool
+    folded_from: int | None = None
+
+    @property
+    def first(self) -> int:
+        return self.version if self.folded_from is None else self.folded_from
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}-{'whole' if self.is_whole else 'changes'}"
+        kind = {None: "changes", 0: "whole"}.get(self.folded_from, f"from{self.first:010d}")
+        return f"{self.version:010d}-{kind}"
+
+    @classmethod
+    def named(cls, name: str) -> _Commit | None:
+        if parts := re.fullmatch(r"(\d+)-(changes|whole|from(\d+))", name):
+            return cls(int(parts[1]), None if parts[2] == "changes" else int(parts[3] or 0))
+        return None
 
 
 class KeyedTable:
@@ -37,8 +54,8 @@ class KeyedTable:
     Each change is one numbered Parquet folder holding all the new rows of the keys it touches. A
     folder counts only once its write has finished, so a stop midway leaves the earlier table
     readable. Reading keeps each key's rows from the last folder that has the key, null being a key
-    like any other. After ``compact_after`` changes the table is written out whole, and from then
-    on the older folders are no longer read.
+    like any other. Once more than ``compact_after`` folders are read, the later ones are folded into
+    one. Much larger earlier ones stay, so a table is written out whole only when much of it has changed.
 
     A ``bucketed`` table partitions its folders by a hash of the first key column, which makes :meth:`lookup` cheap.
     Each folder records its number of buckets. A table that has outgrown them is written out whole with more.
@@ -69,7 +86,7 @@ class KeyedTable:
     def written_since(self, version: int) -> DataFrame:
         """All rows written by the changes after the given one, including those replaced since."""
         later = takewhile(lambda commit: commit.version > version, self._commits())
-        return self._rows_of([commit for commit in later if not commit.is_whole])
+        return self._rows_of([commit for commit in later if commit.folded_from is None])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given version."""
@@ -93,15 +110,32 @@ class KeyedTable:
             version = earlier[-1].version + 1 if earlier else 0
         buckets = self._buckets(earlier)
         # A table that has just been written out whole cannot be so again under the same number.
-        if self._bucketed and not (earlier and earlier[-1].is_whole):
+        if self._bucketed and not (earlier and earlier[-1].folded_from == 0):
             filled = sum((self._folder / commit.name).size() for commit in earlier) // BUCKET_BYTES
             buckets = max(buckets, BUCKETS, 1 << filled.bit_length())
-        if len(earlier) > self._compact_after or (earlier and buckets != self._buckets(earlier)):
-            self._write(_Commit(earlier[-1].version, is_whole=True), buckets, self.read(before=version))
-        commit = _Commit(version, is_whole=False)
+        if earlier and buckets != self._buckets(earlier):
+            self._fold(earlier, 0, buckets)
+        elif len(earlier) > max(self._compact_after, 1):
+            self._fold(earlier, self._settled(earlier), buckets)
+        commit = _Commit(version)
         self._write(commit, buckets, rows, keys if earlier else None)
         return self._rows_of([commit])
 
+    def _settled(self, commits: Sequence[_Commit]) -> int:
+        """How many of the oldest commits are too large to be worth rewriting. At least two others remain."""
+        sizes = [(self._folder / commit.name).size() for commit in commits]
+        count = 0
+        while count < len(sizes) - 2 and sizes[count] > _SETTLED_RATIO * sum(sizes[count + 1 :]):
+            count += 1
+        return count
+
+    def _fold(self, commits: Sequence[_Commit], settled: int, buckets: int) -> None:
+        """Write all but the ``settled`` oldest commits as one, which goes on hiding the keys that they removed."""
+        folded = commits[settled:]
+        removed = self._scan(folded).where("_removed").select(*self._key).distinct() if settled else None
+        commit = _Commit(folded[-1].version, folded[0].first if settled else 0)
+        self._write(commit, buckets, self._merged(folded), removed)
+
     def _buckets(self, commits: Sequence[_Commit]) -> int:
         """How many buckets each of the live commits has; 0 if they are not bucketed."""
         names = (self._folder / commits[0].name).names() if commits else []
@@ -152,19 +186,22 @@ class KeyedTable:
         reader = spark.read.schema(schema.add("_bucket", "long"))
         return reduce(DataFrame.union, map(reader.parquet, paths)).where(touched).drop("_bucket")
 
+    def _begun(self) -> Iterator[_Commit]:
+        """All commits, finished or not, newest first. A folded one comes before the last change in it."""
+        return filter(None, map(_Commit.named, reversed(self._folder.names())))
+
+    def _is_finished(self, commit: _Commit) -> bool:
+        return (self._folder / commit.name).is_complete()
+
     def _commits(self) -> Iterator[_Commit]:
         """The finished commits, newest first."""
-        for name in reversed(self._folder.names()):
-            number, _, kind = name.partition("-")
-            if number.isdigit() and (self._folder / name).is_complete():
-                yield _Commit(int(number), kind == "whole")
+        return filter(self._is_finished, self._begun())
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The commits that make up the table: the last whole one and those after it, oldest first."""
+        """The commits that make up the table, oldest first: all but those that have been folded into another."""
         live = []
-        for commit in self._commits():
-            if before is None or commit.version < before:
+        for commit in self._begun():
+            if (before is None or commit.version < before) and self._is_finished(commit):
                 live.append(commit)
-                if commit.is_whole:
-                    break
+                before = commit.first
         return live[::-1]
