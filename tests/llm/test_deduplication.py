@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_docs, patchwork, prose, results, strain, tally, words
 from tests.parallel import side_by_side
-from touchline.llm import windows
+from touchline.llm import embedding_dedup, windows
 from touchline.llm.embedding_dedup import GraphSearch, find_similar_vectors
 from touchline.llm.line_dedup import remove_repeated_lines
 from touchline.llm.minhash import MinHash, find_near_duplicates
 from touchline.llm.substring_dedup import remove_repeated_passages
 from touchline.llm.suffix_dedup import remove_repeated_bytes
+from touchline.operators.groups import map_groups
 
 LONG = words(60_000, seed=1)
 VERY_LONG_DOCS = [(30_001, " ".join(LONG)), (30_002, " ".join(["fresh", *LONG[-55:]])), (30_003, " ".join(LONG[:49]))]
@@ -174,6 +175,8 @@ ODD_VECTORS = [
 VECTOR_CASES = {
     "many shards": (GraphSearch(shard_vectors=150), clustered_vectors() + ODD_VECTORS),
     "one shard": (GraphSearch(), clustered_vectors()),
+    "many turns": (GraphSearch(shard_vectors=250, turn_pairs=2000), clustered_vectors() + ODD_VECTORS),
+    "shards left empty": (GraphSearch(shard_vectors=1), [(key, [1.0, key / 20], 1) for key in range(9)]),
     "empty": (GraphSearch(), []),
 }
 
@@ -198,3 +201,21 @@ def test_a_crowd_of_near_copies_gets_its_exact_links(spark):
     table = spark.createDataFrame(pa.table({"vec_id": range(6000), "embedding": list(vectors), "label": [1] * 6000}))
     found = find_similar_vectors(table, GraphSearch(shard_vectors=2000)).toArrow().sort_by("vec_id")
     assert 500 < expected.mean() < 5500 and found["n_links"].to_pylist() == expected.tolist()
+
+
+def test_only_a_crowded_shard_is_queried_in_turns(spark, monkeypatch):
+    queries_by_turn = []
+
+    def measuring(rows, keys, *others):
+        if "turn" in keys:
+            queries_by_turn.extend(row["count"] for row in rows.where("asks_in = turn").groupBy(keys).count().collect())
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", measuring)
+    scattered = np.random.default_rng(6).standard_normal((600, 32))
+    vectors, labels = np.vstack([scattered[0] + 0.01 * scattered, scattered]), [1] * 600 + [2] * 600
+    table = spark.createDataFrame(pa.table({"vec_id": range(1200), "embedding": list(vectors), "label": labels}))
+    found = find_similar_vectors(table, GraphSearch(turn_pairs=100_000)).toArrow().sort_by("vec_id")
+    assert sorted(queries_by_turn) == [150, 150, 150, 150, 600]
+    assert found["n_links"].to_pylist() == [599] * 600 + [0] * 600
+    assert found["component_id"].to_pylist() == [0] * 600 + list(range(600, 1200))

@@ -2,7 +2,8 @@
 
 Each shard's graph is built once and stored. Every vector then queries every shard of its label; as
 links are mutual, each two shards meet once. Links are counted and merged where they are found, so a
-large group of near copies never leaves a task as pairs.
+large group of near copies never leaves a task as pairs. Where such a crowd makes a meeting long, it
+is held in turns, each a task of its own with the whole graph and a share of the queries.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
 from touchline.operators.groups import Batches, each_group, map_groups
 
 _GRAPHS = """space BIGINT, shards BIGINT, shard BIGINT, node BIGINT, copies BIGINT, vector ARRAY<DOUBLE>,
-    place BIGINT, neighbours ARRAY<ARRAY<INT>>"""
-_MEETING = ["space", "asking", "answering"]
+    place BIGINT, turns BIGINT, neighbours ARRAY<ARRAY<INT>>"""
+_TURN = ["space", "asking", "answering", "turn"]
 
 # The graph works in single precision and may lead through vectors just outside the threshold,
 # so it is searched this much more widely than links are verified.
@@ -34,6 +35,9 @@ _MARGIN = 0.02
 # This many cosines are verified in one matrix product.
 _VERIFIED_TOGETHER = 1 << 21
 
+# How crowded a shard is, which only decides how its work is shared out, is gauged around this many of its vectors.
+_GAUGES = 64
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -41,7 +45,7 @@ class GraphSearch:
 
     Before a shard answers, ``audit_size`` of the queries and as many made-up vectors right at the threshold
     are also answered by brute force. The beam doubles until the graph finds ``recall`` of their links.
-    A task holds two shards of about ``shard_vectors`` each.
+    A task holds two shards of about ``shard_vectors`` each, and verifies about ``turn_pairs`` close pairs in a turn.
     """
 
     threshold: float = 0.98
@@ -52,9 +56,11 @@ class GraphSearch:
     recall: float = 0.99
     audit_size: int = 256
     seed: int = 0
+    turn_pairs: int = 60_000_000
 
     def __post_init__(self):
-        if self.degree < 2 or min(self.shard_vectors, self.build_beam, self.first_beam, self.audit_size) < 1:
+        sizes = self.shard_vectors, self.build_beam, self.first_beam, self.audit_size, self.turn_pairs
+        if self.degree < 2 or min(sizes) < 1:
             raise ValueError("degree must be at least 2, and all sizes positive")
         if not 0 < self.threshold < 1:
             raise ValueError("threshold must lie between 0 and 1")
@@ -79,7 +85,7 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
     with working_scratch(embeddings.sparkSession) as scratch:
         nodes = usable.groupBy("label", "vector").agg(*exprs("min(bigint(row.vec_id)) AS vec_id", "count(*) AS copies"))
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
-        found = scratch.store(_query_shards(scratch.store(_index_shards(scratch, nodes, search)), search))
+        found = scratch.store(_query_shards(_index_shards(scratch, nodes, search), search))
         roots = connected_components(scratch, found.selectExpr("node AS one", "joined AS other"))
         linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         findings = name_components(scratch, scratch.store(follow_roots(linked, roots, "node")), "vec_id")
@@ -97,7 +103,10 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
 
 def _index_shards(scratch: Scratch, nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """Deal each space, the vectors of one label and length, into shards and build their graphs."""
+    """Deal each space, the vectors of one label and length, into shards and store their graphs.
+
+    All shards of a space meet in as many ``turns`` as its most crowded one needs.
+    """
     nodes = nodes.withColumn("length", F.size("vector"))
     spaces = nodes.groupBy("label", "length").agg(
         *exprs("min(node) AS space", "count(*) AS vectors", f"ceil(count(*) / {search.shard_vectors}) AS shards")
@@ -111,11 +120,16 @@ def _index_shards(scratch: Scratch, nodes: DataFrame, search: GraphSearch) -> Da
         "vector",
         f"xxhash64({search.seed}, vector) AS draw",
     )
-    return map_groups(dealt, ["space", "shard"], partial(_build_graphs, search), _GRAPHS)
+    built = map_groups(dealt, ["space", "shard"], partial(_build_graphs, search), _GRAPHS)
+    graphs, found = scratch.store_measured(built, "count_if(turns > 1 AND shards > 1) AS to_agree")
+    if not found["to_agree"]:
+        return graphs
+    agreed = graphs.groupBy("space").agg(*exprs("max(turns) AS turns", "count(*) AS vectors")).where("turns > 1")
+    return join_counted(graphs.drop("turns"), scratch.store(agreed), ["space"], "vectors", "left").fillna({"turns": 1})
 
 
 def _query_shards(graphs: DataFrame, search: GraphSearch) -> DataFrame:
-    """Per meeting of two shards, each linked node with its number of ``links`` and a node that it has ``joined``."""
+    """Per turn of a meeting, each linked node with its number of ``links`` and a node that it has ``joined``."""
     meetings = graphs.selectExpr("*", "explode(sequence(0L, shards - 1)) AS partner").selectExpr(
         "space",
         "least(shard, partner) AS asking",
@@ -125,8 +139,10 @@ def _query_shards(graphs: DataFrame, search: GraphSearch) -> DataFrame:
         "vector",
         "place",
         "IF(shard >= partner, neighbours, NULL) AS neighbours",
+        "IF(shard <= partner, place % turns, -1) AS asks_in",
+        "explode(IF(shard >= partner, sequence(0L, turns - 1), array(place % turns))) AS turn",
     )
-    return map_groups(meetings, _MEETING, partial(_hold_meetings, search), "node BIGINT, links BIGINT, joined BIGINT")
+    return map_groups(meetings, _TURN, partial(_hold_meetings, search), "node BIGINT, links BIGINT, joined BIGINT")
 
 
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
@@ -138,9 +154,12 @@ def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
 def _build_graphs(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
     for shard in each_group(batch, ["space", "shard"]):
         shard = shard.sort_by("draw").drop_columns("draw")
-        layers = SmallWorld.build(_unit_vectors(shard), search.degree, search.build_beam).layers
-        neighbours = [[layer[place] for layer in layers if place < len(layer)] for place in range(len(shard))]
+        graph = SmallWorld.build(_unit_vectors(shard), search.degree, search.build_beam)
+        close_share = np.mean(graph.vectors[:_GAUGES] @ graph.vectors.T >= search.threshold - _MARGIN)
+        turns = min(int(close_share * len(shard) ** 2) // search.turn_pairs + 1, len(shard))
+        neighbours = [[layer[place] for layer in graph.layers if place < len(layer)] for place in range(len(shard))]
         shard = shard.append_column("place", pa.array(np.arange(len(shard))))
+        shard = shard.append_column("turns", pa.array(np.full(len(shard), turns)))
         yield shard.append_column("neighbours", pa.array(neighbours, pa.list_(pa.list_(pa.int32()))))
 
 
@@ -152,14 +171,16 @@ def _stored_layers(neighbours: pa.ListArray) -> list[np.ndarray]:
 
 
 def _hold_meetings(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
-    for meeting in each_group(batch, _MEETING):
+    for meeting in each_group(batch, _TURN):
         meeting = meeting.sort_by("place")
         indexed = meeting.filter(meeting["neighbours"].is_valid())
         visitors = meeting.filter(meeting["neighbours"].is_null())
         everyone = pa.concat_batches([indexed, visitors])
+        askers = np.flatnonzero(everyone["asks_in"].to_numpy() == everyone["turn"].to_numpy())
+        if not (len(indexed) and len(askers)):
+            continue
         vectors, copies, nodes = _unit_vectors(everyone), everyone["copies"].to_numpy(), everyone["node"].to_numpy()
         graph = SmallWorld(vectors[: len(indexed)], _stored_layers(indexed["neighbours"]))
-        askers = np.arange(len(indexed) if len(visitors) else 0, len(everyone))
         beam = audited_beam(graph, vectors[askers], search)
 
         links, parents = np.zeros(len(everyone), np.int64), np.arange(len(everyone))
