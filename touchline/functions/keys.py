@@ -11,8 +11,13 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 def surrogate_key(*parts: str) -> Column:
     """Lower-case hex MD5 of the parts as text, joined by ``-``. Never null."""
+    return F.expr(surrogate_key_sql(*parts))
+
+
+def surrogate_key_sql(*parts: str) -> str:
+    """SQL for :func:`surrogate_key`."""
     texts = listed(f"coalesce(CAST({part} AS STRING), '{NULL_KEY_PART}')" for part in parts)
-    return F.expr(f"md5(concat_ws('-', {texts}))")
+    return f"md5(concat_ws('-', {texts}))"
 
 
 def row_hash(*columns: str) -> str:

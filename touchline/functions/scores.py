@@ -14,9 +14,14 @@ _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 def safe_integer(text: str) -> Column:
     """Signed ASCII digits, possibly padded with white space, as a bigint; anything else is null."""
+    return F.expr(safe_integer_sql(text))
+
+
+def safe_integer_sql(text: str) -> str:
+    """SQL for :func:`safe_integer`."""
     # The cast alone would also overlook control characters. Most scores are one byte and skip the pattern.
     is_plain = f"octet_length({text}) = 1 OR {text} RLIKE r'{_INTEGER_TEXT}'"
-    return F.expr(f"CASE WHEN {is_plain} THEN try_cast({text} AS BIGINT) END")
+    return f"CASE WHEN {is_plain} THEN try_cast({text} AS BIGINT) END"
 
 
 def declared_winner_id(winner: str) -> Column:
@@ -26,13 +31,16 @@ def declared_winner_id(winner: str) -> Column:
 
 def match_points(scored: str, against: str, finished: str = "true") -> Column:
     """3, 1 or 0 points; null unless the match is finished and both scores are known."""
-    return F.expr(
-        f"""CASE WHEN {finished} THEN
-              CASE WHEN {scored} > {against} THEN 3L
-                   WHEN {scored} = {against} THEN 1L
-                   WHEN {scored} < {against} THEN 0L END
-            END"""
-    )
+    return F.expr(match_points_sql(scored, against, finished))
+
+
+def match_points_sql(scored: str, against: str, finished: str) -> str:
+    """SQL for :func:`match_points`."""
+    return f"""CASE WHEN {finished} THEN
+                 CASE WHEN {scored} > {against} THEN 3L
+                      WHEN {scored} = {against} THEN 1L
+                      WHEN {scored} < {against} THEN 0L END
+               END"""
 
 
 def match_outcome(home_goals: str, away_goals: str) -> Column:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.expressions import exprs
 from touchline.functions.keys import surrogate_key
-from touchline.functions.scores import IS_FINISHED, match_points, safe_integer
+from touchline.functions.scores import IS_FINISHED, match_points, safe_integer_sql
 
 TEAM_ATTRIBUTES = ("name", "coach", "stadium", "foundation_year", "badge_url")
 
@@ -25,55 +24,63 @@ TEAM_MATCH_COLUMNS = (
     "points",
 )
 
+STAGED_MATCH = (
+    "id AS match_id",
+    "season.id AS season_id",
+    "season.startdate AS season_start_date",
+    "season.enddate AS season_end_date",
+    "season.winner AS season_winner",
+    "hometeam.id AS home_team_id",
+    "awayteam.id AS away_team_id",
+    "utcdate AS match_date",
+    "matchday",
+    f"{safe_integer_sql('score.fulltime.home')} AS home_team_score",
+    f"{safe_integer_sql('score.fulltime.away')} AS away_team_score",
+    "status",
+)
+
+STAGED_TEAM = (
+    "id AS team_id",
+    "name",
+    "coach.name AS coach",
+    "venue AS stadium",
+    "founded AS foundation_year",
+    "crest AS badge_url",
+)
+
+# What each column of a side is for the home team and for the away team.
+MATCH_SIDES = {
+    "team_id": ("home_team_id", "away_team_id"),
+    "opponent_team_id": ("away_team_id", "home_team_id"),
+    "goals_scored": ("home_team_score", "away_team_score"),
+    "goals_against": ("away_team_score", "home_team_score"),
+}
+
 
 def stage_matches(raw_matches: DataFrame, *extra: str) -> DataFrame:
     """Flatten raw matches row for row, followed by any ``extra`` expressions. Bad scores are null."""
-    return raw_matches.select(
-        *exprs(
-            "id AS match_id",
-            "season.id AS season_id",
-            "season.startdate AS season_start_date",
-            "season.enddate AS season_end_date",
-            "season.winner AS season_winner",
-            "hometeam.id AS home_team_id",
-            "awayteam.id AS away_team_id",
-            "utcdate AS match_date",
-            "matchday",
-        ),
-        safe_integer("score.fulltime.home").alias("home_team_score"),
-        safe_integer("score.fulltime.away").alias("away_team_score"),
-        *exprs("status", *extra),
-    )
+    return raw_matches.selectExpr(*STAGED_MATCH, *extra)
 
 
 def stage_teams(raw_teams: DataFrame, *extra: str) -> DataFrame:
     """Flatten raw teams row for row, followed by any ``extra`` expressions."""
-    return raw_teams.selectExpr(
-        "id AS team_id",
-        "name",
-        "coach.name AS coach",
-        "venue AS stadium",
-        "founded AS foundation_year",
-        "crest AS badge_url",
-        *extra,
-    )
+    return raw_teams.selectExpr(*STAGED_TEAM, *extra)
+
+
+def side_choices(**sides: tuple[str, str]) -> list[str]:
+    """SQL that picks, by ``is_home``, a column from each (home, away) pair."""
+    return [f"IF(is_home, {home}, {away}) AS {name}" for name, (home, away) in sides.items()]
 
 
 def per_side(matches: DataFrame, **sides: tuple[str, str]) -> DataFrame:
     """Two rows per match, in one scan, with ``is_home`` and a column for each (home, away) pair."""
     doubled = matches.selectExpr("*", "explode(array(true, false)) AS is_home")
-    return doubled.selectExpr("*", *(f"IF(is_home, {home}, {away}) AS {name}" for name, (home, away) in sides.items()))
+    return doubled.selectExpr("*", *side_choices(**sides))
 
 
 def match_sides(matches: DataFrame) -> DataFrame:
     """Flat matches as each side saw them: team, opponent, goals for and against, and points."""
-    sides = per_side(
-        matches,
-        team_id=("home_team_id", "away_team_id"),
-        opponent_team_id=("away_team_id", "home_team_id"),
-        goals_scored=("home_team_score", "away_team_score"),
-        goals_against=("away_team_score", "home_team_score"),
-    )
+    sides = per_side(matches, **MATCH_SIDES)
     return sides.withColumn("points", match_points("goals_scored", "goals_against", IS_FINISHED))
 
 
