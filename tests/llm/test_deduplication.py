@@ -203,15 +203,33 @@ def test_a_crowd_of_near_copies_gets_its_exact_links(spark):
     assert 500 < expected.mean() < 5500 and found["n_links"].to_pylist() == expected.tolist()
 
 
-def test_only_a_crowded_shard_is_queried_in_turns(spark, monkeypatch):
-    queries_by_turn = []
+@pytest.fixture
+def queries_by_turn(monkeypatch):
+    """How many queries each turn of each shard has answered."""
+    counts = []
 
     def measuring(rows, keys, *others):
         if "turn" in keys:
-            queries_by_turn.extend(row["count"] for row in rows.where("asks_in = turn").groupBy(keys).count().collect())
+            counts.extend(row["count"] for row in rows.where("asks_in = turn").groupBy(keys).count().collect())
         return map_groups(rows, keys, *others)
 
     monkeypatch.setattr(embedding_dedup, "map_groups", measuring)
+    return counts
+
+
+def test_a_vector_asks_few_of_many_shards_and_no_link_is_lost(spark, queries_by_turn):
+    generator = np.random.default_rng(7)
+    vectors = np.repeat(generator.standard_normal((2000, 24)), 2, axis=0) + 0.14 * generator.standard_normal((4000, 24))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame(pa.table({"vec_id": range(4000), "embedding": list(vectors), "label": [1] * 4000}))
+    found = find_similar_vectors(table, GraphSearch(shard_vectors=200, audit_size=32)).toArrow().sort_by("vec_id")
+    assert 0.3 < expected.mean() < 0.7 and found["n_links"].to_pylist() == expected.tolist()
+    # With twenty shards that all meet, a vector would ask over ten of them.
+    assert sum(queries_by_turn) < 4 * 4000
+
+
+def test_only_a_crowded_shard_is_queried_in_turns(spark, queries_by_turn):
     scattered = np.random.default_rng(6).standard_normal((600, 32))
     vectors, labels = np.vstack([scattered[0] + 0.01 * scattered, scattered]), [1] * 600 + [2] * 600
     table = spark.createDataFrame(pa.table({"vec_id": range(1200), "embedding": list(vectors), "label": labels}))

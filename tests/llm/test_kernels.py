@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from touchline.llm.boosting import BoostedTrees, Isotonic
+from touchline.llm.cells import Cells
 from touchline.llm.decontamination import closest_match
 from touchline.llm.embedding_dedup import GraphSearch, audited_beam
 from touchline.llm.fm_index import FMIndex
@@ -103,3 +104,45 @@ def test_boosted_trees_learn_an_interaction():
 def test_isotonic_regression_pools_violators_and_ties():
     fitted = Isotonic.fit(np.array([1.0, 2, 3, 3, 4, 6]), np.array([0.0, 1, 0, 1, 0, 1]))
     assert fitted(np.array([0.0, 2, 4, 5, 9])).tolist() == [0, 0.5, 0.5, 0.75, 1]
+
+
+@repeatable
+@given(st.lists(st.tuples(st.integers(0, 8), st.booleans()), min_size=1, max_size=30))
+def test_isotonic_regression_equals_the_greatest_of_the_least_means(points):
+    scores, labels = np.array(points, float).T
+    fitted = Isotonic.fit(scores, labels)
+    for score in set(scores):
+        lows, highs = set(scores[scores <= score]), set(scores[scores >= score])
+        expected = max(min(labels[(scores >= low) & (scores <= high)].mean() for high in highs) for low in lows)
+        assert np.isclose(fitted(score), expected)
+
+
+def test_boosted_trees_equal_those_grown_by_trying_every_split():
+    generator = np.random.default_rng(4)
+    inputs = generator.integers(0, 9, (400, 3)).astype(float)
+    labels = (inputs[:, 0] * inputs[:, 1] + generator.normal(0, 12, 400) > 18).astype(float)
+
+    def steps(rows, slopes, curvatures, depth):
+        def worth(side):
+            return slopes[side].sum() ** 2 / (curvatures[side].sum() + 1)
+
+        if not depth:
+            return rows * slopes[rows].sum() / (curvatures[rows].sum() + 1)
+        splits = [(rows & (column <= cut), rows & (column > cut)) for column in inputs.T for cut in range(9)]
+        best = max(splits, key=lambda sides: sum(map(worth, sides)))
+        return sum(steps(side, slopes, curvatures, depth - 1) for side in best)
+
+    margins = np.full(400, np.log((labels.sum() + 0.5) / (400.5 - labels.sum())))
+    for _ in range(8):
+        chances = 1 / (1 + np.exp(-margins))
+        margins += 0.2 * steps(np.ones(400, bool), labels - chances, chances * (1 - chances), 3)
+    assert np.allclose(BoostedTrees.fit(inputs, labels, trees=8).margins(inputs), margins)
+
+
+def test_of_two_linked_vectors_in_different_cells_one_borders_on_the_other_cell():
+    vectors = np.random.default_rng(3).standard_normal((3000, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cells, borders = Cells(vectors[[0, *range(40)]], 0.98).of(vectors)
+    ones, others = np.nonzero((vectors @ vectors.T >= 0.98) & (cells[:, None] != cells))
+    assert len(ones) > 1000 and (borders[ones, cells[others]] | borders[others, cells[ones]]).all()
+    assert borders.sum(axis=1).mean() < 2

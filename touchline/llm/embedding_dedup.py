@@ -1,13 +1,14 @@
 """Finding near-duplicate vectors with one small-world graph per shard.
 
-Each shard's graph is built once and stored. Every vector then queries every shard of its label; as
-links are mutual, each two shards meet once. Links are counted and merged where they are found, so a
-large group of near copies never leaves a task as pairs. Where such a crowd makes a meeting long, it
-is held in turns, each a task of its own with the whole graph and a share of the queries.
+A shard is a cell of nearby vectors, or a part of a cell that is too large. Its graph is built once and stored.
+Every vector then queries every shard of its label, except where :mod:`touchline.llm.cells` proves that any link
+would be found from the other side. A shard with many queries, or with a crowd of near copies, answers in turns,
+each a task of its own. Links are counted and merged where they are found, so they never leave a task as pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs
+from touchline.llm.cells import LOCATED, locate, unit_vectors
 from touchline.llm.components import connected_components, follow_roots, name_components
 from touchline.llm.grouping import join_counted
 from touchline.llm.hnsw import SmallWorld
@@ -24,9 +26,11 @@ from touchline.llm.rows import packed, unpacked
 from touchline.llm.scratch import Scratch, lasting_scratch, working_scratch
 from touchline.operators.groups import Batches, each_group, map_groups
 
-_GRAPHS = """space BIGINT, shards BIGINT, shard BIGINT, node BIGINT, copies BIGINT, vector ARRAY<DOUBLE>,
-    place BIGINT, turns BIGINT, neighbours ARRAY<ARRAY<INT>>"""
-_TURN = ["space", "asking", "answering", "turn"]
+_GRAPHS = f"{LOCATED}, part BIGINT, place BIGINT, crowd DOUBLE, neighbours ARRAY<ARRAY<INT>>"
+_CELL = ["space", "cell"]
+_SHARD = [*_CELL, "part"]
+_HOST_CELL = ["space", "host_cell"]
+_TURN = [*_HOST_CELL, "host_part", "turn"]
 
 # The graph works in single precision and may lead through vectors just outside the threshold,
 # so it is searched this much more widely than links are verified.
@@ -45,7 +49,7 @@ class GraphSearch:
 
     Before a shard answers, ``audit_size`` of the queries and as many made-up vectors right at the threshold
     are also answered by brute force. The beam doubles until the graph finds ``recall`` of their links.
-    A task holds two shards of about ``shard_vectors`` each, and verifies about ``turn_pairs`` close pairs in a turn.
+    A turn has a shard of about ``shard_vectors``, as many queries and ``turn_pairs`` close pairs to verify, at most.
     """
 
     threshold: float = 0.98
@@ -85,7 +89,7 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
     with working_scratch(embeddings.sparkSession) as scratch:
         nodes = usable.groupBy("label", "vector").agg(*exprs("min(bigint(row.vec_id)) AS vec_id", "count(*) AS copies"))
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
-        found = scratch.store(_query_shards(_index_shards(scratch, nodes, search), search))
+        found = scratch.store(_query_shards(scratch, _index_shards(scratch, nodes, search), search))
         roots = connected_components(scratch, found.selectExpr("node AS one", "joined AS other"))
         linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         findings = name_components(scratch, scratch.store(follow_roots(linked, roots, "node")), "vec_id")
@@ -103,63 +107,69 @@ def find_similar_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
 
 def _index_shards(scratch: Scratch, nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """Deal each space, the vectors of one label and length, into shards and store their graphs.
-
-    All shards of a space meet in as many ``turns`` as its most crowded one needs.
-    """
+    """Cut each space, the vectors of one label and length, into shards and store their graphs."""
+    fits = f"vectors <= {search.shard_vectors}"
     nodes = nodes.withColumn("length", F.size("vector"))
-    spaces = nodes.groupBy("label", "length").agg(
-        *exprs("min(node) AS space", "count(*) AS vectors", f"ceil(count(*) / {search.shard_vectors}) AS shards")
+    spaces = nodes.groupBy("label", "length").agg(*exprs("min(node) AS space", "count(*) AS vectors"))
+    spaces, found = scratch.store_measured(spaces, f"count_if(NOT {fits}) AS large")
+    nodes = join_counted(nodes, spaces, ["label", "length"], "vectors")
+    dealt = nodes.where(fits).selectExpr(
+        "space", "node", "copies", "vector", "0S AS cell", "array_repeat(0S, 0) AS borders", "0L AS part"
     )
-    dealt = join_counted(nodes, scratch.store(spaces), ["label", "length"], "vectors").selectExpr(
-        "space",
-        "shards",
-        f"pmod(xxhash64({search.seed}, vector), shards) AS shard",
-        "node",
-        "copies",
-        "vector",
-        f"xxhash64({search.seed}, vector) AS draw",
+    draw = f"xxhash64({search.seed}, vector)"
+    if found["large"]:
+        # Every part of a cell must be asked, so cells aim at half a shard and few of them need a second part.
+        cell_vectors = (search.shard_vectors + 1) // 2
+        located = scratch.store(locate(nodes.where(f"NOT {fits}"), search.threshold, cell_vectors, search.seed))
+        sized = join_counted(located, scratch.store(located.groupBy(*_CELL).count()), _CELL, "count")
+        part = f"pmod({draw}, ceil(count / {search.shard_vectors})) AS part"
+        dealt = dealt.unionByName(sized.selectExpr(*located.columns, part))
+    drawn = dealt.selectExpr("*", f"{draw} AS draw")
+    return scratch.store(map_groups(drawn, _SHARD, partial(_build_graphs, search), _GRAPHS))
+
+
+def _query_shards(scratch: Scratch, graphs: DataFrame, search: GraphSearch) -> DataFrame:
+    """Per turn of a shard, each linked node with its number of ``links`` and a node that it has ``joined``.
+
+    A vector asks its own shard, the later parts of its cell, and all parts of the cells that it borders on.
+    """
+    visits = graphs.selectExpr("*", "explode(borders || array(cell)) AS host_cell")
+    hosts = visits.groupBy(*_HOST_CELL).agg(
+        *exprs(
+            "count(*) AS queries",
+            "max(part + 1) FILTER (WHERE cell = host_cell) AS parts",
+            "max(crowd) FILTER (WHERE cell = host_cell) AS crowd",
+        )
     )
-    built = map_groups(dealt, ["space", "shard"], partial(_build_graphs, search), _GRAPHS)
-    graphs, found = scratch.store_measured(built, "count_if(turns > 1 AND shards > 1) AS to_agree")
-    if not found["to_agree"]:
-        return graphs
-    agreed = graphs.groupBy("space").agg(*exprs("max(turns) AS turns", "count(*) AS vectors")).where("turns > 1")
-    return join_counted(graphs.drop("turns"), scratch.store(agreed), ["space"], "vectors", "left").fillna({"turns": 1})
-
-
-def _query_shards(graphs: DataFrame, search: GraphSearch) -> DataFrame:
-    """Per turn of a meeting, each linked node with its number of ``links`` and a node that it has ``joined``."""
-    meetings = graphs.selectExpr("*", "explode(sequence(0L, shards - 1)) AS partner").selectExpr(
-        "space",
-        "least(shard, partner) AS asking",
-        "greatest(shard, partner) AS answering",
+    turns = f"ceil(greatest(queries / {search.shard_vectors}, queries * crowd / {search.turn_pairs})) AS turns"
+    busy = scratch.store(hosts.selectExpr(*_HOST_CELL, "queries", "parts", turns).where("parts * turns > 1"))
+    visits = join_counted(visits, busy, _HOST_CELL, "queries", "left").fillna({"parts": 1, "turns": 1})
+    visits = visits.selectExpr("*", "explode(sequence(IF(cell = host_cell, part, 0), parts - 1)) AS host_part")
+    is_home = "cell = host_cell AND part = host_part"
+    seated = visits.selectExpr(
+        *_TURN[:-1],
         "node",
         "copies",
         "vector",
+        "cell",
         "place",
-        "IF(shard >= partner, neighbours, NULL) AS neighbours",
-        "IF(shard <= partner, place % turns, -1) AS asks_in",
-        "explode(IF(shard >= partner, sequence(0L, turns - 1), array(place % turns))) AS turn",
+        f"IF({is_home}, borders, NULL) AS borders",
+        f"IF({is_home}, neighbours, NULL) AS neighbours",
+        "place % turns AS asks_in",
+        f"explode(IF({is_home}, sequence(0L, turns - 1), array(place % turns))) AS turn",
     )
-    return map_groups(meetings, _TURN, partial(_hold_meetings, search), "node BIGINT, links BIGINT, joined BIGINT")
-
-
-def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
-    vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return map_groups(seated, _TURN, partial(_answer_turns, search), "node BIGINT, links BIGINT, joined BIGINT")
 
 
 def _build_graphs(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
-    for shard in each_group(batch, ["space", "shard"]):
+    """Each vector's ``place`` and ``neighbours``, and as ``crowd`` how many of its shard lie close to a typical one."""
+    for shard in each_group(batch, _SHARD):
         shard = shard.sort_by("draw").drop_columns("draw")
-        graph = SmallWorld.build(_unit_vectors(shard), search.degree, search.build_beam)
-        close_share = np.mean(graph.vectors[:_GAUGES] @ graph.vectors.T >= search.threshold - _MARGIN)
-        turns = min(int(close_share * len(shard) ** 2) // search.turn_pairs + 1, len(shard))
+        graph = SmallWorld.build(unit_vectors(shard), search.degree, search.build_beam)
+        crowd = (graph.vectors[:_GAUGES] @ graph.vectors.T >= search.threshold - _MARGIN).sum(axis=1).mean()
         neighbours = [[layer[place] for layer in graph.layers if place < len(layer)] for place in range(len(shard))]
         shard = shard.append_column("place", pa.array(np.arange(len(shard))))
-        shard = shard.append_column("turns", pa.array(np.full(len(shard), turns)))
+        shard = shard.append_column("crowd", pa.array(np.full(len(shard), crowd)))
         yield shard.append_column("neighbours", pa.array(neighbours, pa.list_(pa.list_(pa.int32()))))
 
 
@@ -170,33 +180,57 @@ def _stored_layers(neighbours: pa.ListArray) -> list[np.ndarray]:
     return [lists.take(rows).flatten().to_numpy().reshape(len(rows), -1) for rows in members]
 
 
-def _hold_meetings(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
-    for meeting in each_group(batch, _TURN):
-        meeting = meeting.sort_by("place")
-        indexed = meeting.filter(meeting["neighbours"].is_valid())
-        visitors = meeting.filter(meeting["neighbours"].is_null())
-        everyone = pa.concat_batches([indexed, visitors])
+def _answer_turns(search: GraphSearch, batch: pa.RecordBatch) -> Batches:
+    for turn in each_group(batch, _TURN):
+        turn = turn.sort_by([("place", "ascending"), ("node", "ascending")])
+        indexed = turn.filter(turn["neighbours"].is_valid())
+        everyone = pa.concat_batches([indexed, turn.filter(turn["neighbours"].is_null())])
         askers = np.flatnonzero(everyone["asks_in"].to_numpy() == everyone["turn"].to_numpy())
         if not (len(indexed) and len(askers)):
             continue
-        vectors, copies, nodes = _unit_vectors(everyone), everyone["copies"].to_numpy(), everyone["node"].to_numpy()
+        vectors, copies, nodes = unit_vectors(everyone), everyone["copies"].to_numpy(), everyone["node"].to_numpy()
         graph = SmallWorld(vectors[: len(indexed)], _stored_layers(indexed["neighbours"]))
         beam = audited_beam(graph, vectors[askers], search)
 
         links, parents = np.zeros(len(everyone), np.int64), np.arange(len(everyone))
-        own = None if len(visitors) else askers
-        for served, near in graph.neighbourhoods(vectors[askers], search.threshold - _MARGIN, beam, own):
-            for block in np.array_split(askers[served], len(served) * len(near) // _VERIFIED_TOGETHER + 1):
-                earlier = near[near < block.max(initial=0)]
-                are_linked = (vectors[block] @ vectors[earlier].T >= search.threshold) & (earlier < block[:, None])
-                if are_linked.any():
-                    links[block] += np.einsum("ij,j->i", are_linked, copies[earlier])
-                    links[earlier] += np.einsum("ij,i->j", are_linked, copies[block])
-                    _join(parents, block, earlier, are_linked)
+        for party, own, is_open in _parties(indexed, askers, everyone["cell"].to_numpy()):
+            for served, near in graph.neighbourhoods(vectors[party], search.threshold - _MARGIN, beam, own):
+                for ones, others, are_linked in _verified(vectors, party[served], near[is_open[near]], search):
+                    links[ones] += np.einsum("ij,j->i", are_linked, copies[others])
+                    links[others] += np.einsum("ij,i->j", are_linked, copies[ones])
+                    _join(parents, ones, others, are_linked)
         linked = np.flatnonzero(links)
         yield pa.record_batch({"node": nodes[linked], "links": links[linked], "joined": nodes[_roots(parents, linked)]})
 
 
+def _parties(
+    indexed: pa.RecordBatch, askers: np.ndarray, cells: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray | None, np.ndarray]]:
+    """The askers by where they come from, with their own nodes in the graph, if any, and the nodes open to them.
+
+    If two vectors each border on the other's cell, their link counts only in the later cell.
+    """
+    residents, visitors = np.split(askers, [np.searchsorted(askers, len(indexed))])
+    yield residents, residents, np.ones(len(indexed), bool)
+    borders, ends = indexed["borders"].flatten().to_numpy(), np.cumsum(indexed["borders"].value_lengths().to_numpy())
+    for cell in np.unique(cells[visitors]):
+        is_open = np.ones(len(indexed), bool)
+        if cell > cells[0]:
+            is_open[np.searchsorted(ends, np.flatnonzero(borders == cell), "right")] = False
+        yield visitors[cells[visitors] == cell], None, is_open
+
+
+def _verified(
+    vectors: np.ndarray, askers: np.ndarray, near: np.ndarray, search: GraphSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of askers, each with the nodes before them and which pairs of the two are linked."""
+    for block in np.array_split(askers, len(askers) * len(near) // _VERIFIED_TOGETHER + 1):
+        earlier = near[near < block.max(initial=0)]
+        are_linked = (vectors[block] @ vectors[earlier].T >= search.threshold) & (earlier < block[:, None])
+        if are_linked.any():
+            yield block, earlier, are_linked
+
+
 def _join(parents: np.ndarray, ones: np.ndarray, others: np.ndarray, are_linked: np.ndarray) -> None:
     """Merge the groups of all linked pairs. Each turn hooks groups under lesser ones, along one open link per node."""
     while True:
