@@ -6,6 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Flows accept updates however late, so their state grows with the feed and must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +26,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Adaptive execution describes the whole plan anew after every stage, for a web page that is switched off.
     "spark.sql.ui.explainMode": "simple",
+    **STATE_ON_DISK,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this encoding carries the statistics that let readers skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
