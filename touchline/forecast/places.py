@@ -26,8 +26,9 @@ def counted_endings(ranked: DataFrame) -> DataFrame:
     The rows carry their season's numbers of ``playing`` and of ``idle`` teams. An ending is a rank near the top
     or the bottom, if any, and the final totals, if there is an idle team to compare them with.
     """
+    # Totals that do not matter are 0, since a null key would keep a row out of Spark's fastest hash table.
     ending = (
-        *(f"IF(idle > 0, {name}, NULL) AS {name}" for name in TABLE_CRITERIA),
+        *(f"IF(idle > 0, {name}, 0) AS {name}" for name in TABLE_CRITERIA),
         f"IF(rank <= {TOP_PLACES}, rank, 0) AS from_top",
         f"IF(playing - rank < {BOTTOM_PLACES}, playing - rank + 1, 0) AS from_bottom",
     )
