@@ -11,7 +11,7 @@ from tests.support import keyed, records, run_sql, values
 from touchline.functions.expressions import literal_table
 from touchline.plans import inputs, ratings
 from touchline.plans.sql import statement
-from touchline.ratings import elo, network, pools, strengths
+from touchline.ratings import elo, network, pools, solver, strengths
 from touchline.sources.scratch import materialize
 
 
@@ -137,3 +137,31 @@ def test_strengths_converge_when_two_teams_play_most_of_the_matches(spark):
 def test_strengths_are_one_in_a_season_without_goals(spark):
     fitted = strengths.attack_defence_strengths(results_of(spark, [match(1, 1, 2, (0, 0))]))
     assert values(fitted.nodes, "attack", "defence") == [(1, 1), (1, 1)]
+
+
+@pytest.fixture
+def stored_states(monkeypatch):
+    """What the solver has written at each step."""
+    states, stage_bucketed = [], solver.stage_bucketed
+
+    def recording(*arguments):
+        states.append(stage_bucketed(*arguments))
+        return states[-1]
+
+    monkeypatch.setattr(solver, "stage_bucketed", recording)
+    return states
+
+
+def test_only_large_seasons_are_written_at_every_step_and_get_the_same_strengths(spark, stored_states):
+    results = spark.range(300).selectExpr(
+        "IF(id < 100, 0, id DIV 20) AS season_id",
+        "id % 7 AS home_team_id",
+        "(id + 1 + id % 3) % 7 AS away_team_id",
+        "id % 5 AS home_team_score",
+        "id % 4 AS away_team_score",
+    )
+    in_tasks = values(strengths.attack_defence_strengths(results).nodes)
+    assert not stored_states
+    mixed = strengths.attack_defence_strengths(results, matches_per_task=50, broadcast_nodes=0)
+    assert values(mixed.nodes) == [pytest.approx(row, rel=0.001) for row in in_tasks]
+    assert {state.count() for state in stored_states} == {2 * 7}

@@ -4,6 +4,7 @@ Each step joins the current values to the links, sums what flows into every node
 values to shared storage. The last few steps are then blended so that their changes cancel best, and
 the blend is what is remembered (Ziółkowski et al., 2008). This takes only a handful of dot products,
 and converges like conjugate gradients while also serving equations that are not symmetric or linear.
+Nodes and links keep their partitions from step to step, so only the sums are ever shuffled.
 """
 
 from __future__ import annotations
@@ -11,25 +12,26 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.expressions import exprs, listed
-from touchline.operators.skew import attach
 from touchline.sources.partitions import task_slots
-from touchline.sources.scratch import materialize, materialize_measured, measured, stage
+from touchline.sources.scratch import measured, stage_bucketed, stage_measured
 
 log = logging.getLogger(__name__)
 
-_MEMORY = 12
-_WORKING_COLUMNS = ("value", "error", "updates", "changes")
+# How many steps are blended. For symmetric equations, three give the same blend as any greater number.
+_MEMORY, _SYMMETRIC_MEMORY = 12, 3
+_WORKING_COLUMNS = ("value", "updates", "changes")
 _LEAST_LINKS_PER_TASK = 100_000
 
-# Checkpoints are quicker, but every so often a written table must reset the plan's size estimate.
-_STEPS_PER_TABLE = 6
+PATIENCE = 200
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class Equations:
     ``sent``. ``error`` bounds the distance to the solution; it may also use ``change``, the
     difference between ``update`` and ``value``. ``importance`` weighs a node when steps are blended,
     and is best chosen so that two nodes' influences on each other, times their importance, are equal.
+    Linear equations for which that holds are ``symmetric``.
     """
 
     start: str
@@ -48,6 +51,7 @@ class Equations:
     tolerance: float
     importance: str
     sent: str = "value"
+    symmetric: bool = False
 
 
 class Solution(NamedTuple):
@@ -58,44 +62,88 @@ class Solution(NamedTuple):
     error: float
 
 
-def solve(
-    nodes: DataFrame,
-    links: DataFrame,
-    equations: Equations,
-    patience: int = 200,
-    links_per_task: int = 2_000_000,
-    broadcast_nodes: int = 100_000,
-) -> Solution:
-    """Solve for ``nodes`` (node, degree, …) over ``links`` (source, target, weight).
+class _Route(NamedTuple):
+    """The links of the nodes for which ``senders`` holds, and the join ``strategy`` that brings them together."""
+
+    senders: str
+    strategy: str
+    links: DataFrame
+
+
+class Graph:
+    """``nodes`` (node, degree, …) and ``links`` (source, target, weight), laid out once for a ``with`` block.
 
     ``degree`` is at least the number of a node's outgoing links, and no two links have the same ends.
-    Steps go on until the tolerance is met. If ``patience`` steps in a row bring it no nearer, this raises.
     """
-    first_guess = f"array(double({equations.start})) AS updates", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
-    state, size = materialize_measured(
-        nodes.selectExpr("*", f"greatest(1, ceil(degree / {links_per_task})) AS salts", *first_guess),
-        "count(*) AS nodes",
-        "coalesce(sum(degree), 0) AS links",
-    )
-    busy_slots = min(task_slots(nodes.sparkSession), math.ceil(size["links"] / _LEAST_LINKS_PER_TASK))
-    tasks = max(2, busy_slots, math.ceil(size["links"] / links_per_task))
-    # The links are shuffled once for all steps. Few nodes are broadcast to links laid out for
-    # summing; many are shuffled to links laid out for joining.
-    if size["nodes"] <= broadcast_nodes:
-        strategy, layout = "broadcast", ["target"]
-    else:
-        strategy, layout = "shuffle_hash", ["source", "salt"]
-    links = _salted(links, state).repartition(tasks, *layout).persist()
-
-    largest_error = "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error"
-    products = listed(f"sum(({equations.importance}) * changes[0] * get(changes, {age}))" for age in range(_MEMORY))
-    weights, gram = np.ones(1), np.zeros((0, 0))
-    least_error, best_step = math.inf, 0
-    try:
+
+    def __init__(
+        self, nodes: DataFrame, links: DataFrame, links_per_task: int = 2_000_000, broadcast_nodes: int = 100_000
+    ):
+        is_hub = f"degree > {links_per_task}"
+        nodes, size = stage_measured(
+            nodes, "count(*) AS nodes", "coalesce(sum(degree), 0) AS links", f"count_if({is_hub}) AS hubs"
+        )
+        links = links.select("source", "target", "weight")
+        tasks = max(2, math.ceil(size["links"] / links_per_task))
+        # Few nodes, and hubs are always few, are broadcast to links laid out for summing.
+        # Many stay beside their own links, where every further task adds to the sums that are shuffled.
+        if size["nodes"] <= broadcast_nodes:
+            tasks = max(tasks, min(task_slots(nodes.sparkSession), math.ceil(size["links"] / _LEAST_LINKS_PER_TASK)))
+            self._routes = [_Route("true", "broadcast", links.repartition(tasks, "target"))]
+        else:
+            self._routes = []
+            if size["hubs"]:
+                hubs = F.broadcast(nodes.where(is_hub).selectExpr("node AS source"))
+                from_hubs, links = (links.join(hubs, "source", how) for how in ("semi", "anti"))
+                self._routes.append(_Route(is_hub, "broadcast", from_hubs.repartition(tasks, "target")))
+            self._routes.append(_Route("true", "shuffle_hash", links.repartition(tasks, "source")))
+        self._tasks = tasks
+        self.nodes = self.store(nodes.repartition(tasks, "node"))
+
+    def __enter__(self) -> Graph:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        for route in self._routes:
+            route.links.persist().count()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for route in self._routes:
+            route.links.unpersist()
+
+    def store(self, nodes: DataFrame) -> DataFrame:
+        """Write rows that derive from :attr:`nodes` to shared storage, in the partitions that they have."""
+        return stage_bucketed(nodes, "node", self._tasks)
+
+    def with_inflow(self, nodes: DataFrame, sent: str) -> DataFrame:
+        """Add ``inflow``: the sum, over a node's incoming links, of the weight times what the source has ``sent``."""
+        flows = []
+        for senders, strategy, links in self._routes:
+            outbox = nodes.where(senders).selectExpr("node AS source", f"{sent} AS sent").hint(strategy)
+            flows.append(links.join(outbox, "source").selectExpr("target AS node", "weight * sent AS flow"))
+        sums = reduce(DataFrame.union, flows).groupBy("node").agg(*exprs("sum(flow) AS inflow"))
+        inbox = sums.repartition(self._tasks, "node").hint("shuffle_hash")
+        return nodes.join(inbox, "node", "left").withColumn("inflow", F.expr("coalesce(inflow, 0D)"))
+
+    def solve(self, nodes: DataFrame, equations: Equations, patience: int = PATIENCE) -> Solution:
+        """Solve for :attr:`nodes`, or for rows that derive from them.
+
+        Steps go on until the tolerance is met. If ``patience`` steps in a row bring it no nearer, this raises.
+        """
+        memory = _SYMMETRIC_MEMORY if equations.symmetric else _MEMORY
+        first_guess = f"array(double({equations.start})) AS updates", "CAST(array() AS ARRAY<DOUBLE>) AS changes"
+        state = nodes.selectExpr("*", *first_guess)
+        largest_error = "coalesce(max(coalesce(error, double('Infinity'))), 0D) AS error"
+        products = listed(f"sum(({equations.importance}) * changes[0] * get(changes, {age}))" for age in range(memory))
+        weights, gram = np.ones(1), np.zeros((0, 0))
+        least_error, best_step = math.inf, 0
         for step in count(1):
-            stepped = _step(_blended(state, weights, len(gram)), links, equations, strategy)
-            store = materialize if step % _STEPS_PER_TABLE else stage
-            state, measures = measured(store, stepped, largest_error, f"array({products}) AS products")
+            current = self.with_inflow(_blended(state, weights, len(gram)), equations.sent)
+            state, measures = measured(
+                lambda rows: self.store(rows.drop("error")),
+                _step(current, nodes.columns, equations, memory),
+                largest_error,
+                f"array({products}) AS products",
+            )
             error = measures["error"]
             log.debug("Step %d: error at most %g", step, error)
             if error <= equations.tolerance:
@@ -105,18 +153,15 @@ def solve(
             if step - best_step >= patience:
                 raise RuntimeError(f"The solver stalled after {step} steps with an error of up to {least_error:.2g}")
             weights, gram = _mix(gram, measures["products"])
-    finally:
-        links.unpersist()
-    return Solution(state.select(*nodes.columns, "value"), step, error)
+        return Solution(state.select(*nodes.columns, "value"), step, error)
 
 
-def _salted(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links with those of each hub dealt over its salts, and an idle link into every node."""
-    hubs = nodes.where("salts > 1").selectExpr("node AS source", "salts")
-    dealt = attach(links, hubs, ["source"]).selectExpr(
-        "source", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "weight"
-    )
-    return dealt.union(nodes.selectExpr("node", "0", "node", "0"))
+def solve(
+    nodes: DataFrame, links: DataFrame, equations: Equations, patience: int = PATIENCE, **limits: int
+) -> Solution:
+    """Lay out a :class:`Graph` within any ``limits``, and solve one set of equations on it."""
+    with Graph(nodes, links, **limits) as graph:
+        return graph.solve(graph.nodes, equations, patience)
 
 
 def _blended(state: DataFrame, weights: np.ndarray, remembered: int) -> DataFrame:
@@ -133,24 +178,14 @@ def _blended(state: DataFrame, weights: np.ndarray, remembered: int) -> DataFram
     return state.selectExpr(*constants, f"{blend('updates')} AS value", with_blend("updates"), with_blend("changes"))
 
 
-def _step(current: DataFrame, links: DataFrame, equations: Equations, strategy: str) -> DataFrame:
+def _step(current: DataFrame, constants: list[str], equations: Equations, memory: int) -> DataFrame:
     """Evaluate the equations at the current values, and remember the outcome as the newest step."""
-    constants = [name for name in current.columns if name not in _WORKING_COLUMNS]
-    each_salt = "explode(sequence(0L, salts - 1)) AS salt"
-    outbox = current.selectExpr("node AS source", each_salt, f"{equations.sent} AS sent")
-    return (
-        links.join(outbox.hint(strategy), ["source", "salt"])
-        .groupBy(*exprs("target AS node"))
-        .agg(*exprs("sum(weight * sent) AS inflow"))
-        .join(current.hint(strategy), "node")
-        .selectExpr("*", f"({equations.update}) - value AS change")
-        .selectExpr(
-            *constants,
-            "value",
-            f"{equations.error} AS error",
-            f"slice(array(value + change) || updates, 1, {_MEMORY}) AS updates",
-            f"slice(array(change) || changes, 1, {_MEMORY}) AS changes",
-        )
+    return current.selectExpr("*", f"({equations.update}) - value AS change").selectExpr(
+        *constants,
+        "value",
+        f"{equations.error} AS error",
+        f"slice(array(value + change) || updates, 1, {memory}) AS updates",
+        f"slice(array(change) || changes, 1, {memory}) AS changes",
     )
 
 
@@ -161,7 +196,7 @@ def _mix(gram: np.ndarray, products: list[float]) -> tuple[np.ndarray, np.ndarra
     """
     # A change far larger than the last blend promised shows that the remembered steps mislead.
     is_misled = len(gram) > 0 and products[0] > 4 * gram[0, 0]
-    size = 1 if is_misled else min(len(gram) + 1, _MEMORY)
+    size = 1 if is_misled else min(len(gram) + 1, len(products))
     gram = np.pad(gram[: size - 1, : size - 1], (1, 0))
     gram[0] = gram[:, 0] = products[:size]
     scale = 1 / np.sqrt(gram.diagonal())

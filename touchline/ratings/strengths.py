@@ -7,13 +7,19 @@ adding ``PRIOR_GOALS`` to each side of the balance, which pulls teams with few m
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import exprs
+from touchline.operators.groups import Batches, map_groups, opens_group
 from touchline.operators.skew import attach
-from touchline.operators.staging import per_side
-from touchline.ratings.solver import Equations, Solution, solve
-from touchline.sources.scratch import materialize, stage_measured
+from touchline.operators.staging import MATCH_SIDES, per_side
+from touchline.operators.standings import SEASON_TEAM
+from touchline.ratings.solver import PATIENCE, Equations, Graph, Solution
+from touchline.sources.scratch import measured, measured_lookup, stage, stage_measured
 
 PRIOR_GOALS = 5
 TOLERANCE = 0.0005
@@ -23,63 +29,142 @@ TOLERANCE = 0.0005
 _STEP_ACCURACY = 0.02
 _NEWTON_STEPS = 200
 
+# Inside a task steps are cheap, so they go on until it no longer shows which seasons were fitted together.
+_TASK_TOLERANCE = 1e-9
+
+_TEAMS, _SCORES = MATCH_SIDES["team_id"], MATCH_SIDES["goals_scored"]
+_FIT_SCHEMA = """season_id BIGINT, team_id BIGINT, matches_played BIGINT, attack DOUBLE, defence DOUBLE,
+                 steps BIGINT, error DOUBLE"""
 
-def attack_defence_strengths(results: DataFrame, **limits: int) -> Solution:
-    """Each team's ``attack`` and ``defence`` (greater means leakier).
+
+def attack_defence_strengths(results: DataFrame, matches_per_task: int = 10_000, **limits: int) -> Solution:
+    """Each team's ``attack`` and ``defence`` (greater means leakier), from validated results.
 
     This is Newton's method on the logarithms; simple alternation would crawl when two teams meet very often.
-    Each step is solved on a graph that links every attack with the defences it met, so no task holds a season.
+    Each step is solved on a graph that links every attack with the defences it met. Seasons do not affect each other,
+    so one of up to ``matches_per_task`` is fitted in a single pass. Only larger ones iterate over the cluster.
     """
-    means = results.groupBy("season_id").agg(
-        *exprs("avg(home_team_score) AS home_mean", "avg(away_team_score) AS away_mean")
+    results = stage(results.selectExpr(*(f"bigint({name}) AS {name}" for name in ("season_id", *_TEAMS, *_SCORES))))
+    seasons = results.groupBy("season_id").agg(
+        *exprs("count(*) AS matches", "avg(home_team_score) AS home_mean", "avg(away_team_score) AS away_mean")
     )
-    sides = per_side(
-        attach(results, means, ["season_id"]),
-        scorer=("home_team_id", "away_team_id"),
-        conceder=("away_team_id", "home_team_id"),
-        goals=("home_team_score", "away_team_score"),
-        usual=("home_mean", "away_mean"),
+    large, found = measured_lookup(seasons.where(f"matches > {matches_per_task}").drop("matches"))
+    fitted, fit = stage_measured(
+        map_groups(attach(results, large, ["season_id"], "anti"), ["season_id"], _fit_in_task, _FIT_SCHEMA),
+        "coalesce(max(steps), 0) AS steps",
+        "coalesce(max(error), 0D) AS error",
     )
-    attack = "struct(season_id, scorer AS team_id, true AS attacks)"
-    defence = "struct(season_id, conceder AS team_id, false AS attacks)"
-    links = materialize(
-        sides.selectExpr("goals", "usual", f"stack(2, {attack}, {defence}, {defence}, {attack}) AS (source, target)")
-        .groupBy("source", "target")
-        .agg(*exprs("sum(usual) AS weight", "sum(double(goals)) AS goals", "count(*) AS matches"))
+    if not fit["error"] <= TOLERANCE:
+        raise _stalled(fit["error"])
+    small = Solution(fitted.drop("steps", "error"), fit["steps"], fit["error"])
+    if not found["rows"]:
+        return small
+    rest = _fit_on_cluster(attach(results, large, ["season_id"], "inner"), **limits)
+    return Solution(small.nodes.unionByName(rest.nodes), max(small.steps, rest.steps), max(small.error, rest.error))
+
+
+def _stalled(error: float) -> RuntimeError:
+    return RuntimeError(f"The strengths stalled with an error of up to {error:.2g}")
+
+
+def _fit_on_cluster(results: DataFrame, patience: int = PATIENCE, **limits: int) -> Solution:
+    """Fit seasons of any size. A team's attack is the node with its even ``number``, and its defence the next."""
+    sides = per_side(results, **MATCH_SIDES, usual=("home_mean", "away_mean"))
+    records = sides.groupBy(*SEASON_TEAM).agg(
+        *exprs("count(*) AS degree", "sum(double(goals_scored)) AS scored", "sum(double(goals_against)) AS conceded")
     )
-    nodes = links.groupBy(*exprs("source AS node")).agg(*exprs("sum(matches) AS degree", "sum(goals) AS goals"))
-    solution = _balance(nodes, links, **limits)
-    strengths = solution.nodes.groupBy("node.season_id", "node.team_id").agg(
+    teams = stage(records.selectExpr("*", "2 * monotonically_increasing_id() AS number"))
+    met = sides.groupBy(*SEASON_TEAM, "opponent_team_id").agg(*exprs("sum(usual) AS weight"))
+    for team, node in (("team_id", "number AS attack"), ("opponent_team_id", "number + 1 AS defence")):
+        met = attach(met, teams.selectExpr("season_id", f"team_id AS {team}", node), ["season_id", team], "inner")
+    links = met.selectExpr("stack(2, attack, defence, defence, attack) AS (source, target)", "weight")
+    nodes = teams.selectExpr("stack(2, number, scored, number + 1, conceded) AS (node, goals)", "degree")
+    with Graph(nodes, links, **limits) as graph:
+        solution = _balance(graph, patience)
+    strengths = solution.nodes.groupBy(*exprs("node - node % 2 AS number")).agg(
         *exprs(
             "max(degree) AS matches_played",
-            "max(strength) FILTER (WHERE node.attacks) AS attack",
-            "max(strength) FILTER (WHERE NOT node.attacks) AS defence",
+            "max(strength) FILTER (WHERE node % 2 = 0) AS attack",
+            "max(strength) FILTER (WHERE node % 2 = 1) AS defence",
         )
     )
-    return solution._replace(nodes=strengths)
+    return solution._replace(nodes=teams.select(*SEASON_TEAM, "number").join(strengths, "number").drop("number"))
 
 
-def _balance(nodes: DataFrame, links: DataFrame, **limits: int) -> Solution:
-    current = nodes.selectExpr("*", "1D AS strength")
+def _balance(graph: Graph, patience: int) -> Solution:
+    current = graph.nodes.selectExpr("*", "1D AS strength")
     for step in range(_NEWTON_STEPS):
-        met = attach(links, current.selectExpr("node AS source", "strength"), ["source"], "inner")
-        exposure = met.groupBy(*exprs("target AS node")).agg(*exprs("sum(weight * strength) AS exposure"))
-        balances = current.join(exposure, "node").selectExpr(
-            "*", f"strength * (exposure + {PRIOR_GOALS}) AS reached", f"goals + {PRIOR_GOALS} - reached AS missing"
+        balances = graph.with_inflow(current, "strength").selectExpr(
+            *current.columns, f"strength * (inflow + {PRIOR_GOALS}) AS reached"
         )
-        error = f"coalesce(max(abs(missing) / strength / {PRIOR_GOALS}), 0D) AS error"
-        balances, fit = stage_measured(balances, error)
+        missing = f"(goals + {PRIOR_GOALS} - reached)"
+        error = f"coalesce(max(abs({missing}) / strength / {PRIOR_GOALS}), 0D) AS error"
+        balances, fit = measured(graph.store, balances, error)
         if fit["error"] <= TOLERANCE:
             return Solution(balances, step, fit["error"])
         equations = Equations(
-            start="missing / reached / 2",
+            start=f"{missing} / reached / 2",
             sent="strength * value",
-            update="(missing - strength * inflow) / reached",
+            update=f"({missing} - strength * inflow) / reached",
             error=f"abs(change) * reached / strength / {PRIOR_GOALS}",
             tolerance=max(_STEP_ACCURACY * fit["error"], TOLERANCE / 2),
             importance="reached",
+            symmetric=True,
         )
-        moves = solve(balances, links, equations, **limits).nodes
+        moves = graph.solve(balances, equations, patience).nodes
         damping = moves.selectExpr("greatest(max(abs(value)), 1D)").first()[0]
-        current = moves.selectExpr(*nodes.columns, f"strength * exp(value / {damping!r}D) AS strength")
-    raise RuntimeError(f"The strengths stalled with an error of up to {fit['error']:.2g}")
+        current = moves.selectExpr(*graph.nodes.columns, f"strength * exp(value / {damping!r}D) AS strength")
+    raise _stalled(fit["error"])
+
+
+def _fit_in_task(results: pa.RecordBatch) -> Batches:
+    """Fit a batch of whole seasons. The arrays hold all home sides, then all away sides."""
+    ids, goals = (np.concatenate([results[name].to_numpy() for name in pair]) for pair in (_TEAMS, _SCORES))
+    season = np.tile(np.cumsum(opens_group(results, ["season_id"])) - 1, 2)
+    venue = 2 * season + np.repeat([0, 1], len(results))
+    weight = np.tile((np.bincount(venue, goals) / np.bincount(venue))[venue], 2)
+    team = season * len(ids) + np.unique(ids, return_inverse=True)[1]
+    _, first, attack, played = np.unique(team, return_index=True, return_inverse=True, return_counts=True)
+    defence = len(first) + np.roll(attack, len(results))
+    source, target = np.concatenate([attack, defence]), np.concatenate([defence, attack])
+
+    def inflow(sent: np.ndarray) -> np.ndarray:
+        return np.bincount(target, weight * sent[source])
+
+    wanted = np.bincount(target, np.tile(goals, 2)) + PRIOR_GOALS
+    strength, error = np.ones(len(wanted)), np.inf
+    for step in range(_NEWTON_STEPS + 1):
+        reached = strength * (inflow(strength) + PRIOR_GOALS)
+        earlier, error = error, np.max(abs(wanted - reached) / strength / PRIOR_GOALS)
+        if error <= _TASK_TOLERANCE or earlier <= error <= TOLERANCE or step == _NEWTON_STEPS:
+            break
+        moves = _newton_step(inflow, strength, reached, wanted - reached)
+        strength = strength * np.exp(moves / max(abs(moves).max(), 1))
+    yield pa.record_batch(
+        {
+            "season_id": results["season_id"].take(first % len(results)),
+            "team_id": ids[first],
+            "matches_played": played,
+            "attack": strength[: len(first)],
+            "defence": strength[len(first) :],
+            "steps": np.full(len(first), step),
+            "error": np.full(len(first), error),
+        }
+    )
+
+
+def _newton_step(
+    inflow: Callable[[np.ndarray], np.ndarray], strength: np.ndarray, reached: np.ndarray, missing: np.ndarray
+) -> np.ndarray:
+    """The changes of the logarithms that make up for the ``missing`` goals, by conjugate gradients."""
+    moves, direction = np.zeros(len(missing)), missing / reached
+    first = left = np.sum(missing * direction)
+    for _ in range(len(missing)):
+        if not left > _STEP_ACCURACY**2 * first:
+            break
+        effect = reached * direction + strength * inflow(strength * direction)
+        length = left / np.sum(direction * effect)
+        moves, missing = moves + length * direction, missing - length * effect
+        earlier, left = left, np.sum(missing**2 / reached)
+        direction = missing / reached + left / earlier * direction
+    return moves
