@@ -13,6 +13,7 @@ from touchline.forecast import merit, points, scenarios
 from touchline.forecast.draws import alias_tables
 from touchline.forecast.elimination import Rivals, elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
+from touchline.forecast.places import counted_endings
 from touchline.forecast.season import SeasonForecast
 from touchline.functions.expressions import exprs, literal_table
 from touchline.operators.groups import map_groups
@@ -136,6 +137,25 @@ def test_places_are_found_without_gathering_a_season(spark, monkeypatch):
     assert 0 < max(largest) < teams / 8
 
 
+def test_a_large_season_is_ranked_in_stretches_with_a_row_per_ending(spark, monkeypatch):
+    teams, count, sizes = 90, 1001, []
+
+    def measuring(endings, *others):
+        sizes.extend(size for _, size in values(endings.groupBy("stretch").count()))
+        return counted_endings(endings, *others)
+
+    monkeypatch.setattr("touchline.forecast.places.counted_endings", measuring)
+    monkeypatch.setattr("touchline.forecast.places.STRETCH_LOAD", 4 * count)
+    standings = literal_table(spark, [(1, team, team % 5, team % 2, 3) for team in range(teams)], STANDINGS_SCHEMA)
+    fixtures = literal_table(spark, [(n, 1, 3 * n, 3 * n + 4, 0.4, 0.3) for n in range(20)], FIXTURES_SCHEMA)
+    forecast = SeasonForecast(standings, fixtures, count, SEED)
+    order = "total_points DESC, goal_difference DESC, goals_scored DESC, team_id"
+    ranked = forecast.final_tables().selectExpr("*", f"rank() OVER (PARTITION BY scenario_id ORDER BY {order}) AS n")
+    means = ranked.groupBy("season_id", "team_id").agg(*exprs("avg(int(n < 5))", "avg(int(n > 87))", "avg(n)"))
+    assert values(forecast.finishing_places()) == values(means)
+    assert len(sizes) > 8 and sum(sizes) < 40 * count / 20
+
+
 def shuffles(rows):
     return re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(rows))
 
