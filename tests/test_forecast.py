@@ -156,6 +156,21 @@ def test_a_large_season_is_ranked_in_stretches_with_a_row_per_ending(spark, monk
     assert len(sizes) > 8 and sum(sizes) < 40 * count / 20
 
 
+def test_listing_the_tables_deals_each_side_out_once(spark, monkeypatch):
+    dealt, final_merits = [], merit.final_merits
+
+    def measuring(sides, *carried):
+        dealt.append(sides.count())
+        return final_merits(sides, *carried)
+
+    monkeypatch.setattr(merit, "final_merits", measuring)
+    monkeypatch.setattr(scenarios, "TASK_LOAD", 4_000)
+    standings = literal_table(spark, [(1, team, 0, 0, 0) for team in range(100)], STANDINGS_SCHEMA)
+    fixtures = literal_table(spark, [(n, 1, n, n + 50, 1.0, 1.0) for n in range(50)], FIXTURES_SCHEMA)
+    assert SeasonForecast(standings, fixtures, 64).final_tables().count() == 100 * 64
+    assert sum(dealt) == 100
+
+
 def shuffles(rows):
     return re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(rows))
 
