@@ -124,6 +124,14 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_pat
     assert table.read().count() == 19_999
 
 
+def test_stored_keys_take_far_less_room_than_their_digits(spark, warehouse_dir):
+    keys = spark.range(20_000).selectExpr("md5(string(id)) AS key")
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.replace("built", keys)
+    warehouse.keyed("released", ["key"], keys.schema).replace(keys)
+    assert max((warehouse.root / name).size() for name in ("built", "released")) < 20_000 * 22
+
+
 def test_a_failed_write_leaves_the_old_table(spark, warehouse_dir, rows):
     Warehouse(spark, warehouse_dir).replace("t", rows((1, "old")))
     with pytest.raises(Exception, match="made to fail"):
