@@ -9,7 +9,7 @@ import pytest
 from tests.builders import KICKOFF
 from tests.support import assert_same_rows, final_plan, values
 from touchline.functions.expressions import literal_table
-from touchline.operators import skew
+from touchline.operators import sieve, skew
 from touchline.plans import base_models
 
 
@@ -118,3 +118,13 @@ def test_standings_read_only_what_they_need_and_only_once(spark, small_dir, conf
     assert plan.count("FileScan parquet") == 1
     assert "EqualTo(status,FINISHED)" in plan
     assert "halftime" not in plan and "referees" not in plan
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 19, 210), (1, 2_000)])
+def test_sifting_loses_no_row_and_sets_no_wanted_one_aside(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 10) AS key")
+    wanted = spark.range(0, 1_000, 10).selectExpr("int(nullif(id, 10)) AS key")
+    possible, others = sieve.sift(rows, wanted, "key")
+    assert_same_rows(possible.union(others), rows)
+    assert not set(values(others)) & set(values(wanted)) and possible.count() <= most

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import final_plan, spoil_other_buckets, values
 from touchline.functions.expressions import literal_table
-from touchline.sources import scratch
+from touchline.sources import keyed_table, scratch
 from touchline.sources.files import Folder
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.ranges import KeyRanges
@@ -73,6 +73,23 @@ def test_a_change_replaces_only_its_keys(table, rows):
     assert values(table.read()) == [(None, "h"), (1, "f"), (2, "i"), (3, "d"), (4, "g")]
 
 
+def test_a_large_table_joins_only_the_rows_of_changed_keys(table, rows, monkeypatch):
+    joined, attach = [], keyed_table.attach
+
+    def measuring(doubtful, *others):
+        joined.append(doubtful.count())
+        return attach(doubtful, *others)
+
+    table.replace(rows((None, "old"), *((key, "old") for key in range(200))))
+    table.replace(rows((1, "a"), (2, "a"), (None, "a")), keys=rows((3, None), (4, None)))
+    table.replace(rows((2, "b"), (2, "b"), (3, "back")), keys=rows((0, None)))
+    expected = values(table.read())
+    monkeypatch.setattr(keyed_table, "SIFTED_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "attach", measuring)
+    assert values(table.read()) == expected and joined == [9]
+    assert values(table.lookup(rows((None, None), (4, None), (5, None)))) == [(None, "a"), (5, "old")]
+
+
 def test_a_repeated_version_overwrites_its_first_attempt(table, rows):
     table.replace(rows((1, "a")), version=0)
     table.replace(rows((2, "first attempt")), version=1)
