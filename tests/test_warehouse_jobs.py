@@ -183,3 +183,13 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tables, warehouse_dir):
     backfill([match(1, 1, 2, (1, 0)), match(2, 2, 1, (4, 0), day=1)], 16, 16)
     leaders = Warehouse(spark, warehouse_dir).read("daily_standings").where("league_position = 1")
     assert values(leaders.selectExpr("day(snapshot_date)", "team_id")) == [(15, 1), (16, 2), (17, 1)]
+
+
+def test_merged_matches_get_buckets_only_from_a_job_that_reads_by_bucket(spark, tables, warehouse_dir):
+    data_dir = tables(raw_matches=four_team_season(), match_updates=[update(1, match(111, 3, 1, (0, 1)), 5)])
+    merged = values(updates.merge_feed(Warehouse(spark, warehouse_dir), data_dir), "id", "status")
+    assert not list(Path(warehouse_dir).glob("merged_matches/*/_bucket=*"))
+    moves = updates.refresh_changed_standings(spark, data_dir, warehouse_dir)
+    assert_same_rows(moves, run_sql(statement("refresh_changed_standings"), data_dir))
+    again = updates.merge_feed(Warehouse(spark, warehouse_dir), data_dir)
+    assert values(again, "id", "status") == merged and all("_bucket=" in file for file in again.inputFiles())
