@@ -38,6 +38,21 @@ def test_violations(relations, check, expected):
     assert values(check.violations(relations["child"], relations)) == expected
 
 
+@pytest.mark.parametrize(("bits", "texts"), [(40, 6), (2, 503)])
+def test_only_texts_whose_hash_repeats_are_counted_and_collisions_do_no_harm(spark, monkeypatch, bits, texts):
+    counted, row_counts = [], checks._row_counts
+
+    def measuring(rows, *columns):
+        counted.extend([rows.count()] if "key" in columns else [])
+        return row_counts(rows, *columns)
+
+    monkeypatch.setattr(checks, "_row_counts", measuring)
+    monkeypatch.setattr(checks, "HASH_BITS", bits)
+    rows = spark.range(503).selectExpr("string(id % 500) AS key")
+    assert values(checks.unique("key").violations(rows)) == [("0", 2), ("1", 2), ("2", 2)]
+    assert counted == [texts]
+
+
 def test_table_arithmetic(spark):
     rows = [
         ("sound", 3, 1, 1, 1, 4),
