@@ -1,13 +1,14 @@
 """Ratings against dense, single-machine solutions of the same equations."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.builders import match, results_of
-from tests.support import keyed, records, run_sql, values
+from tests.support import final_plan, keyed, records, run_sql, values
 from touchline.functions.expressions import literal_table
 from touchline.plans import inputs, ratings
 from touchline.plans.sql import statement
@@ -165,3 +166,19 @@ def test_only_large_seasons_are_written_at_every_step_and_get_the_same_strengths
     mixed = strengths.attack_defence_strengths(results, matches_per_task=50, broadcast_nodes=0)
     assert values(mixed.nodes) == [pytest.approx(row, rel=0.001) for row in in_tasks]
     assert {state.count() for state in stored_states} == {2 * 7}
+
+
+def test_cross_league_ratings_store_three_steps_and_leave_no_tables(spark, results, stored_states):
+    assert network.colley_ratings(results).steps > 3
+    assert {len(changes) for (changes,) in stored_states[-1].select("changes").collect()} == {3}
+    assert not spark.catalog.listTables(pattern="touchline_*")
+
+
+def test_a_step_shuffles_neither_nodes_nor_links(spark):
+    nodes = spark.range(50).selectExpr("id AS node", "1 AS degree")
+    links = spark.range(49).selectExpr("id AS source", "id + 1 AS target", "2 AS weight")
+    with solver.Graph(nodes, links, broadcast_nodes=0) as graph:
+        stepped = graph.with_inflow(graph.nodes, "node")
+        assert values(stepped, "node", "inflow") == [(node, 2 * max(node - 1, 0)) for node in range(50)]
+        shuffled = re.findall(r"Exchange hashpartitioning.*ENSURE_REQUIREMENTS.*\n(.*)", final_plan(stepped))
+    assert len(shuffled) == 1 and "partial_sum(flow" in shuffled[0]

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import exprs
 from touchline.operators.staging import match_sides
 from touchline.ratings.solver import Equations, Solution, solve
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import stage
 
 DAMPING = 0.85
 
 
 def _meetings(results: DataFrame) -> DataFrame:
     """One row per team (``source``) and opponent (``target``), with the team's record against it."""
-    return materialize(
+    return stage(
         match_sides(results)
         .groupBy(*exprs("team_id AS source", "opponent_team_id AS target"))
         .agg(*exprs("count(*) AS meetings", "count_if(points = 3) AS wins", "count_if(points = 0) AS losses"))
@@ -37,6 +37,7 @@ def colley_ratings(results: DataFrame, tolerance: float = 0.0009, **limits: int)
         error="abs(change) * (2 + matches_played) / 2",
         tolerance=tolerance,
         importance="2 + matches_played",
+        symmetric=True,
     )
     solution = solve(teams, meetings.selectExpr("source", "target", "meetings AS weight"), equations, **limits)
     ratings = solution.nodes.selectExpr("node AS team_id", "matches_played", "wins", "losses", "value AS rating")
