@@ -12,6 +12,7 @@ from touchline import clock
 from touchline.plans import base_models, forecasts, ingestion, inputs, marts, quality, reports, stages, steps, updates
 from touchline.plans.refresh import refresh_warehouse
 from touchline.plans.sql import statement
+from touchline.sources.files import Folder
 from touchline.sources.tables import read_table
 from touchline.sources.warehouse import Warehouse
 
@@ -193,3 +194,17 @@ def test_merged_matches_get_buckets_only_from_a_job_that_reads_by_bucket(spark,
     assert_same_rows(moves, run_sql(statement("refresh_changed_standings"), data_dir))
     again = updates.merge_feed(Warehouse(spark, warehouse_dir), data_dir)
     assert values(again, "id", "status") == merged and all("_bucket=" in file for file in again.inputFiles())
+
+
+def test_large_matches_start_with_enough_buckets_and_are_written_once(spark, tables, warehouse_dir, monkeypatch):
+    data_dir = tables(raw_matches=four_team_season(), match_updates=[update(1, match(111, 3, 1, (0, 1)), 5)])
+    size = Folder.size
+
+    def as_if_large(folder):
+        is_all_matches = folder.path.endswith(("raw_matches.parquet", "merged_matches/0000000000-changes"))
+        return 1 << 30 if is_all_matches else size(folder)
+
+    monkeypatch.setattr(Folder, "size", as_if_large)
+    moves = updates.refresh_changed_standings(spark, data_dir, warehouse_dir)
+    assert_same_rows(moves, run_sql(statement("refresh_changed_standings"), data_dir))
+    assert not list(Path(warehouse_dir).glob("*/*-whole"))
