@@ -191,6 +191,14 @@ def test_only_hot_teams_and_the_leaders_of_large_seasons_are_shuffled_by_scenari
     assert values(tables.where("team_id = 0"), "scenario_id", "goals_scored") == values(scored)
 
 
+def test_few_alias_tables_are_joined_after_the_shuffle_and_many_give_the_same_draws(inputs, scores, monkeypatch):
+    plan = final_plan(scenarios.scenario_scores(inputs[1], 1, SEED))
+    assert plan.rindex("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(scored_stream")
+    monkeypatch.setattr("touchline.forecast.draws.BROADCAST_CELLS", 0)
+    found = values(scenarios.scenario_scores(inputs[1], SCENARIOS, SEED))
+    assert Counter(found) == Counter(tuple(score.values()) for score in scores)
+
+
 def test_the_generated_methods_are_short_enough_for_the_jvm_to_compile(inputs, configure, capsys):
     configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"})
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.fallback": "false"})
