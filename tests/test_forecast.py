@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import four_team_season, frame, match, rates
 from tests.support import assert_same_rows, final_plan, keyed, records, run_sql, values
-from touchline.forecast import merit, points, scenarios
+from touchline.forecast import importance, merit, points, scenarios
 from touchline.forecast.draws import alias_tables
 from touchline.forecast.elimination import Rivals, elimination_proofs
 from touchline.forecast.inputs import check_probability_mass
@@ -232,6 +232,20 @@ def test_fixture_importance_equals_that_played_out_one_by_one(forecast, scores,
         assert (row["scenario_count"], row["title_count"]) == (occurred[key], crowned[key])
 
 
+def test_fixture_importance_counts_a_block_of_scenarios_at_a_time(spark, inputs, monkeypatch):
+    rows, counted = [], importance._counted
+
+    def measuring(outcomes):
+        rows.append(outcomes.count())
+        return counted(outcomes)
+
+    monkeypatch.setattr(importance, "_counted", measuring)
+    champions = spark.range(70).selectExpr("4L AS season_id", "id AS scenario_id", "2L AS team_id")
+    found = importance.outcome_counts(inputs[1].where("fixture_id = 10"), champions, 70, SEED)
+    assert values(found.groupBy("team_id").sum("scenario_count", "title_count")) == [(1, 70, 0), (2, 70, 70)]
+    assert sum(rows) == 9
+
+
 def test_only_the_seed_changes_a_forecast(inputs, monkeypatch):
     titles = values(SeasonForecast(*inputs, 1001, SEED).title_probabilities())
     assert values(SeasonForecast(*inputs, 1001, SEED + 1).title_probabilities()) != titles
