@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import four_team_season, match, payload, response, team, update
+from tests.builders import four_team_season, frame, match, payload, response, team, update
 from tests.support import assert_same_rows, at, run_sql, spoil_other_buckets, values
 from touchline import clock
+from touchline.operators import validation
 from touchline.plans import base_models, forecasts, ingestion, inputs, marts, quality, reports, stages, steps, updates
 from touchline.plans.refresh import refresh_warehouse
 from touchline.plans.sql import statement
@@ -208,3 +209,18 @@ def test_large_matches_start_with_enough_buckets_and_are_written_once(spark, tab
     moves = updates.refresh_changed_standings(spark, data_dir, warehouse_dir)
     assert_same_rows(moves, run_sql(statement("refresh_changed_standings"), data_dir))
     assert not list(Path(warehouse_dir).glob("*/*-whole"))
+
+
+def test_only_the_rows_of_troubled_matches_are_grouped_whole(spark, monkeypatch):
+    grouped, attach = [], validation.attach
+
+    def measuring(rows, *others):
+        grouped.append(rows.count())
+        return attach(rows, *others)
+
+    monkeypatch.setattr(validation, "attach", measuring)
+    games = [*(match(number, 1, 2) for number in (*range(60), 7, None)), match(99, 1, 1)]
+    raw = frame(spark, "raw_matches", games)
+    found = validation.quarantined_rows(raw, validation.judge_matches(raw))
+    assert values(found, "id", "reason", "row_count") == [(None, "null_id", 1), (7, "copy", 1), (99, "self_match", 1)]
+    assert max(grouped) == 3
