@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import values
 from touchline.functions.expressions import literal_table
+from touchline.operators import sieve
 from touchline.plans import steps
 from touchline.quality import checks, suites
 from touchline.sources.warehouse import Warehouse
@@ -53,6 +54,29 @@ def test_only_texts_whose_hash_repeats_are_counted_and_collisions_do_no_harm(spa
     assert counted == [texts]
 
 
+def test_hashes_are_shuffled_in_lists_and_a_hot_text_only_twice_per_task(spark, monkeypatch):
+    sent, hash_lists = [], sieve.hash_lists
+
+    def measuring(*arguments):
+        lists = hash_lists(*arguments)
+        sent.extend(size for (size,) in values(lists.selectExpr("size(tails)")))
+        return lists
+
+    monkeypatch.setattr(sieve, "hash_lists", measuring)
+    rows = spark.range(0, 100_000, numPartitions=2).selectExpr("IF(id % 2 = 0, string(id % 99998), 'hot') AS key")
+    assert values(checks.unique("key").violations(rows)) == [("0", 2), ("hot", 50_000)]
+    assert sum(sent) == 50_000 + 2 * 2 and len(sent) <= 2 * 4096
+
+
+def test_repeats_are_found_across_the_lists_of_one_task(spark, monkeypatch, configure):
+    monkeypatch.setattr(sieve, "HELD_HASHES", 4)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    hashes = [0, 2**40 - 1, 5, 2**28 + 5, 7, 7, 7, 2**28, 0, 2**40 - 1, 9]
+    rows = literal_table(spark, zip(hashes), "mark BIGINT").coalesce(1)
+    assert values(sieve.repeated_hashes(rows, "mark", 40)) == [(0,), (7,), (2**40 - 1,)]
+    assert sieve.repeated_hashes(rows.limit(0), "mark", 40).isEmpty()
+
+
 def test_table_arithmetic(spark):
     rows = [
         ("sound", 3, 1, 1, 1, 4),
