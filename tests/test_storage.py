@@ -256,3 +256,9 @@ def test_ranges_from_narrow_keys_are_even_and_compute_the_rows_once(spark, monke
     sizes = Counter(partition for partition, *_ in found)
     assert computed.value == 6000 and all(one[1:] <= other[1:] for one, other in pairwise(found))
     assert len(sizes) == 12 and max(sizes.values()) < 750
+
+
+def test_hashed_keys_are_stored_in_little_more_than_their_16_bytes(spark, warehouse_dir):
+    warehouse, keys = Warehouse(spark, warehouse_dir), 100_000
+    warehouse.replace("keys", spark.range(0, keys, numPartitions=1).selectExpr("md5(string(id)) AS key"))
+    assert (warehouse.root / "keys").size() < 17.5 * keys
