@@ -171,6 +171,39 @@ def test_listing_the_tables_deals_each_side_out_once(spark, monkeypatch):
     assert sum(dealt) == 100
 
 
+def test_a_fixture_is_drawn_once_for_both_teams_and_not_at_all_for_a_clinched_title(spark, monkeypatch):
+    drawn, drawn_words = [], merit._drawn_words
+
+    def measuring(fixtures):
+        drawn.extend(values(fixtures, "season_id"))
+        return drawn_words(fixtures)
+
+    monkeypatch.setattr(merit, "_drawn_words", measuring)
+    # The leader of season 1 is out of reach. That of season 2 can be caught, and then passed on goals.
+    teams = [(1, 1, 4, 0, 0), (1, 2, 0, 0, 0), (2, 1, 3, 0, 0), (2, 2, 0, 0, 0)]
+    fixtures = literal_table(spark, [(season, season, 1, 2, 0.0, 50.0) for season in (1, 2)], FIXTURES_SCHEMA)
+    titles = SeasonForecast(literal_table(spark, teams, STANDINGS_SCHEMA), fixtures, 20).title_probabilities()
+    assert values(titles, "season_id", "team_id", "championship_count") == [
+        *[(1, 1, 20), (1, 2, 0)],
+        *[(2, 1, 0), (2, 2, 20)],
+    ]
+    assert drawn == [(2,)]
+
+
+@pytest.mark.parametrize("beyond", [0, 1])
+def test_the_most_goals_over_the_most_fixtures_stay_in_their_scenario(spark, beyond):
+    standings = literal_table(spark, [(1, team, 0, 0, 0) for team in range(4)], STANDINGS_SCHEMA)
+    pairings = [(0, 1, 100.0, 0.0), (2, 3, 100.0, 100.0)] * (merit.MOST_FIXTURES + beyond)
+    fixtures = literal_table(spark, [(n, 1, *pairing) for n, pairing in enumerate(pairings)], FIXTURES_SCHEMA)
+    totals = defaultdict(lambda: np.zeros(3, int))
+    for score in records(scenarios.scenario_scores(fixtures, 9, SEED)):
+        for _, team, scored, conceded in sides_of(score):
+            gains = (3 * (scored > conceded) + (scored == conceded), scored - conceded, scored)
+            totals[1, score["scenario_id"], team] += gains
+    found = SeasonForecast(standings, fixtures, 9, SEED).final_tables()
+    assert values(found) == sorted((*key, *figures) for key, figures in totals.items())
+
+
 def shuffles(rows):
     return re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(rows))
 
