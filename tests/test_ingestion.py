@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import oddities
 from tests.builders import frame, match, payload, response, update
-from tests.support import assert_same_rows, at, run_sql, values
+from tests.support import assert_same_rows, at, final_plan, run_sql, values
 from touchline.operators import loads
 from touchline.plans import ingestion, quality, streams
 from touchline.plans.sql import statement
@@ -223,3 +223,14 @@ def test_freshness_by_hand(spark, tables):
         (2, second, first, 1, 1, 1, True),
         (3, first, None, 0, 0, 0, True),
     ]
+
+
+def test_finding_the_news_shuffles_no_bodies(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    payloads = spark.range(9).selectExpr(
+        "id % 3 AS competition_id", "id AS payload_id", "timestamp_seconds(id) AS fetched_at", "'{}' AS body"
+    )
+    stored = payloads.where("payload_id IN (3, 7)")
+    news = loads.newer_than_loaded(payloads, stored.union(stored))
+    assert values(news, "payload_id") == [(2,), (5,), (6,), (8,)]
+    assert "Exchange hashpartitioning" not in final_plan(news)

@@ -23,7 +23,7 @@ from touchline.sources.payloads import (
     payload_elements,
     with_elements,
 )
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize, materialize_lookup, materialize_measured
 
 _PAYLOAD_ORDER = "struct(fetched_at, payload_id)"
 
@@ -75,8 +75,12 @@ def _first_usable(payloads: DataFrame, feed: Feed, tries: int) -> DataFrame:
 
 
 def newer_than_loaded(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The payloads that are later than the one stored for their competition."""
-    loaded = stored.select(*PAYLOAD_COLUMNS).distinct().selectExpr("competition_id", f"{_PAYLOAD_ORDER} AS loaded")
+    """The payloads that are later than the one stored for their competition.
+
+    The stored ones are listed and counted now. Spark would learn how few they are only after shuffling every body.
+    """
+    sources = stored.select(*PAYLOAD_COLUMNS).distinct()
+    loaded = materialize_lookup(sources.selectExpr("competition_id", f"{_PAYLOAD_ORDER} AS loaded"))
     return attach(load, loaded, ["competition_id"]).where(f"loaded IS NULL OR {_PAYLOAD_ORDER} > loaded").drop("loaded")
 
 
