@@ -9,13 +9,16 @@ from concurrent.futures import Future, ThreadPoolExecutor, wait
 import pytest
 from pyspark.sql import SparkSession
 
+# A whole batch counts as the time of its first case, so it must stay short of any time limit per test.
+BATCH_CASES = 30
+
 _OUTCOME = pytest.StashKey[Future]()
 
 
 def side_by_side(spark: SparkSession, request: pytest.FixtureRequest, check: Callable[..., None]) -> None:
     """Pass or fail as ``check(session, **parameters)`` does for the current case.
 
-    The first case to get here runs all the selected cases of its test, each with its own views and tables.
+    A case that has not run yet runs the next batch of its test's selected cases, each with its own views and tables.
     """
     node = request.node
 
@@ -30,7 +33,8 @@ def side_by_side(spark: SparkSession, request: pytest.FixtureRequest, check: Cal
             # One case goes first, since PySpark sets up some things on first use without a lock.
             node.stash[_OUTCOME] = pool.submit(run, node)
             wait([node.stash[_OUTCOME]])
-            for case in node.session.items:
-                if case is not node and case.function is node.function:
-                    case.stash[_OUTCOME] = pool.submit(run, case)
+            cases = (case for case in node.session.items if case.function is node.function)
+            waiting = [case for case in cases if _OUTCOME not in case.stash]
+            for case in waiting[: BATCH_CASES - 1]:
+                case.stash[_OUTCOME] = pool.submit(run, case)
     node.stash[_OUTCOME].result()
